@@ -1,0 +1,146 @@
+"""Playing algebraic moves on many boards at once.
+
+A board is a row of 64 signed piece codes from a1 to h8, plus one padding square that stands for
+"off the board". Boards are flipped after each ply, so the side to move is always positive and moves up.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+import numpy as np
+
+PIECE_LETTERS = "PNBRQK"
+PAWN, KNIGHT, BISHOP, ROOK, QUEEN, KING = range(1, 7)
+
+_OFF, _ANY = 64, -1
+_KING_HOME, _ROOK_HOMES = 4, (0, 7)
+_BACK_RANK = np.array([ROOK, KNIGHT, BISHOP, QUEEN, KING, BISHOP, KNIGHT, ROOK])
+_START = np.concatenate([_BACK_RANK, [PAWN] * 8, [0] * 32, [-PAWN] * 8, -_BACK_RANK, [0]]).astype(np.int8)
+_FLIP = np.append(np.arange(64) ^ 56, _OFF)
+
+# Sight lines from a square, as steps in file and rank.
+_STRAIGHT = [(0, -1), (0, 1), (-1, 0), (1, 0)]
+_DIAGONAL = [(-1, -1), (1, -1), (-1, 1), (1, 1)]
+_JUMPS = [(files, ranks) for files in (-2, -1, 1, 2) for ranks in (-2, -1, 1, 2) if abs(files) != abs(ranks)]
+_LINES = _STRAIGHT + _DIAGONAL + _JUMPS
+
+
+def _along(square: int, line: tuple[int, int], steps: int) -> int:
+    file, rank = square % 8 + line[0] * steps, square // 8 + line[1] * steps
+    return rank * 8 + file if 0 <= file < 8 and 0 <= rank < 8 and (steps == 1 or line not in _JUMPS) else _OFF
+
+
+def _lines(*chosen: tuple[int, int]) -> np.ndarray:
+    return np.array([line in chosen for line in _LINES])
+
+
+_RAYS = np.array([[[_along(at, line, steps) for steps in range(1, 8)] for line in _LINES] for at in range(64)], np.int8)
+_BELOW, _BELOW_ASIDE, _ABOVE_ASIDE = _lines((0, -1)), _lines((-1, -1), (1, -1)), _lines((-1, 1), (1, 1))
+_ROYAL = _lines(*_STRAIGHT, *_DIAGONAL)
+_LINES_OF_PIECE = np.array([_lines(), _lines(), _lines(*_JUMPS), _lines(*_DIAGONAL), _lines(*_STRAIGHT), _ROYAL, _ROYAL])
+
+_CASTLING_TARGETS = {"O-O": 6, "O-O-O": 2}
+_NOTATION = re.compile(r"([KQRBN]?)([a-h]?)([1-8]?)x?([a-h])([1-8])(?:=([QRBN]))?")
+
+
+def _parse(ply: str) -> tuple[int, ...]:
+    """Piece, origin file and rank where given, target square, piece that lands, and whether it castles."""
+    ply = ply.rstrip("+#")
+    if ply in _CASTLING_TARGETS:
+        return KING, _ANY, _ANY, _CASTLING_TARGETS[ply], KING, True
+    letter, file, rank, to_file, to_rank, promotion = _NOTATION.fullmatch(ply).groups()
+    if not letter:
+        letter, file = "P", file or to_file
+    piece, landed = (PIECE_LETTERS.index(name) + 1 for name in (letter, promotion or letter))
+    target = (int(to_rank) - 1) * 8 + ord(to_file) - ord("a")
+    return piece, ord(file) - ord("a") if file else _ANY, int(rank) - 1 if rank else _ANY, target, landed, False
+
+
+def _look(boards: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per board and sight line from its square: the first piece met (0 if none), its square and its distance."""
+    rays = _RAYS[squares]
+    seen = np.take_along_axis(boards, rays.reshape(-1, _RAYS[0].size), axis=1).reshape(rays.shape)
+    first = (seen != 0).argmax(axis=2)[..., None]
+    return np.take_along_axis(seen, first, 2)[..., 0], np.take_along_axis(rays, first, 2)[..., 0], first[..., 0] + 1
+
+
+def _moves_along(pieces: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """Whether each piece met by ``_look``, pawns aside, can travel the line that it was met on."""
+    return _LINES_OF_PIECE[np.abs(pieces), np.arange(len(_LINES))] & ((np.abs(pieces) != KING) | (distances == 1))
+
+
+def _attacked(boards: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    pieces, _, distances = _look(boards, squares)
+    by_pawn = (pieces == -PAWN) & (distances == 1) & _ABOVE_ASIDE
+    return (by_pawn | (pieces < 0) & _moves_along(pieces, distances)).any(axis=1)
+
+
+def _candidates(boards: np.ndarray, passed: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Board numbers and origin squares of all pieces that fit their board's move, checks and castling aside."""
+    piece, file, rank, target, landed, castles = (column[:, None] for column in moves.T)
+    pieces, origins, distances = _look(boards, target[:, 0])
+    taken = np.take_along_axis(boards, target, axis=1)
+    pushes = _BELOW & (taken == 0) & ((distances == 1) | (distances == 2) & (target // 8 == 3))
+    captures = _BELOW_ASIDE & (distances == 1) & ((taken < 0) | (target == passed[:, None]))
+    promotes_when_due = (target // 8 == 7) == (landed != piece)
+    reaches = np.where(
+        piece == PAWN, (pushes | captures) & promotes_when_due, _moves_along(pieces, distances) & (landed == piece)
+    )
+    named = (pieces == piece) & ((file == _ANY) | (origins % 8 == file)) & ((rank == _ANY) | (origins // 8 == rank))
+    games, lines = np.nonzero(reaches & named & (taken <= 0) & (castles == 0))
+    return games, origins[games, lines]
+
+
+def _castlings(boards: np.ndarray, touched: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Numbers of the boards whose move is a castling that may start; the king's arrival is checked later."""
+    allowed = []
+    for rook in _ROOK_HOMES:
+        direction = np.sign(rook - _KING_HOME)
+        asked = (moves[:, 5] == 1) & (moves[:, 3] == _KING_HOME + 2 * direction)
+        free = ~boards[:, range(_KING_HOME + direction, rook, direction)].any(axis=1)
+        games = np.flatnonzero(asked & free & ~touched[:, _KING_HOME] & ~touched[:, rook])
+        for square in (_KING_HOME, _KING_HOME + direction):
+            games = games[~_attacked(boards[games], np.full(len(games), square))]
+        allowed.append(games)
+    return np.concatenate(allowed)
+
+
+def _after(boards: np.ndarray, origins: np.ndarray, passed: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    piece, _, _, target, landed, castles = moves.T
+    rows = np.arange(len(boards))
+    boards[rows, origins], boards[rows, target] = 0, landed
+    in_passing = np.flatnonzero((piece == PAWN) & (target == passed))
+    boards[in_passing, target[in_passing] - 8] = 0
+    castled = np.flatnonzero(castles)
+    boards[castled, np.where(target[castled] < _KING_HOME, *_ROOK_HOMES)] = 0
+    boards[castled, (target[castled] + _KING_HOME) // 2] = ROOK
+    return boards
+
+
+def play(notations: Sequence[str], games: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Play games of equal length, given as rows of indices into ``notations``, from the starting position.
+
+    Returns whether each ply of a game named exactly one legal move, and the final boards with White positive.
+    """
+    parsed = np.array([_parse(ply) for ply in notations], np.int8).reshape(-1, 6)
+    boards = np.tile(_START, (len(games), 1))
+    touched = np.zeros(boards.shape, bool)
+    passed = np.full(len(games), _OFF)
+    legal = np.ones(len(games), bool)
+    for moves in parsed[games.T]:
+        tried, origins = _candidates(boards, passed, moves)
+        castling = _castlings(boards, touched, moves)
+        tried, origins = np.append(tried, castling), np.append(origins, np.full(len(castling), _KING_HOME))
+        results = _after(boards[tried], origins, passed[tried], moves[tried])
+        safe = ~_attacked(results, (results == KING).argmax(axis=1))
+        played, origins = tried[safe], origins[safe]
+        legal &= np.bincount(played, minlength=len(games)) == 1
+
+        piece, target = moves[played, 0], moves[played, 3]
+        boards[played] = results[safe]
+        touched[played, origins] = touched[played, target] = True
+        passed[played] = np.where((piece == PAWN) & (target - origins == 16), origins + 8, _OFF)
+        boards, touched, passed = -boards[:, _FLIP], touched[:, _FLIP], _FLIP[passed]
+    return legal, (-boards[:, _FLIP] if games.shape[1] % 2 else boards)[:, :64]

@@ -1,0 +1,159 @@
+"""All-or-nothing writes on plain Parquet.
+
+Spark writes every change into a new folder, and a numbered list of the current files is published
+last. A job that dies halfway therefore changes nothing, and a reader keeps the version it opened.
+Files are never altered or removed; ``obsolete_files`` tells a retention job which ones it may drop.
+A table takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from plyhouse.errors import ConcurrentWriteError
+from plyhouse.runtime import literal_table
+from plyhouse.sources.filesystem import Folder
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    files: list[str] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+
+class VersionedTable:
+    """A Parquet table under ``root``.
+
+    Writes take ``notes``: JSON values that are published together with the rows and kept until they
+    are set again, such as the last stream batch that the table contains.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType):
+        self.spark = spark
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._root = Folder(spark, root)
+        self._versions = Folder(spark, f"{root}/versions")
+        self._seen = _Version()
+
+    @property
+    def notes(self) -> dict:
+        """The notes of the current version."""
+        return self._current().notes
+
+    def exists(self) -> bool:
+        """Whether anything, even an empty table, has been published."""
+        return self._current().number > 0
+
+    def create(self) -> None:
+        """Publish an empty table unless the table exists."""
+        if not self.exists():
+            self.clear()
+
+    def read(self) -> DataFrame:
+        """The current rows. A column that older files lack reads as null."""
+        return self._scan(self._current().files)
+
+    def adopt(self, scan: DataFrame) -> None:
+        """Add the files behind a plain Parquet scan where they lie: a writable copy at no cost."""
+        base = self._current()
+        self._publish(base, base.files + self._entries(scan.inputFiles()))
+
+    def append(self, rows: DataFrame, notes: dict | None = None, file_per: str | None = None) -> DataFrame:
+        """Add rows and return them as stored. No file mixes values of the column ``file_per``."""
+        base = self._current()
+        added = self._write(rows, file_per)
+        self._publish(base, base.files + added, notes)
+        return self._scan(added)
+
+    def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        base = self._current()
+        self._publish(base, self._write(rows), notes)
+
+    def clear(self, notes: dict | None = None) -> None:
+        """Empty the table."""
+        self._publish(self._current(), [], notes)
+
+    def delete(self, condition: Column) -> None:
+        """Remove the rows for which ``condition`` is true."""
+        self._rewrite(lambda rows: rows.where(condition), lambda rows: rows.where(~condition | condition.isNull()))
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], notes: dict | None = None
+    ) -> None:
+        """Merge in ``rows``; ``combine`` reduces stored and new rows to one per value of the non-null ``keys``."""
+        self._rewrite(
+            lambda stored: stored.join(rows.select(*keys).distinct(), list(keys), "left_semi"),
+            lambda stored: combine(stored.unionByName(rows)),
+            notes,
+        )
+
+    def obsolete_files(self) -> list[str]:
+        """Data files under the root that the current version does not use."""
+        if not self._root.has("data"):
+            return []
+        return [self._path(entry) for entry in sorted(set(self._files_under("data")) - set(self._current().files))]
+
+    def _rewrite(
+        self, find: Callable[[DataFrame], DataFrame], edit: Callable[[DataFrame], DataFrame], notes: dict | None = None
+    ) -> None:
+        """Pass only the files that hold found rows through ``edit``; all other files stay as they are."""
+        base = self._current()
+        found = find(self._scan(base.files).withColumn("_file", F.col("_metadata.file_path"))) if base.files else None
+        touched = [] if found is None else self._entries(row[0] for row in found.select("_file").distinct().collect())
+        kept = sorted(set(base.files) - set(touched))
+        self._publish(base, kept + self._write(edit(self._scan(touched))), notes)
+
+    def _write(self, rows: DataFrame, file_per: str | None = None) -> list[str]:
+        folder = f"data/{uuid.uuid4().hex}"
+        rows = rows.to(self.schema.toNullable())
+        writer = rows.withColumn("part", F.col(file_per)).write.partitionBy("part") if file_per else rows.write
+        writer.parquet(self._path(folder))
+        return self._files_under(folder)
+
+    def _scan(self, entries: Sequence[str]) -> DataFrame:
+        if not entries:
+            return literal_table(self.spark, [], self.schema.toDDL())
+        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", self._path(entry)) for entry in entries]
+        return self.spark.read.schema(self.schema).parquet(*literal_paths, recursiveFileLookup=True)
+
+    def _files_under(self, folder: str) -> list[str]:
+        return self._entries(self._scan([folder]).inputFiles())
+
+    def _entries(self, uris: Iterable[str]) -> list[str]:
+        """Spark's file URIs as they are listed: relative below the root, so that a table can be moved."""
+        paths = (unquote(uri).replace(":///", ":/", 1) for uri in uris)
+        return sorted(path.removeprefix(f"{self._root.path}/") for path in paths)
+
+    def _path(self, entry: str) -> str:
+        return entry if ":/" in entry else f"{self._root.path}/{entry}"
+
+    def _current(self) -> _Version:
+        """Versions are numbered without gaps, so doubling steps find the last without listing them all."""
+        number, step = self._seen.number, 1
+        while step:
+            if self._versions.has(f"{number + step}.json"):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._seen.number:
+            self._seen = _Version(**json.loads(self._versions.read_text(f"{number}.json")))
+        return self._seen
+
+    def _publish(self, base: _Version, files: list[str], notes: dict | None = None) -> None:
+        version = _Version(base.number + 1, files, {**base.notes, **(notes or {})})
+        try:
+            self._versions.publish_text(f"{version.number}.json", json.dumps(asdict(version)))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"Another job has changed {self._root.path}; run this one again.") from error
+        self._seen = version
