@@ -50,8 +50,7 @@ class OutcomeModel:
     @classmethod
     def from_arrays(cls, tensors: dict[str, np.ndarray], inputs: Inputs = STANDARD_INPUTS) -> OutcomeModel:
         """The model made of those of the tensors that belong to a network, which must all be there."""
-        layers = max(len(Network(tensors, ()).hidden_layers), 1)
-        pattern = untrained_network(inputs, [1] * layers, seed=0)
+        pattern = untrained_network(inputs, [1] * len(Network(tensors, ()).hidden_layers), seed=0)
         if missing := sorted(pattern.tensors.keys() - tensors.keys()):
             raise ModelError(f"The model or its scaler is missing; train one first. Not found: {', '.join(missing)}.")
         return cls(pattern.replacing(**{name: tensors[name] for name in pattern.tensors}), inputs)

@@ -6,6 +6,7 @@ to three logits: Black wins, draw, White wins. Tensors are named as in the ``mod
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -63,7 +64,8 @@ class Network:
     @property
     def hidden_layers(self) -> list[str]:
         """The names of the hidden layers, from the input onwards."""
-        return [f"h{number + 1}" for number in range(sum(name.endswith("_gamma") for name in self.tensors))]
+        numbers = [int(found[1]) for name in self.tensors if (found := re.match(r"h([0-9]+)_", name))]
+        return [f"h{number + 1}" for number in range(max(numbers, default=1))]
 
     @property
     def input_width(self) -> int:

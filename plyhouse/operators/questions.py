@@ -29,13 +29,11 @@ games.eco is the opening code A00 to E99, stored as 0 to 499.
 games.time_control is base seconds plus 40 times the increment: UltraBullet below 30, Bullet below 180,
 Blitz below 600, Rapid below 1800 and Classical from there."""
 
-# Parts of Spark SQL through which even a query can run code, or hide what it refers to.
-_FORBIDDEN_NODES = {
-    "ScriptTransformation": "TRANSFORM",
-    "PlanWithUnresolvedIdentifier": "IDENTIFIER",
-    "ExpressionWithUnresolvedIdentifier": "IDENTIFIER",
-    "UnresolvedTableValuedFunction": "a table function",
-}
+# What a parsed query may consist of besides plain expressions. The rest of Spark SQL includes ways to
+# run programs and to hide what a query refers to, as do the three functions.
+_ALLOWED_NODES = """Aggregate Distinct Except Filter GlobalLimit Intersect Join LocalLimit Offset OneRowRelation Project
+    Sort SubqueryAlias Union UnresolvedAlias UnresolvedAttribute UnresolvedExtractValue UnresolvedFunction
+    UnresolvedHaving UnresolvedOrdinal UnresolvedRelation UnresolvedStar UnresolvedWith""".split()
 _FORBIDDEN_FUNCTIONS = {"reflect", "try_reflect", "java_method"}
 
 
@@ -92,7 +90,8 @@ def _objection(node: dict, readable: set[str]) -> str | None:
         return f"the table {node['multipartIdentifier']}"
     if node["kind"] == "UnresolvedFunction" and _FORBIDDEN_FUNCTIONS & set(node["nameParts"][1:-1].lower().split(", ")):
         return f"the function {node['nameParts']}"
-    return _FORBIDDEN_NODES.get(node["kind"])
+    is_expression = node["class"].startswith("org.apache.spark.sql.catalyst.expressions.")
+    return None if is_expression or node["kind"] in _ALLOWED_NODES else node["kind"]
 
 
 def _nodes(plan) -> Iterator[dict]:

@@ -41,21 +41,25 @@ _BELOW, _BELOW_ASIDE, _ABOVE_ASIDE = _lines((0, -1)), _lines((-1, -1), (1, -1)),
 _ROYAL = _lines(*_STRAIGHT, *_DIAGONAL)
 _LINES_OF_PIECE = np.array([_lines(), _lines(), _lines(*_JUMPS), _lines(*_DIAGONAL), _lines(*_STRAIGHT), _ROYAL, _ROYAL])
 
+_FILES, _RANKS = "abcdefgh", "12345678"
 _CASTLING_TARGETS = {"O-O": 6, "O-O-O": 2}
 _NOTATION = re.compile(r"([KQRBN]?)([a-h]?)([1-8]?)x?([a-h])([1-8])(?:=([QRBN]))?")
 
 
-def _parse(ply: str) -> tuple[int, ...]:
-    """Piece, origin file and rank where given, target square, piece that lands, and whether it castles."""
+def _parse(ply: str, ranks: str) -> tuple[int, ...]:
+    """Piece, origin file and rank where given, target square, promotion or 0, and whether it castles.
+
+    ``ranks`` lists the rank digits as the mover sees them, from their own side of the board.
+    """
     ply = ply.rstrip("+#")
     if ply in _CASTLING_TARGETS:
-        return KING, _ANY, _ANY, _CASTLING_TARGETS[ply], KING, True
+        return KING, _ANY, _ANY, _CASTLING_TARGETS[ply], 0, True
     letter, file, rank, to_file, to_rank, promotion = _NOTATION.fullmatch(ply).groups()
     if not letter:
         letter, file = "P", file or to_file
-    piece, landed = (PIECE_LETTERS.index(name) + 1 for name in (letter, promotion or letter))
-    target = (int(to_rank) - 1) * 8 + ord(to_file) - ord("a")
-    return piece, ord(file) - ord("a") if file else _ANY, int(rank) - 1 if rank else _ANY, target, landed, False
+    origin = (_FILES.index(file) if file else _ANY, ranks.index(rank) if rank else _ANY)
+    piece, promoted = (PIECE_LETTERS.index(name) + 1 if name else 0 for name in (letter, promotion))
+    return piece, *origin, ranks.index(to_rank) * 8 + _FILES.index(to_file), promoted, False
 
 
 def _look(boards: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,15 +83,13 @@ def _attacked(boards: np.ndarray, squares: np.ndarray) -> np.ndarray:
 
 def _candidates(boards: np.ndarray, passed: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Board numbers and origin squares of all pieces that fit their board's move, checks and castling aside."""
-    piece, file, rank, target, landed, castles = (column[:, None] for column in moves.T)
+    piece, file, rank, target, promoted, castles = moves.T[..., None]
     pieces, origins, distances = _look(boards, target[:, 0])
     taken = np.take_along_axis(boards, target, axis=1)
     pushes = _BELOW & (taken == 0) & ((distances == 1) | (distances == 2) & (target // 8 == 3))
     captures = _BELOW_ASIDE & (distances == 1) & ((taken < 0) | (target == passed[:, None]))
-    promotes_when_due = (target // 8 == 7) == (landed != piece)
-    reaches = np.where(
-        piece == PAWN, (pushes | captures) & promotes_when_due, _moves_along(pieces, distances) & (landed == piece)
-    )
+    reaches = np.where(piece == PAWN, pushes | captures, _moves_along(pieces, distances))
+    reaches &= (promoted > 0) == ((piece == PAWN) & (target // 8 == 7))
     named = (pieces == piece) & ((file == _ANY) | (origins % 8 == file)) & ((rank == _ANY) | (origins // 8 == rank))
     games, lines = np.nonzero(reaches & named & (taken <= 0) & (castles == 0))
     return games, origins[games, lines]
@@ -108,9 +110,9 @@ def _castlings(boards: np.ndarray, touched: np.ndarray, moves: np.ndarray) -> np
 
 
 def _after(boards: np.ndarray, origins: np.ndarray, passed: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    piece, _, _, target, landed, castles = moves.T
+    piece, _, _, target, promoted, castles = moves.T
     rows = np.arange(len(boards))
-    boards[rows, origins], boards[rows, target] = 0, landed
+    boards[rows, origins], boards[rows, target] = 0, np.where(promoted, promoted, piece)
     in_passing = np.flatnonzero((piece == PAWN) & (target == passed))
     boards[in_passing, target[in_passing] - 8] = 0
     castled = np.flatnonzero(castles)
@@ -124,12 +126,13 @@ def play(notations: Sequence[str], games: np.ndarray) -> tuple[np.ndarray, np.nd
 
     Returns whether each ply of a game named exactly one legal move, and the final boards with White positive.
     """
-    parsed = np.array([_parse(ply) for ply in notations], np.int8).reshape(-1, 6)
+    parsed = np.array([_parse(ply, ranks) for ranks in (_RANKS, _RANKS[::-1]) for ply in notations], int).reshape(2, -1, 6)
     boards = np.tile(_START, (len(games), 1))
     touched = np.zeros(boards.shape, bool)
     passed = np.full(len(games), _OFF)
     legal = np.ones(len(games), bool)
-    for moves in parsed[games.T]:
+    for number, plies in enumerate(games.T):
+        moves = parsed[number % 2, plies]
         tried, origins = _candidates(boards, passed, moves)
         castling = _castlings(boards, touched, moves)
         tried, origins = np.append(tried, castling), np.append(origins, np.full(len(castling), _KING_HOME))

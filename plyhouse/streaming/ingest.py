@@ -24,7 +24,7 @@ class DumpWatcher(StreamingJob):
         """A stream of the names of new monthly dumps. An unfinished download does not have such a name yet."""
         files = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         dumps = files.load(self.landing.path, pathGlobFilter=f"{self.landing.prefix}*{DUMP_SUFFIX}", maxFileAge="36500d")
-        return dumps.select("_metadata.file_name")
+        return dumps.selectExpr("substring_index(path, '/', -1) AS file_name")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Ingest the announced dumps, first clearing away what an interrupted attempt of this job left of them."""

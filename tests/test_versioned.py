@@ -1,0 +1,86 @@
+"""All-or-nothing writes on Parquet, and the scratch space that jobs use."""
+
+import shutil
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
+
+from plyhouse.errors import ConcurrentWriteError, PlyhouseError
+from plyhouse.runtime import literal_table, materialize, shared_folder
+from plyhouse.sources.versioned import VersionedTable
+from tests.support import assert_same_rows
+
+SCHEMA = "key int, amount bigint"
+
+
+@pytest.fixture
+def root(tmp_path):
+    return tmp_path / "a table [é] 100%"
+
+
+@pytest.fixture
+def table(spark, root):
+    return VersionedTable(spark, root, SCHEMA)
+
+
+def rows(spark, *values):
+    return literal_table(spark, values, SCHEMA).coalesce(1)
+
+
+def add_amounts(both):
+    return both.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+
+def test_a_reader_keeps_its_version_and_a_new_one_finds_the_last(spark, table, root):
+    table.append(rows(spark, (1, 1)))
+    opened = table.read()
+    for number in range(11):
+        table.clear({"last": number})
+    table.append(rows(spark, (2, 2)))
+    later = VersionedTable(spark, root, SCHEMA)
+    assert (opened.collect(), later.read().collect(), later.notes) == ([(1, 1)], [(2, 2)], {"last": 10})
+
+
+def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table):
+    (untouched,) = table.append(rows(spark, (1, 10), (2, 20))).inputFiles()
+    table.append(rows(spark, (3, 30), (4, 40)))
+    table.upsert(rows(spark, (3, 1), (3, 1), (5, 50)), ["key"], add_amounts)
+    assert_same_rows(table.read(), [(1, 10), (2, 20), (3, 32), (4, 40), (5, 50)])
+    assert untouched in table.read().inputFiles()
+    assert len(table.obsolete_files()) == 1
+
+
+def test_delete_keeps_rows_whose_condition_is_null_and_leaves_adopted_files_alone(spark, table):
+    original = materialize(rows(spark, (1, 10), (None, 20), (3, 30)))
+    table.adopt(original)
+    table.delete(F.col("key") == 1)
+    assert_same_rows(table.read(), [(None, 20), (3, 30)])
+    assert (original.count(), table.obsolete_files()) == (3, [])
+
+
+def test_a_table_can_be_copied_elsewhere(spark, table, root, tmp_path):
+    table.append(rows(spark, (1, 10)))
+    copy = VersionedTable(spark, shutil.copytree(root, tmp_path / "copy"), SCHEMA).read()
+    assert copy.collect() == [(1, 10)]
+    assert all("/copy/" in file for file in copy.inputFiles())
+
+
+def test_a_write_that_another_has_overtaken_is_refused(spark, table, root):
+    def overtaken(both):
+        VersionedTable(spark, root, SCHEMA).append(rows(spark, (9, 9)))
+        return both
+
+    with pytest.raises(ConcurrentWriteError):
+        table.upsert(rows(spark, (1, 1)), ["key"], overtaken)
+    assert table.read().collect() == [(9, 9)]
+
+
+def test_scratch_tables_lie_in_the_shared_folder(spark):
+    assert spark.conf.get("spark.checkpoint.dir") in materialize(rows(spark, (1, 1))).inputFiles()[0]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(PlyhouseError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
