@@ -25,5 +25,9 @@ class NotEnoughGamesError(PlyhouseError):
     """There are too few usable games to train on."""
 
 
+class NotConvergedError(PlyhouseError):
+    """An iterative fit used up its passes before it reached the requested precision."""
+
+
 class ModelError(PlyhouseError):
     """A model or its scaler is missing, incomplete or too large to send to tasks."""

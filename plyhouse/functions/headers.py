@@ -27,7 +27,7 @@ def header_lines(pgn: Column) -> Column:
 
 def move_text(pgn: Column) -> Column:
     """Everything that follows the header."""
-    return F.regexp_extract(pgn, _HEADER + "(?s)(.*+)", 2)
+    return F.regexp_replace(pgn, _HEADER, "")
 
 
 def tag_value(header: Column, tag: str) -> Column:

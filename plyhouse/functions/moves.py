@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NOTATION = r"(?:O-O-O|O-O|[KQRBN]?[a-h]?[1-8]?x?[a-h][1-8](?:=[QRBN])?)[+#]?"
+# Few plies name their origin square, so trying without it first saves most of the backtracking.
+_NOTATION = r"(?:[KQRBN]?[a-h]??[1-8]??x?[a-h][1-8](?:=[QRBN])?|O-O(?:-O)?)[+#]?"
 _COMMENT = r"\{[^}]*+\}?"
 _WORD_CHARACTER = r"[^ \t\r\n{]"
 

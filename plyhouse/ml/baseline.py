@@ -1,22 +1,39 @@
-"""A three-class logistic regression on the scaled numeric inputs: the baseline that the network has to beat."""
+"""A three-class logistic regression on the scaled numeric inputs: the baseline that the network has to beat.
+
+With only twelve coefficients, tasks can sum the whole Hessian. Newton's method then converges in about
+six passes over the games, where MLlib's L-BFGS takes ten times as many on two such correlated ratings.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from plyhouse.errors import NotConvergedError
 from plyhouse.functions.codecs import OUTCOMES
 from plyhouse.ml.inputs import STANDARD_INPUTS
+from plyhouse.ml.network import log_softmax
 from plyhouse.ml.scaler import Scaler
+from plyhouse.operators.sums import NamedArrays, sum_over_tasks
 from plyhouse.runtime import literal_table
 
-_SCHEMA = "result smallint, games bigint, intercept double, w_white double, w_black double, w_time double, objective double"
+_SCHEMA = """result smallint, games bigint, intercept double, w_white double, w_black double, w_time double,
+    objective double"""
+
+
+class _Point(NamedTuple):
+    """Coefficients with a row per result, the objective there, and the Newton step from there."""
+
+    coefficients: np.ndarray
+    objective: float
+    step: np.ndarray
 
 
-def fit_logistic(games: DataFrame, penalty: float = 0.0005) -> DataFrame:
+def fit_logistic(games: DataFrame, penalty: float = 0.0005, tolerance: float = 1e-6, max_passes: int = 100) -> DataFrame:
     """One row of coefficients per result, or no rows unless all three results occur among the clean games.
 
     ``objective`` is the mean log loss plus ``penalty`` times the squared weights. The intercepts sum to 0.
@@ -24,14 +41,37 @@ def fit_logistic(games: DataFrame, penalty: float = 0.0005) -> DataFrame:
     by_result = Scaler.fit_each(games, "result")
     if len(by_result) < len(OUTCOMES):
         return literal_table(games.sparkSession, [], _SCHEMA)
-    features = array_to_vector(F.array(*Scaler.merged(by_result.values()).scaled().values()))
-    rows = games.where(STANDARD_INPUTS.is_clean()).select(features.alias("features"), F.col("result").alias("label"))
-    fitted = LogisticRegression(
-        family="multinomial", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500
-    ).fit(rows)
-
-    intercepts = fitted.interceptVector.toArray()
-    coefficients = np.column_stack([intercepts - intercepts.mean(), fitted.coefficientMatrix.toArray()]).tolist()
-    objective = fitted.summary.objectiveHistory[-1]
-    table = ((result, by_result[result].games, *coefficients[result], objective) for result in OUTCOMES)
-    return literal_table(games.sparkSession, table, _SCHEMA)
+    scaled = Scaler.merged(by_result.values()).scaled()
+    rows = games.where(STANDARD_INPUTS.is_clean()).withColumns(scaled).select("result", *scaled)
+    counts = [by_result[result].games for result in OUTCOMES]
+
+    base_rates = np.column_stack([np.log(counts) - np.log(counts).mean(), np.zeros((len(OUTCOMES), len(scaled)))])
+    point, length = _measure(rows, sum(counts), base_rates, penalty), 1.0
+    for _ in range(max_passes):
+        if np.abs(point.step).max() <= tolerance:
+            table = ((result, counts[result], *point.coefficients[result], point.objective) for result in OUTCOMES)
+            return literal_table(games.sparkSession, table, _SCHEMA)
+        trial = _measure(rows, sum(counts), point.coefficients + length * point.step, penalty)
+        point, length = (trial, 1.0) if trial.objective <= point.objective + 1e-12 else (point, length / 2)
+    raise NotConvergedError(f"The logistic model did not converge in {max_passes} passes.")
+
+
+def _measure(rows: DataFrame, games: int, coefficients: np.ndarray, penalty: float) -> _Point:
+    def derivatives(batches: Iterator[pa.RecordBatch]) -> NamedArrays:
+        for batch in batches:
+            results, *features = (column.to_numpy() for column in batch.columns)
+            inputs, truth = np.column_stack([np.ones(len(batch)), *features]), np.eye(len(OUTCOMES))[results]
+            log_p = log_softmax(inputs @ coefficients.T)
+            weighted = np.hstack([inputs * chance[:, None] for chance in np.exp(log_p).T])
+            same_result = np.kron(np.eye(len(OUTCOMES)), np.ones((inputs.shape[1],) * 2))
+            yield "loss", -np.sum(truth * log_p)
+            yield "gradient", (np.exp(log_p) - truth).T @ inputs
+            yield "hessian", same_result * np.tile(weighted.T @ inputs, len(OUTCOMES)) - weighted.T @ weighted
+
+    sums = sum_over_tasks(rows, derivatives)
+    flat, is_weight = coefficients.ravel(), np.arange(coefficients.size) % coefficients.shape[1] > 0
+    gradient = sums["gradient"].ravel() / games + 2 * penalty * is_weight * flat
+    # Shifting all intercepts alike changes nothing; the last term pins that direction, so their sum stays 0.
+    hessian = sums["hessian"] / games + np.diag(2 * penalty * is_weight) + np.outer(~is_weight, ~is_weight)
+    objective = sums["loss"] / games + penalty * np.sum(flat[is_weight] ** 2)
+    return _Point(coefficients, float(objective), -np.linalg.solve(hessian, gradient).reshape(coefficients.shape))

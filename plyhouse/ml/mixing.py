@@ -8,26 +8,19 @@ the architecture and never on the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plyhouse.ml.blocks import Examples, Shard, read_shards
 from plyhouse.ml.learner import Learner
 from plyhouse.ml.network import Network
-from plyhouse.runtime import parallelism
-
-# With more tasks than this, their vectors are first summed in groups, so no process receives them all.
-MOST_VECTORS_PER_SUM = 64
-
-# Per trainee: its two summed scores, and its summed row-weighted states.
-_Sums = dict[int, tuple[np.ndarray, np.ndarray]]
-_SUM_SCHEMA = "trainee int, totals binary, state binary"
+from plyhouse.operators.sums import NamedArrays, sum_over_tasks
 
 
 class Score(NamedTuple):
@@ -91,42 +84,30 @@ def run_pass(
     """
     progress = [Progress(trainee) for trainee in trainees]
     for number, stage in enumerate(stages):
-        sums = _run_stage(stage, [item.trainee for item in progress], (*seed, number), test_all)
-        for index, (totals, state) in sums.items():
-            trainee, learning, test = progress[index]
-            learned, tested = (Score(*values) for values in totals.reshape(2, 3).tolist())
-            averaged = replace(trainee, state=state / learned.rows) if learned.rows else trainee
+        visit = partial(_visit_shards, [item.trainee for item in progress], (*seed, number), test_all)
+        sums = sum_over_tasks(stage, visit)
+        for index, (trainee, learning, test) in enumerate(progress):
+            learned, tested = (Score(*map(float, sums.get(f"{kind} {index}", ()))) for kind in ("learning", "test"))
+            averaged = replace(trainee, state=sums[f"state {index}"] / learned.rows) if learned.rows else trainee
             progress[index] = Progress(averaged, learning + learned, test + tested)
     return progress
 
 
-def _run_stage(stage: DataFrame, trainees: Sequence[Trainee], seed: Sequence[int], test_all: bool) -> _Sums:
-    def visit_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        visits = (
-            (index, *_visit(shard, trainee, seed, test_all))
-            for shard in read_shards(batches)
-            for index, trainee in enumerate(trainees)
-        )
-        return _as_batches(_add_up(visits))
-
-    sums = stage.mapInArrow(visit_shards, _SUM_SCHEMA)
-    tasks = parallelism(stage.sparkSession)
-    if tasks > MOST_VECTORS_PER_SUM:
-        grouped = sums.withColumn("task", F.spark_partition_id()).repartitionById(math.isqrt(tasks), "task")
-        sums = grouped.mapInArrow(lambda batches: _as_batches(_add_up(_from_batches(batches))), _SUM_SCHEMA)
-    return _add_up(_from_batches(sums.toArrow().to_batches()))
-
-
-def _visit(shard: Shard, trainee: Trainee, seed: Sequence[int], test_all: bool) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's two scores, and the state that it trained multiplied by its training rows."""
-    learner = Learner(trainee.template, trainee.state)
-    learning = test = Score()
-    examples = shard.training if test_all else shard.held_out
-    if trainee.tested and examples:
-        test = Score.of(trainee.tested.log_probabilities(examples.numeric, examples.codes), examples.labels)
-    if trainee.learns and shard.training:
-        learning = _learn(learner, trainee, shard.training, np.random.default_rng([*seed, shard.number]))
-    return np.array([*learning, *test], np.float64), learner.state * learning.rows
+def _visit_shards(
+    trainees: Sequence[Trainee], seed: Sequence[int], test_all: bool, batches: Iterator[pa.RecordBatch]
+) -> NamedArrays:
+    """Per shard and trainee: the two scores, and the trained state multiplied by the rows that trained it."""
+    for shard in read_shards(batches):
+        examples = shard.training if test_all else shard.held_out
+        for index, trainee in enumerate(trainees):
+            if trainee.tested and examples:
+                log_p = trainee.tested.log_probabilities(examples.numeric, examples.codes)
+                yield f"test {index}", np.array(Score.of(log_p, examples.labels))
+            if trainee.learns and shard.training:
+                learner = Learner(trainee.template, trainee.state)
+                score = _learn(learner, trainee, shard.training, np.random.default_rng([*seed, shard.number]))
+                yield f"learning {index}", np.array(score)
+                yield f"state {index}", learner.state * score.rows
 
 
 def _learn(learner: Learner, trainee: Trainee, examples: Examples, random: np.random.Generator) -> Score:
@@ -139,23 +120,3 @@ def _learn(learner: Learner, trainee: Trainee, examples: Examples, random: np.ra
         learner.update(trainee.learning_rate)
         score += Score.of(log_p, labels)
     return score
-
-
-def _add_up(parts: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> _Sums:
-    sums = {}
-    for index, totals, state in parts:
-        earlier_totals, earlier_state = sums.get(index, (0, 0))
-        sums[index] = (earlier_totals + totals, earlier_state + state)
-    return sums
-
-
-def _as_batches(sums: _Sums) -> Iterator[pa.RecordBatch]:
-    for index, (totals, state) in sums.items():
-        trainee = pa.array([index], pa.int32())
-        yield pa.record_batch({"trainee": trainee, "totals": [totals.tobytes()], "state": [state.tobytes()]})
-
-
-def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            yield row["trainee"], np.frombuffer(row["totals"], np.float64), np.frombuffer(row["state"], np.float32)

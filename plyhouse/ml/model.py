@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyhouse.errors import ModelError
-from plyhouse.ml.blocks import as_matrix
 from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
 from plyhouse.ml.network import CLASSES, Network, log_softmax
-from plyhouse.runtime import literal_table
 from plyhouse.sources.archive import SCHEMAS
 from plyhouse.sources.versioned import VersionedTable
 
@@ -66,9 +64,8 @@ class OutcomeModel:
     def save(self, spark: SparkSession, folder: str, notes: dict | None = None, **extra: np.ndarray) -> None:
         """Replace the model in ``folder``. Scaler, weights and any ``extra`` tensors change in one step."""
         tensors = self.network.tensors | extra
-        rows = ((name, list(values.shape), values.ravel()) for name, values in tensors.items())
-        table = literal_table(spark, rows, SCHEMAS["model_tensors"]).coalesce(1)
-        tensor_table(spark, folder).replace(table, {"inputs": self.inputs.to_json(), **(notes or {})})
+        rows = [(name, list(values.shape), values.ravel()) for name, values in tensors.items()]
+        tensor_table(spark, folder).replace(rows, {"inputs": self.inputs.to_json(), **(notes or {})})
 
     def predictor(self) -> Predictor:
         """The network's forward pass."""
@@ -136,18 +133,29 @@ def apply_to_inputs(inputs: Inputs, prepare: Callable[[], Predictor], outputs: i
 
     Rows are scored where they lie, an Arrow batch at a time and in double precision, with no shuffle.
     """
+    numeric = inputs.measured().values()
+    width = len(numeric)
 
-    def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         predict = prepare()
-        for usable, numeric, codes in batches:
+        for usable, *columns in batches:
             rows = usable.fill_null(False).to_numpy(zero_copy_only=False)
             values = np.zeros((len(rows), outputs))
             if rows.any():
-                values[rows] = predict(as_matrix(numeric.filter(rows), np.float64), as_matrix(codes.filter(rows), np.int64))
+                kept = [column.filter(usable) for column in columns]
+                numbers, codes = (_as_matrix(part, rows.sum()) for part in (kept[:width], kept[width:]))
+                values[rows] = predict(numbers, codes.astype(np.int64))
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * outputs
             yield pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(~rows))
 
-    return F.arrow_udf(score, "array<double>")(inputs.are_usable(), inputs.numeric_array(), inputs.code_array())
+    # Declared nondeterministic only so that Spark never copies the call into a filter and scores twice.
+    return F.arrow_udf(score, "array<double>").asNondeterministic()(inputs.are_usable(), *numeric, *inputs.embedded)
+
+
+def _as_matrix(columns: list[pa.Array], rows: int) -> np.ndarray:
+    """Columns of numbers, or of equally long lists of them, side by side as doubles."""
+    flat = (column.flatten() if pa.types.is_list(column.type) else column for column in columns)
+    return np.hstack([np.empty((rows, 0)), *(values.to_numpy().reshape(rows, -1) for values in flat)])
 
 
 def log_probabilities(model: Model) -> Column:

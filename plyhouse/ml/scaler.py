@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from plyhouse.errors import ModelError
 from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
-from plyhouse.runtime import literal_table
 from plyhouse.sources.versioned import VersionedTable
 
 SCALER_SCHEMA = "feature string, games bigint, mean double, scale double, variance double"
@@ -84,9 +83,9 @@ class Scaler:
 
     def save(self, spark: SparkSession, folder: str) -> DataFrame:
         """Replace the scaler in ``folder`` and return it as stored."""
-        rows = ((name, item.games, item.mean, item.scale, item.variance) for name, item in self.moments.items())
+        rows = [(name, item.games, item.mean, item.scale, item.variance) for name, item in self.moments.items()]
         table = VersionedTable(spark, folder, SCALER_SCHEMA)
-        table.replace(literal_table(spark, rows, SCALER_SCHEMA).coalesce(1))
+        table.replace(rows)
         return table.read()
 
     def scaled(self, inputs: Inputs = STANDARD_INPUTS) -> dict[str, Column]:

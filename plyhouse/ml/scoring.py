@@ -34,17 +34,12 @@ def encode_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"eco": codecs.encode_eco(F.col("eco")), "time_control": seconds}).selectExpr("*", error)
 
 
-def without_retries(requests: DataFrame) -> DataFrame:
-    """One row per request, a retry being a copy of the whole row.
+def answer_requests(requests: DataFrame, model: Model, keep: Sequence[str] = ("request_id",)) -> DataFrame:
+    """The ``keep`` columns, ``error`` and the probabilities, which are null where there is an error.
 
-    Scoring is heavy for so few bytes, so the rows are dealt to all cores instead of being coalesced by size.
+    A retry repeats the whole row of its request and is answered once.
     """
-    return requests.distinct().repartition(parallelism(requests.sparkSession), "request_id")
-
-
-def answer_requests(requests: DataFrame, model: Model, keep: Sequence[str] = ("request_id",)) -> DataFrame:
-    """Per distinct request: the ``keep`` columns, ``error`` and the probabilities, which an error leaves null."""
-    scored = encode_requests(without_retries(requests)).withColumn("log_p", log_probabilities(model))
+    scored = encode_requests(requests.distinct()).withColumn("log_p", log_probabilities(model))
     return scored.select(*keep, "error", *_probabilities())
 
 
@@ -52,7 +47,7 @@ def answer_and_compare(requests: DataFrame, model: Model, other: Model, toleranc
     """``answer_requests`` with ``agrees``: whether another model gives the same probabilities within ``tolerance``."""
     forecasts = {"log_p": log_probabilities(model), "other": log_probabilities(other)}
     gaps = (F.expr(f"abs(exp(log_p[{result}]) - exp(other[{result}]))") for result in codecs.OUTCOMES)
-    scored = encode_requests(without_retries(requests)).withColumns(forecasts)
+    scored = encode_requests(requests.distinct()).withColumns(forecasts)
     return scored.select("request_id", "error", *_probabilities(), (F.greatest(*gaps) <= tolerance).alias("agrees"))
 
 
@@ -79,7 +74,9 @@ def recommend_openings(requests: DataFrame, model: Model, candidates: Sequence[i
 
         return best_codes
 
-    pairings = encode_requests(without_retries(requests)).withColumn("eco", F.lit(0))
+    # So much work per byte is dealt to all cores, where Spark would coalesce a small shuffle into one task.
+    spread = requests.distinct().repartition(parallelism(requests.sparkSession), "request_id")
+    pairings = encode_requests(spread).withColumn("eco", F.lit(0))
     chosen = pairings.select("request_id", apply_to_inputs(model.inputs, prepare, 2 * places).alias("best"))
     return chosen.selectExpr("*", f"posexplode(slice(best, 1, {places})) AS (index, code)").select(
         "request_id",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plyhouse.errors import NotEnoughGamesError
 from plyhouse.functions.codecs import OUTCOMES
-from plyhouse.ml.blocks import lay_out
+from plyhouse.ml.blocks import laid_out
 from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs, draw_validation
 from plyhouse.ml.mixing import Progress, Trainee, run_pass
 from plyhouse.ml.model import OutcomeModel, untrained_network
@@ -138,28 +138,30 @@ def train(data: TrainingData, settings: Settings = Settings()) -> Run:
 
 
 def train_together(data: TrainingData, candidates: Sequence[Settings]) -> list[Run]:
-    """Train a network per setting. They share every job, so the rows are read no more often than for one.
-
-    Each pass learns one epoch and validates the epoch before it, so a last pass only validates.
-    """
+    """Train a network per setting. They share every job, so the rows are read no more often than for one."""
     runs = [Run(data, settings) for settings in candidates]
     held_out = data.validation.is_drawn.alias("held_out")
     rows = data.inputs.training_rows(data.clean, [F.expr("0L AS part"), ticket(data.key, data.seed), held_out])
-    (stages,) = lay_out(rows, {0: data.n_train}, max(settings.batch_size for settings in candidates)).values()
+    with laid_out(rows, {0: data.n_train}, max(settings.batch_size for settings in candidates)) as parts:
+        _run_epochs(runs, parts[0], data)
+    return runs
 
-    progress = [Progress(_new_trainee(data, settings)) for settings in candidates]
-    for done in range(max(settings.epochs for settings in candidates) + 1):
+
+def _run_epochs(runs: Sequence[Run], stages: Sequence[DataFrame], data: TrainingData) -> None:
+    """Each pass learns one epoch and validates the epoch before it, so a last pass only validates."""
+    progress = [Progress(_new_trainee(data, run.settings)) for run in runs]
+    epochs = [run.settings.epochs for run in runs]
+    for done in range(max(epochs) + 1):
         trainees = [
-            replace(trainee, learns=done < settings.epochs, tested=trainee.network if 0 < done <= settings.epochs else None)
-            for (trainee, *_), settings in zip(progress, candidates)
+            replace(trainee, learns=done < last, tested=trainee.network if 0 < done <= last else None)
+            for (trainee, *_), last in zip(progress, epochs)
         ]
         earlier, progress = progress, run_pass(stages, trainees, (data.seed, done))
         for run, trainee, before, now in zip(runs, trainees, earlier, progress):
             if trainee.tested:
                 run.history.append(Epoch(done, *before.learning.means(), *now.test.means()))
                 run.models.append(OutcomeModel(trainee.tested, data.inputs))
-                log.info("%s: %s", run.settings, run.history[-1])
-    return runs
+                log.info("Run %s: %s", run.run_id, run.history[-1])
 
 
 def _new_trainee(data: TrainingData, settings: Settings) -> Trainee:

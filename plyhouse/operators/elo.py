@@ -33,23 +33,17 @@ def replay_periods(
     )
     busy = HotKeys.find(table, "player", row_count, hot_rows)
     own, other = (F.coalesce(name, F.lit(START_RATING)) for name in ("rating", "opponent_rating"))
-    surplus = F.sum("score") - F.sum(F.col("games") * expected_score(own - other))
-    closing_rating = F.max(own) + F.least(F.lit(k_factor), most_per_period / F.sum("games")) * surplus
-
-    latest = literal_table(encounters.sparkSession, [], _HISTORY_SCHEMA)
-    history = [latest]
-    for period in periods:
-        in_period = F.col("dataset") == period
-        ratings = latest.select("player", "rating")
-        games = table.where(in_period & (F.col("period") == F.xxhash64(F.lit(period))))
+    surplus = (F.col("score") - F.col("games") * expected_score(own - other)).alias("surplus")
+    gain = F.least(F.lit(k_factor), most_per_period / F.sum("games")) * F.sum("surplus")
+    closing = [F.sum("games").alias("games"), F.sum("score").alias("score"), (F.max(own) + F.zeroifnull(gain)).alias("rating")]
+
+    history = [literal_table(encounters.sparkSession, [], _HISTORY_SCHEMA)]
+    ratings = history[0].select("player", "rating")
+    for period in map(F.lit, periods):
+        games = table.where((F.col("dataset") == period) & (F.col("period") == F.xxhash64(period)))
         games = busy.join(games, ratings.toDF("opponent", "opponent_rating"), "opponent", "left")
-        played = (
-            busy.join(games, ratings, "player", "left")
-            .groupBy("player", "dataset")
-            .agg(F.expr("sum(games) AS games"), F.expr("sum(score) AS score"), closing_rating.alias("rating"))
-        )
-        merged = played.alias("new").join(latest.alias("old"), "player", "full")
-        carried = (f"nvl(new.{name}, old.{name}) AS {name}" for name in latest.columns[1:])
-        latest = materialize(merged.selectExpr("player", *carried))
-        history.append(latest.where(in_period))
+        played = busy.join(games, ratings, "player", "left").select("player", "rating", "games", "score", surplus)
+        everyone = materialize(played.unionByName(ratings, allowMissingColumns=True).groupBy("player").agg(*closing))
+        ratings = everyone.select("player", "rating")
+        history.append(everyone.where("games > 0").select("player", period, "games", "score", "rating"))
     return reduce(DataFrame.union, history)

@@ -42,7 +42,7 @@ def check_ingest(files: DataFrame, datasets: DataFrame, names: Iterable[str]) ->
     """For each requested dataset, whether an ingest would be accepted and, if not, why."""
     requested = literal_table(files.sparkSession, ((name,) for name in dict.fromkeys(names)), "dataset string")
     looked_up = requested.join(files, F.concat("dataset", F.lit(DUMP_SUFFIX)) == F.col("file_name"), "left").join(
-        datasets, F.col("dataset") == F.col("name"), "left"
+        datasets.select("name").distinct(), F.col("dataset") == F.col("name"), "left"
     )
     return looked_up.selectExpr(
         "dataset",
@@ -69,7 +69,7 @@ def list_datasets(datasets: DataFrame) -> DataFrame:
 
 def dataset_status(store: GameStore, name: str) -> DataFrame:
     """One row on a dataset as the store now stands: registration, recorded count, its games and all games."""
-    dataset = store.catalog().get(name)
+    dataset = store.find(name)
     return store.games().agg(
         F.lit(dataset is not None).alias("registered"),
         F.lit(dataset and dataset.game_count).cast("bigint").alias("game_count"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from plyhouse.features import BLACK_ELO, RESULT, TIME_CONTROL, WHITE_ELO
 from plyhouse.functions import codecs, measures, moves
 from plyhouse.operators.parsing import encoded, extract_tags, parse_games, select_once, with_plies
+from plyhouse.runtime import parallelism
 
 
 def game_shapes(texts: DataFrame) -> DataFrame:
@@ -114,13 +115,20 @@ def opening_explorer(texts: DataFrame, max_depth: int = 10, min_games: int = 2)
 def frequent_lines(texts: DataFrame, depth: int = 4, support: float = 0.005, error: float = 0.001) -> DataFrame:
     """The lines of ``depth`` plies that open at least ``support`` of the games that are so long.
 
-    Each task sends one frequent-items sketch of fixed size, whatever the number of distinct lines. It is
+    Each task fills one frequent-items sketch of fixed size, and those are merged in two steps. A sketch is
     sized to miscount by under half of ``error`` times the games, so cutting halfway between ``support``
     and ``support - error`` returns every line above the first and none below the second.
     """
     games = with_plies(texts.select("pgn")).where(F.size("plies") >= depth)
     lines = games.select(moves.opening_line(F.col("plies"), depth).alias("line"))
-    most, tracked = math.ceil(1 / (support - error)), math.ceil(8 / error)
-    sketched = lines.selectExpr(f"approx_top_k(line, {most}, {max(most, tracked)}) AS top", "count(*) AS total")
-    estimates = sketched.selectExpr("inline(top) AS (line, games)", "total")
+    most = math.ceil(1 / (support - error))
+    tracked = max(most, math.ceil(8 / error))
+    task_group = F.pmod(F.spark_partition_id(), F.lit(parallelism(texts.sparkSession)))
+    partial = (
+        lines.withColumn("task_group", task_group)
+        .groupBy("task_group")
+        .agg(F.expr(f"approx_top_k_accumulate(line, {tracked}) AS sketch"), F.expr("count(*) AS games"))
+    )
+    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(games) AS total")
+    estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (line, games)", "total")
     return estimates.where(F.col("games") >= (support - error / 2) * F.col("total"))

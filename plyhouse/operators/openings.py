@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plyhouse.functions import codecs, measures
 from plyhouse.operators.inventory import month_of
+from plyhouse.operators.parsing import select_once
 from plyhouse.sources.landing import MONTHLY_PREFIX
 
 
@@ -92,9 +93,16 @@ def monthly_trends(games: DataFrame, datasets: DataFrame, prefix: str = MONTHLY_
 
     The earlier share is 0 if the opening was not played then, and null if that month has no games.
     """
-    months = datasets.select(F.col("id").alias("dataset_id"), month_of(F.col("name"), prefix).alias("month"))
+    months = select_once(datasets, F.col("id").alias("dataset_id"), month_of(F.col("name"), prefix).alias("month"))
     months = months.dropna().selectExpr("*", "int(left(month, 4)) * 12 + int(right(month, 2)) AS month_no")
-    counts = games.groupBy("dataset_id", "opening").agg(F.count("*").alias("games")).join(months, "dataset_id")
+    counts = (
+        games.groupBy("dataset_id", "opening")
+        .count()
+        .join(months, "dataset_id")
+        .repartition("month_no")
+        .groupBy("month_no", "month", "opening")
+        .agg(F.sum("count").alias("games"))
+    )
     ranked = counts.selectExpr(
         "*",
         "games / sum(games) OVER (PARTITION BY month_no) AS share",

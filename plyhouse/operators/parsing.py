@@ -1,11 +1,13 @@
 """Game text to raw tags, raw tags to stored columns, and stored columns to readable values.
 
-All of it is row-by-row projection: nothing here shuffles.
+All of it is row-by-row projection: nothing here shuffles. The larger expressions are cached, as building
+one takes hundreds of calls into the JVM, which a stream would otherwise repeat for every micro-batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +25,20 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.struct(*columns).alias("row")).select(F.inline_outer(F.array("row")))
 
 
-def extract_tags(texts: DataFrame, tags: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns and one ``<tag>_tag`` column per tag, read from the text in ``pgn``."""
+@cache
+def _tag(tag: str) -> Column:
+    value = headers.tag_value(F.col("header"), tag)
+    if tag == RESULT.tag:
+        value = headers.settled_result(value, F.col("pgn"))
+    return value.alias(headers.tag_column(tag))
 
-    def value(tag: str) -> Column:
-        tagged = headers.tag_value(F.col("header"), tag)
-        return headers.settled_result(tagged, F.col("pgn")) if tag == RESULT.tag else tagged
 
-    with_header = texts.withColumn("header", headers.header_lines(F.col("pgn")))
-    return with_header.select(*keep, *(value(tag).alias(headers.tag_column(tag)) for tag in dict.fromkeys(tags)))
+def extract_tags(texts: DataFrame, tags: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns and one ``<tag>_tag`` column per tag, read from the text in ``pgn``."""
+    return texts.withColumn("header", headers.header_lines(F.col("pgn"))).select(*keep, *map(_tag, dict.fromkeys(tags)))
 
 
+@cache
 def encoded(feature: Feature) -> Column:
     """A feature's stored value from its tag column; null if it does not fit the declared type."""
     return feature.encode(F.col(headers.tag_column(feature.tag))).try_cast(feature.dtype).alias(feature.column)
@@ -55,9 +60,13 @@ def decode_games(games: DataFrame, features: Features = STANDARD_FEATURES, keep:
     return games.select(*keep, *decoded)
 
 
+@cache
+def _main_line() -> Column:
+    return moves.main_line(F.col("move_text"))
+
+
 def with_plies(texts: DataFrame, notes: bool = False) -> DataFrame:
     """Replace ``pgn`` by ``plies``, the array of the game's main line, optionally with each ply's note."""
-    line = moves.main_line(F.col("move_text"))
-    plies = moves.noted_plies(line) if notes else moves.plies(line)
+    plies = moves.noted_plies(_main_line()) if notes else moves.plies(_main_line())
     others = [name for name in texts.columns if name != "pgn"]
     return select_once(texts.withColumn("move_text", headers.move_text(F.col("pgn"))), *others, plies.alias("plies"))

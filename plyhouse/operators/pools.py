@@ -3,10 +3,14 @@
 Ratings are only comparable within a pool. Pools are found by randomised contraction (Bögeholz, Brand
 and Todor, ICDE 2020): every node merges into the neighbour with the lowest hash, which shrinks the
 graph by a constant factor per step, so even a long chain of players takes logarithmically many steps.
+Once the contracted graph has no more edges than one task may take, a union-find saves the last steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +46,27 @@ def _components(edges: DataFrame, edge_count: int, hot_rows: int, step: int = 0)
     from_merged = hubs.join(edges, merges, "node").selectExpr("neighbour AS node", "component AS neighbour")
     both_merged = hubs.join(from_merged, merges, "node").selectExpr("component AS node", "neighbour")
     remaining, remaining_count = materialize_measured(both_merged.where("node <> neighbour").distinct(), F.count("*"))
-    if not remaining_count:
-        return merges
-
-    coarser = _components(remaining, remaining_count, hot_rows, step + 1).toDF("component", "final")
+    if remaining_count > hot_rows:
+        coarser = _components(remaining, remaining_count, hot_rows, step + 1)
+    else:
+        coarser = remaining.where("node < neighbour").coalesce(1).mapInArrow(_union_find, merges.schema)
     large_merges = HotKeys.find(merges, "component", edge_count, hot_rows)
-    return large_merges.join(merges, coarser, "component", "left").selectExpr("node", "nvl(final, component) AS component")
+    followed = large_merges.join(merges, coarser.toDF("component", "final"), "component", "left")
+    return followed.selectExpr("node", "nvl(final, component) AS component")
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label every node with the first of its component, whatever the order of the edges."""
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parents[parent]
+        return node
+
+    for batch in batches:
+        for ends in zip(*batch.to_pydict().values()):
+            first, second = sorted(map(root, ends))
+            parents[second] = first
+    if parents:
+        yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})

@@ -9,7 +9,7 @@ from plyhouse.features import STANDARD_FEATURES, Features, stored_columns
 from plyhouse.functions.headers import is_known, tag_column
 from plyhouse.functions.measures import most_frequent
 from plyhouse.operators.parsing import encoded, extract_tags, parse_games, select_once
-from plyhouse.runtime import materialize
+from plyhouse.runtime import temporary_table
 from plyhouse.sources.archive import SCHEMAS
 from plyhouse.sources.versioned import VersionedTable
 
@@ -48,14 +48,11 @@ class ValidatedLoad:
         parsed = parse_games(texts, self.features, keep=["record_id", "dataset", "pgn"])
         missing = (F.when(F.col(feature.column).isNull(), feature.column) for feature in self.features)
         checked = parsed.withColumn("faults", F.concat_ws(",", *missing))
-        checked = materialize(checked.withColumn("pgn", F.expr("if(faults = '', NULL, pgn)")))
-        self.accepted.replace(checked.where("faults = ''"))
-        self.quarantine.replace(checked.where("faults <> ''"))
-        self.counts.replace(
-            checked.groupBy("dataset").agg(
-                F.expr("count_if(faults = '') AS accepted"), F.expr("count_if(faults <> '') AS rejected")
-            )
-        )
+        counts = [F.expr("count_if(faults = '') AS accepted"), F.expr("count_if(faults <> '') AS rejected")]
+        with temporary_table(checked.withColumn("pgn", F.expr("if(faults = '', NULL, pgn)"))) as records:
+            self.accepted.replace(records.where("faults = ''"))
+            self.quarantine.replace(records.where("faults <> ''"))
+            self.counts.replace(records.groupBy("dataset").agg(*counts))
 
     def verdicts(self) -> DataFrame:
         """One row per loaded record, read from the two tables: whether it was accepted, and its faults."""

@@ -14,7 +14,7 @@ import numpy as np
 PIECE_LETTERS = "PNBRQK"
 PAWN, KNIGHT, BISHOP, ROOK, QUEEN, KING = range(1, 7)
 
-_OFF, _ANY = 64, -1
+_OFF = _ANY = -1
 _KING_HOME, _ROOK_HOMES = 4, (0, 7)
 _BACK_RANK = np.array([ROOK, KNIGHT, BISHOP, QUEEN, KING, BISHOP, KNIGHT, ROOK])
 _START = np.concatenate([_BACK_RANK, [PAWN] * 8, [0] * 32, [-PAWN] * 8, -_BACK_RANK, [0]]).astype(np.int8)
@@ -27,19 +27,22 @@ _JUMPS = [(files, ranks) for files in (-2, -1, 1, 2) for ranks in (-2, -1, 1, 2)
 _LINES = _STRAIGHT + _DIAGONAL + _JUMPS
 
 
-def _along(square: int, line: tuple[int, int], steps: int) -> int:
-    file, rank = square % 8 + line[0] * steps, square // 8 + line[1] * steps
-    return rank * 8 + file if 0 <= file < 8 and 0 <= rank < 8 and (steps == 1 or line not in _JUMPS) else _OFF
+def _ray(square: int, line: tuple[int, int]) -> int:
+    """The squares on a sight line, as the bits of a 64-bit number."""
+    steps = range(1, 2 if line in _JUMPS else 8)
+    reached = ((square % 8 + line[0] * step, square // 8 + line[1] * step) for step in steps)
+    return sum(1 << (rank * 8 + file) for file, rank in reached if 0 <= file < 8 and 0 <= rank < 8)
 
 
 def _lines(*chosen: tuple[int, int]) -> np.ndarray:
     return np.array([line in chosen for line in _LINES])
 
 
-_RAYS = np.array([[[_along(at, line, steps) for steps in range(1, 8)] for line in _LINES] for at in range(64)], np.int8)
+_RAYS = np.array([[_ray(square, line) for line in _LINES] for square in range(64)], np.uint64)
+_STRIDES = np.array([ranks * 8 + files for files, ranks in _LINES], np.int8)
 _BELOW, _BELOW_ASIDE, _ABOVE_ASIDE = _lines((0, -1)), _lines((-1, -1), (1, -1)), _lines((-1, 1), (1, 1))
 _ROYAL = _lines(*_STRAIGHT, *_DIAGONAL)
-_LINES_OF_PIECE = np.array([_lines(), _lines(), _lines(*_JUMPS), _lines(*_DIAGONAL), _lines(*_STRAIGHT), _ROYAL, _ROYAL])
+_LINE_OWNERS = np.array([ROOK] * len(_STRAIGHT) + [BISHOP] * len(_DIAGONAL) + [KNIGHT] * len(_JUMPS), np.int8)
 
 _FILES, _RANKS = "abcdefgh", "12345678"
 _CASTLING_TARGETS = {"O-O": 6, "O-O-O": 2}
@@ -63,35 +66,36 @@ def _parse(ply: str, ranks: str) -> tuple[int, ...]:
 
 
 def _look(boards: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per board and sight line from its square: the first piece met (0 if none), its square and its distance."""
-    rays = _RAYS[squares]
-    seen = np.take_along_axis(boards, rays.reshape(-1, _RAYS[0].size), axis=1).reshape(rays.shape)
-    first = (seen != 0).argmax(axis=2)[..., None]
-    return np.take_along_axis(seen, first, 2)[..., 0], np.take_along_axis(rays, first, 2)[..., 0], first[..., 0] + 1
+    """Per board and sight line from its square: the first piece met or 0, its square, and if that is one step away."""
+    occupied = np.packbits(boards[:, :64] != 0, bitorder="little").view("<u8")
+    seen = occupied[:, None] & _RAYS[squares]
+    # The nearest piece is the lowest bit of a rising line and the highest of a falling one.
+    _, exponents = np.frexp(np.where(_STRIDES > 0, seen & -seen, seen).astype(np.float32))
+    met = (exponents - 1).astype(np.int8)
+    return np.take_along_axis(boards, met, axis=1), met, met - squares[:, None] == _STRIDES
 
 
-def _moves_along(pieces: np.ndarray, distances: np.ndarray) -> np.ndarray:
-    """Whether each piece met by ``_look``, pawns aside, can travel the line that it was met on."""
-    return _LINES_OF_PIECE[np.abs(pieces), np.arange(len(_LINES))] & ((np.abs(pieces) != KING) | (distances == 1))
+def _moves_along(pieces: np.ndarray, adjacent: np.ndarray) -> np.ndarray:
+    """Whether each positive piece met by ``_look``, pawns aside, can travel the line that it was met on."""
+    return (pieces == _LINE_OWNERS) | _ROYAL & ((pieces == QUEEN) | (pieces == KING) & adjacent)
 
 
 def _attacked(boards: np.ndarray, squares: np.ndarray) -> np.ndarray:
-    pieces, _, distances = _look(boards, squares)
-    by_pawn = (pieces == -PAWN) & (distances == 1) & _ABOVE_ASIDE
-    return (by_pawn | (pieces < 0) & _moves_along(pieces, distances)).any(axis=1)
+    pieces, _, adjacent = _look(boards, squares)
+    return (_moves_along(-pieces, adjacent) | (pieces == -PAWN) & adjacent & _ABOVE_ASIDE).any(axis=1)
 
 
 def _candidates(boards: np.ndarray, passed: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Board numbers and origin squares of all pieces that fit their board's move, checks and castling aside."""
     piece, file, rank, target, promoted, castles = moves.T[..., None]
-    pieces, origins, distances = _look(boards, target[:, 0])
+    pieces, origins, adjacent = _look(boards, target[:, 0])
     taken = np.take_along_axis(boards, target, axis=1)
-    pushes = _BELOW & (taken == 0) & ((distances == 1) | (distances == 2) & (target // 8 == 3))
-    captures = _BELOW_ASIDE & (distances == 1) & ((taken < 0) | (target == passed[:, None]))
-    reaches = np.where(piece == PAWN, pushes | captures, _moves_along(pieces, distances))
-    reaches &= (promoted > 0) == ((piece == PAWN) & (target // 8 == 7))
-    named = (pieces == piece) & ((file == _ANY) | (origins % 8 == file)) & ((rank == _ANY) | (origins // 8 == rank))
-    games, lines = np.nonzero(reaches & named & (taken <= 0) & (castles == 0))
+    pushes = _BELOW & (taken == 0) & (adjacent | (origins // 8 == 1) & (target // 8 == 3))
+    captures = _BELOW_ASIDE & adjacent & ((taken < 0) | (target == passed[:, None]))
+    reaches = np.where(piece == PAWN, pushes | captures, _moves_along(pieces, adjacent))
+    named = (pieces == piece) & ((file == _ANY) | (origins & 7 == file)) & ((rank == _ANY) | (origins // 8 == rank))
+    promotes_when_due = (promoted > 0) == ((piece == PAWN) & (target // 8 == 7))
+    games, lines = np.nonzero(reaches & named & (promotes_when_due & (taken <= 0) & (castles == 0)))
     return games, origins[games, lines]
 
 
@@ -126,7 +130,7 @@ def play(notations: Sequence[str], games: np.ndarray) -> tuple[np.ndarray, np.nd
 
     Returns whether each ply of a game named exactly one legal move, and the final boards with White positive.
     """
-    parsed = np.array([_parse(ply, ranks) for ranks in (_RANKS, _RANKS[::-1]) for ply in notations], int).reshape(2, -1, 6)
+    parsed = np.array([_parse(ply, ranks) for ranks in (_RANKS, _RANKS[::-1]) for ply in notations], np.int8).reshape(2, -1, 6)
     boards = np.tile(_START, (len(games), 1))
     touched = np.zeros(boards.shape, bool)
     passed = np.full(len(games), _OFF)

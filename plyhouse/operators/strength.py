@@ -1,65 +1,82 @@
 """Playing strength fitted to all results at once: a Bradley-Terry model with a unit Gaussian prior.
 
-The model has one parameter per player, so its vectors are columns of a table rather than arrays in one
-process. L-BFGS needs only their dot products (Chen, Wang and Zhou, NIPS 2014), which are observed while
-each iterate is written. One iteration is therefore one Spark query over the pairs of players.
+The fit is L-BFGS with one Spark job over the pairs of players per iteration. The pairs always stay
+distributed; what grows with the players is the parameter vector. Up to a checked size it is sent to the
+tasks, as MLlib does with coefficients. Beyond that it is a table that is joined to the pairs, which works
+because L-BFGS needs nothing but dot products of its vectors (Chen, Wang and Zhou, NIPS 2014).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterator
+from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyhouse.errors import PlyhouseError
+from plyhouse.errors import NotConvergedError
 from plyhouse.functions.measures import ELO_SCALE
 from plyhouse.operators.elo import START_RATING
 from plyhouse.operators.skew import HOT_KEY_ROWS, HotKeys
+from plyhouse.operators.sums import NamedArrays, sum_over_tasks
 from plyhouse.runtime import materialize_measured
 
+# The most that the players' names and parameters may weigh to be sent to tasks: about a million players.
+BROADCAST_BYTES = 32 << 20
+
 _ELO_PER_UNIT = ELO_SCALE / math.log(10)
 
 # Steps that L-BFGS remembers.
-_MEMORY = 5
+_MEMORY = 6
 
 # Relative error that summing many doubles can leave in the objective or in a busy player's gradient.
 _NOISE = 1e-12
 
 
-@dataclass(frozen=True)
-class _Iterate:
+class _Direction(NamedTuple):
+    """A step: ``(on_gradient * gradient + on_changes @ changes) / curvature + on_steps @ steps``."""
+
+    on_gradient: float
+    on_changes: np.ndarray
+    on_steps: np.ndarray
+
+
+class _Iterate(NamedTuple):
     """A point of the search and what was measured there.
 
-    Per player, ``table`` holds the parameter ``t``, its ``gradient`` and ``curvature``, and the remembered
+    Per player, ``vectors`` holds the parameter ``t``, its ``gradient`` and ``curvature``, and the remembered
     ``steps`` with the ``changes`` of gradient that they caused, oldest first. The matrices have a row per
     remembered step and a column for the gradient and each change: ``step_dots`` multiplies those with
     the steps, ``change_dots`` with the changes divided by the curvature.
     """
 
-    table: DataFrame
+    vectors: Any
     objective: float
     largest_gradient: float
     step_dots: np.ndarray
     change_dots: np.ndarray
 
-    def direction(self) -> str:
-        """The L-BFGS step as SQL over ``table``, in the compact form of Byrd, Nocedal and Schnabel (1994)."""
+    def direction(self, length: float) -> _Direction:
+        """The L-BFGS step times ``length``, in the compact form of Byrd, Nocedal and Schnabel (1994)."""
         if not len(self.step_dots):
-            return "-gradient / curvature / 2"
+            return _Direction(-length / 2, np.zeros(0), np.zeros(0))
         secants = np.triu(self.step_dots[:, 1:])
         scale = secants[-1, -1] / self.change_dots[-1, -1]
         on_changes = np.linalg.solve(secants, self.step_dots[:, 0])
         leftover = self.change_dots[:, 1:] @ on_changes - self.change_dots[:, 0]
         on_steps = np.linalg.solve(secants.T, np.diag(secants) * on_changes + scale * leftover)
-        return f"{scale:.17e} * ({_blend('changes', on_changes)} - gradient) / curvature - {_blend('steps', on_steps)}"
+        return _Direction(-length * scale, length * scale * on_changes, -length * on_steps)
 
 
 def fit_strengths(
-    encounters: DataFrame, tolerance: float = 0.001, max_iterations: int = 2000, hot_rows: int = HOT_KEY_ROWS
+    encounters: DataFrame,
+    tolerance: float = 0.001,
+    max_iterations: int = 2000,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """``player, games, strength`` on the Elo scale, each within ``tolerance`` points of the exact optimum.
 
@@ -67,66 +84,123 @@ def fit_strengths(
     every parameter's distance from the optimum, which is the test for stopping.
     """
     both_ways, row_count = materialize_measured(encounters, F.count("*"))
-    busy = HotKeys.find(both_ways, "player", row_count, hot_rows)
     pairs = both_ways.where("player < opponent")
-
-    def with_leads(points: DataFrame) -> DataFrame:
-        parameters = points.select("player", "t")
-        joined = busy.join(busy.join(pairs, parameters, "player"), parameters.toDF("opponent", "u"), "opponent")
-        return joined.selectExpr("player", "opponent", "games", "score", "t - u AS lead")
-
-    origin = both_ways.groupBy("player").agg(F.expr("sum(games) AS games"), F.expr("0D AS t"))
-    empty = "CAST(array() AS array<double>)"
-    current = _evaluate(origin, with_leads, 0, empty, empty)
-    length = 1.0
+    players = both_ways.groupBy("player").agg(F.expr("sum(games) AS games"))
+    players, size = materialize_measured(players, F.expr("sum(octet_length(player) + 16)"))
+    if size and size <= broadcast_bytes:
+        model = _BroadcastParameters(pairs, players)
+    else:
+        model = _JoinedParameters(pairs, players, HotKeys.find(both_ways, "player", row_count, hot_rows))
+
+    current, length = model.start(), 1.0
     for _ in range(max_iterations):
         if current.largest_gradient * _ELO_PER_UNIT <= tolerance:
-            return current.table.select("player", "games", (START_RATING + F.col("t") * _ELO_PER_UNIT).alias("strength"))
-        trial = _advance(current, length, with_leads)
-        if trial.objective <= current.objective * (1 + _NOISE):
-            current, length = trial, 1.0
-        else:
-            length /= 3
-    raise PlyhouseError(f"The strengths did not converge in {max_iterations} iterations.")
-
-
-def _blend(vectors: str, weights: np.ndarray) -> str:
-    literals = ", ".join(f"{weight:.17e}" for weight in weights)
-    return f"aggregate(zip_with({vectors}, array({literals}), (x, w) -> x * w), 0D, (total, x) -> total + x)"
-
-
-def _advance(start: _Iterate, length: float, with_leads: Callable[[DataFrame], DataFrame]) -> _Iterate:
-    moved = start.table.selectExpr("*", f"{length:.17e} * ({start.direction()}) AS step").selectExpr(
-        "player", "games", "t + step AS t", "step", "steps", "changes", "gradient AS old_gradient"
-    )
-    remembered = min(len(start.step_dots) + 1, _MEMORY)
-    steps = f"slice(array_append(steps, step), -{remembered}, {remembered})"
-    changes = f"slice(array_append(changes, gradient - old_gradient), -{remembered}, {remembered})"
-    return _evaluate(moved, with_leads, remembered, steps, changes)
-
-
-def _evaluate(
-    points: DataFrame, with_leads: Callable[[DataFrame], DataFrame], remembered: int, steps: str, changes: str
-) -> _Iterate:
-    """Measure the objective at ``points``; ``steps`` and ``changes`` are SQL for the new history."""
-    terms = (
-        with_leads(points)
-        .selectExpr("*", "1 / (1 + exp(-lead)) AS p")
-        .selectExpr(
-            "stack(2, player, games * p - score, opponent, score - games * p) AS (player, excess)",
-            "games * p * (1 - p) AS variance",
-            "(games * (greatest(lead, 0) + log1p(exp(-abs(lead)))) - score * lead) / 2 AS loss",
+            strength = START_RATING + F.col("t") * _ELO_PER_UNIT
+            return model.table(current).select("player", "games", strength.alias("strength"))
+        trial = model.advance(current, current.direction(length))
+        current, length = (trial, 1.0) if trial.objective <= current.objective * (1 + _NOISE) else (current, length / 3)
+    raise NotConvergedError(f"The strengths did not converge in {max_iterations} iterations.")
+
+
+class _BroadcastParameters:
+    """The vectors are arrays. Pairs refer to players by position, so an iteration needs no join or shuffle."""
+
+    def __init__(self, pairs: DataFrame, players: DataFrame):
+        self._players = players.toArrow()
+        numbered = self._players.select(["player"]).append_column("position", [np.arange(len(self._players))])
+        positions = F.broadcast(pairs.sparkSession.createDataFrame(numbered))
+        both = pairs.join(positions, "player").join(positions.toDF("opponent", "other_position"), "opponent")
+        self._pairs = both.select("position", "other_position", "games", "score").checkpoint()
+
+    def start(self) -> _Iterate:
+        t = np.zeros(len(self._players))
+        nothing = np.zeros((0, len(t)))
+        return self._iterate(t, *self._derivatives(t), nothing, nothing)
+
+    def advance(self, start: _Iterate, direction: _Direction) -> _Iterate:
+        t, old_gradient, curvature, steps, changes = start.vectors
+        pull = direction.on_gradient * old_gradient + direction.on_changes @ changes
+        step = pull / curvature + direction.on_steps @ steps
+        objective, gradient, curvature = self._derivatives(t + step)
+        steps, changes = np.vstack([steps, step]), np.vstack([changes, gradient - old_gradient])
+        return self._iterate(t + step, objective, gradient, curvature, steps[-_MEMORY:], changes[-_MEMORY:])
+
+    def table(self, iterate: _Iterate) -> DataFrame:
+        return self._pairs.sparkSession.createDataFrame(self._players.append_column("t", [iterate.vectors[0]]))
+
+    def _iterate(self, t: np.ndarray, objective: float, *vectors: np.ndarray) -> _Iterate:
+        gradient, curvature, steps, changes = vectors
+        columns = np.vstack([gradient, changes]).T
+        largest = np.max(np.abs(gradient) - self._players["games"].to_numpy() * _NOISE)
+        return _Iterate((t, *vectors), objective, largest, steps @ columns, changes / curvature @ columns)
+
+    def _derivatives(self, t: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def measure(batches: Iterator[pa.RecordBatch]) -> NamedArrays:
+            loss, excess, variance = np.zeros(()), np.zeros_like(t), np.zeros_like(t)
+            for batch in batches:
+                player, opponent, games, score = (column.to_numpy() for column in batch.columns)
+                lead = t[player] - t[opponent]
+                p = 1 / (1 + np.exp(-lead))
+                loss += games @ np.logaddexp(0, lead) - score @ lead
+                for side, sign in ((player, 1), (opponent, -1)):
+                    np.add.at(excess, side, sign * (games * p - score))
+                    np.add.at(variance, side, games * p * (1 - p))
+            return {"loss": loss, "excess": excess, "variance": variance}.items()
+
+        sums = sum_over_tasks(self._pairs, measure)
+        return sums["loss"] + t @ t / 2, sums["excess"] + t, sums["variance"] + 1
+
+
+class _JoinedParameters:
+    """The vectors are columns of a table, and their dot products are observed while each iterate is written."""
+
+    def __init__(self, pairs: DataFrame, players: DataFrame, busy: HotKeys):
+        self._pairs, self._players, self._busy = pairs, players, busy
+
+    def start(self) -> _Iterate:
+        nothing = "CAST(array() AS array<double>)"
+        return self._iterate(self._players.selectExpr("*", "0D AS t"), 0, nothing, nothing)
+
+    def advance(self, start: _Iterate, direction: _Direction) -> _Iterate:
+        def blend(name: str, weights: np.ndarray) -> str:
+            return "".join(f" + {weight:.17e} * {name}[{index}]" for index, weight in enumerate(weights))
+
+        pull = f"{direction.on_gradient:.17e} * gradient{blend('changes', direction.on_changes)}"
+        step = f"({pull}) / curvature{blend('steps', direction.on_steps)} AS step"
+        moved = start.vectors.selectExpr("*", step).selectExpr(
+            "player", "games", "t + step AS t", "step", "steps", "changes", "gradient AS old_gradient"
+        )
+        kept = min(len(start.step_dots) + 1, _MEMORY)
+        steps = f"slice(array_append(steps, step), -{kept}, {kept})"
+        changes = f"slice(array_append(changes, gradient - old_gradient), -{kept}, {kept})"
+        return self._iterate(moved, kept, steps, changes)
+
+    def table(self, iterate: _Iterate) -> DataFrame:
+        return iterate.vectors
+
+    def _iterate(self, points: DataFrame, kept: int, steps: str, changes: str) -> _Iterate:
+        """Measure and write ``points``; ``steps`` and ``changes`` are SQL for a history of ``kept`` entries."""
+        vectors = self._derivatives(points).selectExpr(
+            "player", "games", "t", "gradient", "curvature", "cost", f"{steps} AS steps", f"{changes} AS changes"
+        )
+        columns = ["gradient", *(f"changes[{index}]" for index in range(kept))]
+        rows = [form.format(index) for form in ("steps[{}]", "changes[{}] / curvature") for index in range(kept)]
+        dots = (f"sum({row} * {column})" for row in rows for column in columns)
+        aggregates = ", ".join(["nvl(sum(cost), 0)", f"nvl(max(abs(gradient) - games * {_NOISE:e}), 0)", *dots])
+        table, (objective, largest, *products) = materialize_measured(vectors, F.expr(f"array({aggregates})"))
+        return _Iterate(table, objective, largest, *np.reshape(products, (2, kept, kept + 1)))
+
+    def _derivatives(self, points: DataFrame) -> DataFrame:
+        parameters = points.select("player", "t")
+        with_own = self._busy.join(self._pairs, parameters, "player")
+        terms = (
+            self._busy.join(with_own, parameters.toDF("opponent", "u"), "opponent")
+            .selectExpr("*", "t - u AS lead", "1 / (1 + exp(u - t)) AS p")
+            .selectExpr(
+                "stack(2, player, games * p - score, opponent, score - games * p) AS (player, excess)",
+                "games * p * (1 - p) AS variance",
+                "(games * (greatest(lead, 0) + log1p(exp(-abs(lead)))) - score * lead) / 2 AS loss",
+            )
         )
-    )
-    totals = terms.groupBy("player").sum().toDF(*terms.columns)
-    measured = (
-        totals.join(points, "player")
-        .selectExpr("*", "excess + t AS gradient", "variance + 1 AS curvature", "loss + t * t / 2 AS cost")
-        .selectExpr("player", "games", "t", "gradient", "curvature", "cost", f"{steps} AS steps", f"{changes} AS changes")
-    )
-    columns = ["gradient", *(f"changes[{index}]" for index in range(remembered))]
-    rows = [form.format(index) for form in ("steps[{}]", "changes[{}] / curvature") for index in range(remembered)]
-    dots = (f"sum({row} * {column})" for row in rows for column in columns)
-    aggregates = ", ".join(["nvl(sum(cost), 0)", f"nvl(max(abs(gradient) - games * {_NOISE:e}), 0)", *dots])
-    table, (objective, largest_gradient, *products) = materialize_measured(measured, F.expr(f"array({aggregates})"))
-    return _Iterate(table, objective, largest_gradient, *np.reshape(products, (2, remembered, remembered + 1)))
+        totals = terms.groupBy("player").sum().toDF(*terms.columns).join(points, "player")
+        return totals.selectExpr("*", "excess + t AS gradient", "variance + 1 AS curvature", "loss + t * t / 2 AS cost")

@@ -24,7 +24,7 @@ def ingest_month(spark: SparkSession, folder: str, month: str = "2024-12") -> Da
     """Load one month's dump and return the games that this added, as stored. A refused dump adds none."""
     store = open_store(spark, folder)
     outcome = ingest.ingest(store, open_landing(spark, folder), month)
-    added = store.catalog()[dataset_name(month)] if outcome is Outcome.INGESTED else None
+    added = store.find(dataset_name(month)) if outcome is Outcome.INGESTED else None
     games = store.games().where(F.col("dataset_id") == (added and added.id))
     return games.select(
         F.lit(dataset_name(month)).alias("dataset"),
@@ -53,7 +53,7 @@ def ingest_example(
 def _backfill(spark: SparkSession, folder: str) -> tuple[GameStore, dict[str, Outcome], list[int]]:
     store = open_store(spark, folder)
     outcomes = ingest.backfill(store, open_landing(spark, folder))
-    added = [dataset.id for name, dataset in store.catalog().items() if outcomes.get(name) is Outcome.INGESTED]
+    added = [dataset.id for dataset in store.catalog() if outcomes.get(dataset.name) is Outcome.INGESTED]
     return store, outcomes, added
 
 

@@ -122,7 +122,7 @@ def outcome_backtest(spark: SparkSession, folder: str, first_held_out: str = "st
 
 def outcome_logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of a plain logistic model, as the baseline that the network has to beat."""
-    return baseline.fit_logistic(read_spread(spark, folder, "games"))
+    return baseline.fit_logistic(read_table(spark, folder, "games"))
 
 
 def _opening_model(spark: SparkSession, folder: str, inputs: Inputs) -> DataFrame:

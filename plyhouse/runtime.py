@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plyhouse.errors import PlyhouseError
+from plyhouse.sources.filesystem import Folder
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -46,10 +48,20 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it gives Spark the true size of
     the rows, against which it checks whether a later join may broadcast them.
     """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """``materialize`` for a table that no result refers to; it is removed again when the block ends."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    with Folder(spark, f"{shared_folder(spark)}/plyhouse").temporary_subfolder() as folder:
+        yield _write_and_read(rows, f"{folder}/table", partition_by)
+
+
+def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame, *aggregates: Column, partition_by: Sequence[str] = ()) -> tuple:
@@ -62,8 +74,12 @@ def materialize_measured(rows: DataFrame, *aggregates: Column, partition_by: Seq
     return table, *(values[name] for name in names)
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """Rows of Python values as an Arrow table of a Spark schema."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows of bookkeeping as a local relation, which needs no Python worker to be read."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(rows, schema), schema)

@@ -47,8 +47,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``read_table`` for jobs with heavy work per row, such as parsing or scoring.
 
-    A table too small to give every core a split is dealt out by a shuffle. A larger one is left alone.
+    A table too small to give every core a split is dealt out by its key. A larger one is left alone.
     """
     table, tasks = read_table(spark, folder, name), parallelism(spark)
     is_small = Folder(spark, folder).total_bytes(f"{name}.parquet") < tasks * _SMALLEST_SPLIT_BYTES
-    return table.repartition(tasks) if is_small else table
+    return table.repartition(tasks, table.columns[0]) if is_small else table

@@ -1,9 +1,11 @@
-"""Listing and bookkeeping on any file system that Spark can reach. Nothing here deletes a file."""
+"""Listing and bookkeeping on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -44,22 +46,20 @@ class Folder:
         """The size of a file, or of everything below a subfolder."""
         return self._fs.getContentSummary(self._child(name)).getLength()
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that readers see whole or not at all."""
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._fs.create(self._child(name), False)) as stream:
+            stream.write(content)
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Like ``write``, but readers see the file whole or not at all."""
         draft = f".draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._child(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write(draft, content)
         self.rename(draft, name)
 
     def rename(self, source: str, target: str) -> None:
@@ -67,6 +67,16 @@ class Folder:
         if self.has(target) or not self._fs.rename(self._child(source), self._child(target)):
             raise FileExistsError(f"{self.path}/{target}")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder of a new name for the length of a block. It is all that this library ever removes."""
+        subfolder = self._child(f"temporary-{uuid.uuid4().hex}")
+        self._fs.mkdirs(subfolder)
+        try:
+            yield subfolder.toString()
+        finally:
+            self._fs.delete(subfolder, True)
+
 
 def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """A qualified path as Arrow addresses it, for Python workers, which cannot call Hadoop."""

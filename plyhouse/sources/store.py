@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyhouse.errors import ConcurrentWriteError
 from plyhouse.features import STANDARD_FEATURES, Features
-from plyhouse.runtime import literal_table
 from plyhouse.sources.archive import SCHEMAS, games_schema
 from plyhouse.sources.versioned import VersionedTable
 
@@ -43,6 +43,7 @@ class GameStore:
         self.features = tuple(features)
         self._games = VersionedTable(spark, f"{root}/games", games_schema(features))
         self._datasets = VersionedTable(spark, f"{root}/datasets", SCHEMAS["datasets"])
+        self._catalog_version, self._catalog_rows = 0, []
 
     def create(self) -> None:
         """Create whichever table is absent, leaving an existing one alone."""
@@ -66,9 +67,19 @@ class GameStore:
         """Both tables by the names that SQL uses."""
         return {"datasets": self.datasets(), "games": self.games()}
 
-    def catalog(self) -> dict[str, Dataset]:
-        """The datasets by name. There is one per dump file, however many games the store holds."""
-        return {row.name: Dataset(*row) for row in self.datasets().collect()}
+    def catalog(self) -> list[Dataset]:
+        """The rows of ``datasets``. There is one per dump file, however many games the store holds."""
+        if (version := self._datasets.version) != self._catalog_version:
+            self._catalog_version, self._catalog_rows = version, self.datasets().collect()
+        return [Dataset(*row) for row in self._catalog_rows]
+
+    def names(self) -> set[str]:
+        """The names of the registered datasets."""
+        return {dataset.name for dataset in self.catalog()}
+
+    def find(self, name: str) -> Dataset | None:
+        """The dataset of exactly this name, if it is registered."""
+        return next((dataset for dataset in self.catalog() if dataset.name == name), None)
 
     def register(self, names: Collection[str], owner: str | None = None) -> dict[str, int]:
         """Add datasets with a start time and no count, and return their ids, which are never reused.
@@ -76,18 +87,18 @@ class GameStore:
         ``owner`` names a job that may later find its own unfinished datasets with ``unfinished``.
         """
         catalog, notes = self.catalog(), self._datasets.notes
-        if taken := sorted(catalog.keys() & set(names)):
+        if taken := sorted(self.names() & set(names)):
             raise ValueError(f"Already registered: {', '.join(taken)}")
-        first_id = notes.get("next_id") or self._first_free_id(catalog.values())
+        first_id = notes.get("next_id") or self._first_free_id(catalog)
         added = [Dataset(first_id + offset, name, utc_now(), None) for offset, name in enumerate(names)]
         owners = {**notes.get("owners", {}), **dict.fromkeys(names, owner)}
-        self._save([*catalog.values(), *added], {"next_id": first_id + len(added), "owners": owners})
+        self._save(catalog + added, {"next_id": first_id + len(added), "owners": owners})
         return {dataset.name: dataset.id for dataset in added}
 
     def unfinished(self, owner: str) -> set[str]:
         """The datasets that ``owner`` registered and that have no count."""
-        owned = {name for name, holder in self._datasets.notes.get("owners", {}).items() if holder == owner}
-        return owned and {name for name, row in self.catalog().items() if name in owned and row.game_count is None}
+        owners = self._datasets.notes.get("owners", {})
+        return {row.name for row in self.catalog() if row.game_count is None and owners.get(row.name) == owner}
 
     def append_games(self, games: DataFrame) -> dict[int, int]:
         """Store games, all or none, and return how many were written per dataset id.
@@ -99,18 +110,16 @@ class GameStore:
 
     def record_counts(self, counts: dict[str, int | None]) -> None:
         """Set the recorded game count of the named datasets."""
-        self._save(row._replace(game_count=counts.get(row.name, row.game_count)) for row in self.catalog().values())
+        self._save(row._replace(game_count=counts.get(row.name, row.game_count)) for row in self.catalog())
 
     def delete(self, names: Collection[str]) -> list[str]:
         """Remove datasets with their games and return the names that existed. Safe to run again."""
-        catalog = self.catalog()
-        known = sorted(catalog.keys() & set(names))
-        if known:
-            kept = [row for row in catalog.values() if row.name not in known]
-            self._save(kept + [catalog[name]._replace(game_count=None) for name in known])
-            self._games.delete(F.col("dataset_id").isin([catalog[name].id for name in known]))
-            self._save(kept)
-        return known
+        doomed = [row for row in self.catalog() if row.name in names]
+        if doomed:
+            self.record_counts(dict.fromkeys(names))
+            self._games.delete(F.col("dataset_id").isin([row.id for row in doomed]))
+            self._save(row for row in self.catalog() if row.name not in names)
+        return [row.name for row in doomed]
 
     def delete_all(self) -> None:
         """Remove all games and then all datasets. Both tables stay readable."""
@@ -128,4 +137,8 @@ class GameStore:
         return max(0, highest_in_games or 0, *(row.id for row in datasets)) + 1
 
     def _save(self, datasets: Iterable[Dataset], notes: dict | None = None) -> None:
-        self._datasets.replace(literal_table(self.spark, datasets, SCHEMAS["datasets"]).coalesce(1), notes)
+        rows = list(datasets)
+        if self._datasets.version != self._catalog_version:
+            raise ConcurrentWriteError(f"Another job has changed the datasets of {self.root}; run this one again.")
+        self._datasets.replace(rows, notes)
+        self._catalog_version, self._catalog_rows = self._catalog_version + 1, rows

@@ -8,6 +8,7 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
+import io
 import json
 import re
 import uuid
@@ -15,14 +16,18 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyhouse.errors import ConcurrentWriteError
-from plyhouse.runtime import literal_table
+from plyhouse.runtime import arrow_table, literal_table
 from plyhouse.sources.filesystem import Folder
 
+# Besides a DataFrame, a write takes a list of a few rows of bookkeeping, which need no Spark job.
+Rows = DataFrame | Sequence[Sequence]
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -38,9 +43,9 @@ class VersionedTable:
     are set again, such as the last stream batch that the table contains.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self._root = Folder(spark, root)
         self._versions = Folder(spark, f"{root}/versions")
         self._seen = _Version()
@@ -50,9 +55,14 @@ class VersionedTable:
         """The notes of the current version."""
         return self._current().notes
 
+    @property
+    def version(self) -> int:
+        """The number of changes that have been published."""
+        return self._current().number
+
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
-        return self._current().number > 0
+        return self.version > 0
 
     def create(self) -> None:
         """Publish an empty table unless the table exists."""
@@ -68,14 +78,14 @@ class VersionedTable:
         base = self._current()
         self._publish(base, base.files + self._entries(scan.inputFiles()))
 
-    def append(self, rows: DataFrame, notes: dict | None = None, file_per: str | None = None) -> DataFrame:
+    def append(self, rows: Rows, notes: dict | None = None, file_per: str | None = None) -> DataFrame:
         """Add rows and return them as stored. No file mixes values of the column ``file_per``."""
         base = self._current()
         added = self._write(rows, file_per)
         self._publish(base, base.files + added, notes)
         return self._scan(added)
 
-    def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
+    def replace(self, rows: Rows, notes: dict | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         base = self._current()
         self._publish(base, self._write(rows), notes)
@@ -109,21 +119,27 @@ class VersionedTable:
     ) -> None:
         """Pass only the files that hold found rows through ``edit``; all other files stay as they are."""
         base = self._current()
-        found = find(self._scan(base.files).withColumn("_file", F.col("_metadata.file_path"))) if base.files else None
-        touched = [] if found is None else self._entries(row[0] for row in found.select("_file").distinct().collect())
+        touched = []
+        if base.files:
+            found = find(self._scan(base.files).selectExpr("*", "_metadata.file_path AS _file"))
+            touched = self._entries(row[0] for row in found.select("_file").distinct().collect())
         kept = sorted(set(base.files) - set(touched))
         self._publish(base, kept + self._write(edit(self._scan(touched))), notes)
 
-    def _write(self, rows: DataFrame, file_per: str | None = None) -> list[str]:
+    def _write(self, rows: Rows, file_per: str | None = None) -> list[str]:
         folder = f"data/{uuid.uuid4().hex}"
-        rows = rows.to(self.schema.toNullable())
+        if not isinstance(rows, DataFrame):
+            pq.write_table(arrow_table(rows, self.schema), content := io.BytesIO(), use_dictionary=False)
+            self._root.write(f"{folder}.parquet", content.getvalue())
+            return [f"{folder}.parquet"]
+        rows = rows.to(self.schema)
         writer = rows.withColumn("part", F.col(file_per)).write.partitionBy("part") if file_per else rows.write
         writer.parquet(self._path(folder))
         return self._files_under(folder)
 
     def _scan(self, entries: Sequence[str]) -> DataFrame:
         if not entries:
-            return literal_table(self.spark, [], self.schema.toDDL())
+            return literal_table(self.spark, [], self.schema)
         literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", self._path(entry)) for entry in entries]
         return self.spark.read.schema(self.schema).parquet(*literal_paths, recursiveFileLookup=True)
 
@@ -147,13 +163,13 @@ class VersionedTable:
             else:
                 step //= 2
         if number != self._seen.number:
-            self._seen = _Version(**json.loads(self._versions.read_text(f"{number}.json")))
+            self._seen = _Version(**json.loads(self._versions.read(f"{number}.json")))
         return self._seen
 
     def _publish(self, base: _Version, files: list[str], notes: dict | None = None) -> None:
         version = _Version(base.number + 1, files, {**base.notes, **(notes or {})})
         try:
-            self._versions.publish_text(f"{version.number}.json", json.dumps(asdict(version)))
+            self._versions.publish(f"{version.number}.json", json.dumps(asdict(version)).encode())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"Another job has changed {self._root.path}; run this one again.") from error
         self._seen = version

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyhouse.errors import PlyhouseError
-from plyhouse.ml.blocks import lay_out
+from plyhouse.ml.blocks import laid_out
 from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
 from plyhouse.ml.mixing import Trainee, run_pass
 from plyhouse.ml.model import OutcomeModel, fetch_tensors, tensor_table, untrained_network
@@ -55,13 +55,13 @@ class OnlineTraining(StreamingJob):
         part = F.array_position(F.lit(names), F.col("dataset")).alias("part")
         placing = [part, ticket(GAME_KEY, self.seed), F.lit(False).alias("held_out")]
         sizes = {number: scalers[name].games for number, name in enumerate(names, 1)}
-        stages = lay_out(self.inputs.training_rows(batch, placing), sizes, self.settings.batch_size)
-        for number, name in enumerate(names, 1):
-            tested = trainee.network if history else None
-            games_before, scaler = scaler.games, Scaler.merged([scaler, scalers[name]])
-            trainee = replace(trainee, template=with_scaler(trainee.template, scaler, self.inputs), tested=tested)
-            ((trainee, _, test),) = run_pass(stages[number], [trainee], (self.seed, len(history)), test_all=True)
-            history.append([name, sizes[number], games_before, *(test.means() if tested else (None, None))])
+        with laid_out(self.inputs.training_rows(batch, placing), sizes, self.settings.batch_size) as parts:
+            for number, name in enumerate(names, 1):
+                tested = trainee.network if history else None
+                games_before, scaler = scaler.games, Scaler.merged([scaler, scalers[name]])
+                trainee = replace(trainee, template=with_scaler(trainee.template, scaler, self.inputs), tested=tested)
+                ((trainee, _, test),) = run_pass(parts[number], [trainee], (self.seed, len(history)), test_all=True)
+                history.append([name, sizes[number], games_before, *(test.means() if tested else (None, None))])
 
         notes = {**stamp(batch_id), "history": history, "moments": scaler.moments}
         OutcomeModel(trainee.network, self.inputs).save(self.spark, self.model_folder, notes, learner_state=trainee.state)

@@ -26,10 +26,15 @@ class Predictions(StreamingJob):
         self.rejects = self.table("rejects", f"{_REQUEST}, error string")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Answer the requests that are in neither table. Stored files outside the batch's id range are skipped."""
+        """Answer the requests that are in neither table.
+
+        Stored files outside the batch's range of ids are skipped. The rest are filtered by the batch's ids
+        first, so that the history is only scanned, not shuffled, while a batch is small enough to broadcast.
+        """
         lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-        handled = self.report().where(F.col("request_id").between(lowest, highest))
-        new = batch.distinct().join(handled, "request_id", "left_anti")
+        requests = batch.distinct()
+        nearby = self.report().where(F.col("request_id").between(lowest, highest))
+        new = requests.join(nearby.join(requests, "request_id", "left_semi"), "request_id", "left_anti")
         replies = answer_requests(new, self.model, keep=["request_id", "requested_at"]).persist()
         try:
             self.answers.append(replies.where("error IS NULL"))

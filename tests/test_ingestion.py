@@ -157,13 +157,13 @@ def test_an_emptied_store_answers_like_a_new_one(store, landing):
     assert ReportFolder().run(store.tables(), "debug").first() == (0,)
     assert ReportFolder().run(store.tables(), "ratings").first() == (None,) * 4
     assert ingest.ingest(store, landing, "2024-04") is Outcome.INGESTED
-    assert store.catalog()[APRIL].id == 3
+    assert store.find(APRIL).id == 3
 
 
 def test_new_ids_avoid_those_of_orphaned_games(spark, awkward, landing):
     store = open_store(spark, awkward)
     ingest.ingest(store, landing, "2024-04")
-    assert store.catalog()[APRIL].id == 41
+    assert store.find(APRIL).id == 41
 
 
 def test_a_feature_added_later_is_null_for_earlier_games(spark, store, landing):

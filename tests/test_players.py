@@ -93,12 +93,15 @@ def test_an_unbeaten_bot_in_half_of_all_games_with_salted_joins(shuffling, tmp_p
     tags, played = read_table(shuffling, folder, "game_tags"), pairings(folder)
     assert_same_rows(pools.find_pools(players.encounters(tags), hot_rows=20), expected_pools(played))
     assert_same_rows(elo.replay_periods(players.encounters(tags, "dataset"), hot_rows=20), expected_ratings(played))
-    assert_same_rows(strength.fit_strengths(players.encounters(tags), hot_rows=20), expected_strengths(played), 1e-6)
+    for limit in (0, strength.BROADCAST_BYTES):
+        fitted = strength.fit_strengths(players.encounters(tags), broadcast_bytes=limit, hot_rows=20)
+        assert_same_rows(fitted, expected_strengths(played), tolerance=1e-6)
 
 
 def test_a_long_chain_of_players_is_one_pool(spark, tmp_path):
     folder = archive_of(tmp_path, [(f"p{number:04d}", f"p{number + 1:04d}", "0-1") for number in range(1500)])
-    assert jobs.player_pools(spark, folder).drop("player").distinct().collect() == [("p0000", 1501, 1500)]
+    found = pools.find_pools(players.encounters(read_table(spark, folder, "game_tags")), hot_rows=300)
+    assert found.groupBy("pool", "pool_players", "pool_games").count().collect() == [("p0000", 1501, 1500, 1501)]
 
 
 def test_a_hot_key_is_joined_by_many_tasks(shuffling):

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from plyhouse.errors import ModelError, NotEnoughGamesError
-from plyhouse.ml import blocks, mixing, opening_models, workflows
+from plyhouse.ml import blocks, opening_models, workflows
 from plyhouse.ml.evaluation import quality_by
 from plyhouse.ml.model import OutcomeModel
 from plyhouse.ml.runlog import RunLog, lineage
 from plyhouse.ml.scaler import Scaler
 from plyhouse.ml.training import Settings, TrainingData, train, train_together
+from plyhouse.operators import sums
 from plyhouse.plans import streams
 from plyhouse.plans import training as jobs
 from plyhouse.plans.workspace import open_store
@@ -150,7 +151,7 @@ def test_many_stages_and_grouped_sums_use_every_row_and_report_true_figures(spar
     data = TrainingData.prepare(read_table(spark, medium, "games"))
     monkeypatch.setattr(blocks, "MOST_BATCHES_PER_SHARD", 40)
     alone = train(data, QUICK)
-    monkeypatch.setattr(mixing, "MOST_VECTORS_PER_SUM", 1)
+    monkeypatch.setattr(sums, "MOST_TASKS_PER_SUM", 1)
     together, shorter = train_together(data, [QUICK, Settings(hidden=(4,), batch_size=32, epochs=1)])
     assert np.array(together.history) == pytest.approx(np.array(alone.history), abs=0.01)
     assert len(shorter.history) == 1
