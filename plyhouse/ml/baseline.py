@@ -33,7 +33,9 @@ class _Point(NamedTuple):
     step: np.ndarray
 
 
-def fit_logistic(games: DataFrame, penalty: float = 0.0005, tolerance: float = 1e-6, max_passes: int = 100) -> DataFrame:
+def fit_logistic(
+    games: DataFrame, penalty: float = 0.0005, tolerance: float = 1e-6, max_passes: int = 100
+) -> DataFrame:
     """One row of coefficients per result, or no rows unless all three results occur among the clean games.
 
     ``objective`` is the mean log loss plus ``penalty`` times the squared weights. The intercepts sum to 0.

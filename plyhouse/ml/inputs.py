@@ -27,8 +27,10 @@ class Inputs:
     @classmethod
     def of(cls, features: Features) -> Inputs:
         """The inputs that the features declare."""
-        roles = {feature.column: feature.role for feature in features}
-        return cls(*({name: role for name, role in roles.items() if isinstance(role, kind)} for kind in (Numeric, Embedded)))
+        return cls(
+            {feature.column: feature.role for feature in features if isinstance(feature.role, Numeric)},
+            {feature.column: feature.role for feature in features if isinstance(feature.role, Embedded)},
+        )
 
     @classmethod
     def from_json(cls, saved: dict) -> Inputs:
@@ -45,6 +47,11 @@ class Inputs:
     def __add__(self, other: Inputs) -> Inputs:
         return Inputs(self.numeric | other.numeric, self.embedded | other.embedded)
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of all input columns."""
+        return [*self.numeric, *self.embedded]
+
     def measured(self) -> dict[str, Column]:
         """Each numeric input as it is before scaling."""
         forms = {name: "log1p" if role.log1p else "double" for name, role in self.numeric.items()}

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plyhouse.ml.blocks import Examples, Shard, read_shards
+from plyhouse.ml.blocks import Examples, read_shards
 from plyhouse.ml.learner import Learner
 from plyhouse.ml.network import Network
 from plyhouse.operators.sums import NamedArrays, sum_over_tasks

@@ -86,6 +86,15 @@ class Network:
         """The same network with some tensors exchanged."""
         return Network({**self.tensors, **tensors}, self.slots)
 
+    def quiet(self, base_rates: Sequence[float]) -> Network:
+        """An untrained network changed to forecast ``base_rates``, with its embeddings close to zero.
+
+        With dozens of embedded codes per row, random vectors would drown the signal and be memorised first.
+        """
+        tables = {name: self.tensors[name] / 100 for name in map(embedding_name, range(len(self.slots)))}
+        out_weight = np.zeros_like(self.tensors["out_weight"])
+        return self.replacing(**tables, out_weight=out_weight, out_bias=np.log(base_rates, dtype=np.float32))
+
     def embed(self, numeric: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The first layer's input, in the precision of ``numeric``: scaled numbers, then each code's vector."""
         parts = [(numeric - self.tensors["scaler_mean"]) / self.tensors["scaler_scale"]]

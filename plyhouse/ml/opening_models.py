@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyhouse.features import STANDARD_FEATURES, Embedded, Numeric
-from plyhouse.functions.codecs import OUTCOMES
+from plyhouse.features import Embedded, Numeric
+from plyhouse.functions.measures import rating_gap
 from plyhouse.ml.evaluation import quality_aggregates, with_predictions
 from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
 from plyhouse.ml.model import OutcomeModel
@@ -31,7 +31,7 @@ BOARD_INPUTS = Inputs(
 )
 HYBRID_INPUTS = STANDARD_INPUTS + Inputs({"rating_lead": Numeric()}, {}) + MOVE_INPUTS + BOARD_INPUTS
 
-OPENING_SETTINGS = Settings(hidden=(64, 32), learning_rate=0.003, dropout=0.3, batch_size=256, epochs=8)
+OPENING_SETTINGS = Settings((32, 16), learning_rate=0.003, dropout=0.3, batch_size=256, epochs=8, quiet_start=True)
 TEST_SHARE = 0.2
 _FEWEST_GAMES = 20
 
@@ -42,29 +42,29 @@ def _white_lead(sign: str) -> Column:
     return F.expr(f"aggregate({per_ply}, 0, (total, x) -> total + x)")
 
 
+def _move_columns() -> dict[str, Column]:
+    code = f"1 + pmod(hash(translate(opening_plies[i], '+#', '')), {PLY_CODES - 1})"
+    codes = f"transform(sequence(0, {OPENING_PLIES - 1}), i -> if(i < size(opening_plies), {code}, 0))"
+    return {"capture_lead": _white_lead("x"), "check_lead": _white_lead("+"), "ply_codes": F.expr(codes)}
+
+
+def _board_columns() -> dict[str, Column]:
+    white, black = (material(F.col("squares"), white=side) for side in (True, False))
+    codes = f"transform(split(squares, '', 64), letter -> instr('{SQUARE_LETTERS}', letter) - 1)"
+    return {"material_lead": white - black, "material_left": white + black, "square_codes": F.expr(codes)}
+
+
 def opening_columns(texts: DataFrame, inputs: Inputs) -> DataFrame:
-    """Per game text: ``record_id``, a hash of the text, the stored columns and the further columns of ``inputs``."""
+    """Per game text: ``record_id``, a hash of the text, its result and ratings, and the columns of ``inputs``."""
     hashed = texts.withColumn("text_hash", F.xxhash64("pgn"))
-    games = with_plies(parse_games(hashed, keep=["record_id", "text_hash", "pgn"]))
-    games = games.withColumn("opening_plies", F.slice("plies", 1, OPENING_PLIES)).drop("plies")
-    wanted = {*inputs.numeric, *inputs.embedded}
-    ply_code = f"nvl2(get(opening_plies, i), 1 + pmod(hash(translate(opening_plies[i], '+#', '')), {PLY_CODES - 1}), 0)"
-    derived = {
-        "rating_lead": F.expr("int(white_elo) - black_elo"),
-        "capture_lead": _white_lead("x"),
-        "check_lead": _white_lead("+"),
-        "ply_codes": F.expr(f"transform(sequence(0, {OPENING_PLIES - 1}), i -> {ply_code})"),
-    }
-    if wanted & {*BOARD_INPUTS.numeric, *BOARD_INPUTS.embedded}:
-        games = select_once(games, *games.columns, squares_after(F.col("opening_plies")).alias("squares"))
-        white, black = (material(F.col("squares"), white=side) for side in (True, False))
-        derived |= {
-            "material_lead": white - black,
-            "material_left": white + black,
-            "square_codes": F.expr(f"transform(split(squares, '', 64), letter -> instr('{SQUARE_LETTERS}', letter) - 1)"),
-        }
-    stored = [feature.column for feature in STANDARD_FEATURES]
-    return games.select("record_id", "text_hash", *stored, *(derived[name].alias(name) for name in derived if name in wanted))
+    games = with_plies(parse_games(hashed, keep=["record_id", "text_hash", "pgn"])).selectExpr(
+        "* EXCEPT (plies)", f"slice(plies, 1, {OPENING_PLIES}) AS opening_plies"
+    )
+    games = games.withColumns({"rating_lead": rating_gap(), **_move_columns()})
+    if set(inputs.columns) & set(BOARD_INPUTS.columns):
+        games = games.withColumn("squares", squares_after(F.col("opening_plies"))).withColumns(_board_columns())
+    kept = dict.fromkeys(["record_id", "text_hash", "result", "white_elo", "black_elo", *inputs.columns])
+    return select_once(games, *kept)
 
 
 def train_and_test(
@@ -81,8 +81,8 @@ def train_and_test(
     run = train(data, settings)
     model = run.models[run.best_epoch.epoch - 1]
 
-    prior = F.lit([(data.train_sizes.get(result, 0) + 1) / (data.n_train + len(OUTCOMES)) for result in OUTCOMES])
-    prior_loss = F.avg(-F.ln(F.get(prior, F.col("result")))).alias("prior_loss")
+    prior_loss = F.avg(-F.ln(F.get(F.lit(data.base_rates), F.col("result")))).alias("prior_loss")
     split = F.when(is_test, "test").when(data.validation.is_drawn, "val").otherwise("train").alias("split")
     quality = with_predictions(games, model).groupBy(split).agg(*quality_aggregates(), prior_loss)
-    return model, quality.selectExpr("*", f"{run.best_epoch.epoch} AS epochs", f"{model.network.parameters}L AS parameters")
+    size = [f"{run.best_epoch.epoch} AS epochs", f"{model.network.parameters}L AS parameters"]
+    return model, quality.selectExpr("*", *size)

@@ -31,7 +31,8 @@ def encode_requests(requests: DataFrame) -> DataFrame:
     error = """CASE WHEN eco IS NULL THEN 'bad_eco'
         WHEN time_control IS NULL OR time_control < 0 THEN 'bad_time_control'
         WHEN white_elo IS NULL OR black_elo IS NULL THEN 'bad_rating' END AS error"""
-    return requests.withColumns({"eco": codecs.encode_eco(F.col("eco")), "time_control": seconds}).selectExpr("*", error)
+    encoded = requests.withColumns({"eco": codecs.encode_eco(F.col("eco")), "time_control": seconds})
+    return encoded.selectExpr("*", error)
 
 
 def answer_requests(requests: DataFrame, model: Model, keep: Sequence[str] = ("request_id",)) -> DataFrame:

@@ -32,7 +32,10 @@ FEWEST_GAMES = 100
 
 @dataclass(frozen=True)
 class Settings:
-    """The choices of one training run. ``balanced`` makes each result weigh the same in the loss."""
+    """The choices of one training run.
+
+    ``balanced`` makes each result weigh the same in the loss. ``quiet_start`` begins from ``Network.quiet``.
+    """
 
     hidden: tuple[int, ...] = (256, 128, 64)
     learning_rate: float = 0.001
@@ -40,6 +43,7 @@ class Settings:
     batch_size: int = 2048
     epochs: int = 20
     balanced: bool = False
+    quiet_start: bool = False
 
 
 class Epoch(NamedTuple):
@@ -95,6 +99,11 @@ class TrainingData:
         """The number of validation rows."""
         return sum(self.validation.quotas.values())
 
+    @property
+    def base_rates(self) -> list[float]:
+        """Each result's share of the training rows, smoothed so that none is 0."""
+        return [(self.train_sizes.get(result, 0) + 1) / (self.n_train + len(OUTCOMES)) for result in OUTCOMES]
+
     @property
     def balancing_weights(self) -> dict[int, float]:
         """Per result, the row weight that gives it a third of the training loss."""
@@ -166,6 +175,8 @@ def _run_epochs(runs: Sequence[Run], stages: Sequence[DataFrame], data: Training
 
 def _new_trainee(data: TrainingData, settings: Settings) -> Trainee:
     network = with_scaler(untrained_network(data.inputs, settings.hidden, data.seed), data.scaler, data.inputs)
+    if settings.quiet_start:
+        network = network.quiet(data.base_rates)
     weights = data.balancing_weights if settings.balanced else {}
     class_weights = tuple(weights.get(result, 1.0) for result in OUTCOMES)
     return Trainee(network, None, settings.learning_rate, settings.dropout, settings.batch_size, class_weights)

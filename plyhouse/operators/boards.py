@@ -11,7 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyhouse.operators.parsing import select_once, with_plies
+from plyhouse.features import RESULT, TIME_CONTROL
+from plyhouse.functions import codecs, measures
+from plyhouse.functions.moves import opening_line
+from plyhouse.operators.parsing import parse_games, select_once, with_plies
 from plyhouse.operators.replay import PIECE_LETTERS, play
 
 OPENING_PLIES = 20
@@ -64,3 +67,27 @@ def positions_after_opening(texts: DataFrame, depth: int = OPENING_PLIES) -> Dat
         material(squares, white=True).alias("white_material"),
         material(squares, white=False).alias("black_material"),
     )
+
+
+def transpositions(texts: DataFrame, depth: int = 4) -> DataFrame:
+    """The boards after ``depth`` plies that several move orders reach, with their joint results and main order.
+
+    Games are counted per move order first, so a popular one is replayed only once. Illegal ones are left out.
+    """
+    games = with_plies(parse_games(texts, [RESULT], keep=["pgn"])).where(F.size("plies") >= depth)
+    lines = games.groupBy(opening_line(F.col("plies"), depth).alias("line")).agg(*measures.result_counts())
+    reached = select_once(lines, *lines.columns, squares_after(F.split("line", " "), depth).alias("squares"))
+    main_line = measures.most_frequent(F.col("line"), F.col("total_games")).alias("main_line")
+    summary = [F.expr("count(*) AS move_orders"), main_line, *measures.summed_result_counts()]
+    shared = reached.where("squares IS NOT NULL").groupBy("squares").agg(*summary).where("move_orders > 1")
+    return shared.select(piece_placement(F.col("squares")).alias("board"), *shared.columns[1:])
+
+
+def results_by_material(texts: DataFrame, depth: int = OPENING_PLIES) -> DataFrame:
+    """Results per speed and White's lead in material after ``depth`` legal plies."""
+    games = with_plies(parse_games(texts, [RESULT, TIME_CONTROL], keep=["pgn"])).where(F.size("plies") >= depth)
+    speed = codecs.speed(F.col("time_control")).alias("speed")
+    reached = select_once(games, "result", speed, squares_after(F.col("plies"), depth).alias("squares"))
+    lead = material(F.col("squares"), white=True) - material(F.col("squares"), white=False)
+    groups = reached.where("squares IS NOT NULL").groupBy("speed", lead.alias("material_lead"))
+    return groups.agg(*measures.result_counts()).select("*", measures.white_win_rate())

@@ -35,7 +35,8 @@ def replay_periods(
     own, other = (F.coalesce(name, F.lit(START_RATING)) for name in ("rating", "opponent_rating"))
     surplus = (F.col("score") - F.col("games") * expected_score(own - other)).alias("surplus")
     gain = F.least(F.lit(k_factor), most_per_period / F.sum("games")) * F.sum("surplus")
-    closing = [F.sum("games").alias("games"), F.sum("score").alias("score"), (F.max(own) + F.zeroifnull(gain)).alias("rating")]
+    closing_rating = (F.max(own) + F.zeroifnull(gain)).alias("rating")
+    closing = [F.expr("sum(games) AS games"), F.expr("sum(score) AS score"), closing_rating]
 
     history = [literal_table(encounters.sparkSession, [], _HISTORY_SCHEMA)]
     ratings = history[0].select("player", "rating")

@@ -44,11 +44,8 @@ def check_ingest(files: DataFrame, datasets: DataFrame, names: Iterable[str]) ->
     looked_up = requested.join(files, F.concat("dataset", F.lit(DUMP_SUFFIX)) == F.col("file_name"), "left").join(
         datasets.select("name").distinct(), F.col("dataset") == F.col("name"), "left"
     )
-    return looked_up.selectExpr(
-        "dataset",
-        "CASE WHEN file_name IS NULL THEN 'not_found' WHEN name IS NULL THEN 'ok' ELSE 'already_ingested' END AS verdict",
-        "name IS NOT NULL AS registered",
-    )
+    verdict = "CASE WHEN file_name IS NULL THEN 'not_found' WHEN name IS NULL THEN 'ok' ELSE 'already_ingested' END"
+    return looked_up.selectExpr("dataset", f"{verdict} AS verdict", "name IS NOT NULL AS registered")
 
 
 def list_datasets(datasets: DataFrame) -> DataFrame:

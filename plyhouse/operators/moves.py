@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from plyhouse.features import BLACK_ELO, RESULT, TIME_CONTROL, WHITE_ELO
 from plyhouse.functions import codecs, measures, moves
 from plyhouse.operators.parsing import encoded, extract_tags, parse_games, select_once, with_plies
-from plyhouse.runtime import parallelism
 
 
 def game_shapes(texts: DataFrame) -> DataFrame:
@@ -78,9 +77,13 @@ def thinking_times(texts: DataFrame, low_clock_seconds: int = 10) -> DataFrame:
     games = with_plies(tags.select("pgn", encoded(TIME_CONTROL), increment.alias("increment")), notes=True)
     clocks = F.transform(F.transform("plies", moves.clock_reading), moves.clock_seconds)
     speed = codecs.speed(F.col("time_control"))
-    timed = select_once(games.where("time_control IS NOT NULL"), speed.alias("speed"), "increment", clocks.alias("clocks"))
+    with_clock = games.where("time_control IS NOT NULL")
+    timed = select_once(with_clock, speed.alias("speed"), "increment", clocks.alias("clocks"))
     plies = timed.selectExpr("*", "posexplode(clocks) AS (index, clock)").selectExpr(
-        "speed", "int(index div 2 + 1) AS move_no", "clock", "try_add(get(clocks, index - 2) - clock, increment) AS spent"
+        "speed",
+        "int(index div 2 + 1) AS move_no",
+        "clock",
+        "try_add(get(clocks, index - 2) - clock, increment) AS spent",
     )
     return (
         plies.dropna()
@@ -102,33 +105,31 @@ def opening_explorer(texts: DataFrame, max_depth: int = 10, min_games: int = 2)
     """
     games = with_plies(parse_games(texts, [RESULT], keep=["pgn"])).where("size(plies) > 0")
     openings = select_once(games, "result", F.split(moves.opening_line(F.col("plies"), max_depth), " ").alias("plies"))
-    steps = openings.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(F.size("plies") + 1, F.lit(max_depth)))))
+    steps = openings.selectExpr("*", f"explode(sequence(1, least(size(plies) + 1, {max_depth}))) AS depth")
     branches = steps.groupBy(
         "depth", F.expr("array_join(slice(plies, 1, depth - 1), ' ') AS stem"), F.expr("get(plies, depth - 1) AS ply")
     ).agg(*measures.result_counts())
     shares = branches.selectExpr("*", "total_games / sum(total_games) OVER (PARTITION BY stem) AS share")
     return shares.where(F.col("ply").isNotNull() & (F.col("total_games") >= min_games)).selectExpr(
-        "ltrim(stem || ' ' || ply) AS line", "depth", "total_games AS games", "white_wins", "draws", "black_wins", "share"
+        "ltrim(stem || ' ' || ply) AS line",
+        "depth",
+        "total_games AS games",
+        "white_wins",
+        "draws",
+        "black_wins",
+        "share",
     )
 
 
-def frequent_lines(texts: DataFrame, depth: int = 4, support: float = 0.005, error: float = 0.001) -> DataFrame:
+def frequent_lines(texts: DataFrame, depth: int = 4, support: float = 0.005) -> DataFrame:
     """The lines of ``depth`` plies that open at least ``support`` of the games that are so long.
 
-    Each task fills one frequent-items sketch of fixed size, and those are merged in two steps. A sketch is
-    sized to miscount by under half of ``error`` times the games, so cutting halfway between ``support``
-    and ``support - error`` returns every line above the first and none below the second.
+    Chess allows only so many short lines, about 200,000 of four plies, so a task's exact counts are no
+    larger than a sketch would be. At most ``1 / support`` lines can qualify; they and the total are taken
+    as a top list.
     """
     games = with_plies(texts.select("pgn")).where(F.size("plies") >= depth)
-    lines = games.select(moves.opening_line(F.col("plies"), depth).alias("line"))
-    most = math.ceil(1 / (support - error))
-    tracked = max(most, math.ceil(8 / error))
-    task_group = F.pmod(F.spark_partition_id(), F.lit(parallelism(texts.sparkSession)))
-    partial = (
-        lines.withColumn("task_group", task_group)
-        .groupBy("task_group")
-        .agg(F.expr(f"approx_top_k_accumulate(line, {tracked}) AS sketch"), F.expr("count(*) AS games"))
-    )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(games) AS total")
-    estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (line, games)", "total")
-    return estimates.where(F.col("games") >= (support - error / 2) * F.col("total"))
+    counts = games.select(moves.opening_line(F.col("plies"), depth).alias("line")).rollup("line").count()
+    leaders = counts.orderBy(F.desc("count")).limit(math.ceil(1 / support) + 1)
+    with_total = leaders.selectExpr("line", "count AS games", "max(count) OVER () AS total")
+    return with_total.where(F.col("line").isNotNull() & (F.expr("games / total") >= support))

@@ -98,7 +98,7 @@ def phrase_translator(question: str) -> str:
     columns = ["count(*) AS games", *figures[measure]]
     clauses = []
     if breakdown:
-        columns.insert(0, f"{breakdown} AS {label}")
+        columns.insert(0, label if breakdown == label else f"{breakdown} AS {label}")
         conditions.append(f"{breakdown} IS NOT NULL")
         enough = fewest[1] if fewest else FEWEST_GAMES_FOR_A_RATE if direction and measure != "games" else 1
         clauses.append(f"GROUP BY 1 HAVING count(*) >= {enough}")

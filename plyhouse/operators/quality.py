@@ -22,8 +22,8 @@ def profile_tags(tags: DataFrame, features: Features = STANDARD_FEATURES) -> Dat
     checks = []
     for feature in features:
         raw = F.col(tag_column(feature.tag))
-        bad_text = F.when(encoded(feature).isNull(), raw)
-        checks.append(F.struct(F.lit(feature.column).alias("feature"), raw.isNull().alias("gone"), bad_text.alias("bad")))
+        bad_text = F.when(encoded(feature).isNull(), raw).alias("bad")
+        checks.append(F.struct(F.lit(feature.column).alias("feature"), raw.isNull().alias("gone"), bad_text))
     counted = tags.select("dataset", F.inline(F.array(*checks))).groupBy("dataset", "feature", "gone", "bad").count()
     return counted.groupBy("dataset", "feature").agg(
         F.expr("sum(if(gone, count, 0)) AS absent"),

@@ -59,7 +59,8 @@ def model_translator(tables: Mapping[str, DataFrame], complete: Callable[[str],
     )
 
     def translate(question: str) -> str:
-        reply = complete(f"{described}\n\n{COLUMN_NOTES}\n\nAnswer with one Spark SQL query and nothing else.\n{question}")
+        task = f"Answer with one Spark SQL query and nothing else.\n{question}"
+        reply = complete("\n\n".join([described, COLUMN_NOTES, task]))
         fenced = re.search(r"```(?:sql)?(.*?)```", reply, re.DOTALL | re.IGNORECASE)
         return (fenced[1] if fenced else reply).strip().rstrip(";")
 
@@ -75,7 +76,8 @@ def check_statement(tables: Mapping[str, DataFrame], statement: str) -> DataFram
     try:
         nodes = list(_nodes(spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)))
         aliases = {node["identifier"]["name"].lower() for node in nodes if node["kind"] == "SubqueryAlias"}
-        readable = {*tables, *(alias for alias in aliases if alias.isidentifier() and not spark.catalog.tableExists(alias))}
+        own_names = {alias for alias in aliases if alias.isidentifier() and not spark.catalog.tableExists(alias)}
+        readable = own_names | tables.keys()
         for node in nodes:
             if objection := _objection(node, readable):
                 raise QuestionError(f"The SQL may not use {objection}:\n{statement}")

@@ -30,8 +30,8 @@ def summary(games: DataFrame) -> DataFrame:
 
 
 def _results_by_gap_bucket(games: DataFrame) -> DataFrame:
-    by_gap = games.groupBy(measures.rating_gap().alias("gap")).agg(*measures.result_counts())
-    return by_gap.groupBy(measures.gap_bucket(F.col("gap")).alias("bucket")).agg(*measures.summed_result_counts())
+    bucket = measures.gap_bucket(measures.rating_gap()).alias("bucket")
+    return games.groupBy(bucket).agg(*measures.result_counts())
 
 
 def winrates_by_gap(games: DataFrame, drop_unrated: bool = False) -> DataFrame:
@@ -77,7 +77,8 @@ def outcomes_by_speed(games: DataFrame, band_width: int = 200, upset_gap: int =
 
 def score_against_expectation(games: DataFrame, step: int = 25) -> DataFrame:
     """White's actual score beside the score that the Elo formula expects, per step of the rating gap."""
-    by_lead = games.where(_DECIDED_AND_RATED).groupBy(measures.rating_gap().alias("lead")).agg(*measures.result_counts())
+    rated = games.where(_DECIDED_AND_RATED)
+    by_lead = rated.groupBy(measures.rating_gap().alias("lead")).agg(*measures.result_counts())
     expected_points = measures.expected_score(F.col("lead")) * F.col("total_games")
     return by_lead.groupBy(measures.floor_to(F.col("lead"), step).alias("gap")).agg(
         F.expr("sum(total_games) AS games"),
@@ -87,20 +88,20 @@ def score_against_expectation(games: DataFrame, step: int = 25) -> DataFrame:
     )
 
 
-def _rating_counts(games: DataFrame) -> DataFrame:
-    """How often each rating occurs at each speed, over both colours."""
+def _observed_ratings(games: DataFrame) -> DataFrame:
+    """One row per rating of either colour, with the speed of its game."""
     speed = codecs.speed(F.col("time_control")).alias("speed")
-    observed = games.select(speed, F.expr("stack(2, white_elo, black_elo) AS rating")).where("rating IS NOT NULL")
-    return observed.groupBy("speed", "rating").agg(F.count("*").alias("ratings"))
+    return games.select(speed, F.expr("stack(2, white_elo, black_elo) AS rating")).where("rating IS NOT NULL")
 
 
 def histogram(games: DataFrame, bin_width: int = 100) -> DataFrame:
     """Ratings per speed and bin, with each bin's share of the speed and the share up to that bin."""
-    bins = _rating_counts(games).groupBy("speed", measures.floor_to(F.col("rating"), bin_width).alias("bin"))
-    return bins.agg(F.sum("ratings").alias("ratings")).selectExpr(
+    bins = _observed_ratings(games).groupBy("speed", measures.floor_to(F.col("rating"), bin_width).alias("bin"))
+    total = "sum(ratings) OVER (PARTITION BY speed)"
+    return bins.agg(F.count("*").alias("ratings")).selectExpr(
         "*",
-        "ratings / sum(ratings) OVER (PARTITION BY speed) AS share",
-        "sum(ratings) OVER (PARTITION BY speed ORDER BY bin) / sum(ratings) OVER (PARTITION BY speed) AS cumulative_share",
+        f"ratings / {total} AS share",
+        f"sum(ratings) OVER (PARTITION BY speed ORDER BY bin) / {total} AS cumulative_share",
     )
 
 
@@ -110,7 +111,8 @@ def percentiles(games: DataFrame, percents: Sequence[int] = (1, 10, 25, 50, 75,
     They are read off the count of each rating. That summary merges like a quantile sketch and is about
     as small, but it is cheaper to fill and has no error.
     """
-    groups = _rating_counts(games).selectExpr("explode(array(speed, 'All')) AS speed", "rating", "ratings")
+    counts = _observed_ratings(games).groupBy("speed", "rating").agg(F.count("*").alias("ratings"))
+    groups = counts.selectExpr("explode(array(speed, 'All')) AS speed", "rating", "ratings").repartition("speed")
     running = (
         groups.groupBy("speed", "rating")
         .agg(F.sum("ratings").alias("ratings"))

@@ -130,7 +130,8 @@ def play(notations: Sequence[str], games: np.ndarray) -> tuple[np.ndarray, np.nd
 
     Returns whether each ply of a game named exactly one legal move, and the final boards with White positive.
     """
-    parsed = np.array([_parse(ply, ranks) for ranks in (_RANKS, _RANKS[::-1]) for ply in notations], np.int8).reshape(2, -1, 6)
+    for_each_side = [_parse(ply, ranks) for ranks in (_RANKS, _RANKS[::-1]) for ply in notations]
+    parsed = np.array(for_each_side, np.int8).reshape(2, -1, 6)
     boards = np.tile(_START, (len(games), 1))
     touched = np.zeros(boards.shape, bool)
     passed = np.full(len(games), _OFF)

@@ -21,7 +21,9 @@ NamedArrays = Iterable[tuple[str, np.ndarray]]
 _SCHEMA = "name string, array binary"
 
 
-def sum_over_tasks(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], NamedArrays]) -> dict[str, np.ndarray]:
+def sum_over_tasks(
+    rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], NamedArrays]
+) -> dict[str, np.ndarray]:
     """The sums, by name, of what ``measure`` yields in every task. The arrays' sizes must not grow with the rows."""
     sums = rows.mapInArrow(lambda batches: _encode(_add_up(measure(batches))), _SCHEMA)
     if (tasks := parallelism(rows.sparkSession)) > MOST_TASKS_PER_SUM:

@@ -10,7 +10,14 @@ from plyhouse.plans.workspace import open_landing
 from plyhouse.runtime import literal_table, scratch_folder
 from plyhouse.sources.archive import read_spread, read_table
 from plyhouse.sources.export import export_dumps
-from plyhouse.sources.landing import DUMP_SUFFIX, EXAMPLE_DATASET, LandingFolder, archived_files, dataset_name, month_range
+from plyhouse.sources.landing import (
+    DUMP_SUFFIX,
+    EXAMPLE_DATASET,
+    LandingFolder,
+    archived_files,
+    dataset_name,
+    month_range,
+)
 
 AS_OF_MONTH = "2025-01"
 
@@ -56,4 +63,5 @@ def pgn_export(spark: SparkSession, folder: str, target: str | None = None) -> D
     games = export_dumps(read_spread(spark, folder, "pgn_games"), exported.path)
     written = exported.verify(dump for name, dump in exported.dumps().items() if name + DUMP_SUFFIX in games)
     sizes = written.text_sizes().withColumn("file_name", F.concat("dataset", F.lit(DUMP_SUFFIX)))
-    return literal_table(spark, games.items(), "file_name string, games bigint").join(sizes.drop("dataset"), "file_name")
+    counts = literal_table(spark, games.items(), "file_name string, games bigint")
+    return counts.join(sizes.drop("dataset"), "file_name")

@@ -98,13 +98,12 @@ def ingest_incremental(spark: SparkSession, folder: str, waves: int = 2) -> Data
 def dataset_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Reload every registered dataset that has a readable dump, and compare the store before and after."""
     store = open_store(spark, folder)
-    before = inventory.dataset_totals(store.datasets(), store.games()).selectExpr("name", "stored_games AS games_before")
-    replaced = ingest.reload_datasets(store, open_landing(spark, folder))
-    after = inventory.dataset_totals(store.datasets(), store.games(), white_elo_sum=F.sum("white_elo"))
-    return (
-        after.join(before, "name")
-        .withColumn("replaced", F.col("name").isin(replaced))
-        .selectExpr("name AS dataset", "replaced", "games_before", "stored_games AS games_after", "game_count", "white_elo_sum")
+    before = inventory.dataset_totals(**store.tables()).selectExpr("name", "stored_games AS games_before")
+    replaced = F.col("name").isin(ingest.reload_datasets(store, open_landing(spark, folder)))
+    after = inventory.dataset_totals(**store.tables(), white_elo_sum=F.sum("white_elo"))
+    both = after.join(before, "name").withColumn("replaced", replaced)
+    return both.selectExpr(
+        "name AS dataset", "replaced", "games_before", "stored_games AS games_after", "game_count", "white_elo_sum"
     )
 
 

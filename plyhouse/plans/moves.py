@@ -34,10 +34,20 @@ def opening_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequent_lines_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The most played sequences of four plies, with counts estimated by a sketch."""
+    """The most played sequences of four plies, whatever opening names the games carry."""
     return moves.frequent_lines(read_spread(spark, folder, "pgn_games"))
 
 
 def board_after_opening(spark: SparkSession, folder: str) -> DataFrame:
     """The board and each side's material after ten moves."""
     return boards.positions_after_opening(read_spread(spark, folder, "pgn_games"))
+
+
+def opening_transpositions(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions after two moves that different move orders reach, whose results the opening tree keeps apart."""
+    return boards.transpositions(read_spread(spark, folder, "pgn_games"))
+
+
+def material_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How games end, per speed, given White's lead in material after ten moves."""
+    return boards.results_by_material(read_spread(spark, folder, "pgn_games"))

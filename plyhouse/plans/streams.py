@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyhouse.plans.workspace import saved_model
@@ -59,8 +59,8 @@ def stream_model_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_outcome_train(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """The network trained dataset by dataset in name order, and tested on each before it learns from it."""
-    arrival = (F.ntile(waves).over(Window.orderBy("name")) - 1).alias("arrival")
-    datasets = read_table(spark, folder, "datasets").select(F.expr("id AS dataset_id"), F.expr("name AS dataset"), arrival)
+    arrival = f"ntile({waves}) OVER (ORDER BY name) - 1 AS arrival"
+    datasets = read_table(spark, folder, "datasets").selectExpr("id AS dataset_id", "name AS dataset", arrival)
     job = OnlineTraining(spark, scratch_folder(spark, "online"))
     replay(read_table(spark, folder, "games").join(datasets, "dataset_id"), job, waves, F.col("arrival"))
     return job.report()

@@ -23,7 +23,9 @@ class DumpWatcher(StreamingJob):
     def arrivals(self) -> DataFrame:
         """A stream of the names of new monthly dumps. An unfinished download does not have such a name yet."""
         files = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        dumps = files.load(self.landing.path, pathGlobFilter=f"{self.landing.prefix}*{DUMP_SUFFIX}", maxFileAge="36500d")
+        # Spark would skip a file dated a week before the newest, and downloads often keep their original date.
+        files = files.option("maxFileAge", "36500d")
+        dumps = files.load(self.landing.path, pathGlobFilter=f"{self.landing.prefix}*{DUMP_SUFFIX}")
         return dumps.selectExpr("substring_index(path, '/', -1) AS file_name")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

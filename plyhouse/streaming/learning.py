@@ -64,7 +64,8 @@ class OnlineTraining(StreamingJob):
                 history.append([name, sizes[number], games_before, *(test.means() if tested else (None, None))])
 
         notes = {**stamp(batch_id), "history": history, "moments": scaler.moments}
-        OutcomeModel(trainee.network, self.inputs).save(self.spark, self.model_folder, notes, learner_state=trainee.state)
+        model = OutcomeModel(trainee.network, self.inputs)
+        model.save(self.spark, self.model_folder, notes, learner_state=trainee.state)
 
     def _resume(self) -> Trainee:
         settings = self.settings

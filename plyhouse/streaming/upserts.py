@@ -46,19 +46,21 @@ class PlayerRatings(StreamingJob):
 
     _KEYS = ("player", "speed")
     _ORDER = ("last_played", "record_id", "is_white")
+    _SCHEMA = """player string, speed string, last_played timestamp_ntz, record_id bigint, is_white boolean,
+        latest_elo smallint, peak_elo smallint"""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        order = "last_played timestamp_ntz, record_id bigint, is_white boolean"
-        self.ratings = self.table("ratings", f"player string, speed string, {order}, latest_elo smallint, peak_elo smallint")
+        self.ratings = self.table("ratings", self._SCHEMA)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge in both sides of every game. One that arrives late can raise the peak but not the latest rating."""
         if not lacks(self.ratings, batch_id):
             return
         values = map(encoded, (WHITE_ELO, BLACK_ELO, TIME_CONTROL))
+        each_side = "stack(2, white_tag, true, white_elo, black_tag, false, black_elo)"
         sides = select_once(batch, "record_id", "white_tag", "black_tag", played_at(), *values).select(
-            F.expr("stack(2, white_tag, true, white_elo, black_tag, false, black_elo) AS (player, is_white, latest_elo)"),
+            F.expr(f"{each_side} AS (player, is_white, latest_elo)"),
             speed(F.col("time_control")).alias("speed"),
             F.col("played_at").alias("last_played"),
             "record_id",

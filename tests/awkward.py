@@ -11,16 +11,25 @@ from tests.support import compress, game_text
 # This moment does not exist on clocks in the test session's time zone.
 SKIPPED_HOUR = datetime(2026, 3, 8, 2, 30, 59, 999999)
 
-OPENINGS = [None, "", "?", "Réti", "Re\u0301ti", "réti", " Réti : Wing", "Réti: Wing: Deep", ":", "\uff3a", "\U0001d400"]
-RATING_TAGS = ["1500", " 1512\t", "+1725", "-1", "01650", "32767", "32768", "-32768", "15.0", "1_000", "１５００", "1e3", "", "?"]
-CLOCK_TAGS = ["180+2", "300", "0+1", "600+5+3", "-5", "600+", "+5", "-", "40/9000", " 180 + 2", "40000+-200", "29", "9" * 25]
+OPENINGS = [
+    None, "", "?", "Réti", "Re\u0301ti", "réti", " Réti : Wing", "Réti: Wing: Deep", ":", "\uff3a", "\U0001d400"
+]
+RATING_TAGS = [
+    "1500", " 1512\t", "+1725", "-1", "01650", "32767", "32768", "-32768", "15.0", "1_000", "１５００", "1e3", "", "?"
+]
+CLOCK_TAGS = [
+    "180+2", "300", "0+1", "600+5+3", "-5", "600+", "+5", "-", "40/9000", " 180 + 2", "40000+-200", "29", "9" * 25
+]
 ECO_TAGS = ["A00", "b14", "E99", "F00", "A1", "A100", "A-1", "A+5", "С20", " C20", "C20\n", "?"]
 RESULT_TAGS = ["1-0", "0-1", "1/2-1/2", "1-0", "0-1", "*", "1-0 ", "½-½"]
 
-QUIET_GAME = "1. e4 e5 2. Nf3 Nc6 3. Bb5 a6 4. Bxc6 dxc6 5. O-O Bg4 6. h3 h5 7. d3 Qf6 8. Nbd2 O-O-O 9. Re1 Ne7 10. d4 Ng6"
+QUIET_GAME = (
+    "1. e4 e5 2. Nf3 Nc6 3. Bb5 a6 4. Bxc6 dxc6 5. O-O Bg4 6. h3 h5 7. d3 Qf6 8. Nbd2 O-O-O 9. Re1 Ne7 10. d4 Ng6"
+)
 MOVE_TEXTS = [
     "",
     QUIET_GAME + " 1-0",
+    "1. Nf3 Nc6 2. e4 e5+ 0-1",
     QUIET_GAME.replace("Bb5", "Bb6") + " 0-1",
     QUIET_GAME.replace(". ", ".").replace(" ", "\r\n") + " 11. hxg4!! hxg4?! *",
     "1. e4 (1. d4 d5 (1... Nf6 {)} 2. c4) 2. c4) 1... e5 $1 2. Qh5{a (b}Nc6(2... g6)3. Bc4 Nf6 4. Qxf7# 1-0",
@@ -38,8 +47,10 @@ ODD_TEXTS = [
     "",
     " \n",
     "upload failed 1-0",
-    '\n\t[Event "a"]\r\n[Result "*"]  \r\n[ECO\t"B01"]\r\n[ECO "C02"]\r\n[eco "D03"]\r\n[Opening "a "b" \\"c"]\r\n\r\n0-1\r\n',
-    '[Event "a"]\n[EventDate "x"]\n[Result ""]\n[WhiteElo 1500]\n[BlackElo"1"]\n[Opening ""]\n [ECO "A01"]\n\n1. e4 1-0',
+    '\n\t[Event "a"]\r\n[Result "*"]  \r\n[ECO\t"B01"]\r\n[ECO "C02"]\r\n[eco "D03"]\r\n'
+    '[Opening "a "b" \\"c"]\r\n\r\n0-1\r\n',
+    '[Event "a"]\n[EventDate "x"]\n[Result ""]\n[WhiteElo 1500]\n[BlackElo"1"]\n[Opening ""]\n'
+    ' [ECO "A01"]\n\n1. e4 1-0',
     '[Event "a"]\n[WhiteElo "1400"] x\n[OpeningName "b"]\n[Opening "c\u2028d"]\n[TimeControl "60+',
 ]
 
@@ -50,7 +61,9 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {
         "games": _games(pick),
         "datasets": _datasets(),
-        "pgn_games": [dict(record_id=3 * at - 9, dataset=pick(["a", "b b"]), pgn=text) for at, text in enumerate(texts)],
+        "pgn_games": [
+            dict(record_id=3 * at - 9, dataset=pick(["a", "b b"]), pgn=text) for at, text in enumerate(texts)
+        ],
         "dump_blocks": _dump_blocks([text for text in texts if text]),
         "game_tags": _deliveries(pick),
         "predict_requests": _requests(pick),
@@ -74,7 +87,11 @@ def _games(pick) -> list[dict]:
         for at in range(1150)
     ]
     exactly = [("Hundred", 100), ("Hundred and one", 101)]
-    rows += [dict(id=10_000 * count + at, dataset_id=2, result=2, opening=name) for name, count in exactly for at in range(count)]
+    rows += [
+        dict(id=10_000 * count + at, dataset_id=2, result=2, opening=name)
+        for name, count in exactly
+        for at in range(count)
+    ]
     return [*rows, dict(id=-1000, dataset_id=3)]
 
 
@@ -136,8 +153,20 @@ def _dump_blocks(texts: list[str]) -> list[dict]:
 
 
 def _deliveries(pick) -> list[dict]:
-    circles = [["bot", "bot", "bot", "Bot", "ana", "émile", "\uff3a", "\U0001d400", "Anonymous", "?", "", None], ["x", "y"]]
-    dates = ["2026.03.08", "2026.03.07", "2026.03.07", "2024.02.29", "2026.02.29", "2026.3.1", "2026-03-01", "0000.01.01", None]
+    circles = [
+        ["bot", "bot", "bot", "Bot", "ana", "émile", "\uff3a", "\U0001d400", "Anonymous", "?", "", None], ["x", "y"]
+    ]
+    dates = [
+        "2026.03.08",
+        "2026.03.07",
+        "2026.03.07",
+        "2024.02.29",
+        "2026.02.29",
+        "2026.3.1",
+        "2026-03-01",
+        "0000.01.01",
+        None,
+    ]
     times = ["02:30:59", "02:30:59", "00:00:00", "23:59:59", "23:59:60", "24:00:00", "9:05:00", None]
     rows = []
     for at in range(600):
@@ -202,4 +231,6 @@ def _run_log(pick) -> dict[str, list[dict]]:
         )
         for _ in range(160)
     ]
-    return {"train_runs": runs, "run_metrics": [*metrics, {**metrics[0], "metric": "val_acc", "metric_value": math.inf}]}
+    return {
+        "train_runs": runs, "run_metrics": [*metrics, {**metrics[0], "metric": "val_acc", "metric_value": math.inf}]
+    }

@@ -75,7 +75,8 @@ def fitting(value: int | None, bits: int = 16) -> int | None:
 
 
 def eco_code(text: str | None) -> int | None:
-    return "abcde".index(text[0].lower()) * 100 + int(text[1:]) if re.fullmatch("[A-Ea-e][0-9]{2}", text or "") else None
+    is_code = re.fullmatch("[A-Ea-e][0-9]{2}", text or "")
+    return "abcde".index(text[0].lower()) * 100 + int(text[1:]) if is_code else None
 
 
 def seconds(text: str | None) -> int | None:
@@ -92,7 +93,8 @@ def stored_values(text: str | None) -> tuple:
     """Result, both ratings, opening code, opening and time control of a game text."""
     tag = split_game(text)[0].get
     ratings = (fitting(integer(tag(name))) for name in ("WhiteElo", "BlackElo"))
-    return RESULT_CODES.get(tag("Result")), *ratings, eco_code(tag("ECO")), tag("Opening"), fitting(seconds(tag("TimeControl")))
+    time_control = fitting(seconds(tag("TimeControl")))
+    return RESULT_CODES.get(tag("Result")), *ratings, eco_code(tag("ECO")), tag("Opening"), time_control
 
 
 def noted_plies(text: str | None) -> list[tuple[str, str]]:
@@ -115,7 +117,11 @@ def noted_plies(text: str | None) -> list[tuple[str, str]]:
         elif character not in BLANKS:
             word += character
     bare = [re.sub(r"^[0-9]+\.+", "", item).rstrip("!?") for item in items]
-    return [(ply, after if after.startswith("{") else "") for ply, after in zip(bare, [*items[1:], ""]) if PLY.fullmatch(ply)]
+    return [
+        (ply, after if after.startswith("{") else "")
+        for ply, after in zip(bare, [*items[1:], ""])
+        if PLY.fullmatch(ply)
+    ]
 
 
 def plies(text: str | None) -> list[str]:

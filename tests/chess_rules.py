@@ -116,5 +116,7 @@ def outcome(plies: list[str]) -> tuple:
         if (position := position.play(ply)) is None:
             return False, None, None, None
     ranks = "/".join("".join(position.board.get((file, rank), " ") for file in range(8)) for rank in range(7, -1, -1))
-    white, black = (sum(ranks.count(piece) * value for piece, value in zip(side, (1, 3, 3, 5, 9))) for side in ("PNBRQ", "pnbrq"))
+    white, black = (
+        sum(ranks.count(piece) * value for piece, value in zip(side, (1, 3, 3, 5, 9))) for side in ("PNBRQ", "pnbrq")
+    )
     return True, re.sub(" +", lambda run: str(len(run[0])), ranks), white, black

@@ -31,7 +31,9 @@ _ARROW_TYPES = {
 def write_archive(folder: Path, models_from: str | None = None, **tables: list[dict]) -> str:
     """An archive with the given rows. Columns and tables that are left out are null and empty."""
     for name, ddl in SCHEMAS.items():
-        schema = pa.schema((column, _ARROW_TYPES[dtype]) for column, dtype in map(str.split, ddl.replace("`", "").split(",")))
+        schema = pa.schema(
+            (column, _ARROW_TYPES[dtype]) for column, dtype in map(str.split, ddl.replace("`", "").split(","))
+        )
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
     for name in ("model_tensors", "model_files") if models_from else ():
         shutil.copyfile(f"{models_from}/{name}.parquet", folder / f"{name}.parquet")

@@ -13,7 +13,9 @@ def run(spark, tmp_path, capsys):
         return "".join(capsys.readouterr())
 
     games = [
-        game_text(Result=["0-1", "1-0"][number > 75], WhiteElo=1000 + 9 * number, BlackElo=1700, ECO="C60", TimeControl=300)
+        game_text(
+            Result=["0-1", "1-0"][number > 75], WhiteElo=1000 + 9 * number, BlackElo=1700, ECO="C60", TimeControl=300
+        )
         for number in range(150)
     ]
     (tmp_path / "landing").mkdir()
@@ -34,7 +36,9 @@ def test_datasets_from_arrival_to_deletion(run, spark, tmp_path):
     assert "170" in run("ask", "How many blitz games were played?")
     assert "opening-winrates" in run("report", "nothing", status=1)
     run("delete", "--month", "2024-05")
-    run("--output", str(tmp_path / "out"), "sql", "SELECT * FROM games WHERE eco = :eco", "--parameters", '{"eco": 260}')
+    run(
+        "--output", str(tmp_path / "out"), "sql", "SELECT * FROM games WHERE eco = :eco", "--parameters", '{"eco": 260}'
+    )
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20
     assert "--yes" in run("delete", "--all", status=1)
     assert "example_games" in run("audit")

@@ -97,7 +97,9 @@ def test_one_dump_is_shared_among_tasks(spark, tmp_path, content, shuffles_recor
 def test_damage_anywhere_makes_only_that_dump_unreadable(spark, tmp_path):
     checked = zstandard.ZstdCompressor(write_checksum=True)
     sound = b"".join(checked.compress(TEXT[at : at + 4000].encode()) for at in range(0, len(TEXT), 4000))
-    damaged = {"cut": sound[:-1], "hole": sound[:9000] + bytes(20) + sound[9020:], "tail": sound + b"x", "head": sound[1:]}
+    damaged = {
+        "cut": sound[:-1], "hole": sound[:9000] + bytes(20) + sound[9020:], "tail": sound + b"x", "head": sound[1:]
+    }
     for name, content in {"sound": sound, "nothing": b"", **damaged}.items():
         (tmp_path / f"{name}.pgn.zst").write_bytes(content)
     verified = LandingFolder(spark, tmp_path, split_bytes=5000).verify()
@@ -106,12 +108,16 @@ def test_damage_anywhere_makes_only_that_dump_unreadable(spark, tmp_path):
 
 
 def test_export_replaces_files_and_measures_them(spark, archive, tmp_path):
-    stripped = ((row["dataset"], (row["pgn"] or "").strip(brute_force.BLANKS)) for row in table_rows(archive, "pgn_games"))
+    stripped = (
+        (row["dataset"], (row["pgn"] or "").strip(brute_force.BLANKS)) for row in table_rows(archive, "pgn_games")
+    )
     datasets = brute_force.grouped((f"{name}.pgn.zst", f"{text}\n\n".encode()) for name, text in stripped if text)
     for name in datasets:
         (tmp_path / name).write_bytes(b"an earlier export")
     expected = [
-        (name, len(texts), sum(map(len, texts)), b"".join([b"\n", *texts]).count(b"\n[Event ")) for name, texts in datasets.items()
+        (
+            name, len(texts), sum(map(len, texts)), b"".join([b"\n", *texts]).count(b"\n[Event ")
+        ) for name, texts in datasets.items()
     ]
     assert_same_rows(jobs.pgn_export(spark, archive, str(tmp_path)), expected)
     for file in tmp_path.iterdir():
@@ -135,7 +141,9 @@ def test_a_file_name_cannot_leave_the_folder(spark, tmp_path):
 
 def test_a_small_dump_is_its_own_example_with_leading_junk_kept_apart(spark, awkward):
     source = brute_force.dumps(awkward)["standard_rated_2024-12"]
-    assert_same_rows(jobs.example_dataset(spark, awkward), [("standard_rated_2024-12.pgn.zst", text) for text in source])
+    assert_same_rows(
+        jobs.example_dataset(spark, awkward), [("standard_rated_2024-12.pgn.zst", text) for text in source]
+    )
 
 
 def test_the_example_is_a_repeatable_even_sample(spark, tmp_path):

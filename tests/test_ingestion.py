@@ -32,7 +32,10 @@ class Before:
         self.all_games = [game for games in by_id.values() for game in games]
         self.counts = {row["name"]: row["game_count"] for row in datasets}
         self.games = {row["name"]: by_id[row["id"]] for row in datasets}
-        self.dumps = {name: texts and [*map(brute_force.stored_values, texts)] for name, texts in brute_force.dumps(folder).items()}
+        self.dumps = {
+            name: texts and [*map(brute_force.stored_values, texts)]
+            for name, texts in brute_force.dumps(folder).items()
+        }
         self.monthly = [name for name in self.dumps if name.startswith("standard_rated_")]
         self.new = {name: self.dumps[name] for name in self.monthly if name not in self.counts}
 
@@ -43,7 +46,9 @@ def white_wins(games):
 
 def test_one_month(spark, archive):
     games = Before(archive).new.get("standard_rated_2024-12", [])
-    assert_same_rows(jobs.ingest_month(spark, archive), [("standard_rated_2024-12", len(games), *game) for game in games])
+    assert_same_rows(
+        jobs.ingest_month(spark, archive), [("standard_rated_2024-12", len(games), *game) for game in games]
+    )
 
 
 @pytest.mark.parametrize("month", ["2024-01", "2024-07"], ids=["registered", "unreadable"])
@@ -65,12 +70,16 @@ def test_repeated_and_impossible_attempts(spark, awkward):
 
 def test_backfill(spark, archive):
     before = Before(archive)
-    expected = [(name, "already_ingested", before.counts[name], 0, 0, 0) for name in before.monthly if name in before.counts]
+    expected = [
+        (name, "already_ingested", before.counts[name], 0, 0, 0) for name in before.monthly if name in before.counts
+    ]
     for name, games in before.new.items():
         if games is None:
             expected.append((name, "unreadable", None, 0, 0, 0))
         else:
-            expected.append((name, "ingested", len(games), len(games), white_wins(games), sum(None not in game for game in games)))
+            expected.append(
+                (name, "ingested", len(games), len(games), white_wins(games), sum(None not in game for game in games))
+            )
     assert_same_rows(jobs.ingest_backfill(spark, archive), expected)
 
 
@@ -121,7 +130,9 @@ def fail(*_):
 
 
 def test_a_failed_write_publishes_nothing_and_blocks_a_retry_until_deleted(spark, store, landing):
-    exploding = Feature("white_elo", "WhiteElo", "smallint", lambda text: F.when(text < "1520", text).otherwise(F.raise_error("stop")))
+    exploding = Feature(
+        "white_elo", "WhiteElo", "smallint", lambda text: F.when(text < "1520", text).otherwise(F.raise_error("stop"))
+    )
     with pytest.raises(Exception, match="stop"):
         ingest.ingest(GameStore(spark, store.root, [exploding]), landing, "2024-03")
     assert dataset_status(store, MARCH).first() == (True, None, 0, 0)

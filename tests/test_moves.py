@@ -116,7 +116,7 @@ def test_frequent_lines(spark, archive):
     assert_frequent(jobs.frequent_lines_approx(spark, archive).collect(), counts)
 
 
-def test_frequent_lines_keep_their_bounds_when_the_sketch_overflows(spark):
+def test_frequent_lines_stand_out_from_many_rare_ones(spark):
     chance, squares = random.Random(1), [file + rank for file in "abcdefgh" for rank in "12345678"]
     lines = [" ".join(chance.choices(squares, k=4)) for _ in range(57_000)]
     lines += [line for rank, line in enumerate(lines[:12]) for _ in range(200 + 12 * rank)]
@@ -127,7 +127,9 @@ def test_frequent_lines_keep_their_bounds_when_the_sketch_overflows(spark):
 
 def test_very_long_texts_are_read_to_their_end(spark):
     header = {f"Tag{number}": number for number in range(20_000)}
-    text = game_text("1. e4 {" + "word " * 200_000 + "} " + "(" * 3000 + ")" * 3000 + " Nf6 Nf3" * 20_000 + "#", **header)
+    text = game_text(
+        "1. e4 {" + "word " * 200_000 + "} " + "(" * 3000 + ")" * 3000 + " Nf6 Nf3" * 20_000 + "#", **header
+    )
     (shape,) = moves.game_shapes(literal_table(spark, [(1, text)], "record_id bigint, pgn string")).collect()
     assert (shape.plies, shape.mate) == (40_001, True)
 
@@ -138,6 +140,36 @@ def test_positions_after_the_opening(spark, archive):
     assert_same_rows(jobs.board_after_opening(spark, archive), expected)
 
 
+def result_counts(results):
+    return len(results), *map(results.count, (2, 0, 1))
+
+
+def test_transpositions(spark, archive):
+    reached = []
+    for text in texts_of(archive).values():
+        plies = [ply.rstrip("+#") for ply in brute_force.plies(text)[:4]]
+        if len(plies) == 4 and (board := chess_rules.outcome(plies)[1]):
+            reached.append((board, (" ".join(plies), brute_force.stored_values(text)[0])))
+    expected = []
+    for board, games in brute_force.grouped(reached).items():
+        lines, results = zip(*games)
+        if len(set(lines)) > 1:
+            expected.append((board, len(set(lines)), max(sorted(lines), key=lines.count), *result_counts(results)))
+    assert bool(expected) == bool(reached)
+    assert_same_rows(jobs.opening_transpositions(spark, archive), expected)
+
+
+def test_results_by_material(spark, archive):
+    games = []
+    for text in texts_of(archive).values():
+        plies, (result, *_, time_control) = brute_force.plies(text)[:20], brute_force.stored_values(text)
+        legal, _, white, black = chess_rules.outcome(plies)
+        if legal and len(plies) == 20:
+            games.append(((brute_force.speed(time_control), white - black), result))
+    expected = [(*key, *result_counts(results)) for key, results in brute_force.grouped(games).items()]
+    assert_same_rows(jobs.material_outcomes(spark, archive).drop("white_win_rate"), expected)
+
+
 @pytest.mark.parametrize(
     ("line", "legal"),
     [
@@ -174,7 +206,9 @@ def random_game(chance, length):
         options = position.moves()
         if chance.random() > 0.05:
             options = list(filter(position.is_legal, options)) or options
-        weights = [30 if position.castles(move) else 3 if position.board[move.origin] in "Pp" else 1 for move in options]
+        weights = [
+            30 if position.castles(move) else 3 if position.board[move.origin] in "Pp" else 1 for move in options
+        ]
         (move,) = chance.choices(options, weights)
         spellings = position.spellings(move)
         plies.append(chance.choice(spellings) if chance.random() < 0.5 else spellings[-1])

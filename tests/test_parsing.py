@@ -16,7 +16,9 @@ from tests.support import assert_same_rows, game_text, physical_plan, table_rows
 
 
 def apply(spark, function, values, dtype):
-    return [row[0] for row in literal_table(spark, zip(values), f"value {dtype}").select(function(F.col("value"))).collect()]
+    return [
+        row[0] for row in literal_table(spark, zip(values), f"value {dtype}").select(function(F.col("value"))).collect()
+    ]
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -25,7 +27,12 @@ def apply(spark, function, values, dtype):
     [
         (codecs.RESULTS.encode, "string", {"0-1": 0, "1/2-1/2": 1, "1-0": 2}, ["*", "-", "", None]),
         (codecs.RESULTS.decode, "smallint", {0: "0-1", 1: "1/2-1/2", 2: "1-0", 7: "7", -1: "-1"}, [None]),
-        (codecs.encode_eco, "string", {"A00": 0, "B14": 114, "b14": 114, "E99": 499}, ["F00", "A1", "A100", "A+5", None]),
+        (
+            codecs.encode_eco,
+            "string",
+            {"A00": 0, "B14": 114, "b14": 114, "E99": 499},
+            ["F00", "A1", "A100", "A+5", None],
+        ),
         (codecs.decode_eco, "smallint", {0: "A00", 105: "B05", 499: "E99"}, [-1, 500, None]),
         (
             codecs.encode_time_control,
@@ -33,10 +40,25 @@ def apply(spark, function, values, dtype):
             {"180+2": 260, "300": 300, "0+1": 40, "600+5+3": 800, "-5": -5},
             ["600+", "+5", "40/9000", "-", "", "1+" + "9" * 18, None],
         ),
-        (codecs.encode_integer, "string", {"1500": 1500, "+25": 25, " 12\n": 12}, ["?", "15.0", "1_000", "1\x0b", "", None]),
+        (
+            codecs.encode_integer,
+            "string",
+            {"1500": 1500, "+25": 25, " 12\n": 12},
+            ["?", "15.0", "1_000", "1\x0b", "", None],
+        ),
         (codecs.encode_hour, "string", {"00:00:00": 0, "23:59:59": 23}, ["24:00:00", "10:60:00", "9:05:00", None]),
-        (codecs.speed, "int", {29: "UltraBullet", 30: "Bullet", 180: "Blitz", 600: "Rapid", 1800: "Classical", None: "Unknown"}, []),
-        (measures.gap_bucket, "int", {-201: "< -200", -50: "-200 to -50", 50: "-50 to 50", 200: "50 to 200", None: "> 200"}, []),
+        (
+            codecs.speed,
+            "int",
+            {29: "UltraBullet", 30: "Bullet", 180: "Blitz", 600: "Rapid", 1800: "Classical", None: "Unknown"},
+            [],
+        ),
+        (
+            measures.gap_bucket,
+            "int",
+            {-201: "< -200", -50: "-200 to -50", 50: "-50 to 50", 200: "50 to 200", None: "> 200"},
+            [],
+        ),
     ],
 )
 def test_single_values(spark, ansi, function, dtype, known, unknown):
@@ -46,7 +68,8 @@ def test_single_values(spark, ansi, function, dtype, known, unknown):
 
 
 def test_every_opening_code_survives_decoding_and_encoding(spark):
-    assert apply(spark, lambda code: codecs.encode_eco(codecs.decode_eco(code)), range(500), "smallint") == list(range(500))
+    codes = list(range(500))
+    assert apply(spark, lambda code: codecs.encode_eco(codecs.decode_eco(code)), codes, "smallint") == codes
 
 
 def test_exact_ratio_takes_halves_away_from_zero(spark):
@@ -55,13 +78,22 @@ def test_exact_ratio_takes_halves_away_from_zero(spark):
 
 
 def test_tag_columns_are_named_after_their_tags():
-    assert [*map(tag_column, ["ECO", "UTCTime", "WhiteRatingDiff"])] == ["eco_tag", "utc_time_tag", "white_rating_diff_tag"]
+    columns = [tag_column(tag) for tag in ("ECO", "UTCTime", "WhiteRatingDiff")]
+    assert columns == ["eco_tag", "utc_time_tag", "white_rating_diff_tag"]
 
 
 def test_whole_games(spark):
     # Made-up games: annotated, between unrated players, and not a game at all.
     texts = [
-        game_text("1. d4 { [%eval 0.2] } 0-1", Result="0-1", WhiteElo=1210, BlackElo=990, ECO="D85", Opening="Grünfeld", TimeControl="60+1"),
+        game_text(
+            "1. d4 { [%eval 0.2] } 0-1",
+            Result="0-1",
+            WhiteElo=1210,
+            BlackElo=990,
+            ECO="D85",
+            Opening="Grünfeld",
+            TimeControl="60+1",
+        ),
         game_text("1/2-1/2", Result="1/2-1/2", ECO="A00", TimeControl="300+0"),
         "no tags here",
     ]
@@ -100,4 +132,6 @@ def test_loading_twice_leaves_each_record_in_one_table(spark, awkward, tmp_path)
     assert_same_rows(tables.quarantine.read().select("record_id", "pgn"), faulty.items())
     assert tables.accepted.read().dropna().count() == len(rows) - len(faulty) > 0
     verdicts = brute_force.grouped((row["dataset"], row["record_id"] in faulty) for row in rows)
-    assert_same_rows(tables.counts.read(), [(name, found.count(False), found.count(True)) for name, found in verdicts.items()])
+    assert_same_rows(
+        tables.counts.read(), [(name, found.count(False), found.count(True)) for name, found in verdicts.items()]
+    )

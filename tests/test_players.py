@@ -72,7 +72,15 @@ def test_strengths(spark, archive):
 
 def archive_of(folder, games):
     tags = [
-        dict(record_id=at, received_at=SKIPPED_HOUR, dataset=f"m{at % 3}", site_tag=str(at), white_tag=a, black_tag=b, result_tag=r)
+        dict(
+            record_id=at,
+            received_at=SKIPPED_HOUR,
+            dataset=f"m{at % 3}",
+            site_tag=str(at),
+            white_tag=a,
+            black_tag=b,
+            result_tag=r,
+        )
         for at, (a, b, r) in enumerate(games)
     ]
     return write_archive(folder, game_tags=tags)
@@ -108,7 +116,9 @@ def test_a_hot_key_is_joined_by_many_tasks(shuffling):
     shuffling.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = shuffling.range(6000).selectExpr("id", "if(id < 4000, 0, id) AS key")
     hot = HotKeys.find(rows, "key", 6000, hot_rows=100)
-    joined = hot.join(rows, literal_table(shuffling, [(0, "hot"), (5000, "cold")], "key bigint, label string"), "key", "left")
+    joined = hot.join(
+        rows, literal_table(shuffling, [(0, "hot"), (5000, "cold")], "key bigint, label string"), "key", "left"
+    )
     placed = joined.select("label", F.spark_partition_id()).collect()
     assert Counter(label for label, _ in placed) == {"hot": 4000, "cold": 1, None: 1999}
     assert max(Counter(task for _, task in placed).values()) < 1500
@@ -129,4 +139,6 @@ def test_sketches_are_added_and_replaced_a_dataset_at_a_time(spark, tmp_path):
     for month in ([("a", "x", "y")], [("b", "q", "r"), ("c", None, "?")], [("b", "x", "z")]):
         tags = literal_table(spark, month, "dataset string, white_tag string, black_tag string")
         players.PlayerSketches(spark, tmp_path).summarise(tags)
-    assert_same_rows(players.PlayerSketches(spark, tmp_path).active_players(), [("a", 1, 2, 2), ("b", 1, 2, 3), ("c", 1, 0, 3)])
+    assert_same_rows(
+        players.PlayerSketches(spark, tmp_path).active_players(), [("a", 1, 2, 2), ("b", 1, 2, 3), ("c", 1, 0, 3)]
+    )

@@ -29,7 +29,9 @@ def test_the_sample_is_exact_and_ignores_order_and_partitioning(spark, size):
 
 def test_finer_histograms_find_the_same_rows_as_fetching_a_bin(spark):
     rows = spark.range(40_000).selectExpr("string(id) AS name", "int(id % 3 = 0) AS kind")
-    draws = [draw_exactly(rows, ["name"], lambda _: {0: 20_001, 1: 5}, "kind", fetched_tickets=most) for most in (1, 1000)]
+    draws = [
+        draw_exactly(rows, ["name"], lambda _: {0: 20_001, 1: 5}, "kind", fetched_tickets=most) for most in (1, 1000)
+    ]
     coarse, fine = (set(rows.where(draw.is_drawn).collect()) for draw in draws)
     assert coarse == fine
     assert Counter(row.kind for row in fine) == {0: 20_001, 1: 5}
@@ -55,4 +57,6 @@ def test_the_preview_stays_near_the_full_report(spark, archive):
         _, sampled, estimated, sampled_rate, margin = preview[bucket]
         assert abs(sampled - games / 10) <= 1.5 * math.sqrt(games) + 2
         assert abs(sampled_rate - float(rate)) <= 2.5 / math.sqrt(sampled)
-        assert (estimated, margin) == pytest.approx((10 * sampled, 1.96 * math.sqrt(sampled_rate * (1 - sampled_rate) / sampled)))
+        assert (estimated, margin) == pytest.approx(
+            (10 * sampled, 1.96 * math.sqrt(sampled_rate * (1 - sampled_rate) / sampled))
+        )

@@ -17,7 +17,8 @@ class Forecasts:
     """An archive's clean games and what its two models say about them."""
 
     def __init__(self, folder):
-        self.folder, self.games, self.tensors = folder, brute_force.clean_games(folder), brute_force.saved_tensors(folder)
+        self.folder = folder
+        self.games, self.tensors = brute_force.clean_games(folder), brute_force.saved_tensors(folder)
         self.results = np.array([game["result"] for game in self.games], int)
         self.leads = np.array([game["white_elo"] - game["black_elo"] for game in self.games])
         self.speeds = np.array([brute_force.speed(game["time_control"]) for game in self.games], object)
@@ -41,7 +42,8 @@ def forecasts(archive):
 
 def encoded_requests(folder):
     for row in {row["request_id"]: row for row in table_rows(folder, "predict_requests")}.values():
-        eco, seconds = brute_force.eco_code(row["eco"]), brute_force.fitting(brute_force.seconds(row["time_control"]), 32)
+        eco = brute_force.eco_code(row["eco"])
+        seconds = brute_force.fitting(brute_force.seconds(row["time_control"]), 32)
         faults = {
             "bad_eco": eco is None,
             "bad_time_control": seconds is None or seconds < 0,
@@ -51,7 +53,9 @@ def encoded_requests(folder):
 
 
 @pytest.mark.parametrize(
-    ("job", "keys"), [(jobs.outcome_predict, ["request_id"]), (streams.stream_outcome_predict, ["request_id", "requested_at"])]
+    ("job", "keys"), [
+        (jobs.outcome_predict, ["request_id"]), (streams.stream_outcome_predict, ["request_id", "requested_at"])
+    ]
 )
 def test_requests(spark, archive, forecasts, job, keys):
     expected = []
@@ -75,17 +79,23 @@ def test_recommendations(spark, archive, forecasts):
 
 
 def test_scores(spark, archive, forecasts):
-    for job, chances, tolerance in ((jobs.outcome_score, forecasts.saved, 1e-9), (jobs.outcome_score_onnx, forecasts.supplied(), 1e-5)):
+    for job, chances, tolerance in (
+        (jobs.outcome_score, forecasts.saved, 1e-9), (jobs.outcome_score_onnx, forecasts.supplied(), 1e-5)
+    ):
         expected = [(game["id"], *map(float, row)) for game, row in zip(forecasts.games, chances)]
         assert_same_rows(job(spark, archive), expected, tolerance)
 
 
 def test_quality_by_speed(spark, archive, forecasts):
-    groups = {speed: forecasts.speeds == speed for speed in forecasts.speeds}
+    groups = {speed: forecasts.speeds == speed for speed in set(forecasts.speeds)}
     expected = []
     for speed, rows in (groups and {**groups, "All": slice(None)}).items():
         results = forecasts.results[rows]
-        guesses = (forecasts.saved[rows].argmax(axis=1), np.bincount(results).argmax(), np.where(forecasts.leads[rows] < 0, 0, 2))
+        guesses = (
+            forecasts.saved[rows].argmax(axis=1),
+            np.bincount(results).argmax(),
+            np.where(forecasts.leads[rows] < 0, 0, 2),
+        )
         loss = float(forecasts.losses(forecasts.saved)[rows].mean())
         expected.append((speed, len(results), loss, *(float(np.mean(guess == results)) for guess in guesses)))
     assert_same_rows(jobs.outcome_evaluate(spark, archive), expected)
@@ -125,7 +135,11 @@ def test_ablation(spark, archive, forecasts):
 def test_comparison(spark, archive, forecasts):
     labels = np.array(["< -200", "-200 to -50", "-50 to 50", "50 to 200", "> 200"], object)
     buckets, supplied = labels[np.digitize(forecasts.leads, [-200, -49, 51, 201])], forecasts.supplied()
-    figures = zip(forecasts.losses(forecasts.saved), forecasts.losses(supplied), np.abs(supplied - forecasts.saved).sum(axis=1) / 2)
+    figures = zip(
+        forecasts.losses(forecasts.saved),
+        forecasts.losses(supplied),
+        np.abs(supplied - forecasts.saved).sum(axis=1) / 2,
+    )
     groups = brute_force.grouped(zip(zip(forecasts.speeds, buckets), figures))
     expected = [(*key, len(values), *map(float, np.mean(values, axis=0))) for key, values in groups.items()]
     assert_same_rows(jobs.model_compare(spark, archive), expected, tolerance=1e-5)

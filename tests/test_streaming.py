@@ -61,7 +61,9 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, awkward, tmp_path, job_ty
 def test_deliveries_without_a_site_are_set_aside_once(spark, awkward, tmp_path):
     job = crashing(CurrentGames)(spark, tmp_path)
     replay(read_table(spark, awkward, "game_tags"), job)
-    assert_same_rows(job.unidentified.read(), duck(awkward, "FROM game_tags WHERE coalesce(site_tag, '') IN ('', '?')").fetchall())
+    assert_same_rows(
+        job.unidentified.read(), duck(awkward, "FROM game_tags WHERE coalesce(site_tag, '') IN ('', '?')").fetchall()
+    )
 
 
 def test_retries_are_answered_once_across_batches_and_a_crash(spark, awkward, tmp_path):
@@ -84,7 +86,8 @@ def test_the_monitor_scores_clean_games_and_counts_all(spark, archive):
 
 @pytest.fixture
 def named_games(spark, awkward):
-    return read_table(spark, awkward, "games").where("dataset_id <= 4").withColumn("dataset", F.expr("string(dataset_id)"))
+    games = read_table(spark, awkward, "games")
+    return games.where("dataset_id <= 4").withColumn("dataset", F.expr("string(dataset_id)"))
 
 
 def test_online_training_does_not_depend_on_batches_or_crashes(spark, named_games, tmp_path):

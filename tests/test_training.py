@@ -28,7 +28,9 @@ QUICK = Settings(hidden=(16, 8), learning_rate=0.01, batch_size=32, epochs=3)
 
 
 def entropy(games):
-    return -sum(count / len(games) * math.log(count / len(games)) for count in Counter(g["result"] for g in games).values())
+    return -sum(
+        count / len(games) * math.log(count / len(games)) for count in Counter(g["result"] for g in games).values()
+    )
 
 
 def higher_rating_share(games):
@@ -54,7 +56,9 @@ def held_out(spark, medium, clean):
 @pytest.fixture(scope="module")
 def by_dataset(medium, clean):
     names = {row["id"]: row["name"] for row in table_rows(medium, "datasets")}
-    return dict(sorted(brute_force.grouped((names[g["dataset_id"]], g) for g in clean if g["dataset_id"] in names).items()))
+    return dict(
+        sorted(brute_force.grouped((names[g["dataset_id"]], g) for g in clean if g["dataset_id"] in names).items())
+    )
 
 
 def test_the_network_learns(spark, medium, clean, held_out):
@@ -67,7 +71,9 @@ def test_the_network_learns(spark, medium, clean, held_out):
 def test_the_search_chooses_the_lowest_loss(spark, medium, held_out):
     rows = jobs.hyperparameter_search(spark, medium).collect()
     sizes = {"[256, 128, 64]": 49315, "[64, 32]": 7139}
-    assert {row[:3] for row in rows} == {(hidden, rate, sizes[hidden]) for hidden in sizes for rate in ("0.001", "0.01")}
+    assert {row[:3] for row in rows} == {
+        (hidden, rate, sizes[hidden]) for hidden in sizes for rate in ("0.001", "0.01")
+    }
     (chosen,) = (row for row in rows if row.chosen)
     assert chosen.val_loss == min(row.val_loss for row in rows)
     assert_good(chosen.val_loss, chosen.val_acc, held_out)
@@ -96,7 +102,9 @@ def test_the_backtest_predicts_later_months(spark, medium, by_dataset):
     later = {name: games for name, games in by_dataset.items() if name >= "standard_rated_2023-10"}
     earlier = sum(len(games) for name, games in by_dataset.items() if name not in later)
     rows = sorted(jobs.outcome_backtest(spark, medium).collect())
-    assert [row[:4] for row in rows] == [(name, earlier, len(games), higher_rating_share(games)) for name, games in later.items()]
+    assert [row[:4] for row in rows] == [
+        (name, earlier, len(games), higher_rating_share(games)) for name, games in later.items()
+    ]
     loss, accuracy = np.average([row[4:] for row in rows], axis=0, weights=[row.games for row in rows])
     assert_good(loss, accuracy, sum(later.values(), []))
 
@@ -122,24 +130,33 @@ def test_a_run_is_appended_to_the_log(spark, awkward):
     (row,) = jobs.training_runs(spark, awkward).collect()
     assert row[1:6] == (20, 2048, 0.001, "[256, 128, 64]", 0.2)
     assert (row.metric_rows, row.runs_logged) == (80, len(table_rows(awkward, "train_runs")) + 1)
-    assert row.dataset_summary.startswith("standard_rated_2024-11 (9 games, ingested 2026-03-08); standard_rated_2024-03 (5 games, ingested None); ")
-    assert "standard_rated_2024-01 (None games, ingested 2026-03-08)" in row.dataset_summary
+    assert row.dataset_summary.split("; ")[:4] == [
+        "standard_rated_2024-11 (9 games, ingested 2026-03-08)",
+        "standard_rated_2024-03 (5 games, ingested None)",
+        "standard_rated_2024-02 (0 games, ingested 2026-03-08)",
+        "standard_rated_2024-01 (None games, ingested 2026-03-08)",
+    ]
 
 
 def test_the_log_keeps_each_runs_model_and_the_folder_the_last(spark, small, tmp_path):
     store, run_log = open_store(spark, small), RunLog(spark, tmp_path / "runs")
-    runs = [workflows.train_on_store(store, tmp_path / "model", run_log, Settings((width,), epochs=2)) for width in (4, 5)]
+    runs = [
+        workflows.train_on_store(store, tmp_path / "model", run_log, Settings((width,), epochs=2)) for width in (4, 5)
+    ]
     logged = {row.run_id: row for row in run_log.runs.read().collect()}
     for run, folder in ((runs[0], logged[runs[0].run_id].model_path), (runs[1], tmp_path / "model")):
         np.testing.assert_equal(OutcomeModel.load(spark, folder).network.tensors, run.model.network.tensors)
         assert logged[run.run_id].best_val_acc == max(epoch.val_acc for epoch in run.history)
         assert f"trainable values: {run.model.network.parameters}" in logged[run.run_id].architecture
-    assert lineage(run_log.runs.read(), store.datasets()).groupBy("state").count().collect() == [("current", 2 * len(store.catalog()))]
+    states = lineage(run_log.runs.read(), store.datasets()).groupBy("state").count()
+    assert states.collect() == [("current", 2 * len(store.catalog()))]
 
 
 def test_a_hundred_clean_games_are_just_enough(spark, tmp_path):
     game = dict(dataset_id=1, result=2, white_elo=1500, black_elo=1500, eco=0, time_control=61)
-    games = read_table(spark, write_archive(tmp_path, games=[{**game, "id": at, "eco": at - 1} for at in range(101)]), "games")
+    games = read_table(
+        spark, write_archive(tmp_path, games=[{**game, "id": at, "eco": at - 1} for at in range(101)]), "games"
+    )
     with pytest.raises(NotEnoughGamesError, match="there are 99"):
         TrainingData.prepare(games.where("id < 100"))
     data = TrainingData.prepare(games)
@@ -192,16 +209,21 @@ def test_the_logistic_baseline_is_the_minimiser(spark, archive):
     chances, penalised = brute_force.softmax(inputs @ fitted.T), fitted * [0, 1, 1, 1]
     assert np.abs((chances - truth).T @ inputs / len(games) + 0.001 * penalised).max() < 1e-6
     assert fitted[:, 0].sum() == pytest.approx(0, abs=1e-9)
-    assert rows[0].objective == pytest.approx(-np.log(chances[truth == 1]).mean() + 0.0005 * (penalised**2).sum(), abs=1e-10)
+    assert rows[0].objective == pytest.approx(
+        -np.log(chances[truth == 1]).mean() + 0.0005 * (penalised**2).sum(), abs=1e-10
+    )
 
 
-@pytest.mark.parametrize("inputs", [opening_models.MOVE_INPUTS, opening_models.BOARD_INPUTS, opening_models.HYBRID_INPUTS])
+@pytest.mark.parametrize(
+    "inputs", [opening_models.MOVE_INPUTS, opening_models.BOARD_INPUTS, opening_models.HYBRID_INPUTS]
+)
 def test_opening_models_find_a_planted_signal(spark, inputs):
-    # Made-up games between equals, in which the side that gives its queen away loses.
-    openings = {"0-1": "e4 e5 Qh5 Nc6 Qxf7+ Kxf7", "1-0": "e4 e5 Nc3 Qh4 a3 Qxe4+ Nxe4 a6"}
-    pick = random.Random(4).choice
+    # Made-up games between equals without a capture, in which the side that pushes its f-pawn loses.
+    openings = {"0-1": "f3 e5 e4 d6", "1-0": "d3 e5 e4 f6"}
+    tags = dict(WhiteElo=1500, BlackElo=1500, ECO="A00", TimeControl=60)
+    pick, shuffles = random.Random(4).choice, ["Na3 Na6 Nb1 Nb8 ", "Nc3 Nc6 Nb1 Nb8 "]
     texts = [
-        game_text(f"{openings[result]} {pick(['Nh3 Nh6 Ng1 Ng8 ', 'Nf3 Nf6 Ng1 Ng8 ']) * 4}{result}", Site=number, WhiteElo=1500, BlackElo=1500, ECO="C20", TimeControl=60)
+        game_text(f"{openings[result]} {pick(shuffles) * 4}{result}", Site=number, **tags)
         for number, result in enumerate([*openings] * 200)
     ]
     table = literal_table(spark, enumerate([None, "junk", *texts]), "record_id bigint, pgn string")
@@ -212,7 +234,8 @@ def test_opening_models_find_a_planted_signal(spark, inputs):
     assert splits["test"].log_loss < splits["test"].prior_loss
 
 
-def test_the_hybrid_model_beats_the_base_rates_on_unseen_games(spark, data_dir):
-    test = jobs.hybrid_outcome_model(spark, str(data_dir / "sf0.1")).where("split = 'test'").first()
+@pytest.mark.parametrize("job", [jobs.move_sequence_model, jobs.board_state_model, jobs.hybrid_outcome_model])
+def test_opening_models_beat_the_base_rates_on_unseen_games(spark, data_dir, job):
+    test = job(spark, str(data_dir / "sf0.1")).where("split = 'test'").first()
     assert test.log_loss < test.prior_loss
     assert test.accuracy > test.majority_acc
