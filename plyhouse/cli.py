@@ -192,7 +192,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("plyhouse").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("plyhouse").getOrCreate()
+    # Recording the Python line of every column expression makes building one several times slower.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.appName("plyhouse").getOrCreate()
     try:
         result = options.run(Commands(spark, options))
     except PlyhouseError as error:

@@ -19,7 +19,7 @@ from plyhouse.sources.versioned import VersionedTable
 
 # Every scoring task gets a copy of the model, so its size is checked before it is fetched.
 LARGEST_MODEL_BYTES = 1 << 30
-_MOST_TENSORS = 64
+_MOST_TENSORS = 128
 
 Predictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from plyhouse.features import RESULT, TIME_CONTROL
 from plyhouse.functions import codecs, measures
 from plyhouse.functions.moves import opening_line
+from plyhouse.operators.move_rules import PIECE_LETTERS, play
 from plyhouse.operators.parsing import parse_games, select_once, with_plies
-from plyhouse.operators.replay import PIECE_LETTERS, play
 
 OPENING_PLIES = 20
 

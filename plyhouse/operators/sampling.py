@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plyhouse.errors import DumpError
 from plyhouse.operators.inventory import newest_dump
+from plyhouse.runtime import temporary_table
 from plyhouse.sources.export import export_dump
 from plyhouse.sources.landing import DUMP_SUFFIX, EXAMPLE_DATASET, LandingFolder
 
@@ -116,7 +117,11 @@ def proportional_quotas(sizes: dict[int, int], places: int) -> dict[int, int]:
 
 def sample_exactly(rows: DataFrame, size: int, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, or all rows if there are no more than that."""
-    return rows.where(draw_exactly(rows, key, lambda sizes: dict.fromkeys(sizes, size), seed=seed).is_drawn)
+    return rows.where(_draw_up_to(rows, size, key, seed))
+
+
+def _draw_up_to(rows: DataFrame, size: int, key: Sequence[str], seed: int) -> Column:
+    return draw_exactly(rows, key, lambda sizes: dict.fromkeys(sizes, size), seed=seed).is_drawn
 
 
 def is_sampled(fraction: float, key: Sequence[str], seed: int = DEFAULT_SEED) -> Column:
@@ -132,6 +137,8 @@ def write_example_dump(landing: LandingFolder, as_of: str, games: int = 1000, se
     source = landing.verify([landing.dumps()[newest.file_name.removesuffix(DUMP_SUFFIX)]])
     if source.unreadable:
         raise DumpError(f"The newest dump, {newest.file_name}, does not decompress.")
-    drawn = sample_exactly(source.records(), games, ["record_id"], seed)
-    export_dump(drawn, landing.path, EXAMPLE_DATASET)
+    with temporary_table(source.records().select("record_id")) as ids:
+        is_drawn = _draw_up_to(ids, games, ["record_id"], seed)
+    with temporary_table(source.records().where(is_drawn)) as drawn:
+        export_dump(drawn, landing.path, EXAMPLE_DATASET)
     return newest.file_name

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plyhouse.operators import inventory, quality, sampling
 from plyhouse.plans.workspace import open_landing
 from plyhouse.runtime import literal_table, scratch_folder
-from plyhouse.sources.archive import read_spread, read_table
+from plyhouse.sources.archive import read_table
 from plyhouse.sources.export import export_dumps
 from plyhouse.sources.landing import (
     DUMP_SUFFIX,
@@ -60,7 +60,7 @@ def example_dataset(spark: SparkSession, folder: str, games: int = 1000, as_of:
 def pgn_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the game texts as one compressed dump per dataset, and measure each file by reading it back."""
     exported = LandingFolder(spark, target or scratch_folder(spark, "export"))
-    games = export_dumps(read_spread(spark, folder, "pgn_games"), exported.path)
+    games = export_dumps(read_table(spark, folder, "pgn_games"), exported.path)
     written = exported.verify(dump for name, dump in exported.dumps().items() if name + DUMP_SUFFIX in games)
     sizes = written.text_sizes().withColumn("file_name", F.concat("dataset", F.lit(DUMP_SUFFIX)))
     counts = literal_table(spark, games.items(), "file_name string, games bigint")

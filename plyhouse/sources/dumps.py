@@ -7,6 +7,7 @@ finds their frame boundaries. The scan then skips damaged dumps and shares the o
 
 from __future__ import annotations
 
+import heapq
 import logging
 import math
 from collections import defaultdict
@@ -25,8 +26,9 @@ from plyhouse.sources.frames import GAME_START, SEPARATOR, Probe, probe_range, s
 
 log = logging.getLogger(__name__)
 
-# Compressed bytes per task; PGN expands to about six times as much.
-SPLIT_BYTES = 32 << 20
+# The least and most compressed bytes per task; PGN expands to about six times as much.
+_SMALLEST_SPLIT_BYTES = 256 << 10
+_LARGEST_SPLIT_BYTES = 32 << 20
 
 _RANGE_SCHEMA = "path string, start bigint, end bigint"
 _PROBE_SCHEMA = f"{_RANGE_SCHEMA}, text_bytes bigint, error string"
@@ -80,7 +82,7 @@ class VerifiedDumps:
         records = self._read(ordinary, _cut_records, SCHEMAS["pgn_games"])
         if not outsized:
             return records
-        tasks = max(_task_count(outsized, self.split_bytes), parallelism(self.spark))
+        tasks = max(sum(span.end - span.start for span in outsized) // self.split_bytes, parallelism(self.spark))
         spread = self._read(outsized, _cut_records, SCHEMAS["pgn_games"]).repartition(tasks, "dataset", "record_id")
         return records.unionByName(spread)
 
@@ -93,12 +95,15 @@ class VerifiedDumps:
         return _map_ranges(self.spark, spans, _SPAN_SCHEMA, self.split_bytes, reader, schema)
 
 
-def verify_dumps(spark: SparkSession, dumps: Iterable[DumpFile], split_bytes: int = SPLIT_BYTES) -> VerifiedDumps:
+def verify_dumps(spark: SparkSession, dumps: Iterable[DumpFile], split_bytes: int | None = None) -> VerifiedDumps:
     """Decompress the dumps in parallel, log the damaged ones and note where the others can be split.
 
+    Splits are sized to keep all cores busy unless ``split_bytes`` says otherwise.
     One row of offsets per split comes back from the tasks, as much as Spark keeps for any file scan.
     """
     dumps = list(dumps)
+    bytes_per_core = math.ceil(sum(dump.size for dump in dumps) / parallelism(spark))
+    split_bytes = split_bytes or min(max(bytes_per_core, _SMALLEST_SPLIT_BYTES), _LARGEST_SPLIT_BYTES)
     probes: dict[str, dict[int, Probe]] = defaultdict(dict)
     ranges = [_range_from(dump, start, split_bytes) for dump in dumps for start in range(0, dump.size, split_bytes)]
     while ranges:
@@ -138,10 +143,6 @@ def _chain(dump: DumpFile, probes: dict[int, Probe]) -> tuple[list[Span], int]:
     return spans, position
 
 
-def _task_count(ranges: Sequence[_Range | Span], split_bytes: int) -> int:
-    return math.ceil(sum(item.end - item.start for item in ranges) / split_bytes)
-
-
 def _map_ranges(
     spark: SparkSession,
     ranges: Sequence[_Range | Span],
@@ -153,17 +154,29 @@ def _map_ranges(
     """Run ``reader`` over byte ranges of files, with about one split of them per task."""
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for item in batch.to_pylist():
-                filesystem, path = arrow_location(item["path"])
-                with filesystem.open_input_file(path) as file:
-                    if file.size() < item["end"]:
-                        raise OSError(f"{item['path']} changed while it was being read")
-                    yield from reader(file, item)
-
-    work = literal_table(spark, ranges, range_schema)
-    tasks = min(len(ranges), _task_count(ranges, split_bytes))
-    return (work.repartition(tasks) if tasks > parallelism(spark) else work).mapInArrow(read_ranges, schema)
+        for item in (item for batch in batches for item in batch["ranges"].flatten().to_pylist()):
+            filesystem, path = arrow_location(item["path"])
+            with filesystem.open_input_file(path) as file:
+                if file.size() < item["end"]:
+                    raise OSError(f"{item['path']} changed while it was being read")
+                yield from reader(file, item)
+
+    shares = _even_shares(ranges, split_bytes)
+    work = literal_table(spark, enumerate(shares), f"task int, ranges array<struct<{range_schema}>>")
+    if len(shares) > parallelism(spark):
+        work = work.repartitionById(len(shares), "task")
+    return work.mapInArrow(read_ranges, schema)
+
+
+def _even_shares(ranges: Sequence[_Range | Span], split_bytes: int) -> list[list]:
+    """Deal the ranges out, longest first, each to the task that has the fewest bytes so far."""
+    tasks = min(math.ceil(sum(item.end - item.start for item in ranges) / split_bytes), len(ranges))
+    shares, loads = [[] for _ in range(tasks)], [(0, task) for task in range(tasks)]
+    for item in sorted(ranges, key=lambda item: item.start - item.end):
+        load, task = loads[0]
+        shares[task].append(item)
+        heapq.heapreplace(loads, (load + item.end - item.start, task))
+    return shares
 
 
 def _probe(file: pa.NativeFile, item: dict) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import uuid
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
@@ -13,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyhouse.functions.headers import WHITE_SPACE
-from plyhouse.runtime import literal_table
+from plyhouse.runtime import literal_table, parallelism
 from plyhouse.sources.archive import SCHEMAS
-from plyhouse.sources.filesystem import Folder, arrow_location
+from plyhouse.sources.assembly import each_row, write_files
 from plyhouse.sources.landing import DUMP_SUFFIX
 
 COMPRESSION_LEVEL = 20
@@ -29,22 +28,22 @@ def export_dumps(
 ) -> dict[str, int]:
     """Write ``record_id, dataset, pgn`` rows as one dump per dataset and return the games per file name.
 
-    Texts are stripped and followed by a blank line; blank ones are left out. Compression, which is
-    nearly all of the work, happens in the tasks that already hold the rows, so a large dataset is
-    compressed by many of them. Only finished frames are shuffled to the file's writer. A file starts
-    with its lowest ``record_id``, which keeps any text that stood before the first game in front.
+    Texts are stripped and followed by a blank line, in the order of their ids; blank ones are left out.
+    Compression is nearly all of the work, so the rows are cut into equal ranges for all cores, whatever
+    the sizes of the datasets, and each range becomes frames of its own.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=level, write_checksum=True)
-        for dataset, rows in itertools.groupby(_rows(batches), itemgetter("dataset")):
-            for first_id, texts in _frame_texts(rows, frame_bytes):
-                frame = {"block_no": [first_id], "payload": [compressor.compress(b"".join(texts))]}
+        for dataset, rows in itertools.groupby(each_row(batches), itemgetter("dataset")):
+            for last_id, texts in _frame_texts(rows, frame_bytes):
+                frame = {"block_no": [last_id], "payload": [compressor.compress(b"".join(texts))]}
                 yield pa.record_batch({"file_name": [dataset + DUMP_SUFFIX], **frame, "items": [len(texts)]})
 
-    ordered = records.select("dataset", "record_id", "pgn").sortWithinPartitions("dataset", "record_id")
-    frames = ordered.mapInArrow(compress, "file_name string, block_no bigint, payload binary, items bigint")
-    return _concatenate(frames, folder)
+    order = ["dataset", "record_id"]
+    ranges = records.select(*order, "pgn").repartitionByRange(parallelism(records.sparkSession), *order)
+    frames = ranges.sortWithinPartitions(*order).mapInArrow(compress, f"{SCHEMAS['dump_blocks']}, items bigint")
+    return write_files(frames, folder)
 
 
 def export_dump(records: DataFrame, folder: str, dataset: str, level: int = COMPRESSION_LEVEL) -> int:
@@ -59,50 +58,20 @@ def export_dump(records: DataFrame, folder: str, dataset: str, level: int = COMP
 
 def restore_files(blocks: DataFrame, folder: str) -> list[str]:
     """Write ``file_name, block_no, payload`` rows out as the files they are slices of; return the names."""
-    return sorted(_concatenate(blocks.select("file_name", "block_no", "payload", F.lit(1).alias("items")), folder))
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+    order = ["file_name", "block_no"]
+    ranges = blocks.selectExpr(*order, "payload", "1L AS items").repartitionByRange(*order)
+    return list(write_files(ranges.sortWithinPartitions(*order), folder))
 
 
 def _frame_texts(rows: Iterable[dict], frame_bytes: int) -> Iterator[tuple[int, list[bytes]]]:
-    """Group encoded game texts into frames, each with the id of its first record."""
-    first_id, texts, size = 0, [], 0
+    """Group encoded game texts into frames, each with the id of the last record that it covers."""
+    last_id, texts, size = 0, [], 0
     for row in rows:
         if text := (row["pgn"] or "").strip(WHITE_SPACE):
-            first_id = first_id if texts else row["record_id"]
             texts.append(f"{text}\n\n".encode())
-            size += len(texts[-1])
+            last_id, size = row["record_id"], size + len(texts[-1])
         if size >= frame_bytes:
-            yield first_id, texts
+            yield last_id, texts
             texts, size = [], 0
     if texts:
-        yield first_id, texts
-
-
-def _concatenate(blocks: DataFrame, folder: str) -> dict[str, int]:
-    """Join each file's payloads in block order, replacing a file of that name, and add up its ``items``.
-
-    Cluster file systems allow a file one writer, which here only streams sorted bytes to it. It writes
-    under a name of its own and renames at the end, so a lost or repeated task never shows half a file.
-    """
-    target = Folder(blocks.sparkSession, folder)
-    target.create()
-    target_path = target.path
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = arrow_location(target_path)
-        for name, rows in itertools.groupby(_rows(batches), itemgetter("file_name")):
-            if "/" in name or name in ("", ".", ".."):
-                raise ValueError(f"{name!r} is not a plain file name")
-            draft, items = f"{root}/.draft-{uuid.uuid4().hex}", 0
-            with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-                for row in rows:
-                    file.write(row["payload"])
-                    items += row["items"]
-            filesystem.move(draft, f"{root}/{name}")
-            yield pa.record_batch({"file_name": [name], "items": [items]})
-
-    ordered = blocks.repartition("file_name").sortWithinPartitions("file_name", "block_no")
-    return dict(ordered.mapInArrow(write, "file_name string, items bigint").collect())
+        yield last_id, texts

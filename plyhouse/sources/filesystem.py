@@ -70,7 +70,7 @@ class Folder:
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder of a new name for the length of a block. It is all that this library ever removes."""
-        subfolder = self._child(f"temporary-{uuid.uuid4().hex}")
+        subfolder = self._child(f"_temporary-{uuid.uuid4().hex}")
         self._fs.mkdirs(subfolder)
         try:
             yield subfolder.toString()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyhouse.runtime import literal_table
-from plyhouse.sources.dumps import SPLIT_BYTES, DumpFile, VerifiedDumps, verify_dumps
+from plyhouse.sources.dumps import DumpFile, VerifiedDumps, verify_dumps
 from plyhouse.sources.filesystem import Folder
 
 # A dump is named after its dataset plus the suffix; a monthly dataset is the prefix plus YYYY-MM.
@@ -22,7 +22,7 @@ MONTH_PATTERN = "[0-9]{4}-(?:0[1-9]|1[0-2])"
 class LandingFolder:
     """A folder of dumps. ``prefix`` is what the publisher puts before the month in a file name."""
 
-    def __init__(self, spark: SparkSession, path: str, prefix: str = MONTHLY_PREFIX, split_bytes: int = SPLIT_BYTES):
+    def __init__(self, spark: SparkSession, path: str, prefix: str = MONTHLY_PREFIX, split_bytes: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.prefix = prefix

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyhouse.errors import PlyhouseError
 from plyhouse.ml.blocks import laid_out
 from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
 from plyhouse.ml.mixing import Trainee, run_pass
@@ -17,7 +17,9 @@ from plyhouse.ml.training import Settings, with_scaler
 from plyhouse.operators.sampling import DEFAULT_SEED, ticket
 from plyhouse.runtime import literal_table
 from plyhouse.sources.archive import GAME_KEY
-from plyhouse.streaming.job import StreamingJob, lacks, stamp
+from plyhouse.streaming.job import StreamingJob
+
+log = logging.getLogger(__name__)
 
 _REPORT_SCHEMA = "dataset string, games bigint, games_before bigint, log_loss double, accuracy double"
 
@@ -43,14 +45,18 @@ class OnlineTraining(StreamingJob):
         self._saved = tensor_table(spark, self.model_folder)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Make one pass over each dataset of the batch, in name order, and save the model."""
-        if not lacks(self._saved, batch_id) or not (scalers := Scaler.fit_each(batch, "dataset", self.inputs)):
-            return
+        """Make one pass over each new dataset of the batch, in name order, and save the model."""
         history = list(self._saved.notes.get("history", []))
-        if repeated := sorted(scalers.keys() & {row[0] for row in history}):
-            raise PlyhouseError(f"More games arrived for datasets that were already learned: {', '.join(repeated)}.")
+        scalers = Scaler.fit_each(batch, "dataset", self.inputs)
+        names = sorted(scalers.keys() - {row[0] for row in history})
+        if repeated := sorted(scalers.keys() - set(names)):
+            log.warning("These datasets have been learned before and are not learned again: %s", ", ".join(repeated))
+        if names:
+            self._learn(batch.where(F.col("dataset").isin(names)), {name: scalers[name] for name in names}, history)
+
+    def _learn(self, batch: DataFrame, scalers: dict[str, Scaler], history: list[list]) -> None:
         scaler = Scaler({name: Moments(*item) for name, item in self._saved.notes.get("moments", {}).items()})
-        trainee, names = self._resume(), sorted(scalers)
+        trainee, names = self._resume(), list(scalers)
 
         part = F.array_position(F.lit(names), F.col("dataset")).alias("part")
         placing = [part, ticket(GAME_KEY, self.seed), F.lit(False).alias("held_out")]
@@ -63,7 +69,7 @@ class OnlineTraining(StreamingJob):
                 ((trainee, _, test),) = run_pass(parts[number], [trainee], (self.seed, len(history)), test_all=True)
                 history.append([name, sizes[number], games_before, *(test.means() if tested else (None, None))])
 
-        notes = {**stamp(batch_id), "history": history, "moments": scaler.moments}
+        notes = {"history": history, "moments": scaler.moments}
         model = OutcomeModel(trainee.network, self.inputs)
         model.save(self.spark, self.model_folder, notes, learner_state=trainee.state)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plyhouse.ml.model import Model
 from plyhouse.ml.scoring import PROBABILITY_COLUMNS, answer_requests
+from plyhouse.runtime import temporary_table
 from plyhouse.streaming.job import StreamingJob
 
 _REQUEST = "request_id bigint, requested_at timestamp_ntz"
@@ -35,12 +36,9 @@ class Predictions(StreamingJob):
         requests = batch.distinct()
         nearby = self.report().where(F.col("request_id").between(lowest, highest))
         new = requests.join(nearby.join(requests, "request_id", "left_semi"), "request_id", "left_anti")
-        replies = answer_requests(new, self.model, keep=["request_id", "requested_at"]).persist()
-        try:
+        with temporary_table(answer_requests(new, self.model, keep=["request_id", "requested_at"])) as replies:
             self.answers.append(replies.where("error IS NULL"))
             self.rejects.append(replies.where("error IS NOT NULL"))
-        finally:
-            replies.unpersist()
 
     def report(self) -> DataFrame:
         """Answers and rejects together, one row per request."""

@@ -15,7 +15,7 @@ from plyhouse.errors import DumpError
 from plyhouse.operators.sampling import write_example_dump
 from plyhouse.plans import dumps as jobs
 from plyhouse.runtime import literal_table
-from plyhouse.sources import frames
+from plyhouse.sources import assembly, frames
 from plyhouse.sources.archive import SCHEMAS
 from plyhouse.sources.export import export_dumps, restore_files
 from plyhouse.sources.landing import LandingFolder, dataset_name, month_range
@@ -125,9 +125,13 @@ def test_export_replaces_files_and_measures_them(spark, archive, tmp_path):
         assert sorted(written.split(b"\n\n")) == sorted(b"".join(datasets[file.name]).split(b"\n\n"))
 
 
-def test_a_large_dataset_is_exported_in_frames_that_scan_back(spark, tmp_path):
-    records = literal_table(spark, ((at, "big", text) for at, text in enumerate(GAMES)), SCHEMAS["pgn_games"])
+@pytest.mark.parametrize("at_offsets", [True, False], ids=["mounted folder", "one writer per file"])
+def test_a_large_dataset_is_exported_by_many_tasks_and_scans_back(spark, tmp_path, monkeypatch, at_offsets):
+    monkeypatch.setattr(assembly, "writes_at_offsets", lambda _: at_offsets)
+    records = literal_table(spark, [(at, "big", text) for at, text in enumerate(GAMES)][::-1], SCHEMAS["pgn_games"])
     assert export_dumps(records, tmp_path, frame_bytes=3000) == {"big.pgn.zst": len(GAMES)}
+    (file,) = tmp_path.iterdir()
+    assert brute_force.decompress(file.read_bytes()).decode() == TEXT + "\n\n"
     verified = LandingFolder(spark, tmp_path, split_bytes=2000).verify()
     assert len(verified.spans) > 10
     assert_same_rows(verified.records().select("pgn"), zip(GAMES))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from plyhouse.operators import boards, moves
-from plyhouse.operators.replay import play
+from plyhouse.operators.move_rules import play
 from plyhouse.plans import moves as jobs
 from plyhouse.runtime import literal_table
 from tests import brute_force, chess_rules

@@ -99,6 +99,11 @@ def test_online_training_does_not_depend_on_batches_or_crashes(spark, named_game
     assert list(means) == pytest.approx([item.mean for item in Scaler.fit(named_games).moments.values()])
 
 
-def test_online_training_refuses_a_dataset_that_arrives_in_pieces(spark, named_games, tmp_path):
-    with pytest.raises(StreamingQueryException, match="already learned"):
-        replay(named_games, OnlineTraining(spark, tmp_path), waves=2)
+def test_online_training_never_learns_a_redelivered_dataset_again(spark, named_games, tmp_path, caplog):
+    job = OnlineTraining(spark, tmp_path)
+    job.write_batch(named_games, 0)
+    learned = OutcomeModel.load(spark, job.model_folder).network.tensors["out_bias"]
+    job.write_batch(named_games, 1)
+    assert list(OutcomeModel.load(spark, job.model_folder).network.tensors["out_bias"]) == list(learned)
+    assert job.report().count() == 4
+    assert "not learned again: 1, 2, 3, 4" in caplog.text
