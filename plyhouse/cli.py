@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -129,6 +130,17 @@ class Commands:
         """Predict the outcome of every request in a Parquet table."""
         return scoring.answer_requests(self.spark.read.parquet(self.options.requests), self._model)
 
+    def job(self) -> DataFrame:
+        """Run one of the jobs of plyhouse.plans on an archive of Parquet tables."""
+        return self.options.job(self.spark, self.options.archive or self.options.home)
+
+
+def _find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"plyhouse.plans.{name.replace('.', ':')}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"plyhouse.plans has no job {name}") from error
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands, whose help texts are the docstrings of ``Commands``."""
@@ -184,6 +196,10 @@ def build_parser() -> argparse.ArgumentParser:
     predict.add_argument("eco", help="an opening code such as C60")
     predict.add_argument("time_control", help="base seconds and increment, such as 300+3")
     command(Commands.score).add_argument("requests", help="with request_id, white_elo, black_elo, eco, time_control")
+
+    job = command(Commands.job)
+    job.add_argument("job", type=_find_job, help="module and function, such as moves.opening_tree")
+    job.add_argument("--archive", help="the folder of tables; by default the home folder")
     return parser
 
 

@@ -70,7 +70,7 @@ _FILLER = """a all an are as at by did do does each elo end for game games has h
 
 
 def phrase_translator(question: str) -> str:
-    """SQL for a question such as "the most successful openings for 1800-2000 Elo players in blitz"."""
+    """SQL for a question such as "top 5 best openings for Black in rapid since 2023"."""
     rest = question
 
     def take(pattern: str) -> re.Match | None:

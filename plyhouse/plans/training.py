@@ -33,10 +33,14 @@ def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
     return scaler.save(spark, scratch_folder(spark, "scaler")).drop("variance")
 
 
-def scaler_transform(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean games with their numeric inputs standardised."""
+def scaler_transform(spark: SparkSession, folder: str, scaler_folder: str | None = None) -> DataFrame:
+    """The clean games standardised with a stored scaler; by default one is first fitted to these games."""
     games = read_table(spark, folder, "games")
-    scaled = games.where(STANDARD_INPUTS.is_clean()).select("id", *Scaler.fit(games).scaled().values(), "eco", "result")
+    if scaler_folder is None:
+        scaler_folder = scratch_folder(spark, "scaler")
+        Scaler.fit(games).save(spark, scaler_folder)
+    scaler = Scaler.load(spark, scaler_folder)
+    scaled = games.where(STANDARD_INPUTS.is_clean()).select("id", *scaler.scaled().values(), "eco", "result")
     return scaled.toDF("id", "white_z", "black_z", "time_z", "eco", "result")
 
 

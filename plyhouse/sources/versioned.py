@@ -75,8 +75,10 @@ class VersionedTable:
 
     def adopt(self, scan: DataFrame) -> None:
         """Add the files behind a plain Parquet scan where they lie: a writable copy at no cost."""
-        base = self._current()
-        self._publish(base, base.files + self._entries(scan.inputFiles()))
+        base, files = self._current(), self._entries(scan.inputFiles())
+        if any(f"/{column}=" in file for column in scan.columns for file in files):
+            raise ValueError("Files cannot be adopted if a column is only in their folder names; append the rows.")
+        self._publish(base, base.files + files)
 
     def append(self, rows: Rows, notes: dict | None = None, file_per: str | None = None) -> DataFrame:
         """Add rows and return them as stored. No file mixes values of the column ``file_per``."""
@@ -95,18 +97,26 @@ class VersionedTable:
         self._publish(self._current(), [], notes)
 
     def delete(self, condition: Column) -> None:
-        """Remove the rows for which ``condition`` is true."""
-        self._rewrite(lambda rows: rows.where(condition), lambda rows: rows.where(~condition | condition.isNull()))
+        """Remove the rows for which ``condition`` is true, rewriting only the files that hold one."""
+        base = self._current()
+        touched, kept = self._split_files(base, lambda rows: rows.where(condition))
+        self._publish(base, kept + self._write(touched.where(~condition | condition.isNull())))
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], notes: dict | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        notes: dict | None = None,
+        file_per: str | None = None,
     ) -> None:
-        """Merge in ``rows``; ``combine`` reduces stored and new rows to one per value of the non-null ``keys``."""
-        self._rewrite(
-            lambda stored: stored.join(rows.select(*keys).distinct(), list(keys), "left_semi"),
-            lambda stored: combine(stored.unionByName(rows)),
-            notes,
-        )
+        """Merge in ``rows``, rewriting only the files that hold one of their non-null ``keys``.
+
+        ``combine`` reduces stored and new rows to one per key.
+        """
+        base, new_keys = self._current(), rows.select(*keys).distinct()
+        touched, kept = self._split_files(base, lambda stored: stored.join(new_keys, list(keys), "left_semi"))
+        self._publish(base, kept + self._write(combine(touched.unionByName(rows)), file_per), notes)
 
     def obsolete_files(self) -> list[str]:
         """Data files under the root that the current version does not use."""
@@ -114,17 +124,13 @@ class VersionedTable:
             return []
         return [self._path(entry) for entry in sorted(set(self._files_under("data")) - set(self._current().files))]
 
-    def _rewrite(
-        self, find: Callable[[DataFrame], DataFrame], edit: Callable[[DataFrame], DataFrame], notes: dict | None = None
-    ) -> None:
-        """Pass only the files that hold found rows through ``edit``; all other files stay as they are."""
-        base = self._current()
+    def _split_files(self, base: _Version, find: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
+        """All rows of the files in which ``find`` finds any, and the list of the other files."""
         touched = []
         if base.files:
             found = find(self._scan(base.files).selectExpr("*", "_metadata.file_path AS _file"))
             touched = self._entries(row[0] for row in found.select("_file").distinct().collect())
-        kept = sorted(set(base.files) - set(touched))
-        self._publish(base, kept + self._write(edit(self._scan(touched))), notes)
+        return self._scan(touched), sorted(set(base.files) - set(touched))
 
     def _write(self, rows: Rows, file_per: str | None = None) -> list[str]:
         folder = f"data/{uuid.uuid4().hex}"

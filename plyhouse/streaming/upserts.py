@@ -30,9 +30,13 @@ class CurrentGames(StreamingJob):
         self.unidentified = self.table("unidentified", SCHEMAS["game_tags"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Insert new games and replace corrected ones. An older delivery only adds to the count."""
+        """Insert new games and replace corrected ones. An older delivery only adds to the count.
+
+        No file mixes datasets, so months that get no more corrections are never written again.
+        """
         if lacks(self.games, batch_id):
-            self.games.upsert(encode_deliveries(batch, self.features), ["site"], current_games, stamp(batch_id))
+            deliveries = encode_deliveries(batch, self.features)
+            self.games.upsert(deliveries, ["site"], current_games, stamp(batch_id), file_per="dataset")
         if lacks(self.unidentified, batch_id):
             self.unidentified.append(batch.where(~has_site()), stamp(batch_id))
 

@@ -56,3 +56,9 @@ def test_training_and_predicting(run):
     assert "Blitz" in run("evaluate")
     assert "|NULL |0." in run("predict", "1800", "1600", "C60", "300+3")
     assert "bad_eco" in run("predict", "1800", "1600", "Z60", "300+3")
+
+
+def test_jobs_on_an_archive(run, small):
+    assert "avg_white_elo" in run("job", "reports.ratings", "--archive", small)
+    with pytest.raises(SystemExit):
+        run("job", "reports.nothing")

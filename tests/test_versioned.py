@@ -1,13 +1,15 @@
 """All-or-nothing writes on Parquet, and the scratch space that jobs use."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from plyhouse.errors import ConcurrentWriteError, PlyhouseError
-from plyhouse.runtime import literal_table, materialize, shared_folder
+from plyhouse.runtime import literal_table, materialize, shared_folder, temporary_table
 from plyhouse.sources.versioned import VersionedTable
 from tests.support import assert_same_rows
 
@@ -59,6 +61,11 @@ def test_delete_keeps_rows_whose_condition_is_null_and_leaves_adopted_files_alon
     assert (original.count(), table.obsolete_files()) == (3, [])
 
 
+def test_partitioned_files_are_not_adopted(spark, table):
+    with pytest.raises(ValueError, match="folder names"):
+        table.adopt(materialize(rows(spark, (1, 10)), "key"))
+
+
 def test_a_table_can_be_copied_elsewhere(spark, table, root, tmp_path):
     table.append(rows(spark, (1, 10)))
     copy = VersionedTable(spark, shutil.copytree(root, tmp_path / "copy"), SCHEMA).read()
@@ -80,6 +87,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in materialize(rows(spark, (1, 1))).inputFiles()[0]
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(rows(spark, (1, 1))) as table:
+        file = Path(urlparse(table.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(PlyhouseError, match="spark.checkpoint.dir"):
