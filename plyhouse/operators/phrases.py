@@ -7,12 +7,12 @@ that no phrase accounts for is an error, so that a condition is never silently i
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from plyhouse.errors import QuestionError
 from plyhouse.functions.codecs import BLACK_WINS, SLOWEST_SPEED, SPEED_LIMITS, UNKNOWN_SPEED, WHITE_WINS
+from plyhouse.functions.measures import Z_95
 
-# Below this many games, a rate says too little to be ranked.
-FEWEST_GAMES_FOR_A_RATE = 10
 DEFAULT_TOP = 10
 
 _SPEED_NAMES = {name.lower(): name for name in (*SPEED_LIMITS, SLOWEST_SPEED)}
@@ -69,6 +69,55 @@ _FILLER = """a all an are as at by did do does each elo end for game games has h
     often per played players rated rating ratings show the there was were what which with""".split()
 
 
+@dataclass(frozen=True)
+class _Request:
+    """What a question asks for. ``breakdown`` is a column's name and SQL; ``direction`` is set for a ranking."""
+
+    measure: str
+    conditions: list[str]
+    breakdown: tuple[str, str] | None
+    direction: str | None
+    top: int
+    fewest_games: int | None
+    winner: int
+
+    def to_sql(self) -> str:
+        """The query that answers the request."""
+        columns, conditions = ["count(*) AS games", *self._figures()], list(self.conditions)
+        if self.breakdown:
+            label, expression = self.breakdown
+            columns.insert(0, label if expression == label else f"{expression} AS {label}")
+            conditions.append(f"{expression} IS NOT NULL")
+        needs_datasets = any(_MONTH in condition or condition.startswith("name ") for condition in conditions)
+        clauses = [
+            f"SELECT {', '.join(columns)}",
+            "FROM games JOIN datasets ON dataset_id = datasets.id" if needs_datasets else "FROM games",
+            conditions and f"WHERE {' AND '.join(conditions)}",
+            self.breakdown and "GROUP BY 1",
+            self.fewest_games and f"HAVING count(*) >= {self.fewest_games}",
+            self.breakdown and f"ORDER BY {self._ranking() if self.direction else 1}",
+        ]
+        return "\n".join(filter(None, clauses))
+
+    def _figures(self) -> list[str]:
+        won = f"result <=> {self.winner}"
+        return {
+            "games": [],
+            "win_rate": [f"count_if({won}) AS wins", f"avg(int({won})) AS win_rate"],
+            "draw_rate": ["count_if(result = 1) AS draws", "avg(int(result <=> 1)) AS draw_rate"],
+            "mean_rating": ["avg((int(white_elo) + black_elo) / 2) AS mean_rating"],
+        }[self.measure]
+
+    def _ranking(self) -> str:
+        """Unless a number of games is asked for, rates rank by their Wilson bound, so one lucky game cannot lead."""
+        key = self.measure
+        if key.endswith("_rate") and not self.fewest_games:
+            margin = f"{Z_95} * sqrt(games * {key} * (1 - {key}) + {Z_95**2 / 4:g})"
+            sign = "-" if self.direction == "DESC" else "+"
+            key = f"(games * {key} + {Z_95**2 / 2:g} {sign} {margin}) / (games + {Z_95**2:g})"
+        return f"{key} {self.direction}, games DESC, 1 LIMIT {self.top}"
+
+
 def phrase_translator(question: str) -> str:
     """SQL for a question such as "top 5 best openings for Black in rapid since 2023"."""
     rest = question
@@ -82,30 +131,19 @@ def phrase_translator(question: str) -> str:
     conditions = [to_sql(*found.groups()) for pattern, to_sql in _CONDITIONS.items() if (found := take(pattern))]
     fewest, top, side = take(r"\bat least (\d+) games\b"), take(r"\b(?:top |the )(\d+)\b"), take(r"\b(white|black)\b")
     measure, direction = next((meaning for pattern, meaning in _MEASURES.items() if take(pattern)), (None, None))
-    label, breakdown = next((meaning for pattern, meaning in _BREAKDOWNS.items() if take(pattern)), (None, None))
+    breakdown = next((meaning for pattern, meaning in _BREAKDOWNS.items() if take(pattern)), None)
+    if side and measure != "win_rate":
+        rest += f" {side[1]}"
     if unknown := [word for word in re.findall(r"\w+", rest) if word.lower() not in _FILLER]:
         raise QuestionError(f"Not understood in {question!r}: {', '.join(unknown)}.")
     if measure is None or ((direction or top) and not breakdown):
         raise QuestionError(f"{question!r} should ask for games, wins, draws or ratings, and say what to rank.")
-
-    winner = BLACK_WINS if side and side[1].lower() == "black" else WHITE_WINS
-    figures = {
-        "games": [],
-        "win_rate": [f"count_if(result = {winner}) AS wins", f"avg(int(result <=> {winner})) AS win_rate"],
-        "draw_rate": ["count_if(result = 1) AS draws", "avg(int(result <=> 1)) AS draw_rate"],
-        "mean_rating": ["avg((int(white_elo) + black_elo) / 2) AS mean_rating"],
-    }
-    columns = ["count(*) AS games", *figures[measure]]
-    clauses = []
-    if breakdown:
-        columns.insert(0, label if breakdown == label else f"{breakdown} AS {label}")
-        conditions.append(f"{breakdown} IS NOT NULL")
-        enough = fewest[1] if fewest else FEWEST_GAMES_FOR_A_RATE if direction and measure != "games" else 1
-        clauses.append(f"GROUP BY 1 HAVING count(*) >= {enough}")
-        ranking = f"ORDER BY {measure} {direction or 'DESC'}, games DESC, 1 LIMIT {top[1] if top else DEFAULT_TOP}"
-        clauses.append(ranking if direction or top else "ORDER BY 1")
-    if conditions:
-        clauses.insert(0, "WHERE " + " AND ".join(conditions))
-    needs_datasets = label == "dataset" or any(_MONTH in condition for condition in conditions)
-    source = "games JOIN datasets ON dataset_id = datasets.id" if needs_datasets else "games"
-    return "\n".join([f"SELECT {', '.join(columns)}", f"FROM {source}", *clauses])
+    return _Request(
+        measure,
+        conditions,
+        breakdown,
+        direction=direction or (top and "DESC"),
+        top=int(top[1]) if top else DEFAULT_TOP,
+        fewest_games=fewest and int(fewest[1]),
+        winner=BLACK_WINS if side and side[1].lower() == "black" else WHITE_WINS,
+    ).to_sql()

@@ -103,10 +103,12 @@ class GameStore:
     def append_games(self, games: DataFrame) -> dict[int, int]:
         """Store games, all or none, and return how many were written per dataset id.
 
-        Each file holds one dataset, so a filter on ``dataset_id`` skips the other files by their
-        statistics and deleting a dataset rewrites no games.
+        Each file holds one dataset, so a filter on ``dataset_id`` skips the other files by their statistics
+        and deleting a dataset rewrites no games. A game shrinks a hundredfold when it is encoded, so the rows
+        are rebalanced into files of a useful size; that also splits a large dataset among many writers.
         """
-        return dict(self._games.append(games, file_per="dataset_id").groupBy("dataset_id").count().collect())
+        stored = self._games.append(games.hint("rebalance", "dataset_id"), file_per="dataset_id")
+        return dict(stored.groupBy("dataset_id").count().collect())
 
     def record_counts(self, counts: dict[str, int | None]) -> None:
         """Set the recorded game count of the named datasets."""

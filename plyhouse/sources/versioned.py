@@ -139,7 +139,7 @@ class VersionedTable:
             self._root.write(f"{folder}.parquet", content.getvalue())
             return [f"{folder}.parquet"]
         rows = rows.to(self.schema)
-        writer = rows.withColumn("part", F.col(file_per)).write.partitionBy("part") if file_per else rows.write
+        writer = rows.withColumn("part", F.xxhash64(file_per)).write.partitionBy("part") if file_per else rows.write
         writer.parquet(self._path(folder))
         return self._files_under(folder)
 

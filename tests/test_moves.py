@@ -8,9 +8,13 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from plyhouse.features import RESULT
+from plyhouse.functions.moves import evaluation, notation
 from plyhouse.operators import boards, moves
 from plyhouse.operators.move_rules import play
+from plyhouse.operators.parsing import parse_games, with_plies
 from plyhouse.plans import moves as jobs
 from plyhouse.runtime import literal_table
 from tests import brute_force, chess_rules
@@ -125,6 +129,23 @@ def test_frequent_lines_stand_out_from_many_rare_ones(spark):
     assert_frequent(moves.frequent_lines(texts).collect(), Counter(lines))
 
 
+def test_scrambled_texts_are_read_like_the_plain_scanner_reads_them(spark):
+    # Made-up texts, stirred together from the pieces that PGN is made of.
+    pieces = [*"(){}[]\"\n\r\t   .!?+#x*", "e4", "Nbd7", "O-O", "-O", "=Q", "12.", "1-0"]
+    pieces += ["[%eval 1]", '\n[Result "', '"]\n']
+    chance = random.Random(6)
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(20_000)]
+    games = parse_games(literal_table(spark, enumerate(texts), "id int, pgn string"), [RESULT], keep=["id", "pgn"])
+    found = with_plies(games, notes=True).select(
+        "id", "result", F.transform("plies", notation), F.transform("plies", lambda ply: evaluation(ply) != "")
+    )
+    expected = []
+    for number, text in enumerate(texts):
+        scored = [score(note) != (None, None) for _, note in brute_force.noted_plies(text)]
+        expected.append((number, brute_force.stored_values(text)[0], brute_force.plies(text), scored))
+    assert_same_rows(found, expected)
+
+
 def test_very_long_texts_are_read_to_their_end(spark):
     header = {f"Tag{number}": number for number in range(20_000)}
     text = game_text(
