@@ -45,6 +45,11 @@ class Settings:
     balanced: bool = False
     quiet_start: bool = False
 
+    @property
+    def hidden_text(self) -> str:
+        """The hidden widths as the log writes them: ``[256, 128, 64]``."""
+        return str(list(self.hidden))
+
 
 class Epoch(NamedTuple):
     """Training figures accumulate while the weights change; validation figures are taken afterwards."""

@@ -1,7 +1,7 @@
 """Pools of players: the connected components of the graph of who has played whom.
 
 Ratings are only comparable within a pool. Pools are found by randomised contraction (Bögeholz, Brand
-and Todor, ICDE 2020): every node merges into the neighbour with the lowest hash, which shrinks the
+and Todor, ICDE 2020): every node takes the lowest hash among itself and its neighbours. That shrinks the
 graph by a constant factor per step, so even a long chain of players takes logarithmically many steps.
 Once the contracted graph has no more edges than one task may take, a union-find saves the last steps.
 """

@@ -110,7 +110,7 @@ def hyperparameter_search(spark: SparkSession, folder: str, grid: Sequence[Setti
     data = TrainingData.prepare(read_table(spark, folder, "games"))
     runs = workflows.search(data, grid, scratch_folder(spark, "model"), new_run_log(spark))
     rows = (
-        (str(list(run.settings.hidden)), str(run.settings.learning_rate), run.model.network.parameters)
+        (run.settings.hidden_text, str(run.settings.learning_rate), run.model.network.parameters)
         + (data.n_train, data.n_val, run.history[-1].val_loss, run.history[-1].val_acc, run is runs[0])
         for run in runs
     )

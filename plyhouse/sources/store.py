@@ -52,7 +52,7 @@ class GameStore:
 
     def adopt(self, datasets: DataFrame, games: DataFrame) -> None:
         """Start from exported Parquet tables. Their files are neither copied nor ever changed."""
-        self._datasets.adopt(datasets)
+        self._datasets.adopt(datasets, {"next_id": None})
         self._games.adopt(games)
 
     def games(self) -> DataFrame:

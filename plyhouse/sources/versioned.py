@@ -73,12 +73,12 @@ class VersionedTable:
         """The current rows. A column that older files lack reads as null."""
         return self._scan(self._current().files)
 
-    def adopt(self, scan: DataFrame) -> None:
+    def adopt(self, scan: DataFrame, notes: dict | None = None) -> None:
         """Add the files behind a plain Parquet scan where they lie: a writable copy at no cost."""
         base, files = self._current(), self._entries(scan.inputFiles())
         if any(f"/{column}=" in file for column in scan.columns for file in files):
             raise ValueError("Files cannot be adopted if a column is only in their folder names; append the rows.")
-        self._publish(base, base.files + files)
+        self._publish(base, base.files + files, notes)
 
     def append(self, rows: Rows, notes: dict | None = None, file_per: str | None = None) -> DataFrame:
         """Add rows and return them as stored. No file mixes values of the column ``file_per``."""

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from plyhouse.sources.filesystem import Folder
 from plyhouse.sources.versioned import VersionedTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -15,8 +16,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 class StreamingJob(ABC):
     """A stream whose checkpoint and result tables lie together under ``root``.
 
-    After a failure Spark delivers the last micro-batch again. Every table therefore publishes a batch's
-    id together with its rows (``stamp``) and is skipped if it already has that batch (``lacks``).
+    After a failure Spark delivers the last micro-batch again. A table that this would harm publishes a
+    batch's id together with its rows (``stamp``) and is skipped if it already has that batch (``lacks``).
     """
 
     # Jobs whose state is a small summary fix its partitions; it would otherwise get one per shuffle task.
@@ -24,7 +25,7 @@ class StreamingJob(ABC):
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root)
+        self.root = Folder(spark, root).path
 
     def summarise(self, stream: DataFrame) -> DataFrame | None:
         """A running aggregate that ``write_batch`` gets in full, or None to get the arriving rows themselves."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ log = logging.getLogger(__name__)
 _REPORT_SCHEMA = "dataset string, games bigint, games_before bigint, log_loss double, accuracy double"
 
 
+class Lesson(NamedTuple):
+    """A dataset that has been learned, and how the model did on it just before; None for the first."""
+
+    dataset: str
+    games: int
+    games_before: int
+    log_loss: float | None = None
+    accuracy: float | None = None
+
+
 class OnlineTraining(StreamingJob):
     """Learns from a stream of stored games that carry their ``dataset`` name. A dataset must arrive whole.
 
@@ -46,41 +57,44 @@ class OnlineTraining(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Make one pass over each new dataset of the batch, in name order, and save the model."""
-        history = list(self._saved.notes.get("history", []))
-        scalers = Scaler.fit_each(batch, "dataset", self.inputs)
-        names = sorted(scalers.keys() - {row[0] for row in history})
-        if repeated := sorted(scalers.keys() - set(names)):
+        arrived = Scaler.fit_each(batch, "dataset", self.inputs)
+        learned = {lesson.dataset for lesson in self.lessons()}
+        if repeated := sorted(arrived.keys() & learned):
             log.warning("These datasets have been learned before and are not learned again: %s", ", ".join(repeated))
-        if names:
-            self._learn(batch.where(F.col("dataset").isin(names)), {name: scalers[name] for name in names}, history)
-
-    def _learn(self, batch: DataFrame, scalers: dict[str, Scaler], history: list[list]) -> None:
-        scaler = Scaler({name: Moments(*item) for name, item in self._saved.notes.get("moments", {}).items()})
-        trainee, names = self._resume(), list(scalers)
-
-        part = F.array_position(F.lit(names), F.col("dataset")).alias("part")
-        placing = [part, ticket(GAME_KEY, self.seed), F.lit(False).alias("held_out")]
-        sizes = {number: scalers[name].games for number, name in enumerate(names, 1)}
-        with laid_out(self.inputs.training_rows(batch, placing), sizes, self.settings.batch_size) as parts:
-            for number, name in enumerate(names, 1):
-                tested = trainee.network if history else None
-                games_before, scaler = scaler.games, Scaler.merged([scaler, scalers[name]])
+        if new := {name: arrived[name] for name in sorted(arrived.keys() - learned)}:
+            self._learn(batch.where(F.col("dataset").isin(*new)), new)
+
+    def lessons(self) -> list[Lesson]:
+        """The datasets learned so far, in order."""
+        return [Lesson(*saved) for saved in self._saved.notes.get("lessons", [])]
+
+    def report(self) -> DataFrame:
+        """``lessons`` as a table."""
+        return literal_table(self.spark, self.lessons(), _REPORT_SCHEMA)
+
+    def _learn(self, games: DataFrame, scalers: dict[str, Scaler]) -> None:
+        """Each dataset is tested with the scaler so far, and joins the scaler before it is learned."""
+        (trainee, scaler), lessons = self._resume(), self.lessons()
+        part = (F.array_position(F.lit(list(scalers)), F.col("dataset")) - 1).alias("part")
+        rows = self.inputs.training_rows(games, [part, ticket(GAME_KEY, self.seed), F.expr("false AS held_out")])
+        sizes = dict(enumerate(own.games for own in scalers.values()))
+        with laid_out(rows, sizes, self.settings.batch_size) as parts:
+            for number, (name, own) in enumerate(scalers.items()):
+                tested = trainee.network if lessons else None
+                games_before, scaler = scaler.games, Scaler.merged([scaler, own])
                 trainee = replace(trainee, template=with_scaler(trainee.template, scaler, self.inputs), tested=tested)
-                ((trainee, _, test),) = run_pass(parts[number], [trainee], (self.seed, len(history)), test_all=True)
-                history.append([name, sizes[number], games_before, *(test.means() if tested else (None, None))])
+                ((trainee, _, test),) = run_pass(parts[number], [trainee], (self.seed, len(lessons)), test_all=True)
+                lessons.append(Lesson(name, own.games, games_before, *(test.means() if tested else ())))
 
-        notes = {"history": history, "moments": scaler.moments}
+        notes = {"lessons": lessons, "moments": scaler.moments}
         model = OutcomeModel(trainee.network, self.inputs)
         model.save(self.spark, self.model_folder, notes, learner_state=trainee.state)
 
-    def _resume(self) -> Trainee:
+    def _resume(self) -> tuple[Trainee, Scaler]:
         settings = self.settings
         network, state = untrained_network(self.inputs, settings.hidden, self.seed), None
         if self._saved.exists():
             tensors = fetch_tensors(self._saved.read())
             network, state = OutcomeModel.from_arrays(tensors, self.inputs).network, tensors["learner_state"]
-        return Trainee(network, state, settings.learning_rate, settings.dropout, settings.batch_size)
-
-    def report(self) -> DataFrame:
-        """Per dataset, how the model did on it just before learning from it; null for the first."""
-        return literal_table(self.spark, self._saved.notes.get("history", []), _REPORT_SCHEMA)
+        scaler = Scaler({name: Moments(*saved) for name, saved in self._saved.notes.get("moments", {}).items()})
+        return Trainee(network, state, settings.learning_rate, settings.dropout, settings.batch_size), scaler

@@ -152,6 +152,15 @@ def test_the_log_keeps_each_runs_model_and_the_folder_the_last(spark, small, tmp
     assert states.collect() == [("current", 2 * len(store.catalog()))]
 
 
+def test_a_failed_run_is_logged_and_saves_no_model(spark, small, tmp_path):
+    run_log = RunLog(spark, tmp_path / "runs")
+    with pytest.raises(ValueError, match="negative"):
+        workflows.train_on_store(open_store(spark, small), tmp_path / "model", run_log, Settings(hidden=(-1,)))
+    assert run_log.runs.read().select("run_status", "model_path").collect() == [("FAILED", None)]
+    with pytest.raises(ModelError):
+        OutcomeModel.load(spark, tmp_path / "model")
+
+
 def test_a_hundred_clean_games_are_just_enough(spark, tmp_path):
     game = dict(dataset_id=1, result=2, white_elo=1500, black_elo=1500, eco=0, time_control=61)
     games = read_table(
