@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyhouse.plans.workspace import saved_model
+from plyhouse.plans.workspace import open_store, saved_model
 from plyhouse.runtime import scratch_folder
 from plyhouse.sources.archive import read_spread, read_table
 from plyhouse.streaming.feeds import DEFAULT_WAVES, replay
@@ -59,8 +59,9 @@ def stream_model_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_outcome_train(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """The network trained dataset by dataset in name order, and tested on each before it learns from it."""
-    arrival = f"ntile({waves}) OVER (ORDER BY name) - 1 AS arrival"
-    datasets = read_table(spark, folder, "datasets").selectExpr("id AS dataset_id", "name AS dataset", arrival)
-    job = OnlineTraining(spark, scratch_folder(spark, "online"))
-    replay(read_table(spark, folder, "games").join(datasets, "dataset_id"), job, waves, F.col("arrival"))
+    store = open_store(spark, folder)
+    ids = [dataset.id for dataset in sorted(store.catalog(), key=lambda dataset: dataset.name)]
+    position = F.array_position(F.lit(ids).cast("array<bigint>"), F.col("dataset_id"))
+    job = OnlineTraining(spark, scratch_folder(spark, "online"), store.datasets)
+    replay(store.games(), job, waves, wave=F.floor(position * waves / (len(ids) + 1)))
     return job.report()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -36,8 +37,9 @@ class Lesson(NamedTuple):
 
 
 class OnlineTraining(StreamingJob):
-    """Learns from a stream of stored games that carry their ``dataset`` name. A dataset must arrive whole.
+    """Learns from a stream of stored games, in which each dataset must arrive whole.
 
+    ``datasets`` gives the current datasets table, as ``GameStore.datasets`` does; other games are ignored.
     The model in ``model_folder`` loads like any other. The optimiser's state, the scaler's moments and
     the datasets learned so far are saved in the same step as its weights, so they cannot fall out of line.
     """
@@ -46,23 +48,25 @@ class OnlineTraining(StreamingJob):
         self,
         spark: SparkSession,
         root: str,
+        datasets: Callable[[], DataFrame],
         settings: Settings = Settings(),
         inputs: Inputs = STANDARD_INPUTS,
         seed: int = DEFAULT_SEED,
     ):
         super().__init__(spark, root)
-        self.settings, self.inputs, self.seed = settings, inputs, seed
+        self.datasets, self.settings, self.inputs, self.seed = datasets, settings, inputs, seed
         self.model_folder = f"{root}/model"
         self._saved = tensor_table(spark, self.model_folder)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Make one pass over each new dataset of the batch, in name order, and save the model."""
-        arrived = Scaler.fit_each(batch, "dataset", self.inputs)
+        games = batch.join(self.datasets().selectExpr("id AS dataset_id", "name AS dataset"), "dataset_id")
+        arrived = Scaler.fit_each(games, "dataset", self.inputs)
         learned = {lesson.dataset for lesson in self.lessons()}
         if repeated := sorted(arrived.keys() & learned):
             log.warning("These datasets have been learned before and are not learned again: %s", ", ".join(repeated))
         if new := {name: arrived[name] for name in sorted(arrived.keys() - learned)}:
-            self._learn(batch.where(F.col("dataset").isin(*new)), new)
+            self._learn(games.where(F.col("dataset").isin(*new)), new)
 
     def lessons(self) -> list[Lesson]:
         """The datasets learned so far, in order."""

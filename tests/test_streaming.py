@@ -85,25 +85,36 @@ def test_the_monitor_scores_clean_games_and_counts_all(spark, archive):
 
 
 @pytest.fixture
-def named_games(spark, awkward):
-    games = read_table(spark, awkward, "games")
-    return games.where("dataset_id <= 4").withColumn("dataset", F.expr("string(dataset_id)"))
+def games(spark, awkward):
+    return read_table(spark, awkward, "games").where("dataset_id <= 4")
 
 
-def test_online_training_does_not_depend_on_batches_or_crashes(spark, named_games, tmp_path):
-    at_once, interrupted = OnlineTraining(spark, tmp_path / "a"), crashing(OnlineTraining)(spark, tmp_path / "b")
-    replay(named_games, at_once, waves=1)
-    replay(named_games, interrupted, waves=4, wave=F.col("dataset_id") - 1)
+@pytest.fixture
+def datasets(spark):
+    return lambda: spark.range(1, 5).selectExpr("id", "string(id) AS name")
+
+
+def test_online_training_does_not_depend_on_batches_or_crashes(spark, games, datasets, tmp_path):
+    at_once = OnlineTraining(spark, tmp_path / "a", datasets)
+    interrupted = crashing(OnlineTraining)(spark, tmp_path / "b", datasets)
+    replay(games, at_once, waves=1)
+    replay(games, interrupted, waves=4, wave=F.col("dataset_id") - 1)
     assert_same_rows(interrupted.report(), at_once.report().collect(), tolerance=1e-6)
     means = OutcomeModel.load(spark, interrupted.model_folder).network.tensors["scaler_mean"]
-    assert list(means) == pytest.approx([item.mean for item in Scaler.fit(named_games).moments.values()])
+    assert list(means) == pytest.approx([item.mean for item in Scaler.fit(games).moments.values()])
 
 
-def test_online_training_never_learns_a_redelivered_dataset_again(spark, named_games, tmp_path, caplog):
-    job = OnlineTraining(spark, tmp_path)
-    job.write_batch(named_games, 0)
+def test_online_training_never_learns_a_redelivered_dataset_again(spark, games, datasets, tmp_path, caplog):
+    job = OnlineTraining(spark, tmp_path, datasets)
+    job.write_batch(games, 0)
     learned = OutcomeModel.load(spark, job.model_folder).network.tensors["out_bias"]
-    job.write_batch(named_games, 1)
+    job.write_batch(games, 1)
     assert list(OutcomeModel.load(spark, job.model_folder).network.tensors["out_bias"]) == list(learned)
     assert job.report().count() == 4
     assert "not learned again: 1, 2, 3, 4" in caplog.text
+
+
+def test_online_training_ignores_games_without_a_dataset(spark, awkward, empty):
+    registered = [game for game in brute_force.clean_games(awkward) if game["dataset_id"] != 40]
+    assert sum(row.games for row in streams.stream_outcome_train(spark, awkward).collect()) == len(registered)
+    assert streams.stream_outcome_train(spark, empty).isEmpty()
