@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plyhouse.functions import codecs
 from plyhouse.ml.model import Model, Predictor, apply_to_inputs, log_probabilities
 from plyhouse.runtime import parallelism
+from plyhouse.sources.archive import GAME_KEY
 
 PROBABILITY_COLUMNS = ("p_black", "p_draw", "p_white")
 
@@ -19,7 +20,7 @@ def _probabilities() -> list[Column]:
     return [F.expr(f"exp(log_p[{result}]) AS {name}") for result, name in enumerate(PROBABILITY_COLUMNS)]
 
 
-def score_games(games: DataFrame, model: Model, keep: Sequence[str] = ("id",)) -> DataFrame:
+def score_games(games: DataFrame, model: Model, keep: Sequence[str] = GAME_KEY) -> DataFrame:
     """The ``keep`` columns and the three probabilities of every clean game."""
     scored = games.where(model.inputs.is_clean()).withColumn("log_p", log_probabilities(model))
     return scored.select(*keep, *_probabilities())

@@ -103,7 +103,10 @@ def fit_strengths(
 
 
 class _BroadcastParameters:
-    """The vectors are arrays. Pairs refer to players by position, so an iteration needs no join or shuffle."""
+    """The vectors are arrays; ``fit_strengths`` has checked that the players are few enough for that.
+
+    Pairs refer to players by position, so an iteration needs no join or shuffle.
+    """
 
     def __init__(self, pairs: DataFrame, players: DataFrame):
         self._players = players.toArrow()

@@ -29,12 +29,12 @@ def opening_recommendation(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_score(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean game scored with the saved network."""
-    return scoring.score_games(read_spread(spark, folder, "games"), saved_model(spark, folder))
+    return scoring.score_games(read_spread(spark, folder, "games"), saved_model(spark, folder), keep=["id"])
 
 
 def outcome_score_onnx(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean game scored with the model that was supplied as an ONNX file."""
-    return scoring.score_games(read_spread(spark, folder, "games"), _supplied_model(spark, folder))
+    return scoring.score_games(read_spread(spark, folder, "games"), _supplied_model(spark, folder), keep=["id"])
 
 
 def outcome_evaluate(spark: SparkSession, folder: str) -> DataFrame:
