@@ -1,72 +1,26 @@
 """Pools of players: the connected components of the graph of who has played whom.
 
-Ratings are only comparable within a pool. Pools are found by randomised contraction (Bögeholz, Brand
-and Todor, ICDE 2020): every node takes the lowest hash among itself and its neighbours. That shrinks the
-graph by a constant factor per step, so even a long chain of players takes logarithmically many steps.
-Once the contracted graph has no more edges than one task may take, a union-find saves the last steps.
+Ratings are only comparable within a pool.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyhouse.operators.skew import HOT_KEY_ROWS, HotKeys
+from plyhouse.operators.components import connected_components
+from plyhouse.operators.skew import HotKeys
 from plyhouse.runtime import materialize, materialize_measured
 
 
-def find_pools(encounters: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def find_pools(encounters: DataFrame) -> DataFrame:
     """Each player's pool, named after its first player, with the pool's numbers of players and games."""
     links, link_count = materialize_measured(encounters.select("player", "opponent", "games"), F.count("*"))
-    components = _components(links.selectExpr("player AS node", "opponent AS neighbour"), link_count, hot_rows)
+    components = connected_components(links.selectExpr("player AS node", "opponent AS neighbour"), link_count)
     played = links.groupBy("player").agg(F.sum("games").alias("games"))
     members = materialize(played.join(components.withColumnRenamed("node", "player"), "player"))
     pools = members.groupBy("component").agg(
         F.expr("min(player) AS pool"), F.expr("count(*) AS pool_players"), F.expr("sum(games) div 2 AS pool_games")
     )
-    large_pools = HotKeys.find(members, "component", link_count, hot_rows)
+    large_pools = HotKeys.find(members, "component", link_count)
     return large_pools.join(members, pools, "component").select("player", "pool", "pool_players", "pool_games")
-
-
-def _components(edges: DataFrame, edge_count: int, hot_rows: int, step: int = 0) -> DataFrame:
-    """``node, component`` for a graph that lists every edge in both directions."""
-
-    def ranked(name: str) -> str:
-        return f"named_struct('rank', xxhash64({step}, {name}), 'node', {name})"
-
-    merges = materialize(
-        edges.groupBy("node")
-        .agg(F.expr(f"min({ranked('neighbour')}) AS lowest"))
-        .selectExpr("node", f"least(lowest, {ranked('node')}).node AS component")
-    )
-    hubs = HotKeys.find(edges, "node", edge_count, hot_rows)
-    from_merged = hubs.join(edges, merges, "node").selectExpr("neighbour AS node", "component AS neighbour")
-    both_merged = hubs.join(from_merged, merges, "node").selectExpr("component AS node", "neighbour")
-    remaining, remaining_count = materialize_measured(both_merged.where("node <> neighbour").distinct(), F.count("*"))
-    if remaining_count > hot_rows:
-        coarser = _components(remaining, remaining_count, hot_rows, step + 1)
-    else:
-        coarser = remaining.where("node < neighbour").coalesce(1).mapInArrow(_union_find, merges.schema)
-    large_merges = HotKeys.find(merges, "component", edge_count, hot_rows)
-    followed = large_merges.join(merges, coarser.toDF("component", "final"), "component", "left")
-    return followed.selectExpr("node", "nvl(final, component) AS component")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label every node with the first of its component, whatever the order of the edges."""
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node], node = parents[parent], parents[parent]
-        return node
-
-    for batch in batches:
-        for ends in zip(*batch.to_pydict().values()):
-            first, second = sorted(map(root, ends))
-            parents[second] = first
-    if parents:
-        yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})

@@ -74,6 +74,18 @@ def materialize_measured(rows: DataFrame, *aggregates: Column, partition_by: Seq
     return table, *(values[name] for name in names)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In this block Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     """Rows of Python values as an Arrow table of a Spark schema."""
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
