@@ -36,27 +36,27 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_non_negative_pu(
-    positives: Examples, unlabelled: Examples, features: int, prior: float, penalty: float = 0.01, steps: int = 400
+    positives: Examples, unlabelled: Examples, features: int, prior: float, penalty: float = 0.003, steps: int = 400
 ) -> np.ndarray:
-    """Weights and bias for the logistic loss, by full-batch Adam.
+    """Weights and bias for the sigmoid loss, by full-batch Adam.
 
-    ``penalty`` is the weights' ridge penalty in units of one positive example, so it fades as examples are added.
+    Features are evidence for the positive class: no weight is negative, and an example without any is at most as
+    likely as the prior. ``penalty`` is a ridge penalty in units of one positive example, so it fades with more.
     """
-    weights = np.r_[np.zeros(features), np.log(prior / (1 - prior))]
+    prior_logit = np.log(prior / (1 - prior))
+    weights = np.r_[np.zeros(features), prior_logit]
     decay = np.r_[np.full(features, penalty * prior / positives.count), 0]
     momentum, variance = np.zeros((2, len(weights)))
     for step in range(1, steps + 1):
-        known, mixed = positives.logits(weights), unlabelled.logits(weights)
-        negative_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, known).mean()
-        gradient = unlabelled.mean_gradient(sigmoid(mixed), len(weights))
-        gradient -= prior * positives.mean_gradient(sigmoid(known), len(weights))
-        if negative_risk < 0:
-            gradient = -gradient
-        else:
-            gradient -= prior * positives.mean_gradient(sigmoid(-known), len(weights))
-        gradient += decay * weights
+        # An example's loss is its score if it is taken for negative, and one minus its score otherwise.
+        known, mixed = sigmoid(positives.logits(weights)), sigmoid(unlabelled.logits(weights))
+        negative_risk = mixed.mean() - prior * known.mean()
+        positive_gradient = -prior * positives.mean_gradient(known * (1 - known), len(weights))
+        negative_gradient = unlabelled.mean_gradient(mixed * (1 - mixed), len(weights)) + positive_gradient
+        gradient = decay * weights + (-negative_gradient if negative_risk < 0 else positive_gradient + negative_gradient)
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (gradient**2 - variance)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-12)
         weights -= 0.2 * (1 - step / steps) * direction
+        weights = np.r_[np.maximum(weights[:-1], 0), min(weights[-1], prior_logit)]
     return weights
