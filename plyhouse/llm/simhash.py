@@ -6,18 +6,16 @@ of the trie that ``hamming_join`` walks.
 
 from __future__ import annotations
 
-from itertools import repeat
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from plyhouse.llm import arrays
 from plyhouse.llm.corpus import KEY, LAST_ID, attach, document_id, map_texts, row_key, text_bytes, unpack
 from plyhouse.llm.hamming_join import hamming_links
 from plyhouse.llm.words import Words
+from plyhouse.llm.xxh64 import xxh64_spans
 from plyhouse.operators.components import connected_components
 from plyhouse.operators.skew import HotKeys
 from plyhouse.runtime import materialize, materialize_measured
@@ -82,7 +80,7 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     data, bounds = arrays.buffers(texts)
     words = Words.of(arrays.binary_array(np.frombuffer(data.tobytes().lower(), np.uint8), bounds))
     spaced, edges = words.spaced()
-    spaced, word_counts = spaced.tobytes(), np.diff(words.offsets)
+    word_counts = np.diff(words.offsets)
     shingle_counts = np.maximum(word_counts - shingle_words + 1, word_counts > 0)
     firsts = arrays.ranges(words.offsets[:-1], shingle_counts)
     owners = np.repeat(np.arange(len(texts)), shingle_counts)
@@ -91,8 +89,7 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     for block in range(0, len(firsts), _SHINGLES_AT_ONCE):
         first, rows = firsts[block : block + _SHINGLES_AT_ONCE], owners[block : block + _SHINGLES_AT_ONCE]
         starts, ends = edges[first], edges[np.minimum(first + shingle_words, words.offsets[rows + 1])] - 1
-        shingles = [spaced[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(shingles))
+        hashes = xxh64_spans(spaced[starts[0] : ends[-1]], starts - starts[0], ends - starts[0], _SEED)
         bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).astype(np.uint16)
         opens = np.flatnonzero(arrays.changes(rows))
         # A block is too short for a 16-bit counter to overflow, so four of them are added as one number.
