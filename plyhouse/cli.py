@@ -67,8 +67,7 @@ class Commands:
 
     def watch(self) -> None:
         """Load dumps as they arrive in the landing folder."""
-        watcher = DumpWatcher(self.store, self.landing, f"{self.options.home}/watch")
-        watcher.start(watcher.arrivals(), self.options.every).awaitTermination()
+        DumpWatcher(self.store, self.landing, f"{self.options.home}/watch").watch(self.options.every)
 
     def delete(self) -> None:
         """Delete a month, the example dataset, or all datasets from the store."""
@@ -88,8 +87,8 @@ class Commands:
         return inventory.audit_counts(**self.store.tables()).orderBy("dataset_id")
 
     def obsolete(self) -> DataFrame:
-        """List the store's files that are no longer used and may be removed while no job runs."""
-        return literal_table(self.spark, zip(self.store.obsolete_files()), "path string")
+        """List the partitions of deleted and replaced datasets, which may be removed while no job runs."""
+        return literal_table(self.spark, zip(self.store.obsolete_folders()), "path string")
 
     def report(self) -> DataFrame:
         """Run a report by name."""
@@ -113,7 +112,7 @@ class Commands:
 
     def runs(self) -> DataFrame:
         """Compare the logged training runs."""
-        return runlog.leaderboard(self.run_log.runs.read(), self.run_log.metrics.read()).orderBy("place")
+        return runlog.leaderboard(self.run_log.runs(), self.run_log.metrics()).orderBy("place")
 
     def evaluate(self) -> DataFrame:
         """Measure the current model on the stored games."""

@@ -30,6 +30,13 @@ def move_text(pgn: Column) -> Column:
     return F.regexp_replace(pgn, _HEADER, "")
 
 
+def without_moves(pgn: Column) -> Column:
+    """A stripped game cut down to all that its tags depend on: the header, and enough of its end to hold a result."""
+    header = F.regexp_extract(pgn, _HEADER, 0)
+    brief = F.concat(header, F.lit(" "), F.right(pgn, F.lit(len(" 1/2-1/2"))))
+    return F.when(F.length(brief) < F.length(pgn), brief).otherwise(pgn)
+
+
 def tag_value(header: Column, tag: str) -> Column:
     """A tag's text in ``header_lines``, from first quote to last. Of repeated tags the last one counts."""
     line = rf'\n\[{re.escape(tag)}[ \t]++"([^\n]*)"\][ \t\r]*+(?![^\n])'

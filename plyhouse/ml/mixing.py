@@ -48,8 +48,7 @@ class Score(NamedTuple):
 class Trainee:
     """A network in training: ``template`` gives its shapes and scaler, and ``state`` is a ``Learner``'s vector.
 
-    ``tested`` is a fixed network, usually the result of the pass before, that is scored along the way so
-    that testing needs no scan of its own.
+    ``tested`` is a fixed network that is scored along the way.
     """
 
     template: Network
@@ -88,8 +87,9 @@ def run_pass(
         sums = sum_over_tasks(stage, visit)
         for index, (trainee, learning, test) in enumerate(progress):
             learned, tested = (Score(*map(float, sums.get(f"{kind} {index}", ()))) for kind in ("learning", "test"))
-            averaged = replace(trainee, state=sums[f"state {index}"] / learned.rows) if learned.rows else trainee
-            progress[index] = Progress(averaged, learning + learned, test + tested)
+            if learned.rows:
+                trainee = replace(trainee, state=(sums[f"state {index}"] / learned.rows).astype(np.float32))
+            progress[index] = Progress(trainee, learning + learned, test + tested)
     return progress
 
 
@@ -107,14 +107,18 @@ def _visit_shards(
                 learner = Learner(trainee.template, trainee.state)
                 score = _learn(learner, trainee, shard.training, np.random.default_rng([*seed, shard.number]))
                 yield f"learning {index}", np.array(score)
-                yield f"state {index}", learner.state * score.rows
+                # In double precision the order in which tasks add up leaves no trace in the weights.
+                yield f"state {index}", learner.state.astype(np.float64) * score.rows
 
 
 def _learn(learner: Learner, trainee: Trainee, examples: Examples, random: np.random.Generator) -> Score:
-    """One pass in shuffled batches. A small remainder joins the last batch, as it would normalise poorly."""
+    """One pass in shuffled batches. A single spare row joins a batch, as it cannot be normalised alone.
+
+    The short batch comes first, so that its noisy statistics have faded when the copies are averaged.
+    """
     class_weights, size, score = np.array(trainee.class_weights, np.float32), trainee.batch_size, Score()
     order = random.permutation(len(examples.labels))
-    for rows in np.split(order, range(size, len(order) - size // 4, size)):
+    for rows in np.split(order, range(size, len(order) - 1, size))[::-1]:
         numeric, codes, labels = (array[rows] for array in examples)
         log_p = learner.backpropagate(numeric, codes, labels, class_weights[labels], trainee.dropout, random)
         learner.update(trainee.learning_rate)

@@ -15,11 +15,10 @@ from plyhouse.errors import ModelError
 from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
 from plyhouse.ml.network import CLASSES, Network, log_softmax
 from plyhouse.sources.archive import SCHEMAS
-from plyhouse.sources.versioned import VersionedTable
+from plyhouse.sources.parts import ReplacedTable
 
-# Every scoring task gets a copy of the model, so its size is checked before it is fetched.
+# Every scoring task gets a copy of the model, so its size is checked before it is saved or fetched.
 LARGEST_MODEL_BYTES = 1 << 30
-_MOST_TENSORS = 128
 
 Predictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -57,13 +56,14 @@ class OutcomeModel:
     def load(cls, spark: SparkSession, folder: str) -> OutcomeModel:
         """The model last saved in ``folder``, from its files alone."""
         table = tensor_table(spark, folder)
-        if not table.exists():
+        if not (edition := table.edition()):
             raise ModelError(f"No model has been saved in {folder}; train one first.")
-        return cls.from_tensors(table.read(), Inputs.from_json(table.notes["inputs"]))
+        return cls.from_tensors(table.read(edition), Inputs.from_json(table.notes(edition)["inputs"]))
 
     def save(self, spark: SparkSession, folder: str, notes: dict | None = None, **extra: np.ndarray) -> None:
         """Replace the model in ``folder``. Scaler, weights and any ``extra`` tensors change in one step."""
         tensors = self.network.tensors | extra
+        _check_size(sum(values.size for values in tensors.values()))
         rows = [(name, list(values.shape), values.ravel()) for name, values in tensors.items()]
         tensor_table(spark, folder).replace(rows, {"inputs": self.inputs.to_json(), **(notes or {})})
 
@@ -114,20 +114,23 @@ def untrained_network(inputs: Inputs, hidden: list[int] | tuple[int, ...], seed:
     return Network.random(len(inputs.numeric), tables, hidden, seed)
 
 
-def tensor_table(spark: SparkSession, folder: str) -> VersionedTable:
+def tensor_table(spark: SparkSession, folder: str) -> ReplacedTable:
     """The table in which a model is saved."""
-    return VersionedTable(spark, folder, SCHEMAS["model_tensors"])
+    return ReplacedTable(spark, folder, SCHEMAS["model_tensors"])
 
 
 def fetch_tensors(table: DataFrame) -> dict[str, np.ndarray]:
     """A table of tensors as arrays. At most ``LARGEST_MODEL_BYTES`` are ever fetched."""
-    values = F.when(F.size("vals") * 4 <= LARGEST_MODEL_BYTES // _MOST_TENSORS, F.col("vals")).alias("vals")
-    rows = table.select("tensor", "dims", values).limit(_MOST_TENSORS + 1).toArrow()
-    if len(rows) > _MOST_TENSORS or rows["vals"].null_count:
-        raise ModelError("The model has more or larger tensors than a task may be sent.")
+    _check_size(table.agg(F.sum(F.greatest(F.size("vals"), F.lit(1)))).first()[0] or 0)
+    rows = table.select("tensor", "dims", "vals").toArrow()
     return {name.as_py(): flat.values.to_numpy().reshape(dims.as_py()) for name, dims, flat in zip(*rows.columns)}
 
 
+def _check_size(values: int) -> None:
+    if 4 * values > LARGEST_MODEL_BYTES:
+        raise ModelError(f"The model exceeds the {LARGEST_MODEL_BYTES} bytes that a task may be sent.")
+
+
 def apply_to_inputs(inputs: Inputs, prepare: Callable[[], Predictor], outputs: int) -> Column:
     """An array of ``outputs`` doubles per row, null where its inputs are unusable.
 

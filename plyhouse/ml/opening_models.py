@@ -6,6 +6,9 @@ after the opening is an input, as later moves would give the result away.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,24 +19,29 @@ from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
 from plyhouse.ml.model import OutcomeModel
 from plyhouse.ml.training import Settings, TrainingData, train
 from plyhouse.operators.boards import OPENING_PLIES, SQUARE_LETTERS, material, squares_after
-from plyhouse.operators.parsing import parse_games, select_once, with_plies
+from plyhouse.operators.parsing import parse_games, with_plies
 from plyhouse.operators.sampling import DEFAULT_SEED, is_sampled
-from plyhouse.runtime import materialize
+from plyhouse.runtime import materialize_measured
 
 # Plies are hashed into this many codes, so the model's size does not depend on the games. 0 pads a short game.
 PLY_CODES = 2048
 
-MOVE_INPUTS = Inputs(
-    {"capture_lead": Numeric(), "check_lead": Numeric()}, {"ply_codes": Embedded(PLY_CODES, 4, OPENING_PLIES)}
-)
-BOARD_INPUTS = Inputs(
-    {"material_lead": Numeric(), "material_left": Numeric()}, {"square_codes": Embedded(len(SQUARE_LETTERS), 2, 64)}
-)
-HYBRID_INPUTS = STANDARD_INPUTS + Inputs({"rating_lead": Numeric()}, {}) + MOVE_INPUTS + BOARD_INPUTS
+# The code of every square in a game that is too short or too illegal to have a board.
+NO_BOARD = len(SQUARE_LETTERS)
 
 OPENING_SETTINGS = Settings((32, 16), learning_rate=0.003, dropout=0.3, batch_size=256, epochs=8, quiet_start=True)
 TEST_SHARE = 0.2
 _FEWEST_GAMES = 20
+_FULL_MATERIAL = 39
+
+
+def model_inputs(depth: int = OPENING_PLIES) -> dict[str, Inputs]:
+    """What each model reads of a game whose opening is its first ``depth`` plies."""
+    tags = STANDARD_INPUTS + Inputs({"rating_lead": Numeric()}, {})
+    moves = Inputs({"capture_lead": Numeric(), "check_lead": Numeric()}, {"ply_codes": Embedded(PLY_CODES, 4, depth)})
+    amounts = {"material_lead": Numeric(), "material_lost": Numeric()}
+    board = Inputs(amounts, {"square_codes": Embedded(NO_BOARD + 1, 2, 64)})
+    return {"tags": tags, "moves": moves, "board": board, "hybrid": tags + moves + board}
 
 
 def _white_lead(sign: str) -> Column:
@@ -42,47 +50,63 @@ def _white_lead(sign: str) -> Column:
     return F.expr(f"aggregate({per_ply}, 0, (total, x) -> total + x)")
 
 
-def _move_columns() -> dict[str, Column]:
+def _move_columns(depth: int) -> dict[str, Column]:
     code = f"1 + pmod(hash(translate(opening_plies[i], '+#', '')), {PLY_CODES - 1})"
-    codes = f"transform(sequence(0, {OPENING_PLIES - 1}), i -> if(i < size(opening_plies), {code}, 0))"
+    codes = f"transform(sequence(0, {depth - 1}), i -> if(i < size(opening_plies), {code}, 0))"
     return {"capture_lead": _white_lead("x"), "check_lead": _white_lead("+"), "ply_codes": F.expr(codes)}
 
 
 def _board_columns() -> dict[str, Column]:
-    white, black = (material(F.col("squares"), white=side) for side in (True, False))
+    white, black = (F.nvl(material(F.col("squares"), white=side), F.lit(_FULL_MATERIAL)) for side in (True, False))
     codes = f"transform(split(squares, '', 64), letter -> instr('{SQUARE_LETTERS}', letter) - 1)"
-    return {"material_lead": white - black, "material_left": white + black, "square_codes": F.expr(codes)}
+    return {
+        "material_lead": white - black,
+        "material_lost": 2 * _FULL_MATERIAL - white - black,
+        "square_codes": F.expr(f"nvl({codes}, array_repeat({NO_BOARD}, 64))"),
+    }
 
 
-def opening_columns(texts: DataFrame, inputs: Inputs) -> DataFrame:
-    """Per game text: ``record_id``, a hash of the text, its result and ratings, and the columns of ``inputs``."""
+def opening_columns(texts: DataFrame, columns: Collection[str], depth: int = OPENING_PLIES) -> DataFrame:
+    """Per game text: ``record_id``, a hash of the text, its result and ratings, and the named model inputs."""
     hashed = texts.withColumn("text_hash", F.xxhash64("pgn"))
     games = with_plies(parse_games(hashed, keep=["record_id", "text_hash", "pgn"])).selectExpr(
-        "* EXCEPT (plies)", f"slice(plies, 1, {OPENING_PLIES}) AS opening_plies"
+        "* EXCEPT (plies)", f"slice(plies, 1, {depth}) AS opening_plies"
     )
-    games = games.withColumns({"rating_lead": rating_gap(), **_move_columns()})
-    if set(inputs.columns) & set(BOARD_INPUTS.columns):
-        games = games.withColumn("squares", squares_after(F.col("opening_plies"))).withColumns(_board_columns())
-    kept = dict.fromkeys(["record_id", "text_hash", "result", "white_elo", "black_elo", *inputs.columns])
-    return select_once(games, *kept)
+    games = games.withColumns({"rating_lead": rating_gap(), **_move_columns(depth)})
+    games = games.withColumn("squares", squares_after(F.col("opening_plies"), depth)).withColumns(_board_columns())
+    return games.select(*dict.fromkeys(["record_id", "text_hash", "result", "white_elo", "black_elo", *columns]))
 
 
 def train_and_test(
-    texts: DataFrame, inputs: Inputs, settings: Settings = OPENING_SETTINGS, seed: int = DEFAULT_SEED
-) -> tuple[OutcomeModel, DataFrame]:
-    """The model of the epoch with the lowest validation loss, and its quality on the train, val and test games.
-
-    Test games are set aside by their text before anything is fitted, so that no copy of one is trained
-    on. ``prior_loss`` is the loss of always forecasting the training games' shares of the results.
+    texts: DataFrame,
+    names: Sequence[str],
+    settings: Settings = OPENING_SETTINGS,
+    depth: int = OPENING_PLIES,
+    seed: int = DEFAULT_SEED,
+) -> tuple[dict[str, OutcomeModel], DataFrame]:
+    """The named ``model_inputs`` trained on the same games, and their quality on the train, val and test games.
+
+    Each model is that of its epoch with the lowest validation loss. Test games are set aside by their text before
+    anything is fitted, so that no copy of one is trained on. ``prior_loss`` is the loss of always forecasting the
+    training games' shares of the results. ``dropped`` counts the texts without a result or a tag that a model reads;
+    no game is left out for its moves.
     """
-    games = materialize(opening_columns(texts, inputs).where(inputs.is_clean()))
-    is_test = is_sampled(TEST_SHARE, ["text_hash"], seed)
-    data = TrainingData.prepare(games.where(~is_test), inputs, ["record_id"], seed, _FEWEST_GAMES)
-    run = train(data, settings)
-    model = run.models[run.best_epoch.epoch - 1]
-
-    prior_loss = F.avg(-F.ln(F.get(F.lit(data.base_rates), F.col("result")))).alias("prior_loss")
-    split = F.when(is_test, "test").when(data.validation.is_drawn, "val").otherwise("train").alias("split")
-    quality = with_predictions(games, model).groupBy(split).agg(*quality_aggregates(), prior_loss)
-    size = [f"{run.best_epoch.epoch} AS epochs", f"{model.network.parameters}L AS parameters"]
-    return model, quality.selectExpr("*", *size)
+    if depth < 2:
+        raise ValueError("An opening has at least two plies.")
+    chosen = {name: model_inputs(depth)[name] for name in names}
+    needed = reduce(Inputs.__add__, chosen.values())
+    table, total = materialize_measured(opening_columns(texts, needed.columns, depth), F.count("*"))
+    games = table.where(needed.is_clean())
+    dropped, is_test = total - games.count(), is_sampled(TEST_SHARE, ["text_hash"], seed)
+
+    models, reports = {}, []
+    for name, inputs in chosen.items():
+        data = TrainingData.prepare(games.where(~is_test), inputs, ["record_id"], seed, _FEWEST_GAMES)
+        run = train(data, settings)
+        models[name] = model = run.models[run.best_epoch.epoch - 1]
+        prior_loss = F.avg(-F.ln(F.get(F.lit(data.base_rates), F.col("result")))).alias("prior_loss")
+        split = F.when(is_test, "test").when(data.validation.is_drawn, "val").otherwise("train").alias("split")
+        quality = with_predictions(games, model).groupBy(split).agg(*quality_aggregates(), prior_loss)
+        size = [f"{run.best_epoch.epoch} AS epochs", f"{model.network.parameters}L AS parameters"]
+        reports.append(quality.selectExpr(f"'{name}' AS model", "*", *size, f"{dropped}L AS dropped"))
+    return models, reduce(DataFrame.union, reports)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plyhouse.errors import ModelError
 from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
-from plyhouse.sources.versioned import VersionedTable
+from plyhouse.sources.parts import ReplacedTable
 
 SCALER_SCHEMA = "feature string, games bigint, mean double, scale double, variance double"
 
@@ -76,15 +76,15 @@ class Scaler:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scaler:
         """The scaler last saved in ``folder``."""
-        table = VersionedTable(spark, folder, SCALER_SCHEMA)
-        if not table.exists():
+        table = ReplacedTable(spark, folder, SCALER_SCHEMA)
+        if not table.edition():
             raise ModelError(f"No scaler has been saved in {folder}.")
         return cls({row.feature: Moments(row.games, row.mean, row.variance) for row in table.read().collect()})
 
     def save(self, spark: SparkSession, folder: str) -> DataFrame:
         """Replace the scaler in ``folder`` and return it as stored."""
         rows = [(name, item.games, item.mean, item.scale, item.variance) for name, item in self.moments.items()]
-        table = VersionedTable(spark, folder, SCALER_SCHEMA)
+        table = ReplacedTable(spark, folder, SCALER_SCHEMA)
         table.replace(rows)
         return table.read()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
@@ -17,7 +17,7 @@ from plyhouse.errors import NotEnoughGamesError
 from plyhouse.functions.codecs import OUTCOMES
 from plyhouse.ml.blocks import laid_out
 from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs, draw_validation
-from plyhouse.ml.mixing import Progress, Trainee, run_pass
+from plyhouse.ml.mixing import Trainee, run_pass
 from plyhouse.ml.model import OutcomeModel, untrained_network
 from plyhouse.ml.network import Network
 from plyhouse.ml.scaler import Scaler
@@ -35,6 +35,8 @@ class Settings:
     """The choices of one training run.
 
     ``balanced`` makes each result weigh the same in the loss. ``quiet_start`` begins from ``Network.quiet``.
+    Up to ``stage_shards`` copies of the network learn side by side and are averaged after up to ``shard_batches``
+    batches each. Fewer batches waste rows on copies that hardly move; with many more the copies drift apart.
     """
 
     hidden: tuple[int, ...] = (256, 128, 64)
@@ -44,6 +46,13 @@ class Settings:
     epochs: int = 20
     balanced: bool = False
     quiet_start: bool = False
+    shard_batches: int = 16
+    stage_shards: int = 1024
+
+    @property
+    def layout(self) -> tuple[int, int]:
+        """The rows per shard and the shards per stage."""
+        return self.shard_batches * self.batch_size, self.stage_shards
 
     @property
     def hidden_text(self) -> str:
@@ -148,34 +157,34 @@ def with_scaler(network: Network, scaler: Scaler, inputs: Inputs) -> Network:
 
 def train(data: TrainingData, settings: Settings = Settings()) -> Run:
     """Train one network from random weights."""
-    return train_together(data, [settings])[0]
+    train_together([run := Run(data, settings)])
+    return run
 
 
-def train_together(data: TrainingData, candidates: Sequence[Settings]) -> list[Run]:
-    """Train a network per setting. They share every job, so the rows are read no more often than for one."""
-    runs = [Run(data, settings) for settings in candidates]
+def train_together(runs: Sequence[Run], after_epoch: Callable[[Run], None] | None = None) -> None:
+    """Carry out new runs on the same data and layout. They share every job, so the rows are read as for one.
+
+    ``after_epoch`` gets each run as soon as it has one more validated epoch.
+    """
+    data, layout = runs[0].data, runs[0].settings.layout
+    if any(run.data is not data or run.settings.layout != layout for run in runs):
+        raise ValueError("Runs that train together need the same data, rows per shard and shards per stage.")
     held_out = data.validation.is_drawn.alias("held_out")
     rows = data.inputs.training_rows(data.clean, [F.expr("0L AS part"), ticket(data.key, data.seed), held_out])
-    with laid_out(rows, {0: data.n_train}, max(settings.batch_size for settings in candidates)) as parts:
-        _run_epochs(runs, parts[0], data)
-    return runs
-
-
-def _run_epochs(runs: Sequence[Run], stages: Sequence[DataFrame], data: TrainingData) -> None:
-    """Each pass learns one epoch and validates the epoch before it, so a last pass only validates."""
-    progress = [Progress(_new_trainee(data, run.settings)) for run in runs]
-    epochs = [run.settings.epochs for run in runs]
-    for done in range(max(epochs) + 1):
-        trainees = [
-            replace(trainee, learns=done < last, tested=trainee.network if 0 < done <= last else None)
-            for (trainee, *_), last in zip(progress, epochs)
-        ]
-        earlier, progress = progress, run_pass(stages, trainees, (data.seed, done))
-        for run, trainee, before, now in zip(runs, trainees, earlier, progress):
-            if trainee.tested:
-                run.history.append(Epoch(done, *before.learning.means(), *now.test.means()))
-                run.models.append(OutcomeModel(trainee.tested, data.inputs))
+    trainees = {run.run_id: _new_trainee(data, run.settings) for run in runs}
+    with laid_out(rows, {0: data.n_train}, *layout) as parts:
+        training, validation = ([stage.where(kind) for stage in parts[0]] for kind in ("NOT held_out", "held_out"))
+        for done in range(max(run.settings.epochs for run in runs)):
+            active = [run for run in runs if done < run.settings.epochs]
+            learned = run_pass(training, [trainees[run.run_id] for run in active], (data.seed, done))
+            examinees = [replace(item, state=None, learns=False, tested=item.network) for item, *_ in learned]
+            for run, learning, exam in zip(active, learned, run_pass(validation, examinees, ())):
+                trainees[run.run_id] = learning.trainee
+                run.history.append(Epoch(done + 1, *learning.learning.means(), *exam.test.means()))
+                run.models.append(OutcomeModel(exam.trainee.tested, data.inputs))
                 log.info("Run %s: %s", run.run_id, run.history[-1])
+                if after_epoch:
+                    after_epoch(run)
 
 
 def _new_trainee(data: TrainingData, settings: Settings) -> Trainee:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyhouse.functions.measures import expected_score
-from plyhouse.operators.skew import HOT_KEY_ROWS, HotKeys
+from plyhouse.operators.skew import HotKeys
 from plyhouse.runtime import literal_table, materialize, materialize_measured
 
 START_RATING = 1500.0
@@ -16,9 +16,7 @@ START_RATING = 1500.0
 _HISTORY_SCHEMA = "player string, dataset string, games bigint, score double, rating double"
 
 
-def replay_periods(
-    encounters: DataFrame, k_factor: float = 20, most_per_period: float = 700, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def replay_periods(encounters: DataFrame, k_factor: float = 20, most_per_period: float = 700) -> DataFrame:
     """Each player's games, score and closing rating in every period in which they played.
 
     ``encounters`` must be counted per ``dataset``; periods follow each other in the order of that name.
@@ -31,7 +29,7 @@ def replay_periods(
         F.sort_array(F.collect_set("dataset")),
         partition_by=["period"],
     )
-    busy = HotKeys.find(table, "player", row_count, hot_rows)
+    busy = HotKeys.find(table, "player", row_count)
     own, other = (F.coalesce(name, F.lit(START_RATING)) for name in ("rating", "opponent_rating"))
     surplus = (F.col("score") - F.col("games") * expected_score(own - other)).alias("surplus")
     gain = F.least(F.lit(k_factor), most_per_period / F.sum("games")) * F.sum("surplus")

@@ -1,7 +1,8 @@
 """Turning common questions about games into SQL by looking up their phrases.
 
-A question names a measure, optionally what to break it down by, and any number of conditions. A word
-that no phrase accounts for is an error, so that a condition is never silently ignored.
+A question names a measure, optionally what to break it down by, and any number of conditions. A word or sign
+that no phrase accounts for is an error, so that a condition is never silently ignored. Numbers are ratings
+only beside "rated", "rating" or "Elo"; a year is that of the monthly dataset.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from plyhouse.errors import QuestionError
 from plyhouse.functions.codecs import BLACK_WINS, SLOWEST_SPEED, SPEED_LIMITS, UNKNOWN_SPEED, WHITE_WINS
 from plyhouse.functions.measures import Z_95
 
-DEFAULT_TOP = 10
-
 _SPEED_NAMES = {name.lower(): name for name in (*SPEED_LIMITS, SLOWEST_SPEED)}
 _SPEED = "CASE {} WHEN time_control IS NULL THEN '{}' ELSE '{}' END".format(
     " ".join(f"WHEN time_control < {limit} THEN '{name}'" for name, limit in SPEED_LIMITS.items()),
@@ -24,24 +23,43 @@ _SPEED = "CASE {} WHEN time_control IS NULL THEN '{}' ELSE '{}' END".format(
 _ECO = "if(eco BETWEEN 0 AND 499, char(65 + eco div 100) || lpad(eco % 100, 2, '0'), NULL)"
 _MONTH = "nullif(regexp_extract(name, '[0-9]{4}-[0-9]{2}$', 0), '')"
 
+_COMPARISONS = {"in": "=", "of": "=", "since": ">=", "before": "<"}
+_COMPARISONS |= {"above": ">", "over": ">", "below": "<", "under": "<"}
+
 
 def _quoted(text: str) -> str:
     return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
+def _both_ratings(test: str) -> str:
+    return f"white_elo {test} AND black_elo {test}"
+
+
+def _marked_as_ratings(numbers: str) -> str:
+    """A pattern for numbers that follow "rated" or "rating", or that "Elo" follows."""
+    ahead = r"(?:(?:players )?(?:rated|ratings?) |(?=(?:[a-z]+ )?\d+(?: ?(?:[-–]|to|and) ?\d+)? elo\b))"
+    return rf"\b{ahead}{numbers}\b(?: elo\b)?(?: players\b)?"
+
+
 # Phrases, each with the SQL that it stands for. Earlier ones are looked for first.
 _CONDITIONS = {
     r'"([^"]+)"': lambda name: f"contains(opening, {_quoted(name)})",
-    r"\b(in|since|before) (\d{4}-\d\d|\d{4})\b(?! ?(?:[-–]|to\b|elo\b))": lambda word, period: (
-        f"left({_MONTH}, {len(period)}) { {'in': '=', 'since': '>=', 'before': '<'}[word.lower()] } '{period}'"
+    _marked_as_ratings(r"(?:between |from )?(\d{1,4}) ?(?:[-–]|to|and) ?(\d{1,4})"): lambda low, high: (
+        _both_ratings(f"BETWEEN {low} AND {high}")
     ),
-    r"\b(?:between )?(\d{3,4}) ?(?:[-–]|to|and) ?(\d{3,4})\b": lambda low, high: (
-        f"white_elo BETWEEN {low} AND {high} AND black_elo BETWEEN {low} AND {high}"
+    _marked_as_ratings(r"(above|over|below|under) (\d{1,4})"): lambda word, limit: (
+        _both_ratings(f"{_COMPARISONS[word.lower()]} {limit}")
+    ),
+    r"\b(?:between|from) ((?:19|20)\d\d) (?:and|to) ((?:19|20)\d\d)\b": lambda first, last: (
+        f"left({_MONTH}, 4) BETWEEN '{first}' AND '{last}'"
+    ),
+    r"\b(in|of|since|before) (\d{4}-\d\d|\d{4})\b": lambda word, period: (
+        f"left({_MONTH}, {len(period)}) {_COMPARISONS[word.lower()]} '{period}'"
     ),
-    r"\b(?:above|over) (\d{3,4})\b(?! games)": lambda low: f"white_elo > {low} AND black_elo > {low}",
-    r"\b(?:below|under) (\d{3,4})\b(?! games)": lambda high: f"white_elo < {high} AND black_elo < {high}",
     rf"\b({'|'.join(_SPEED_NAMES)})\b": lambda name: f"{_SPEED} = '{_SPEED_NAMES[name.lower()]}'",
-    r"\b(?:eco )?([A-E])(\d\d)\b": lambda letter, number: f"eco = {'ABCDE'.index(letter.upper()) * 100 + int(number)}",
+    r"\b(?:(?:opening |eco )?code |eco )?([A-E])(\d\d)\b": lambda letter, number: (
+        f"eco = {'ABCDE'.index(letter.upper()) * 100 + int(number)}"
+    ),
 }
 _BREAKDOWNS = {
     r"\b(?:opening |eco )?codes?\b|\beco\b": ("code", _ECO),
@@ -49,8 +67,9 @@ _BREAKDOWNS = {
     r"\bopenings?\b": ("opening", "opening"),
     r"\bspeeds?\b|\btime controls?\b": ("speed", _SPEED),
     r"\bmonths?\b": ("month", _MONTH),
-    r"\bdatasets?\b": ("dataset", "name"),
+    r"\bdatasets?\b": ("dataset", "datasets.name"),
 }
+_COUNTING = r"\b(?:how many|number of|count the) "
 # The column that answers the question, and the direction to rank by if it asks for a ranking.
 _MEASURES = {
     r"\b(?:most successful|best|highest win rate)\b": ("win_rate", "DESC"),
@@ -61,25 +80,26 @@ _MEASURES = {
     r"\b(?:average|mean) (?:rating|elo)\b": ("mean_rating", None),
     r"\b(?:draw rates?|drawn|draws?)\b": ("draw_rate", None),
     r"\b(?:win rates?|wins?|won)\b": ("win_rate", None),
-    r"\b(?:how many|number of)\b": ("games", None),
+    rf"{_COUNTING}games\b": ("games", None),
 }
 
 # Words that add nothing to the meaning of such a question.
-_FILLER = """a all an are as at by did do does each elo end for game games has have how in is list many me number of
-    often per played players rated rating ratings show the there was were what which with""".split()
+_FILLER = """a all among an are as at by did do does each end ended for game games has have how in is list many me
+    number of often per played share show the there was were what which with""".split()
 
 
 @dataclass(frozen=True)
 class _Request:
-    """What a question asks for. ``breakdown`` is a column's name and SQL; ``direction`` is set for a ranking."""
+    """What a question asks for. ``breakdown`` and ``counted`` are a name and SQL; ``direction`` makes a ranking."""
 
     measure: str
     conditions: list[str]
+    counted: tuple[str, str] | None
     breakdown: tuple[str, str] | None
     direction: str | None
-    top: int
+    top: int | None
     fewest_games: int | None
-    winner: int
+    side: str | None
 
     def to_sql(self) -> str:
         """The query that answers the request."""
@@ -88,7 +108,7 @@ class _Request:
             label, expression = self.breakdown
             columns.insert(0, label if expression == label else f"{expression} AS {label}")
             conditions.append(f"{expression} IS NOT NULL")
-        needs_datasets = any(_MONTH in condition or condition.startswith("name ") for condition in conditions)
+        needs_datasets = any(_MONTH in part or "datasets.name" in part for part in (*columns, *conditions))
         clauses = [
             f"SELECT {', '.join(columns)}",
             "FROM games JOIN datasets ON dataset_id = datasets.id" if needs_datasets else "FROM games",
@@ -96,16 +116,20 @@ class _Request:
             self.breakdown and "GROUP BY 1",
             self.fewest_games and f"HAVING count(*) >= {self.fewest_games}",
             self.breakdown and f"ORDER BY {self._ranking() if self.direction else 1}",
+            self.top is not None and f"LIMIT {self.top}",
         ]
         return "\n".join(filter(None, clauses))
 
     def _figures(self) -> list[str]:
-        won = f"result <=> {self.winner}"
+        if self.counted:
+            return [f"count(DISTINCT {self.counted[1]}) AS {self.measure}"]
+        won = f"result <=> {BLACK_WINS if self.side == 'black' else WHITE_WINS}"
+        rating = f"{self.side}_elo" if self.side else "(int(white_elo) + black_elo) / 2"
         return {
             "games": [],
             "win_rate": [f"count_if({won}) AS wins", f"avg(int({won})) AS win_rate"],
             "draw_rate": ["count_if(result = 1) AS draws", "avg(int(result <=> 1)) AS draw_rate"],
-            "mean_rating": ["avg((int(white_elo) + black_elo) / 2) AS mean_rating"],
+            "mean_rating": [f"avg({rating}) AS mean_rating"],
         }[self.measure]
 
     def _ranking(self) -> str:
@@ -115,35 +139,45 @@ class _Request:
             margin = f"{Z_95} * sqrt(games * {key} * (1 - {key}) + {Z_95**2 / 4:g})"
             sign = "-" if self.direction == "DESC" else "+"
             key = f"(games * {key} + {Z_95**2 / 2:g} {sign} {margin}) / (games + {Z_95**2:g})"
-        return f"{key} {self.direction}, games DESC, 1 LIMIT {self.top}"
+        return f"{key} {self.direction}, games DESC, 1"
 
 
 def phrase_translator(question: str) -> str:
-    """SQL for a question such as "top 5 best openings for Black in rapid since 2023"."""
+    """SQL for a question such as "top 5 best openings for Black in rapid since 2023".
+
+    A ranking is whole unless the question gives its length, and is for White unless it names Black.
+    """
     rest = question
 
     def take(pattern: str) -> re.Match | None:
         nonlocal rest
+        rest = " ".join(rest.split())
         if found := re.search(pattern, rest, re.IGNORECASE | re.ASCII):
             rest = f"{rest[: found.start()]} {rest[found.end() :]}"
         return found
 
+    def first(meanings: dict, before: str = ""):
+        return next((meaning for pattern, meaning in meanings.items() if take(f"{before}(?:{pattern})")), None)
+
     conditions = [to_sql(*found.groups()) for pattern, to_sql in _CONDITIONS.items() if (found := take(pattern))]
-    fewest, top, side = take(r"\bat least (\d+) games\b"), take(r"\b(?:top |the )(\d+)\b"), take(r"\b(white|black)\b")
-    measure, direction = next((meaning for pattern, meaning in _MEASURES.items() if take(pattern)), (None, None))
-    breakdown = next((meaning for pattern, meaning in _BREAKDOWNS.items() if take(pattern)), None)
-    if side and measure != "win_rate":
+    fewest, top = take(r"\bat least (\d+) games\b"), take(r"\b(?:top |the (?=\d+ (?:most|least|best|worst)\b))(\d+)\b")
+    side = take(r"\b(white|black)\b(?:['’]s\b)?")
+    counted = first(_BREAKDOWNS, before=f"{_COUNTING}(?:different |distinct )?")
+    measure, direction = (f"{counted[0]}_count", None) if counted else first(_MEASURES) or (None, None)
+    breakdown = first(_BREAKDOWNS)
+    if side and measure not in ("win_rate", "mean_rating"):
         rest += f" {side[1]}"
-    if unknown := [word for word in re.findall(r"\w+", rest) if word.lower() not in _FILLER]:
-        raise QuestionError(f"Not understood in {question!r}: {', '.join(unknown)}.")
+    if unknown := [word for word in re.findall(r"\w+|[^\s.,?!]", rest) if word.lower() not in _FILLER]:
+        raise QuestionError(f"Not understood in {question!r}: {' '.join(unknown)}")
     if measure is None or ((direction or top) and not breakdown):
         raise QuestionError(f"{question!r} should ask for games, wins, draws or ratings, and say what to rank.")
     return _Request(
         measure,
         conditions,
+        counted,
         breakdown,
         direction=direction or (top and "DESC"),
-        top=int(top[1]) if top else DEFAULT_TOP,
+        top=top and int(top[1]),
         fewest_games=fewest and int(fewest[1]),
-        winner=BLACK_WINS if side and side[1].lower() == "black" else WHITE_WINS,
+        side=side and side[1].lower(),
     ).to_sql()

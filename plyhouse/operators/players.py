@@ -15,7 +15,7 @@ from plyhouse.functions.measures import most_frequent
 from plyhouse.operators.deliveries import DELIVERY_ORDER, has_site, keep_latest, played_at
 from plyhouse.operators.parsing import encoded
 from plyhouse.runtime import materialize
-from plyhouse.sources.versioned import VersionedTable
+from plyhouse.sources.parts import ReplacedTable
 
 ANONYMOUS = "Anonymous"
 
@@ -103,7 +103,7 @@ class PlayerSketches:
     _REGISTER_BITS = 14
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, "dataset string, deliveries bigint, sketch binary")
+        self.table = ReplacedTable(spark, root, "dataset string, deliveries bigint, sketch binary")
 
     def summarise(self, tags: DataFrame) -> None:
         """Store the sketches of the datasets in ``tags``, replacing their earlier ones and keeping all others."""
@@ -112,7 +112,7 @@ class PlayerSketches:
         sketches = names.groupBy("dataset").agg(
             F.expr("count_if(is_white) AS deliveries"), F.hll_sketch_agg(player, self._REGISTER_BITS).alias("sketch")
         )
-        if self.table.exists():
+        if self.table.edition():
             sketches = materialize(sketches)
             sketches = self.table.read().join(sketches, "dataset", "left_anti").unionByName(sketches)
         self.table.replace(sketches)

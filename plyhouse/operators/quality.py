@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from plyhouse.features import STANDARD_FEATURES, Features, stored_columns
 from plyhouse.functions.headers import is_known, tag_column
 from plyhouse.functions.measures import most_frequent
-from plyhouse.operators.parsing import encoded, extract_tags, parse_games, select_once
+from plyhouse.operators.parsing import encoded, extract_tags, parse_games
 from plyhouse.runtime import temporary_table
 from plyhouse.sources.archive import SCHEMAS
-from plyhouse.sources.versioned import VersionedTable
+from plyhouse.sources.parts import ReplacedTable
 
 
 def profile_tags(tags: DataFrame, features: Features = STANDARD_FEATURES) -> DataFrame:
@@ -39,9 +39,9 @@ class ValidatedLoad:
     def __init__(self, spark: SparkSession, root: str, features: Features = STANDARD_FEATURES):
         self.features = tuple(features)
         columns = stored_columns(features)
-        self.accepted = VersionedTable(spark, f"{root}/accepted", f"record_id bigint, dataset string, {columns}")
-        self.quarantine = VersionedTable(spark, f"{root}/quarantine", f"{SCHEMAS['pgn_games']}, faults string")
-        self.counts = VersionedTable(spark, f"{root}/counts", "dataset string, accepted bigint, rejected bigint")
+        self.accepted = ReplacedTable(spark, f"{root}/accepted", f"record_id bigint, dataset string, {columns}")
+        self.quarantine = ReplacedTable(spark, f"{root}/quarantine", f"{SCHEMAS['pgn_games']}, faults string")
+        self.counts = ReplacedTable(spark, f"{root}/counts", "dataset string, accepted bigint, rejected bigint")
 
     def load(self, texts: DataFrame) -> None:
         """Parse the texts once and sort them into the tables, replacing what an earlier load left there."""
@@ -60,13 +60,17 @@ class ValidatedLoad:
         return accepted.union(self.quarantine.read().selectExpr("record_id", "dataset", "false", "faults"))
 
 
-def shared_games(texts: DataFrame) -> DataFrame:
-    """How many games, identified by their Site tag, two datasets share, or one dataset holds more than once.
+def game_sites(texts: DataFrame) -> DataFrame:
+    """``dataset`` and the Site tag, which identifies a game, of each text."""
+    return extract_tags(texts, ["Site"], keep=["dataset"])
+
+
+def shared_games(sites: DataFrame) -> DataFrame:
+    """How many of the games in ``game_sites`` two datasets share, or one dataset holds more than once.
 
     Copies of a game are never paired up. Games are counted by the set of datasets that hold them, and
     only those few distinct sets are expanded into the dataset pairs that are reported.
     """
-    sites = select_once(extract_tags(texts, ["Site"], keep=["dataset"]), "dataset", "site_tag")
     copies = sites.where(is_known(F.col("site_tag"))).groupBy("site_tag", "dataset").count()
     holders = copies.groupBy("site_tag").agg(
         F.expr("sort_array(collect_list(struct(dataset, count > 1 AS repeated))) AS holders")

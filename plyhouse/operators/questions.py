@@ -10,14 +10,17 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plyhouse.errors import QuestionError
 from plyhouse.operators.phrases import phrase_translator
-from plyhouse.operators.sql import run_sql
+from plyhouse.operators.sql import as_text_rows, run_sql
+from plyhouse.runtime import literal_table
 
 Translator = Callable[[str], str]
 
@@ -50,6 +53,32 @@ def ask(tables: Mapping[str, DataFrame], question: str, translate: Translator =
     return Answer(statement, check_statement(tables, statement))
 
 
+def ask_all(
+    tables: Mapping[str, DataFrame], questions: DataFrame, translate: Translator = phrase_translator, most: int = 500
+) -> DataFrame:
+    """Answer a table of ``question_id, question``, of which more than ``most`` are refused as too large a job.
+
+    Each row of an answer has the ``sql``, its ``columns``, its ``row_no`` and its ``cells`` as text. A question that
+    is not understood has one row with the ``refusal``, and one with an empty answer has one without cells.
+    Questions that mean the same are run once.
+    """
+    if len(asked := questions.select("question_id", "question").head(most + 1)) > most:
+        raise QuestionError(f"Ask at most {most} questions at a time.")
+    outcomes, answers = [], {}
+    for question_id, question in asked:
+        try:
+            if (statement := translate(question or "")) not in answers:
+                answers[statement] = check_statement(tables, statement)
+            outcomes.append((question_id, question, None, statement, answers[statement].columns))
+        except QuestionError as error:
+            outcomes.append((question_id, question, str(error), None, None))
+    spark, schema = questions.sparkSession, "question_id bigint, question string, refusal string, sql string"
+    listed = literal_table(spark, outcomes, f"{schema}, columns array<string>")
+    rows = (as_text_rows(answer).withColumn("sql", F.lit(statement)) for statement, answer in answers.items())
+    stacked = reduce(DataFrame.union, rows, literal_table(spark, [], "row_no int, cells array<string>, sql string"))
+    return listed.join(stacked, "sql", "left").select(*listed.columns, "row_no", "cells")
+
+
 def model_translator(tables: Mapping[str, DataFrame], complete: Callable[[str], str], examples: int = 3) -> Translator:
     """A translator that prompts ``complete`` with the tables' schemas, a few of their rows and the question."""
     described = "\n\n".join(

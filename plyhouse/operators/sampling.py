@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -117,11 +118,7 @@ def proportional_quotas(sizes: dict[int, int], places: int) -> dict[int, int]:
 
 def sample_exactly(rows: DataFrame, size: int, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, or all rows if there are no more than that."""
-    return rows.where(_draw_up_to(rows, size, key, seed))
-
-
-def _draw_up_to(rows: DataFrame, size: int, key: Sequence[str], seed: int) -> Column:
-    return draw_exactly(rows, key, lambda sizes: dict.fromkeys(sizes, size), seed=seed).is_drawn
+    return rows.where(draw_exactly(rows, key, lambda sizes: dict.fromkeys(sizes, size), seed=seed).is_drawn)
 
 
 def is_sampled(fraction: float, key: Sequence[str], seed: int = DEFAULT_SEED) -> Column:
@@ -134,11 +131,15 @@ def write_example_dump(landing: LandingFolder, as_of: str, games: int = 1000, se
     newest = newest_dump(landing.files(), as_of, prefix=landing.prefix).first()
     if newest is None:
         raise DumpError(f"{landing.path} holds no monthly dump up to {as_of} to draw games from.")
-    source = landing.verify([landing.dumps()[newest.file_name.removesuffix(DUMP_SUFFIX)]])
-    if source.unreadable:
-        raise DumpError(f"The newest dump, {newest.file_name}, does not decompress.")
-    with temporary_table(source.records().select("record_id")) as ids:
-        is_drawn = _draw_up_to(ids, games, ["record_id"], seed)
-    with temporary_table(source.records().where(is_drawn)) as drawn:
-        export_dump(drawn, landing.path, EXAMPLE_DATASET)
+    with ExitStack() as tables:
+
+        def draw(records: DataFrame) -> DataFrame:
+            # At least one game is drawn, because Spark would not read the dump for none.
+            lowest = records.orderBy(ticket(["record_id"], seed)).limit(max(games, 1))
+            return tables.enter_context(temporary_table(lowest)).limit(games)
+
+        source = landing.scan([newest.file_name.removesuffix(DUMP_SUFFIX)], draw)
+        if source.unreadable:
+            raise DumpError(f"The newest dump, {newest.file_name}, does not decompress.")
+        export_dump(source.rows, landing.path, EXAMPLE_DATASET)
     return newest.file_name

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is split over that many tasks.
@@ -22,11 +22,11 @@ class HotKeys:
     values: tuple = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, row_count: int, hot_rows: int = HOT_KEY_ROWS) -> HotKeys:
+    def find(cls, rows: DataFrame, key: str, row_count: int) -> HotKeys:
         """Count the rows per key, unless there are too few of them for any key to be hot."""
-        if row_count <= hot_rows:
+        if row_count <= HOT_KEY_ROWS:
             return cls()
-        heavy = rows.groupBy(key).count().where(F.col("count") > hot_rows)
+        heavy = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
         return cls(tuple(row[0] for row in heavy.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()))
 
     def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -34,9 +34,20 @@ class HotKeys:
 
         No broadcast is forced: Spark compares the size of ``table`` with its limit and otherwise shuffles.
         """
-        if not self.values:
-            return rows.join(table, key, how)
-        salts = F.when(F.col(key).isin(*self.values), _SALTS).otherwise(1)
-        salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
-        repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [key, "salt"], how).drop("salt")
+        keys = self.join_keys(key)
+        return self.salted(rows, key).join(self.repeated(table, key), keys, how).drop(*keys[1:])
+
+    def join_keys(self, key: str) -> list[str]:
+        """The columns on which ``salted`` rows meet a ``repeated`` table."""
+        return [key, "salt"] if self.values else [key]
+
+    def salted(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows, with those of a hot key spread over its salts."""
+        return rows.withColumn("salt", F.pmod(F.hash(*rows.columns), self._salts(key))) if self.values else rows
+
+    def repeated(self, table: DataFrame, key: str) -> DataFrame:
+        """The table, with a hot key's row once for each of its salts."""
+        return table.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts(key) - 1))) if self.values else table
+
+    def _salts(self, key: str) -> Column:
+        return F.when(F.col(key).isin(*self.values), _SALTS).otherwise(1)

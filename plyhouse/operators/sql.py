@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from importlib import resources
 from pathlib import Path
 from typing import Any
@@ -12,12 +13,23 @@ from pyspark.sql import functions as F
 
 from plyhouse.errors import UnknownReportError
 
+# Rows as text are numbered by one task, so a report to be shown that way may not have more.
+MOST_TEXT_ROWS = 100_000
+
 
 def run_sql(tables: Mapping[str, DataFrame], statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run a statement with ``tables`` as temporary views. ``:name`` markers are bound as values, never as text."""
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return next(iter(tables.values())).sparkSession.sql(statement, args=dict(parameters or {}))
+    """Run a statement over ``tables``. ``:name`` markers are bound as values, never as text.
+
+    The tables are temporary views only while Spark resolves the statement; the session's own views are put back.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    with ExitStack() as views:
+        for name, table in tables.items():
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
+                views.callback(spark.table(name).createOrReplaceTempView, name)
+            table.createOrReplaceTempView(name)
+            views.callback(spark.catalog.dropTempView, name)
+        return spark.sql(statement, args=dict(parameters or {}))
 
 
 class ReportFolder:
@@ -47,7 +59,9 @@ class ReportFolder:
 
 
 def as_text_rows(report: DataFrame) -> DataFrame:
-    """A finished report's few rows as ``row_no`` and text ``cells``, so that unlike reports can be stacked."""
-    cells = F.array(*(report[name].cast("string") for name in report.columns))
-    in_order = report.select(F.monotonically_increasing_id().alias("position"), cells.alias("cells"))
-    return in_order.select(F.row_number().over(Window.orderBy("position")).alias("row_no"), "cells")
+    """A report's rows as ``row_no`` and text ``cells``, to stack unlike reports. Too many are an error."""
+    cells = F.array(*(report[name].cast("string") for name in report.columns)).alias("cells")
+    in_order = report.limit(MOST_TEXT_ROWS + 1).select(F.monotonically_increasing_id().alias("position"), cells)
+    numbered = in_order.withColumn("row_no", F.row_number().over(Window.orderBy("position")))
+    refusal = f"raise_error('A report of over {MOST_TEXT_ROWS} rows cannot be stacked; run it by itself.')"
+    return numbered.selectExpr(f"if(row_no > {MOST_TEXT_ROWS}, {refusal}, row_no) AS row_no", "cells")

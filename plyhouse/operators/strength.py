@@ -1,31 +1,25 @@
 """Playing strength fitted to all results at once: a Bradley-Terry model with a unit Gaussian prior.
 
-The fit is L-BFGS with one Spark job over the pairs of players per iteration. The pairs always stay
-distributed; what grows with the players is the parameter vector. Up to a checked size it is sent to the
-tasks, as MLlib does with coefficients. Beyond that it is a table that is joined to the pairs, which works
-because L-BFGS needs nothing but dot products of its vectors (Chen, Wang and Zhou, NIPS 2014).
+The fit is L-BFGS with one Spark query over the pairs of players per iteration. Its vectors are columns of a
+table of players that is joined to the pairs, which works because L-BFGS needs nothing but their dot products
+(Chen, Wang and Zhou, NIPS 2014). Those are observed while each iterate is written.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from typing import Any, NamedTuple
+from contextlib import ExitStack
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plyhouse.errors import NotConvergedError
 from plyhouse.functions.measures import ELO_SCALE
 from plyhouse.operators.elo import START_RATING
-from plyhouse.operators.skew import HOT_KEY_ROWS, HotKeys
-from plyhouse.operators.sums import NamedArrays, sum_over_tasks
-from plyhouse.runtime import materialize_measured
-
-# The most that the players' names and parameters may weigh to be sent to tasks: about a million players.
-BROADCAST_BYTES = 32 << 20
+from plyhouse.operators.skew import HotKeys
+from plyhouse.runtime import materialize, materialize_measured, temporary_table
 
 _ELO_PER_UNIT = ELO_SCALE / math.log(10)
 
@@ -50,10 +44,11 @@ class _Iterate(NamedTuple):
     Per player, ``vectors`` holds the parameter ``t``, its ``gradient`` and ``curvature``, and the remembered
     ``steps`` with the ``changes`` of gradient that they caused, oldest first. The matrices have a row per
     remembered step and a column for the gradient and each change: ``step_dots`` multiplies those with
-    the steps, ``change_dots`` with the changes divided by the curvature.
+    the steps, ``change_dots`` with the changes divided by the curvature. Closing ``files`` removes the table.
     """
 
-    vectors: Any
+    vectors: DataFrame
+    files: ExitStack
     objective: float
     largest_gradient: float
     step_dots: np.ndarray
@@ -71,98 +66,53 @@ class _Iterate(NamedTuple):
         return _Direction(-length * scale, length * scale * on_changes, -length * on_steps)
 
 
-def fit_strengths(
-    encounters: DataFrame,
-    tolerance: float = 0.001,
-    max_iterations: int = 2000,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    hot_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
+def fit_strengths(encounters: DataFrame, tolerance: float = 0.001, max_iterations: int = 2000) -> DataFrame:
     """``player, games, strength`` on the Elo scale, each within ``tolerance`` points of the exact optimum.
 
     The prior keeps an unbeaten player's strength finite. It also makes the largest gradient a bound on
     every parameter's distance from the optimum, which is the test for stopping.
     """
     both_ways, row_count = materialize_measured(encounters, F.count("*"))
-    pairs = both_ways.where("player < opponent")
-    players = both_ways.groupBy("player").agg(F.expr("sum(games) AS games"))
-    players, size = materialize_measured(players, F.expr("sum(octet_length(player) + 16)"))
-    if size and size <= broadcast_bytes:
-        model = _BroadcastParameters(pairs, players)
-    else:
-        model = _JoinedParameters(pairs, players, HotKeys.find(both_ways, "player", row_count, hot_rows))
-
-    current, length = model.start(), 1.0
-    for _ in range(max_iterations):
-        if current.largest_gradient * _ELO_PER_UNIT <= tolerance:
-            strength = START_RATING + F.col("t") * _ELO_PER_UNIT
-            return model.table(current).select("player", "games", strength.alias("strength"))
-        trial = model.advance(current, current.direction(length))
-        current, length = (trial, 1.0) if trial.objective <= current.objective * (1 + _NOISE) else (current, length / 3)
+    games = both_ways.groupBy("player").agg(F.expr("sum(games) AS games"))
+    players = materialize(games.withColumn("number", F.monotonically_increasing_id()))
+    busy, numbers = HotKeys.find(both_ways, "player", row_count), players.select("player", "number")
+    pairs = busy.join(both_ways.where("player < opponent"), numbers, "player")
+    pairs = busy.join(pairs, numbers.toDF("opponent", "other"), "opponent")
+    pairs = materialize(pairs.selectExpr("number AS player", "other AS opponent", "games", "score"))
+    busy = HotKeys(tuple(row.number for row in numbers.where(F.col("player").isin(*busy.values)).collect()))
+
+    with ExitStack() as cleanup:
+        search = _Search(pairs, busy, cleanup)
+        current, length = search.start(players.selectExpr("number AS player", "games")), 1.0
+        for _ in range(max_iterations):
+            if current.largest_gradient * _ELO_PER_UNIT <= tolerance:
+                fitted = players.join(current.vectors.selectExpr("player AS number", "t"), "number")
+                strength = START_RATING + F.col("t") * _ELO_PER_UNIT
+                return materialize(fitted.select("player", "games", strength.alias("strength")))
+            trial = search.advance(current, current.direction(length))
+            if trial.objective <= current.objective * (1 + _NOISE):
+                current.files.close()
+                current, length = trial, 1.0
+            else:
+                trial.files.close()
+                length /= 3
     raise NotConvergedError(f"The strengths did not converge in {max_iterations} iterations.")
 
 
-class _BroadcastParameters:
-    """The vectors are arrays; ``fit_strengths`` has checked that the players are few enough for that.
+class _Search:
+    """Computes iterates over pairs of numbered players. ``cleanup`` releases whatever it still holds.
 
-    Pairs refer to players by position, so an iteration needs no join or shuffle.
+    The pairs are partitioned by their first player once. A lost executor's share is rebuilt from their table.
     """
 
-    def __init__(self, pairs: DataFrame, players: DataFrame):
-        self._players = players.toArrow()
-        numbered = self._players.select(["player"]).append_column("position", [np.arange(len(self._players))])
-        positions = F.broadcast(pairs.sparkSession.createDataFrame(numbered))
-        both = pairs.join(positions, "player").join(positions.toDF("opponent", "other_position"), "opponent")
-        self._pairs = both.select("position", "other_position", "games", "score").checkpoint()
-
-    def start(self) -> _Iterate:
-        t = np.zeros(len(self._players))
-        nothing = np.zeros((0, len(t)))
-        return self._iterate(t, *self._derivatives(t), nothing, nothing)
+    def __init__(self, pairs: DataFrame, busy: HotKeys, cleanup: ExitStack):
+        self._busy, self._cleanup = busy, cleanup
+        self._pairs = busy.salted(pairs, "player").repartition(*busy.join_keys("player")).persist()
+        cleanup.callback(self._pairs.unpersist)
 
-    def advance(self, start: _Iterate, direction: _Direction) -> _Iterate:
-        t, old_gradient, curvature, steps, changes = start.vectors
-        pull = direction.on_gradient * old_gradient + direction.on_changes @ changes
-        step = pull / curvature + direction.on_steps @ steps
-        objective, gradient, curvature = self._derivatives(t + step)
-        steps, changes = np.vstack([steps, step]), np.vstack([changes, gradient - old_gradient])
-        return self._iterate(t + step, objective, gradient, curvature, steps[-_MEMORY:], changes[-_MEMORY:])
-
-    def table(self, iterate: _Iterate) -> DataFrame:
-        return self._pairs.sparkSession.createDataFrame(self._players.append_column("t", [iterate.vectors[0]]))
-
-    def _iterate(self, t: np.ndarray, objective: float, *vectors: np.ndarray) -> _Iterate:
-        gradient, curvature, steps, changes = vectors
-        columns = np.vstack([gradient, changes]).T
-        largest = np.max(np.abs(gradient) - self._players["games"].to_numpy() * _NOISE)
-        return _Iterate((t, *vectors), objective, largest, steps @ columns, changes / curvature @ columns)
-
-    def _derivatives(self, t: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        def measure(batches: Iterator[pa.RecordBatch]) -> NamedArrays:
-            loss, excess, variance = np.zeros(()), np.zeros_like(t), np.zeros_like(t)
-            for batch in batches:
-                player, opponent, games, score = (column.to_numpy() for column in batch.columns)
-                lead = t[player] - t[opponent]
-                p = 1 / (1 + np.exp(-lead))
-                loss += games @ np.logaddexp(0, lead) - score @ lead
-                for side, sign in ((player, 1), (opponent, -1)):
-                    np.add.at(excess, side, sign * (games * p - score))
-                    np.add.at(variance, side, games * p * (1 - p))
-            return {"loss": loss, "excess": excess, "variance": variance}.items()
-
-        sums = sum_over_tasks(self._pairs, measure)
-        return sums["loss"] + t @ t / 2, sums["excess"] + t, sums["variance"] + 1
-
-
-class _JoinedParameters:
-    """The vectors are columns of a table, and their dot products are observed while each iterate is written."""
-
-    def __init__(self, pairs: DataFrame, players: DataFrame, busy: HotKeys):
-        self._pairs, self._players, self._busy = pairs, players, busy
-
-    def start(self) -> _Iterate:
+    def start(self, players: DataFrame) -> _Iterate:
         nothing = "CAST(array() AS array<double>)"
-        return self._iterate(self._players.selectExpr("*", "0D AS t"), 0, nothing, nothing)
+        return self._iterate(players.selectExpr("*", "0D AS t"), 0, nothing, nothing)
 
     def advance(self, start: _Iterate, direction: _Direction) -> _Iterate:
         def blend(name: str, weights: np.ndarray) -> str:
@@ -190,12 +140,14 @@ class _JoinedParameters:
         rows = [form.format(index) for form in ("steps[{}]", "changes[{}] / curvature") for index in range(kept)]
         dots = (f"sum({row} * {column})" for row in rows for column in columns)
         aggregates = ", ".join(["nvl(sum(cost), 0)", f"nvl(max(abs(gradient) - games * {_NOISE:e}), 0)", *dots])
-        table, (objective, largest, *products) = materialize_measured(vectors, F.expr(f"array({aggregates})"))
-        return _Iterate(table, objective, largest, *np.reshape(products, (2, kept, kept + 1)))
+        measures, files = Observation(), self._cleanup.enter_context(ExitStack())
+        table = files.enter_context(temporary_table(vectors.observe(measures, F.expr(f"array({aggregates}) AS sums"))))
+        objective, largest, *products = measures.get["sums"]
+        return _Iterate(table, files, objective, largest, *np.reshape(products, (2, kept, kept + 1)))
 
     def _derivatives(self, points: DataFrame) -> DataFrame:
         parameters = points.select("player", "t")
-        with_own = self._busy.join(self._pairs, parameters, "player")
+        with_own = self._pairs.join(self._busy.repeated(parameters, "player"), self._busy.join_keys("player"))
         terms = (
             self._busy.join(with_own, parameters.toDF("opponent", "u"), "opponent")
             .selectExpr("*", "t - u AS lead", "1 / (1 + exp(u - t)) AS p")

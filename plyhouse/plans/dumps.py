@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from plyhouse.operators import inventory, quality, sampling
 from plyhouse.plans.workspace import open_landing
-from plyhouse.runtime import literal_table, scratch_folder
+from plyhouse.runtime import literal_table, materialize, scratch_folder
 from plyhouse.sources.archive import read_table
+from plyhouse.sources.dumps import measure_dumps
 from plyhouse.sources.export import export_dumps
 from plyhouse.sources.landing import (
     DUMP_SUFFIX,
@@ -41,27 +42,27 @@ def ingest_guard(spark: SparkSession, folder: str, first: str = "2021-01", last:
 
 def pgn_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One text per game from all readable dumps. Each unreadable one is logged by name and gives no rows."""
-    return open_landing(spark, folder).verify().records().select("dataset", "pgn")
+    return open_landing(spark, folder).scan().rows.select("dataset", "pgn")
 
 
 def dump_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Dumps that hold the same games, which the name check at ingest would let into the store twice."""
-    return quality.shared_games(open_landing(spark, folder).verify().records())
+    scan = open_landing(spark, folder).scan(stage=lambda texts: materialize(quality.game_sites(texts)), moves=False)
+    return quality.shared_games(scan.rows)
 
 
 def example_dataset(spark: SparkSession, folder: str, games: int = 1000, as_of: str = AS_OF_MONTH) -> DataFrame:
     """Write a sample of the newest dump as the example dump, and return the games scanned back from it."""
     landing = open_landing(spark, folder)
     source = sampling.write_example_dump(landing, as_of, games)
-    written = landing.verify([landing.dumps()[EXAMPLE_DATASET]])
-    return written.records().select(F.lit(source).alias("source_file"), "pgn")
+    return landing.scan([EXAMPLE_DATASET]).rows.select(F.lit(source).alias("source_file"), "pgn")
 
 
 def pgn_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the game texts as one compressed dump per dataset, and measure each file by reading it back."""
     exported = LandingFolder(spark, target or scratch_folder(spark, "export"))
     games = export_dumps(read_table(spark, folder, "pgn_games"), exported.path)
-    written = exported.verify(dump for name, dump in exported.dumps().items() if name + DUMP_SUFFIX in games)
-    sizes = written.text_sizes().withColumn("file_name", F.concat("dataset", F.lit(DUMP_SUFFIX)))
+    written = (dump for name, dump in exported.dumps().items() if name + DUMP_SUFFIX in games)
+    sizes = measure_dumps(spark, written).withColumn("file_name", F.concat("dataset", F.lit(DUMP_SUFFIX)))
     counts = literal_table(spark, games.items(), "file_name string, games bigint")
     return counts.join(sizes.drop("dataset"), "file_name")

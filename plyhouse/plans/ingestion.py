@@ -89,8 +89,7 @@ def ingest_incremental(spark: SparkSession, folder: str, waves: int = 2) -> Data
     for wave in range(waves):
         for name in waiting[wave::waves]:
             root.rename(f"waiting/{name}", f"landing/{name}")
-        watcher = DumpWatcher(store, landing, root.path)
-        watcher.catch_up(watcher.arrivals())
+        DumpWatcher(store, landing, root.path).watch()
     totals = inventory.dataset_totals(store.datasets(), store.games(), white_wins=F.expr("count_if(result = 2)"))
     return totals.selectExpr("name AS dataset", "game_count", "stored_games", "white_wins")
 

@@ -5,49 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plyhouse.operators import boards, moves
-from plyhouse.sources.archive import read_spread
+from plyhouse.sources.archive import read_table
 
 
 def move_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each game's length, captures, checks, promotions, castling and mate."""
-    return moves.game_shapes(read_spread(spark, folder, "pgn_games"))
+    return moves.game_shapes(read_table(spark, folder, "pgn_games"))
 
 
 def engine_evals(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ply that carries an engine's score."""
-    return moves.evaluations(read_spread(spark, folder, "pgn_games"))
+    return moves.evaluations(read_table(spark, folder, "pgn_games"))
 
 
 def blunder_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How much players give away per move, and how often they blunder, by speed and rating band."""
-    return moves.blunders(read_spread(spark, folder, "pgn_games"))
+    return moves.blunders(read_table(spark, folder, "pgn_games"))
 
 
 def clock_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Thinking time and time trouble by speed and move number."""
-    return moves.thinking_times(read_spread(spark, folder, "pgn_games"))
+    return moves.thinking_times(read_table(spark, folder, "pgn_games"))
 
 
 def opening_tree(spark: SparkSession, folder: str) -> DataFrame:
     """How often each sequence of first moves was played, and how it scored."""
-    return moves.opening_explorer(read_spread(spark, folder, "pgn_games"))
+    return moves.opening_explorer(read_table(spark, folder, "pgn_games"))
 
 
 def frequent_lines_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The most played sequences of four plies, whatever opening names the games carry."""
-    return moves.frequent_lines(read_spread(spark, folder, "pgn_games"))
+    return moves.frequent_lines(read_table(spark, folder, "pgn_games"))
 
 
 def board_after_opening(spark: SparkSession, folder: str) -> DataFrame:
     """The board and each side's material after ten moves."""
-    return boards.positions_after_opening(read_spread(spark, folder, "pgn_games"))
+    return boards.positions_after_opening(read_table(spark, folder, "pgn_games"))
 
 
 def opening_transpositions(spark: SparkSession, folder: str) -> DataFrame:
     """Positions after two moves that different move orders reach, whose results the opening tree keeps apart."""
-    return boards.transpositions(read_spread(spark, folder, "pgn_games"))
+    return boards.transpositions(read_table(spark, folder, "pgn_games"))
 
 
 def material_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How games end, per speed, given White's lead in material after ten moves."""
-    return boards.results_by_material(read_spread(spark, folder, "pgn_games"))
+    return boards.results_by_material(read_table(spark, folder, "pgn_games"))

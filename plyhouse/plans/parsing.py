@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyhouse.features import STANDARD_FEATURES, TERMINATION, WHITE_RATING_DIFF, stored_columns
+from plyhouse.features import STANDARD_FEATURES, TERMINATION, WHITE_RATING_DIFF
 from plyhouse.operators import parsing, quality, sampling
-from plyhouse.runtime import scratch_folder
-from plyhouse.sources.archive import read_spread, read_table
-from plyhouse.sources.versioned import VersionedTable
+from plyhouse.runtime import materialize, scratch_folder
+from plyhouse.sources.archive import read_table
 
 
 def pgn_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The raw text of the six stored tags of each game."""
     tags = [feature.tag for feature in STANDARD_FEATURES]
-    return parsing.extract_tags(read_spread(spark, folder, "pgn_games"), tags, keep=["record_id"])
+    return parsing.extract_tags(read_table(spark, folder, "pgn_games"), tags, keep=["record_id"])
 
 
 def games_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,15 +30,14 @@ def games_decode(spark: SparkSession, folder: str) -> DataFrame:
 def custom_feature(spark: SparkSession, folder: str) -> DataFrame:
     """Parse and store games with two more declared features, and read them back with the termination in words."""
     features = (*STANDARD_FEATURES, TERMINATION, WHITE_RATING_DIFF)
-    table = VersionedTable(spark, scratch_folder(spark, "games"), f"record_id bigint, {stored_columns(features)}")
-    table.replace(parsing.parse_games(read_spread(spark, folder, "pgn_games"), features, keep=["record_id"]))
-    return table.read().withColumn("termination_text", TERMINATION.decode(F.col(TERMINATION.column)))
+    games = materialize(parsing.parse_games(read_table(spark, folder, "pgn_games"), features, keep=["record_id"]))
+    return games.withColumn("termination_text", TERMINATION.decode(F.col(TERMINATION.column)))
 
 
 def ingest_validated(spark: SparkSession, folder: str) -> DataFrame:
     """Store complete games, quarantine the others with their faults, and return where each record went."""
     tables = quality.ValidatedLoad(spark, scratch_folder(spark, "validated"))
-    tables.load(read_spread(spark, folder, "pgn_games"))
+    tables.load(read_table(spark, folder, "pgn_games"))
     return tables.verdicts()
 
 

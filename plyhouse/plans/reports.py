@@ -100,6 +100,11 @@ def natural_language_query(spark: SparkSession, folder: str, question: str = CLU
     return answer.rows.select("*", F.lit(question).alias("question"), F.lit(answer.sql).alias("sql"))
 
 
+def question_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every question that users have asked, with its checked SQL and its answer, or the reason for refusing it."""
+    return questions.ask_all(_store_tables(spark, folder), read_table(spark, folder, "questions"))
+
+
 def best_openings_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """The three most reliably winning openings for each colour, speed and rating band."""
     return openings.best_by_level(read_table(spark, folder, "games"))

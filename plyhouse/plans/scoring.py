@@ -8,7 +8,7 @@ from plyhouse.ml import evaluation, scoring
 from plyhouse.ml.model import OnnxModel
 from plyhouse.operators.openings import most_played_codes
 from plyhouse.plans.workspace import saved_model
-from plyhouse.sources.archive import read_spread, read_table
+from plyhouse.sources.archive import read_table
 
 
 def _supplied_model(spark: SparkSession, folder: str) -> OnnxModel:
@@ -29,27 +29,27 @@ def opening_recommendation(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_score(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean game scored with the saved network."""
-    return scoring.score_games(read_spread(spark, folder, "games"), saved_model(spark, folder), keep=["id"])
+    return scoring.score_games(read_table(spark, folder, "games"), saved_model(spark, folder), keep=["id"])
 
 
 def outcome_score_onnx(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean game scored with the model that was supplied as an ONNX file."""
-    return scoring.score_games(read_spread(spark, folder, "games"), _supplied_model(spark, folder), keep=["id"])
+    return scoring.score_games(read_table(spark, folder, "games"), _supplied_model(spark, folder), keep=["id"])
 
 
 def outcome_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """The saved model's loss and accuracy, per speed and overall, beside two simple baselines."""
-    return evaluation.quality_by_speed(read_spread(spark, folder, "games"), saved_model(spark, folder))
+    return evaluation.quality_by_speed(read_table(spark, folder, "games"), saved_model(spark, folder))
 
 
 def draw_prediction_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Each result's true frequency beside how often the model predicts it, which shows draws being neglected."""
-    return evaluation.confusion(read_spread(spark, folder, "games"), saved_model(spark, folder))
+    return evaluation.confusion(read_table(spark, folder, "games"), saved_model(spark, folder))
 
 
 def prediction_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the model's probabilities come true as often as they claim."""
-    return evaluation.calibration(read_spread(spark, folder, "games"), saved_model(spark, folder))
+    return evaluation.calibration(read_table(spark, folder, "games"), saved_model(spark, folder))
 
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +60,10 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """How much the model relies on each input, measured by blanking one at a time."""
-    return evaluation.ablation(read_spread(spark, folder, "games"), saved_model(spark, folder))
+    return evaluation.ablation(read_table(spark, folder, "games"), saved_model(spark, folder))
 
 
 def model_compare(spark: SparkSession, folder: str) -> DataFrame:
     """The saved and the supplied model compared on the same games."""
-    games = read_spread(spark, folder, "games")
+    games = read_table(spark, folder, "games")
     return evaluation.comparison(games, saved_model(spark, folder), _supplied_model(spark, folder))

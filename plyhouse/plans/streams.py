@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyhouse.plans.workspace import open_store, saved_model
+from plyhouse.plans.workspace import saved_model
 from plyhouse.runtime import scratch_folder
-from plyhouse.sources.archive import read_spread, read_table
+from plyhouse.sources.archive import read_table
+from plyhouse.sources.store import dataset_rows
 from plyhouse.streaming.feeds import DEFAULT_WAVES, replay
 from plyhouse.streaming.learning import OnlineTraining
 from plyhouse.streaming.predictions import Predictions
@@ -53,15 +54,17 @@ def stream_outcome_predict(spark: SparkSession, folder: str) -> DataFrame:
 def stream_model_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The saved model's loss and accuracy per dataset, kept up to date while finished games arrive."""
     job = ModelMonitor(spark, scratch_folder(spark, "monitor"), saved_model(spark, folder))
-    replay(read_spread(spark, folder, "games"), job)
+    replay(read_table(spark, folder, "games"), job)
     return job.report(read_table(spark, folder, "datasets"))
 
 
 def stream_outcome_train(spark: SparkSession, folder: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """The network trained dataset by dataset in name order, and tested on each before it learns from it."""
-    store = open_store(spark, folder)
-    ids = [dataset.id for dataset in sorted(store.catalog(), key=lambda dataset: dataset.name)]
-    position = F.array_position(F.lit(ids).cast("array<bigint>"), F.col("dataset_id"))
-    job = OnlineTraining(spark, scratch_folder(spark, "online"), store.datasets)
-    replay(store.games(), job, waves, wave=F.floor(position * waves / (len(ids) + 1)))
+    datasets = read_table(spark, folder, "datasets")
+    ids = [dataset.id for dataset in sorted(dataset_rows(datasets), key=lambda dataset: dataset.name)]
+    # Each game lies somewhere within its dataset's place in the order, so waves also end inside datasets.
+    position = F.array_position(F.lit(ids).cast("array<bigint>"), F.col("dataset_id")) + F.rand(seed=0)
+    job = OnlineTraining(spark, scratch_folder(spark, "online"), lambda: datasets)
+    replay(read_table(spark, folder, "games"), job, waves, wave=F.floor(position * waves / (len(ids) + 1)))
+    job.close()
     return job.report()

@@ -14,10 +14,12 @@ from plyhouse.ml.model import OutcomeModel
 from plyhouse.ml.scaler import Scaler
 from plyhouse.ml.scoring import answer_and_compare
 from plyhouse.ml.training import Run, Settings, TrainingData, train
+from plyhouse.operators.boards import OPENING_PLIES
 from plyhouse.operators.parsing import encode_tags
-from plyhouse.plans.workspace import new_run_log, open_run_log, open_store
+from plyhouse.plans.workspace import new_run_log, open_landing, open_run_log, open_store, saved_model
 from plyhouse.runtime import literal_table, materialize_measured, scratch_folder
-from plyhouse.sources.archive import read_spread, read_table
+from plyhouse.sources.archive import read_table
+from plyhouse.sources.store import dataset_rows
 
 SEARCH_GRID = tuple(Settings(hidden, rate) for hidden in ((256, 128, 64), (64, 32)) for rate in (0.001, 0.01))
 
@@ -50,9 +52,16 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     return with_split(clean, draw_validation(clean)).select("id", "result", "split", "class_val_rows")
 
 
+def train_on_archive(spark: SparkSession, folder: str, run_log: runlog.RunLog) -> Run:
+    """Train, log and save the standard network on the archive's store. It is only read, so it needs no copy."""
+    data = TrainingData.prepare(read_table(spark, folder, "games"))
+    datasets = dataset_rows(read_table(spark, folder, "datasets"))
+    return workflows.search(data, [Settings()], scratch_folder(spark, "model"), run_log, datasets)[0]
+
+
 def outcome_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train the network on all stored games, save it, log the run, and return the figures of each epoch."""
-    run = workflows.train_on_store(open_store(spark, folder), scratch_folder(spark, "model"), new_run_log(spark))
+    run = train_on_archive(spark, folder, new_run_log(spark))
     rows = ((epoch, run.data.n_train, run.data.n_val, *figures) for epoch, *figures in run.history)
     figures = "train_loss double, train_acc double, val_loss double, val_acc double"
     return literal_table(spark, rows, f"epoch int, n_train bigint, n_val bigint, {figures}")
@@ -61,17 +70,24 @@ def outcome_train(spark: SparkSession, folder: str) -> DataFrame:
 def training_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Train once, append the run to the archive's training log, and read it back with the log's new size."""
     run_log = open_run_log(spark, folder)
-    run = workflows.train_on_store(open_store(spark, folder), scratch_folder(spark, "model"), run_log)
-    runs, is_new = run_log.runs.read(), F.col("run_id") == run.run_id
+    run = train_on_archive(spark, folder, run_log)
+    runs, is_new = run_log.runs(), F.col("run_id") == run.run_id
     return runs.where(is_new).select(
         *["run_id", "epochs", "batch_size", "learning_rate", "hidden_dimensions", "dropout_rate"],
         *["n_train", "n_val", "dataset_summary"],
-        run_log.metrics.read().where(is_new).groupBy().count().scalar().alias("metric_rows"),
-        run_log.runs.read().groupBy().count().scalar().alias("runs_logged"),
+        run_log.metrics().where(is_new).groupBy().count().scalar().alias("metric_rows"),
+        run_log.runs().groupBy().count().scalar().alias("runs_logged"),
         "best_val_acc",
     )
 
 
+def model_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly routine: load the new dumps, retrain, and compare the saved and the new model on the added games."""
+    model_folder = scratch_folder(spark, "model")
+    saved_model(spark, folder).save(spark, model_folder)
+    return workflows.refresh(open_store(spark, folder), open_landing(spark, folder), model_folder, new_run_log(spark))
+
+
 def _train_and_save(data: TrainingData, settings: Settings = Settings()) -> tuple[Run, str]:
     spark = data.clean.sparkSession
     run, model_folder = train(data, settings), scratch_folder(spark, "model")
@@ -129,25 +145,31 @@ def outcome_logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return baseline.fit_logistic(read_table(spark, folder, "games"))
 
 
-def _opening_model(spark: SparkSession, folder: str, inputs: Inputs) -> DataFrame:
-    model, quality = opening_models.train_and_test(read_spread(spark, folder, "pgn_games"), inputs)
-    model.save(spark, scratch_folder(spark, "model"))
+def _opening_models(texts: DataFrame, names: Sequence[str], depth: int) -> DataFrame:
+    models, quality = opening_models.train_and_test(texts, names, depth=depth)
+    for name, model in models.items():
+        model.save(texts.sparkSession, scratch_folder(texts.sparkSession, f"{name}-model"))
     return quality
 
 
-def move_sequence_model(spark: SparkSession, folder: str) -> DataFrame:
+def move_sequence_model(spark: SparkSession, folder: str, depth: int = OPENING_PLIES) -> DataFrame:
     """Train and save a model of the outcome from the opening plies in order; report it on held-out games."""
-    return _opening_model(spark, folder, opening_models.MOVE_INPUTS)
+    return _opening_models(read_table(spark, folder, "pgn_games"), ["moves"], depth)
 
 
-def board_state_model(spark: SparkSession, folder: str) -> DataFrame:
+def board_state_model(spark: SparkSession, folder: str, depth: int = OPENING_PLIES) -> DataFrame:
     """Train and save a model of the outcome from the position after the opening; report it on held-out games."""
-    return _opening_model(spark, folder, opening_models.BOARD_INPUTS)
+    return _opening_models(read_table(spark, folder, "pgn_games"), ["board"], depth)
+
+
+def hybrid_outcome_model(spark: SparkSession, folder: str, depth: int = OPENING_PLIES) -> DataFrame:
+    """Train and save one model from tags, opening plies and position; report it beside one from the tags alone."""
+    return _opening_models(read_table(spark, folder, "pgn_games"), ["hybrid", "tags"], depth)
 
 
-def hybrid_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save one model from ratings, time control, opening plies and position; report it on held-out games."""
-    return _opening_model(spark, folder, opening_models.HYBRID_INPUTS)
+def opening_model_study(spark: SparkSession, folder: str, depth: int = OPENING_PLIES) -> DataFrame:
+    """What tags, opening plies and position are each worth, alone and together, on the same study games."""
+    return _opening_models(read_table(spark, folder, "study_games"), list(opening_models.model_inputs()), depth)
 
 
 def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from plyhouse.sources.store import GameStore
 def open_store(spark: SparkSession, folder: str) -> GameStore:
     """A new store that starts with the archive's datasets and games."""
     store = GameStore(spark, scratch_folder(spark, "store"))
-    store.adopt(read_table(spark, folder, "datasets"), read_table(spark, folder, "games"))
+    store.restore(read_table(spark, folder, "datasets"), read_table(spark, folder, "games"))
     return store
 
 
@@ -35,8 +35,7 @@ def new_run_log(spark: SparkSession) -> RunLog:
 def open_run_log(spark: SparkSession, folder: str) -> RunLog:
     """A new training log that starts with the archive's runs and metrics."""
     run_log = new_run_log(spark)
-    run_log.runs.adopt(read_table(spark, folder, "train_runs"))
-    run_log.metrics.adopt(read_table(spark, folder, "run_metrics"))
+    run_log.restore(read_table(spark, folder, "train_runs"), read_table(spark, folder, "run_metrics"))
     return run_log
 
 

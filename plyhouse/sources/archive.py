@@ -5,14 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plyhouse.features import STANDARD_FEATURES, Features, stored_columns
-from plyhouse.runtime import parallelism
-from plyhouse.sources.filesystem import Folder
 
 GAME_KEY = ("dataset_id", "id")
 
-# By default Spark gives a scan task no less than this, so a smaller table leaves cores idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def games_schema(features: Features) -> str:
     """The games table: its key, then one column per feature."""
@@ -24,6 +19,8 @@ SCHEMAS = {
     "datasets": "id bigint, name string, ingested_at timestamp_ntz, game_count bigint",
     "dump_blocks": "file_name string, block_no bigint, payload binary",
     "pgn_games": "record_id bigint, dataset string, pgn string",
+    "study_games": "record_id bigint, dataset string, pgn string",
+    "questions": "question_id bigint, question string",
     "game_tags": """record_id bigint, received_at timestamp_ntz, dataset string, event_tag string, site_tag string,
         white_tag string, black_tag string, result_tag string, utc_date_tag string, utc_time_tag string,
         white_elo_tag string, black_elo_tag string, white_rating_diff_tag string, black_rating_diff_tag string,
@@ -42,13 +39,3 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the archive. The schema is declared, so no job runs to infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-
-
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``read_table`` for jobs with heavy work per row, such as parsing or scoring.
-
-    A table too small to give every core a split is dealt out by its key. A larger one is left alone.
-    """
-    table, tasks = read_table(spark, folder, name), parallelism(spark)
-    is_small = Folder(spark, folder).total_bytes(f"{name}.parquet") < tasks * _SMALLEST_SPLIT_BYTES
-    return table.repartition(tasks, table.columns[0]) if is_small else table

@@ -1,38 +1,41 @@
-"""Compressed PGN dumps as a DataFrame with one game text per row.
+"""Compressed PGN dumps as a DataFrame with one game text per row, decompressed once.
 
-Spark's text source gives a whole ``.zst`` file to one task, and a damaged file either fails the job
-or yields the games before the damage. Here a first job verifies all dumps in parallel byte ranges and
-finds their frame boundaries. The scan then skips damaged dumps and shares the others among many tasks.
+Spark's text source gives a whole ``.zst`` file to one task, and a damaged file either fails the job or yields
+the games before the damage. Here a dump is shared among tasks at frame boundaries. What the caller makes of
+the records is staged while the tasks report how their spans ended, and only sound dumps' rows are handed on.
 """
 
 from __future__ import annotations
 
-import heapq
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark.accumulators import Accumulator, AddingAccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plyhouse.functions.headers import WHITE_SPACE
-from plyhouse.runtime import literal_table, parallelism
+from plyhouse.functions.headers import WHITE_SPACE, without_moves
+from plyhouse.runtime import literal_table, materialize, parallelism
 from plyhouse.sources.archive import SCHEMAS
 from plyhouse.sources.filesystem import arrow_location
-from plyhouse.sources.frames import GAME_START, SEPARATOR, Probe, probe_range, span_text
+from plyhouse.sources.frames import GAME_START, SEPARATOR, SpanText, first_frame
 
 log = logging.getLogger(__name__)
 
-# The least and most compressed bytes per task; PGN expands to about six times as much.
-_SMALLEST_SPLIT_BYTES = 256 << 10
-_LARGEST_SPLIT_BYTES = 32 << 20
+# Compressed bytes per task; PGN expands to about six times as much.
+SPLIT_BYTES = 32 << 20
 
-_RANGE_SCHEMA = "path string, start bigint, end bigint"
-_PROBE_SCHEMA = f"{_RANGE_SCHEMA}, text_bytes bigint, error string"
-_SPAN_SCHEMA = f"{_RANGE_SCHEMA}, dataset string, text_start bigint, text_bytes bigint"
+# More than the records that one compressed byte can hold, so ids that count on from a span's offset stay unique.
+_IDS_PER_BYTE = 1 << 13
 
 
 class DumpFile(NamedTuple):
@@ -43,164 +46,159 @@ class DumpFile(NamedTuple):
     size: int
 
 
-class _Range(NamedTuple):
+class _Span(NamedTuple):
+    dataset: str
     path: str
     start: int
     end: int
 
 
-class Span(NamedTuple):
-    """Whole frames of a readable dump, with their place in the file and in its text."""
-
-    path: str
-    start: int
-    end: int
-    dataset: str
-    text_start: int
-    text_bytes: int
+class _Report(NamedTuple):
+    reached: int | None
+    records: int
+    error: str | None
 
 
 @dataclass(frozen=True)
-class VerifiedDumps:
-    """Dumps that have been decompressed once. ``unreadable`` gives the reason for each damaged dataset."""
+class Scan:
+    """The staged ``rows`` of the readable dumps, their numbers of ``records``, and why others are ``unreadable``."""
 
-    spark: SparkSession
-    readable: list[str]
+    rows: DataFrame
+    records: dict[str, int]
     unreadable: dict[str, str]
-    spans: list[Span]
-    split_bytes: int
-
-    def records(self) -> DataFrame:
-        """``record_id, dataset, pgn`` for every record of the readable dumps, junk and repeats included.
-
-        Within a dump, ids are unique and rise in file order, and a retried task gives the same ones.
-        A frame can only be decompressed from its start, so the records of an outsized frame are
-        shuffled over many tasks before anything parses them. All others need no shuffle.
-        """
-        outsized = [span for span in self.spans if span.end - span.start > 4 * self.split_bytes]
-        ordinary = sorted(set(self.spans) - set(outsized))
-        records = self._read(ordinary, _cut_records, SCHEMAS["pgn_games"])
-        if not outsized:
-            return records
-        tasks = max(sum(span.end - span.start for span in outsized) // self.split_bytes, parallelism(self.spark))
-        spread = self._read(outsized, _cut_records, SCHEMAS["pgn_games"]).repartition(tasks, "dataset", "record_id")
-        return records.unionByName(spread)
-
-    def text_sizes(self) -> DataFrame:
-        """Per readable dump, its decompressed length and the number of lines that start a game."""
-        blocks = self._read(self.spans, _measure_text, "dataset string, text_bytes bigint, event_lines bigint")
-        return blocks.groupBy("dataset").sum().toDF(*blocks.columns)
-
-    def _read(self, spans: Sequence[Span], reader: Callable, schema: str) -> DataFrame:
-        return _map_ranges(self.spark, spans, _SPAN_SCHEMA, self.split_bytes, reader, schema)
-
-
-def verify_dumps(spark: SparkSession, dumps: Iterable[DumpFile], split_bytes: int | None = None) -> VerifiedDumps:
-    """Decompress the dumps in parallel, log the damaged ones and note where the others can be split.
-
-    Splits are sized to keep all cores busy unless ``split_bytes`` says otherwise.
-    One row of offsets per split comes back from the tasks, as much as Spark keeps for any file scan.
+
+
+def scan_dumps(
+    spark: SparkSession,
+    dumps: Iterable[DumpFile],
+    stage: Callable[[DataFrame], DataFrame] = materialize,
+    moves: bool = True,
+    split_bytes: int = SPLIT_BYTES,
+) -> Scan:
+    """Read all records of the dumps, junk and repeats included, and log the damaged dumps.
+
+    ``stage`` gets ``record_id, dataset, pgn``, must write what it makes of them, and returns that table with its
+    ``dataset`` column. Within a dump, ids are unique and rise in file order. Without ``moves``, a record may
+    arrive as its header and last word only. Just one row per split comes back from the tasks.
     """
-    dumps = list(dumps)
-    bytes_per_core = math.ceil(sum(dump.size for dump in dumps) / parallelism(spark))
-    split_bytes = split_bytes or min(max(bytes_per_core, _SMALLEST_SPLIT_BYTES), _LARGEST_SPLIT_BYTES)
-    probes: dict[str, dict[int, Probe]] = defaultdict(dict)
-    ranges = [_range_from(dump, start, split_bytes) for dump in dumps for start in range(0, dump.size, split_bytes)]
-    while ranges:
-        for path, *probe in _map_ranges(spark, ranges, _RANGE_SCHEMA, split_bytes, _probe, _PROBE_SCHEMA).collect():
-            probes[path][probe[0]] = Probe(*probe)
-        # A task that was misled by a look-alike frame leaves a gap, whose true start is now known.
-        reached = {dump: _chain(dump, probes[dump.path])[1] for dump in dumps}
-        ranges = [
-            _range_from(dump, position, split_bytes)
-            for dump, position in reached.items()
-            if position < dump.size and position not in probes[dump.path]
-        ]
-
-    verified = VerifiedDumps(spark, [], {}, [], split_bytes)
-    for dump in dumps:
-        spans, position = _chain(dump, probes[dump.path])
-        if position >= dump.size:
-            verified.readable.append(dump.dataset)
-            verified.spans.extend(spans)
+    starts = _frame_starts(spark, list(dumps), split_bytes)
+    while True:
+        spans = {dump: _spans(dump, offsets) for dump, offsets in starts.items()}
+        reported = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+        rows = stage(_records(spark, [span for own in spans.values() for span in own], reported, moves, split_bytes))
+        reports = {_Span(*span): _Report(*report) for span, report in reported.value}
+        corrected = {dump: _true_starts(dump, own, reports) for dump, own in spans.items()}
+        if corrected == starts:
+            break
+        starts = corrected
+
+    records, unreadable = {}, {}
+    for dump, own in spans.items():
+        if error := next((reports[span].error for span in own if reports[span].error), None):
+            log.warning("%s is unreadable: %s", dump.path, error)
+            unreadable[dump.dataset] = error
         else:
-            verified.unreadable[dump.dataset] = probes[dump.path][position].error
-            log.warning("%s is unreadable: %s", dump.path, verified.unreadable[dump.dataset])
-    return verified
+            records[dump.dataset] = sum(reports[span].records for span in own)
+    return Scan(rows.where(~F.col("dataset").isin(*unreadable)), records, unreadable)
 
 
-def _range_from(dump: DumpFile, start: int, split_bytes: int) -> _Range:
-    return _Range(dump.path, start, min(start - start % split_bytes + split_bytes, dump.size))
+def measure_dumps(spark: SparkSession, dumps: Iterable[DumpFile], split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Per dump, its decompressed length and the number of lines that start a game. A damaged dump is an error."""
+    starts = _frame_starts(spark, list(dumps), split_bytes)
+    spans = [span for dump, offsets in starts.items() for span in _spans(dump, offsets)]
+    blocks = _map_spans(spark, spans, split_bytes, _measure, "dataset string, text_bytes bigint, event_lines bigint")
+    return blocks.groupBy("dataset").sum().toDF(*blocks.columns)
+
+
+def _spans(dump: DumpFile, starts: Iterable[int]) -> list[_Span]:
+    return [_Span(dump.dataset, dump.path, start, end) for start, end in pairwise([*starts, dump.size])]
+
+
+def _frame_starts(spark: SparkSession, dumps: Sequence[DumpFile], split_bytes: int) -> dict[DumpFile, list[int]]:
+    """Where the first frame of each split seems to begin. Dumps of one split need no job."""
+    found = {dump.path: [0] if dump.size else [] for dump in dumps}
+    if splits := [span for dump in dumps for span in _spans(dump, range(split_bytes, dump.size, split_bytes))]:
+        for path, start in _map_spans(spark, splits, split_bytes, _find_frame, "path string, start bigint").collect():
+            found[path].append(start)
+    return {dump: sorted(found[dump.path]) for dump in dumps}
+
+
+def _true_starts(dump: DumpFile, spans: Sequence[_Span], reports: dict[_Span, _Report]) -> list[int]:
+    """The spans' starts, unless one ran past its end: then the next was no frame, and the dump must be read again."""
+    starts, reached = [], 0
+    for span in spans:
+        if span.start >= reached:
+            starts.append(span.start)
+            reached = reports[span].reached or span.end
+            if span.end < reached < dump.size:
+                starts.append(reached)
+    return sorted(set(starts))
+
+
+def _records(
+    spark: SparkSession, spans: Sequence[_Span], reported: Accumulator, moves: bool, split_bytes: int
+) -> DataFrame:
+    """A frame can only be decompressed from its start, so an outsized one's records are dealt out to be parsed."""
 
+    def read(chosen: Iterable[_Span]) -> DataFrame:
+        return _map_spans(spark, sorted(chosen), split_bytes, partial(_cut_records, reported), SCHEMAS["pgn_games"])
 
-def _chain(dump: DumpFile, probes: dict[int, Probe]) -> tuple[list[Span], int]:
-    """The sound spans that follow each other from the file's first byte, and the offset that they reach."""
-    spans, position, text_start = [], 0, 0
-    while position in probes and probes[position].error is None:
-        probe = probes[position]
-        spans.append(Span(dump.path, probe.start, probe.end, dump.dataset, text_start, probe.text_bytes))
-        position, text_start = probe.end, text_start + probe.text_bytes
-    return spans, position
+    outsized = {span for span in spans if span.end - span.start > 4 * split_bytes}
+    if not outsized:
+        return read(spans)
+    bulk = read(outsized) if moves else read(outsized).withColumn("pgn", without_moves(F.col("pgn")))
+    tasks = sum(span.end - span.start for span in outsized) // split_bytes
+    return read(set(spans) - outsized).unionByName(bulk.repartition(tasks, "dataset", "record_id"))
 
 
-def _map_ranges(
+def _map_spans(
     spark: SparkSession,
-    ranges: Sequence[_Range | Span],
-    range_schema: str,
+    spans: Sequence[_Span],
     split_bytes: int,
-    reader: Callable[[pa.NativeFile, dict], Iterator[pa.RecordBatch]],
+    reader: Callable[[pa.NativeFile, _Span], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """Run ``reader`` over byte ranges of files, with about one split of them per task."""
+    """Run ``reader`` over the spans, with at most about one split of them per task."""
 
-    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for item in (item for batch in batches for item in batch["ranges"].flatten().to_pylist()):
-            filesystem, path = arrow_location(item["path"])
+    def read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for span in (_Span(**row) for batch in batches for row in batch.drop_columns("task").to_pylist()):
+            filesystem, path = arrow_location(span.path)
             with filesystem.open_input_file(path) as file:
-                if file.size() < item["end"]:
-                    raise OSError(f"{item['path']} changed while it was being read")
-                yield from reader(file, item)
-
-    shares = _even_shares(ranges, split_bytes)
-    work = literal_table(spark, enumerate(shares), f"task int, ranges array<struct<{range_schema}>>")
-    if len(shares) > parallelism(spark):
-        work = work.repartitionById(len(shares), "task")
-    return work.mapInArrow(read_ranges, schema)
-
-
-def _even_shares(ranges: Sequence[_Range | Span], split_bytes: int) -> list[list]:
-    """Deal the ranges out, longest first, each to the task that has the fewest bytes so far."""
-    tasks = min(math.ceil(sum(item.end - item.start for item in ranges) / split_bytes), len(ranges))
-    shares, loads = [[] for _ in range(tasks)], [(0, task) for task in range(tasks)]
-    for item in sorted(ranges, key=lambda item: item.start - item.end):
-        load, task = loads[0]
-        shares[task].append(item)
-        heapq.heapreplace(loads, (load + item.end - item.start, task))
-    return shares
-
-
-def _probe(file: pa.NativeFile, item: dict) -> Iterator[pa.RecordBatch]:
-    for start, end, text_bytes, error in probe_range(file, item["start"], item["end"]):
-        offsets = {"start": [start], "end": [end], "text_bytes": [text_bytes]}
-        yield pa.record_batch({"path": [item["path"]], **offsets, "error": pa.array([error], pa.string())})
-
-
-def _cut_records(file: pa.NativeFile, span: dict) -> Iterator[pa.RecordBatch]:
-    # A span has no more separators than bytes, so counting on from its place in the text never
-    # reaches the next span's ids. Id 0 is left for text before the first separator.
-    next_id = span["text_start"] + (span["start"] > 0)
-    for block in span_text(file, span["start"], span["text_bytes"]):
-        lead, *games = block.decode("utf-8-sig", "replace").split(SEPARATOR.decode())
-        texts = [(GAME_START + game).rstrip(WHITE_SPACE) for game in games]
-        if lead := lead.strip(WHITE_SPACE):
-            texts.insert(0, lead)
-        if texts:
-            ids = pa.array(range(next_id, next_id + len(texts)))
-            yield pa.record_batch({"record_id": ids, "dataset": pa.repeat(span["dataset"], len(texts)), "pgn": texts})
-            next_id += len(texts)
-
-
-def _measure_text(file: pa.NativeFile, span: dict) -> Iterator[pa.RecordBatch]:
-    for block in span_text(file, span["start"], span["text_bytes"]):
+                if file.size() < span.end:
+                    raise OSError(f"{span.path} changed while it was being read")
+                yield from reader(file, span)
+
+    *before, total = accumulate((span.end - span.start for span in spans), initial=0)
+    tasks = max(math.ceil(total / split_bytes), min(len(spans), parallelism(spark)), 1)
+    rows = ((*span, offset * tasks // total) for span, offset in zip(spans, before))
+    work = literal_table(spark, rows, "dataset string, path string, start bigint, end bigint, task int")
+    return work.repartitionById(tasks, "task").mapInArrow(read_spans, schema)
+
+
+def _find_frame(file: pa.NativeFile, split: _Span) -> Iterator[pa.RecordBatch]:
+    if (start := first_frame(file, split.start, split.end)) is not None:
+        yield pa.record_batch({"path": [split.path], "start": [start]})
+
+
+def _cut_records(reported: Accumulator, file: pa.NativeFile, span: _Span) -> Iterator[pa.RecordBatch]:
+    text, count, error = SpanText(file, span.start, span.end), 0, None
+    try:
+        for block in text:
+            pieces = pc.split_pattern([block.decode("utf-8-sig", "replace")], SEPARATOR.decode()).flatten()
+            games = pc.binary_join_element_wise(GAME_START, pieces[1:], "")
+            records = pc.ascii_trim(pa.concat_arrays([pieces[:1], games]), WHITE_SPACE)
+            records = records.filter(pc.not_equal(records, ""))
+            ids = span.start * _IDS_PER_BYTE + count + np.arange(len(records))
+            yield pa.record_batch({"record_id": ids, "dataset": pa.repeat(span.dataset, len(records)), "pgn": records})
+            count += len(records)
+    except zstandard.ZstdError as damage:
+        error = str(damage)
+    reported.add([(tuple(span), (text.reached, count, error))])
+
+
+def _measure(file: pa.NativeFile, span: _Span) -> Iterator[pa.RecordBatch]:
+    for block in (text := SpanText(file, span.start, span.end)):
         event_lines = block.count(SEPARATOR) + block.startswith(GAME_START.encode())
-        yield pa.record_batch({"dataset": [span["dataset"]], "text_bytes": [len(block)], "event_lines": [event_lines]})
+        yield pa.record_batch({"dataset": [span.dataset], "text_bytes": [len(block)], "event_lines": [event_lines]})
+    if text.reached != span.end:
+        raise OSError(f"{span.path} cannot be split at byte {span.end}; measure it with other splits")

@@ -21,6 +21,7 @@ COMPRESSION_LEVEL = 20
 
 # Text per frame: long enough to compress well, short enough for a scan to split the file evenly.
 FRAME_TEXT_BYTES = 8 << 20
+_FRAMES_PER_TASK = 8
 
 
 def export_dumps(
@@ -29,8 +30,8 @@ def export_dumps(
     """Write ``record_id, dataset, pgn`` rows as one dump per dataset and return the games per file name.
 
     Texts are stripped and followed by a blank line, in the order of their ids; blank ones are left out.
-    Compression is nearly all of the work, so the rows are cut into equal ranges for all cores, whatever
-    the sizes of the datasets, and each range becomes frames of its own.
+    Compression is nearly all of the work, so the rows are cut into equal ranges of at most a few frames,
+    whatever the sizes of the datasets, and each range is compressed by a task of its own.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +42,9 @@ def export_dumps(
                 yield pa.record_batch({"file_name": [dataset + DUMP_SUFFIX], **frame, "items": [len(texts)]})
 
     order = ["dataset", "record_id"]
-    ranges = records.select(*order, "pgn").repartitionByRange(parallelism(records.sparkSession), *order)
+    text_bytes = records.agg(F.sum(F.octet_length("pgn"))).first()[0] or 0
+    tasks = max(text_bytes // (_FRAMES_PER_TASK * frame_bytes) + 1, parallelism(records.sparkSession))
+    ranges = records.select(*order, "pgn").repartitionByRange(tasks, *order)
     frames = ranges.sortWithinPartitions(*order).mapInArrow(compress, f"{SCHEMAS['dump_blocks']}, items bigint")
     return write_files(frames, folder)
 

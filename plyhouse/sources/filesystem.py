@@ -42,9 +42,11 @@ class Folder:
             return {}
         return {item.getPath().getName(): item.getLen() for item in self._fs.listStatus(self._root) if item.isFile()}
 
-    def total_bytes(self, name: str) -> int:
-        """The size of a file, or of everything below a subfolder."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly in the folder; none if it is absent."""
+        if not self._fs.exists(self._root):
+            return []
+        return [item.getPath().getName() for item in self._fs.listStatus(self._root) if item.isDirectory()]
 
     def read(self, name: str) -> bytes:
         """The content of a small file."""
@@ -56,12 +58,6 @@ class Folder:
         with closing(self._fs.create(self._child(name), False)) as stream:
             stream.write(content)
 
-    def publish(self, name: str, content: bytes) -> None:
-        """Like ``write``, but readers see the file whole or not at all."""
-        draft = f".draft-{uuid.uuid4().hex}"
-        self.write(draft, content)
-        self.rename(draft, name)
-
     def rename(self, source: str, target: str) -> None:
         """Move a file or subfolder to a name that must not be taken yet."""
         if self.has(target) or not self._fs.rename(self._child(source), self._child(target)):
@@ -78,6 +74,11 @@ class Folder:
             self._fs.delete(subfolder, True)
 
 
+def without_wildcards(path: str) -> str:
+    """A path escaped so that Spark's readers take it literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """A qualified path as Arrow addresses it, for Python workers, which cannot call Hadoop."""
     scheme, authority, rest = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")

@@ -8,7 +8,8 @@ so a span owns the records whose separator begins in it and reads on to finish t
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from contextlib import suppress
+from itertools import islice
 
 import pyarrow as pa
 import zstandard
@@ -25,14 +26,8 @@ _FEED_BYTES = 16 << 10
 _TEXT_BLOCK_BYTES = 4 << 20
 _LARGEST_WINDOW_BYTES = 1 << 31
 
-
-class Probe(NamedTuple):
-    """The outcome of decompressing from ``start``: how far whole frames reached, and what stopped them."""
-
-    start: int
-    end: int
-    text_bytes: int
-    error: str | None
+# Enough feeds for the largest block that a frame can begin with.
+_TRIAL_FEEDS = 9
 
 
 def _decompress(file: pa.NativeFile, position: int) -> Iterator[tuple[bytes, int | None]]:
@@ -53,62 +48,50 @@ def _decompress(file: pa.NativeFile, position: int) -> Iterator[tuple[bytes, int
         raise zstandard.ZstdError("the file ends in the middle of a frame")
 
 
-def _magic_offsets(file: pa.NativeFile, start: int, end: int) -> Iterator[int]:
+def first_frame(file: pa.NativeFile, start: int, end: int) -> int | None:
+    """The first offset in a byte range at which a frame seems to begin.
+
+    What looks like a frame can lie inside another, so it is only certain once the span before has ended there.
+    """
     for base in range(start, end, _READ_BYTES):
-        data = file.read_at(min(_READ_BYTES, end - base) + len(FRAME_MAGIC) - 1, base)
-        found = -1
+        data, found = file.read_at(min(_READ_BYTES, end - base) + len(FRAME_MAGIC) - 1, base), -1
         while (found := data.find(FRAME_MAGIC, found + 1)) >= 0:
-            yield base + found
+            with suppress(zstandard.ZstdError):
+                if any(text for text, _ in islice(_decompress(file, base + found), _TRIAL_FEEDS)):
+                    return base + found
+    return None
 
 
-def _probe(file: pa.NativeFile, start: int, limit: int) -> Probe:
-    end, text_bytes = start, 0
-    try:
-        for text, frame_end in _decompress(file, start):
-            text_bytes += len(text)
-            end = frame_end or end
-            if frame_end and limit <= end < file.size() and file.read_at(len(FRAME_MAGIC), end) == FRAME_MAGIC:
-                break
-    except zstandard.ZstdError as error:
-        return Probe(start, end, text_bytes, str(error))
-    return Probe(start, end, text_bytes, None)
+class SpanText:
+    """The text that the span from ``start`` to ``end`` owns, in blocks of whole records.
 
-
-def probe_range(file: pa.NativeFile, start: int, end: int) -> Iterator[Probe]:
-    """Find and decompress the frames that begin in a byte range.
-
-    The magic number can also occur inside a frame, so a probe is only a candidate until it is found
-    to continue the probes before it.
+    All blocks but a file's first begin with the separator. Afterwards ``reached`` is where the span's last frame
+    ended, which is beyond ``end`` if no frame begins there.
     """
-    for candidate in _magic_offsets(file, start, end) if start else [0]:
-        probe = _probe(file, candidate, end)
-        yield probe
-        if probe.end > probe.start:
-            return
-
-
-def _blocks_up_to(file: pa.NativeFile, start: int, text_bytes: int) -> Iterator[bytearray]:
-    """The text from ``start`` to the first separator at or after ``text_bytes``, cut before separators."""
-    pending = bytearray()
-    for text, _ in _decompress(file, start):
-        unsearched = max(len(pending) - len(SEPARATOR), 0)
-        pending += text
-        stop = pending.find(SEPARATOR, max(text_bytes, unsearched))
-        if stop >= 0:
-            del pending[stop:]
-            break
-        cut = pending.rfind(SEPARATOR, unsearched) if len(pending) >= _TEXT_BLOCK_BYTES else 0
-        if cut > 0:
-            yield pending[:cut]
-            del pending[:cut]
-            text_bytes -= cut
-    yield pending
-
-
-def span_text(file: pa.NativeFile, start: int, text_bytes: int) -> Iterator[bytearray]:
-    """The text that a span owns, in blocks of whole records. All but a file's first begin with the separator."""
-    blocks = _blocks_up_to(file, start, text_bytes)
-    if start:
-        _, separator, rest = next(blocks).partition(SEPARATOR)
-        yield separator + rest
-    yield from blocks
+
+    def __init__(self, file: pa.NativeFile, start: int, end: int):
+        self._file, self._start, self._end = file, start, end
+        self.reached: int | None = None
+
+    def __iter__(self) -> Iterator[bytearray]:
+        blocks = self._blocks()
+        if self._start:
+            _, separator, rest = next(blocks).partition(SEPARATOR)
+            yield separator + rest
+        yield from blocks
+
+    def _blocks(self) -> Iterator[bytearray]:
+        pending, owned = bytearray(), None
+        for text, frame_end in _decompress(self._file, self._start):
+            unsearched = max(len(pending) - len(SEPARATOR), 0)
+            pending += text
+            if owned is not None:
+                if (stop := pending.find(SEPARATOR, max(owned, unsearched))) >= 0:
+                    del pending[stop:]
+                    break
+            elif frame_end and frame_end >= self._end:
+                self.reached, owned = frame_end, len(pending)
+            elif len(pending) >= _TEXT_BLOCK_BYTES and (cut := pending.rfind(SEPARATOR, unsearched)) > 0:
+                yield pending[:cut]
+                del pending[:cut]
+        yield pending

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyhouse.runtime import literal_table
-from plyhouse.sources.dumps import DumpFile, VerifiedDumps, verify_dumps
+from plyhouse.runtime import literal_table, materialize
+from plyhouse.sources.dumps import SPLIT_BYTES, DumpFile, Scan, scan_dumps
 from plyhouse.sources.filesystem import Folder
 
 # A dump is named after its dataset plus the suffix; a monthly dataset is the prefix plus YYYY-MM.
@@ -22,7 +22,7 @@ MONTH_PATTERN = "[0-9]{4}-(?:0[1-9]|1[0-2])"
 class LandingFolder:
     """A folder of dumps. ``prefix`` is what the publisher puts before the month in a file name."""
 
-    def __init__(self, spark: SparkSession, path: str, prefix: str = MONTHLY_PREFIX, split_bytes: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, prefix: str = MONTHLY_PREFIX, split_bytes: int = SPLIT_BYTES):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.prefix = prefix
@@ -43,9 +43,20 @@ class LandingFolder:
         names = sorted(name.removesuffix(DUMP_SUFFIX) for name in sizes if name.endswith(DUMP_SUFFIX))
         return {name: DumpFile(name, f"{self.path}/{name}{DUMP_SUFFIX}", sizes[name + DUMP_SUFFIX]) for name in names}
 
-    def verify(self, dumps: Iterable[DumpFile] | None = None) -> VerifiedDumps:
-        """Check the given dumps, or all of them, so that their records can be read."""
-        return verify_dumps(self.spark, self.dumps().values() if dumps is None else dumps, self.split_bytes)
+    def monthly_dumps(self) -> dict[str, DumpFile]:
+        """The dumps whose names begin with the prefix."""
+        return {name: dump for name, dump in self.dumps().items() if name.startswith(self.prefix)}
+
+    def scan(
+        self,
+        names: Iterable[str] | None = None,
+        stage: Callable[[DataFrame], DataFrame] = materialize,
+        moves: bool = True,
+    ) -> Scan:
+        """``scan_dumps`` for the named datasets, by default for all."""
+        dumps = self.dumps()
+        chosen = dumps.values() if names is None else [dumps[name] for name in names]
+        return scan_dumps(self.spark, chosen, stage, moves, self.split_bytes)
 
 
 def dataset_name(month: str | None = None, example: bool = False, prefix: str = MONTHLY_PREFIX) -> str:

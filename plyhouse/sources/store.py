@@ -1,27 +1,30 @@
-"""The game store: ``games``, and ``datasets`` with one row per ingested dump.
+"""The game store: ``games``, which is Parquet partitioned by ``dataset_id``, and ``datasets`` with a row per dump.
 
-No transaction spans the two tables, so the order of writes carries the meaning. A dataset's count is
-null from its registration until all its games are stored, and again while they are being deleted.
-Whatever is interrupted in between shows as corrupted and can be deleted and loaded again.
+Readers see the partitions whose ids were saved with ``datasets``. So games are written out of sight, and a
+dataset appears, is replaced or goes in one small write that touches no file of any other. Ids are never
+reused. The library removes no stored file; ``obsolete_folders`` names the partitions for a retention job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plyhouse.errors import ConcurrentWriteError
 from plyhouse.features import STANDARD_FEATURES, Features
+from plyhouse.runtime import literal_table
 from plyhouse.sources.archive import SCHEMAS, games_schema
-from plyhouse.sources.versioned import VersionedTable
+from plyhouse.sources.filesystem import Folder, without_wildcards
+from plyhouse.sources.parts import ReplacedTable
+
+_PARTITION = "dataset_id="
 
 
 class Dataset(NamedTuple):
-    """A row of ``datasets``."""
+    """A row of ``datasets``. The count is null from registration until all its games are stored."""
 
     id: int
     name: str
@@ -29,11 +32,25 @@ class Dataset(NamedTuple):
     game_count: int | None
 
 
+@dataclass(frozen=True)
+class _Partitions:
+    """Saved with ``datasets``: the ids that readers see, the next free one, and the job behind each open ingest."""
+
+    visible: list[int] = field(default_factory=list)
+    next_id: int = 1
+    owners: dict[str, str | None] = field(default_factory=dict)
+
+
 def utc_now() -> datetime:
     """The current time as the tables store it: UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def dataset_rows(datasets: DataFrame) -> list[Dataset]:
+    """The rows of ``datasets``. There is one per dump file, however many games the store holds."""
+    return [Dataset(*row) for row in datasets.select(*Dataset._fields).collect()]
+
+
 class GameStore:
     """Both tables under ``root``. A game's key is ``dataset_id, id``; its other columns follow ``features``."""
 
@@ -41,23 +58,28 @@ class GameStore:
         self.spark = spark
         self.root = str(root)
         self.features = tuple(features)
-        self._games = VersionedTable(spark, f"{root}/games", games_schema(features))
-        self._datasets = VersionedTable(spark, f"{root}/datasets", SCHEMAS["datasets"])
-        self._catalog_version, self._catalog_rows = 0, []
+        self._games = Folder(spark, f"{root}/games")
+        self._datasets = ReplacedTable(spark, f"{root}/datasets", SCHEMAS["datasets"])
+        self._edition, self._rows, self._partitions = 0, [], _Partitions()
 
     def create(self) -> None:
         """Create whichever table is absent, leaving an existing one alone."""
-        self._datasets.create()
         self._games.create()
+        if not self._datasets.edition():
+            self._save([])
 
-    def adopt(self, datasets: DataFrame, games: DataFrame) -> None:
-        """Start from exported Parquet tables. Their files are neither copied nor ever changed."""
-        self._datasets.adopt(datasets, {"next_id": None})
-        self._games.adopt(games)
+    def restore(self, datasets: DataFrame, games: DataFrame) -> None:
+        """Fill a new store with a copy of exported tables. Games without a dataset row are kept too."""
+        if self._datasets.edition() or self._stored_ids():
+            raise ValueError(f"{self.root} holds a store already.")
+        self.write_games(games)
+        rows, ids = dataset_rows(datasets), self._stored_ids()
+        self._save(rows, visible=ids, next_id=max([0, *ids, *(row.id for row in rows)]) + 1)
 
     def games(self) -> DataFrame:
         """All stored games."""
-        return self._games.read()
+        self._refresh()
+        return self._games_of(self._partitions.visible)
 
     def datasets(self) -> DataFrame:
         """All registered datasets."""
@@ -68,10 +90,9 @@ class GameStore:
         return {"datasets": self.datasets(), "games": self.games()}
 
     def catalog(self) -> list[Dataset]:
-        """The rows of ``datasets``. There is one per dump file, however many games the store holds."""
-        if (version := self._datasets.version) != self._catalog_version:
-            self._catalog_version, self._catalog_rows = version, self.datasets().collect()
-        return [Dataset(*row) for row in self._catalog_rows]
+        """The registered datasets as a list."""
+        self._refresh()
+        return list(self._rows)
 
     def names(self) -> set[str]:
         """The names of the registered datasets."""
@@ -81,66 +102,87 @@ class GameStore:
         """The dataset of exactly this name, if it is registered."""
         return next((dataset for dataset in self.catalog() if dataset.name == name), None)
 
-    def register(self, names: Collection[str], owner: str | None = None) -> dict[str, int]:
-        """Add datasets with a start time and no count, and return their ids, which are never reused.
+    def register(self, names: Collection[str], owner: str | None = None) -> list[Dataset]:
+        """Add datasets with new ids, a start time and no count.
 
         ``owner`` names a job that may later find its own unfinished datasets with ``unfinished``.
         """
-        catalog, notes = self.catalog(), self._datasets.notes
         if taken := sorted(self.names() & set(names)):
             raise ValueError(f"Already registered: {', '.join(taken)}")
-        first_id = notes.get("next_id") or self._first_free_id(catalog)
-        added = [Dataset(first_id + offset, name, utc_now(), None) for offset, name in enumerate(names)]
-        owners = {**notes.get("owners", {}), **dict.fromkeys(names, owner)}
-        self._save(catalog + added, {"next_id": first_id + len(added), "owners": owners})
-        return {dataset.name: dataset.id for dataset in added}
+        added, owners = self._new_datasets(names), self._partitions.owners | dict.fromkeys(names, owner)
+        self._save(self._rows + added, next_id=self._partitions.next_id + len(added), owners=owners)
+        return added
+
+    def reserve(self, names: Collection[str]) -> list[Dataset]:
+        """Successors for registered datasets, which nobody sees until ``publish`` puts them in their places."""
+        successors = self._new_datasets(names)
+        self._save(self._rows, next_id=self._partitions.next_id + len(successors))
+        return successors
 
     def unfinished(self, owner: str) -> set[str]:
         """The datasets that ``owner`` registered and that have no count."""
-        owners = self._datasets.notes.get("owners", {})
-        return {row.name for row in self.catalog() if row.game_count is None and owners.get(row.name) == owner}
+        open_names = {row.name for row in self.catalog() if row.game_count is None}
+        return {name for name in open_names if self._partitions.owners.get(name) == owner}
 
-    def append_games(self, games: DataFrame) -> dict[int, int]:
-        """Store games, all or none, and return how many were written per dataset id.
+    def write_games(self, games: DataFrame) -> None:
+        """Write games into the partitions of datasets that are not published yet.
 
-        Each file holds one dataset, so a filter on ``dataset_id`` skips the other files by their statistics
-        and deleting a dataset rewrites no games. A game shrinks a hundredfold when it is encoded, so the rows
-        are rebalanced into files of a useful size; that also splits a large dataset among many writers.
+        A game shrinks a hundredfold when it is encoded, so the rows are rebalanced into files of a useful
+        size; that also splits a large dataset among many writers.
         """
-        stored = self._games.append(games.hint("rebalance", "dataset_id"), file_per="dataset_id")
-        return dict(stored.groupBy("dataset_id").count().collect())
+        games.hint("rebalance", "dataset_id").write.mode("append").partitionBy("dataset_id").parquet(self._games.path)
 
-    def record_counts(self, counts: dict[str, int | None]) -> None:
-        """Set the recorded game count of the named datasets."""
-        self._save(row._replace(game_count=counts.get(row.name, row.game_count)) for row in self.catalog())
+    def publish(self, datasets: Collection[Dataset], counts: Mapping[str, int]) -> None:
+        """Show the datasets' games and record their counts, in place of all earlier datasets of their names."""
+        others, visible = self._without({dataset.name for dataset in datasets})
+        counted = [dataset._replace(game_count=counts[dataset.name]) for dataset in datasets]
+        self._save(others + counted, visible=visible + [dataset.id for dataset in datasets])
 
     def delete(self, names: Collection[str]) -> list[str]:
-        """Remove datasets with their games and return the names that existed. Safe to run again."""
-        doomed = [row for row in self.catalog() if row.name in names]
-        if doomed:
-            self.record_counts(dict.fromkeys(names))
-            self._games.delete(F.col("dataset_id").isin([row.id for row in doomed]))
-            self._save(row for row in self.catalog() if row.name not in names)
-        return [row.name for row in doomed]
+        """Drop datasets with their partitions, reading no game, and return the names that existed."""
+        if deleted := sorted(self.names() & set(names)):
+            others, visible = self._without(deleted)
+            self._save(others, visible=visible)
+        return deleted
 
     def delete_all(self) -> None:
-        """Remove all games and then all datasets. Both tables stay readable."""
+        """Drop all partitions and datasets. Both tables stay readable."""
         self.create()
-        self._games.clear()
-        self._datasets.clear({"owners": {}})
-
-    def obsolete_files(self) -> list[str]:
-        """Files that deletes and updates have left unused, for a retention job to remove."""
-        return self._datasets.obsolete_files() + self._games.obsolete_files()
-
-    def _first_free_id(self, datasets: Iterable[Dataset]) -> int:
-        """Adopted games may carry ids without a dataset row, so both tables are consulted, once."""
-        highest_in_games = self.games().agg(F.max("dataset_id")).first()[0]
-        return max(0, highest_in_games or 0, *(row.id for row in datasets)) + 1
-
-    def _save(self, datasets: Iterable[Dataset], notes: dict | None = None) -> None:
-        rows = list(datasets)
-        if self._datasets.version != self._catalog_version:
-            raise ConcurrentWriteError(f"Another job has changed the datasets of {self.root}; run this one again.")
-        self._datasets.replace(rows, notes)
-        self._catalog_version, self._catalog_rows = self._catalog_version + 1, rows
+        self._refresh()
+        self._save([], visible=[], owners={})
+
+    def obsolete_folders(self) -> list[str]:
+        """The dropped partitions. A retention job may remove them while no reload is running."""
+        in_use = {row.id for row in self.catalog()} | set(self._partitions.visible)
+        return [f"{self._games.path}/{_PARTITION}{number}" for number in self._stored_ids() if number not in in_use]
+
+    def _games_of(self, ids: list[int]) -> DataFrame:
+        schema = games_schema(self.features)
+        if not ids:
+            return literal_table(self.spark, [], schema)
+        stored = self.spark.read.schema(schema).parquet(without_wildcards(self._games.path))
+        columns = (feature.column for feature in self.features)
+        return stored.where(f"dataset_id IN ({', '.join(map(str, ids))})").select("id", "dataset_id", *columns)
+
+    def _stored_ids(self) -> list[int]:
+        names = (name for name in self._games.subfolders() if name.startswith(_PARTITION))
+        return sorted(int(name.removeprefix(_PARTITION)) for name in names)
+
+    def _new_datasets(self, names: Iterable[str]) -> list[Dataset]:
+        self._refresh()
+        return [Dataset(number, name, utc_now(), None) for number, name in enumerate(names, self._partitions.next_id)]
+
+    def _without(self, names: Collection[str]) -> tuple[list[Dataset], list[int]]:
+        gone = {row.id for row in self.catalog() if row.name in names}
+        others = [row for row in self._rows if row.id not in gone]
+        return others, [number for number in self._partitions.visible if number not in gone]
+
+    def _refresh(self) -> None:
+        if (edition := self._datasets.edition()) != self._edition:
+            self._edition, self._rows = edition, dataset_rows(self._datasets.read(edition))
+            self._partitions = _Partitions(**self._datasets.notes(edition))
+
+    def _save(self, rows: list[Dataset], **changes) -> None:
+        partitions = replace(self._partitions, **changes)
+        self._datasets.replace(rows, asdict(partitions), self._edition)
+        self._edition, self._rows, self._partitions = self._edition + 1, rows, partitions

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from threading import Lock
+
 from pyspark.sql import DataFrame
 
 from plyhouse.operators.ingest import ingest_datasets
@@ -19,6 +22,20 @@ class DumpWatcher(StreamingJob):
         super().__init__(store.spark, root)
         self.store = store
         self.landing = landing
+        self._writing = Lock()
+
+    def watch(self, every: str | None = None, listing_seconds: int = 60) -> None:
+        """Load what has arrived or, given an interval such as ``"1 minute"``, go on until the stream is stopped.
+
+        Spark's file source never announces a file of no bytes, so those are looked for in the folder's listing.
+        """
+        query, ended = self.start(self.arrivals(), every), False
+        try:
+            while not ended:
+                ended = query.awaitTermination(listing_seconds)
+                self._ingest([name for name, dump in self.landing.monthly_dumps().items() if not dump.size])
+        finally:
+            query.stop()
 
     def arrivals(self) -> DataFrame:
         """A stream of the names of new monthly dumps. An unfinished download does not have such a name yet."""
@@ -29,8 +46,11 @@ class DumpWatcher(StreamingJob):
         return dumps.selectExpr("substring_index(path, '/', -1) AS file_name")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Ingest the announced dumps, first clearing away what an interrupted attempt of this job left of them."""
-        names = sorted(row.file_name.removesuffix(DUMP_SUFFIX) for row in batch.collect())
-        if interrupted := self.store.unfinished(self.root) & set(names):
-            self.store.delete(interrupted)
-        ingest_datasets(self.store, self.landing, names, owner=self.root)
+        """Ingest the announced dumps."""
+        self._ingest(sorted(row.file_name.removesuffix(DUMP_SUFFIX) for row in batch.collect()))
+
+    def _ingest(self, names: Collection[str]) -> None:
+        """First clear away what an interrupted attempt of this job left of the datasets."""
+        with self._writing:
+            self.store.delete(self.store.unfinished(self.root) & set(names))
+            ingest_datasets(self.store, self.landing, names, owner=self.root)

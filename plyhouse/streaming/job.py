@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plyhouse.sources.filesystem import Folder
-from plyhouse.sources.versioned import VersionedTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -16,8 +15,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 class StreamingJob(ABC):
     """A stream whose checkpoint and result tables lie together under ``root``.
 
-    After a failure Spark delivers the last micro-batch again. A table that this would harm publishes a
-    batch's id together with its rows (``stamp``) and is skipped if it already has that batch (``lacks``).
+    After a failure Spark delivers the last micro-batch again. A table that grows therefore keeps each batch
+    as a part under its id, and a part that exists is not written again.
     """
 
     # Jobs whose state is a small summary fix its partitions; it would otherwise get one per shuffle task.
@@ -52,17 +51,3 @@ class StreamingJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()
-
-    def table(self, name: str, schema: str) -> VersionedTable:
-        """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema)
-
-
-def stamp(batch_id: int) -> dict:
-    """The note that marks a table as containing a micro-batch."""
-    return {"batch_id": batch_id}
-
-
-def lacks(table: VersionedTable, batch_id: int) -> bool:
-    """Whether a micro-batch has yet to be written to a table."""
-    return table.notes.get("batch_id", -1) < batch_id

@@ -18,7 +18,8 @@ from plyhouse.ml.scaler import Moments, Scaler
 from plyhouse.ml.training import Settings, with_scaler
 from plyhouse.operators.sampling import DEFAULT_SEED, ticket
 from plyhouse.runtime import literal_table
-from plyhouse.sources.archive import GAME_KEY
+from plyhouse.sources.archive import GAME_KEY, SCHEMAS
+from plyhouse.sources.parts import PartedTable
 from plyhouse.streaming.job import StreamingJob
 
 log = logging.getLogger(__name__)
@@ -37,8 +38,9 @@ class Lesson(NamedTuple):
 
 
 class OnlineTraining(StreamingJob):
-    """Learns from a stream of stored games, in which each dataset must arrive whole.
+    """Learns from a stream of stored games of the given ``schema``, whose datasets arrive in name order.
 
+    A dataset may span any number of batches. Its games wait until a later one has begun or ``close`` is called.
     ``datasets`` gives the current datasets table, as ``GameStore.datasets`` does; other games are ignored.
     The model in ``model_folder`` loads like any other. The optimiser's state, the scaler's moments and
     the datasets learned so far are saved in the same step as its weights, so they cannot fall out of line.
@@ -52,37 +54,55 @@ class OnlineTraining(StreamingJob):
         settings: Settings = Settings(),
         inputs: Inputs = STANDARD_INPUTS,
         seed: int = DEFAULT_SEED,
+        schema: str = SCHEMAS["games"],
     ):
         super().__init__(spark, root)
         self.datasets, self.settings, self.inputs, self.seed = datasets, settings, inputs, seed
         self.model_folder = f"{root}/model"
         self._saved = tensor_table(spark, self.model_folder)
+        self._arrived = PartedTable(spark, f"{self.root}/arrived", f"{schema}, batch_id bigint")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Make one pass over each new dataset of the batch, in name order, and save the model."""
-        games = batch.join(self.datasets().selectExpr("id AS dataset_id", "name AS dataset"), "dataset_id")
-        arrived = Scaler.fit_each(games, "dataset", self.inputs)
-        learned = {lesson.dataset for lesson in self.lessons()}
-        if repeated := sorted(arrived.keys() & learned):
+        """Keep the batch's games, and learn the datasets that they show to be complete."""
+        self._arrived.write(batch_id, batch.withColumn("batch_id", F.lit(batch_id)))
+        self._learn_waiting(keep_last=True)
+
+    def close(self) -> None:
+        """Learn the last dataset too. Call it, with the stream stopped, once all of that dataset has arrived."""
+        self._learn_waiting(keep_last=False)
+
+    def _learn_waiting(self, keep_last: bool) -> None:
+        """Make one pass over each complete dataset, in name order. Batches that are used up are not read again."""
+        first_open = self._saved.notes().get("first_open_batch", 0)
+        batches = [number for number in self._arrived.parts() if number >= first_open]
+        names = self.datasets().selectExpr("id AS dataset_id", "name AS dataset")
+        games = self._arrived.read(batches).where(self.inputs.is_clean()).join(names, "dataset_id")
+        spans = games.groupBy("dataset").agg(F.min("batch_id"), F.max("batch_id")).collect()
+
+        learned, seen = {lesson.dataset for lesson in self.lessons()}, self._saved.notes().get("last_batch", -1)
+        if repeated := sorted(name for name, _, last in spans if name in learned and last > seen):
             log.warning("These datasets have been learned before and are not learned again: %s", ", ".join(repeated))
-        if new := {name: arrived[name] for name in sorted(arrived.keys() - learned)}:
-            self._learn(games.where(F.col("dataset").isin(*new)), new)
+        waiting = sorted((name, first) for name, first, _ in spans if name not in learned)
+        if complete := [name for name, _ in (waiting[:-1] if keep_last else waiting)]:
+            progress = {"first_open_batch": waiting[-1][1] if keep_last else batches[-1] + 1, "last_batch": batches[-1]}
+            self._learn(games.where(F.col("dataset").isin(complete)), progress)
 
     def lessons(self) -> list[Lesson]:
         """The datasets learned so far, in order."""
-        return [Lesson(*saved) for saved in self._saved.notes.get("lessons", [])]
+        return [Lesson(*saved) for saved in self._saved.notes().get("lessons", [])]
 
     def report(self) -> DataFrame:
         """``lessons`` as a table."""
         return literal_table(self.spark, self.lessons(), _REPORT_SCHEMA)
 
-    def _learn(self, games: DataFrame, scalers: dict[str, Scaler]) -> None:
+    def _learn(self, games: DataFrame, progress: dict) -> None:
         """Each dataset is tested with the scaler so far, and joins the scaler before it is learned."""
         (trainee, scaler), lessons = self._resume(), self.lessons()
+        scalers = dict(sorted(Scaler.fit_each(games, "dataset", self.inputs).items()))
         part = (F.array_position(F.lit(list(scalers)), F.col("dataset")) - 1).alias("part")
         rows = self.inputs.training_rows(games, [part, ticket(GAME_KEY, self.seed), F.expr("false AS held_out")])
         sizes = dict(enumerate(own.games for own in scalers.values()))
-        with laid_out(rows, sizes, self.settings.batch_size) as parts:
+        with laid_out(rows, sizes, *self.settings.layout) as parts:
             for number, (name, own) in enumerate(scalers.items()):
                 tested = trainee.network if lessons else None
                 games_before, scaler = scaler.games, Scaler.merged([scaler, own])
@@ -90,15 +110,15 @@ class OnlineTraining(StreamingJob):
                 ((trainee, _, test),) = run_pass(parts[number], [trainee], (self.seed, len(lessons)), test_all=True)
                 lessons.append(Lesson(name, own.games, games_before, *(test.means() if tested else ())))
 
-        notes = {"lessons": lessons, "moments": scaler.moments}
+        notes = {"lessons": lessons, "moments": scaler.moments, **progress}
         model = OutcomeModel(trainee.network, self.inputs)
         model.save(self.spark, self.model_folder, notes, learner_state=trainee.state)
 
     def _resume(self) -> tuple[Trainee, Scaler]:
         settings = self.settings
         network, state = untrained_network(self.inputs, settings.hidden, self.seed), None
-        if self._saved.exists():
+        if self._saved.edition():
             tensors = fetch_tensors(self._saved.read())
             network, state = OutcomeModel.from_arrays(tensors, self.inputs).network, tensors["learner_state"]
-        scaler = Scaler({name: Moments(*saved) for name, saved in self._saved.notes.get("moments", {}).items()})
+        scaler = Scaler({name: Moments(*saved) for name, saved in self._saved.notes().get("moments", {}).items()})
         return Trainee(network, state, settings.learning_rate, settings.dropout, settings.batch_size), scaler

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from plyhouse.ml.model import Model
 from plyhouse.ml.scoring import PROBABILITY_COLUMNS, answer_requests
 from plyhouse.runtime import temporary_table
+from plyhouse.sources.parts import PartedTable
 from plyhouse.streaming.job import StreamingJob
 
 _REQUEST = "request_id bigint, requested_at timestamp_ntz"
+_CHANCES = "p_black double, p_draw double, p_white double"
 
 
 class Predictions(StreamingJob):
@@ -23,8 +25,8 @@ class Predictions(StreamingJob):
     def __init__(self, spark: SparkSession, root: str, model: Model):
         super().__init__(spark, root)
         self.model = model
-        self.answers = self.table("answers", f"{_REQUEST}, p_black double, p_draw double, p_white double")
-        self.rejects = self.table("rejects", f"{_REQUEST}, error string")
+        self.answers = PartedTable(spark, f"{self.root}/answers", f"{_REQUEST}, {_CHANCES}")
+        self.rejects = PartedTable(spark, f"{self.root}/rejects", f"{_REQUEST}, error string")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Answer the requests that are in neither table.
@@ -37,8 +39,8 @@ class Predictions(StreamingJob):
         nearby = self.report().where(F.col("request_id").between(lowest, highest))
         new = requests.join(nearby.join(requests, "request_id", "left_semi"), "request_id", "left_anti")
         with temporary_table(answer_requests(new, self.model, keep=["request_id", "requested_at"])) as replies:
-            self.answers.append(replies.where("error IS NULL"))
-            self.rejects.append(replies.where("error IS NOT NULL"))
+            self.answers.write(batch_id, replies.where("error IS NULL"))
+            self.rejects.write(batch_id, replies.where("error IS NOT NULL"))
 
     def report(self) -> DataFrame:
         """Answers and rejects together, one row per request."""

@@ -17,22 +17,23 @@ from plyhouse.ml.model import Model
 from plyhouse.operators.deliveries import played_at
 from plyhouse.operators.openings import results_by_opening, with_places
 from plyhouse.operators.parsing import encoded, select_once
-from plyhouse.streaming.job import StreamingJob, stamp
+from plyhouse.sources.parts import ReplacedTable
+from plyhouse.streaming.job import StreamingJob
 
 
 class SummaryJob(StreamingJob):
-    """A job whose result is one small table of the columns in ``schema``."""
+    """A job whose result is one small table of the columns in ``schema``. Its first start fixes its partitions."""
 
     schema: str
-    state_partitions = 2
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int = 2):
         super().__init__(spark, root)
-        self.summary = self.table("summary", self.schema)
+        self.state_partitions = state_partitions
+        self.summary = ReplacedTable(spark, f"{self.root}/summary", self.schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the table. A repeated batch is written too, because computing it is what saves the state."""
-        self.summary.replace(batch, stamp(batch_id))
+        self.summary.replace(batch)
 
 
 class OpeningResults(SummaryJob):

@@ -1,12 +1,14 @@
 """Tables with one current row per game or per player, merged from a stream of raw tags.
 
 These grow with the data and a correction may come at any time, so they are not held as streaming
-state, which no watermark could trim. Each micro-batch is reduced to one row per key and merged into the
-stored table, where only the files that hold one of its keys are rewritten.
+state, which no watermark could trim. Each micro-batch is reduced to one row per key and stored as a
+delta, without reading anything older. Readers combine the deltas, and a separate job folds them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,37 @@ from plyhouse.operators.deliveries import current_games, encode_deliveries, has_
 from plyhouse.operators.parsing import encoded, select_once
 from plyhouse.operators.players import is_player
 from plyhouse.sources.archive import SCHEMAS
-from plyhouse.streaming.job import StreamingJob, lacks, stamp
+from plyhouse.sources.parts import PartedTable
+from plyhouse.streaming.job import StreamingJob
+
+
+class MergedTable:
+    """One row per key, from a delta per batch. ``combine`` reduces rows to one per key, and takes its own output."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
+        self._combine = combine
+        self.deltas = PartedTable(spark, f"{root}/deltas", schema)
+        # Part N holds all batches up to N, so older parts and deltas are no longer read.
+        self._folded = PartedTable(spark, f"{root}/folded", schema)
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in a batch, unless it is there already. This costs as much as the batch, whatever the table holds."""
+        self.deltas.write(batch_id, self._combine(rows))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._up_to(max(self.deltas.parts() + self._folded.parts(), default=-1))
+
+    def fold(self) -> None:
+        """Store the current rows, so that readers start from them. It may run while the stream does."""
+        for last in self.deltas.parts()[-1:]:
+            self._folded.write(last, self._up_to(last))
+
+    def _up_to(self, last: int) -> DataFrame:
+        base = [part for part in self._folded.parts() if part <= last][-1:]
+        newer = [part for part in self.deltas.parts() if max(base, default=-1) < part <= last]
+        folded = self._folded.read(base)
+        return self._combine(folded.union(self.deltas.read(newer))).select(folded.columns) if newer else folded
 
 
 class CurrentGames(StreamingJob):
@@ -26,19 +58,14 @@ class CurrentGames(StreamingJob):
         super().__init__(spark, root)
         self.features = features
         identity = "site string, received_at timestamp_ntz, record_id bigint, dataset string, played_at timestamp_ntz"
-        self.games = self.table("games", f"{identity}, {stored_columns(features)}, deliveries bigint")
-        self.unidentified = self.table("unidentified", SCHEMAS["game_tags"])
+        schema = f"{identity}, {stored_columns(features)}, deliveries bigint"
+        self.games = MergedTable(spark, f"{self.root}/games", schema, current_games)
+        self.unidentified = PartedTable(spark, f"{self.root}/unidentified", SCHEMAS["game_tags"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Insert new games and replace corrected ones. An older delivery only adds to the count.
-
-        No file mixes datasets, so months that get no more corrections are never written again.
-        """
-        if lacks(self.games, batch_id):
-            deliveries = encode_deliveries(batch, self.features)
-            self.games.upsert(deliveries, ["site"], current_games, stamp(batch_id), file_per="dataset")
-        if lacks(self.unidentified, batch_id):
-            self.unidentified.append(batch.where(~has_site()), stamp(batch_id))
+        """Insert new games and replace corrected ones. An older delivery only adds to the count."""
+        self.games.merge(encode_deliveries(batch, self.features), batch_id)
+        self.unidentified.write(batch_id, batch.where(~has_site()))
 
     def report(self) -> DataFrame:
         """The current games."""
@@ -55,12 +82,10 @@ class PlayerRatings(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.ratings = self.table("ratings", self._SCHEMA)
+        self.ratings = MergedTable(spark, f"{self.root}/ratings", self._SCHEMA, self._combine)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge in both sides of every game. One that arrives late can raise the peak but not the latest rating."""
-        if not lacks(self.ratings, batch_id):
-            return
         values = map(encoded, (WHITE_ELO, BLACK_ELO, TIME_CONTROL))
         each_side = "stack(2, white_tag, true, white_elo, black_tag, false, black_elo)"
         sides = select_once(batch, "record_id", "white_tag", "black_tag", played_at(), *values).select(
@@ -70,7 +95,7 @@ class PlayerRatings(StreamingJob):
             "record_id",
         )
         observed = sides.where(is_player(F.col("player"))).dropna().withColumn("peak_elo", F.col("latest_elo"))
-        self.ratings.upsert(observed, self._KEYS, self._combine, stamp(batch_id))
+        self.ratings.merge(observed, batch_id)
 
     def _combine(self, ratings: DataFrame) -> DataFrame:
         return keep_latest(ratings, self._KEYS, self._ORDER, peak_elo=F.max("peak_elo"))

@@ -12,13 +12,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from plyhouse.errors import DumpError
+from plyhouse.operators.ingest import backfill
+from plyhouse.operators.parsing import parse_games
 from plyhouse.operators.sampling import write_example_dump
 from plyhouse.plans import dumps as jobs
-from plyhouse.runtime import literal_table
-from plyhouse.sources import assembly, frames
+from plyhouse.runtime import literal_table, materialize
+from plyhouse.sources import assembly, export, frames
 from plyhouse.sources.archive import SCHEMAS
 from plyhouse.sources.export import export_dumps, restore_files
 from plyhouse.sources.landing import LandingFolder, dataset_name, month_range
+from plyhouse.sources.store import GameStore
 from tests import brute_force
 from tests.support import assert_same_rows, compress, game_text, physical_plan, table_rows
 
@@ -58,11 +61,12 @@ def test_overlap(spark, archive):
 def test_spans_own_each_byte_once_wherever_frames_and_splits_end(pieces, frame_bytes, split_bytes, block_bytes):
     text = "".join(pieces).encode()
     file = pa.BufferReader(compress(text, frame_bytes))
-    starts = range(0, file.size(), split_bytes)
-    probes = [probe for at in starts for probe in frames.probe_range(file, at, min(at + split_bytes, file.size()))]
+    splits = range(split_bytes, file.size(), split_bytes)
+    starts = filter(None, (frames.first_frame(file, at, min(at + split_bytes, file.size())) for at in splits))
+    spans = itertools.pairwise([0, *starts, file.size()])
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frames, "_TEXT_BLOCK_BYTES", block_bytes)
-        blocks = [block for probe in probes for block in frames.span_text(file, probe.start, probe.text_bytes) if block]
+        blocks = [block for start, end in spans for block in frames.SpanText(file, start, end) if block]
     assert b"".join(blocks) == text
     assert all(block.startswith(frames.SEPARATOR) for block in blocks[1:])
 
@@ -86,12 +90,48 @@ def test_spans_own_each_byte_once_wherever_frames_and_splits_end(pieces, frame_b
 )
 def test_one_dump_is_shared_among_tasks(spark, tmp_path, content, shuffles_records):
     (tmp_path / "big.pgn.zst").write_bytes(content)
-    records = LandingFolder(spark, tmp_path, split_bytes=2000).verify().records()
-    rows = sorted(records.select("record_id", "pgn", F.spark_partition_id().alias("task")).collect())
+    plans = []
+
+    def stage(records):
+        plans.append(physical_plan(records))
+        return materialize(records.withColumn("task", F.spark_partition_id()))
+
+    rows = sorted(LandingFolder(spark, tmp_path, split_bytes=2000).scan(stage=stage).rows.collect())
     assert [row.pgn for row in rows] == GAMES
     assert len({row.record_id for row in rows}) == len(GAMES)
     assert max(Counter(row.task for row in rows).values()) < len(GAMES) / 3
-    assert ("hashpartitioning(dataset" in physical_plan(records)) == shuffles_records
+    assert ("hashpartitioning(dataset" in plans[-1]) == shuffles_records
+
+
+def test_moves_are_cut_off_before_one_frame_is_dealt_out(spark, tmp_path):
+    texts = [*GAMES, game_text("1/2-1/2"), game_text("1. e4 x1/2-1/2"), game_text("e4\n[A] 0-1"), '[Event "short"] 1-0']
+    (tmp_path / "big.pgn.zst").write_bytes(compress("\n\n".join(texts)))
+
+    def stage(records):
+        assert "regexp_extract(pgn" in physical_plan(records).partition("hashpartitioning(dataset")[2]
+        return materialize(records)
+
+    brief = LandingFolder(spark, tmp_path, split_bytes=2000).scan(stage=stage, moves=False).rows
+    assert brief.where("pgn LIKE '%1. e4%'").isEmpty()
+    assert_same_rows(parse_games(brief), map(brute_force.stored_values, texts))
+
+
+@pytest.mark.parametrize("job", ["ingest", "sample"])
+def test_a_dump_is_decompressed_once(spark, tmp_path, monkeypatch, job):
+    (tmp_path / "standard_rated_2024-02.pgn.zst").write_bytes(compress(TEXT))
+    decompress, text_bytes = frames._decompress, spark.sparkContext.accumulator(0)
+
+    def counting(file, position):
+        for text, frame_end in decompress(file, position):
+            text_bytes.add(len(text))
+            yield text, frame_end
+
+    monkeypatch.setattr(frames, "_decompress", counting)
+    if job == "ingest":
+        backfill(GameStore(spark, tmp_path / "store"), LandingFolder(spark, tmp_path))
+    else:
+        write_example_dump(LandingFolder(spark, tmp_path), "2024-02", 10)
+    assert text_bytes.value == len(TEXT.encode())
 
 
 def test_damage_anywhere_makes_only_that_dump_unreadable(spark, tmp_path):
@@ -102,9 +142,9 @@ def test_damage_anywhere_makes_only_that_dump_unreadable(spark, tmp_path):
     }
     for name, content in {"sound": sound, "nothing": b"", **damaged}.items():
         (tmp_path / f"{name}.pgn.zst").write_bytes(content)
-    verified = LandingFolder(spark, tmp_path, split_bytes=5000).verify()
-    assert verified.unreadable.keys() == damaged.keys()
-    assert verified.records().groupBy("dataset").count().collect() == [("sound", len(GAMES))]
+    scan = LandingFolder(spark, tmp_path, split_bytes=5000).scan()
+    assert (scan.unreadable.keys(), scan.records) == (damaged.keys(), {"sound": len(GAMES), "nothing": 0})
+    assert scan.rows.groupBy("dataset").count().collect() == [("sound", len(GAMES))]
 
 
 def test_export_replaces_files_and_measures_them(spark, archive, tmp_path):
@@ -132,9 +172,15 @@ def test_a_large_dataset_is_exported_by_many_tasks_and_scans_back(spark, tmp_pat
     assert export_dumps(records, tmp_path, frame_bytes=3000) == {"big.pgn.zst": len(GAMES)}
     (file,) = tmp_path.iterdir()
     assert brute_force.decompress(file.read_bytes()).decode() == TEXT + "\n\n"
-    verified = LandingFolder(spark, tmp_path, split_bytes=2000).verify()
-    assert len(verified.spans) > 10
-    assert_same_rows(verified.records().select("pgn"), zip(GAMES))
+    assert file.read_bytes().count(frames.FRAME_MAGIC) > 10
+    assert_same_rows(LandingFolder(spark, tmp_path, split_bytes=2000).scan().rows.select("pgn"), zip(GAMES))
+
+
+def test_the_tasks_of_an_export_grow_with_its_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "write_files", lambda blocks, _: physical_plan(blocks))
+    for count in (999, 4999):
+        records = spark.range(count).selectExpr("id AS record_id", "string(id) AS dataset", "repeat('x', 800) AS pgn")
+        assert f"NULLS FIRST, {count + 1})" in export_dumps(records, tmp_path, frame_bytes=100)
 
 
 def test_a_file_name_cannot_leave_the_folder(spark, tmp_path):

@@ -1,7 +1,9 @@
 """The life of datasets in the store."""
 
+import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,12 +15,12 @@ from plyhouse.operators.inventory import audit_counts, dataset_status
 from plyhouse.operators.sql import ReportFolder
 from plyhouse.plans import ingestion as jobs
 from plyhouse.plans.workspace import open_store
+from plyhouse.sources.filesystem import Folder
 from plyhouse.sources.landing import LandingFolder
 from plyhouse.sources.store import GameStore
-from plyhouse.sources.versioned import VersionedTable
 from plyhouse.streaming.ingest import DumpWatcher
 from tests import brute_force
-from tests.support import assert_same_rows, compress, game_text, table_rows
+from tests.support import assert_same_rows, compress, game_text, physical_plan, table_rows
 
 MARCH, APRIL = "standard_rated_2024-03", "standard_rated_2024-04"
 
@@ -150,16 +152,38 @@ def test_a_second_backfill_adds_nothing(store, landing):
     assert store.games().count() == 42
 
 
-def test_an_interrupted_delete_shows_as_corrupted_and_can_be_finished(store, landing, monkeypatch):
+def test_an_interrupted_delete_changes_nothing_and_can_be_run_again(store, landing, monkeypatch):
     ingest.backfill(store, landing)
-    april_files = {row[0] for row in store.games().where("dataset_id = 2").select(F.input_file_name()).collect()}
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(VersionedTable, "delete", fail)
+        patch.setattr(Folder, "rename", fail)
         store.delete([MARCH])
-    assert_same_rows(audit_counts(**store.tables()).select("name", "state"), [(MARCH, "corrupted"), (APRIL, "ok")])
+    assert_same_rows(audit_counts(**store.tables()).select("name", "state"), [(MARCH, "ok"), (APRIL, "ok")])
     store.delete([MARCH])
     assert_same_rows(audit_counts(**store.tables()).select("name", "state"), [(APRIL, "ok")])
-    assert april_files <= set(store.games().inputFiles())
+
+
+def test_reading_or_deleting_a_dataset_opens_no_file_of_another(store, landing):
+    ingest.backfill(store, landing)
+    for file in Path(store.root).glob("games/dataset_id=2/*.parquet"):
+        # Made-up damage, on which any reader of April's files would fail.
+        file.write_bytes(b"not Parquet")
+    march = store.games().where("dataset_id = 1")
+    assert re.search(r"PartitionFilters: \[[^]]*dataset_id", physical_plan(march))
+    assert len(march.collect()) == 30
+    assert store.delete([MARCH]) == [MARCH]
+    assert [Path(folder).name for folder in store.obsolete_folders()] == ["dataset_id=1"]
+
+
+@pytest.mark.parametrize("step", ["write_games", "publish"])
+def test_a_failed_reload_keeps_the_old_games(store, landing, monkeypatch, step):
+    ingest.backfill(store, landing)
+    before = store.catalog()
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(GameStore, step, fail)
+        ingest.reload_datasets(store, landing)
+    assert (store.catalog(), store.games().count()) == (before, 42)
+    assert ingest.reload_datasets(store, landing) == [MARCH, APRIL]
+    assert_same_rows(store.games().groupBy("dataset_id").count(), [(5, 30), (6, 12)])
 
 
 def test_an_emptied_store_answers_like_a_new_one(store, landing):
@@ -184,12 +208,23 @@ def test_a_feature_added_later_is_null_for_earlier_games(spark, store, landing):
     assert_same_rows(wider.games().groupBy("termination").count(), [(None, 30), (0, 12)])
 
 
-@pytest.mark.parametrize("step", ["append_games", "record_counts"])
+@pytest.mark.parametrize("step", ["write_games", "publish"])
 def test_the_watcher_finishes_a_replayed_batch_without_doubling_games(store, landing, tmp_path, monkeypatch, step):
     watcher = DumpWatcher(store, landing, tmp_path / "watch")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(GameStore, step, fail)
-        watcher.catch_up(watcher.arrivals())
-    watcher.catch_up(watcher.arrivals())
+        watcher.watch()
+    watcher.watch()
     audit = audit_counts(**store.tables()).select("name", "stored_games", "state")
     assert_same_rows(audit, [(MARCH, 30, "ok"), (APRIL, 12, "ok")])
+
+
+def test_the_watcher_loads_dumps_of_no_bytes_as_a_backfill_does(spark, store, landing, tmp_path):
+    # The first arrives beside other dumps, and the second alone.
+    for month in ("2024-05", "2024-06"):
+        (tmp_path / "landing" / f"standard_rated_{month}.pgn.zst").touch()
+        DumpWatcher(store, landing, tmp_path / "watch").watch()
+        assert store.find(f"standard_rated_{month}").game_count == 0
+    ingest.backfill(at_once := GameStore(spark, tmp_path / "other"), landing)
+    watched, expected = (audit_counts(**one.tables()).drop("dataset_id") for one in (store, at_once))
+    assert_same_rows(watched, expected.collect())

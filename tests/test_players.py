@@ -3,16 +3,17 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plyhouse.operators import elo, players, pools, strength
+from plyhouse.operators import elo, players, pools, skew, strength
 from plyhouse.operators.skew import HotKeys
 from plyhouse.plans import players as jobs
 from plyhouse.plans.players_sql import PAIRINGS
-from plyhouse.runtime import literal_table
+from plyhouse.runtime import literal_table, shared_folder
 from plyhouse.sources.archive import read_table
 from tests import brute_force
 from tests.awkward import SKIPPED_HOUR
@@ -94,28 +95,41 @@ def shuffling(spark):
     return session
 
 
-def test_an_unbeaten_bot_in_half_of_all_games_with_salted_joins(shuffling, tmp_path):
+def test_an_unbeaten_bot_in_half_of_all_games_with_salted_joins(shuffling, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
     pick, people = random.Random(2).choice, [f"p{number}" for number in range(60)]
     games = [("bot", pick(people), "1-0") for _ in range(400)] + [("a", "b", "1-0")] * 90 + [("a", "b", "0-1")] * 10
     folder = archive_of(tmp_path, games + [(pick(people), pick(people), pick(["1-0", "1/2-1/2"])) for _ in range(300)])
     tags, played = read_table(shuffling, folder, "game_tags"), pairings(folder)
-    assert_same_rows(pools.find_pools(players.encounters(tags), hot_rows=20), expected_pools(played))
-    assert_same_rows(elo.replay_periods(players.encounters(tags, "dataset"), hot_rows=20), expected_ratings(played))
-    for limit in (0, strength.BROADCAST_BYTES):
-        fitted = strength.fit_strengths(players.encounters(tags), broadcast_bytes=limit, hot_rows=20)
-        assert_same_rows(fitted, expected_strengths(played), tolerance=1e-6)
+    assert_same_rows(pools.find_pools(players.encounters(tags)), expected_pools(played))
+    assert_same_rows(elo.replay_periods(players.encounters(tags, "dataset")), expected_ratings(played))
+    assert_same_rows(strength.fit_strengths(players.encounters(tags)), expected_strengths(played), tolerance=1e-6)
+
+
+def test_the_strength_fit_keeps_at_most_two_iterates(spark, tmp_path, monkeypatch):
+    scratch, alive, write = Path(shared_folder(spark), "plyhouse"), [], strength.temporary_table
+
+    def count_and_write(rows):
+        alive.append(len(list(scratch.glob("_temporary-*"))))
+        return write(rows)
+
+    monkeypatch.setattr(strength, "temporary_table", count_and_write)
+    jobs.player_strength_fit(spark, archive_of(tmp_path, [("a", "b", "1-0")] * 3 + [("b", "c", "1/2-1/2")]))
+    assert len(alive) > 3 and max(alive) == 1
+    assert not list(scratch.glob("_temporary-*"))
 
 
 def test_a_long_chain_of_players_is_one_pool(spark, tmp_path):
     folder = archive_of(tmp_path, [(f"p{number:04d}", f"p{number + 1:04d}", "0-1") for number in range(1500)])
-    found = pools.find_pools(players.encounters(read_table(spark, folder, "game_tags")), hot_rows=300)
+    found = pools.find_pools(players.encounters(read_table(spark, folder, "game_tags")))
     assert found.groupBy("pool", "pool_players", "pool_games").count().collect() == [("p0000", 1501, 1500, 1501)]
 
 
-def test_a_hot_key_is_joined_by_many_tasks(shuffling):
+def test_a_hot_key_is_joined_by_many_tasks(shuffling, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
     shuffling.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = shuffling.range(6000).selectExpr("id", "if(id < 4000, 0, id) AS key")
-    hot = HotKeys.find(rows, "key", 6000, hot_rows=100)
+    hot = HotKeys.find(rows, "key", 6000)
     joined = hot.join(
         rows, literal_table(shuffling, [(0, "hot"), (5000, "cold")], "key bigint, label string"), "key", "left"
     )

@@ -9,6 +9,7 @@ from plyhouse.ml.scaler import Scaler
 from plyhouse.plans import scoring, streams, streams_sql
 from plyhouse.plans.workspace import saved_model
 from plyhouse.sources.archive import read_table
+from plyhouse.sources.parts import PartedTable
 from plyhouse.streaming.feeds import replay
 from plyhouse.streaming.learning import OnlineTraining
 from plyhouse.streaming.predictions import Predictions
@@ -58,6 +59,27 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, awkward, tmp_path, job_ty
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+@pytest.mark.parametrize(
+    ("job_type", "table", "statement"),
+    [(CurrentGames, "games", streams_sql.CURRENT_GAMES), (PlayerRatings, "ratings", streams_sql.CURRENT_RATINGS)],
+    ids=["games", "ratings"],
+)
+def test_an_upsert_costs_as_much_as_its_batch(spark, medium, tmp_path, monkeypatch, job_type, table, statement):
+    job, tags = job_type(spark, tmp_path), read_table(spark, medium, "game_tags")
+    merged, is_late = getattr(job, table), F.col("record_id").isin([row.record_id for row in tags.head(75)])
+    job.write_batch(tags.where(~is_late), 0)
+    merged.fold()
+    with monkeypatch.context() as patch:
+        patch.setattr(PartedTable, "read", lambda *_: pytest.fail("The history was read."))
+        job.write_batch(tags.where(is_late), 1)
+    assert 0 < merged.deltas.read([1]).count() <= 2 * 75
+    expected = duck(medium, statement).fetchall()
+    assert_same_rows(job.report(), expected)
+    merged.fold()
+    assert_same_rows(job.report(), expected)
+    assert not any("/deltas/" in file for file in job.report().inputFiles())
+
+
 def test_deliveries_without_a_site_are_set_aside_once(spark, awkward, tmp_path):
     job = crashing(CurrentGames)(spark, tmp_path)
     replay(read_table(spark, awkward, "game_tags"), job)
@@ -98,7 +120,13 @@ def test_online_training_does_not_depend_on_batches_or_crashes(spark, games, dat
     at_once = OnlineTraining(spark, tmp_path / "a", datasets)
     interrupted = crashing(OnlineTraining)(spark, tmp_path / "b", datasets)
     replay(games, at_once, waves=1)
-    replay(games, interrupted, waves=4, wave=F.col("dataset_id") - 1)
+    # The second dataset is spread over the first three batches, and the fourth over the last two.
+    wave = F.expr("array(0, pmod(hash(id), 3), 2, 2 + pmod(hash(id), 2))[dataset_id - 1]")
+    replay(games, interrupted, waves=4, wave=wave)
+    assert [lesson.dataset for lesson in interrupted.lessons()] == ["1", "2", "3"]
+    for job in (at_once, interrupted):
+        job.close()
+    assert sum(lesson.games for lesson in interrupted.lessons()) == Scaler.fit(games).games
     assert_same_rows(interrupted.report(), at_once.report().collect(), tolerance=1e-6)
     means = OutcomeModel.load(spark, interrupted.model_folder).network.tensors["scaler_mean"]
     assert list(means) == pytest.approx([item.mean for item in Scaler.fit(games).moments.values()])
@@ -107,6 +135,8 @@ def test_online_training_does_not_depend_on_batches_or_crashes(spark, games, dat
 def test_online_training_never_learns_a_redelivered_dataset_again(spark, games, datasets, tmp_path, caplog):
     job = OnlineTraining(spark, tmp_path, datasets)
     job.write_batch(games, 0)
+    job.close()
+    assert "not learned again" not in caplog.text
     learned = OutcomeModel.load(spark, job.model_folder).network.tensors["out_bias"]
     job.write_batch(games, 1)
     assert list(OutcomeModel.load(spark, job.model_folder).network.tensors["out_bias"]) == list(learned)

@@ -3,22 +3,24 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from plyhouse.errors import ModelError, NotEnoughGamesError
-from plyhouse.ml import blocks, opening_models, workflows
+from plyhouse.ml import blocks, mixing, model, opening_models, training, workflows
 from plyhouse.ml.evaluation import quality_by
 from plyhouse.ml.model import OutcomeModel
 from plyhouse.ml.runlog import RunLog, lineage
 from plyhouse.ml.scaler import Scaler
-from plyhouse.ml.training import Settings, TrainingData, train, train_together
+from plyhouse.ml.training import Run, Settings, TrainingData, train, train_together
 from plyhouse.operators import sums
 from plyhouse.plans import streams
 from plyhouse.plans import training as jobs
-from plyhouse.plans.workspace import open_store
+from plyhouse.plans.workspace import open_landing, open_store, saved_model
 from plyhouse.runtime import literal_table
 from plyhouse.sources.archive import read_table
 from tests import brute_force
@@ -119,11 +121,72 @@ def test_learning_month_by_month(spark, medium, by_dataset):
     assert accuracy >= higher_rating_share([game for row in mature for game in by_dataset[row.dataset]]) - 0.04
 
 
-def test_a_declared_feature_reaches_the_network(spark, small):
-    (row,) = jobs.custom_feature_train(spark, small).collect()
+def test_a_declared_feature_reaches_a_network_that_learns_on_several_shards(spark, large, monkeypatch):
+    runs = []
+    monkeypatch.setattr(jobs, "train", lambda *arguments: runs.append(train(*arguments)) or runs[0])
+    (row,), data = jobs.custom_feature_train(spark, large).collect(), runs[0].data
     assert (row.input_width, row.parameters) == (15, 50435)
-    assert row.n_train + row.n_val + row.dropped == len(table_rows(small, "game_tags"))
+    assert row.n_train + row.n_val + row.dropped == len(table_rows(large, "game_tags"))
     assert row.n_val == math.ceil((row.n_train + row.n_val) / 10)
+    assert row.n_train > Settings().layout[0]
+    assert_good(row.val_loss, row.val_acc, data.clean.where(data.validation.is_drawn).collect())
+
+
+def test_the_standard_network_learns_on_several_shards(spark, large):
+    data = TrainingData.prepare(read_table(spark, large, "games"))
+    assert data.n_train > 4 * Settings().layout[0]
+    last = train(data).history[-1]
+    assert_good(last.val_loss, last.val_acc, data.clean.where(data.validation.is_drawn).collect())
+
+
+def test_the_size_of_the_cluster_does_not_change_a_run(spark, medium, monkeypatch):
+    histories = []
+    for cores in (1, 4, 16):
+        for module in (blocks, sums):
+            monkeypatch.setattr(module, "parallelism", lambda _, cores=cores: cores)
+        data = TrainingData.prepare(read_table(spark, medium, "games").repartition(cores))
+        histories.append(np.array(train(data, replace(QUICK, batch_size=128, epochs=2)).history))
+    assert histories[1:] == [pytest.approx(histories[0], abs=1e-6)] * 2
+
+
+@pytest.mark.parametrize(("rows", "sizes"), [(1, [1]), (64, [32, 32]), (65, [33, 32]), (66, [2, 32, 32])])
+def test_only_a_single_spare_row_joins_a_batch(rows, sizes):
+    seen = []
+
+    def backpropagate(numeric, *_):
+        seen.append(len(numeric))
+        return np.zeros((len(numeric), 3))
+
+    learner = SimpleNamespace(backpropagate=backpropagate, update=lambda _: None)
+    examples = blocks.Examples(*np.zeros((3, rows), int))
+    mixing._learn(learner, mixing.Trainee(None, None, 0.1, 0.0, 32), examples, np.random.default_rng(0))
+    assert seen == sizes
+
+
+def test_a_refresh_retrains_only_when_months_were_added(spark, medium, clean, tmp_path):
+    store, landing, run_log = open_store(spark, medium), open_landing(spark, medium), RunLog(spark, tmp_path / "runs")
+    known, earlier = store.names(), saved_model(spark, medium)
+    earlier.save(spark, tmp_path / "model")
+    rows = workflows.refresh(store, landing, tmp_path / "model", run_log).collect()
+
+    names = {dataset.id: dataset.name for dataset in store.catalog() if dataset.name not in known}
+    added = store.games().where(F.col("dataset_id").isin(*names) & earlier.inputs.is_clean())
+    old = sorted((names[row[0]], row.games, row.log_loss) for row in quality_by(added, earlier, "dataset_id").collect())
+    assert [(row.dataset, row.games, pytest.approx(row.old_loss)) for row in rows] == old
+    assert {row.n_train + row.n_val for row in rows} == {len(clean) + added.count()}
+    assert np.average([row.new_loss for row in rows], weights=[row.games for row in rows]) < entropy(added.collect())
+
+    assert workflows.refresh(store, landing, tmp_path / "model", run_log).isEmpty()
+    (run,) = run_log.runs().collect()
+    assert all(row.dataset in run.dataset_summary for row in rows)
+
+
+def test_a_model_that_could_not_be_loaded_is_not_saved(spark, small, tmp_path, monkeypatch):
+    saved = saved_model(spark, small)
+    monkeypatch.setattr(model, "LARGEST_MODEL_BYTES", 100_000)
+    for attempt in (lambda: saved.save(spark, tmp_path), lambda: saved_model(spark, small)):
+        with pytest.raises(ModelError, match="exceeds"):
+            attempt()
 
 
 def test_a_run_is_appended_to_the_log(spark, awkward):
@@ -143,20 +206,33 @@ def test_the_log_keeps_each_runs_model_and_the_folder_the_last(spark, small, tmp
     runs = [
         workflows.train_on_store(store, tmp_path / "model", run_log, Settings((width,), epochs=2)) for width in (4, 5)
     ]
-    logged = {row.run_id: row for row in run_log.runs.read().collect()}
+    logged = {row.run_id: row for row in run_log.runs().collect()}
     for run, folder in ((runs[0], logged[runs[0].run_id].model_path), (runs[1], tmp_path / "model")):
         np.testing.assert_equal(OutcomeModel.load(spark, folder).network.tensors, run.model.network.tensors)
         assert logged[run.run_id].best_val_acc == max(epoch.val_acc for epoch in run.history)
         assert f"trainable values: {run.model.network.parameters}" in logged[run.run_id].architecture
-    states = lineage(run_log.runs.read(), store.datasets()).groupBy("state").count()
+    states = lineage(run_log.runs(), store.datasets()).groupBy("state").count()
     assert states.collect() == [("current", 2 * len(store.catalog()))]
 
 
-def test_a_failed_run_is_logged_and_saves_no_model(spark, small, tmp_path):
-    run_log = RunLog(spark, tmp_path / "runs")
-    with pytest.raises(ValueError, match="negative"):
-        workflows.train_on_store(open_store(spark, small), tmp_path / "model", run_log, Settings(hidden=(-1,)))
-    assert run_log.runs.read().select("run_status", "model_path").collect() == [("FAILED", None)]
+def test_a_run_stopped_in_its_third_epoch_keeps_its_log_and_saves_no_model(spark, small, tmp_path, monkeypatch):
+    run_log, while_running = RunLog(spark, tmp_path / "runs"), []
+
+    def run_pass(stages, trainees, seed):
+        if seed[1:] == (2,):
+            while_running.extend(run_log.runs().collect())
+            raise KeyboardInterrupt
+        return mixing.run_pass(stages, trainees, seed)
+
+    monkeypatch.setattr(training, "run_pass", run_pass)
+    with pytest.raises(KeyboardInterrupt):
+        workflows.train_on_store(open_store(spark, small), tmp_path / "model", run_log)
+    (running,), (failed,) = while_running, run_log.runs().collect()
+    assert (running.run_status, running.ended_at, running.epochs) == ("RUNNING", None, 20)
+    assert failed.asDict() == running.asDict() | {"run_status": "FAILED", "ended_at": failed.ended_at}
+    assert failed.ended_at > failed.started_at
+    metrics = run_log.metrics().groupBy("run_id", "epoch_no").count()
+    assert sorted(metrics.collect()) == [(failed.run_id, 1, 4), (failed.run_id, 2, 4)]
     with pytest.raises(ModelError):
         OutcomeModel.load(spark, tmp_path / "model")
 
@@ -175,10 +251,11 @@ def test_a_hundred_clean_games_are_just_enough(spark, tmp_path):
 
 def test_many_stages_and_grouped_sums_use_every_row_and_report_true_figures(spark, medium, held_out, monkeypatch):
     data = TrainingData.prepare(read_table(spark, medium, "games"))
-    monkeypatch.setattr(blocks, "MOST_BATCHES_PER_SHARD", 40)
-    alone = train(data, QUICK)
+    settings = replace(QUICK, shard_batches=40, stage_shards=8)
+    alone = train(data, settings)
     monkeypatch.setattr(sums, "MOST_TASKS_PER_SUM", 1)
-    together, shorter = train_together(data, [QUICK, Settings(hidden=(4,), batch_size=32, epochs=1)])
+    together, shorter = Run(data, settings), Run(data, replace(settings, hidden=(4,), epochs=1))
+    train_together([together, shorter])
     assert np.array(together.history) == pytest.approx(np.array(alone.history), abs=0.01)
     assert len(shorter.history) == 1
 
@@ -223,10 +300,8 @@ def test_the_logistic_baseline_is_the_minimiser(spark, archive):
     )
 
 
-@pytest.mark.parametrize(
-    "inputs", [opening_models.MOVE_INPUTS, opening_models.BOARD_INPUTS, opening_models.HYBRID_INPUTS]
-)
-def test_opening_models_find_a_planted_signal(spark, inputs):
+@pytest.mark.parametrize("name", ["moves", "board", "hybrid"])
+def test_opening_models_find_a_planted_signal(spark, name):
     # Made-up games between equals without a capture, in which the side that pushes its f-pawn loses.
     openings = {"0-1": "f3 e5 e4 d6", "1-0": "d3 e5 e4 f6"}
     tags = dict(WhiteElo=1500, BlackElo=1500, ECO="A00", TimeControl=60)
@@ -235,16 +310,25 @@ def test_opening_models_find_a_planted_signal(spark, inputs):
         game_text(f"{openings[result]} {pick(shuffles) * 4}{result}", Site=number, **tags)
         for number, result in enumerate([*openings] * 200)
     ]
+    texts += [game_text(moves, **tags) for moves in ("e4 1-0", "e4 e4 " * 10 + "0-1")]
     table = literal_table(spark, enumerate([None, "junk", *texts]), "record_id bigint, pgn string")
-    _, quality = opening_models.train_and_test(table, inputs, QUICK)
+    _, quality = opening_models.train_and_test(table, [name], QUICK, depth=12)
     splits = {row.split: row for row in quality.collect()}
     assert sum(row.games for row in splits.values()) == len(texts)
+    assert splits["test"].dropped == 2
     assert splits["test"].accuracy > 0.95
     assert splits["test"].log_loss < splits["test"].prior_loss
 
 
 @pytest.mark.parametrize("job", [jobs.move_sequence_model, jobs.board_state_model, jobs.hybrid_outcome_model])
-def test_opening_models_beat_the_base_rates_on_unseen_games(spark, data_dir, job):
-    test = job(spark, str(data_dir / "sf0.1")).where("split = 'test'").first()
-    assert test.log_loss < test.prior_loss
-    assert test.accuracy > test.majority_acc
+def test_opening_models_beat_the_base_rates_on_unseen_games(spark, large, job):
+    tests = job(spark, large).where("split = 'test'").collect()
+    assert len({test.games for test in tests}) == 1
+    for test in tests:
+        assert test.log_loss < test.prior_loss
+        assert test.accuracy > test.majority_acc
+
+
+def test_where_openings_matter_the_hybrid_beats_the_tags_alone(spark, large):
+    losses = dict(jobs.opening_model_study(spark, large).where("split = 'test'").select("model", "log_loss").collect())
+    assert min(losses, key=losses.get) == "hybrid"
