@@ -82,7 +82,7 @@ class Island:
         return items[np.argsort(-self._lengths[items], kind="stable")]
 
     def _trade_up(self, bins: np.ndarray, room: np.ndarray) -> None:
-        """Let each displaced item take the place of a shorter one, which is easier to fit, where that fills a bin best."""
+        """Let each displaced item replace a shorter one, which is easier to fit, where that fills a bin best."""
         rivals = np.flatnonzero(room[bins] > 0)
         for item in self._random.permutation(self._displaced(bins)):
             gains = self._lengths[item] - self._lengths[rivals]
@@ -93,7 +93,7 @@ class Island:
                 room[bins[item]], rivals[best] = left[best], item
 
     def _best_fit(self, bins: np.ndarray, room: np.ndarray, items: np.ndarray) -> Packing:
-        """Put each item into the fullest bin that takes it, or a new one. Open bins are kept as ``room << 32 | bin``."""
+        """Put each item into the fullest bin that takes it, or a new one. An open bin is ``room << 32 | bin``."""
         open_bins, new_bin, chosen = np.sort((room << 32 | np.arange(len(room)))[room > 0]).tolist(), len(room), []
         for need in (self._lengths[items] << 32).tolist():
             if (place := bisect_left(open_bins, need)) < len(open_bins):

@@ -65,7 +65,8 @@ def judge_quality(
         map_texts(texts, _measure, f"doc_id bigint, host string, {measures}"), F.count("*")
     )
     failures = [F.count_if(F.expr(condition)).alias(name) for name, condition in rules.items()]
-    tallies = materialize(measured.where("host <> ''").groupBy("host").agg(F.count("*").alias("n_documents"), *failures))
+    by_host = measured.where("host <> ''").groupBy("host")
+    tallies = materialize(by_host.agg(F.count("*").alias("n_documents"), *failures))
     shrunk = {
         name: (F.col(name) + alpha) / (F.col("n_documents") + alpha + beta)
         for name, (alpha, beta) in fit_priors(tallies, list(rules)).items()

@@ -111,7 +111,7 @@ def _candidate_lines(documents: DataFrame, min_documents: int, leading_words: in
 def _generalise(lines: DataFrame, word_count: int, similarity: float) -> DataFrame:
     """``shape_id, template, template_id`` for each distinct shape."""
     shapes = materialize(lines.groupBy("shape_id", "leaf", "shape").agg(F.count_distinct("id").alias("documents")))
-    fields = shapes.selectExpr("shape_id", "leaf", "documents", "posexplode(split(string(shape), ' ')) AS (place, word)")
+    fields = shapes.selectExpr("* EXCEPT (shape)", "posexplode(split(string(shape), ' ')) AS (place, word)")
     fields = fields.withColumn("field", F.xxhash64("leaf", "place", "word"))
     shared = fields.groupBy("field").agg(F.sum("documents").alias("frequency")).where("frequency > 1")
     # The support is the frequency of the rarest word that the line needs to stay similar enough.

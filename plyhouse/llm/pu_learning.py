@@ -53,7 +53,8 @@ def fit_non_negative_pu(
         negative_risk = mixed.mean() - prior * known.mean()
         positive_gradient = -prior * positives.mean_gradient(known * (1 - known), len(weights))
         negative_gradient = unlabelled.mean_gradient(mixed * (1 - mixed), len(weights)) + positive_gradient
-        gradient = decay * weights + (-negative_gradient if negative_risk < 0 else positive_gradient + negative_gradient)
+        gradient = -negative_gradient if negative_risk < 0 else positive_gradient + negative_gradient
+        gradient += decay * weights
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (gradient**2 - variance)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-12)
