@@ -157,5 +157,5 @@ class _Search:
                 "(games * (greatest(lead, 0) + log1p(exp(-abs(lead)))) - score * lead) / 2 AS loss",
             )
         )
-        totals = terms.groupBy("player").sum().toDF(*terms.columns).join(points, "player")
+        totals = terms.groupBy("player").sum(*terms.columns[1:]).toDF(*terms.columns).join(points, "player")
         return totals.selectExpr("*", "excess + t AS gradient", "variance + 1 AS curvature", "loss + t * t / 2 AS cost")
