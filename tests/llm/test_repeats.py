@@ -73,8 +73,8 @@ def test_a_passage_in_every_document_overloads_no_shard(spark):
 
     rows = [(number, f"{prose(number, 12)} {prose(-9999, 20)} {prose(5000 + number, 12)}") for number in range(1500)]
     sharding = Sharding(passages=20_000, crowd=100, sample_one_in=5)
-    removed = passages.remove_repeats(documents(spark, rows), BoundedSearch(13), sharding).groupBy("removed").count()
-    assert_same_rows(removed, [(0, 1), (20, 1499)])
+    found = passages.remove_repeats(documents(spark, rows), BoundedSearch(13), sharding)
+    assert_same_rows(found.drop("kept"), (row[:-1] for row in brute_force.without_repeated_words(rows, 13)))
 
 
 def shared_prefixes(strings):
