@@ -17,6 +17,9 @@ from plyhouse.llm import arrays
 PADDING = 8
 
 _LANE_STRINGS = 96
+
+# A contestant is ``lcp << 32 | row``, so that the greater of two wins unless their LCPs are equal.
+_ROW = (1 << 32) - 1
 _EXHAUSTED = -1
 
 
@@ -26,14 +29,14 @@ def merge_runs(strings: np.ndarray, lcps: np.ndarray, run_offsets: np.ndarray) -
     Rows ``run_offsets[i]:run_offsets[i + 1]`` are sorted already, with their LCPs in ``lcps``.
     """
     trees = _LoserTrees(strings, lcps, run_offsets)
-    order, merged_lcps = np.empty(len(strings), np.int64), np.empty(len(strings), np.int64)
-    places, ends = trees.lane_offsets[:-1], trees.lane_offsets[1:]
-    roots, winners, known = trees.first_winners()
+    merged, places, ends = np.empty(len(strings), np.int64), trees.lane_offsets[:-1], trees.lane_offsets[1:]
+    roots, winners = trees.first_winners()
     while len(roots):
-        order[places], merged_lcps[places] = winners, known
+        merged[places] = winners
         busy = places + 1 < ends
         roots, places, ends = roots[busy], places[busy] + 1, ends[busy]
-        winners, known = trees.next_winners(roots, winners[busy])
+        winners = trees.next_winners(roots, winners[busy] & _ROW)
+    order, merged_lcps = merged & _ROW, merged >> 32
     seams = trees.lane_offsets[1:-1]
     merged_lcps[seams] = trees.compare(order[seams - 1], order[seams], np.zeros_like(seams))[0]
     return order, merged_lcps
@@ -53,47 +56,51 @@ class _LoserTrees:
         self._lanes = np.searchsorted(np.unique(np.sort(heads[::8])[:: _LANE_STRINGS // 8])[1:], heads, "right")
         self.lane_offsets = arrays.offsets_of(np.bincount(self._lanes))
         self._opens = arrays.changes(self._runs) | arrays.changes(self._lanes)
-        self._successor_lcps = np.r_[np.where(self._opens, _EXHAUSTED, lcps)[1:], _EXHAUSTED].astype(np.int32)
-
-        nodes = (len(self.lane_offsets) - 1) << self._height
-        self._losers, self._loser_lcps = np.zeros(nodes, np.int32), np.full(nodes, _EXHAUSTED, np.int32)
+        self._successors = np.r_[np.where(self._opens, _EXHAUSTED, lcps << 32 | np.arange(len(lcps)))[1:], _EXHAUSTED]
+        self._losers = np.full((len(self.lane_offsets) - 1) << self._height, _EXHAUSTED)
 
-    def first_winners(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Play all games among the first strings of the runs. Returns each tree's root, winner and its LCP."""
-        roots = np.arange(len(self.lane_offsets) - 1) << self._height
-        winners, known = self._losers.copy(), self._loser_lcps.copy()
+    def first_winners(self) -> tuple[np.ndarray, np.ndarray]:
+        """Play all games among the first strings of the runs. Returns each tree's root and winner."""
+        roots, winners = np.arange(len(self.lane_offsets) - 1) << self._height, self._losers.copy()
         firsts = np.flatnonzero(self._opens)
-        leaves = roots[self._lanes[firsts]] + self._runs[firsts]
-        winners[leaves], known[leaves] = firsts, 0
+        winners[roots[self._lanes[firsts]] + self._runs[firsts]] = firsts
         for level in reversed(range(self._height)):
             nodes = (roots[:, None] + np.arange(1 << level, 2 << level)).ravel()
-            self._losers[nodes], self._loser_lcps[nodes] = winners[1::2], known[1::2]
-            winners, known = self._play(nodes, winners[::2], known[::2])
-        return roots, winners, known
-
-    def next_winners(self, roots: np.ndarray, winners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Replace each winner by its successor in its run, and replay the games from that leaf up."""
-        leaves = self._runs[winners] + (1 << self._height)
-        winners, known = winners + 1, self._successor_lcps[winners]
-        for level in range(1, self._height + 1):
-            winners, known = self._play(roots + (leaves >> level), winners, known)
-        return winners, known
+            self._losers[nodes] = winners[1::2]
+            winners = self._play(nodes, winners[::2])
+        return roots, winners
 
-    def _play(self, nodes: np.ndarray, challengers: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        defenders, defenders_known = self._losers[nodes], self._loser_lcps[nodes]
-        wins, between = known > defenders_known, np.minimum(known, defenders_known)
-        if len(ties := np.flatnonzero((known == defenders_known) & (known != _EXHAUSTED))):
-            between[ties], wins[ties] = self.compare(challengers[ties], defenders[ties], known[ties])
-        self._losers[nodes], self._loser_lcps[nodes] = np.where(wins, defenders, challengers), between
-        return np.where(wins, challengers, defenders), np.maximum(known, defenders_known)
+    def next_winners(self, roots: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Replace each winning row by its successor in its run, and replay the games from that leaf up."""
+        leaves, winners = self._runs[rows] + (1 << self._height), self._successors[rows]
+        for level in range(1, self._height + 1):
+            winners = self._play(roots + (leaves >> level), winners)
+        return winners
+
+    def _play(self, nodes: np.ndarray, challengers: np.ndarray) -> np.ndarray:
+        defenders = self._losers[nodes]
+        winners, losers = np.maximum(challengers, defenders), np.minimum(challengers, defenders)
+        if len(ties := np.flatnonzero(((winners ^ losers) <= _ROW) & (losers != _EXHAUSTED))):
+            first, second, known = winners[ties] & _ROW, losers[ties] & _ROW, losers[ties] >> 32
+            between, first_wins = self.compare(first, second, known)
+            smaller = second + (first - second) * first_wins
+            winners[ties], losers[ties] = known << 32 | smaller, between << 32 | (first + second - smaller)
+        self._losers[nodes] = losers
+        return winners
 
     def compare(self, first: np.ndarray, second: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The LCPs of pairs of strings that agree on ``known`` bytes, and whether the first is no greater."""
-        first, second, lcps = first * np.int64(self._stride), second * np.int64(self._stride), known.astype(np.int64)
-        length, pairs = self._stride - PADDING, np.arange(len(first))
-        while len(pairs):
-            at = lcps[pairs]
-            differences = self._numbers[first[pairs] + at] ^ self._numbers[second[pairs] + at]
-            lcps[pairs] = at = np.minimum(at + (np.bitwise_count(~differences & (differences - 1)) >> 3), length)
-            pairs = pairs[(differences == 0) & (at < length)]
+        """The LCPs of pairs of rows that agree on ``known`` bytes, and whether the first is no greater."""
+        first, second, length = first * self._stride, second * self._stride, self._stride - PADDING
+        lcps = known + self._equal_bytes(first + known, second + known)
+        pairs = np.flatnonzero(lcps == known + 8)
+        while len(pairs := pairs[lcps[pairs] < length]):
+            equal = self._equal_bytes(first[pairs] + lcps[pairs], second[pairs] + lcps[pairs])
+            lcps[pairs] += equal
+            pairs = pairs[equal == 8]
+        lcps = np.minimum(lcps, length)
         return lcps, self._bytes[first + lcps] <= self._bytes[second + lcps]
+
+    def _equal_bytes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """How many of the eight bytes from two places on agree before the first difference."""
+        differences = self._numbers[first] ^ self._numbers[second]
+        return np.bitwise_count(~differences & (differences - 1)) >> 3

@@ -53,6 +53,9 @@ _BLOCK_WINDOWS = 1 << (_BLOCK_BITS - 1)
 _MOST_CROWDED_ANCHORS = 1 << 20
 _SHARDS_PER_TASK = 4
 
+# Assumed where the sample has too little text to show more.
+_FEWEST_PASSAGES_PER_BYTE = 1 / 40
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -60,7 +63,7 @@ class Sharding:
 
     ``passages`` is what a task holds at once. A task writes to at most ``fan_out`` destinations; with more
     shards than that, passages reach theirs through several exchanges. ``copies`` equal passages are reduced
-    to one. An anchor is crowded from about ``crowd`` passages, as estimated from one row in ``sample_one_in``.
+    to one. An anchor is crowded from about ``crowd`` different passages, as one row in ``sample_one_in`` shows.
     """
 
     passages: int = 300_000
@@ -137,7 +140,8 @@ def remove_repeats(documents: DataFrame, search: WindowSearch, sharding: Shardin
     marks = _marks(documents.select(*key, text_bytes()), search, sharding)
     # The runs take more disk than anything else, so they are released before the texts are shuffled.
     with releasing_shuffles(documents.sparkSession):
-        marked = materialize(marks.groupBy(KEY).agg(F.expr("collect_list(struct(start, windows)) AS marks")))
+        by_row = marks.repartition(*KEY).groupBy(KEY)
+        marked = materialize(by_row.agg(F.expr("collect_list(struct(start, windows)) AS marks")))
     return map_texts(
         documents.select(document_id(), *key, text_bytes()).join(marked, KEY, "left").drop(*KEY),
         lambda batch: _without_marked(batch, search),
@@ -156,13 +160,16 @@ def _marks(texts: DataFrame, search: WindowSearch, sharding: Sharding) -> DataFr
         for passages in _gathered(_cut(batches, search, shards), sharding.passages):
             passages, marks = _reduce_copies(passages, sharding.copies)
             yield _mark_parcel(marks, shards)
-            in_crowd = np.isin(passages["route"].to_numpy(), crowded())
-            yield _run_parcels(search.arrange(passages.filter(~in_crowd)), search, strides[0])
-            passages = passages.filter(in_crowd)
+            in_crowd = pc.is_in(passages["route"], crowded())
+            outgoing, passages = passages.filter(pc.invert(in_crowd)), passages.filter(in_crowd)
             for portion in arrays.portions(passages["windows"].to_numpy(), sharding.passages // 4):
+                if len(outgoing) > 1.25 * sharding.passages:
+                    yield _run_parcels(search.arrange(outgoing), search, strides[0])
+                    outgoing = outgoing[:0]
                 windows, marks = _reduce_copies(_single_windows(passages[portion], search, shards), sharding.copies)
+                outgoing = pa.concat_tables([outgoing, windows]).combine_chunks()
                 yield _mark_parcel(marks, shards)
-                yield _run_parcels(search.arrange(windows), search, strides[0])
+            yield _run_parcels(search.arrange(outgoing), search, strides[0])
 
     def relay_to(stride: int):
         def relay(runs: list[bytes], marks: list[pa.Table]) -> Iterator[Sequence]:
@@ -184,23 +191,29 @@ def _marks(texts: DataFrame, search: WindowSearch, sharding: Sharding) -> DataFr
     return _exchange(parcels, shards, 1, finish, _MARKS)
 
 
-def _estimate_load(texts: DataFrame, search: WindowSearch, sharding: Sharding) -> tuple[int, np.ndarray]:
-    """The number of shards and the routes of the crowded anchors, estimated from a sample of the rows."""
+def _estimate_load(texts: DataFrame, search: WindowSearch, sharding: Sharding) -> tuple[int, pa.Array]:
+    """The number of shards and the routes of the crowded anchors, estimated from a sample of the rows.
+
+    Copies of a passage are reduced anyway, so only different ones make a crowd.
+    """
+    is_sampled = F.pmod(F.xxhash64(*KEY), F.lit(sharding.sample_one_in)) == 0
+    size, sampled_size = texts.agg(F.sum(F.length("text")), F.sum(F.when(is_sampled, F.length("text")))).first()
     sampled = map_batches(
-        texts.where(F.pmod(F.xxhash64(*KEY), F.lit(sharding.sample_one_in)) == 0),
-        lambda batches: (passages.select(["route", "windows"]).columns for passages in _cut(batches, search, 1)),
-        "route bigint, windows bigint",
+        texts.where(is_sampled),
+        lambda batches: (cut.select(["route", "content", "windows"]).columns for cut in _cut(batches, search, 1)),
+        "route bigint, content binary, windows bigint",
     )
-    is_crowded = F.col("passages") * sharding.sample_one_in >= sharding.crowd
+    is_crowded = F.col("different") * sharding.sample_one_in >= sharding.crowd
     anchors, load = materialize_measured(
-        sampled.groupBy("route").agg(F.count("*").alias("passages"), F.sum("windows").alias("windows")),
+        sampled.groupBy("route", F.xxhash64("content"), "windows")
+        .count()
+        .groupBy("route")
+        .agg(F.count("*").alias("different"), F.sum("count").alias("passages"), F.sum("windows").alias("windows")),
         F.sum(F.when(is_crowded, F.col("windows")).otherwise(F.col("passages"))),
     )
-    crowded = anchors.where(is_crowded).orderBy(F.desc("passages")).limit(_MOST_CROWDED_ANCHORS).toArrow()
-    # A sample of few and uneven texts can miss most of the text, so the exact size sets a minimum.
-    text_size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    passages = max((load or 0) * sharding.sample_one_in, text_size // 32)
-    return passages // sharding.passages + 1, crowded["route"].to_numpy()
+    crowded = anchors.where(is_crowded).orderBy(F.desc("different")).limit(_MOST_CROWDED_ANCHORS).toArrow()
+    passages = (size or 0) * max((load or 0) / (sampled_size or 1), _FEWEST_PASSAGES_PER_BYTE)
+    return int(passages / sharding.passages) + 1, crowded["route"].combine_chunks()
 
 
 def _exchange(parcels: DataFrame, shards: int, stride: int, work, ddl: str) -> DataFrame:
@@ -314,9 +327,11 @@ def _mark_parcel(marks: pa.Table, shards: int) -> Sequence:
 
 
 def pack_run(numbers: pa.Table, text: np.ndarray) -> bytes:
-    """Integer columns and bytes, compressed. The integers go byte plane by byte plane, as most planes are constant."""
-    planes = np.array([column.to_numpy() for column in numbers.columns], "<i8").view(np.uint8)
-    packed = zstandard.compress(planes.reshape(numbers.num_columns, len(numbers), 8).transpose(0, 2, 1).tobytes(), 1)
+    """Integer columns and bytes, compressed. The integers go byte plane by byte plane, without planes of zeros."""
+    values = np.array([column.to_numpy() for column in numbers.columns], "<i8")
+    used = np.bitwise_or.reduce(values, axis=1, initial=1).view(np.uint8).reshape(-1, 8) > 0
+    planes = values.view(np.uint8).reshape(*values.shape, 8).transpose(0, 2, 1)[used]
+    packed = zstandard.compress(used.tobytes() + planes.tobytes(), 1)
     return len(packed).to_bytes(8) + packed + zstandard.compress(text.tobytes(), 1)
 
 
@@ -325,8 +340,11 @@ def unpack_runs(runs: Sequence[bytes], names: Sequence[str]) -> tuple[pa.Table,
     numbers, texts = [], []
     for run in runs:
         cut = 8 + int.from_bytes(run[:8])
-        planes = np.frombuffer(zstandard.decompress(run[8:cut]), np.uint8).reshape(len(names), 8, -1)
-        numbers.append(planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0])
+        used, planes = np.split(np.frombuffer(zstandard.decompress(run[8:cut]), np.uint8), [8 * len(names)])
+        used, planes = used.reshape(-1, 8) > 0, planes.reshape(np.count_nonzero(used), -1)
+        values = np.zeros((len(names), planes.shape[1], 8), np.uint8)
+        values.transpose(0, 2, 1)[used] = planes
+        numbers.append(values.view("<i8")[:, :, 0])
         texts.append(np.frombuffer(zstandard.decompress(run[cut:]), np.uint8))
     offsets = arrays.offsets_of(np.array([columns.shape[1] for columns in numbers]))
     return pa.table(list(np.concatenate(numbers, axis=1)), names=list(names)), np.concatenate(texts), offsets

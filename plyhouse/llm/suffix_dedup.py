@@ -102,7 +102,7 @@ class SuffixSearch(WindowSearch):
         data, offsets = arrays.buffers(passages["content"])
         rows = sliding_window_view(np.pad(data, (self._lead, self.width)), self._lead + self.width)
         matrix = rows[offsets[:-1] + passages["anchor"].to_numpy()]
-        matrix *= self._filled(passages)
+        matrix *= self._filled(passages).view(np.uint8)
         return matrix
 
     def _filled(self, passages: pa.Table, lcps: np.ndarray | None = None) -> np.ndarray:
