@@ -67,13 +67,15 @@ def _write_parts(workshop: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _join_parts(spark: SparkSession, workshop: str, files: dict[str, list[Row]]) -> dict[str, str]:
-    """The path of each finished file. Where a file takes only one writer, that one streams its parts in turn."""
-    filesystem, root = arrow_location(workshop)
+    """Each finished file. If parts can be neither joined nor written side by side, a task copies them."""
+    (filesystem, root), folder = arrow_location(workshop), Folder(spark, workshop)
     drafts, copies = {}, []
     for name, parts in files.items():
-        paths = [part.part for part in parts]
-        drafts[name] = paths[0] if len(parts) == 1 else f"{root}/{uuid.uuid4().hex}"
-        if len(parts) > 1 and writes_at_offsets(filesystem):
+        paths, draft = [part.part for part in parts], uuid.uuid4().hex
+        drafts[name] = paths[0] if len(parts) == 1 else f"{root}/{draft}"
+        if len(parts) > 1 and folder.can_concatenate():
+            folder.concatenate([part.part.removeprefix(f"{root}/") for part in parts if part.size], draft)
+        elif len(parts) > 1 and writes_at_offsets(filesystem):
             filesystem.open_output_stream(drafts[name]).close()
             offsets = itertools.accumulate((part.size for part in parts), initial=0)
             copies += [(drafts[name], offset, [path]) for offset, path in zip(offsets, paths)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from urllib.parse import quote
 
@@ -19,6 +19,7 @@ class Folder:
     """A folder seen through the session's Hadoop configuration. ``path`` is fully qualified."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._gateway = spark.sparkContext._gateway
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -63,6 +64,19 @@ class Folder:
         if self.has(target) or not self._fs.rename(self._child(source), self._child(target)):
             raise FileExistsError(f"{self.path}/{target}")
 
+    def can_concatenate(self) -> bool:
+        """Whether the file system joins files by itself, as HDFS does without copying them."""
+        return self._fs.hasPathCapability(self._root, "fs.capability.paths.concat")
+
+    def concatenate(self, names: Sequence[str], target: str) -> None:
+        """Join files of the folder, none of them empty, into a new one."""
+        paths = self._gateway.new_array(self._new_path, len(names))
+        for index, name in enumerate(names):
+            paths[index] = self._child(name)
+        self.write(target, b"")
+        if names:
+            self._fs.concat(self._child(target), paths)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder of a new name for the length of a block. It is all that this library ever removes."""

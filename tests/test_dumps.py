@@ -20,6 +20,7 @@ from plyhouse.runtime import literal_table, materialize
 from plyhouse.sources import assembly, export, frames
 from plyhouse.sources.archive import SCHEMAS
 from plyhouse.sources.export import export_dumps, restore_files
+from plyhouse.sources.filesystem import Folder
 from plyhouse.sources.landing import LandingFolder, dataset_name, month_range
 from plyhouse.sources.store import GameStore
 from tests import brute_force
@@ -165,9 +166,18 @@ def test_export_replaces_files_and_measures_them(spark, archive, tmp_path):
         assert sorted(written.split(b"\n\n")) == sorted(b"".join(datasets[file.name]).split(b"\n\n"))
 
 
-@pytest.mark.parametrize("at_offsets", [True, False], ids=["mounted folder", "one writer per file"])
-def test_a_large_dataset_is_exported_by_many_tasks_and_scans_back(spark, tmp_path, monkeypatch, at_offsets):
-    monkeypatch.setattr(assembly, "writes_at_offsets", lambda _: at_offsets)
+@pytest.mark.parametrize("joining", ["at offsets", "by one writer", "by the file system"])
+def test_a_large_dataset_is_exported_by_many_tasks_and_scans_back(spark, tmp_path, monkeypatch, joining):
+    class RawFolder(Folder):
+        """Hadoop's local file system without checksums, which can concatenate."""
+
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            self._fs = self._fs.getRawFileSystem()
+            assert self.can_concatenate()
+
+    monkeypatch.setattr(assembly, "writes_at_offsets", lambda _: joining == "at offsets")
+    monkeypatch.setattr(assembly, "Folder", RawFolder if joining == "by the file system" else Folder)
     records = literal_table(spark, [(at, "big", text) for at, text in enumerate(GAMES)][::-1], SCHEMAS["pgn_games"])
     assert export_dumps(records, tmp_path, frame_bytes=3000) == {"big.pgn.zst": len(GAMES)}
     (file,) = tmp_path.iterdir()
