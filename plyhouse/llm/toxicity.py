@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyhouse.llm import arrays
-from plyhouse.llm.corpus import document_id, map_texts, per_worker, text_bytes, text_portions
+from plyhouse.llm.corpus import document_id, map_batches, map_texts, per_worker, text_bytes, text_portions
 from plyhouse.llm.pu_learning import Examples, fit_non_negative_pu, sigmoid
 from plyhouse.llm.words import TermReader
-from plyhouse.operators.sums import NamedArrays, sum_over_tasks
 from plyhouse.runtime import materialize_measured
 
 # A term's number is the upper part of its hash. The rest of 64 bits numbers the texts of a batch while sorting.
@@ -89,12 +88,16 @@ def _telling_terms(toxic: DataFrame, texts: DataFrame, reader, max_terms: int) -
     if not len(candidates):
         return candidates
 
-    def count(batches: Iterator[pa.RecordBatch]) -> NamedArrays:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        holders = np.zeros(len(candidates), np.int64)
         for batch in text_portions(batches):
-            features = _TermCounts.of(reader(), batch["text"]).examples(candidates).features
-            yield "documents", np.bincount(features, minlength=len(candidates))
+            terms = _TermCounts.of(reader(), batch["text"]).terms
+            places = np.searchsorted(candidates[:-1], terms)
+            np.add.at(holders, places[candidates[places] == terms], 1)
+        yield candidates[holders > 0], holders[holders > 0]
 
-    trials = sum_over_tasks(texts.select("text"), count)["documents"]
+    counted = map_batches(texts.select("text"), count, "term bigint, holders bigint").groupBy("term").sum("holders")
+    trials = counted.toArrow().sort_by("term").column(1).to_numpy()
     share, usual = np.minimum(hits / trials, 1 - 1e-9), min(hits.sum() / trials.sum(), 1 - 1e-9)
     evidence = hits * np.log(share / usual) + (trials - hits) * np.log((1 - share) / (1 - usual))
     telling = np.flatnonzero((share > usual) & (evidence > np.log(len(candidates))))
