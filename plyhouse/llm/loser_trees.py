@@ -42,6 +42,14 @@ def merge_runs(strings: np.ndarray, lcps: np.ndarray, run_offsets: np.ndarray) -
     return order, merged_lcps
 
 
+def _lanes(strings: np.ndarray) -> np.ndarray:
+    """Each row's lane, between splitters from a regular sample. Row numbers break ties, so equal strings part too."""
+    keys = strings.copy()
+    keys[:, -PADDING:] = np.arange(len(keys), dtype=">u8").view(np.uint8).reshape(-1, PADDING)
+    keys = keys.view(f"S{keys.shape[1]}").ravel()
+    return np.searchsorted(np.sort(keys[::8])[:: _LANE_STRINGS // 8][1:], keys, "right")
+
+
 class _LoserTrees:
     """One tree per lane. Node ``n`` of the tree at ``root`` is element ``root + n``; its parent is node ``n // 2``."""
 
@@ -52,8 +60,7 @@ class _LoserTrees:
         self._runs = arrays.owners(run_offsets)
         self._height = (len(run_offsets) - 2).bit_length()
 
-        heads = self._numbers[:: self._stride].byteswap()
-        self._lanes = np.searchsorted(np.unique(np.sort(heads[::8])[:: _LANE_STRINGS // 8])[1:], heads, "right")
+        self._lanes = _lanes(strings)
         self.lane_offsets = arrays.offsets_of(np.bincount(self._lanes))
         self._opens = arrays.changes(self._runs) | arrays.changes(self._lanes)
         self._successors = np.r_[np.where(self._opens, _EXHAUSTED, lcps << 32 | np.arange(len(lcps)))[1:], _EXHAUSTED]

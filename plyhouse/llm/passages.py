@@ -69,7 +69,7 @@ class Sharding:
     passages: int = 300_000
     fan_out: int = 512
     copies: int = 8
-    crowd: int = 600
+    crowd: int = 10_000
     sample_one_in: int = 100
 
 
@@ -157,7 +157,8 @@ def _marks(texts: DataFrame, search: WindowSearch, sharding: Sharding) -> DataFr
     strides = [math.ceil(shards ** (1 / levels)) ** level for level in reversed(range(levels))]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for passages in _gathered(_cut(batches, search, shards), sharding.passages):
+        tables = _cut(batches, search, shards)
+        while passages := _gathered(tables, sharding.passages):
             passages, marks = _reduce_copies(passages, sharding.copies)
             yield _mark_parcel(marks, shards)
             in_crowd = pc.is_in(passages["route"], crowded())
@@ -169,7 +170,10 @@ def _marks(texts: DataFrame, search: WindowSearch, sharding: Sharding) -> DataFr
                 windows, marks = _reduce_copies(_single_windows(passages[portion], search, shards), sharding.copies)
                 outgoing = pa.concat_tables([outgoing, windows]).combine_chunks()
                 yield _mark_parcel(marks, shards)
-            yield _run_parcels(search.arrange(outgoing), search, strides[0])
+            outgoing = search.arrange(outgoing)
+            yield _run_parcels(outgoing, search, strides[0])
+            del outgoing
+            pa.default_memory_pool().release_unused()
 
     def relay_to(stride: int):
         def relay(runs: list[bytes], marks: list[pa.Table]) -> Iterator[Sequence]:
@@ -270,15 +274,13 @@ def _passages(place: Sequence, content: pa.Array, anchors: np.ndarray, routes: n
     return pa.table({**dict(zip(PLACE, place)), "content": content, "anchor": anchors, **signed})
 
 
-def _gathered(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:
-    held, count = [], 0
-    for table in tables:
+def _gathered(tables: Iterator[pa.Table], rows: int) -> pa.Table | None:
+    """The next tables as one of at least so many rows, unless fewer are left."""
+    held = []
+    while rows > 0 and (table := next(tables, None)) is not None:
         held.append(table)
-        if (count := count + len(table)) >= rows:
-            full, held, count = pa.concat_tables(held).combine_chunks(), [], 0
-            yield full
-    if count:
-        yield pa.concat_tables(held).combine_chunks()
+        rows -= len(table)
+    return pa.concat_tables(held).combine_chunks() if held else None
 
 
 def _reduce_copies(passages: pa.Table, copies: int) -> tuple[pa.Table, pa.Table]:
@@ -332,7 +334,7 @@ def pack_run(numbers: pa.Table, text: np.ndarray) -> bytes:
     used = np.bitwise_or.reduce(values, axis=1, initial=1).view(np.uint8).reshape(-1, 8) > 0
     planes = values.view(np.uint8).reshape(*values.shape, 8).transpose(0, 2, 1)[used]
     packed = zstandard.compress(used.tobytes() + planes.tobytes(), 1)
-    return len(packed).to_bytes(8) + packed + zstandard.compress(text.tobytes(), 1)
+    return len(packed).to_bytes(8) + packed + zstandard.compress(text.tobytes(), 2)
 
 
 def unpack_runs(runs: Sequence[bytes], names: Sequence[str]) -> tuple[pa.Table, np.ndarray, np.ndarray]:

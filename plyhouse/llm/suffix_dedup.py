@@ -77,10 +77,8 @@ class SuffixSearch(WindowSearch):
 
     def search(self, runs: list[bytes]) -> pa.Table:
         passages, matrix, order, lcps = self._merged(runs)
-        # A suffix that shares its anchor with neither neighbour repeats nothing, and leaving it out joins no intervals.
-        paired = lcps >= self.anchor_width
-        paired |= np.roll(paired, -1)
-        order, lcps = order[paired], lcps[paired]
+        paired = np.flatnonzero(self._may_repeat(matrix, order, lcps))
+        order, lcps = order[paired], np.minimum.reduceat(np.r_[lcps, 0], np.r_[0, paired + 1])[:-1]
         ids, anchors, windows = (passages[name].to_numpy()[order] for name in ("id", "anchor", "windows"))
 
         backwards = np.pad(matrix[order, : self._lead][:, ::-1], ((0, 0), (0, 1)))
@@ -98,6 +96,14 @@ class SuffixSearch(WindowSearch):
         rows, edges = np.nonzero(repeated[:, 1:] != repeated[:, :-1])
         return marks_of(passages, order[rows[::2]], edges[::2], edges[1::2] - edges[::2])
 
+    def _may_repeat(self, matrix: np.ndarray, order: np.ndarray, lcps: np.ndarray) -> np.ndarray:
+        """A repeated window has the last few bytes before its anchor, or else nearly all of its suffix, in common."""
+        few = min(8, self._lead)
+        before = np.pad(matrix[order, self._lead - few : self._lead], ((0, 0), (0, 8 - few))).view(np.uint64).ravel()
+        contexts = arrays.value_numbers(pa.array(arrays.mix(before) + np.cumsum(lcps < self.anchor_width, dtype="u8")))
+        long = lcps > self.width - few
+        return (np.bincount(contexts)[contexts] > 1) | long | np.roll(long, -1)
+
     def _matrix(self, passages: pa.Table) -> np.ndarray:
         data, offsets = arrays.buffers(passages["content"])
         rows = sliding_window_view(np.pad(data, (self._lead, self.width)), self._lead + self.width)

@@ -98,7 +98,8 @@ def test_loser_trees_merge_runs_and_find_their_common_prefixes(sizes, length, se
     assert merged(runs) == (expected, shared_prefixes(expected))
 
 
-def test_loser_trees_never_compare_a_known_prefix_again(monkeypatch):
+def test_a_loser_tree_never_compares_a_known_prefix_again(monkeypatch):
+    monkeypatch.setattr(loser_trees, "_LANE_STRINGS", 400)
     pick, compare, matched = random.Random(0).choices, loser_trees._LoserTrees.compare, []
 
     def counting(trees, first, second, known):
