@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from plyhouse.llm.corpus import arrow_schema, unpack
 from plyhouse.llm.grouping_ga import Island
-from plyhouse.runtime import materialize, materialize_measured
+from plyhouse.runtime import materialize, materialize_measured, parallelism
 
 # A row is a packing on an island. An island's fittest one also has the pool's lengths.
 _PACKINGS = "pool bigint, island int, lengths array<int>, bins array<int>, bin_count bigint, evenness bigint"
+_ISLANDS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -41,25 +42,30 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, evolution: Evolution =
 
     A row takes ``length`` tokens, and a sequence at most ``capacity``. A null length takes none; one that is
     negative or too long is an error. Every row is placed once, so repeated rows are placed repeatedly. The result
-    does not depend on the cluster or the order of the rows. Other columns are passed on unless a result has
-    their name, and an empty table gives no rows.
+    does not depend on the cluster or the order of the rows, unless so many are identical that they would overfill
+    a pool; then rows are dealt by their position. Other columns are passed on unless a result has their name, and
+    an empty table gives no rows.
     """
     rows = pieces.select(F.struct("*").alias("document"), F.expr("int(nvl(length, 0)) AS length"))
-    rows, row_count, misfits = materialize_measured(
-        rows.withColumn("ticket", F.xxhash64("document")), F.count("*"), F.count_if(~F.col("length").between(0, capacity))
-    )
+    rows, fits = rows.withColumn("ticket", F.xxhash64("document")), F.col("length").between(0, capacity)
+    rows, row_count, misfits = materialize_measured(rows, F.count("*"), F.count_if(~fits))
     if misfits:
         raise ValueError(f"{misfits} pieces do not have between 0 and {capacity} tokens.")
-    pool = F.pmod("ticket", F.lit(max(1, math.ceil(row_count / evolution.pool_pieces))))
+    pools = max(1, math.ceil(row_count / evolution.pool_pieces))
+    pool = F.pmod("ticket", F.lit(pools))
+    if pools > 1 and not rows.groupBy(pool).count().where(F.col("count") > 2 * evolution.pool_pieces).isEmpty():
+        pool = F.pmod(F.xxhash64("ticket", "_metadata.file_path", "_metadata.row_index"), F.lit(pools))
     item = F.row_number().over(Window.partitionBy("pool").orderBy(F.desc("length"), "ticket")) - 1
     items = materialize(rows.withColumn("pool", pool).withColumn("item", item))
 
     packings = items.groupBy("pool").agg(F.expr("sort_array(collect_list(length), false) AS lengths"))
-    packings = packings.selectExpr(
-        "pool", f"explode(sequence(0, {evolution.islands - 1})) AS island", "lengths", "CAST(NULL AS array<int>) AS bins"
-    )
+    packings = packings.withColumn("island", F.explode(F.lit(list(range(evolution.islands)))))
+    packings = packings.withColumn("bins", F.lit(None).cast("array<int>"))
+    # An island is much work in few bytes, so Spark must not size these tasks by their input.
+    islands = pools * evolution.islands
+    tasks = max(islands // _ISLANDS_PER_TASK, min(islands, parallelism(pieces.sparkSession)))
     for epoch in range(evolution.epochs):
-        packings = _evolve(packings, capacity, evolution, epoch)
+        packings = _evolve(packings.repartition(tasks, "pool", "island"), capacity, evolution, epoch)
     fittest = packings.groupBy("pool").agg(F.expr("min(struct(bin_count, evenness, bins)).bins AS bins"))
 
     placed = items.join(fittest.selectExpr("pool", "posexplode(bins) AS (item, bin)"), ["pool", "item"])

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from plyhouse.llm import arrays
-from plyhouse.llm.corpus import document_id, map_texts, per_worker, text_bytes
-from plyhouse.llm.words import Words
+from plyhouse.llm.corpus import document_id, map_batches, per_worker, text_bytes, text_portions
+from plyhouse.llm.encoder import ID_TYPE, Encoder
 
-ID_TYPE = np.dtype("<u4")
-
-_MOST_CACHED_BYTES = 160 << 20
-_BYTES_PER_ENTRY = 120
+# More text at once has fewer distinct words per byte.
+_PORTION_BYTES = 6 << 20
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -43,57 +38,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_length: int = 20
         content = arrays.binary_array(ids.view(np.uint8), edges * ID_TYPE.itemsize)
         return batch["doc_id"].take(rows), pieces, pieces * max_length, np.diff(edges), content
 
-    texts = documents.select(document_id(), text_bytes())
-    return map_texts(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
-
-
-class Encoder:
-    """A tokenizer that remembers the ids of words, if it is one that treats every word alone."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-        trial = b" It's  a\ttrial,\n\nof 12 words . \x0b\x0c\r\n It is "
-        spaced_tokens = any(token["content"].split() != [token["content"]] for token in json.loads(definition)["added_tokens"])
-        self._by_word = not spaced_tokens and self._ids([trial]) == [b"".join(self._ids(trial.split()))]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of binary texts laid end to end, and the offsets of the texts in them."""
-        if self._by_word:
-            words = Words.of(texts)
-            distinct = words.array().dictionary_encode()
-            encoded = pa.array(self._cached_ids(distinct.dictionary.to_numpy(False).tolist()), pa.large_binary())
-            data, offsets = arrays.buffers(encoded.take(distinct.indices))
-            offsets = offsets[words.offsets]
-        else:
-            data, offsets = arrays.buffers(pa.array(self._ids(texts.to_pylist()), pa.large_binary()))
-        return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
-
-    def _cached_ids(self, words: list[bytes]) -> list[bytes]:
-        while self._cached_bytes > _MOST_CACHED_BYTES:
-            # Frequent words are met early, so the older half is the one to keep.
-            self._cache = dict(islice(self._cache.items(), len(self._cache) // 2))
-            self._cached_bytes = _size(self._cache.keys(), self._cache.values())
-        found = list(map(self._cache.get, words))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        new_words = [words[place] for place in places]
-        new_ids = self._ids(new_words)
-        for place, ids in zip(places, new_ids):
-            found[place] = ids
-        self._cache.update(zip(new_words, new_ids))
-        self._cached_bytes += _size(new_words, new_ids)
-        return found
-
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(lists), ID_TYPE).view(np.uint8)
-        offsets = arrays.offsets_of(np.fromiter(map(len, lists), np.int64)) * ID_TYPE.itemsize
-        return arrays.binary_array(data, offsets).to_numpy(False).tolist()
-
-
-def _size(words, ids) -> int:
-    return _BYTES_PER_ENTRY * len(words) + sum(map(len, chain(words, ids)))
+    return map_batches(
+        documents.select(document_id(), text_bytes()),
+        lambda batches: map(cut, text_portions(batches, _PORTION_BYTES)),
+        "doc_id bigint, piece int, start bigint, length bigint, ids binary",
+    )
