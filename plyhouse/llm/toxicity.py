@@ -1,7 +1,8 @@
 """Scoring toxicity from confirmed toxic examples and unlabelled text; no example of clean text is needed.
 
 The features are the terms that the confirmed examples hold far more often than the whole corpus would lead one to
-expect. Leaving out all other terms keeps chance weights from adding up over a long, harmless document.
+expect. Leaving out all other terms keeps chance weights from adding up over a long, harmless document. The
+beginnings of longer words count as terms too, so that the forms of a word, each too rare alone, pool their evidence.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from plyhouse.runtime import materialize_measured
 _ROW_BITS = 16
 _MOST_CANDIDATES = 1 << 18
 _SUREST_PRIOR = 1e-6
+_STEM_CHARACTERS = 5
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,11 @@ def fit_toxicity(
 
 
 def _telling_terms(toxic: DataFrame, texts: DataFrame, reader, max_terms: int) -> np.ndarray:
-    """The terms whose excess among the toxic texts is too large for chance, by a binomial likelihood ratio."""
+    """The terms whose excess among the toxic texts is unlikely to be chance, by a binomial likelihood ratio.
+
+    The bar rises with the number of candidates, but lets a few chance terms through: the fit gives those little
+    weight, whereas it cannot recover a term that is left out.
+    """
     toxic = toxic.select("text").distinct()
     listed = map_texts(toxic, lambda batch: [_TermCounts.of(reader(), batch["text"]).terms], "term bigint")
     frequent = listed.groupBy("term").count().where("count > 1").orderBy(F.desc("count"), "term")
@@ -100,7 +106,7 @@ def _telling_terms(toxic: DataFrame, texts: DataFrame, reader, max_terms: int) -
     trials = counted.toArrow().sort_by("term").column(1).to_numpy()
     share, usual = np.minimum(hits / trials, 1 - 1e-9), min(hits.sum() / trials.sum(), 1 - 1e-9)
     evidence = hits * np.log(share / usual) + (trials - hits) * np.log((1 - share) / (1 - usual))
-    telling = np.flatnonzero((share > usual) & (evidence > np.log(len(candidates))))
+    telling = np.flatnonzero((share > usual) & (2 * evidence > np.log(len(candidates))))
     return np.sort(candidates[telling[np.argsort(-evidence[telling], kind="stable")[:max_terms]]])
 
 
@@ -120,7 +126,7 @@ def _collect_examples(texts: DataFrame, reader, terms: np.ndarray) -> Examples:
 
 @dataclass(frozen=True)
 class _TermCounts:
-    """How often each text has each of its terms, ordered by term, and the number of terms in each text."""
+    """How often each text has each of its terms and stems, ordered by those, and the number of terms in each text."""
 
     terms: np.ndarray
     rows: np.ndarray
@@ -130,7 +136,9 @@ class _TermCounts:
     @classmethod
     def of(cls, reader: TermReader, texts: pa.Array) -> _TermCounts:
         terms = reader.read(texts.to_pylist())
-        keys = np.sort((terms.hashes >> (_ROW_BITS + 1) << _ROW_BITS).view(np.int64) | arrays.owners(terms.offsets))
+        rows, (stemmed, stems) = arrays.owners(terms.offsets), terms.stems(_STEM_CHARACTERS)
+        hashes, rows = np.concatenate([terms.hashes, stems]), np.concatenate([rows, rows[stemmed]])
+        keys = np.sort((hashes >> (_ROW_BITS + 1) << _ROW_BITS).view(np.int64) | rows)
         firsts = np.flatnonzero(arrays.changes(keys))
         counts = np.diff(firsts, append=len(keys))
         return cls(*np.divmod(keys[firsts], 1 << _ROW_BITS), counts, np.diff(terms.offsets))

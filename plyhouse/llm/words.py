@@ -83,6 +83,7 @@ class Terms:
     """Per term: a hash that ignores case, its kind, whether it begins with a capital, and its characters.
 
     Text ``i`` begins at character ``bounds[i]``, and its terms are numbers ``offsets[i]:offsets[i + 1]``.
+    ``lowered`` has two bytes for each character of all texts, in lower case.
     """
 
     hashes: np.ndarray
@@ -92,6 +93,13 @@ class Terms:
     ends: np.ndarray
     bounds: np.ndarray
     offsets: np.ndarray
+    lowered: np.ndarray
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The terms with more than ``length`` characters, and a hash of the first so many, unlike any whole term's."""
+        longer = np.flatnonzero(self.ends - self.starts > length)
+        starts = 2 * self.starts[longer]
+        return longer, ~hash_spans(self.lowered, starts, starts + 2 * length)
 
 
 class TermReader:
@@ -113,10 +121,11 @@ class TermReader:
         is_term = kinds[cuts[:-1]] != GAP
         starts, ends = cuts[:-1][is_term], cuts[1:][is_term]
         lower = codes + self._to_lower.take(codes, mode="clip")
-        hashes = hash_spans(lower.astype("<u2").view(np.uint8), 2 * starts, 2 * ends)
+        lowered = lower.astype("<u2").view(np.uint8)
+        hashes = hash_spans(lowered, 2 * starts, 2 * ends)
         bounds = offsets_of(np.array([len(text) for text in decoded], np.int64))
         capitalised = lower[starts] != codes[starts]
-        return Terms(hashes, kinds[starts], capitalised, starts, ends, bounds, np.searchsorted(starts, bounds))
+        return Terms(hashes, kinds[starts], capitalised, starts, ends, bounds, np.searchsorted(starts, bounds), lowered)
 
 
 def _kind(character: str) -> int:

@@ -25,7 +25,7 @@ def test_held_out_documents_are_classified_well(spark, large):
     rows = (scored := plans.toxicity_scores(spark, large)).collect()
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (1 >= row.score >= 0.3) for row in rows)
     truth, guess = np.array([(labels[row.doc_id], row.predicted) for row in rows if row.doc_id in labels]).T
-    assert guess[truth == 1].mean() > 0.8
+    assert guess[truth == 1].mean() > 0.85
     assert guess[truth == 0].mean() < 0.01
     assert "Exchange" not in physical_plan(scored)
 
@@ -49,6 +49,14 @@ def test_unconfirmed_toxic_texts_are_found_among_odd_rows(spark):
     assert {doc_id for doc_id, score in scores if score >= 0.3} == set(range(100, 1100, 5))
 
 
+def test_an_unseen_form_of_a_word_is_known_by_its_stem(spark):
+    pick, common = random.Random(0).choices, prose(0, 300).split()
+    texts = [pick(common, k=20) + [f"Frobn{prose(at, 1)}"] * (at % 5 == 0) for at in range(1000)]
+    table = documents(spark, [(at, " ".join(words)) for at, words in enumerate(texts)])
+    model = fit_toxicity(table, table.where("doc_id < 500 AND doc_id % 5 = 0"), prior=0.2)
+    assert {row.doc_id for row in table.where(model.score(spark) >= 0.3).collect()} == set(range(0, 1000, 5))
+
+
 @pytest.mark.parametrize(("rows", "confirmed"), [([], 0), (odd_rows(), 0), ([(0, None), (1, "")], 2)])
 def test_nothing_to_learn_from_rejects_nothing(spark, rows, confirmed):
     table = documents(spark, rows)
