@@ -1,7 +1,8 @@
 """Texts as templates: terms in lower case, with numbers, names and units replaced by typed placeholders.
 
 ``Mia runs 12.5 km`` and ``Jean Luc runs three miles`` both read NAME runs NUMBER UNIT. A term's type never
-depends on its neighbours, so a passage has the same template wherever it is pasted.
+depends on its neighbours, so a passage has the same template wherever it is pasted. It does depend on its case,
+so every text also has a plain reading without any slot, which is the same in upper, lower and title case.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from plyhouse.llm import arrays
-from plyhouse.llm.words import DIGIT, SIGN, TermReader
+from plyhouse.llm.words import DIGIT, SIGN, TermReader, Terms
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
@@ -74,8 +75,18 @@ class TemplateReader:
         self._listed = pa.array(listed.hashes)
         self._listed_types = np.repeat([NUMBER, UNIT, LITERAL], np.diff(listed.offsets))
 
-    def read(self, texts: Iterable[bytes]) -> Templates:
+    def read(self, texts: Iterable[bytes]) -> tuple[Templates, Templates]:
+        """The reading with placeholders and the plain one."""
         terms = self._terms.read(texts)
+        return self._with_slots(terms), self._plain(terms)
+
+    @staticmethod
+    def _plain(terms: Terms) -> Templates:
+        origins, no_slots = np.repeat(terms.bounds[:-1], np.diff(terms.offsets)), np.zeros(len(terms.hashes), bool)
+        starts, ends = terms.starts - origins, terms.ends - origins
+        return Templates(terms.hashes, terms.hashes, no_slots, starts, ends, terms.offsets)
+
+    def _with_slots(self, terms: Terms) -> Templates:
         types = terms.capitalised * np.uint8(NAME)
         places = pc.index_in(terms.hashes, self._listed).fill_null(-1).to_numpy()
         listed = np.flatnonzero(places >= 0)

@@ -2,7 +2,7 @@
 
 Windows of the templates of both sides (see ``canonical``) are joined on their hashes. Consecutive matching
 windows make a passage. A passage is a leak if its slots are filled consistently with the benchmark's from its
-first word to its last, or if one of its windows has the benchmark's very values.
+first word to its last, or if one of its windows has the benchmark's very values, in whatever case.
 
 The benchmark is reduced to one row per distinct window, so a document's window finds at most one partner,
 however many questions share it. A Bloom filter keeps nearly all other windows out of the join.
@@ -36,8 +36,8 @@ from plyhouse.llm.corpus import (
 from plyhouse.operators.skew import HotKeys
 from plyhouse.runtime import materialize_measured
 
-_WINDOW = """width int, position bigint, start bigint, end bigint, template bigint, wording bigint, literals int,
-    echoes array<int>"""
+_WINDOW = """reading int, width int, position bigint, start bigint, end bigint, template bigint, wording bigint,
+    literals int, echoes array<int>"""
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 
     ``benchmark`` has ``item_id`` and ``text``. A leak has ``start`` and ``end`` (characters, half-open), ``verbatim``
     (whether all its slots kept their values) and ``item_ids``; of items that share a window, the smallest id is
-    named. Punctuation and white space only separate terms, and case only tells names from other words.
+    named. Punctuation and white space only separate terms. A verbatim copy is found in any case; one with other
+    values needs its capitals, which tell names from other words.
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. An item without an id still
     contaminates. Each row is judged by its own text, whatever its id, and repeated rows stay repeated. Other
@@ -83,8 +84,16 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    leaks = F.sort_array(F.collect_list(F.struct("start", "end", "verbatim", "item_ids")))
-    return _passages(_matches(documents, benchmark, matching)).groupBy(KEY).agg(leaks.alias("leaks"))
+    """Each key's leaks. Of two with the same items, one that lies within the other adds nothing."""
+    longest_first = Window.partitionBy(*KEY, "item_ids").orderBy("start", F.desc("end"), F.desc("verbatim"))
+    covered = F.max("end").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        _passages(_matches(documents, benchmark, matching).repartition(*KEY))
+        .withColumn("covered", covered)
+        .where("covered IS NULL OR covered < end")
+        .groupBy(KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "verbatim", "item_ids"))).alias("leaks"))
+    )
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -92,13 +101,17 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     window, min_terms = matching.window, matching.min_terms
     shared_reader = per_worker(documents.sparkSession, matching.reader)
 
-    def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    def readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Templates]]:
         for batch in text_portions(batches):
-            templates = shared_reader().read(batch["text"].to_pylist())
+            for reading, templates in enumerate(shared_reader().read(batch["text"].to_pylist())):
+                yield batch.drop_columns("text").append_column("reading", pa.repeat(reading, len(batch))), templates
+
+    def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for keys, templates in readings(batches):
             lengths = np.diff(templates.offsets)
             widths = np.repeat(np.minimum(lengths, window), lengths)
             for width in np.unique(widths[widths >= min_terms]).tolist():
-                yield _windows(batch.drop_columns("text"), templates, np.flatnonzero(widths == width), width)
+                yield _windows(keys, templates, np.flatnonzero(widths == width), width)
 
     items = benchmark.select(F.col("item_id").cast("bigint"), text_bytes())
     known, known_count, widths = materialize_measured(
@@ -107,11 +120,10 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     may_be_known = bloom_filter(known, "template", known_count)
 
     def document_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in text_portions(batches):
-            templates = shared_reader().read(batch["text"].to_pylist())
+        for keys, templates in readings(batches):
             for width in widths:
                 if len(firsts := np.flatnonzero(may_be_known(arrays.window_hashes(templates.template, width)))):
-                    yield _windows(batch.drop_columns("text"), templates, firsts, width)
+                    yield _windows(keys, templates, firsts, width)
 
     candidates = map_batches(documents.select(*row_key(), text_bytes()), document_windows, f"{KEY_COLUMNS}, {_WINDOW}")
     candidates, candidate_count = materialize_measured(candidates, F.count("*"))
@@ -130,7 +142,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
 
 def _passages(matches: DataFrame) -> DataFrame:
     """The runs of matching windows that pass the check of their slots."""
-    in_order = Window.partitionBy(*KEY, "width").orderBy("position")
+    in_order = Window.partitionBy(*KEY, "reading", "width").orderBy("position")
     opening = F.when(F.coalesce(F.col("position") - F.lag("position").over(in_order), F.lit(2)) > 1, F.col("position"))
 
     def inside(echoes: str) -> str:
@@ -140,7 +152,7 @@ def _passages(matches: DataFrame) -> DataFrame:
     return (
         matches.withColumn("passage", F.max(opening).over(in_order))
         .withColumn("fitting", F.expr(f"filter(patterns, pattern -> {inside('pattern.echoes')} = {inside('echoes')})"))
-        .groupBy(*KEY, "width", "passage")
+        .groupBy(*KEY, "reading", "width", "passage")
         .agg(
             F.expr("min(start) AS start"),
             F.expr("max(end) AS end"),

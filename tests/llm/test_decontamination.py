@@ -56,6 +56,16 @@ def test_questions_are_found_with_other_values_if_their_slots_are_consistent(spa
     assert [rows[0][1][leak.start : leak.end] for leak in found[0].leaks] == [ORIGINAL.removesuffix("?")]
 
 
+def test_a_copy_in_another_case_is_one_whole_leak(spark, benchmark):
+    changes = (str, str.lower, str.upper, str.title, str.swapcase)
+    copies = [(item, change(text).removesuffix("?")) for item, text in ITEMS[:2] for change in changes]
+    rows = [(at, f"{prose(at, 9)} {copy}? {prose(at + 20, 9)}") for at, (_, copy) in enumerate(copies)]
+    found = sorted(find_contamination(documents(spark, rows), benchmark).collect())
+    for row, (_, text), (item, copy) in zip(found, rows, copies, strict=True):
+        leaks = [(text[leak.start : leak.end], leak.verbatim, leak.item_ids) for leak in row.leaks]
+        assert leaks == [(copy, True, [item])]
+
+
 def test_odd_rows_are_judged_one_by_one(spark, benchmark):
     table = documents(spark, [*odd_rows(), (8, ORIGINAL), (None, ORIGINAL), (20, f"{prose(9, 20_000)} {ORIGINAL}")])
     kept = drop_contaminated(table, benchmark)
