@@ -6,24 +6,28 @@ It never rejects a member. With more members than it has room for, it only lets
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyhouse.llm.corpus import per_worker
+from plyhouse.runtime import materialize
 
 _FEWEST_BLOCKS, _MOST_BLOCKS = 1 << 14, 1 << 22
 
+# As a row of a broadcast table, a block takes about 50 bytes.
+_MOST_JOINED_BLOCKS = 1 << 21
+
 # A hash picks a block of 64 bits by its low bits, and four bits in the block by the six bits at each of these places.
 _PLACES = (34, 40, 46, 52)
 
 
 def bloom_filter(members: DataFrame, column: str, member_count: int) -> Callable[[np.ndarray], np.ndarray]:
     """A test, for use in tasks, of which unsigned 64-bit hashes may be in ``column``. It takes at most 32 MB."""
-    size = min(max(1 << (2 * member_count).bit_length(), _FEWEST_BLOCKS), _MOST_BLOCKS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({column}, {place}) & 63))" for place in _PLACES)
-    filled = members.groupBy(F.col(column).bitwiseAND(size - 1)).agg(F.expr(f"bit_or({bits})")).toArrow()
+    size = _block_count(member_count, _MOST_BLOCKS)
+    filled = _filled_blocks(members, F.col(column), size).toArrow()
     blocks = np.zeros(size, np.int64)
     blocks[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
     shared = per_worker(members.sparkSession, lambda: blocks.view(np.uint64))
@@ -33,3 +37,31 @@ def bloom_filter(members: DataFrame, column: str, member_count: int) -> Callable
         return np.bitwise_and.reduce([found >> ((hashes >> place) & 63) for place in _PLACES]) & 1 == 1
 
     return may_contain
+
+
+def split_by_bloom_filter(
+    rows: DataFrame, members: DataFrame, key: list[str], member_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among the members, and all others. Neither part is shuffled or leaves the JVM.
+
+    The filter is a broadcast table of at most ``_MOST_JOINED_BLOCKS`` rows.
+    """
+    size, hashed = _block_count(member_count, _MOST_JOINED_BLOCKS), F.xxhash64(*key)
+    blocks = materialize(_filled_blocks(members, hashed, size))
+    probed = rows.join(F.broadcast(blocks), hashed.bitwiseAND(size - 1) == blocks.block, "left")
+    passes = blocks.bits.bitwiseAND(_bits(hashed)).eqNullSafe(_bits(hashed))
+    return probed.where(passes).select(rows["*"]), probed.where(~passes).select(rows["*"])
+
+
+def _block_count(member_count: int, most: int) -> int:
+    return min(max(1 << (2 * member_count).bit_length(), _FEWEST_BLOCKS), most)
+
+
+def _filled_blocks(members: DataFrame, hashed: Column, size: int) -> DataFrame:
+    return members.groupBy(hashed.bitwiseAND(size - 1).alias("block")).agg(F.bit_or(_bits(hashed)).alias("bits"))
+
+
+def _bits(hashed: Column) -> Column:
+    places = (F.shiftrightunsigned(hashed, place).bitwiseAND(63).cast("int") for place in _PLACES)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)

@@ -45,13 +45,18 @@ def row_key(ids_repeat: bool = True) -> list[Column]:
     return [F.coalesce(document_id(), F.lit(LAST_ID)).alias("id"), variant.alias("variant")]
 
 
+def keyed(documents: DataFrame) -> DataFrame:
+    """Each row, packed into the struct ``document`` so that no name can clash, beside its key."""
+    return documents.select(F.struct("*").alias("document"), *row_key())
+
+
 def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
-    """Each row, packed into the struct ``document`` so that no name can clash, beside its key's one result."""
-    return documents.select(F.struct("*").alias("document"), *row_key()).join(results, KEY, "left")
+    """Each ``keyed`` row beside its key's one result."""
+    return keyed(documents).join(results, KEY, "left")
 
 
 def unpack(attached: DataFrame, **columns: Column) -> DataFrame:
-    """The rows that ``attach`` packed, with columns added or replaced."""
+    """The rows that ``keyed`` packed, with columns added or replaced."""
     document = F.col("document")
     for name, value in columns.items():
         document = document.withField(name, value)

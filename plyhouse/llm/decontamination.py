@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyhouse.llm import arrays
-from plyhouse.llm.bloom import bloom_filter
+from plyhouse.llm.bloom import bloom_filter, split_by_bloom_filter
 from plyhouse.llm.canonical import TemplateReader, Templates
 from plyhouse.llm.corpus import (
     KEY,
     KEY_COLUMNS,
-    attach,
     document_id,
+    keyed,
     map_batches,
     per_worker,
     row_key,
@@ -79,8 +79,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows, with all their columns, that ``find_contamination`` finds clean."""
-    return unpack(attach(documents, _leaks(documents, benchmark, matching)).where("leaks IS NULL"))
+    """The rows, with all their columns, that ``find_contamination`` finds clean.
+
+    Leaks are rare, so only the rows that pass a Bloom filter of the leaking keys are shuffled to meet those.
+    """
+    leaking = _passages(_matches(documents, benchmark, matching)).select(KEY).distinct()
+    leaking, leaking_count = materialize_measured(leaking, F.count("*"))
+    suspects, clean = split_by_bloom_filter(keyed(documents), leaking, KEY, leaking_count)
+    return unpack(clean.unionByName(suspects.join(leaking, KEY, "left_anti")))
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from plyhouse.llm import plans
-from plyhouse.llm.bloom import bloom_filter
+from plyhouse.llm import bloom, plans
+from plyhouse.llm.bloom import bloom_filter, split_by_bloom_filter
 from plyhouse.llm.decontamination import drop_contaminated, find_contamination
 from plyhouse.operators import skew
 from plyhouse.runtime import literal_table
@@ -91,3 +91,13 @@ def test_the_bloom_filter_passes_all_members_and_few_others(spark):
     passed = bloom_filter(members, "key", 20_000)(hashes)
     assert passed[:20_000].all()
     assert passed[20_000:].mean() < 0.001
+
+
+@pytest.mark.parametrize(("blocks", "most_suspects"), [(1 << 21, 5050), (16, 100_000)], ids=["roomy", "overfull"])
+def test_a_split_loses_no_row_and_clears_no_member(spark, monkeypatch, blocks, most_suspects):
+    monkeypatch.setattr(bloom, "_MOST_JOINED_BLOCKS", blocks)
+    rows = spark.range(100_000)
+    parts = split_by_bloom_filter(rows, rows.where("id % 20 = 0"), ["id"], 5000)
+    suspects, others = (part.toArrow()["id"].to_numpy() for part in parts)
+    assert np.array_equal(np.sort(np.r_[suspects, others]), np.arange(100_000))
+    assert (others % 20).all() and len(suspects) <= most_suspects
