@@ -128,9 +128,6 @@ class _Search:
         changes = f"slice(array_append(changes, gradient - old_gradient), -{kept}, {kept})"
         return self._iterate(moved, kept, steps, changes)
 
-    def table(self, iterate: _Iterate) -> DataFrame:
-        return iterate.vectors
-
     def _iterate(self, points: DataFrame, kept: int, steps: str, changes: str) -> _Iterate:
         """Measure and write ``points``; ``steps`` and ``changes`` are SQL for a history of ``kept`` entries."""
         vectors = self._derivatives(points).selectExpr(
