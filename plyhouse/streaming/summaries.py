@@ -20,15 +20,18 @@ from plyhouse.operators.parsing import encoded, select_once
 from plyhouse.sources.parts import ReplacedTable
 from plyhouse.streaming.job import StreamingJob
 
+# Enough for state whose keys follow the calendar: a few rows per day or month.
+_CALENDAR_PARTITIONS = 2
+
 
 class SummaryJob(StreamingJob):
-    """A job whose result is one small table of the columns in ``schema``. Its first start fixes its partitions."""
+    """A job whose result is one table of the columns in ``schema``. Its first start fixes its state's partitions."""
 
     schema: str
 
-    def __init__(self, spark: SparkSession, root: str, state_partitions: int = 2):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         super().__init__(spark, root)
-        self.state_partitions = state_partitions
+        self.state_partitions = state_partitions or self.state_partitions
         self.summary = ReplacedTable(spark, f"{self.root}/summary", self.schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -37,7 +40,7 @@ class SummaryJob(StreamingJob):
 
 
 class OpeningResults(SummaryJob):
-    """Results per opening, from a stream of stored games."""
+    """Results per opening, from a stream of stored games. Names are free text, so all shuffle partitions hold state."""
 
     schema = """opening string, total_games bigint, white_wins bigint, black_wins bigint, draws bigint,
         white_win_rate decimal(4,3)"""
@@ -56,6 +59,7 @@ class DailyActivity(SummaryJob):
 
     schema = """day date, speed string, games bigint, white_wins bigint, draws bigint, mean_white_elo double,
         late_games bigint"""
+    state_partitions = _CALENDAR_PARTITIONS
 
     def summarise(self, stream: DataFrame) -> DataFrame:
         """Running counts of all deliveries with a time of play. A game is late if it took over a day to arrive."""
@@ -81,6 +85,7 @@ class ModelMonitor(SummaryJob):
     """A model's loss and accuracy per dataset, from a stream of finished games."""
 
     schema = "dataset_id bigint, games bigint, scored bigint, log_loss double, accuracy double"
+    state_partitions = _CALENDAR_PARTITIONS
 
     def __init__(self, spark: SparkSession, root: str, model: Model):
         super().__init__(spark, root)

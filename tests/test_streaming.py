@@ -59,6 +59,18 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, awkward, tmp_path, job_ty
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+@pytest.mark.parametrize(
+    ("job_type", "table", "chosen", "partitions"),
+    [(OpeningResults, "games", None, 8), (OpeningResults, "games", 3, 3), (DailyActivity, "game_tags", None, 2)],
+    ids=["free text", "chosen", "calendar"],
+)
+def test_state_is_spread_as_widely_as_its_keys_need(spark, small, tmp_path, job_type, table, chosen, partitions):
+    job = job_type(spark, tmp_path, chosen)
+    replay(read_table(spark, small, table), job, waves=1)
+    state = spark.read.format("statestore").load(f"{job.root}/checkpoint")
+    assert state.select("partition_id").distinct().count() == partitions
+
+
 @pytest.mark.parametrize(
     ("job_type", "table", "statement"),
     [(CurrentGames, "games", streams_sql.CURRENT_GAMES), (PlayerRatings, "ratings", streams_sql.CURRENT_RATINGS)],
