@@ -116,9 +116,7 @@ def held_out() -> Column:
 def toxicity_score(documents: DataFrame, labels: DataFrame) -> Column:
     """Train on the labels of these documents that are not held out. Labels of 0 only serve to estimate the prior."""
     usable = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna().where(~held_out())
-    usable = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
-    prior = usable.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    return fit_toxicity(documents, usable.where("toxic"), prior).score(documents.sparkSession)
+    return fit_toxicity(documents, usable.where("toxic"), prior=usable).score(documents.sparkSession)
 
 
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ beginnings of longer words count as terms too, so that the forms of a word, each
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,21 +17,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyhouse.llm import arrays
-from plyhouse.llm.corpus import document_id, map_batches, map_texts, per_worker, text_bytes, text_portions
+from plyhouse.llm.bloom import bloom_filter
+from plyhouse.llm.corpus import LAST_ID, document_id, map_texts, per_worker, text_bytes, text_portions
+from plyhouse.llm.near_copies import representatives
 from plyhouse.llm.pu_learning import Examples, fit_non_negative_pu, sigmoid
 from plyhouse.llm.words import TermReader
 from plyhouse.runtime import materialize_measured
 
 # A term's number is the upper part of its hash. The rest of 64 bits numbers the texts of a batch while sorting.
 _ROW_BITS = 16
-_MOST_CANDIDATES = 1 << 18
 _SUREST_PRIOR = 1e-6
 _STEM_CHARACTERS = 5
 
+# Ranks that decide which of several near copies stands for them all.
+_CONFIRMED, _CHECKED = range(2)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted term numbers, and a weight for each followed by the bias."""
+    """Sorted term hashes, and a weight for each followed by the bias."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -53,61 +57,77 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, confirmed: DataFrame, prior: float, max_examples: int = 50_000, max_terms: int = 1024
+    documents: DataFrame, confirmed: DataFrame, prior: float | DataFrame, max_examples: int = 50_000
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, with all documents as unlabelled text.
 
-    ``prior`` is the share of toxic documents in the corpus. Terms are counted over all documents. The weights of at
-    most ``max_terms`` of them are fitted on at most ``max_examples`` confirmed documents and as many unlabelled
-    ones, drawn by a hash of their ids.
+    A group of near copies counts as one document throughout, and as a confirmed one if any of them is. ``prior`` is
+    the share of toxic documents so counted, or a table with the ``doc_id`` of all that were checked, to estimate it.
+
+    Terms are counted over all documents, and each one with enough evidence gets a weight. The weights are fitted on
+    at most ``max_examples`` confirmed documents and as many unlabelled ones, drawn by a hash of their ids.
 
     Null ids are never drawn, and rows that share an id are one example. Without a confirmed example every text
     scores zero, within rounding.
     """
     reader = per_worker(documents.sparkSession, TermReader)
-    texts = documents.select(document_id(), text_bytes())
+    ranks = confirmed.select(document_id(), F.lit(_CONFIRMED).alias("rank"))
+    if isinstance(prior, DataFrame):
+        ranks = ranks.union(prior.select(document_id(), F.lit(_CHECKED)))
+    distinct = representatives(documents, ranks)
+    ranked, is_confirmed = distinct.ranks.where(F.col("id") != LAST_ID).distinct(), F.col("rank") == _CONFIRMED
+    if isinstance(prior, DataFrame):
+        prior = ranked.where(F.col("rank") <= _CHECKED).agg(F.avg(is_confirmed.cast("int"))).first()[0]
 
     def drawn(ids: DataFrame) -> DataFrame:
-        ids = ids.select(document_id()).dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(max_examples)
-        return texts.join(F.broadcast(ids), "doc_id", "left_semi")
+        ids = ids.select("id").orderBy(F.xxhash64("id")).limit(max_examples)
+        return distinct.texts.join(F.broadcast(ids), "id", "left_semi").selectExpr("id AS doc_id", "text")
 
-    toxic, toxic_count = materialize_measured(drawn(confirmed), F.count("*"))
+    toxic, toxic_count = materialize_measured(drawn(ranked.where(is_confirmed)), F.count("*"))
     prior = min(max(prior if toxic_count else 0, _SUREST_PRIOR), 1 - _SUREST_PRIOR)
     if not toxic_count:
         return ToxicityModel(np.zeros(0, np.int64), np.log([prior]))
-    terms = _telling_terms(toxic, texts, reader, max_terms)
-    positives, unlabelled = (_collect_examples(rows, reader, terms) for rows in (toxic, drawn(documents)))
+    terms = _telling_terms(toxic, distinct.texts, reader)
+    positives, unlabelled = (_collect_examples(rows, reader, terms) for rows in (toxic, drawn(ranked)))
     return ToxicityModel(terms, fit_non_negative_pu(positives, unlabelled, len(terms), prior))
 
 
-def _telling_terms(toxic: DataFrame, texts: DataFrame, reader, max_terms: int) -> np.ndarray:
-    """The terms whose excess among the toxic texts is unlikely to be chance, by a binomial likelihood ratio.
+def _telling_terms(toxic: DataFrame, texts: DataFrame, reader) -> np.ndarray:
+    """All terms whose excess among the toxic texts is unlikely to be chance, by a binomial likelihood ratio.
 
     The bar rises with the number of candidates, but lets a few chance terms through: the fit gives those little
     weight, whereas it cannot recover a term that is left out.
     """
-    toxic = toxic.select("text").distinct()
-    listed = map_texts(toxic, lambda batch: [_TermCounts.of(reader(), batch["text"]).terms], "term bigint")
-    frequent = listed.groupBy("term").count().where("count > 1").orderBy(F.desc("count"), "term")
-    frequent = frequent.limit(_MOST_CANDIDATES).toArrow().sort_by("term")
-    candidates, hits = frequent["term"].to_numpy(), frequent["count"].to_numpy()
-    if not len(candidates):
-        return candidates
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        holders = np.zeros(len(candidates), np.int64)
-        for batch in text_portions(batches):
-            terms = _TermCounts.of(reader(), batch["text"]).terms
-            places = np.searchsorted(candidates[:-1], terms)
-            np.add.at(holders, places[candidates[places] == terms], 1)
-        yield candidates[holders > 0], holders[holders > 0]
-
-    counted = map_batches(texts.select("text"), count, "term bigint, holders bigint").groupBy("term").sum("holders")
-    trials = counted.toArrow().sort_by("term").column(1).to_numpy()
-    share, usual = np.minimum(hits / trials, 1 - 1e-9), min(hits.sum() / trials.sum(), 1 - 1e-9)
-    evidence = hits * np.log(share / usual) + (trials - hits) * np.log((1 - share) / (1 - usual))
-    telling = np.flatnonzero((share > usual) & (2 * evidence > np.log(len(candidates))))
-    return np.sort(candidates[telling[np.argsort(-evidence[telling], kind="stable")[:max_terms]]])
+    candidates, candidate_count = materialize_measured(
+        _count_holders(toxic, reader).toDF("term", "hits").where("hits > 1"), F.count("*")
+    )
+    if not candidate_count:
+        return np.zeros(0, np.int64)
+    holders = _count_holders(texts, reader, bloom_filter(candidates, "term", candidate_count)).toDF("term", "trials")
+    hits, trials = F.col("hits"), F.col("trials")
+    counted, all_hits, all_trials = materialize_measured(candidates.join(holders, "term"), F.sum(hits), F.sum(trials))
+    share, usual = F.least(hits / trials, F.lit(1 - 1e-9)), min(all_hits / all_trials, 1 - 1e-9)
+    evidence = hits * F.log(share / usual) + (trials - hits) * F.log((1 - share) / (1 - usual))
+    telling = counted.where((share > usual) & (2 * evidence > F.log(F.lit(candidate_count))))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
+
+
+def _count_holders(texts: DataFrame, reader, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Each term, or each that is ``wanted``, and the number of texts that have it."""
+
+    def count(batch: pa.RecordBatch) -> Sequence:
+        terms = _TermCounts.of(reader(), batch["text"]).terms
+        firsts = np.flatnonzero(arrays.changes(terms))
+        terms, holders = _spread(terms[firsts]), np.diff(firsts, append=len(terms))
+        kept = wanted(terms.view(np.uint64)) if wanted else slice(None)
+        return terms[kept], holders[kept]
+
+    return map_texts(texts.select("text"), count, "term bigint, holders bigint").groupBy("term").sum("holders")
+
+
+def _spread(terms: np.ndarray) -> np.ndarray:
+    """Term numbers spread one to one over all 64 bits, as a Bloom filter needs them."""
+    return arrays.mix(terms.view(np.uint64)).view(np.int64)
 
 
 def _collect_examples(texts: DataFrame, reader, terms: np.ndarray) -> Examples:
@@ -145,9 +165,12 @@ class _TermCounts:
 
     def examples(self, vocabulary: np.ndarray) -> Examples:
         """A repeated term counts less each time, and any term counts somewhat less in a longer text."""
-        starts = np.searchsorted(self.terms, vocabulary)
-        sizes = np.searchsorted(self.terms, vocabulary, "right") - starts
-        cells = arrays.ranges(starts, sizes)
+        starts = np.flatnonzero(arrays.changes(self.terms))
+        terms, sizes = _spread(self.terms[starts]), np.diff(starts, append=len(self.terms))
+        places = np.searchsorted(vocabulary, terms)
+        known = np.flatnonzero(places < len(vocabulary))
+        known = known[vocabulary[places[known]] == terms[known]]
+        cells = arrays.ranges(starts[known], sizes[known])
         values = np.log2(1 + self.counts[cells]) * (1 + self.lengths[self.rows[cells]] / 100) ** -0.25
-        features = np.repeat(np.arange(len(vocabulary)), sizes)
+        features = np.repeat(places[known], sizes[known])
         return Examples(self.rows[cells], features, values.astype(np.float32), len(self.lengths))

@@ -57,6 +57,34 @@ def test_an_unseen_form_of_a_word_is_known_by_its_stem(spark):
     assert {row.doc_id for row in table.where(model.score(spark) >= 0.3).collect()} == set(range(0, 1000, 5))
 
 
+@pytest.mark.parametrize("size", [40, 8000])
+def test_every_term_with_enough_evidence_counts(spark, size):
+    # Each of 30 vocabularies is in four confirmed texts that are no near copies, and in no other text.
+    generator, common = random.Random(0), prose(0, 300).split()
+    toxic = [generator.sample(prose(1 + at // 4, size).split(), size) for at in range(120)]
+    texts = [words + generator.sample(common, 300) for words in toxic + [[]] * (800 + 2 * size)]
+    table = documents(spark, [(at, " ".join(words)) for at, words in enumerate(texts)])
+    model = fit_toxicity(table, table.where("doc_id < 120"), prior=120 / len(texts))
+    assert len(model.terms) > 40 * size
+    assert {row.doc_id for row in table.where(model.score(spark) >= 0.3).select("doc_id").collect()} == set(range(120))
+
+
+@pytest.mark.parametrize("labelled_copies", [1, 1500])
+def test_many_near_copies_of_a_long_toxic_text_count_once(spark, labelled_copies):
+    generator, common, insults = random.Random(0), prose(0, 300).split(), ["zork", "grue", "xyzzy"]
+    texts = [generator.choices(common, k=40) + [insults[at % 3]] * 2 * (at % 5 == 0) for at in range(1000)]
+    harmless = prose(1, 1500).split()
+    for _ in range(1500):
+        texts.append([generator.choice(common) if generator.random() < 0.01 else word for word in harmless])
+        texts[-1] += ["zork"] * 9
+    table = documents(spark, [(at, " ".join(words)) for at, words in enumerate(texts)])
+    labels = spark.range(1000 + labelled_copies).selectExpr("id AS doc_id", "int(id % 5 = 0 OR id >= 1000) AS toxic")
+    score = plans.toxicity_score(table, labels)
+    with_quote = table.union(documents(spark, [(-1, " ".join(harmless))]))
+    rejected = {row.doc_id for row in with_quote.where(score >= 0.3).select("doc_id").collect()}
+    assert rejected == {*range(0, 1000, 5), *range(1000, 2500)}
+
+
 @pytest.mark.parametrize(("rows", "confirmed"), [([], 0), (odd_rows(), 0), ([(0, None), (1, "")], 2)])
 def test_nothing_to_learn_from_rejects_nothing(spark, rows, confirmed):
     table = documents(spark, rows)
