@@ -7,6 +7,9 @@ Drain grows the templates of a leaf one line at a time, which depends on their o
 in one place. Here a leaf counts each word at each position. A line keeps its most frequent words, at least the
 share ``similarity`` of them, and its much rarer ones are variable fields. So lines with one template agree in
 at least that share of positions, and every step is an aggregation or a join.
+
+It takes many documents to tell a variable field or a very short line from chance. A longer line that recurs word
+for word needs only two: unless it fits a recurring template, it is a template of its own, digits and all.
 """
 
 from __future__ import annotations
@@ -31,6 +34,9 @@ WILDCARD = "<*>"
 
 _HAS_DIGIT, _HAS_LETTER = 1, 2
 
+# A line is very short if it exceeds neither. The bytes matter for scripts that put no spaces between words.
+_SHORT_WORDS, _SHORT_BYTES = 3, 50
+
 
 @dataclass(frozen=True)
 class LineTemplates:
@@ -43,27 +49,37 @@ class LineTemplates:
 def find_line_templates(
     documents: DataFrame, min_documents: int = 10, leading_words: int = 2, similarity: float = 0.7
 ) -> LineTemplates:
-    """The templates that lines of at least ``min_documents`` different document ids have.
+    """The templates that lines of at least ``min_documents`` different document ids have, and exact repeats.
+
+    An exact repeat is a line of over three words or 50 bytes whose words are the same in two or more document ids.
 
     Lines end at line feeds, and words at ASCII white space. A line without words has no template. A line that
     would keep no word with a letter, such as a row of figures, is not masked.
     """
     if not 0 < similarity <= 1:
         raise ValueError("The similarity is a share above 0 and at most 1.")
-    lines, line_count, word_count = _candidate_lines(documents, min_documents, leading_words)
+    candidates, line_count, word_count = _candidate_lines(documents, min_documents, leading_words)
+    lines = candidates.where("shape IS NOT NULL")
     by_shape = materialize(_generalise(lines, word_count, similarity))
-    frequent_shapes = HotKeys.find(lines, "shape_id", line_count)
+    frequent_shapes = HotKeys.find(candidates, "shape_id", line_count)
     places = lines.select(*KEY, "line", "shape_id")
-    recurring = materialize(
-        frequent_shapes.join(places, by_shape.drop("template"), "shape_id")
-        .groupBy("template_id")
-        .agg(F.count_distinct("id").alias("n_documents"), F.min("id").alias("first_id"))
-        .where(F.col("n_documents") >= min_documents)
-    )
+    recurring = _recurring(frequent_shapes.join(places, by_shape.drop("template"), "shape_id"), min_documents)
     recurring_shapes = HotKeys.find(by_shape, "template_id", line_count).join(by_shape, recurring, "template_id")
+    fitting = frequent_shapes.join(places, recurring_shapes.drop("template", "n_documents"), "shape_id")
+
+    worded = candidates.where("wording IS NOT NULL")
+    taken = recurring_shapes.select("shape_id", "first_id")
+    unfit = materialize(
+        frequent_shapes.join(worded.select(*places.columns, "wording_id"), taken, "shape_id", "left")
+        .where("first_id IS NULL")
+        .selectExpr(*KEY, "line", "wording_id AS template_id")
+    )
+    repeats = _recurring(unfit, 2)
+    wordings = worded.selectExpr("wording_id AS template_id", "string(wording) AS template").distinct()
+    repeated = HotKeys.find(unfit, "template_id", line_count).join(unfit, repeats, "template_id")
     return LineTemplates(
-        recurring_shapes.drop("shape_id").distinct(),
-        frequent_shapes.join(places, recurring_shapes.drop("template", "n_documents"), "shape_id").drop("shape_id"),
+        recurring_shapes.drop("shape_id").distinct().unionByName(wordings.join(repeats, "template_id")),
+        fitting.drop("shape_id").unionByName(repeated.drop("n_documents")),
     )
 
 
@@ -87,24 +103,35 @@ def drop_template_lines(documents: DataFrame, found: LineTemplates, keep_first:
     )
 
 
+def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
+    """``template_id, n_documents, first_id`` for the templates that enough documents have."""
+    return materialize(
+        lines.groupBy("template_id")
+        .agg(F.count_distinct("id").alias("n_documents"), F.min("id").alias("first_id"))
+        .where(F.col("n_documents") >= min_documents)
+    )
+
+
 def _candidate_lines(documents: DataFrame, min_documents: int, leading_words: int) -> tuple[DataFrame, int, int]:
-    """The masked lines (shapes) in leaves with enough lines for a recurring template, their number and their words."""
+    """The lines that may recur, their number and the number of words in their shapes.
+
+    A line has a ``shape`` (its masked words) if its leaf has enough lines for a recurring template, and a
+    ``wording`` (its words as they are) if it may be an exact repeat.
+    """
     texts = documents.select(*row_key(), text_bytes())
-    leaves = map_texts(
-        texts.select("text"), lambda batch: [_ParsedLines(batch, leading_words).leaves.view(np.int64)], "leaf bigint"
-    )
-    busy, busy_count = materialize_measured(
-        leaves.groupBy("leaf").count().where(F.col("count") >= min_documents), F.count("*")
+    hashes = map_texts(
+        texts.select("text"), lambda batch: _ParsedLines(batch, leading_words).hashes(), "hash bigint, is_leaf boolean"
     )
-    may_be_busy = bloom_filter(busy, "leaf", busy_count)
+    enough = F.col("count") >= F.when(F.col("is_leaf"), min_documents).otherwise(2)
+    busy, busy_count = materialize_measured(hashes.groupBy("hash", "is_leaf").count().where(enough), F.count("*"))
+    may_be_busy = bloom_filter(busy, "hash", busy_count)
     lines = map_texts(
         texts,
-        lambda batch: _ParsedLines(batch, leading_words).shapes(may_be_busy),
-        f"{KEY_COLUMNS}, line int, leaf bigint, shape binary, words int",
-    )
-    lines, line_count, word_count = materialize_measured(
-        lines.withColumn("shape_id", F.xxhash64("leaf", "shape")), F.count("*"), F.sum("words")
+        lambda batch: _ParsedLines(batch, leading_words).candidates(may_be_busy),
+        f"{KEY_COLUMNS}, line int, leaf bigint, shape binary, wording binary, words int",
     )
+    ids = {"shape_id": F.xxhash64("leaf", "shape"), "wording_id": F.xxhash64("wording")}
+    lines, line_count, word_count = materialize_measured(lines.withColumns(ids), F.count("*"), F.sum("words"))
     return lines, line_count, word_count or 0
 
 
@@ -130,7 +157,7 @@ def _generalise(lines: DataFrame, word_count: int, similarity: float) -> DataFra
 
 
 class _ParsedLines:
-    """The lines of a batch of rows, with the words to mask and a hash of each line's path through the tree."""
+    """The lines of a batch of rows, with the words to mask and hashes of their words and paths through the tree."""
 
     def __init__(self, batch: pa.RecordBatch, leading_words: int):
         self._batch, self._words = batch, Words.of(batch["text"])
@@ -150,12 +177,29 @@ class _ParsedLines:
             hashes = arrays.hash_spans(data, self._words.starts[words], self._words.ends[words])
             self.leaves[lines] = arrays.mix(self.leaves[lines] + hashes * ~self._masked[words])
 
-    def shapes(self, wanted: Callable[[np.ndarray], np.ndarray]) -> Sequence:
-        """Key, line number, leaf, masked words joined by spaces and number of words, for the wanted leaves."""
-        lines = np.flatnonzero(wanted(self.leaves))
+        spaced, edges = self._words.spaced()
+        starts, ends = edges[firsts], edges[self._lines.offsets[1:]] - 1
+        self._wordings = arrays.hash_spans(spaced, starts, ends)
+        self._long = (self._lengths > _SHORT_WORDS) | (ends - starts > _SHORT_BYTES)
+
+    def hashes(self) -> Sequence:
+        """The leaves of all lines and the wordings of all but the very short ones, and which of them are leaves."""
+        hashes = np.concatenate([self.leaves, self._wordings[self._long]])
+        return hashes.view(np.int64), np.arange(len(hashes)) < len(self.leaves)
+
+    def candidates(self, wanted: Callable[[np.ndarray], np.ndarray]) -> Sequence:
+        """Key, line number, leaf, shape, wording and the shape's number of words, for wanted leaves or wordings."""
+        shaped, worded = wanted(self.leaves), wanted(self._wordings) & self._long
+        lines = np.flatnonzero(shaped | worded)
         lengths = self._lengths[lines]
         words = arrays.ranges(self._lines.offsets[lines], lengths)
-        masked = pc.if_else(self._masked[words], WILDCARD.encode(), self._words.array().take(words).cast(pa.binary()))
-        shapes = pc.binary_join(pa.ListArray.from_arrays(arrays.offsets_of(lengths), masked), b" ")
+        plain = self._words.array().take(words).cast(pa.binary())
+        masked = pc.if_else(self._masked[words], WILDCARD.encode(), plain)
+
+        def joined(values: pa.Array, needed: np.ndarray) -> pa.Array:
+            whole = pc.binary_join(pa.ListArray.from_arrays(arrays.offsets_of(lengths), values), b" ")
+            return pc.if_else(needed[lines], whole, None)
+
         keys = self._batch.select(KEY).take(self._lines.texts[lines])
-        return *keys.columns, self._lines.numbers[lines], self.leaves[lines].view(np.int64), shapes, lengths
+        places = *keys.columns, self._lines.numbers[lines], self.leaves[lines].view(np.int64)
+        return *places, joined(masked, shaped), joined(plain, worded), lengths * shaped[lines]

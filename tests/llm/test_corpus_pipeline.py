@@ -13,6 +13,11 @@ from tests.llm.corpora import documents, odd_rows, prose, stored_rows, tokenizer
 from tests.support import assert_same_rows, table_rows
 
 
+def passages(text):
+    words = brute_force.words(text)
+    return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
+
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium, monkeypatch):
     written = []
     monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
@@ -27,7 +32,11 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium, monkeypat
     assert written[1].where("n_chars <> length(text)").isEmpty()
     assert distinct == {row[2]: plain[row[2]] for row in brute_force.near_duplicate_groups(plain.items())} != plain
     items = [item["text"] for item in table_rows(medium, "benchmark")]
-    assert clean == {key: text for key, text in distinct.items() if not any(item in text for item in items)} != distinct
+    leaks = {key for key, text in distinct.items() if any(item in text for item in items)}
+    # A question that has lost its repeated lines still leaks through those that are left.
+    quoted = set().union(*map(passages, items))
+    leaks |= {key for key, text in distinct.items() if passages(text) & quoted}
+    assert clean == {key: text for key, text in distinct.items() if key not in leaks} != distinct
 
     tokenizer = Tokenizer.from_file(tokenizer_file(plans.PACKING_TOKENIZER))
     assert_same_rows((row[:5] for row in placed), brute_force.pieces(clean.items(), tokenizer, 2048))

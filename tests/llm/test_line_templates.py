@@ -36,10 +36,17 @@ def expected_rows(rows, min_documents):
         templates[found] = tuple(word if 2 * count > support else "<*>" for word, count in zip(found, counts))
         owners[templates[found]] |= ids
 
+    earliest = {}
+    for doc_id, text in sorted(rows, key=lambda row: rank(row[0])):
+        for found in map(words, (text or "").split("\n")):
+            if len(found) > 3 or len(" ".join(found).encode()) > 50:
+                earliest.setdefault(tuple(found), rank(doc_id))
+
     for doc_id, text in rows:
         lines = text.split("\n") if text else []
         sharers = (owners[templates.get(shape(line))] for line in lines)
         kept = [line for line, ids in zip(lines, sharers) if len(ids) < min_documents or min(ids) == rank(doc_id)]
+        kept = [line for line in kept if earliest.get(tuple(words(line)), math.inf) >= rank(doc_id)]
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
@@ -57,6 +64,19 @@ def test_the_stored_documents(spark, medium):
     assert 0.02 < sum(row[3] for row in expected) / sum(row[2] for row in expected) < 0.2
 
 
+@pytest.mark.parametrize("hot_rows", [skew.HOT_KEY_ROWS, 1], ids=["plain", "salted"])
+def test_exact_repeats_go_from_the_second_document_on(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    repeats = [prose(1, 60), "Printed in spring 1999", "漢字かな" * 5]
+    # A very short line, one that varies in a figure and one that recurs only within its document all stay.
+    own = [f"Thank you all\nPage {at} of the book\n{prose(at + 2, 9)}\n{prose(at + 2, 9)}" for at in range(2)]
+    texts = ["\n".join([own[0], *repeats]), "\n".join([own[1], *(f" {line}\r" for line in repeats)])]
+    table = documents(spark, list(enumerate(texts)))
+    found = find_line_templates(table)
+    assert_same_rows(drop_template_lines(table, found).select("doc_id", "text"), [(0, texts[0]), (1, own[1])])
+    assert_same_rows(found.templates.select("template", "n_documents", "first_id"), [(line, 2, 0) for line in repeats])
+
+
 def test_an_empty_table(spark):
     table = documents(spark, [])
     assert drop_template_lines(table, find_line_templates(table)).isEmpty()
