@@ -24,10 +24,13 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: str, row_count: int) -> HotKeys:
         """Count the rows per key, unless there are too few of them for any key to be hot."""
-        if row_count <= HOT_KEY_ROWS:
-            return cls()
-        heavy = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
-        return cls(tuple(row[0] for row in heavy.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()))
+        return cls.among(rows.groupBy(key).count(), key, "count") if row_count > HOT_KEY_ROWS else cls()
+
+    @classmethod
+    def among(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
+        """The hot ones of keys whose rows have been counted already."""
+        heavy = counts.where(F.col(count) > HOT_KEY_ROWS).orderBy(F.desc(count)).limit(_MOST_HOT_KEYS)
+        return cls(tuple(row[0] for row in heavy.select(key).collect()))
 
     def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """An inner or left join in which a hot key's rows are salted and its one table row is repeated.
