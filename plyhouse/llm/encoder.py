@@ -10,10 +10,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from plyhouse.llm import arrays
+from plyhouse.llm.planes import ID_TYPE
 from plyhouse.llm.words import Words
 
-ID_TYPE = np.dtype("<u4")
-
 _MOST_CACHED_BYTES = 64 << 20
 
 # Small letters of Latin-1 and Russian. A word of these alone needs no normalising or splitting.
@@ -21,8 +20,8 @@ _PLAIN_WORD = "^[a-zß-öø-ÿа-я]+$"
 
 # A byte-level vocabulary writes the bytes that Latin-1 cannot print as the characters from 256 on.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
-_BYTE_LETTERS = np.arange(256, dtype="<u2")
-_BYTE_LETTERS[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
+BYTE_LETTERS = np.arange(256, dtype="<u2")
+BYTE_LETTERS[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
 
 _TRIAL = " It's  A\ttrial,\n\nOf 12 Words. . \x0b\x0c\r\n Grüße, ещё раз, It is. "
 
@@ -53,18 +52,23 @@ class Encoder:
         data, offsets = arrays.buffers(self._word_by_word(texts) if self._by_word else self._whole(texts))
         return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
+    def encode_ended(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` with ``end_id`` after each text."""
+        ids, offsets = self.encode(texts)
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
     def _whole(self, texts: pa.Array) -> pa.Array:
         decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
         lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
         ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-        return _id_strings(ids, arrays.offsets_of(np.fromiter(map(len, lists), np.int64)))
+        return id_strings(ids, arrays.offsets_of(np.fromiter(map(len, lists), np.int64)))
 
     def _plain(self, words: pa.Array) -> pa.Array:
         data, offsets = arrays.buffers(words)
-        spelled = np.insert(_BYTE_LETTERS[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le").split()
+        spelled = np.insert(BYTE_LETTERS[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le").split()
         results = (self._model_alone.encode_batch_fast([some], is_pretokenized=True) for some in batched(spelled, 256))
         ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in results), ID_TYPE)
-        return _id_strings(ids, np.r_[0, np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1])
+        return id_strings(ids, np.r_[0, np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1])
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
         words = _with_fewer_forms(Words.of(texts))
@@ -89,7 +93,8 @@ class Encoder:
         return self._known["ids"].take(rows).combine_chunks()
 
 
-def _id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each sequence of ids as one binary value."""
     return arrays.binary_array(ids.view(np.uint8), offsets * ID_TYPE.itemsize)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from plyhouse.llm import arrays
 from plyhouse.llm.corpus import document_id, map_batches, per_worker, text_bytes, text_portions
-from plyhouse.llm.encoder import ID_TYPE, Encoder
+from plyhouse.llm.encoder import Encoder, id_strings
 
 # More text at once has fewer distinct words per byte.
 _PORTION_BYTES = 6 << 20
@@ -30,13 +30,11 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_length: int = 20
     encoder = per_worker(documents.sparkSession, lambda: Encoder(definition))
 
     def cut(batch: pa.RecordBatch) -> Sequence:
-        ids, offsets = encoder().encode(batch["text"])
-        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        ids, offsets = encoder().encode_ended(batch["text"], end_id)
         counts = -(-np.diff(offsets) // max_length)
         rows, pieces = np.repeat(np.arange(len(batch)), counts), arrays.ranges(np.zeros_like(counts), counts)
         edges = np.r_[offsets[rows] + pieces * max_length, len(ids)]
-        content = arrays.binary_array(ids.view(np.uint8), edges * ID_TYPE.itemsize)
-        return batch["doc_id"].take(rows), pieces, pieces * max_length, np.diff(edges), content
+        return batch["doc_id"].take(rows), pieces, pieces * max_length, np.diff(edges), id_strings(ids, edges)
 
     return map_batches(
         documents.select(document_id(), text_bytes()),
