@@ -1,7 +1,8 @@
 """Each text operator with its production settings, ready to run as ``job(spark, folder)``.
 
 The folder has the Parquet tables ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url). Tokenizer files lie in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
+(item_id, text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding). Tokenizer files lie in
+``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -19,12 +20,16 @@ from plyhouse.llm.packing import pack_pieces
 from plyhouse.llm.simhash import near_duplicate_groups
 from plyhouse.llm.substring_dedup import remove_repeated_words
 from plyhouse.llm.suffix_dedup import remove_repeated_bytes
+from plyhouse.llm.token_alignment import align_tokenizers
 from plyhouse.llm.token_counts import count_tokens
+from plyhouse.llm.token_files import read_token_files, write_token_files
 from plyhouse.llm.token_pieces import token_pieces
 from plyhouse.llm.toxicity import fit_toxicity
 from plyhouse.llm.url_filter import judge_urls
-from plyhouse.runtime import literal_table
+from plyhouse.llm.whitening import fit_whitening, is_usable
+from plyhouse.runtime import literal_table, scratch_folder, temporary_table
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -108,6 +113,54 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return packing_layout(read_table(spark, folder, "documents"), tokenizer_dir)
 
 
+def token_files(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Write all documents as binary files of token ids, and give each one's place and checksum as read back."""
+    target, tokenizer = target or scratch_folder(spark, "tokens"), _tokenizer(tokenizer_dir, PACKING_TOKENIZER)
+    write_token_files(read_table(spark, folder, "documents"), target, tokenizer, end_id=1)
+    stored = read_token_files(spark, target)
+    return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """Each usable embedding's whitened value on the leading components, a row for each.
+
+    Entries are first rounded down to whole steps of 1/256, and vectors that are then equal count once in the fit.
+    ``deviation`` is the exact squared distance from the mean times ``n`` squared, or null if that exceeds 64 bits.
+    """
+    vectors = read_table(spark, folder, "embeddings").where(is_usable("embedding"))
+    vectors = vectors.selectExpr("vec_id", "transform(embedding, entry -> floor(256 * double(entry))) AS steps")
+    with temporary_table(vectors.select("steps").distinct()) as distinct:
+        whitening = fit_whitening(distinct, "steps", components)
+        identity_error = whitening.identity_error(distinct, "steps")
+
+    n, sums = F.lit(whitening.count).cast("bigint"), F.lit(whitening.sums).try_cast("array<bigint>")
+    gaps = F.zip_with("steps", sums, lambda step, total: F.try_subtract(F.try_multiply(n, F.zeroifnull(step)), total))
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = whitening.transform(vectors, "steps").select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained), "place").alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens of two vocabularies line up, and how usual its pairs of tokens are in the corpus."""
+    files = (_tokenizer(tokenizer_dir, name) for name in (BYTE_TOKENIZER, COUNTING_TOKENIZER))
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = align_tokenizers(read_table(spark, folder, "documents"), *files, keep=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
 def held_out() -> Column:
     """Whether a document is in the quarter whose labels are kept for evaluation."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

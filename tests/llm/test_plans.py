@@ -17,6 +17,9 @@ JOBS = [
     plans.substring_dedup,
     plans.toxicity_scores,
     plans.packed_sequences,
+    plans.token_files,
+    plans.whitened_embeddings,
+    plans.token_alignment,
 ]
 
 # The bytes that are not UTF-8 are made up for the test.
@@ -28,8 +31,9 @@ def folder(spark, tmp_path_factory, request):
     folder = tmp_path_factory.mktemp(request.param)
     rows = literal_table(spark, enumerate(TEXTS[request.param]), "id bigint, bytes binary").coalesce(1)
     texts = (f"string(bytes) AS {name}" for name in ("text", "url", "source"))
-    table = rows.selectExpr("id AS doc_id", "id AS page_id", "id AS item_id", "1 AS toxic", *texts)
-    for name in ("documents", "pages", "labels", "benchmark"):
+    ids = (f"id AS {name}" for name in ("doc_id", "page_id", "item_id", "vec_id"))
+    table = rows.selectExpr(*ids, "1 AS toxic", "array(float(id)) AS embedding", *texts)
+    for name in ("documents", "pages", "labels", "benchmark", "embeddings"):
         table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
