@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 from plyhouse.errors import PlyhouseError
 from plyhouse.sources.filesystem import Folder
 
+# While ``materialize_result`` runs, the folder that takes this thread's scratch tables.
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs side by side."""
@@ -39,7 +43,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/plyhouse/{label}-{uuid.uuid4().hex}"
+    return f"{_SCRATCH.get() or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/plyhouse"
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -55,10 +63,21 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 def temporary_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """``materialize`` for a table that no result refers to; it is removed again when the block ends."""
     spark = rows.sparkSession
-    with Folder(spark, f"{shared_folder(spark)}/plyhouse").temporary_subfolder() as folder:
+    with Folder(spark, _scratch_root(spark)).temporary_subfolder() as folder:
         yield _write_and_read(rows, f"{folder}/table", partition_by)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the scratch tables that it has made on the way."""
+    result = scratch_folder(spark, "table")
+    with Folder(spark, _scratch_root(spark)).temporary_subfolder() as folder:
+        token = _SCRATCH.set(folder)
+        try:
+            return _write_and_read(build(), result, ())
+        finally:
+            _SCRATCH.reset(token)
+
+
 def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
