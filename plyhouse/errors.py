@@ -9,8 +9,8 @@ class DumpError(PlyhouseError):
     """A dump that a job depends on is missing or does not decompress."""
 
 
-class ConcurrentWriteError(PlyhouseError):
-    """Another writer changed a table between this writer's read and its commit."""
+class TableError(PlyhouseError):
+    """A table of the catalog has another folder or other types than the job expects."""
 
 
 class UnknownReportError(PlyhouseError):

@@ -67,12 +67,13 @@ def list_datasets(datasets: DataFrame) -> DataFrame:
 def dataset_status(store: GameStore, name: str) -> DataFrame:
     """One row on a dataset as the store now stands: registration, recorded count, its games and all games."""
     dataset = store.find(name)
-    return store.games().agg(
+    status = store.games().agg(
         F.lit(dataset is not None).alias("registered"),
         F.lit(dataset and dataset.game_count).cast("bigint").alias("game_count"),
         F.count_if(F.col("dataset_id") == (dataset and dataset.id)).alias("stored_games"),
         F.count("*").alias("store_total"),
     )
+    return literal_table(store.spark, status.collect(), status.schema)
 
 
 def dataset_totals(datasets: DataFrame, games: DataFrame, orphans: bool = False, **totals: Column) -> DataFrame:

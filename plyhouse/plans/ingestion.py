@@ -3,22 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyhouse.features import TERMINATION, WHITE_RATING_DIFF
 from plyhouse.functions import measures
 from plyhouse.operators import ingest, inventory, openings
 from plyhouse.operators.ingest import Outcome
 from plyhouse.plans.workspace import open_landing, open_store
-from plyhouse.runtime import literal_table, scratch_folder
+from plyhouse.runtime import literal_table, materialize, scratch_folder
 from plyhouse.sources.archive import read_table
 from plyhouse.sources.filesystem import Folder
 from plyhouse.sources.landing import EXAMPLE_DATASET, LandingFolder, dataset_name
 from plyhouse.sources.store import GameStore
 from plyhouse.streaming.ingest import DumpWatcher
 
+STORE_SUMMARY = """
+WITH stored AS (
+    SELECT dataset_id, count(*) AS games, sum(white_elo) AS white_elo FROM IDENTIFIER(:games) GROUP BY dataset_id
+)
+SELECT
+    count(id) AS dataset_rows,
+    nvl(sum(games), 0) AS game_rows,
+    nvl(sum(game_count), 0) AS recorded_games,
+    nvl(sum(white_elo), 0) AS white_elo_sum,
+    nvl(sum(games) FILTER (WHERE id IS NULL), 0) AS orphan_games
+FROM IDENTIFIER(:datasets) FULL JOIN stored ON dataset_id = id
+"""
+
 
 def ingest_month(spark: SparkSession, folder: str, month: str = "2024-12") -> DataFrame:
     """Load one month's dump and return the games that this added, as stored. A refused dump adds none."""
@@ -97,7 +111,7 @@ def ingest_incremental(spark: SparkSession, folder: str, waves: int = 2) -> Data
 def dataset_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Reload every registered dataset that has a readable dump, and compare the store before and after."""
     store = open_store(spark, folder)
-    before = inventory.dataset_totals(**store.tables()).selectExpr("name", "stored_games AS games_before")
+    before = materialize(inventory.dataset_totals(**store.tables()).selectExpr("name", "stored_games AS games_before"))
     replaced = F.col("name").isin(ingest.reload_datasets(store, open_landing(spark, folder)))
     after = inventory.dataset_totals(**store.tables(), white_elo_sum=F.sum("white_elo"))
     both = after.join(before, "name").withColumn("replaced", replaced)
@@ -117,19 +131,50 @@ def dataset_delete(spark: SparkSession, folder: str, months: Sequence[str] = ("2
 def dataset_delete_all(spark: SparkSession, folder: str) -> DataFrame:
     """Empty the store, and show each table's rows before and after with the columns that a later reader finds."""
     store = open_store(spark, folder)
-    before = store.tables()
+    before = {name: table.count() for name, table in store.tables().items()}
     store.delete_all()
-
-    def describe(name: str, after: DataFrame) -> DataFrame:
-        rows = before[name].selectExpr("true AS earlier").union(after.selectExpr("false"))
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.expr("count_if(earlier) AS rows_before"),
-            F.expr("count_if(NOT earlier) AS rows_after"),
-            F.lit(",".join(sorted(after.columns))).alias("column_names"),
-        )
-
-    return reduce(DataFrame.union, (describe(*table) for table in GameStore(spark, store.root).tables().items()))
+    after = {name: spark.newSession().table(full_name) for name, full_name in store.table_names.items()}
+    rows = ((name, before[name], table.count(), ",".join(sorted(table.columns))) for name, table in after.items())
+    return literal_table(spark, rows, "table_name string, rows_before bigint, rows_after bigint, column_names string")
+
+
+def store_catalog(spark: SparkSession, folder: str, month: str = "2023-12") -> DataFrame:
+    """Create, fill, reload, extend, trim and empty a store, and show what another SQL session finds after each step."""
+    store, landing = GameStore(spark, scratch_folder(spark, "store")), open_landing(spark, folder)
+
+    def fill_and_open_again() -> None:
+        store.restore(read_table(spark, folder, "datasets"), read_table(spark, folder, "games"))
+        GameStore(spark, store.root).create()
+
+    steps = [
+        store.create,
+        fill_and_open_again,
+        partial(ingest.reload_datasets, store, landing),
+        partial(ingest.backfill, store, landing),
+        partial(ingest.delete_dataset, store, month),
+        store.delete_all,
+    ]
+    rows = []
+    for number, step in enumerate(steps, 1):
+        step()
+        summary = spark.newSession().sql(STORE_SUMMARY, args=store.table_names)
+        rows.append((number, *summary.first()))
+    return literal_table(spark, rows, f"stage int, {summary.schema.toDDL()}")
+
+
+def store_add_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare two more columns for a filled store and load its new months; count old and new games by termination."""
+    standard = open_store(spark, folder)
+    store = GameStore(spark, standard.root, (*standard.features, TERMINATION, WHITE_RATING_DIFF))
+    ingest.backfill(store, open_landing(spark, folder))
+    datasets, games = (spark.table(store.table_names[name]) for name in ("datasets", "games"))
+    groups = games.groupBy("dataset_id", "termination").agg(
+        F.expr("count(*) AS games"),
+        F.expr("count_if(result = 2) AS white_wins"),
+        F.expr("sum(white_rating_diff) AS rating_diff_sum"),
+    )
+    named = groups.join(datasets.selectExpr("id AS dataset_id", "name AS dataset"), "dataset_id", "left")
+    return named.groupBy("dataset", "termination").agg(*(F.sum(name).alias(name) for name in groups.columns[2:]))
 
 
 def dataset_list(spark: SparkSession, folder: str) -> DataFrame:

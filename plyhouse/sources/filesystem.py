@@ -24,6 +24,7 @@ class Folder:
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(given)
+        self._made: set[str] = set()
         self.path: str = self._root.toString()
 
     def _child(self, name: str):
@@ -59,10 +60,18 @@ class Folder:
         with closing(self._fs.create(self._child(name), False)) as stream:
             stream.write(content)
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def rename(self, source: str, target: str) -> None:
-        """Move a file or subfolder to a name that must not be taken yet."""
-        if self.has(target) or not self._fs.rename(self._child(source), self._child(target)):
-            raise FileExistsError(f"{self.path}/{target}")
+        """Give a file or subfolder a name that must not be taken yet."""
+        self.move(source, self, target)
+
+    def move(self, source: str, folder: Folder, target: str) -> None:
+        """Move a file or subfolder to a free name in an existing folder of the same file system."""
+        if folder.has(target) or not self._fs.rename(self._child(source), folder._child(target)):
+            raise FileExistsError(f"{folder.path}/{target}")
 
     def can_concatenate(self) -> bool:
         """Whether the file system joins files by itself, as HDFS does without copying them."""
@@ -79,7 +88,7 @@ class Folder:
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
-        """Make a subfolder of a new name for the length of a block. It is all that this library ever removes."""
+        """Make a subfolder of a new name for the length of a block, and remove it afterwards."""
         subfolder = self._child(f"_temporary-{uuid.uuid4().hex}")
         self._fs.mkdirs(subfolder)
         try:
@@ -87,6 +96,27 @@ class Folder:
         finally:
             self._fs.delete(subfolder, True)
 
+    @contextmanager
+    def new_subfolder(self, name: str) -> Iterator[str]:
+        """A path to fill in a block. It becomes the subfolder ``name`` at the end, so that is seen whole or never."""
+        with self.temporary_subfolder() as workshop:
+            yield f"{workshop}/draft"
+            self.rename(f"{workshop.rpartition('/')[2]}/draft", name)
+        self._made.add(name)
+
+    def withdraw(self, name: str) -> None:
+        """Remove a subfolder if this very object made it with ``new_subfolder``. Any other is left alone."""
+        if name in self._made:
+            self._made.remove(name)
+            self._fs.delete(self._child(name), True)
+
+
+def plain_name(name: str | None) -> str:
+    """A name that comes from data, provided that it cannot lead out of its folder."""
+    if name in (None, "", ".", "..") or "/" in name:
+        raise ValueError(f"{name!r} is not a plain file name.")
+    return name
+
 
 def without_wildcards(path: str) -> str:
     """A path escaped so that Spark's readers take it literally."""
@@ -95,7 +125,9 @@ def without_wildcards(path: str) -> str:
 
 def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """A qualified path as Arrow addresses it, for Python workers, which cannot call Hadoop."""
-    scheme, authority, rest = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
+    if not (parts := re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", path, re.DOTALL)):
+        raise ValueError(f"{path} does not say which file system it is on.")
+    scheme, authority, rest = parts.groups("")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), rest
     return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(rest)}")

@@ -1,14 +1,15 @@
-"""The game store: ``games``, which is Parquet partitioned by ``dataset_id``, and ``datasets`` with a row per dump.
+"""The game store: the catalog tables ``games`` and ``datasets``, each with a partition per dump.
 
-Readers see the partitions whose ids were saved with ``datasets``. So games are written out of sight, and a
-dataset appears, is replaced or goes in one small write that touches no file of any other. Ids are never
-reused. The library removes no stored file; ``obsolete_folders`` names the partitions for a retention job.
+Any SQL session finds them by name, and loading, replacing or deleting a dataset touches no file of another. There
+is no transaction across two tables, so steps are ordered instead: a dataset's row is there before its games and
+gets its count after them, and games go before their row. Whatever is interrupted can therefore be run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+import hashlib
+from collections.abc import Collection, Iterable
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -17,10 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plyhouse.features import STANDARD_FEATURES, Features
 from plyhouse.runtime import literal_table
 from plyhouse.sources.archive import SCHEMAS, games_schema
-from plyhouse.sources.filesystem import Folder, without_wildcards
-from plyhouse.sources.parts import ReplacedTable
-
-_PARTITION = "dataset_id="
+from plyhouse.sources.filesystem import Folder
+from plyhouse.sources.tables import PartitionedTable, Staging
 
 
 class Dataset(NamedTuple):
@@ -32,67 +31,81 @@ class Dataset(NamedTuple):
     game_count: int | None
 
 
-@dataclass(frozen=True)
-class _Partitions:
-    """Saved with ``datasets``: the ids that readers see, the next free one, and the job behind each open ingest."""
-
-    visible: list[int] = field(default_factory=list)
-    next_id: int = 1
-    owners: dict[str, str | None] = field(default_factory=dict)
-
-
 def utc_now() -> datetime:
     """The current time as the tables store it: UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
 def dataset_rows(datasets: DataFrame) -> list[Dataset]:
-    """The rows of ``datasets``. There is one per dump file, however many games the store holds."""
-    return [Dataset(*row) for row in datasets.select(*Dataset._fields).collect()]
+    """The rows of ``datasets`` by id. There is one per dump file, however many games the store holds."""
+    return sorted((Dataset(*row) for row in datasets.select(*Dataset._fields).collect()), key=lambda row: row.id)
 
 
 class GameStore:
-    """Both tables under ``root``. A game's key is ``dataset_id, id``; its other columns follow ``features``."""
-
-    def __init__(self, spark: SparkSession, root: str, features: Features = STANDARD_FEATURES):
-        self.spark = spark
-        self.root = str(root)
-        self.features = tuple(features)
-        self._games = Folder(spark, f"{root}/games")
-        self._datasets = ReplacedTable(spark, f"{root}/datasets", SCHEMAS["datasets"])
-        self._edition, self._rows, self._partitions = 0, [], _Partitions()
+    """Both tables under ``root``, for one writer at a time. They are created or recovered when first used.
+
+    A game's key is ``dataset_id, id``, and its other columns follow ``features``. The tables are in ``database``,
+    whose name by default follows from the root.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, features: Features = STANDARD_FEATURES, database: str | None = None
+    ):
+        self.spark, self.root, self.features = spark, str(root), tuple(features)
+        self._path = Folder(spark, root).path
+        self.database = database or f"store_{hashlib.sha256(self._path.encode()).hexdigest()[:12]}"
+        if not self.database.isidentifier():
+            raise ValueError(f"{self.database!r} is not a plain name for a database.")
+        self._games = PartitionedTable(spark, self.database, "games", root, games_schema(features), "dataset_id")
+        self._datasets = PartitionedTable(spark, self.database, "datasets", root, SCHEMAS["datasets"], "id")
+        self._is_open = False
+
+    @property
+    def table_names(self) -> dict[str, str]:
+        """What any session calls the two tables."""
+        return {"datasets": self._datasets.name, "games": self._games.name}
 
     def create(self) -> None:
-        """Create whichever table is absent, leaving an existing one alone."""
+        """Create whichever table is absent and add newly declared columns, leaving all rows alone.
+
+        Call it again to see what another application has changed, unless both share a metastore.
+        """
+        # The database has a folder of its own, so that dropping it would not take the tables' files along.
+        statement = f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :path"
+        self.spark.sql(statement, args={"path": f"{self._path}/database"})
+        self._datasets.create()
         self._games.create()
-        if not self._datasets.edition():
-            self._save([])
+        self._is_open = True
 
     def restore(self, datasets: DataFrame, games: DataFrame) -> None:
-        """Fill a new store with a copy of exported tables. Games without a dataset row are kept too."""
-        if self._datasets.edition() or self._stored_ids():
+        """Fill an empty store with a copy of exported tables. Games without a dataset row are kept too."""
+        self._open()
+        if self._datasets.keys() or self._games.keys():
             raise ValueError(f"{self.root} holds a store already.")
+        self._write_datasets(dataset_rows(datasets))
         self.write_games(games)
-        rows, ids = dataset_rows(datasets), self._stored_ids()
-        self._save(rows, visible=ids, next_id=max([0, *ids, *(row.id for row in rows)]) + 1)
 
     def games(self) -> DataFrame:
-        """All stored games."""
-        self._refresh()
-        return self._games_of(self._partitions.visible)
+        """All games that are stored when the rows are computed."""
+        self._open()
+        return self._games.read()
 
     def datasets(self) -> DataFrame:
-        """All registered datasets."""
+        """All datasets that are registered when the rows are computed."""
+        self._open()
         return self._datasets.read()
 
     def tables(self) -> dict[str, DataFrame]:
-        """Both tables by the names that SQL uses."""
+        """Both tables by the names that reports use."""
         return {"datasets": self.datasets(), "games": self.games()}
 
+    def stored_ids(self) -> list[int]:
+        """The dataset ids that have games now. Filtering by them keeps later ingests out of a job of many passes."""
+        return self._games.keys()
+
     def catalog(self) -> list[Dataset]:
         """The registered datasets as a list."""
-        self._refresh()
-        return list(self._rows)
+        return dataset_rows(self.datasets())
 
     def names(self) -> set[str]:
         """The names of the registered datasets."""
@@ -102,87 +115,66 @@ class GameStore:
         """The dataset of exactly this name, if it is registered."""
         return next((dataset for dataset in self.catalog() if dataset.name == name), None)
 
-    def register(self, names: Collection[str], owner: str | None = None) -> list[Dataset]:
-        """Add datasets with new ids, a start time and no count.
+    def new_datasets(self, names: Iterable[str]) -> list[Dataset]:
+        """Rows with ids that have never been used, a start time and no count. Nothing is written."""
+        first = max([0, *self._games.used_keys(), *self._datasets.used_keys()]) + 1
+        return [Dataset(number, name, utc_now(), None) for number, name in enumerate(names, first)]
 
-        ``owner`` names a job that may later find its own unfinished datasets with ``unfinished``.
-        """
-        if taken := sorted(self.names() & set(names)):
-            raise ValueError(f"Already registered: {', '.join(taken)}")
-        added, owners = self._new_datasets(names), self._partitions.owners | dict.fromkeys(names, owner)
-        self._save(self._rows + added, next_id=self._partitions.next_id + len(added), owners=owners)
+    def register(self, names: Iterable[str]) -> list[Dataset]:
+        """Add and return ``new_datasets`` for those of the names that are not taken."""
+        taken = self.names()
+        added = self.new_datasets(name for name in dict.fromkeys(names) if name not in taken)
+        self._write_datasets(added)
         return added
 
-    def reserve(self, names: Collection[str]) -> list[Dataset]:
-        """Successors for registered datasets, which nobody sees until ``publish`` puts them in their places."""
-        successors = self._new_datasets(names)
-        self._save(self._rows, next_id=self._partitions.next_id + len(successors))
-        return successors
+    def staging(self) -> AbstractContextManager[Staging]:
+        """A place where games can wait, unseen, until their dumps have proved sound."""
+        self._open()
+        return self._games.staging()
 
-    def unfinished(self, owner: str) -> set[str]:
-        """The datasets that ``owner`` registered and that have no count."""
-        open_names = {row.name for row in self.catalog() if row.game_count is None}
-        return {name for name in open_names if self._partitions.owners.get(name) == owner}
-
-    def write_games(self, games: DataFrame) -> None:
-        """Write games into the partitions of datasets that are not published yet.
+    def write_games(self, games: DataFrame, staging: Staging | None = None) -> None:
+        """Make these the only games of their dataset ids, in the table or in ``staging``. A failed write adds none.
 
         A game shrinks a hundredfold when it is encoded, so the rows are rebalanced into files of a useful
         size; that also splits a large dataset among many writers.
         """
-        games.hint("rebalance", "dataset_id").write.mode("append").partitionBy("dataset_id").parquet(self._games.path)
+        self._open()
+        write = staging.write if staging else self._games.overwrite
+        write(games.hint("rebalance", "dataset_id"))
 
-    def publish(self, datasets: Collection[Dataset], counts: Mapping[str, int]) -> None:
-        """Show the datasets' games and record their counts, in place of all earlier datasets of their names."""
-        others, visible = self._without({dataset.name for dataset in datasets})
-        counted = [dataset._replace(game_count=counts[dataset.name]) for dataset in datasets]
-        self._save(others + counted, visible=visible + [dataset.id for dataset in datasets])
+    def publish(self, datasets: Collection[Dataset], staging: Staging) -> None:
+        """Add the staged games of counted datasets and record the counts.
+
+        One that is not registered takes the place of the dataset of its name, which is deleted first.
+        """
+        registered = set(self._datasets.keys())
+        if successors := [dataset for dataset in datasets if dataset.id not in registered]:
+            self.delete([dataset.name for dataset in successors])
+            self._write_datasets([dataset._replace(game_count=None) for dataset in successors])
+        self._games.publish(staging, (dataset.id for dataset in datasets if dataset.game_count))
+        self._write_datasets(datasets)
 
     def delete(self, names: Collection[str]) -> list[str]:
-        """Drop datasets with their partitions, reading no game, and return the names that existed."""
-        if deleted := sorted(self.names() & set(names)):
-            others, visible = self._without(deleted)
-            self._save(others, visible=visible)
-        return deleted
+        """Drop the datasets' games and then their rows, reading no game, and return the names that existed."""
+        doomed = [dataset for dataset in self.catalog() if dataset.name in names] if names else []
+        for table in (self._games, self._datasets):
+            table.drop(dataset.id for dataset in doomed)
+        return sorted(dataset.name for dataset in doomed)
 
     def delete_all(self) -> None:
-        """Drop all partitions and datasets. Both tables stay readable."""
-        self.create()
-        self._refresh()
-        self._save([], visible=[], owners={})
+        """Drop all games and then all datasets. Both tables keep their columns."""
+        self._open()
+        for table in (self._games, self._datasets):
+            table.drop(table.keys())
 
     def obsolete_folders(self) -> list[str]:
-        """The dropped partitions. A retention job may remove them while no reload is running."""
-        in_use = {row.id for row in self.catalog()} | set(self._partitions.visible)
-        return [f"{self._games.path}/{_PARTITION}{number}" for number in self._stored_ids() if number not in in_use]
-
-    def _games_of(self, ids: list[int]) -> DataFrame:
-        schema = games_schema(self.features)
-        if not ids:
-            return literal_table(self.spark, [], schema)
-        stored = self.spark.read.schema(schema).parquet(without_wildcards(self._games.path))
-        columns = (feature.column for feature in self.features)
-        return stored.where(f"dataset_id IN ({', '.join(map(str, ids))})").select("id", "dataset_id", *columns)
-
-    def _stored_ids(self) -> list[int]:
-        names = (name for name in self._games.subfolders() if name.startswith(_PARTITION))
-        return sorted(int(name.removeprefix(_PARTITION)) for name in names)
-
-    def _new_datasets(self, names: Iterable[str]) -> list[Dataset]:
-        self._refresh()
-        return [Dataset(number, name, utc_now(), None) for number, name in enumerate(names, self._partitions.next_id)]
-
-    def _without(self, names: Collection[str]) -> tuple[list[Dataset], list[int]]:
-        gone = {row.id for row in self.catalog() if row.name in names}
-        others = [row for row in self._rows if row.id not in gone]
-        return others, [number for number in self._partitions.visible if number not in gone]
-
-    def _refresh(self) -> None:
-        if (edition := self._datasets.edition()) != self._edition:
-            self._edition, self._rows = edition, dataset_rows(self._datasets.read(edition))
-            self._partitions = _Partitions(**self._datasets.notes(edition))
-
-    def _save(self, rows: list[Dataset], **changes) -> None:
-        partitions = replace(self._partitions, **changes)
-        self._datasets.replace(rows, asdict(partitions), self._edition)
-        self._edition, self._rows, self._partitions = self._edition + 1, rows, partitions
+        """Where the files of deleted and replaced partitions are kept. The store never reads or erases them."""
+        return self._games.retired_folders() + self._datasets.retired_folders()
+
+    def _open(self) -> None:
+        if not self._is_open:
+            self.create()
+
+    def _write_datasets(self, rows: Collection[Dataset]) -> None:
+        if rows:
+            self._datasets.overwrite(literal_table(self.spark, rows, SCHEMAS["datasets"]))

@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from plyhouse.operators.ingest import ingest_datasets
+from plyhouse.sources.filesystem import Folder
 from plyhouse.sources.landing import DUMP_SUFFIX, LandingFolder
 from plyhouse.sources.store import GameStore
 from plyhouse.streaming.job import StreamingJob
@@ -22,6 +23,7 @@ class DumpWatcher(StreamingJob):
         super().__init__(store.spark, root)
         self.store = store
         self.landing = landing
+        self._claims = Folder(store.spark, f"{self.root}/claims")
         self._writing = Lock()
 
     def watch(self, every: str | None = None, listing_seconds: int = 60) -> None:
@@ -50,7 +52,16 @@ class DumpWatcher(StreamingJob):
         self._ingest(sorted(row.file_name.removesuffix(DUMP_SUFFIX) for row in batch.collect()))
 
     def _ingest(self, names: Collection[str]) -> None:
-        """First clear away what an interrupted attempt of this job left of the datasets."""
+        """First clear away what an interrupted attempt of this job left of the datasets.
+
+        The job leaves a claim before it registers a name, which tells its unfinished datasets from those of others.
+        """
+        if not names:
+            return
         with self._writing:
-            self.store.delete(self.store.unfinished(self.root) & set(names))
-            ingest_datasets(self.store, self.landing, names, owner=self.root)
+            counts = {dataset.name: dataset.game_count for dataset in self.store.catalog()}
+            claimed = self._claims.file_sizes().keys() & set(names)
+            self.store.delete([name for name in claimed & counts.keys() if counts[name] is None])
+            for name in set(names) - counts.keys() - claimed:
+                self._claims.write(name, b"")
+            ingest_datasets(self.store, self.landing, names)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plyhouse.features import STANDARD_FEATURES, TERMINATION, Feature
+from plyhouse.functions.codecs import TERMINATIONS
 from plyhouse.operators import ingest
 from plyhouse.operators.ingest import Outcome
 from plyhouse.operators.inventory import audit_counts, dataset_status
@@ -113,6 +114,42 @@ def test_reload(spark, archive):
     assert_same_rows(jobs.dataset_replace(spark, archive), expected)
 
 
+def test_another_session_follows_the_store_through_its_life(spark, archive):
+    before = Before(archive)
+    datasets = {name: (before.counts[name], games) for name, games in before.games.items()}
+    orphans = [*(Counter(before.all_games) - Counter(sum(before.games.values(), []))).elements()]
+
+    def summary():
+        games = sum((games for _, games in datasets.values()), orphans)
+        recorded = sum(count or 0 for count, _ in datasets.values())
+        return len(datasets), len(games), recorded, sum(game[1] or 0 for game in games), len(orphans)
+
+    stages = [(0,) * 5, summary()]
+    readable = {name: (len(games), games) for name, games in before.dumps.items() if games is not None}
+    for names in (datasets.keys() & readable.keys(), before.new):
+        datasets |= {name: readable.get(name, (None, [])) for name in names}
+        stages.append(summary())
+    datasets.pop("standard_rated_2023-12", None)
+    stages += [summary(), (0,) * 5]
+    assert jobs.store_catalog(spark, archive).collect() == [(at, *stage) for at, stage in enumerate(stages, 1)]
+
+
+def test_only_new_months_carry_added_features(spark, archive):
+    names = {row["id"]: row["name"] for row in table_rows(archive, "datasets")}
+    games = [((names.get(game["dataset_id"]), None), (game["result"], None)) for game in table_rows(archive, "games")]
+    codes, dumps = {text: code for code, text in enumerate(TERMINATIONS.words)}, brute_force.dumps(archive)
+    for name in Before(archive).new:
+        for text in dumps[name] or []:
+            tags = brute_force.split_game(text)[0]
+            change = brute_force.fitting(brute_force.integer(tags.get("WhiteRatingDiff")), 16)
+            games.append(((name, codes.get(tags.get("Termination"))), (brute_force.stored_values(text)[0], change)))
+    expected = []
+    for key, group in brute_force.grouped(games).items():
+        changes = [change for _, change in group if change is not None]
+        expected.append((*key, len(group), white_wins(group), sum(changes) if changes else None))
+    assert_same_rows(jobs.store_add_feature(spark, archive), expected)
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     (tmp_path / "landing").mkdir()
@@ -152,14 +189,17 @@ def test_a_second_backfill_adds_nothing(store, landing):
     assert store.games().count() == 42
 
 
-def test_an_interrupted_delete_changes_nothing_and_can_be_run_again(store, landing, monkeypatch):
+@pytest.mark.parametrize(("moves", "state"), [(0, "ok"), (1, "mismatch")], ids=["at the games", "at the row"])
+def test_an_interrupted_delete_orphans_nothing_and_can_be_run_again(spark, store, landing, monkeypatch, moves, state):
     ingest.backfill(store, landing)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Folder, "rename", fail)
+        steps = iter([Folder.move] * moves + [fail])
+        patch.setattr(Folder, "move", lambda *arguments: next(steps)(*arguments))
         store.delete([MARCH])
-    assert_same_rows(audit_counts(**store.tables()).select("name", "state"), [(MARCH, "ok"), (APRIL, "ok")])
-    store.delete([MARCH])
-    assert_same_rows(audit_counts(**store.tables()).select("name", "state"), [(APRIL, "ok")])
+    later = GameStore(spark, store.root)
+    assert_same_rows(audit_counts(**later.tables()).select("name", "state"), [(MARCH, state), (APRIL, "ok")])
+    assert later.delete([MARCH]) == [MARCH]
+    assert_same_rows(audit_counts(**later.tables()).select("name", "state"), [(APRIL, "ok")])
 
 
 def test_reading_or_deleting_a_dataset_opens_no_file_of_another(store, landing):
@@ -183,7 +223,7 @@ def test_a_failed_reload_keeps_the_old_games(store, landing, monkeypatch, step):
         ingest.reload_datasets(store, landing)
     assert (store.catalog(), store.games().count()) == (before, 42)
     assert ingest.reload_datasets(store, landing) == [MARCH, APRIL]
-    assert_same_rows(store.games().groupBy("dataset_id").count(), [(5, 30), (6, 12)])
+    assert_same_rows(store.games().groupBy("dataset_id").count(), [(3, 30), (4, 12)])
 
 
 def test_an_emptied_store_answers_like_a_new_one(store, landing):

@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from plyhouse.errors import ConcurrentWriteError, PlyhouseError
-from plyhouse.runtime import literal_table, materialize, shared_folder, temporary_table
+from plyhouse.errors import PlyhouseError
+from plyhouse.runtime import literal_table, materialize, materialize_result, shared_folder, temporary_table
 from plyhouse.sources.parts import PartedTable, ReplacedTable
 from tests.support import assert_same_rows
 
@@ -44,9 +44,9 @@ def test_a_reader_keeps_its_edition_and_a_new_one_finds_the_last(spark, root):
     table.replace(rows(spark, (1, 1)))
     opened = table.read()
     for number in range(11):
-        table.replace([(2, number)], {"last": number})
+        table.replace([(2, number)])
     later = ReplacedTable(spark, root, SCHEMA)
-    assert (opened.collect(), later.read().collect(), later.notes()) == ([(1, 1)], [(2, 10)], {"last": 10})
+    assert (opened.collect(), later.read().collect()) == ([(1, 1)], [(2, 10)])
 
 
 def test_a_table_can_be_copied_elsewhere(spark, root, tmp_path):
@@ -54,12 +54,13 @@ def test_a_table_can_be_copied_elsewhere(spark, root, tmp_path):
     assert PartedTable(spark, shutil.copytree(root, tmp_path / "copy"), SCHEMA).read().collect() == [(1, 10)]
 
 
-def test_a_write_that_another_has_overtaken_is_refused(spark, root):
-    table = ReplacedTable(spark, root, SCHEMA)
-    ReplacedTable(spark, root, SCHEMA).replace([(9, 9)])
-    with pytest.raises(ConcurrentWriteError):
-        table.replace([(1, 1)], edition=0)
-    assert table.read().collect() == [(9, 9)]
+def test_only_the_writer_of_a_part_can_withdraw_it(spark, root):
+    PartedTable(spark, root, SCHEMA).write(0, [(0, 0)])
+    table = PartedTable(spark, root, SCHEMA)
+    for part in range(3):
+        table.write(part, [(part, 1)])
+    table.withdraw(before=2)
+    assert table.parts() == [0, 2]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -73,6 +74,19 @@ def test_a_temporary_table_is_gone_after_its_block(spark):
     assert not file.exists()
 
 
+def test_a_result_outlives_the_scratch_tables_that_led_to_it(spark):
+    files = []
+
+    def build():
+        step = materialize(materialize_result(spark, lambda: rows(spark, (1, 1))))
+        files.extend(Path(urlparse(file).path) for file in step.inputFiles())
+        return step
+
+    earlier = materialize(rows(spark, (2, 2)))
+    assert materialize_result(spark, build).union(earlier).collect() == [(1, 1), (2, 2)]
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(PlyhouseError, match="spark.checkpoint.dir"):
