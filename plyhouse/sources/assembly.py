@@ -11,20 +11,31 @@ import shutil
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from operator import itemgetter
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import LocalFileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from plyhouse.runtime import literal_table
-from plyhouse.sources.filesystem import Folder, arrow_location
+from plyhouse.sources.filesystem import Folder, arrow_location, plain_name
 
 _PART_SCHEMA = "file_name string, block_no bigint, part string, size bigint, items bigint"
 _COPY_SCHEMA = "draft string, offset bigint, parts array<string>"
 _BUFFER_BYTES = 4 << 20
 
 
+class Part(NamedTuple):
+    """A run of a file's bytes: its place among the others, its name in the workshop, its length and what it holds."""
+
+    file_name: str
+    block_no: int
+    part: str
+    size: int
+    items: int
+
+
 def write_files(blocks: DataFrame, folder: str) -> dict[str, int]:
     """Write each file's payloads in block order, replacing a file of that name; return its summed ``items``.
 
@@ -33,14 +44,17 @@ def write_files(blocks: DataFrame, folder: str) -> dict[str, int]:
     """
     spark = blocks.sparkSession
     target = Folder(spark, folder)
-    filesystem, root = arrow_location(target.path)
     with target.temporary_subfolder() as workshop:
-        parts = sorted(blocks.mapInArrow(partial(_write_parts, workshop), _PART_SCHEMA).collect())
-        files = {name: list(group) for name, group in itertools.groupby(parts, itemgetter("file_name"))}
-        if unsafe := [name for name in files if "/" in name or name in ("", ".", "..")]:
-            raise ValueError(f"{unsafe[0]!r} is not a plain file name.")
-        for name, draft in _join_parts(spark, workshop, files).items():
-            filesystem.move(draft, f"{root}/{name}")
+        parts = blocks.mapInArrow(partial(_write_parts, workshop), _PART_SCHEMA).collect()
+        return assemble(spark, workshop, itertools.starmap(Part, parts), target)
+
+
+def assemble(spark: SparkSession, workshop: str, parts: Iterable[Part], target: Folder) -> dict[str, int]:
+    """Join the parts in a workshop into files, put those in place once all are whole, and return their ``items``."""
+    files = {plain_name(name): list(group) for name, group in itertools.groupby(sorted(parts), attrgetter("file_name"))}
+    filesystem, root = arrow_location(target.path)
+    for name, draft in _join_parts(spark, workshop, files).items():
+        filesystem.move(draft, f"{root}/{name}")
     return {name: sum(part.items for part in group) for name, group in files.items()}
 
 
@@ -57,8 +71,8 @@ def writes_at_offsets(filesystem: pa.fs.FileSystem) -> bool:
 def _write_parts(workshop: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = arrow_location(workshop)
     for name, blocks in itertools.groupby(each_row(batches), itemgetter("file_name")):
-        part = {"file_name": name, "block_no": 0, "part": f"{root}/{uuid.uuid4().hex}", "size": 0, "items": 0}
-        with filesystem.open_output_stream(part["part"], buffer_size=_BUFFER_BYTES) as file:
+        part = {"file_name": name, "block_no": 0, "part": uuid.uuid4().hex, "size": 0, "items": 0}
+        with filesystem.open_output_stream(f"{root}/{part['part']}", buffer_size=_BUFFER_BYTES) as file:
             for block in blocks:
                 part["block_no"] = block["block_no"]
                 part["size"] += file.write(block["payload"])
@@ -66,15 +80,15 @@ def _write_parts(workshop: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.RecordBatch.from_pylist([part])
 
 
-def _join_parts(spark: SparkSession, workshop: str, files: dict[str, list[Row]]) -> dict[str, str]:
+def _join_parts(spark: SparkSession, workshop: str, files: dict[str, list[Part]]) -> dict[str, str]:
     """Each finished file. If parts can be neither joined nor written side by side, a task copies them."""
     (filesystem, root), folder = arrow_location(workshop), Folder(spark, workshop)
     drafts, copies = {}, []
     for name, parts in files.items():
-        paths, draft = [part.part for part in parts], uuid.uuid4().hex
+        paths, draft = [f"{root}/{part.part}" for part in parts], uuid.uuid4().hex
         drafts[name] = paths[0] if len(parts) == 1 else f"{root}/{draft}"
         if len(parts) > 1 and folder.can_concatenate():
-            folder.concatenate([part.part.removeprefix(f"{root}/") for part in parts if part.size], draft)
+            folder.concatenate([part.part for part in parts if part.size], draft)
         elif len(parts) > 1 and writes_at_offsets(filesystem):
             filesystem.open_output_stream(drafts[name]).close()
             offsets = itertools.accumulate((part.size for part in parts), initial=0)
@@ -93,6 +107,6 @@ def _copy_parts(workshop: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             if offset:
                 file.seek(offset)
             for part in parts:
-                with filesystem.open_input_stream(part) as source:
+                with filesystem.open_input_stream(part, compression=None) as source:
                     shutil.copyfileobj(source, file, _BUFFER_BYTES)
         yield pa.record_batch({"draft": [draft]})

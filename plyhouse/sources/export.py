@@ -2,57 +2,39 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Iterator
-from operator import itemgetter
+import json
 
-import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyhouse.functions.headers import WHITE_SPACE
-from plyhouse.runtime import literal_table, parallelism
+from plyhouse.runtime import literal_table
 from plyhouse.sources.archive import SCHEMAS
-from plyhouse.sources.assembly import each_row, write_files
+from plyhouse.sources.assembly import Part, assemble, write_files
+from plyhouse.sources.filesystem import Folder
 from plyhouse.sources.landing import DUMP_SUFFIX
+from plyhouse.sources.pgn_sink import COMPRESSION_LEVEL, RECEIPT, PgnSink
 
-COMPRESSION_LEVEL = 20
 
-# Text per frame: long enough to compress well, short enough for a scan to split the file evenly.
-FRAME_TEXT_BYTES = 8 << 20
-_FRAMES_PER_TASK = 8
+def export_dumps(records: DataFrame, folder: str, **options: int) -> dict[str, int]:
+    """Write ``dataset, pgn`` rows as one dump per dataset, replacing earlier ones; return the games per file name.
 
-
-def export_dumps(
-    records: DataFrame, folder: str, level: int = COMPRESSION_LEVEL, frame_bytes: int = FRAME_TEXT_BYTES
-) -> dict[str, int]:
-    """Write ``record_id, dataset, pgn`` rows as one dump per dataset and return the games per file name.
-
-    Texts are stripped and followed by a blank line, in the order of their ids; blank ones are left out.
-    Compression is nearly all of the work, so the rows are cut into equal ranges of at most a few frames,
-    whatever the sizes of the datasets, and each range is compressed by a task of its own.
+    The texts are read once and never shuffled: ``PgnSink``, which takes the ``options``, compresses them where they
+    lie, in the order in which they come. No earlier dump is touched until all new ones are whole.
     """
-
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=level, write_checksum=True)
-        for dataset, rows in itertools.groupby(each_row(batches), itemgetter("dataset")):
-            for last_id, texts in _frame_texts(rows, frame_bytes):
-                frame = {"block_no": [last_id], "payload": [compressor.compress(b"".join(texts))]}
-                yield pa.record_batch({"file_name": [dataset + DUMP_SUFFIX], **frame, "items": [len(texts)]})
-
-    order = ["dataset", "record_id"]
-    text_bytes = records.agg(F.sum(F.octet_length("pgn"))).first()[0] or 0
-    tasks = max(text_bytes // (_FRAMES_PER_TASK * frame_bytes) + 1, parallelism(records.sparkSession))
-    ranges = records.select(*order, "pgn").repartitionByRange(tasks, *order)
-    frames = ranges.sortWithinPartitions(*order).mapInArrow(compress, f"{SCHEMAS['dump_blocks']}, items bigint")
-    return write_files(frames, folder)
+    spark, target = records.sparkSession, Folder(records.sparkSession, folder)
+    spark.dataSource.register(PgnSink)
+    with target.temporary_subfolder() as workshop:
+        records.select("dataset", "pgn").write.format(PgnSink.name()).options(**options).mode("append").save(workshop)
+        receipt = enumerate(json.loads(Folder(spark, workshop).read(RECEIPT)))
+        parts = [Part(part["dataset"] + DUMP_SUFFIX, at, part["name"], part["size"], part["games"]) for at, part in receipt]
+        return assemble(spark, workshop, parts, target)
 
 
 def export_dump(records: DataFrame, folder: str, dataset: str, level: int = COMPRESSION_LEVEL) -> int:
-    """Write all ``record_id, pgn`` rows as one dataset's dump, an empty one if need be; return its games."""
-    name = dataset + DUMP_SUFFIX
-    games = export_dumps(records.withColumn("dataset", F.lit(dataset)), folder, level).get(name, 0)
+    """Write ``record_id, pgn`` rows by id as one dataset's dump, an empty one if need be; return its games."""
+    name, ordered = dataset + DUMP_SUFFIX, records.orderBy("record_id").withColumn("dataset", F.lit(dataset))
+    games = export_dumps(ordered, folder, level=level).get(name, 0)
     if not games:
         empty_frame = (name, 0, zstandard.compress(b"", level))
         restore_files(literal_table(records.sparkSession, [empty_frame], SCHEMAS["dump_blocks"]), folder)
@@ -64,17 +46,3 @@ def restore_files(blocks: DataFrame, folder: str) -> list[str]:
     order = ["file_name", "block_no"]
     ranges = blocks.selectExpr(*order, "payload", "1L AS items").repartitionByRange(*order)
     return list(write_files(ranges.sortWithinPartitions(*order), folder))
-
-
-def _frame_texts(rows: Iterable[dict], frame_bytes: int) -> Iterator[tuple[int, list[bytes]]]:
-    """Group encoded game texts into frames, each with the id of the last record that it covers."""
-    last_id, texts, size = 0, [], 0
-    for row in rows:
-        if text := (row["pgn"] or "").strip(WHITE_SPACE):
-            texts.append(f"{text}\n\n".encode())
-            last_id, size = row["record_id"], size + len(texts[-1])
-        if size >= frame_bytes:
-            yield last_id, texts
-            texts, size = [], 0
-    if texts:
-        yield last_id, texts

@@ -1,6 +1,7 @@
 """Reading and writing compressed dumps. The damaged files here are made up for the tests."""
 
 import itertools
+import json
 import struct
 from collections import Counter
 
@@ -17,11 +18,12 @@ from plyhouse.operators.parsing import parse_games
 from plyhouse.operators.sampling import write_example_dump
 from plyhouse.plans import dumps as jobs
 from plyhouse.runtime import literal_table, materialize
-from plyhouse.sources import assembly, export, frames
+from plyhouse.sources import assembly, frames
 from plyhouse.sources.archive import SCHEMAS
 from plyhouse.sources.export import export_dumps, restore_files
 from plyhouse.sources.filesystem import Folder
 from plyhouse.sources.landing import LandingFolder, dataset_name, month_range
+from plyhouse.sources.pgn_sink import RECEIPT, PgnSink
 from plyhouse.sources.store import GameStore
 from tests import brute_force
 from tests.support import assert_same_rows, compress, game_text, physical_plan, table_rows
@@ -178,7 +180,7 @@ def test_a_large_dataset_is_exported_by_many_tasks_and_scans_back(spark, tmp_pat
 
     monkeypatch.setattr(assembly, "writes_at_offsets", lambda _: joining == "at offsets")
     monkeypatch.setattr(assembly, "Folder", RawFolder if joining == "by the file system" else Folder)
-    records = literal_table(spark, [(at, "big", text) for at, text in enumerate(GAMES)][::-1], SCHEMAS["pgn_games"])
+    records = literal_table(spark, [(at, "big", text) for at, text in enumerate(GAMES)], SCHEMAS["pgn_games"])
     assert export_dumps(records, tmp_path, frame_bytes=3000) == {"big.pgn.zst": len(GAMES)}
     (file,) = tmp_path.iterdir()
     assert brute_force.decompress(file.read_bytes()).decode() == TEXT + "\n\n"
@@ -186,11 +188,47 @@ def test_a_large_dataset_is_exported_by_many_tasks_and_scans_back(spark, tmp_pat
     assert_same_rows(LandingFolder(spark, tmp_path, split_bytes=2000).scan().rows.select("pgn"), zip(GAMES))
 
 
-def test_the_tasks_of_an_export_grow_with_its_text(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(export, "write_files", lambda blocks, _: physical_plan(blocks))
-    for count in (999, 4999):
-        records = spark.range(count).selectExpr("id AS record_id", "string(id) AS dataset", "repeat('x', 800) AS pgn")
-        assert f"NULLS FIRST, {count + 1})" in export_dumps(records, tmp_path, frame_bytes=100)
+def test_an_export_reads_its_texts_once_and_shuffles_none(spark, medium, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup(str(tmp_path), "export")
+    try:
+        export_dumps(spark.read.schema(SCHEMAS["pgn_games"]).parquet(f"{medium}/pgn_games.parquet"), tmp_path)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(str(tmp_path))] == [1]
+
+
+def failing_texts(spark):
+    texts = "if(id < 3999, repeat('x', 50), raise_error('power cut')) AS pgn"
+    return spark.range(0, 4000, numPartitions=4).selectExpr("string(id % 2) AS dataset", texts)
+
+
+def test_a_failed_export_leaves_the_old_files_whole(spark, tmp_path):
+    (tmp_path / "0.pgn.zst").write_bytes(b"an earlier export")
+    with pytest.raises(Exception, match="power cut"):
+        export_dumps(failing_texts(spark), tmp_path, frame_bytes=100)
+    assert {file.name: file.read_bytes() for file in tmp_path.glob("*.zst")} == {"0.pgn.zst": b"an earlier export"}
+
+
+def test_the_sink_commits_parts_that_are_dumps_and_aborts_without_a_trace(spark, tmp_path):
+    def write(rows, mode="append"):
+        rows.write.format("pgn").options(level=1, frame_bytes=100).mode(mode).save(tmp_path.as_uri())
+
+    spark.dataSource.register(PgnSink)
+    # The second name is refused after the task has written a part for the first.
+    with pytest.raises(Exception, match="not a plain file name"):
+        write(literal_table(spark, [("a", "x"), ("..", "x")], "dataset string, pgn string").coalesce(1))
+    assert not any(tmp_path.iterdir())
+
+    rows = [(at, "ab"[at % 2], f" {text}\r\n") for at, text in enumerate(GAMES[:40])] + [(40, "c", None), (41, "c", "\t")]
+    write(texts := literal_table(spark, rows, SCHEMAS["pgn_games"]))
+    assert {file.name for file in tmp_path.iterdir()} == {"a", "b", RECEIPT}
+    parts = json.loads((tmp_path / RECEIPT).read_text())
+    games = [brute_force.records((tmp_path / part["name"]).read_bytes()) for part in parts]
+    assert sum(games, []) == GAMES[:40:2] + GAMES[1:40:2]
+    assert [part["games"] for part in parts] == list(map(len, games))
+    with pytest.raises(Exception, match="only appends"):
+        write(texts, "overwrite")
 
 
 def test_a_file_name_cannot_leave_the_folder(spark, tmp_path):
