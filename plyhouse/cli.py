@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plyhouse.errors import DumpError, PlyhouseError
 from plyhouse.ml import evaluation, runlog, scoring, workflows
 from plyhouse.ml.model import OutcomeModel
+from plyhouse.ml.persistence import ModelFolder
 from plyhouse.ml.training import Settings
 from plyhouse.operators import ingest, inventory, questions, sampling, sql
 from plyhouse.runtime import literal_table
@@ -32,14 +33,14 @@ class Commands:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
         self.options = options
-        self.store = GameStore(spark, f"{options.home}/store")
+        self.store = GameStore(spark, f"{options.home}/store", database=options.database)
         self.landing = LandingFolder(spark, f"{options.home}/landing", options.prefix)
         self.run_log = runlog.RunLog(spark, f"{options.home}/runs")
-        self.model_folder = f"{options.home}/model"
+        self.models = ModelFolder(spark, f"{options.home}/model")
 
     @cached_property
     def _model(self) -> OutcomeModel:
-        return OutcomeModel.load(self.spark, self.model_folder)
+        return self.models.load(OutcomeModel)
 
     def files(self) -> DataFrame:
         """List the dumps and unfinished downloads in the landing folder."""
@@ -78,6 +79,11 @@ class Commands:
         else:
             raise PlyhouseError("Add --yes to delete all datasets.")
 
+    def tables(self) -> DataFrame:
+        """Create or recover the store's tables in the catalog, and list their names."""
+        self.store.create()
+        return literal_table(self.spark, zip(self.store.table_names.values()), "name string")
+
     def datasets(self) -> DataFrame:
         """List the datasets of the store."""
         return inventory.list_datasets(self.store.datasets())
@@ -87,7 +93,7 @@ class Commands:
         return inventory.audit_counts(**self.store.tables()).orderBy("dataset_id")
 
     def obsolete(self) -> DataFrame:
-        """List the partitions of deleted and replaced datasets, which may be removed while no job runs."""
+        """List the folders that keep the files of deleted and replaced datasets."""
         return literal_table(self.spark, zip(self.store.obsolete_folders()), "path string")
 
     def report(self) -> DataFrame:
@@ -108,7 +114,7 @@ class Commands:
     def train(self) -> None:
         """Train the outcome model on all stored games, log the run and replace the current model."""
         chosen = {name: getattr(self.options, name) for name in ("epochs", "batch_size", "learning_rate", "balanced")}
-        workflows.train_on_store(self.store, self.model_folder, self.run_log, Settings(**chosen))
+        workflows.train_on_store(self.store, self.models, self.run_log, Settings(**chosen))
 
     def runs(self) -> DataFrame:
         """Compare the logged training runs."""
@@ -146,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plyhouse", description=__doc__)
     parser.add_argument("--home", required=True, help="the folder with the dumps, the store and the model")
     parser.add_argument("--prefix", default=MONTHLY_PREFIX, help="what precedes YYYY-MM in a monthly dump's name")
+    parser.add_argument("--database", help="the catalog's database for the store; by default named after its folder")
     parser.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     parser.add_argument("--show", type=int, default=100, help="how many rows of the result to show")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -171,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.reload).add_argument("datasets", nargs="*", help="dataset names; by default all")
     command(Commands.watch).add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     choose_datasets(command(Commands.delete)).add_argument("--yes", action="store_true", help="confirm --all")
-    for method in (Commands.datasets, Commands.audit, Commands.obsolete):
+    for method in (Commands.tables, Commands.datasets, Commands.audit, Commands.obsolete):
         command(method)
 
     report, statement = command(Commands.report), command(Commands.sql)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 
 from plyhouse.errors import NotConvergedError
 from plyhouse.functions.codecs import OUTCOMES
-from plyhouse.ml.inputs import STANDARD_INPUTS
+from plyhouse.ml.inputs import STANDARD_INPUTS, CleanGames
 from plyhouse.ml.network import log_softmax
-from plyhouse.ml.scaler import Scaler
+from plyhouse.ml.pipeline import input_scaler
+from plyhouse.ml.scaler import ScalerModel
 from plyhouse.operators.sums import NamedArrays, sum_over_tasks
 from plyhouse.runtime import literal_table
 
@@ -40,11 +41,11 @@ def fit_logistic(
 
     ``objective`` is the mean log loss plus ``penalty`` times the squared weights. The intercepts sum to 0.
     """
-    by_result = Scaler.fit_each(games, "result")
+    clean, scaled = CleanGames().transform(games), STANDARD_INPUTS.scaled_columns
+    by_result = input_scaler().fit_each(clean, "result")
     if len(by_result) < len(OUTCOMES):
         return literal_table(games.sparkSession, [], _SCHEMA)
-    scaled = Scaler.merged(by_result.values()).scaled()
-    rows = games.where(STANDARD_INPUTS.is_clean()).withColumns(scaled).select("result", *scaled)
+    rows = ScalerModel.merged(by_result.values()).transform(clean).select("result", *scaled)
     counts = [by_result[result].games for result in OUTCOMES]
 
     base_rates = np.column_stack([np.log(counts) - np.log(counts).mean(), np.zeros((len(OUTCOMES), len(scaled)))])

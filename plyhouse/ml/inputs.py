@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 
+from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.param.shared import HasHandleInvalid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyhouse.features import STANDARD_FEATURES, Embedded, Features, Numeric
+from plyhouse.ml.persistence import SavedStage
 from plyhouse.operators.sampling import DEFAULT_SEED, Draw, draw_exactly, proportional_quotas
 from plyhouse.sources.archive import GAME_KEY
 
@@ -52,14 +56,19 @@ class Inputs:
         """The names of all input columns."""
         return [*self.numeric, *self.embedded]
 
-    def measured(self) -> dict[str, Column]:
-        """Each numeric input as it is before scaling."""
-        forms = {name: "log1p" if role.log1p else "double" for name, role in self.numeric.items()}
-        return {name: F.expr(f"{form}(`{name}`)") for name, form in forms.items()}
+    @property
+    def measured_columns(self) -> list[str]:
+        """Where a pipeline keeps the numeric inputs before scaling."""
+        return [f"{name}_measured" for name in self.numeric]
+
+    @property
+    def scaled_columns(self) -> list[str]:
+        """Where a pipeline keeps the numeric inputs after scaling."""
+        return [f"{name}_scaled" for name in self.numeric]
 
-    def numeric_array(self) -> Column:
-        """The values of ``measured`` as one array."""
-        return F.array(*self.measured().values()).cast("array<double>").alias("numeric")
+    def measured(self) -> list[Column]:
+        """Each numeric input as it is before scaling."""
+        return [F.expr(f"{'log1p' if role.log1p else 'double'}(`{name}`)") for name, role in self.numeric.items()]
 
     def code_array(self) -> Column:
         """The codes of all embedded inputs as one array."""
@@ -79,15 +88,44 @@ class Inputs:
         """Whether a row has usable inputs and a known result."""
         return F.expr("result BETWEEN 0 AND 2") & self.are_usable()
 
-    def training_rows(self, games: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    def training_rows(self, games: DataFrame, keep: Sequence[str | Column] = (), scaled: bool = False) -> DataFrame:
         """The clean games as the ``keep`` columns, then ``numeric``, ``embeddings`` and ``label``."""
-        label = F.expr("bigint(result) AS label")
-        return games.where(self.is_clean()).select(*keep, self.numeric_array(), self.code_array(), label)
+        numeric = F.array(*(self.scaled_columns if scaled else self.measured())).cast("array<double>").alias("numeric")
+        return games.where(self.is_clean()).select(*keep, numeric, self.code_array(), F.expr("bigint(result) AS label"))
 
 
 STANDARD_INPUTS = Inputs.of(STANDARD_FEATURES)
 
 
+class HasInputs(Params):
+    """For pipeline stages that follow a model's ``Inputs``."""
+
+    declaration = Param(Params._dummy(), "declaration", "the model's input columns and their roles, as plain values")
+
+    @property
+    def inputs(self) -> Inputs:
+        return Inputs.from_json(self.getOrDefault(self.declaration))
+
+
+class CleanGames(Transformer, HasInputs, HasHandleInvalid, SavedStage):
+    """Adds ``Inputs.measured_columns``, and drops unusable rows unless ``handleInvalid`` is ``keep``.
+
+    Rows that have a ``result`` need a known one too.
+    """
+
+    def __init__(self, inputs: Inputs = STANDARD_INPUTS, handleInvalid: str = "skip"):
+        super().__init__()
+        self._set(declaration=inputs.to_json(), handleInvalid=handleInvalid)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        inputs, handling = self.inputs, self.getHandleInvalid()
+        if handling not in ("skip", "keep"):
+            raise ValueError("handleInvalid is either skip or keep.")
+        if handling == "skip":
+            dataset = dataset.where(inputs.is_clean() if "result" in dataset.columns else inputs.are_usable())
+        return dataset.withColumns(dict(zip(inputs.measured_columns, inputs.measured())))
+
+
 def draw_validation(
     clean: DataFrame, key: Sequence[str] = GAME_KEY, share: Fraction = VALIDATION_SHARE, seed: int = DEFAULT_SEED
 ) -> Draw:

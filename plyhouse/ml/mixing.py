@@ -46,7 +46,7 @@ class Score(NamedTuple):
 
 @dataclass(frozen=True)
 class Trainee:
-    """A network in training: ``template`` gives its shapes and scaler, and ``state`` is a ``Learner``'s vector.
+    """A network in training: ``template`` gives its shapes, and ``state`` is a ``Learner``'s vector.
 
     ``tested`` is a fixed network that is scored along the way.
     """

@@ -1,126 +1,170 @@
-"""Outcome models as they are saved, loaded and applied to a DataFrame."""
+"""The outcome model as a Spark ML pipeline of three stages: cleaning, scaling and a network."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from typing import Protocol
+from abc import abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.param.shared import HasOutputCol
+from pyspark.ml.pipeline import PipelineModelReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plyhouse.errors import ModelError
-from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
+from plyhouse.ml.inputs import STANDARD_INPUTS, CleanGames, HasInputs, Inputs
 from plyhouse.ml.network import CLASSES, Network, log_softmax
+from plyhouse.ml.persistence import SavedStage
+from plyhouse.ml.scaler import Moments, ScalerModel
+from plyhouse.runtime import arrow_table
 from plyhouse.sources.archive import SCHEMAS
-from plyhouse.sources.parts import ReplacedTable
+
+if TYPE_CHECKING:
+    from plyhouse.ml.training import Run
 
 # Every scoring task gets a copy of the model, so its size is checked before it is saved or fetched.
 LARGEST_MODEL_BYTES = 1 << 30
 
+# From scaled numbers and codes to one row of figures for each of their rows.
 Predictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-class Model(Protocol):
-    """Anything that turns a batch of inputs into the three outcomes' log probabilities."""
+class ScoringStage(Model, HasInputs, HasOutputCol, SavedStage):
+    """Adds the log probabilities of the outcomes as an array that the result code indexes; null for unusable inputs."""
+
+    def __init__(self, inputs: Inputs):
+        super().__init__()
+        self._set(declaration=inputs.to_json(), outputCol="log_p")
+
+    @abstractmethod
+    def predictor(self) -> Callable[[], Predictor]:
+        """What a task calls once to prepare for scoring. It does not refer to the stage."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), apply_to_inputs(self.inputs, self.predictor(), CLASSES))
+
+
+class NetworkModel(ScoringStage):
+    """A ``Network``, which is saved as a table of tensors. One that has just been trained also has its ``run``."""
+
+    data_schema = SCHEMAS["model_tensors"]
+
+    def __init__(self, network: Network | None = None, inputs: Inputs = STANDARD_INPUTS, run: Run | None = None):
+        super().__init__(inputs)
+        self.network, self.run = network, run
+
+    def predictor(self) -> Callable[[], Predictor]:
+        return partial(getattr, self.network, "log_probabilities")
+
+    def export_data(self) -> pa.Table:
+        _check_size(sum(values.size for values in self.network.tensors.values()))
+        rows = ((name, list(values.shape), values.ravel()) for name, values in self.network.tensors.items())
+        return arrow_table(rows, StructType.fromDDL(self.data_schema))
+
+    def import_data(self, table: DataFrame) -> None:
+        self.network = _as_network(_fetch_tensors(table), self.inputs)
+
+
+class OnnxNetwork(ScoringStage):
+    """A network trained elsewhere: an ONNX file with inputs ``numeric`` and ``embeddings`` and output ``logits``."""
+
+    data_schema = "payload binary"
+
+    def __init__(self, payload: bytes = b"", inputs: Inputs = STANDARD_INPUTS):
+        super().__init__(inputs)
+        self.payload = payload
 
-    inputs: Inputs
+    def predictor(self) -> Callable[[], Predictor]:
+        return partial(_onnx_predictor, self.payload)
 
-    def predictor(self) -> Predictor:
-        """Prepare for scoring, once per task."""
+    def export_data(self) -> pa.Table:
+        return pa.table({"payload": [self.payload]})
 
+    def import_data(self, table: DataFrame) -> None:
+        (self.payload,) = _fetch_file(table, "The saved network")
 
-@dataclass(frozen=True)
-class OutcomeModel:
-    """A network, which includes its scaler, and the columns that it reads."""
 
-    network: Network
-    inputs: Inputs = STANDARD_INPUTS
+class OutcomeModel(PipelineModel):
+    """The fitted pipeline. ``transform`` gives the clean rows with ``log_p`` and the columns that led to it."""
 
     @classmethod
     def from_tensors(cls, table: DataFrame, inputs: Inputs = STANDARD_INPUTS) -> OutcomeModel:
-        """The model held by a table of ``tensor, dims, vals``."""
-        return cls.from_arrays(fetch_tensors(table), inputs)
+        """The model held by a table of ``tensor, dims, vals`` that includes ``scaler_mean`` and ``scaler_scale``."""
+        tensors, scaling = _fetch_tensors(table), ("scaler_mean", "scaler_scale")
+        return cls._around(NetworkModel(_as_network(tensors, inputs, scaling), inputs), *map(tensors.get, scaling))
 
     @classmethod
-    def from_arrays(cls, tensors: dict[str, np.ndarray], inputs: Inputs = STANDARD_INPUTS) -> OutcomeModel:
-        """The model made of those of the tensors that belong to a network, which must all be there."""
-        pattern = untrained_network(inputs, [1] * len(Network(tensors, ()).hidden_layers), seed=0)
-        if missing := sorted(pattern.tensors.keys() - tensors.keys()):
-            raise ModelError(f"The model or its scaler is missing; train one first. Not found: {', '.join(missing)}.")
-        return cls(pattern.replacing(**{name: tensors[name] for name in pattern.tensors}), inputs)
+    def from_onnx(cls, files: DataFrame, file_name: str = "model.onnx") -> OutcomeModel:
+        """The model in the named row of a table of ``file_name, payload, scaler_mean, scaler_scale``."""
+        named = files.where(F.col("file_name") == file_name)
+        payload, *scaling = _fetch_file(named, f"The model file {file_name}", "scaler_mean", "scaler_scale")
+        return cls._around(OnnxNetwork(payload), *scaling)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> OutcomeModel:
-        """The model last saved in ``folder``, from its files alone."""
-        table = tensor_table(spark, folder)
-        if not (edition := table.edition()):
-            raise ModelError(f"No model has been saved in {folder}; train one first.")
-        return cls.from_tensors(table.read(edition), Inputs.from_json(table.notes(edition)["inputs"]))
-
-    def save(self, spark: SparkSession, folder: str, notes: dict | None = None, **extra: np.ndarray) -> None:
-        """Replace the model in ``folder``. Scaler, weights and any ``extra`` tensors change in one step."""
-        tensors = self.network.tensors | extra
-        _check_size(sum(values.size for values in tensors.values()))
-        rows = [(name, list(values.shape), values.ravel()) for name, values in tensors.items()]
-        tensor_table(spark, folder).replace(rows, {"inputs": self.inputs.to_json(), **(notes or {})})
-
-    def predictor(self) -> Predictor:
-        """The network's forward pass."""
-        return self.network.log_probabilities
-
-
-@dataclass(frozen=True)
-class OnnxModel:
-    """A model trained elsewhere: an ONNX file with inputs ``numeric`` and ``embeddings`` and output ``logits``."""
-
-    payload: bytes
-    scaler_mean: list[float]
-    scaler_scale: list[float]
-    inputs: Inputs = STANDARD_INPUTS
+    def _around(cls, scorer: ScoringStage, means: Sequence[float], scales: Sequence[float]) -> OutcomeModel:
+        inputs, moments = scorer.inputs, [Moments(0, float(mean), float(sd) ** 2) for mean, sd in zip(means, scales)]
+        return cls([CleanGames(inputs), ScalerModel(inputs.measured_columns, inputs.scaled_columns, moments), scorer])
 
     @classmethod
-    def from_files(cls, files: DataFrame, file_name: str = "model.onnx") -> OnnxModel:
-        """The named row of a table of ``file_name, payload, scaler_mean, scaler_scale``."""
-        payload = F.when(F.length("payload") <= LARGEST_MODEL_BYTES, F.col("payload"))
-        row = files.where(F.col("file_name") == file_name).select(payload, "scaler_mean", "scaler_scale").first()
-        if row is None:
-            raise ModelError(f"The model file {file_name} is missing.")
-        if row[0] is None:
-            raise ModelError(f"{file_name} exceeds the {LARGEST_MODEL_BYTES} bytes that a task may be sent.")
-        return cls(bytes(row[0]), row.scaler_mean, row.scaler_scale)
+    def read(cls) -> PipelineModelReader:
+        return _OutcomeModelReader(cls)
 
-    def predictor(self) -> Predictor:
-        """Open a single-threaded inference session. Only this needs the optional ``onnxruntime`` package."""
-        import onnxruntime
+    @property
+    def scaler(self) -> ScalerModel:
+        return self.stages[1]
 
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = options.inter_op_num_threads = 1
-        session = onnxruntime.InferenceSession(self.payload, options, providers=["CPUExecutionProvider"])
+    @property
+    def scorer(self) -> ScoringStage:
+        return self.stages[2]
 
-        def predict(numeric: np.ndarray, codes: np.ndarray) -> np.ndarray:
-            scaled = ((numeric - self.scaler_mean) / self.scaler_scale).astype(np.float32)
-            (logits,) = session.run(["logits"], {"numeric": scaled, "embeddings": codes})
-            return log_softmax(logits.astype(np.float64))
+    @property
+    def inputs(self) -> Inputs:
+        return self.scorer.inputs
 
-        return predict
+    @property
+    def network(self) -> Network:
+        return self.scorer.network
 
+    @property
+    def run(self) -> Run | None:
+        """How the model was trained, unless it has been loaded."""
+        return self.scorer.run
 
-def untrained_network(inputs: Inputs, hidden: list[int] | tuple[int, ...], seed: int) -> Network:
+    def scale(self, rows: DataFrame) -> DataFrame:
+        """All rows, clean or not, as the last stage takes them."""
+        cleaner = self.stages[0]
+        return self.scaler.transform(cleaner.transform(rows, {cleaner.handleInvalid: "keep"}))
+
+    def score(self, rows: DataFrame, output: str = "log_p") -> DataFrame:
+        """All rows, clean or not, with just the last stage's column added."""
+        scored = self.scorer.transform(self.scale(rows), {self.scorer.outputCol: output})
+        return scored.drop(*self.inputs.measured_columns, *self.inputs.scaled_columns)
+
+
+class _OutcomeModelReader(PipelineModelReader):
+    def load(self, path: str) -> OutcomeModel:
+        return OutcomeModel(super().load(path).stages)
+
+
+def untrained_network(inputs: Inputs, hidden: Sequence[int], seed: int) -> Network:
     """A network with random weights whose input layer follows the declared inputs."""
     tables = [(role.rows, role.width, role.slots) for role in inputs.embedded.values()]
     return Network.random(len(inputs.numeric), tables, hidden, seed)
 
 
-def tensor_table(spark: SparkSession, folder: str) -> ReplacedTable:
-    """The table in which a model is saved."""
-    return ReplacedTable(spark, folder, SCHEMAS["model_tensors"])
+def _as_network(tensors: dict[str, np.ndarray], inputs: Inputs, also_needed: Sequence[str] = ()) -> Network:
+    pattern = untrained_network(inputs, [1] * len(Network(tensors, ()).hidden_layers), seed=0)
+    if missing := sorted({*pattern.tensors, *also_needed} - tensors.keys()):
+        raise ModelError(f"The model or its scaler is missing; train one first. Not found: {', '.join(missing)}.")
+    return pattern.replacing(**{name: tensors[name] for name in pattern.tensors})
 
 
-def fetch_tensors(table: DataFrame) -> dict[str, np.ndarray]:
-    """A table of tensors as arrays. At most ``LARGEST_MODEL_BYTES`` are ever fetched."""
+def _fetch_tensors(table: DataFrame) -> dict[str, np.ndarray]:
     _check_size(table.agg(F.sum(F.greatest(F.size("vals"), F.lit(1)))).first()[0] or 0)
     rows = table.select("tensor", "dims", "vals").toArrow()
     return {name.as_py(): flat.values.to_numpy().reshape(dims.as_py()) for name, dims, flat in zip(*rows.columns)}
@@ -131,13 +175,36 @@ def _check_size(values: int) -> None:
         raise ModelError(f"The model exceeds the {LARGEST_MODEL_BYTES} bytes that a task may be sent.")
 
 
+def _fetch_file(files: DataFrame, description: str, *columns: str) -> tuple:
+    row = files.select(F.when(F.length("payload") <= LARGEST_MODEL_BYTES, F.col("payload")), *columns).first()
+    if row is None:
+        raise ModelError(f"{description} is missing.")
+    if row[0] is None:
+        raise ModelError(f"{description} exceeds the {LARGEST_MODEL_BYTES} bytes that a task may be sent.")
+    return bytes(row[0]), *row[1:]
+
+
+def _onnx_predictor(payload: bytes) -> Predictor:
+    """Open a single-threaded inference session. Only this needs the optional ``onnxruntime`` package."""
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = options.inter_op_num_threads = 1
+    session = onnxruntime.InferenceSession(payload, options, providers=["CPUExecutionProvider"])
+
+    def predict(numeric: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        (logits,) = session.run(["logits"], {"numeric": numeric.astype(np.float32), "embeddings": codes})
+        return log_softmax(logits.astype(np.float64))
+
+    return predict
+
+
 def apply_to_inputs(inputs: Inputs, prepare: Callable[[], Predictor], outputs: int) -> Column:
-    """An array of ``outputs`` doubles per row, null where its inputs are unusable.
+    """An array of ``outputs`` doubles per scaled row, null where its inputs are unusable.
 
     Rows are scored where they lie, an Arrow batch at a time and in double precision, with no shuffle.
     """
-    numeric = inputs.measured().values()
-    width = len(numeric)
+    width = len(inputs.numeric)
 
     def score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         predict = prepare()
@@ -152,15 +219,11 @@ def apply_to_inputs(inputs: Inputs, prepare: Callable[[], Predictor], outputs: i
             yield pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(~rows))
 
     # Declared nondeterministic only so that Spark never copies the call into a filter and scores twice.
-    return F.arrow_udf(score, "array<double>").asNondeterministic()(inputs.are_usable(), *numeric, *inputs.embedded)
+    scoring = F.arrow_udf(score, "array<double>").asNondeterministic()
+    return scoring(inputs.are_usable(), *inputs.scaled_columns, *inputs.embedded)
 
 
 def _as_matrix(columns: list[pa.Array], rows: int) -> np.ndarray:
     """Columns of numbers, or of equally long lists of them, side by side as doubles."""
     flat = (column.flatten() if pa.types.is_list(column.type) else column for column in columns)
     return np.hstack([np.empty((rows, 0)), *(values.to_numpy().reshape(rows, -1) for values in flat)])
-
-
-def log_probabilities(model: Model) -> Column:
-    """A model's log probabilities for a row, as an array that the result code indexes."""
-    return apply_to_inputs(model.inputs, model.predictor, CLASSES)

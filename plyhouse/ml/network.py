@@ -27,7 +27,7 @@ def embedding_name(index: int) -> str:
 
 def is_trainable(tensor: str) -> bool:
     """Whether gradients change a tensor, as opposed to it being measured from the data."""
-    return not tensor.endswith(("_mean", "_var", "_scale"))
+    return not tensor.endswith(("_mean", "_var"))
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -47,7 +47,7 @@ class Network:
     def random(cls, numeric: int, tables: Sequence[tuple[int, int, int]], hidden: Sequence[int], seed: int) -> Network:
         """An untrained network for ``numeric`` numbers and embedding ``tables`` of rows, width and slots."""
         random = np.random.default_rng(seed)
-        tensors = {"scaler_mean": np.zeros(numeric), "scaler_scale": np.ones(numeric)}
+        tensors = {}
         for index, (rows, width, _) in enumerate(tables):
             tensors[embedding_name(index)] = random.standard_normal((rows, width))
         widths = [numeric + sum(width * slots for _, width, slots in tables), *hidden, CLASSES]
@@ -95,9 +95,16 @@ class Network:
         out_weight = np.zeros_like(self.tensors["out_weight"])
         return self.replacing(**tables, out_weight=out_weight, out_bias=np.log(base_rates, dtype=np.float32))
 
+    def after_map(self, gains: np.ndarray, shifts: np.ndarray) -> Network:
+        """The network that answers numbers ``x`` as this one answers ``gains * x + shifts``."""
+        weight, bias = self.tensors["h1_weight"].copy(), self.tensors["h1_bias"].copy()
+        bias += weight[:, : len(shifts)] @ shifts
+        weight[:, : len(gains)] *= gains
+        return self.replacing(h1_weight=weight, h1_bias=bias)
+
     def embed(self, numeric: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The first layer's input, in the precision of ``numeric``: scaled numbers, then each code's vector."""
-        parts = [(numeric - self.tensors["scaler_mean"]) / self.tensors["scaler_scale"]]
+        parts = [numeric]
         for index, columns in enumerate(self.split_codes(codes)):
             table = self.tensors[embedding_name(index)]
             parts.append(table[columns].reshape(len(codes), columns.shape[1] * table.shape[1]))

@@ -17,7 +17,8 @@ from plyhouse.functions.measures import rating_gap
 from plyhouse.ml.evaluation import quality_aggregates, with_predictions
 from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
 from plyhouse.ml.model import OutcomeModel
-from plyhouse.ml.training import Settings, TrainingData, train
+from plyhouse.ml.pipeline import OutcomePipeline
+from plyhouse.ml.training import Settings
 from plyhouse.operators.boards import OPENING_PLIES, SQUARE_LETTERS, material, squares_after
 from plyhouse.operators.parsing import parse_games, with_plies
 from plyhouse.operators.sampling import DEFAULT_SEED, is_sampled
@@ -29,7 +30,9 @@ PLY_CODES = 2048
 # The code of every square in a game that is too short or too illegal to have a board.
 NO_BOARD = len(SQUARE_LETTERS)
 
-OPENING_SETTINGS = Settings((32, 16), learning_rate=0.003, dropout=0.3, batch_size=256, epochs=8, quiet_start=True)
+OPENING_SETTINGS = Settings(
+    (32, 16), learning_rate=0.003, dropout=0.3, batch_size=256, epochs=8, quiet_start=True, keep_best=True
+)
 TEST_SHARE = 0.2
 _FEWEST_GAMES = 20
 _FULL_MATERIAL = 39
@@ -86,10 +89,9 @@ def train_and_test(
 ) -> tuple[dict[str, OutcomeModel], DataFrame]:
     """The named ``model_inputs`` trained on the same games, and their quality on the train, val and test games.
 
-    Each model is that of its epoch with the lowest validation loss. Test games are set aside by their text before
-    anything is fitted, so that no copy of one is trained on. ``prior_loss`` is the loss of always forecasting the
-    training games' shares of the results. ``dropped`` counts the texts without a result or a tag that a model reads;
-    no game is left out for its moves.
+    Test games are set aside by their text before anything is fitted, so that no copy of one is trained on.
+    ``prior_loss`` is the loss of always forecasting the training games' shares of the results. ``dropped`` counts the
+    texts without a result or a tag that a model reads; no game is left out for its moves.
     """
     if depth < 2:
         raise ValueError("An opening has at least two plies.")
@@ -101,12 +103,12 @@ def train_and_test(
 
     models, reports = {}, []
     for name, inputs in chosen.items():
-        data = TrainingData.prepare(games.where(~is_test), inputs, ["record_id"], seed, _FEWEST_GAMES)
-        run = train(data, settings)
-        models[name] = model = run.models[run.best_epoch.epoch - 1]
+        pipeline = OutcomePipeline(settings, inputs, key=["record_id"], seed=seed, fewest_games=_FEWEST_GAMES)
+        models[name] = model = pipeline.fit(games.where(~is_test))
+        data = model.run.data
         prior_loss = F.avg(-F.ln(F.get(F.lit(data.base_rates), F.col("result")))).alias("prior_loss")
         split = F.when(is_test, "test").when(data.validation.is_drawn, "val").otherwise("train").alias("split")
         quality = with_predictions(games, model).groupBy(split).agg(*quality_aggregates(), prior_loss)
-        size = [f"{run.best_epoch.epoch} AS epochs", f"{model.network.parameters}L AS parameters"]
+        size = [f"{model.run.kept_epoch.epoch} AS epochs", f"{model.network.parameters}L AS parameters"]
         reports.append(quality.selectExpr(f"'{name}' AS model", "*", *size, f"{dropped}L AS dropped"))
     return models, reduce(DataFrame.union, reports)

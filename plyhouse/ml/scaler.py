@@ -1,24 +1,26 @@
-"""Standardising numeric inputs with their mean and population standard deviation."""
+"""Pipeline stages that standardise numeric columns with their mean and population standard deviation.
+
+Spark's ``StandardScaler`` is no substitute: it divides by n - 1, needs vectors, and its models cannot be merged.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Iterable
-from dataclasses import dataclass
+from collections.abc import Hashable, Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols, HasOutputCols
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyhouse.errors import ModelError
-from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
-from plyhouse.sources.parts import ReplacedTable
-
-SCALER_SCHEMA = "feature string, games bigint, mean double, scale double, variance double"
+from plyhouse.ml.persistence import SavedStage
 
 
 class Moments(NamedTuple):
-    """The count, mean and population variance of one input."""
+    """The count, mean and population variance of one column."""
 
     games: int
     mean: float
@@ -26,81 +28,79 @@ class Moments(NamedTuple):
 
     @property
     def scale(self) -> float:
-        """The standard deviation, or 1 for a constant input, which then scales to 0."""
+        """The standard deviation, or 1 for a constant column, which then scales to 0."""
         return math.sqrt(self.variance) or 1.0
 
     def merge(self, other: Moments) -> Moments:
-        """The moments of both sets of games together."""
+        """The moments of both sets of rows together."""
         games = self.games + other.games
-        share, shift = other.games / games, other.mean - self.mean
+        share, shift = other.games / max(games, 1), other.mean - self.mean
         variance = (1 - share) * self.variance + share * other.variance + share * (1 - share) * shift**2
         return Moments(games, self.mean + share * shift, variance)
 
 
-@dataclass(frozen=True)
-class Scaler:
-    """The moments of each numeric input; empty if there were no clean games."""
+class Scaler(Estimator, HasInputCols, HasOutputCols, SavedStage):
+    """Measures ``inputCols`` in one aggregation. Nulls are skipped, and a column without values is left as it is."""
 
-    moments: dict[str, Moments]
+    def __init__(self, inputCols: Sequence[str] = (), outputCols: Sequence[str] = ()):
+        super().__init__()
+        self._set(inputCols=inputCols, outputCols=outputCols)
 
-    @property
-    def games(self) -> int:
-        """The number of games that were measured."""
-        return max((item.games for item in self.moments.values()), default=0)
+    def fit_each(self, dataset: DataFrame, group: str) -> dict[Hashable, ScalerModel]:
+        """One model per value of a column with few values, such as the dataset."""
+        return {row[0]: self._model(row[1:]) for row in dataset.groupBy(group).agg(*self._aggregates()).collect()}
 
-    @classmethod
-    def fit(cls, games: DataFrame, inputs: Inputs = STANDARD_INPUTS) -> Scaler:
-        """Measure all clean games in one aggregation."""
-        row = games.where(inputs.is_clean()).agg(*_aggregates(inputs)).first()
-        return cls._from_row(row, inputs)
+    def _fit(self, dataset: DataFrame) -> ScalerModel:
+        return self._model(dataset.agg(*self._aggregates()).first())
 
-    @classmethod
-    def fit_each(cls, games: DataFrame, group: str, inputs: Inputs = STANDARD_INPUTS) -> dict[Hashable, Scaler]:
-        """One scaler per value of a column with few values, such as the dataset."""
-        rows = games.where(inputs.is_clean()).groupBy(group).agg(*_aggregates(inputs)).collect()
-        return {row[0]: cls._from_row(row[1:], inputs) for row in rows}
+    def _aggregates(self) -> list[Column]:
+        # Summing a constant can drift in the last digit, so a constant column is recognised by its range.
+        moments = """struct(count({0}), if(min({0}) < max({0}), avg({0}), double(nvl(min({0}), 0))),
+            if(min({0}) < max({0}), var_pop({0}), 0))"""
+        return [F.expr(moments.format(f"`{name}`")) for name in self.getInputCols()]
 
-    @classmethod
-    def _from_row(cls, row: tuple, inputs: Inputs) -> Scaler:
-        games, *spreads = row
-        return cls({name: Moments(games, *spread) for name, spread in zip(inputs.numeric, spreads) if games})
+    def _model(self, measured: Iterable[Sequence]) -> ScalerModel:
+        return ScalerModel(self.getInputCols(), self.getOutputCols(), [Moments(*values) for values in measured])
 
-    @classmethod
-    def merged(cls, scalers: Iterable[Scaler]) -> Scaler:
-        """The scaler of several sets of games together, without reading any of them again."""
-        moments = {}
-        for name, item in (entry for scaler in scalers for entry in scaler.moments.items()):
-            moments[name] = moments[name].merge(item) if name in moments else item
-        return cls(moments)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Scaler:
-        """The scaler last saved in ``folder``."""
-        table = ReplacedTable(spark, folder, SCALER_SCHEMA)
-        if not table.edition():
-            raise ModelError(f"No scaler has been saved in {folder}.")
-        return cls({row.feature: Moments(row.games, row.mean, row.variance) for row in table.read().collect()})
-
-    def save(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Replace the scaler in ``folder`` and return it as stored."""
-        rows = [(name, item.games, item.mean, item.scale, item.variance) for name, item in self.moments.items()]
-        table = ReplacedTable(spark, folder, SCALER_SCHEMA)
-        table.replace(rows)
-        return table.read()
-
-    def scaled(self, inputs: Inputs = STANDARD_INPUTS) -> dict[str, Column]:
-        """Each numeric input standardised, for any table that has the input columns."""
-        unfitted = Moments(0, math.nan, math.nan)
-        fitted = {name: self.moments.get(name, unfitted) for name in inputs.numeric}
-        return {name: (value - fitted[name].mean) / fitted[name].scale for name, value in inputs.measured().items()}
-
-
-def _aggregates(inputs: Inputs) -> list[Column]:
-    # Summing a constant can drift in the last digit, so a constant input is recognised by its range.
-    spreads = (
-        F.when(F.min(value) == F.max(value), F.array(F.min(value), F.lit(0.0))).otherwise(
-            F.array(F.avg(value), F.var_pop(value))
-        )
-        for value in inputs.measured().values()
+class ScalerModel(Model, HasInputCols, HasOutputCols, SavedStage):
+    """Adds ``outputCols`` by arithmetic on literals, so it scales a stream as it does a table."""
+
+    statistics = Param(
+        Params._dummy(), "statistics", "each input's count, mean and variance", TypeConverters.toListListFloat
     )
-    return [F.count("*"), *spreads]
+
+    def __init__(self, inputCols: Sequence[str] = (), outputCols: Sequence[str] = (), moments: Iterable[Moments] = ()):
+        super().__init__()
+        self._set(inputCols=inputCols, outputCols=outputCols, statistics=list(map(list, moments)))
+
+    @classmethod
+    def merged(cls, models: Iterable[ScalerModel]) -> ScalerModel:
+        """The model of one or more sets of rows together, without reading any of them again."""
+        first, *_ = models = list(models)
+        by_column = zip(*(model.moments for model in models), strict=True)
+        return cls(first.getInputCols(), first.getOutputCols(), [reduce(Moments.merge, parts) for parts in by_column])
+
+    @staticmethod
+    def transform_each(dataset: DataFrame, part: str, models: Sequence[ScalerModel]) -> DataFrame:
+        """Scale each row with the one of several models that its column ``part`` numbers from 0."""
+        first, place = models[0], F.col(part).cast("int")
+        for index, (name, output) in enumerate(zip(first.getInputCols(), first.getOutputCols())):
+            moments = [model.moments[index] for model in models]
+            means, scales = F.lit([item.mean for item in moments]), F.lit([item.scale for item in moments])
+            dataset = dataset.withColumn(output, (F.col(name) - means[place]) / scales[place])
+        return dataset
+
+    @property
+    def moments(self) -> list[Moments]:
+        """Those of each input column."""
+        return [Moments(int(games), *spread) for games, *spread in self.getOrDefault(self.statistics)]
+
+    @property
+    def games(self) -> int:
+        """The number of rows that were measured."""
+        return max((item.games for item in self.moments), default=0)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        columns = zip(self.getOutputCols(), self.getInputCols(), self.moments, strict=True)
+        return dataset.withColumns({output: (F.col(name) - item.mean) / item.scale for output, name, item in columns})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyhouse.functions import codecs
-from plyhouse.ml.model import Model, Predictor, apply_to_inputs, log_probabilities
+from plyhouse.ml.model import OutcomeModel, Predictor, apply_to_inputs
 from plyhouse.runtime import parallelism
 from plyhouse.sources.archive import GAME_KEY
 
@@ -20,10 +20,9 @@ def _probabilities() -> list[Column]:
     return [F.expr(f"exp(log_p[{result}]) AS {name}") for result, name in enumerate(PROBABILITY_COLUMNS)]
 
 
-def score_games(games: DataFrame, model: Model, keep: Sequence[str] = GAME_KEY) -> DataFrame:
+def score_games(games: DataFrame, model: OutcomeModel, keep: Sequence[str] = GAME_KEY) -> DataFrame:
     """The ``keep`` columns and the three probabilities of every clean game."""
-    scored = games.where(model.inputs.is_clean()).withColumn("log_p", log_probabilities(model))
-    return scored.select(*keep, *_probabilities())
+    return model.transform(games).select(*keep, *_probabilities())
 
 
 def encode_requests(requests: DataFrame) -> DataFrame:
@@ -36,34 +35,34 @@ def encode_requests(requests: DataFrame) -> DataFrame:
     return encoded.selectExpr("*", error)
 
 
-def answer_requests(requests: DataFrame, model: Model, keep: Sequence[str] = ("request_id",)) -> DataFrame:
+def answer_requests(requests: DataFrame, model: OutcomeModel, keep: Sequence[str] = ("request_id",)) -> DataFrame:
     """The ``keep`` columns, ``error`` and the probabilities, which are null where there is an error.
 
     A retry repeats the whole row of its request and is answered once.
     """
-    scored = encode_requests(requests.distinct()).withColumn("log_p", log_probabilities(model))
-    return scored.select(*keep, "error", *_probabilities())
+    return model.score(encode_requests(requests.distinct())).select(*keep, "error", *_probabilities())
 
 
-def answer_and_compare(requests: DataFrame, model: Model, other: Model, tolerance: float = 1e-5) -> DataFrame:
+def answer_and_compare(
+    requests: DataFrame, model: OutcomeModel, other: OutcomeModel, tolerance: float = 1e-5
+) -> DataFrame:
     """``answer_requests`` with ``agrees``: whether another model gives the same probabilities within ``tolerance``."""
-    forecasts = {"log_p": log_probabilities(model), "other": log_probabilities(other)}
     gaps = (F.expr(f"abs(exp(log_p[{result}]) - exp(other[{result}]))") for result in codecs.OUTCOMES)
-    scored = encode_requests(requests.distinct()).withColumns(forecasts)
+    scored = other.score(model.score(encode_requests(requests.distinct())), "other")
     return scored.select("request_id", "error", *_probabilities(), (F.greatest(*gaps) <= tolerance).alias("agrees"))
 
 
-def recommend_openings(requests: DataFrame, model: Model, candidates: Sequence[int], top: int = 3) -> DataFrame:
+def recommend_openings(requests: DataFrame, model: OutcomeModel, candidates: Sequence[int], top: int = 3) -> DataFrame:
     """For each request with usable ratings and time control, the ``top`` opening codes by White's expected score.
 
     The candidates are tried inside the scoring batch, so requests are neither multiplied nor ranked in a
     shuffle. The model's only embedded input must be the opening code.
     """
     codes = np.array(sorted(candidates), np.int64)
-    places = min(top, len(codes))
+    places, predictor = min(top, len(codes)), model.scorer.predictor()
 
     def prepare() -> Predictor:
-        predict = model.predictor()
+        predict = predictor()
 
         def best_codes(numeric: np.ndarray, _: np.ndarray) -> np.ndarray:
             distinct, inverse = np.unique(numeric, axis=0, return_inverse=True)
@@ -78,7 +77,7 @@ def recommend_openings(requests: DataFrame, model: Model, candidates: Sequence[i
 
     # So much work per byte is dealt to all cores, where Spark would coalesce a small shuffle into one task.
     spread = requests.distinct().repartition(parallelism(requests.sparkSession), "request_id")
-    pairings = encode_requests(spread).withColumn("eco", F.lit(0))
+    pairings = model.scale(encode_requests(spread).withColumn("eco", F.lit(0)))
     chosen = pairings.select("request_id", apply_to_inputs(model.inputs, prepare, 2 * places).alias("best"))
     return chosen.selectExpr("*", f"posexplode(slice(best, 1, {places})) AS (index, code)").select(
         "request_id",

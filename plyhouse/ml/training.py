@@ -1,4 +1,4 @@
-"""Training the outcome network on a DataFrame of games."""
+"""Training runs of the outcome network on clean, scaled games; ``pipeline`` starts them."""
 
 from __future__ import annotations
 
@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 from plyhouse.errors import NotEnoughGamesError
 from plyhouse.functions.codecs import OUTCOMES
 from plyhouse.ml.blocks import laid_out
-from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs, draw_validation
+from plyhouse.ml.inputs import Inputs, draw_validation
 from plyhouse.ml.mixing import Trainee, run_pass
-from plyhouse.ml.model import OutcomeModel, untrained_network
+from plyhouse.ml.model import untrained_network
 from plyhouse.ml.network import Network
-from plyhouse.ml.scaler import Scaler
-from plyhouse.operators.sampling import DEFAULT_SEED, Draw, ticket
-from plyhouse.sources.archive import GAME_KEY
+from plyhouse.operators.sampling import Draw, ticket
 from plyhouse.sources.store import utc_now
 
 log = logging.getLogger(__name__)
@@ -35,6 +33,7 @@ class Settings:
     """The choices of one training run.
 
     ``balanced`` makes each result weigh the same in the loss. ``quiet_start`` begins from ``Network.quiet``.
+    ``keep_best`` keeps the epoch with the lowest validation loss instead of the last.
     Up to ``stage_shards`` copies of the network learn side by side and are averaged after up to ``shard_batches``
     batches each. Fewer batches waste rows on copies that hardly move; with many more the copies drift apart.
     """
@@ -46,6 +45,7 @@ class Settings:
     epochs: int = 20
     balanced: bool = False
     quiet_start: bool = False
+    keep_best: bool = False
     shard_batches: int = 16
     stage_shards: int = 1024
 
@@ -72,30 +72,21 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Clean games with their scaler and split, which several runs can share."""
+    """Clean, scaled games and their split, which several runs can share."""
 
     clean: DataFrame
     inputs: Inputs
     key: Sequence[str]
     seed: int
-    scaler: Scaler
     validation: Draw
 
     @classmethod
-    def prepare(
-        cls,
-        games: DataFrame,
-        inputs: Inputs = STANDARD_INPUTS,
-        key: Sequence[str] = GAME_KEY,
-        seed: int = DEFAULT_SEED,
-        fewest_games: int = FEWEST_GAMES,
-    ) -> TrainingData:
-        """Drop unclean games, hold out a stratified tenth, and fit the scaler to all clean games."""
-        clean = games.where(inputs.is_clean())
+    def split(cls, clean: DataFrame, inputs: Inputs, key: Sequence[str], seed: int, fewest_games: int) -> TrainingData:
+        """Hold out a stratified tenth."""
         validation = draw_validation(clean, key, seed=seed)
         if (count := sum(validation.sizes.values())) < fewest_games:
             raise NotEnoughGamesError(f"Training needs at least {fewest_games} clean games, but there are {count}.")
-        return cls(clean, inputs, key, seed, Scaler.fit(clean, inputs), validation)
+        return cls(clean, inputs, key, seed, validation)
 
     @property
     def train_sizes(self) -> dict[int, int]:
@@ -126,51 +117,32 @@ class TrainingData:
 
 @dataclass
 class Run:
-    """One setting trained on some data, with the model as it stood after each epoch."""
+    """One setting trained on some data, with the figures of each epoch and the network that is kept."""
 
     data: TrainingData
     settings: Settings
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     started_at: datetime = field(default_factory=utc_now)
     history: list[Epoch] = field(default_factory=list)
-    models: list[OutcomeModel] = field(default_factory=list)
+    network: Network | None = None
 
     @property
-    def model(self) -> OutcomeModel:
-        """The model of the last epoch."""
-        return self.models[-1]
-
-    @property
-    def best_epoch(self) -> Epoch:
-        """The epoch with the lowest validation loss."""
-        return min(self.history, key=lambda epoch: epoch.val_loss)
-
-
-def with_scaler(network: Network, scaler: Scaler, inputs: Inputs) -> Network:
-    """The network with the scaler's statistics built in."""
-    moments = [scaler.moments[name] for name in inputs.numeric]
-    return network.replacing(
-        scaler_mean=np.array([item.mean for item in moments], np.float32),
-        scaler_scale=np.array([item.scale for item in moments], np.float32),
-    )
-
-
-def train(data: TrainingData, settings: Settings = Settings()) -> Run:
-    """Train one network from random weights."""
-    train_together([run := Run(data, settings)])
-    return run
+    def kept_epoch(self) -> Epoch:
+        """The epoch that ``network`` is from."""
+        return min(self.history, key=lambda epoch: epoch.val_loss) if self.settings.keep_best else self.history[-1]
 
 
-def train_together(runs: Sequence[Run], after_epoch: Callable[[Run], None] | None = None) -> None:
+def train_together(runs: Sequence[Run], listener: Callable[[Run], None]) -> None:
     """Carry out new runs on the same data and layout. They share every job, so the rows are read as for one.
 
-    ``after_epoch`` gets each run as soon as it has one more validated epoch.
+    ``listener`` gets each run before its first epoch, and then as soon as it has one more validated epoch.
     """
     data, layout = runs[0].data, runs[0].settings.layout
-    if any(run.data is not data or run.settings.layout != layout for run in runs):
-        raise ValueError("Runs that train together need the same data, rows per shard and shards per stage.")
+    for run in runs:
+        listener(run)
     held_out = data.validation.is_drawn.alias("held_out")
-    rows = data.inputs.training_rows(data.clean, [F.expr("0L AS part"), ticket(data.key, data.seed), held_out])
+    keep = [F.expr("0L AS part"), ticket(data.key, data.seed), held_out]
+    rows = data.inputs.training_rows(data.clean, keep, scaled=True)
     trainees = {run.run_id: _new_trainee(data, run.settings) for run in runs}
     with laid_out(rows, {0: data.n_train}, *layout) as parts:
         training, validation = ([stage.where(kind) for stage in parts[0]] for kind in ("NOT held_out", "held_out"))
@@ -181,14 +153,14 @@ def train_together(runs: Sequence[Run], after_epoch: Callable[[Run], None] | Non
             for run, learning, exam in zip(active, learned, run_pass(validation, examinees, ())):
                 trainees[run.run_id] = learning.trainee
                 run.history.append(Epoch(done + 1, *learning.learning.means(), *exam.test.means()))
-                run.models.append(OutcomeModel(exam.trainee.tested, data.inputs))
+                if run.kept_epoch is run.history[-1]:
+                    run.network = exam.trainee.tested
                 log.info("Run %s: %s", run.run_id, run.history[-1])
-                if after_epoch:
-                    after_epoch(run)
+                listener(run)
 
 
 def _new_trainee(data: TrainingData, settings: Settings) -> Trainee:
-    network = with_scaler(untrained_network(data.inputs, settings.hidden, data.seed), data.scaler, data.inputs)
+    network = untrained_network(data.inputs, settings.hidden, data.seed)
     if settings.quiet_start:
         network = network.quiet(data.base_rates)
     weights = data.balancing_weights if settings.balanced else {}

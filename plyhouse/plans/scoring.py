@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plyhouse.ml import evaluation, scoring
-from plyhouse.ml.model import OnnxModel
+from plyhouse.ml.model import OutcomeModel
 from plyhouse.operators.openings import most_played_codes
 from plyhouse.plans.workspace import saved_model
 from plyhouse.sources.archive import read_table
 
 
-def _supplied_model(spark: SparkSession, folder: str) -> OnnxModel:
-    return OnnxModel.from_files(read_table(spark, folder, "model_files"))
+def _supplied_model(spark: SparkSession, folder: str) -> OutcomeModel:
+    return OutcomeModel.from_onnx(read_table(spark, folder, "model_files"))
 
 
 def outcome_predict(spark: SparkSession, folder: str) -> DataFrame:

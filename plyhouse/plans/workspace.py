@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from plyhouse.ml.model import OutcomeModel
+from plyhouse.ml.persistence import ModelFolder
 from plyhouse.ml.runlog import RunLog
 from plyhouse.runtime import scratch_folder
 from plyhouse.sources.archive import read_table
@@ -27,6 +28,11 @@ def open_landing(spark: SparkSession, folder: str, path: str | None = None) -> L
     return landing
 
 
+def new_model_folder(spark: SparkSession) -> ModelFolder:
+    """A folder in which no model has been saved."""
+    return ModelFolder(spark, scratch_folder(spark, "model"))
+
+
 def new_run_log(spark: SparkSession) -> RunLog:
     """An empty training log."""
     return RunLog(spark, scratch_folder(spark, "runs"))

@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from collections.abc import Callable
 from dataclasses import replace
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyhouse.ml.blocks import laid_out
-from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs
+from plyhouse.ml.inputs import STANDARD_INPUTS, CleanGames, Inputs
 from plyhouse.ml.mixing import Trainee, run_pass
-from plyhouse.ml.model import OutcomeModel, fetch_tensors, tensor_table, untrained_network
-from plyhouse.ml.scaler import Moments, Scaler
-from plyhouse.ml.training import Settings, with_scaler
+from plyhouse.ml.model import NetworkModel, OutcomeModel, untrained_network
+from plyhouse.ml.network import Network
+from plyhouse.ml.persistence import ModelFolder
+from plyhouse.ml.pipeline import input_scaler
+from plyhouse.ml.scaler import ScalerModel
+from plyhouse.ml.training import Settings
 from plyhouse.operators.sampling import DEFAULT_SEED, ticket
 from plyhouse.runtime import literal_table
 from plyhouse.sources.archive import GAME_KEY, SCHEMAS
 from plyhouse.sources.parts import PartedTable
 from plyhouse.streaming.job import StreamingJob
 
-log = logging.getLogger(__name__)
-
 _REPORT_SCHEMA = "dataset string, games bigint, games_before bigint, log_loss double, accuracy double"
 
 
 class Lesson(NamedTuple):
-    """A dataset that has been learned, and how the model did on it just before; None for the first."""
+    """Games of a dataset that have been learned, and how the model did on them just before; None for the first."""
 
     dataset: str
     games: int
@@ -37,13 +39,23 @@ class Lesson(NamedTuple):
     accuracy: float | None = None
 
 
+class _Progress(NamedTuple):
+    """Batches before the first open one are used up, and of learned datasets all those up to the last one."""
+
+    first_open_batch: int = 0
+    last_batch: int = -1
+    lessons: tuple = ()
+    moments: tuple = ()
+
+
 class OnlineTraining(StreamingJob):
     """Learns from a stream of stored games of the given ``schema``, whose datasets arrive in name order.
 
     A dataset may span any number of batches. Its games wait until a later one has begun or ``close`` is called.
+    Those that come even later are a further lesson, unless their keys show that they are only delivered again.
     ``datasets`` gives the current datasets table, as ``GameStore.datasets`` does; other games are ignored.
-    The model in ``model_folder`` loads like any other. The optimiser's state, the scaler's moments and
-    the datasets learned so far are saved in the same step as its weights, so they cannot fall out of line.
+    The model in ``models`` loads like any other. The optimiser's state and the job's progress are saved in the
+    same step as it, so they cannot fall out of line.
     """
 
     def __init__(
@@ -58,12 +70,11 @@ class OnlineTraining(StreamingJob):
     ):
         super().__init__(spark, root)
         self.datasets, self.settings, self.inputs, self.seed = datasets, settings, inputs, seed
-        self.model_folder = f"{root}/model"
-        self._saved = tensor_table(spark, self.model_folder)
+        self.models = ModelFolder(spark, f"{self.root}/model")
         self._arrived = PartedTable(spark, f"{self.root}/arrived", f"{schema}, batch_id bigint")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep the batch's games, and learn the datasets that they show to be complete."""
+        """Keep the batch's games, and learn the late ones and the datasets that they show to be complete."""
         self._arrived.write(batch_id, batch.withColumn("batch_id", F.lit(batch_id)))
         self._learn_waiting(keep_last=True)
 
@@ -71,54 +82,70 @@ class OnlineTraining(StreamingJob):
         """Learn the last dataset too. Call it, with the stream stopped, once all of that dataset has arrived."""
         self._learn_waiting(keep_last=False)
 
-    def _learn_waiting(self, keep_last: bool) -> None:
-        """Make one pass over each complete dataset, in name order. Batches that are used up are not read again."""
-        first_open = self._saved.notes().get("first_open_batch", 0)
-        batches = [number for number in self._arrived.parts() if number >= first_open]
-        names = self.datasets().selectExpr("id AS dataset_id", "name AS dataset")
-        games = self._arrived.read(batches).where(self.inputs.is_clean()).join(names, "dataset_id")
-        spans = games.groupBy("dataset").agg(F.min("batch_id"), F.max("batch_id")).collect()
-
-        learned, seen = {lesson.dataset for lesson in self.lessons()}, self._saved.notes().get("last_batch", -1)
-        if repeated := sorted(name for name, _, last in spans if name in learned and last > seen):
-            log.warning("These datasets have been learned before and are not learned again: %s", ", ".join(repeated))
-        waiting = sorted((name, first) for name, first, _ in spans if name not in learned)
-        if complete := [name for name, _ in (waiting[:-1] if keep_last else waiting)]:
-            progress = {"first_open_batch": waiting[-1][1] if keep_last else batches[-1] + 1, "last_batch": batches[-1]}
-            self._learn(games.where(F.col("dataset").isin(complete)), progress)
-
     def lessons(self) -> list[Lesson]:
-        """The datasets learned so far, in order."""
-        return [Lesson(*saved) for saved in self._saved.notes().get("lessons", [])]
+        """What has been learned so far, in order."""
+        return [Lesson(*saved) for saved in self._progress().lessons]
 
     def report(self) -> DataFrame:
         """``lessons`` as a table."""
         return literal_table(self.spark, self.lessons(), _REPORT_SCHEMA)
 
-    def _learn(self, games: DataFrame, progress: dict) -> None:
-        """Each dataset is tested with the scaler so far, and joins the scaler before it is learned."""
-        (trainee, scaler), lessons = self._resume(), self.lessons()
-        scalers = dict(sorted(Scaler.fit_each(games, "dataset", self.inputs).items()))
-        part = (F.array_position(F.lit(list(scalers)), F.col("dataset")) - 1).alias("part")
-        rows = self.inputs.training_rows(games, [part, ticket(GAME_KEY, self.seed), F.expr("false AS held_out")])
-        sizes = dict(enumerate(own.games for own in scalers.values()))
-        with laid_out(rows, sizes, *self.settings.layout) as parts:
-            for number, (name, own) in enumerate(scalers.items()):
-                tested = trainee.network if lessons else None
-                games_before, scaler = scaler.games, Scaler.merged([scaler, own])
-                trainee = replace(trainee, template=with_scaler(trainee.template, scaler, self.inputs), tested=tested)
+    def _progress(self) -> _Progress:
+        return _Progress(**json.loads(self.models.attachment("progress"))) if self.models.version() else _Progress()
+
+    def _clean_games(self, batches: list[int]) -> DataFrame:
+        names = self.datasets().selectExpr("id AS dataset_id", "name AS dataset")
+        return CleanGames(self.inputs).transform(self._arrived.read(batches)).join(names, "dataset_id")
+
+    def _learn_waiting(self, keep_last: bool) -> None:
+        """Batches that are used up are read again only to tell late games from repeated ones."""
+        progress, arrived = self._progress(), self._arrived.parts()
+        games = self._clean_games([number for number in arrived if number >= progress.first_open_batch])
+        spans = games.groupBy("dataset", "dataset_id").agg(F.min("batch_id"), F.max("batch_id")).collect()
+        learned = {name for name, *_ in progress.lessons}
+        waiting = sorted((name, first) for name, _, first, _ in spans if name not in learned)
+        complete, still_open = (waiting[:-1], waiting[-1:]) if keep_last else (waiting, [])
+
+        due = games.where(F.col("dataset").isin([name for name, _ in complete]))
+        if reopened := [key for name, key, _, last in spans if name in learned and last > progress.last_batch]:
+            is_reopened = F.col("dataset_id").isin(reopened)
+            known = self._clean_games([number for number in arrived if number <= progress.last_batch])
+            late = games.where(is_reopened).join(known.where(is_reopened), list(GAME_KEY), "left_anti")
+            due = due.unionByName(late.dropDuplicates(list(GAME_KEY)))
+        if complete or (reopened and not due.isEmpty()):
+            first_open = min((first for _, first in still_open), default=arrived[-1] + 1)
+            self._learn(due, progress._replace(first_open_batch=first_open, last_batch=arrived[-1]))
+
+    def _learn(self, games: DataFrame, progress: _Progress) -> None:
+        """Each dataset is tested with the model so far, and joins the scaler before it is learned in one pass."""
+        inputs, trainee, lessons = self.inputs, self._resume(), list(progress.lessons)
+        own = dict(sorted(input_scaler(inputs).fit_each(games, "dataset").items()))
+        moments = progress.moments or [(0, 0, 0)] * len(inputs.numeric)
+        scalers = [ScalerModel(inputs.measured_columns, inputs.scaled_columns, moments)]
+        for scaler in own.values():
+            scalers.append(ScalerModel.merged([scalers[-1], scaler]))
+
+        games = games.withColumn("part", F.array_position(F.lit(list(own)), F.col("dataset")) - 1)
+        keep = ["part", ticket(GAME_KEY, self.seed), F.expr("false AS held_out")]
+        rows = inputs.training_rows(ScalerModel.transform_each(games, "part", scalers[1:]), keep, scaled=True)
+        with laid_out(rows, dict(enumerate(scaler.games for scaler in own.values())), *self.settings.layout) as parts:
+            for number, (name, before, now) in enumerate(zip(own, scalers, scalers[1:])):
+                trainee = replace(trainee, tested=_rescaled(trainee.network, before, now) if lessons else None)
                 ((trainee, _, test),) = run_pass(parts[number], [trainee], (self.seed, len(lessons)), test_all=True)
-                lessons.append(Lesson(name, own.games, games_before, *(test.means() if tested else ())))
-
-        notes = {"lessons": lessons, "moments": scaler.moments, **progress}
-        model = OutcomeModel(trainee.network, self.inputs)
-        model.save(self.spark, self.model_folder, notes, learner_state=trainee.state)
-
-    def _resume(self) -> tuple[Trainee, Scaler]:
-        settings = self.settings
-        network, state = untrained_network(self.inputs, settings.hidden, self.seed), None
-        if self._saved.edition():
-            tensors = fetch_tensors(self._saved.read())
-            network, state = OutcomeModel.from_arrays(tensors, self.inputs).network, tensors["learner_state"]
-        scaler = Scaler({name: Moments(*saved) for name, saved in self._saved.notes().get("moments", {}).items()})
-        return Trainee(network, state, settings.learning_rate, settings.dropout, settings.batch_size), scaler
+                lessons.append(Lesson(name, own[name].games, before.games, *(test.means() if lessons else ())))
+
+        model = OutcomeModel([CleanGames(inputs), scalers[-1], NetworkModel(trainee.network, inputs)])
+        progress = progress._replace(lessons=lessons, moments=scalers[-1].moments)
+        self.models.save(model, progress=json.dumps(progress._asdict()).encode(), optimiser=trainee.state.tobytes())
+
+    def _resume(self) -> Trainee:
+        settings, network = self.settings, untrained_network(self.inputs, self.settings.hidden, self.seed)
+        state = np.frombuffer(self.models.attachment("optimiser"), np.float32) if self.models.version() else None
+        return Trainee(network, state, settings.learning_rate, settings.dropout, settings.batch_size)
+
+
+def _rescaled(network: Network, before: ScalerModel, now: ScalerModel) -> Network:
+    """The network that answers rows scaled as ``now`` as the given one does when they are scaled as ``before``."""
+    pairs = list(zip(before.moments, now.moments))
+    gains = np.array([new.scale / old.scale for old, new in pairs])
+    return network.after_map(gains, np.array([(new.mean - old.mean) / old.scale for old, new in pairs]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyhouse.ml.model import Model
+from plyhouse.ml.model import OutcomeModel
 from plyhouse.ml.scoring import PROBABILITY_COLUMNS, answer_requests
 from plyhouse.runtime import temporary_table
 from plyhouse.sources.parts import PartedTable
@@ -22,7 +22,7 @@ class Predictions(StreamingJob):
     than against streaming state. The same check makes a repeated micro-batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, root: str, model: Model):
+    def __init__(self, spark: SparkSession, root: str, model: OutcomeModel):
         super().__init__(spark, root)
         self.model = model
         self.answers = PartedTable(spark, f"{self.root}/answers", f"{_REQUEST}, {_CHANCES}")

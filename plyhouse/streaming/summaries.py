@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plyhouse.features import RESULT, TIME_CONTROL, WHITE_ELO
 from plyhouse.functions.codecs import speed
 from plyhouse.ml.evaluation import with_predictions
-from plyhouse.ml.model import Model
+from plyhouse.ml.model import OutcomeModel
 from plyhouse.operators.deliveries import played_at
 from plyhouse.operators.openings import results_by_opening, with_places
 from plyhouse.operators.parsing import encoded, select_once
@@ -87,7 +87,7 @@ class ModelMonitor(SummaryJob):
     schema = "dataset_id bigint, games bigint, scored bigint, log_loss double, accuracy double"
     state_partitions = _CALENDAR_PARTITIONS
 
-    def __init__(self, spark: SparkSession, root: str, model: Model):
+    def __init__(self, spark: SparkSession, root: str, model: OutcomeModel):
         super().__init__(spark, root)
         self.model = model
 

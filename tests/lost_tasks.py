@@ -6,30 +6,39 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-from plyhouse.ml.training import Settings, TrainingData, train
+from plyhouse.ml.pipeline import OutcomePipeline
 from plyhouse.plans import dumps, ingestion
 from plyhouse.sources.archive import read_table
+from plyhouse.sources.pgn_sink import PgnWriter
 
 
 def lose_every_first_attempt(frame_type):
     """From now on each Python task dies once, after it has done all its work and had all its side effects."""
-    map_in_arrow = frame_type.mapInArrow
+    map_in_arrow, write = frame_type.mapInArrow, PgnWriter.write
+
+    def die_once():
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def write_and_die(writer, batches):
+        written = write(writer, batches)
+        die_once()
+        return written
 
     def map_and_die(frame, work, schema):
         def attempt(batches):
             yield from work(batches)
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("executor lost")
+            die_once()
 
         return map_in_arrow(frame, attempt, schema)
 
-    frame_type.mapInArrow = map_and_die
+    frame_type.mapInArrow, PgnWriter.write = map_and_die, write_and_die
 
 
 def results(spark, folder):
     tables = [sorted(job(spark, folder).collect()) for job in (ingestion.ingest_backfill, dumps.pgn_export)]
-    run = train(TrainingData.prepare(read_table(spark, folder, "games")), Settings((8, 4), batch_size=64, epochs=2))
-    return tables, run.history, run.model.network.tensors
+    run = OutcomePipeline(hidden=[8, 4], batch_size=64, epochs=2).fit(read_table(spark, folder, "games")).run
+    return tables, run.history, run.network.tensors
 
 
 def main():

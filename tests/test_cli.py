@@ -44,7 +44,8 @@ def test_datasets_from_arrival_to_deletion(run, spark, tmp_path):
     assert "example_games" in run("audit")
     run("delete", "--all", "--yes")
     assert "example_games" not in run("audit")
-    assert "store/games/dataset_id=1" in run("obsolete")
+    assert "store/retired/games/dataset_id=1" in run("obsolete")
+    assert "`club`.`games`" in run("--database", "club", "tables")
 
 
 def test_training_and_predicting(run):

@@ -154,8 +154,8 @@ def test_an_incomplete_model_is_refused(spark, small, missing):
 def test_a_missing_or_oversized_model_is_refused(spark, small, monkeypatch):
     files, tensors = read_table(spark, small, "model_files"), read_table(spark, small, "model_tensors")
     with pytest.raises(ModelError, match="other.onnx is missing"):
-        models.OnnxModel.from_files(files, "other.onnx")
+        models.OutcomeModel.from_onnx(files, "other.onnx")
     monkeypatch.setattr(models, "LARGEST_MODEL_BYTES", 1000)
-    for load, table in ((models.OnnxModel.from_files, files), (models.OutcomeModel.from_tensors, tensors)):
+    for load, table in ((models.OutcomeModel.from_onnx, files), (models.OutcomeModel.from_tensors, tensors)):
         with pytest.raises(ModelError, match="a task may be sent"):
             load(table)

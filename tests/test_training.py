@@ -14,9 +14,10 @@ from plyhouse.errors import ModelError, NotEnoughGamesError
 from plyhouse.ml import blocks, mixing, model, opening_models, training, workflows
 from plyhouse.ml.evaluation import quality_by
 from plyhouse.ml.model import OutcomeModel
+from plyhouse.ml.persistence import ModelFolder
+from plyhouse.ml.pipeline import OutcomePipeline
 from plyhouse.ml.runlog import RunLog, lineage
-from plyhouse.ml.scaler import Scaler
-from plyhouse.ml.training import Run, Settings, TrainingData, train, train_together
+from plyhouse.ml.training import Settings
 from plyhouse.operators import sums
 from plyhouse.plans import streams
 from plyhouse.plans import training as jobs
@@ -29,6 +30,10 @@ from tests.support import game_text, table_rows, write_archive
 QUICK = Settings(hidden=(16, 8), learning_rate=0.01, batch_size=32, epochs=3)
 
 
+def train(games, settings=Settings()):
+    return OutcomePipeline(settings).fit(games).run
+
+
 def entropy(games):
     return -sum(
         count / len(games) * math.log(count / len(games)) for count in Counter(g["result"] for g in games).values()
@@ -122,9 +127,9 @@ def test_learning_month_by_month(spark, medium, by_dataset):
 
 
 def test_a_declared_feature_reaches_a_network_that_learns_on_several_shards(spark, large, monkeypatch):
-    runs = []
-    monkeypatch.setattr(jobs, "train", lambda *arguments: runs.append(train(*arguments)) or runs[0])
-    (row,), data = jobs.custom_feature_train(spark, large).collect(), runs[0].data
+    saved = []
+    monkeypatch.setattr(jobs, "new_model_folder", lambda _: SimpleNamespace(save=saved.append))
+    (row,), data = jobs.custom_feature_train(spark, large).collect(), saved[0].run.data
     assert (row.input_width, row.parameters) == (15, 50435)
     assert row.n_train + row.n_val + row.dropped == len(table_rows(large, "game_tags"))
     assert row.n_val == math.ceil((row.n_train + row.n_val) / 10)
@@ -133,9 +138,9 @@ def test_a_declared_feature_reaches_a_network_that_learns_on_several_shards(spar
 
 
 def test_the_standard_network_learns_on_several_shards(spark, large):
-    data = TrainingData.prepare(read_table(spark, large, "games"))
+    run = train(read_table(spark, large, "games"))
+    data, last = run.data, run.history[-1]
     assert data.n_train > 4 * Settings().layout[0]
-    last = train(data).history[-1]
     assert_good(last.val_loss, last.val_acc, data.clean.where(data.validation.is_drawn).collect())
 
 
@@ -144,8 +149,8 @@ def test_the_size_of_the_cluster_does_not_change_a_run(spark, medium, monkeypatc
     for cores in (1, 4, 16):
         for module in (blocks, sums):
             monkeypatch.setattr(module, "parallelism", lambda _, cores=cores: cores)
-        data = TrainingData.prepare(read_table(spark, medium, "games").repartition(cores))
-        histories.append(np.array(train(data, replace(QUICK, batch_size=128, epochs=2)).history))
+        games = read_table(spark, medium, "games").repartition(cores)
+        histories.append(np.array(train(games, replace(QUICK, batch_size=128, epochs=2)).history))
     assert histories[1:] == [pytest.approx(histories[0], abs=1e-6)] * 2
 
 
@@ -166,8 +171,8 @@ def test_only_a_single_spare_row_joins_a_batch(rows, sizes):
 def test_a_refresh_retrains_only_when_months_were_added(spark, medium, clean, tmp_path):
     store, landing, run_log = open_store(spark, medium), open_landing(spark, medium), RunLog(spark, tmp_path / "runs")
     known, earlier = store.names(), saved_model(spark, medium)
-    earlier.save(spark, tmp_path / "model")
-    rows = workflows.refresh(store, landing, tmp_path / "model", run_log).collect()
+    (models := ModelFolder(spark, tmp_path / "model")).save(earlier)
+    rows = workflows.refresh(store, landing, models, run_log).collect()
 
     names = {dataset.id: dataset.name for dataset in store.catalog() if dataset.name not in known}
     added = store.games().where(F.col("dataset_id").isin(*names) & earlier.inputs.is_clean())
@@ -176,7 +181,7 @@ def test_a_refresh_retrains_only_when_months_were_added(spark, medium, clean, tm
     assert {row.n_train + row.n_val for row in rows} == {len(clean) + added.count()}
     assert np.average([row.new_loss for row in rows], weights=[row.games for row in rows]) < entropy(added.collect())
 
-    assert workflows.refresh(store, landing, tmp_path / "model", run_log).isEmpty()
+    assert workflows.refresh(store, landing, models, run_log).isEmpty()
     (run,) = run_log.runs().collect()
     assert all(row.dataset in run.dataset_summary for row in rows)
 
@@ -184,7 +189,7 @@ def test_a_refresh_retrains_only_when_months_were_added(spark, medium, clean, tm
 def test_a_model_that_could_not_be_loaded_is_not_saved(spark, small, tmp_path, monkeypatch):
     saved = saved_model(spark, small)
     monkeypatch.setattr(model, "LARGEST_MODEL_BYTES", 100_000)
-    for attempt in (lambda: saved.save(spark, tmp_path), lambda: saved_model(spark, small)):
+    for attempt in (lambda: ModelFolder(spark, tmp_path).save(saved), lambda: saved_model(spark, small)):
         with pytest.raises(ModelError, match="exceeds"):
             attempt()
 
@@ -203,14 +208,13 @@ def test_a_run_is_appended_to_the_log(spark, awkward):
 
 def test_the_log_keeps_each_runs_model_and_the_folder_the_last(spark, small, tmp_path):
     store, run_log = open_store(spark, small), RunLog(spark, tmp_path / "runs")
-    runs = [
-        workflows.train_on_store(store, tmp_path / "model", run_log, Settings((width,), epochs=2)) for width in (4, 5)
-    ]
+    models = ModelFolder(spark, tmp_path / "model")
+    runs = [workflows.train_on_store(store, models, run_log, Settings((width,), epochs=2)).run for width in (4, 5)]
     logged = {row.run_id: row for row in run_log.runs().collect()}
-    for run, folder in ((runs[0], logged[runs[0].run_id].model_path), (runs[1], tmp_path / "model")):
-        np.testing.assert_equal(OutcomeModel.load(spark, folder).network.tensors, run.model.network.tensors)
+    for run, loaded in zip(runs, (OutcomeModel.load(logged[runs[0].run_id].model_path), models.load(OutcomeModel))):
+        np.testing.assert_equal(loaded.network.tensors, run.network.tensors)
         assert logged[run.run_id].best_val_acc == max(epoch.val_acc for epoch in run.history)
-        assert f"trainable values: {run.model.network.parameters}" in logged[run.run_id].architecture
+        assert f"trainable values: {run.network.parameters}" in logged[run.run_id].architecture
     states = lineage(run_log.runs(), store.datasets()).groupBy("state").count()
     assert states.collect() == [("current", 2 * len(store.catalog()))]
 
@@ -226,7 +230,7 @@ def test_a_run_stopped_in_its_third_epoch_keeps_its_log_and_saves_no_model(spark
 
     monkeypatch.setattr(training, "run_pass", run_pass)
     with pytest.raises(KeyboardInterrupt):
-        workflows.train_on_store(open_store(spark, small), tmp_path / "model", run_log)
+        workflows.train_on_store(open_store(spark, small), ModelFolder(spark, tmp_path / "model"), run_log)
     (running,), (failed,) = while_running, run_log.runs().collect()
     assert (running.run_status, running.ended_at, running.epochs) == ("RUNNING", None, 20)
     assert failed.asDict() == running.asDict() | {"run_status": "FAILED", "ended_at": failed.ended_at}
@@ -234,7 +238,7 @@ def test_a_run_stopped_in_its_third_epoch_keeps_its_log_and_saves_no_model(spark
     metrics = run_log.metrics().groupBy("run_id", "epoch_no").count()
     assert sorted(metrics.collect()) == [(failed.run_id, 1, 4), (failed.run_id, 2, 4)]
     with pytest.raises(ModelError):
-        OutcomeModel.load(spark, tmp_path / "model")
+        ModelFolder(spark, tmp_path / "model").load(OutcomeModel)
 
 
 def test_a_hundred_clean_games_are_just_enough(spark, tmp_path):
@@ -243,47 +247,39 @@ def test_a_hundred_clean_games_are_just_enough(spark, tmp_path):
         spark, write_archive(tmp_path, games=[{**game, "id": at, "eco": at - 1} for at in range(101)]), "games"
     )
     with pytest.raises(NotEnoughGamesError, match="there are 99"):
-        TrainingData.prepare(games.where("id < 100"))
-    data = TrainingData.prepare(games)
-    assert (data.n_train, data.n_val) == (90, 10)
-    assert games.select(*data.scaler.scaled().values()).distinct().collect() == [(0, 0, 0)]
+        train(games.where("id < 100"))
+    fitted = OutcomePipeline(QUICK, epochs=1).fit(games)
+    assert (fitted.run.data.n_train, fitted.run.data.n_val) == (90, 10)
+    assert fitted.scale(games).select(fitted.inputs.scaled_columns).distinct().collect() == [(0, 0, 0)]
 
 
 def test_many_stages_and_grouped_sums_use_every_row_and_report_true_figures(spark, medium, held_out, monkeypatch):
-    data = TrainingData.prepare(read_table(spark, medium, "games"))
-    settings = replace(QUICK, shard_batches=40, stage_shards=8)
-    alone = train(data, settings)
+    games = read_table(spark, medium, "games")
+    pipeline = OutcomePipeline(QUICK, shard_batches=40, stage_shards=8)
+    alone = pipeline.fit(games).run
     monkeypatch.setattr(sums, "MOST_TASKS_PER_SUM", 1)
-    together, shorter = Run(data, settings), Run(data, replace(settings, hidden=(4,), epochs=1))
-    train_together([together, shorter])
+    fitted = pipeline.fit(games, [{}, {pipeline.network.hidden: [4], pipeline.network.epochs: 1}])
+    (together, shorter), data = (one.run for one in fitted), fitted[0].run.data
+    assert shorter.data is data
     assert np.array(together.history) == pytest.approx(np.array(alone.history), abs=0.01)
     assert len(shorter.history) == 1
 
     last = together.history[-1]
     assert_good(last.val_loss, last.val_acc, held_out)
     assert last.train_acc * data.n_train == pytest.approx(round(last.train_acc * data.n_train), abs=1e-6)
-    measured = quality_by(data.clean.where(data.validation.is_drawn), together.model).first()
+    measured = quality_by(data.clean.where(data.validation.is_drawn), fitted[0]).first()
     assert (measured.games, measured.log_loss) == pytest.approx((data.n_val, last.val_loss), abs=1e-5)
 
 
 def test_validation_games_never_change_the_weights(spark, small):
-    data = TrainingData.prepare(read_table(spark, small, "games"))
-    changed = data.clean.withColumn("eco", F.when(data.validation.is_drawn, 7).otherwise(F.col("eco")))
-    first, second = (train(TrainingData.prepare(games), QUICK) for games in (data.clean, changed))
-    np.testing.assert_equal(first.model.network.tensors, second.model.network.tensors)
+    games = read_table(spark, small, "games")
+    first = train(games, QUICK)
+    is_held_out = first.data.validation.is_drawn & first.data.inputs.is_clean()
+    second = train(games.withColumn("eco", F.when(is_held_out, 7).otherwise(F.col("eco"))), QUICK)
+    np.testing.assert_equal(first.network.tensors, second.network.tensors)
     assert first.history[-1].val_loss != second.history[-1].val_loss
 
 
-def test_scalers_merge_save_and_load(spark, awkward, tmp_path):
-    games = read_table(spark, awkward, "games")
-    with pytest.raises(ModelError):
-        Scaler.load(spark, tmp_path)
-    Scaler.merged(Scaler.fit_each(games, "dataset_id").values()).save(spark, tmp_path)
-    loaded = Scaler.load(spark, tmp_path).moments
-    for name, moments in Scaler.fit(games).moments.items():
-        assert tuple(loaded[name]) == pytest.approx(tuple(moments))
-
-
 def test_the_logistic_baseline_is_the_minimiser(spark, archive):
     games, rows = brute_force.clean_games(archive), sorted(jobs.outcome_logistic_baseline(spark, archive).collect())
     assert [row[:2] for row in rows] == sorted(Counter(game["result"] for game in games).items())
