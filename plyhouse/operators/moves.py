@@ -7,11 +7,12 @@ over single plies is needed. ``texts`` has the game in ``pgn``.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyhouse.features import BLACK_ELO, RESULT, TIME_CONTROL, WHITE_ELO
+from plyhouse.features import BLACK_ELO, RESULT, TIME_CONTROL, WHITE_ELO, Features
 from plyhouse.functions import codecs, measures, moves
 from plyhouse.operators.parsing import encoded, extract_tags, parse_games, select_once, with_plies
 
@@ -31,13 +32,17 @@ def game_shapes(texts: DataFrame) -> DataFrame:
     )
 
 
-def evaluations(texts: DataFrame) -> DataFrame:
-    """One row per ply that an engine has scored, in centipawns or as moves to mate; positive favours White."""
-    analysed = texts.where(F.col("pgn").contains(moves.EVALUATION_MARK)).select("record_id", "pgn")
-    plies = with_plies(analysed, notes=True).selectExpr("record_id", "posexplode(plies) AS (index, noted)")
-    scored = select_once(plies, "record_id", "index", "noted", moves.evaluation(F.col("noted")).alias("score"))
+def evaluations(texts: DataFrame, features: Features = (), keep: Sequence[str] = ()) -> DataFrame:
+    """One row per ply that an engine has scored, in centipawns or as moves to mate; positive favours White.
+
+    Each has its game's ``record_id``, ``keep`` columns and ``features``.
+    """
+    analysed = texts.where(F.col("pgn").contains(moves.EVALUATION_MARK))
+    games = with_plies(parse_games(analysed, features, ["record_id", *keep, "pgn"]), notes=True)
+    plies = games.selectExpr("* EXCEPT (plies)", "posexplode(plies) AS (index, noted)")
+    scored = select_once(plies, *plies.columns, moves.evaluation(F.col("noted")).alias("score"))
     return scored.where("score <> ''").select(
-        "record_id",
+        *games.columns[:-1],
         F.expr("index + 1 AS ply"),
         moves.notation(F.col("noted")).alias("move"),
         moves.centipawns(F.col("score")).alias("centipawns"),

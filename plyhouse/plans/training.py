@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyhouse.features import STANDARD_FEATURES, UTC_HOUR
-from plyhouse.ml import baseline, opening_models, runlog, workflows
-from plyhouse.ml.inputs import STANDARD_INPUTS, Inputs, draw_validation, with_split
+from plyhouse.ml import baseline, chances, opening_models, runlog, workflows
+from plyhouse.ml.inputs import STANDARD_INPUTS, CleanGames, Inputs, draw_validation, with_split
 from plyhouse.ml.model import OutcomeModel
-from plyhouse.ml.scaler import Scaler
-from plyhouse.ml.scoring import answer_and_compare
-from plyhouse.ml.training import Run, Settings, TrainingData, train
+from plyhouse.ml.persistence import ModelFolder
+from plyhouse.ml.pipeline import OutcomePipeline, input_scaler
+from plyhouse.ml.scaler import ScalerModel
+from plyhouse.ml.scoring import PROBABILITY_COLUMNS, answer_and_compare
 from plyhouse.operators.boards import OPENING_PLIES
 from plyhouse.operators.parsing import encode_tags
-from plyhouse.plans.workspace import new_run_log, open_landing, open_run_log, open_store, saved_model
-from plyhouse.runtime import literal_table, materialize_measured, scratch_folder
+from plyhouse.plans.workspace import new_model_folder, new_run_log, open_landing, open_run_log, open_store, saved_model
+from plyhouse.runtime import literal_table, materialize_measured
 from plyhouse.sources.archive import read_table
 from plyhouse.sources.store import dataset_rows
 
-SEARCH_GRID = tuple(Settings(hidden, rate) for hidden in ((256, 128, 64), (64, 32)) for rate in (0.001, 0.01))
+SEARCHED_WIDTHS = ((256, 128, 64), (64, 32))
+SEARCHED_RATES = (0.001, 0.01)
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,20 +32,25 @@ def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     return STANDARD_INPUTS.training_rows(read_table(spark, folder, "games"), keep=["id"])
 
 
+def _saved_scaler(games: DataFrame) -> ModelFolder:
+    saved = new_model_folder(games.sparkSession)
+    saved.save(input_scaler().fit(CleanGames().transform(games)))
+    return saved
+
+
 def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save the mean and spread of each numeric input."""
-    scaler = Scaler.fit(read_table(spark, folder, "games"))
-    return scaler.save(spark, scratch_folder(spark, "scaler")).drop("variance")
+    """Fit and save the mean and spread of each numeric input, and return them as stored."""
+    scaler = _saved_scaler(read_table(spark, folder, "games")).load(ScalerModel)
+    measured = zip(STANDARD_INPUTS.numeric, scaler.moments)
+    rows = ((name, item.games, item.mean, item.scale) for name, item in measured if item.games)
+    return literal_table(spark, rows, "feature string, games bigint, mean double, scale double")
 
 
 def scaler_transform(spark: SparkSession, folder: str, scaler_folder: str | None = None) -> DataFrame:
     """The clean games standardised with a stored scaler; by default one is first fitted to these games."""
     games = read_table(spark, folder, "games")
-    if scaler_folder is None:
-        scaler_folder = scratch_folder(spark, "scaler")
-        Scaler.fit(games).save(spark, scaler_folder)
-    scaler = Scaler.load(spark, scaler_folder)
-    scaled = games.where(STANDARD_INPUTS.is_clean()).select("id", *scaler.scaled().values(), "eco", "result")
+    scaler = (ModelFolder(spark, scaler_folder) if scaler_folder else _saved_scaler(games)).load(ScalerModel)
+    scaled = scaler.transform(CleanGames().transform(games)).select("id", *scaler.getOutputCols(), "eco", "result")
     return scaled.toDF("id", "white_z", "black_z", "time_z", "eco", "result")
 
 
@@ -52,16 +60,15 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     return with_split(clean, draw_validation(clean)).select("id", "result", "split", "class_val_rows")
 
 
-def train_on_archive(spark: SparkSession, folder: str, run_log: runlog.RunLog) -> Run:
-    """Train, log and save the standard network on the archive's store. It is only read, so it needs no copy."""
-    data = TrainingData.prepare(read_table(spark, folder, "games"))
-    datasets = dataset_rows(read_table(spark, folder, "datasets"))
-    return workflows.search(data, [Settings()], scratch_folder(spark, "model"), run_log, datasets)[0]
+def train_on_archive(spark: SparkSession, folder: str, run_log: runlog.RunLog) -> OutcomeModel:
+    """Train, log and save the standard model on the archive's store. It is only read, so it needs no copy."""
+    games, datasets = read_table(spark, folder, "games"), dataset_rows(read_table(spark, folder, "datasets"))
+    return workflows.fit_and_log(OutcomePipeline(), games, new_model_folder(spark), run_log, datasets)[0]
 
 
 def outcome_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train the network on all stored games, save it, log the run, and return the figures of each epoch."""
-    run = train_on_archive(spark, folder, new_run_log(spark))
+    run = train_on_archive(spark, folder, new_run_log(spark)).run
     rows = ((epoch, run.data.n_train, run.data.n_val, *figures) for epoch, *figures in run.history)
     figures = "train_loss double, train_acc double, val_loss double, val_acc double"
     return literal_table(spark, rows, f"epoch int, n_train bigint, n_val bigint, {figures}")
@@ -70,7 +77,7 @@ def outcome_train(spark: SparkSession, folder: str) -> DataFrame:
 def training_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Train once, append the run to the archive's training log, and read it back with the log's new size."""
     run_log = open_run_log(spark, folder)
-    run = train_on_archive(spark, folder, run_log)
+    run = train_on_archive(spark, folder, run_log).run
     runs, is_new = run_log.runs(), F.col("run_id") == run.run_id
     return runs.where(is_new).select(
         *["run_id", "epochs", "batch_size", "learning_rate", "hidden_dimensions", "dropout_rate"],
@@ -83,30 +90,24 @@ def training_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly routine: load the new dumps, retrain, and compare the saved and the new model on the added games."""
-    model_folder = scratch_folder(spark, "model")
-    saved_model(spark, folder).save(spark, model_folder)
-    return workflows.refresh(open_store(spark, folder), open_landing(spark, folder), model_folder, new_run_log(spark))
-
-
-def _train_and_save(data: TrainingData, settings: Settings = Settings()) -> tuple[Run, str]:
-    spark = data.clean.sparkSession
-    run, model_folder = train(data, settings), scratch_folder(spark, "model")
-    run.model.save(spark, model_folder)
-    return run, model_folder
+    models = new_model_folder(spark)
+    models.save(saved_model(spark, folder))
+    return workflows.refresh(open_store(spark, folder), open_landing(spark, folder), models, new_run_log(spark))
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a model, answer the requests from the saved files alone, and check them against the original."""
-    run, model_folder = _train_and_save(TrainingData.prepare(read_table(spark, folder, "games")))
-    requests = read_table(spark, folder, "predict_requests")
-    answers = answer_and_compare(requests, OutcomeModel.load(spark, model_folder), run.model)
+    model, saved = OutcomePipeline().fit(read_table(spark, folder, "games")), new_model_folder(spark)
+    saved.save(model)
+    answers = answer_and_compare(read_table(spark, folder, "predict_requests"), saved.load(OutcomeModel), model)
     return answers.withColumnRenamed("agrees", "same_as_trained")
 
 
 def outcome_train_balanced(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a network that weighs the three results equally, and report its recall of each."""
-    run, _ = _train_and_save(TrainingData.prepare(read_table(spark, folder, "games")), Settings(balanced=True))
-    return workflows.recall_by_result(run)
+    model = OutcomePipeline(balanced=True).fit(read_table(spark, folder, "games"))
+    new_model_folder(spark).save(model)
+    return workflows.recall_by_result(model)
 
 
 def custom_feature_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,21 +115,25 @@ def custom_feature_train(spark: SparkSession, folder: str) -> DataFrame:
     features = (*STANDARD_FEATURES, UTC_HOUR)
     encoded = encode_tags(read_table(spark, folder, "game_tags"), features, keep=["record_id"])
     games, count = materialize_measured(encoded, F.count("*"))
-    run, _ = _train_and_save(TrainingData.prepare(games, Inputs.of(features), key=["record_id"]))
-    data, network, last = run.data, run.model.network, run.history[-1]
+    model = OutcomePipeline(inputs=Inputs.of(features), key=["record_id"]).fit(games)
+    new_model_folder(spark).save(model)
+    data, network, last = model.run.data, model.network, model.run.kept_epoch
     sizes = (data.n_train, data.n_val, count - data.n_train - data.n_val, network.input_width, network.parameters)
     schema = "n_train bigint, n_val bigint, dropped bigint, input_width int, parameters bigint"
     return literal_table(spark, [(*sizes, last.val_loss, last.val_acc)], f"{schema}, val_loss double, val_acc double")
 
 
-def hyperparameter_search(spark: SparkSession, folder: str, grid: Sequence[Settings] = SEARCH_GRID) -> DataFrame:
-    """Train and log several settings on one split, and save the model with the lowest validation loss."""
-    data = TrainingData.prepare(read_table(spark, folder, "games"))
-    runs = workflows.search(data, grid, scratch_folder(spark, "model"), new_run_log(spark))
+def hyperparameter_search(
+    spark: SparkSession, folder: str, widths: Sequence = SEARCHED_WIDTHS, rates: Sequence[float] = SEARCHED_RATES
+) -> DataFrame:
+    """Train and log all pairs of hidden widths and learning rates on one split, and save the model with least loss."""
+    games, pipeline = read_table(spark, folder, "games"), OutcomePipeline()
+    grid = ParamGridBuilder().addGrid(pipeline.network.hidden, widths).addGrid(pipeline.network.learning_rate, rates)
+    models = workflows.fit_and_log(pipeline, games, new_model_folder(spark), new_run_log(spark), grid=grid.build())
     rows = (
-        (run.settings.hidden_text, str(run.settings.learning_rate), run.model.network.parameters)
-        + (data.n_train, data.n_val, run.history[-1].val_loss, run.history[-1].val_acc, run is runs[0])
-        for run in runs
+        (run.settings.hidden_text, str(run.settings.learning_rate), run.network.parameters)
+        + (run.data.n_train, run.data.n_val, run.kept_epoch.val_loss, run.kept_epoch.val_acc, run is models[0].run)
+        for run in (model.run for model in models)
     )
     schema = "hidden_dimensions string, learning_rate string, parameters bigint, n_train bigint, n_val bigint"
     return literal_table(spark, rows, f"{schema}, val_loss double, val_acc double, chosen boolean")
@@ -147,8 +152,8 @@ def outcome_logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def _opening_models(texts: DataFrame, names: Sequence[str], depth: int) -> DataFrame:
     models, quality = opening_models.train_and_test(texts, names, depth=depth)
-    for name, model in models.items():
-        model.save(texts.sparkSession, scratch_folder(texts.sparkSession, f"{name}-model"))
+    for model in models.values():
+        new_model_folder(texts.sparkSession).save(model)
     return quality
 
 
@@ -172,6 +177,18 @@ def opening_model_study(spark: SparkSession, folder: str, depth: int = OPENING_P
     return _opening_models(read_table(spark, folder, "study_games"), list(opening_models.model_inputs()), depth)
 
 
+def in_game_chances(spark: SparkSession, folder: str, first_tested: str = "standard_rated_2020-07") -> DataFrame:
+    """The chances of the three outcomes after every ply with an engine score, learned from the earlier datasets."""
+    split = F.when(F.col("dataset") < first_tested, "train").otherwise("test")
+    plies = chances.evaluated_plies(read_table(spark, folder, "pgn_games")).withColumn("split", split)
+    plies, train_count = materialize_measured(plies.drop("dataset", "move"), F.count_if(F.col("split") == "train"))
+    if train_count:
+        scored = chances.with_chances(plies, chances.fit_chances(plies.where("split = 'train'")))
+    else:
+        scored = plies.limit(0).withColumns(dict.fromkeys(PROBABILITY_COLUMNS, F.lit(0.0)))
+    return scored.select("record_id", "ply", "split", "result", *PROBABILITY_COLUMNS)
+
+
 def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """All logged runs compared by their best and last validation accuracy."""
     return runlog.leaderboard(read_table(spark, folder, "train_runs"), read_table(spark, folder, "run_metrics"))
