@@ -34,6 +34,7 @@ def stream_games_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per game, from a feed with redeliveries and corrections."""
     job = CurrentGames(spark, scratch_folder(spark, "current"))
     replay(read_table(spark, folder, "game_tags"), job)
+    job.close()
     return job.report()
 
 
@@ -41,6 +42,7 @@ def stream_player_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's latest and peak rating per speed, from games that arrive out of order."""
     job = PlayerRatings(spark, scratch_folder(spark, "ratings"))
     replay(read_table(spark, folder, "game_tags"), job)
+    job.close()
     return job.report()
 
 

@@ -2,7 +2,8 @@
 
 These grow with the data and a correction may come at any time, so they are not held as streaming
 state, which no watermark could trim. Each micro-batch is reduced to one row per key and stored as a
-delta, without reading anything older. Readers combine the deltas, and a separate job folds them.
+delta, without reading anything older. The deltas are folded into the table whenever they have grown
+as large as it is, so on average a row is rewritten only a few times, and when the job is closed.
 """
 
 from __future__ import annotations
@@ -32,23 +33,35 @@ class MergedTable:
         self._folded = PartedTable(spark, f"{root}/folded", schema)
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in a batch, unless it is there already. This costs as much as the batch, whatever the table holds."""
-        self.deltas.write(batch_id, self._combine(rows))
+        """Take in a batch, unless it is there already. Until a fold is due, this costs only as much as the batch."""
+        if batch_id > max(self._folded.parts(), default=-1):
+            self.deltas.write(batch_id, self._combine(rows))
+        base, newer = self._current_parts()
+        oldest, *others = *map(self._folded.size, base), *map(self.deltas.size, newer)
+        if sum(others) > oldest:
+            self.fold()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._up_to(max(self.deltas.parts() + self._folded.parts(), default=-1))
+        base, newer = self._current_parts()
+        folded = self._folded.read(base)
+        return self._combine(folded.union(self.deltas.read(newer))).select(folded.columns) if newer else folded
 
     def fold(self) -> None:
-        """Store the current rows, so that readers start from them. It may run while the stream does."""
-        for last in self.deltas.parts()[-1:]:
-            self._folded.write(last, self._up_to(last))
+        """Store one row per key, for readers to start from. Those who are reading meanwhile are not disturbed."""
+        for last in self._current_parts()[1][-1:]:
+            self._folded.write(last, self.read())
 
-    def _up_to(self, last: int) -> DataFrame:
-        base = [part for part in self._folded.parts() if part <= last][-1:]
-        newer = [part for part in self.deltas.parts() if max(base, default=-1) < part <= last]
-        folded = self._folded.read(base)
-        return self._combine(folded.union(self.deltas.read(newer))).select(folded.columns) if newer else folded
+    def close(self) -> None:
+        """Fold, and remove what this object has written that is now superseded. Nobody may be reading that."""
+        self.fold()
+        for last in self._folded.parts()[-1:]:
+            self._folded.withdraw(last)
+            self.deltas.withdraw(last + 1)
+
+    def _current_parts(self) -> tuple[list[int], list[int]]:
+        base = self._folded.parts()[-1:]
+        return base, [part for part in self.deltas.parts() if part > max(base, default=-1)]
 
 
 class CurrentGames(StreamingJob):
@@ -67,6 +80,10 @@ class CurrentGames(StreamingJob):
         self.games.merge(encode_deliveries(batch, self.features), batch_id)
         self.unidentified.write(batch_id, batch.where(~has_site()))
 
+    def close(self) -> None:
+        """Leave one stored row per game. Call it with the stream stopped; it can be started again later."""
+        self.games.close()
+
     def report(self) -> DataFrame:
         """The current games."""
         return self.games.read().drop("received_at")
@@ -100,6 +117,10 @@ class PlayerRatings(StreamingJob):
     def _combine(self, ratings: DataFrame) -> DataFrame:
         return keep_latest(ratings, self._KEYS, self._ORDER, peak_elo=F.max("peak_elo"))
 
+    def close(self) -> None:
+        """Leave one stored row per player and speed. Call it with the stream stopped; it can be started again later."""
+        self.ratings.close()
+
     def report(self) -> DataFrame:
         """The current ratings."""
         return self.ratings.read().select(*self._KEYS, "latest_elo", "last_played", "peak_elo")

@@ -1,11 +1,14 @@
 """Streaming jobs give the same result when a micro-batch is delivered again after a crash."""
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from plyhouse.ml.evaluation import quality_by
+from plyhouse.ml.inputs import CleanGames
 from plyhouse.ml.model import OutcomeModel
-from plyhouse.ml.scaler import Scaler
+from plyhouse.ml.pipeline import input_scaler
 from plyhouse.plans import scoring, streams, streams_sql
 from plyhouse.plans.workspace import saved_model
 from plyhouse.sources.archive import read_table
@@ -92,6 +95,28 @@ def test_an_upsert_costs_as_much_as_its_batch(spark, medium, tmp_path, monkeypat
     assert not any("/deltas/" in file for file in job.report().inputFiles())
 
 
+@pytest.mark.parametrize(("job_type", "table"), [(CurrentGames, "games"), (PlayerRatings, "ratings")])
+def test_deltas_are_folded_unasked_and_a_run_ends_with_one_stored_row_per_key(spark, small, tmp_path, job_type, table):
+    job = job_type(spark, tmp_path)
+    replay(read_table(spark, small, "game_tags"), job, waves=4)
+    assert any("/folded/" in file for file in job.report().inputFiles())
+    expected = job.report().collect()
+    job.close()
+    stored = spark.read.parquet(f"{tmp_path}/{table}", recursiveFileLookup=True)
+    assert_same_rows(stored.select(job.report().columns), expected)
+
+
+def test_closing_removes_nothing_of_an_earlier_run_and_a_replay_after_it_adds_nothing(spark, small, tmp_path):
+    tags = read_table(spark, small, "game_tags")
+    CurrentGames(spark, tmp_path).write_batch(tags.where("record_id % 4 > 0"), 0)
+    job = CurrentGames(spark, tmp_path)
+    for _ in range(2):
+        job.write_batch(tags.where("record_id % 4 = 0"), 1)
+        job.close()
+    assert job.games.deltas.parts() == [0]
+    assert_same_rows(job.report(), duck(small, streams_sql.CURRENT_GAMES).fetchall())
+
+
 def test_deliveries_without_a_site_are_set_aside_once(spark, awkward, tmp_path):
     job = crashing(CurrentGames)(spark, tmp_path)
     replay(read_table(spark, awkward, "game_tags"), job)
@@ -138,22 +163,26 @@ def test_online_training_does_not_depend_on_batches_or_crashes(spark, games, dat
     assert [lesson.dataset for lesson in interrupted.lessons()] == ["1", "2", "3"]
     for job in (at_once, interrupted):
         job.close()
-    assert sum(lesson.games for lesson in interrupted.lessons()) == Scaler.fit(games).games
+    scaler = input_scaler().fit(CleanGames().transform(games))
+    assert sum(lesson.games for lesson in interrupted.lessons()) == scaler.games
     assert_same_rows(interrupted.report(), at_once.report().collect(), tolerance=1e-6)
-    means = OutcomeModel.load(spark, interrupted.model_folder).network.tensors["scaler_mean"]
-    assert list(means) == pytest.approx([item.mean for item in Scaler.fit(games).moments.values()])
+    assert np.array(interrupted.models.load(OutcomeModel).scaler.moments) == pytest.approx(np.array(scaler.moments))
 
 
-def test_online_training_never_learns_a_redelivered_dataset_again(spark, games, datasets, tmp_path, caplog):
-    job = OnlineTraining(spark, tmp_path, datasets)
-    job.write_batch(games, 0)
+def test_online_training_learns_late_games_once_and_redelivered_ones_never(spark, games, datasets, tmp_path):
+    job, is_late = OnlineTraining(spark, tmp_path, datasets), F.expr("dataset_id = 2 AND id % 2 = 0")
+    job.write_batch(games.where(~is_late), 0)
     job.close()
-    assert "not learned again" not in caplog.text
-    learned = OutcomeModel.load(spark, job.model_folder).network.tensors["out_bias"]
-    job.write_batch(games, 1)
-    assert list(OutcomeModel.load(spark, job.model_folder).network.tensors["out_bias"]) == list(learned)
-    assert job.report().count() == 4
-    assert "not learned again: 1, 2, 3, 4" in caplog.text
+    lessons, version = job.lessons(), job.models.version()
+    expected = quality_by(games.where(is_late), job.models.load(OutcomeModel)).first()
+
+    job = OnlineTraining(spark, tmp_path, datasets)
+    job.write_batch(games.where(~is_late), 1)
+    assert job.models.version() == version
+    job.write_batch(games.union(games), 2)
+    job.write_batch(games, 3)
+    late = ("2", expected.games, sum(lesson.games for lesson in lessons), expected.log_loss, expected.accuracy)
+    assert expected.games and job.lessons() == [*lessons, pytest.approx(late, abs=1e-4)]
 
 
 def test_online_training_ignores_games_without_a_dataset(spark, awkward, empty):
