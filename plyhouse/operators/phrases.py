@@ -41,12 +41,12 @@ def _marked_as_ratings(numbers: str) -> str:
     return rf"\b{ahead}{numbers}\b(?: elo\b)?(?: players\b)?"
 
 
+RATING_RANGE = _marked_as_ratings(r"(?:between |from )?(\d{1,4}) ?(?:[-–]|to|and) ?(\d{1,4})")
+
 # Phrases, each with the SQL that it stands for. Earlier ones are looked for first.
 _CONDITIONS = {
     r'"([^"]+)"': lambda name: f"contains(opening, {_quoted(name)})",
-    _marked_as_ratings(r"(?:between |from )?(\d{1,4}) ?(?:[-–]|to|and) ?(\d{1,4})"): lambda low, high: (
-        _both_ratings(f"BETWEEN {low} AND {high}")
-    ),
+    RATING_RANGE: lambda low, high: _both_ratings(f"BETWEEN {low} AND {high}"),
     _marked_as_ratings(r"(above|over|below|under) (\d{1,4})"): lambda word, limit: (
         _both_ratings(f"{_COMPARISONS[word.lower()]} {limit}")
     ),
@@ -84,7 +84,7 @@ _MEASURES = {
 }
 
 # Words that add nothing to the meaning of such a question.
-_FILLER = """a all among an are as at by did do does each end ended for game games has have how in is list many me
+FILLER = """a all among an are as at by did do does each end ended for game games has have how in is list many me
     number of often per played share show the there was were what which with""".split()
 
 
@@ -138,7 +138,7 @@ class _Request:
         if key.endswith("_rate") and not self.fewest_games:
             margin = f"{Z_95} * sqrt(games * {key} * (1 - {key}) + {Z_95**2 / 4:g})"
             sign = "-" if self.direction == "DESC" else "+"
-            key = f"(games * {key} + {Z_95**2 / 2:g} {sign} {margin}) / (games + {Z_95**2:g})"
+            key = f"round((games * {key} + {Z_95**2 / 2:g} {sign} {margin}) / (games + {Z_95**2:g}), 12)"
         return f"{key} {self.direction}, games DESC, 1"
 
 
@@ -167,7 +167,7 @@ def phrase_translator(question: str) -> str:
     breakdown = first(_BREAKDOWNS)
     if side and measure not in ("win_rate", "mean_rating"):
         rest += f" {side[1]}"
-    if unknown := [word for word in re.findall(r"\w+|[^\s.,?!]", rest) if word.lower() not in _FILLER]:
+    if unknown := [word for word in re.findall(r"\w+|[^\s.,?!]", rest) if word.lower() not in FILLER]:
         raise QuestionError(f"Not understood in {question!r}: {' '.join(unknown)}")
     if measure is None or ((direction or top) and not breakdown):
         raise QuestionError(f"{question!r} should ask for games, wins, draws or ratings, and say what to rank.")

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from contextlib import ExitStack
+from functools import reduce
 from importlib import resources
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyhouse.errors import UnknownReportError
+from plyhouse.runtime import materialize
 
-# Rows as text are numbered by one task, so a report to be shown that way may not have more.
-MOST_TEXT_ROWS = 100_000
+# The ids of ``monotonically_increasing_id`` count a task's rows, from its number times this.
+_IDS_PER_TASK = 1 << 33
 
 
 def run_sql(tables: Mapping[str, DataFrame], statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
@@ -58,10 +60,18 @@ class ReportFolder:
         return run_sql(tables, self.statement(name), parameters)
 
 
-def as_text_rows(report: DataFrame) -> DataFrame:
-    """A report's rows as ``row_no`` and text ``cells``, to stack unlike reports. Too many are an error."""
-    cells = F.array(*(report[name].cast("string") for name in report.columns)).alias("cells")
-    in_order = report.limit(MOST_TEXT_ROWS + 1).select(F.monotonically_increasing_id().alias("position"), cells)
-    numbered = in_order.withColumn("row_no", F.row_number().over(Window.orderBy("position")))
-    refusal = f"raise_error('A report of over {MOST_TEXT_ROWS} rows cannot be stacked; run it by itself.')"
-    return numbered.selectExpr(f"if(row_no > {MOST_TEXT_ROWS}, {refusal}, row_no) AS row_no", "cells")
+def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of one or more unlike reports as ``report``, ``row_no`` and text ``cells``, whatever their length.
+
+    Rows are counted in the tasks that produce them, and only the tasks' totals meet in one place.
+    """
+
+    def as_text(name: str, report: DataFrame) -> DataFrame:
+        cells = F.array(*(report[column].cast("string") for column in report.columns))
+        return report.select(F.lit(name), F.monotonically_increasing_id(), cells).toDF("report", "id", "cells")
+
+    rows = materialize(reduce(DataFrame.union, (as_text(*entry) for entry in reports.items())))
+    rows = rows.withColumn("task", F.expr(f"id div {_IDS_PER_TASK}"))
+    before = F.expr("sum(count(*)) OVER (PARTITION BY report ORDER BY task) - count(*) AS before")
+    numbered = rows.join(rows.groupBy("report", "task").agg(before), ["report", "task"])
+    return numbered.selectExpr("report", f"int(before + id % {_IDS_PER_TASK} + 1) AS row_no", "cells")

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyhouse.errors import UnknownReportError
-from plyhouse.operators import openings, questions, sql
+from plyhouse.operators import openings, question_table, questions, sql
 from plyhouse.operators import ratings as rating_reports
 from plyhouse.runtime import literal_table
 from plyhouse.sources.archive import read_table
@@ -75,16 +74,15 @@ def game_count(spark: SparkSession, folder: str) -> DataFrame:
 def named_query(spark: SparkSession, folder: str, requests: Sequence[str] = REPORT_REQUESTS) -> DataFrame:
     """Run reports by name and stack their rows as text. An unknown name gives one row with the valid names."""
     reports, tables = sql.ReportFolder(), {"games": read_table(spark, folder, "games")}
-
-    def answer(request: str) -> DataFrame:
+    found, unknown = {}, []
+    for request in requests:
         try:
-            rows = sql.as_text_rows(reports.run(tables, request)).withColumn("found", F.lit(True))
+            found[request] = reports.run(tables, request)
         except UnknownReportError as error:
             log.warning("%s", error)
-            rows = literal_table(spark, [(0, reports.names(), False)], "row_no int, cells array<string>, found boolean")
-        return rows.select(F.lit(request).alias("request"), "row_no", "found", "cells")
-
-    return reduce(DataFrame.union, map(answer, requests))
+            unknown.append((request, 0, False, reports.names()))
+    rows = literal_table(spark, unknown, "request string, row_no int, found boolean, cells array<string>")
+    return rows.union(sql.stack_reports(found).selectExpr("report", "row_no", "true", "cells")) if found else rows
 
 
 def sql_query(
@@ -101,8 +99,9 @@ def natural_language_query(spark: SparkSession, folder: str, question: str = CLU
 
 
 def question_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every question that users have asked, with its checked SQL and its answer, or the reason for refusing it."""
-    return questions.ask_all(_store_tables(spark, folder), read_table(spark, folder, "questions"))
+    """Every question that users have asked, with its answer or the reason for refusing it."""
+    asked = read_table(spark, folder, "questions")
+    return question_table.answer_questions(**_store_tables(spark, folder), questions=asked)
 
 
 def best_openings_by_level(spark: SparkSession, folder: str) -> DataFrame:
