@@ -29,6 +29,9 @@ _PORTION_BYTES = 1 << 20
 # What a row counts for besides its text, so that a portion has fewer than 2**16 rows.
 _BYTES_PER_ROW = 64
 
+# An Arrow batch is held several times over outside the heap, by the JVM and by Python, and Spark allows it 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def document_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
@@ -73,8 +76,13 @@ def as_table(columns: Sequence, schema: pa.Schema) -> pa.Table:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], ddl: str) -> DataFrame:
-    """``mapInArrow`` for a function that yields its batches as sequences of columns."""
-    schema = arrow_schema(ddl)
+    """``mapInArrow`` for a function that yields its batches as sequences of columns.
+
+    Unless the session sets the size of Arrow batches itself, they are made small from here on.
+    """
+    schema, settings = arrow_schema(ddl), rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):

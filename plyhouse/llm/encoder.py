@@ -11,9 +11,10 @@ from tokenizers import Tokenizer
 
 from plyhouse.llm import arrays
 from plyhouse.llm.planes import ID_TYPE
+from plyhouse.llm.word_cache import WordCache
 from plyhouse.llm.words import Words
 
-_MOST_CACHED_BYTES = 64 << 20
+_CACHED_BYTES = 16 << 20
 
 # Small letters of Latin-1 and Russian. A word of these alone needs no normalising or splitting.
 _PLAIN_WORD = "^[a-zß-öø-ÿа-я]+$"
@@ -38,7 +39,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._model_alone = Tokenizer(self._tokenizer.model)
-        self._known = pa.table(dict.fromkeys(["word", "ids"], pa.array([], pa.large_binary())))
+        self._known = WordCache(self._new_words, _CACHED_BYTES)
 
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab() if suffix else {}
@@ -72,25 +73,13 @@ class Encoder:
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
         words = _with_fewer_forms(Words.of(texts))
-        distinct = words.array().dictionary_encode()
-        data, offsets = arrays.buffers(self._look_up(distinct.dictionary).take(distinct.indices))
+        data, offsets = arrays.buffers(self._known.look_up(words.array()))
         return arrays.binary_array(data, offsets[words.offsets])
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        while self._known.nbytes > _MOST_CACHED_BYTES:
-            # Frequent words are met early, so the older half is the one to keep.
-            self._known = self._known[: len(self._known) // 2]
-        wanted = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
-        rows = np.full(len(words), -1)
-        rows[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-
-        new = np.flatnonzero(rows < 0)
-        is_plain = pc.match_substring_regex(words.take(new).view(pa.large_string()), _PLAIN_WORD).to_numpy(False)
-        for places, encode in ((new[is_plain], self._plain), (new[~is_plain], self._whole)):
-            rows[places], learned = len(self._known) + np.arange(len(places)), words.take(places)
-            self._known = pa.concat_tables([self._known, pa.table({"word": learned, "ids": encode(learned)})])
-        self._known = self._known.combine_chunks()
-        return self._known["ids"].take(rows).combine_chunks()
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD).to_numpy(False)
+        ids = pa.concat_arrays([self._whole(words.filter(~is_plain)), self._plain(words.filter(is_plain))])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
 
 def id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
