@@ -4,9 +4,9 @@ The tree is that of Drain (He, Zhu, Zheng and Lyu, ICWS 2017). Words with a digi
 descends a fixed number of levels, by its number of words and then by its leading words, to a leaf.
 
 Drain grows the templates of a leaf one line at a time, which depends on their order and needs the whole leaf
-in one place. Here a leaf counts each word at each position. A line keeps its most frequent words, at least the
-share ``similarity`` of them, and its much rarer ones are variable fields. So lines with one template agree in
-at least that share of positions, and every step is an aggregation or a join.
+in one place. Here a leaf counts each word at each position (see ``line_fields``). A line keeps its most frequent
+words, at least the share ``similarity`` of them, and its much rarer ones are variable fields. So lines with one
+template agree in at least that share of positions, and a leaf of any size can be shared among tasks.
 
 It takes many documents to tell a variable field or a very short line from chance. A longer line that recurs word
 for word needs only two: unless it fits a recurring template, it is a template of its own, digits and all.
@@ -26,11 +26,10 @@ from pyspark.sql import functions as F
 from plyhouse.llm import arrays
 from plyhouse.llm.bloom import bloom_filter
 from plyhouse.llm.corpus import KEY, KEY_COLUMNS, attach, map_texts, row_key, text_bytes, unpack
+from plyhouse.llm.line_fields import WILDCARD, generalise
 from plyhouse.llm.words import Words
 from plyhouse.operators.skew import HotKeys
-from plyhouse.runtime import materialize, materialize_measured
-
-WILDCARD = "<*>"
+from plyhouse.runtime import materialize, materialize_measured, materialize_result
 
 _HAS_DIGIT, _HAS_LETTER = 1, 2
 
@@ -58,9 +57,9 @@ def find_line_templates(
     """
     if not 0 < similarity <= 1:
         raise ValueError("The similarity is a share above 0 and at most 1.")
-    candidates, line_count, word_count = _candidate_lines(documents, min_documents, leading_words)
+    candidates, line_count = _candidate_lines(documents, min_documents, leading_words)
     lines = candidates.where("shape IS NOT NULL")
-    by_shape = materialize(_generalise(lines, word_count, similarity))
+    by_shape = materialize_result(documents.sparkSession, lambda: generalise(lines, similarity, min_documents))
     frequent_shapes = HotKeys.find(candidates, "shape_id", line_count)
     places = lines.select(*KEY, "line", "shape_id")
     recurring = _recurring(frequent_shapes.join(places, by_shape.drop("template"), "shape_id"), min_documents)
@@ -112,8 +111,8 @@ def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
     )
 
 
-def _candidate_lines(documents: DataFrame, min_documents: int, leading_words: int) -> tuple[DataFrame, int, int]:
-    """The lines that may recur, their number and the number of words in their shapes.
+def _candidate_lines(documents: DataFrame, min_documents: int, leading_words: int) -> tuple[DataFrame, int]:
+    """The lines that may recur, and their number.
 
     A line has a ``shape`` (its masked words) if its leaf has enough lines for a recurring template, and a
     ``wording`` (its words as they are) if it may be an exact repeat.
@@ -128,32 +127,10 @@ def _candidate_lines(documents: DataFrame, min_documents: int, leading_words: in
     lines = map_texts(
         texts,
         lambda batch: _ParsedLines(batch, leading_words).candidates(may_be_busy),
-        f"{KEY_COLUMNS}, line int, leaf bigint, shape binary, wording binary, words int",
+        f"{KEY_COLUMNS}, line int, leaf bigint, shape binary, wording binary",
     )
     ids = {"shape_id": F.xxhash64("leaf", "shape"), "wording_id": F.xxhash64("wording")}
-    lines, line_count, word_count = materialize_measured(lines.withColumns(ids), F.count("*"), F.sum("words"))
-    return lines, line_count, word_count or 0
-
-
-def _generalise(lines: DataFrame, word_count: int, similarity: float) -> DataFrame:
-    """``shape_id, template, template_id`` for each distinct shape."""
-    shapes = materialize(lines.groupBy("shape_id", "leaf", "shape").agg(F.count_distinct("id").alias("documents")))
-    fields = shapes.selectExpr("* EXCEPT (shape)", "posexplode(split(string(shape), ' ')) AS (place, word)")
-    fields = fields.withColumn("field", F.xxhash64("leaf", "place", "word"))
-    shared = fields.groupBy("field").agg(F.sum("documents").alias("frequency")).where("frequency > 1")
-    # The support is the frequency of the rarest word that the line needs to stay similar enough.
-    support = f"element_at(sort_array(fields.frequency, false), int(ceil({similarity} * size(fields))))"
-    words = f"transform(fields, field -> if(2 * field.frequency > support, field.word, '{WILDCARD}'))"
-    return (
-        HotKeys.find(fields, "field", word_count)
-        .join(fields.select("shape_id", "place", "word", "field"), shared, "field", "left")
-        .groupBy("shape_id")
-        .agg(F.expr("sort_array(collect_list(struct(place, word, nvl(frequency, 1) AS frequency))) AS fields"))
-        # As a generated column the support is computed once per line; a plain one would be inlined for every word.
-        .selectExpr("shape_id", "fields", f"explode(array({support})) AS support")
-        .selectExpr("shape_id", f"array_join({words}, ' ') AS template")
-        .withColumn("template_id", F.xxhash64("template"))
-    )
+    return materialize_measured(lines.withColumns(ids), F.count("*"))
 
 
 class _ParsedLines:
@@ -188,7 +165,7 @@ class _ParsedLines:
         return hashes.view(np.int64), np.arange(len(hashes)) < len(self.leaves)
 
     def candidates(self, wanted: Callable[[np.ndarray], np.ndarray]) -> Sequence:
-        """Key, line number, leaf, shape, wording and the shape's number of words, for wanted leaves or wordings."""
+        """Key, line number, leaf, shape and wording, for wanted leaves or wordings."""
         shaped, worded = wanted(self.leaves), wanted(self._wordings) & self._long
         lines = np.flatnonzero(shaped | worded)
         lengths = self._lengths[lines]
@@ -202,4 +179,4 @@ class _ParsedLines:
 
         keys = self._batch.select(KEY).take(self._lines.texts[lines])
         places = *keys.columns, self._lines.numbers[lines], self.leaves[lines].view(np.int64)
-        return *places, joined(masked, shaped), joined(plain, worded), lengths * shaped[lines]
+        return *places, joined(masked, shaped), joined(plain, worded)

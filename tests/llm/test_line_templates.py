@@ -1,17 +1,19 @@
 """Boilerplate lines. The site notices and user names here are made up for the tests."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from plyhouse.llm import plans
+from plyhouse.llm import line_fields, line_templates, plans
 from plyhouse.llm.line_templates import drop_template_lines, find_line_templates
 from plyhouse.operators import skew
 from tests.llm.brute_force import rank, words
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_bytes
 
 
 def expected_rows(rows, min_documents):
@@ -77,6 +79,25 @@ def test_exact_repeats_go_from_the_second_document_on(spark, monkeypatch, hot_ro
     assert_same_rows(found.templates.select("template", "n_documents", "first_id"), [(line, 2, 0) for line in repeats])
 
 
+def test_the_shuffle_stays_small_when_every_leaf_is_busy(spark, medium, monkeypatch):
+    monkeypatch.setattr(line_templates, "bloom_filter", lambda *_: lambda hashes: np.ones(len(hashes), bool))
+    rows, before = stored_rows(medium), shuffled_bytes(spark)
+    assert_same_rows(plans.line_dedup(spark, medium), expected_rows(rows, 10))
+    assert shuffled_bytes(spark) - before < 3 * sum(len(text.encode()) for _, text in rows)
+
+
+def test_a_leaf_that_is_shared_among_many_batches_gets_the_same_templates(spark, monkeypatch):
+    monkeypatch.setattr(line_fields, "_BATCH_BYTES", 1000)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    pick, places = random.Random(0).choice, prose(0, 12).split()
+    line = "Sent from {} by {} {} noon"
+    rows = [(at, line.format(pick(places), prose(at, 1), pick(["in", "at", prose(at, 1)]))) for at in range(400)]
+    table, expected = documents(spark, rows), list(expected_rows(rows, 30))
+    cleaned = drop_template_lines(table, find_line_templates(table, min_documents=30))
+    assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), expected)
+    assert 100 < sum(row[3] for row in expected) < 350
+
+
 def test_an_empty_table(spark):
     table = documents(spark, [])
     assert drop_template_lines(table, find_line_templates(table)).isEmpty()
