@@ -6,6 +6,7 @@ It never rejects a member. With more members than it has room for, it only lets
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -24,19 +25,31 @@ _MOST_JOINED_BLOCKS = 1 << 21
 _PLACES = (34, 40, 46, 52)
 
 
-def bloom_filter(members: DataFrame, column: str, member_count: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A test, for use in tasks, of which unsigned 64-bit hashes may be in ``column``. It takes at most 32 MB."""
-    size = _block_count(member_count, _MOST_BLOCKS)
-    filled = _filled_blocks(members, F.col(column), size).toArrow()
-    blocks = np.zeros(size, np.int64)
-    blocks[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
-    shared = per_worker(members.sparkSession, lambda: blocks.view(np.uint64))
-
-    def may_contain(hashes: np.ndarray) -> np.ndarray:
-        found = shared()[(hashes & (size - 1)).view(np.int64)]
+@dataclass(frozen=True)
+class BloomFilter:
+    """A set of 64-bit hashes in at most 32 MB."""
+
+    blocks: np.ndarray
+
+    @classmethod
+    def of(cls, members: DataFrame, column: str, member_count: int) -> BloomFilter:
+        size = _block_count(member_count, _MOST_BLOCKS)
+        filled = _filled_blocks(members, F.col(column), size).toArrow()
+        blocks = np.zeros(size, np.int64)
+        blocks[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
+        return cls(blocks.view(np.uint64))
+
+    def may_contain(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the unsigned hashes may be members."""
+        found = self.blocks[(hashes & (len(self.blocks) - 1)).view(np.int64)]
         return np.bitwise_and.reduce([found >> ((hashes >> place) & 63) for place in _PLACES]) & 1 == 1
 
-    return may_contain
+
+def bloom_filter(members: DataFrame, column: str, member_count: int) -> Callable[[np.ndarray], np.ndarray]:
+    """``may_contain`` of a broadcast filter of the hashes in ``column``, for use in tasks."""
+    built = BloomFilter.of(members, column, member_count)
+    shared = per_worker(members.sparkSession, lambda: built)
+    return lambda hashes: shared().may_contain(hashes)
 
 
 def split_by_bloom_filter(

@@ -35,6 +35,16 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def risk_gradient(positives: Examples, unlabelled: Examples, weights: np.ndarray, prior: float) -> np.ndarray:
+    """The gradient of the whole risk or, where that on negatives is below zero, of how far it is below."""
+    # An example's loss is its score if it is taken for negative, and one minus its score otherwise.
+    known, mixed = sigmoid(positives.logits(weights)), sigmoid(unlabelled.logits(weights))
+    negative_risk = mixed.mean() - prior * known.mean()
+    positive_gradient = -prior * positives.mean_gradient(known * (1 - known), len(weights))
+    negative_gradient = unlabelled.mean_gradient(mixed * (1 - mixed), len(weights)) + positive_gradient
+    return -negative_gradient if negative_risk < 0 else positive_gradient + negative_gradient
+
+
 def fit_non_negative_pu(
     positives: Examples, unlabelled: Examples, features: int, prior: float, penalty: float = 0.003, steps: int = 400
 ) -> np.ndarray:
@@ -48,13 +58,7 @@ def fit_non_negative_pu(
     decay = np.r_[np.full(features, penalty * prior / positives.count), 0]
     momentum, variance = np.zeros((2, len(weights)))
     for step in range(1, steps + 1):
-        # An example's loss is its score if it is taken for negative, and one minus its score otherwise.
-        known, mixed = sigmoid(positives.logits(weights)), sigmoid(unlabelled.logits(weights))
-        negative_risk = mixed.mean() - prior * known.mean()
-        positive_gradient = -prior * positives.mean_gradient(known * (1 - known), len(weights))
-        negative_gradient = unlabelled.mean_gradient(mixed * (1 - mixed), len(weights)) + positive_gradient
-        gradient = -negative_gradient if negative_risk < 0 else positive_gradient + negative_gradient
-        gradient += decay * weights
+        gradient = risk_gradient(positives, unlabelled, weights, prior) + decay * weights
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (gradient**2 - variance)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-12)

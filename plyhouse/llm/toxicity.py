@@ -3,12 +3,15 @@
 The features are the terms that the confirmed examples hold far more often than the whole corpus would lead one to
 expect. Leaving out all other terms keeps chance weights from adding up over a long, harmless document. The
 beginnings of longer words count as terms too, so that the forms of a word, each too rare alone, pool their evidence.
+
+However many such terms there are, the model's size is bounded: a Bloom filter knows them, and each hashes to one of
+a fixed number of weights.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyhouse.llm import arrays
-from plyhouse.llm.bloom import bloom_filter
+from plyhouse.llm.bloom import BloomFilter, bloom_filter
 from plyhouse.llm.corpus import LAST_ID, document_id, map_texts, per_worker, text_bytes, text_portions
 from plyhouse.llm.near_copies import representatives
 from plyhouse.llm.pu_learning import Examples, fit_non_negative_pu, sigmoid
 from plyhouse.llm.words import TermReader
-from plyhouse.runtime import materialize_measured
+from plyhouse.runtime import materialize_measured, temporary_table
 
 # A term's number is the upper part of its hash. The rest of 64 bits numbers the texts of a batch while sorting.
 _ROW_BITS = 16
 _SUREST_PRIOR = 1e-6
 _STEM_CHARACTERS = 5
+_WEIGHTS = 1 << 20
 
 # Ranks that decide which of several near copies stands for them all.
 _CONFIRMED, _CHECKED = range(2)
@@ -35,9 +39,10 @@ _CONFIRMED, _CHECKED = range(2)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted term hashes, and a weight for each followed by the bias."""
+    """The telling ``terms`` and their number, and the ``weights`` that they hash to, followed by the bias."""
 
-    terms: np.ndarray
+    terms: BloomFilter
+    term_count: int
     weights: np.ndarray
 
     def score(self, spark: SparkSession, text: str = "text") -> Column:
@@ -45,19 +50,23 @@ class ToxicityModel:
 
         Null and empty texts score as any text without the model's terms does.
         """
-        reader = per_worker(spark, TermReader)
+        reader, model = per_worker(spark, TermReader), per_worker(spark, lambda: self)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             portions = text_portions([pa.record_batch({"text": texts})])
-            examples = (_TermCounts.of(reader(), portion["text"]).examples(self.terms) for portion in portions)
-            return pa.array(sigmoid(np.concatenate([[], *(rows.logits(self.weights) for rows in examples)])))
+            examples = (_TermCounts.of(reader(), portion["text"]).examples(model().terms) for portion in portions)
+            return pa.array(sigmoid(np.concatenate([[], *(rows.logits(model().weights) for rows in examples)])))
 
         return toxicity(text_bytes(text))
 
 
 def fit_toxicity(
-    documents: DataFrame, confirmed: DataFrame, prior: float | DataFrame, max_examples: int = 50_000
+    documents: DataFrame,
+    confirmed: DataFrame,
+    prior: float | DataFrame,
+    max_examples: int = 50_000,
+    max_cells: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, with all documents as unlabelled text.
 
@@ -65,10 +74,12 @@ def fit_toxicity(
     the share of toxic documents so counted, or a table with the ``doc_id`` of all that were checked, to estimate it.
 
     Terms are counted over all documents, and each one with enough evidence gets a weight. The weights are fitted on
-    at most ``max_examples`` confirmed documents and as many unlabelled ones, drawn by a hash of their ids.
+    at most ``max_examples`` confirmed documents and as many unlabelled ones, drawn by a hash of their ids. Each
+    draw ends early once its documents have ``max_cells`` telling terms between them.
 
-    Null ids are never drawn, and rows that share an id are one example. Without a confirmed example every text
-    scores zero, within rounding.
+    Null ids are never drawn, and rows that share an id are one example. An id that is confirmed once is confirmed,
+    however often it is listed or checked. Other columns of all tables are ignored. Without a confirmed example every
+    text scores zero, within rounding.
     """
     reader = per_worker(documents.sparkSession, TermReader)
     ranks = confirmed.select(document_id(), F.lit(_CONFIRMED).alias("rank"))
@@ -85,14 +96,21 @@ def fit_toxicity(
 
     toxic, toxic_count = materialize_measured(drawn(ranked.where(is_confirmed)), F.count("*"))
     prior = min(max(prior if toxic_count else 0, _SUREST_PRIOR), 1 - _SUREST_PRIOR)
+    weights = np.zeros(_WEIGHTS + 1, np.float32)
+    terms, term_count = _telling_terms(toxic, distinct.texts, reader)
     if not toxic_count:
-        return ToxicityModel(np.zeros(0, np.int64), np.log([prior]))
-    terms = _telling_terms(toxic, distinct.texts, reader)
-    positives, unlabelled = (_collect_examples(rows, reader, terms) for rows in (toxic, drawn(ranked)))
-    return ToxicityModel(terms, fit_non_negative_pu(positives, unlabelled, len(terms), prior))
-
-
-def _telling_terms(toxic: DataFrame, texts: DataFrame, reader) -> np.ndarray:
+        weights[-1] = np.log(prior)
+        return ToxicityModel(terms, term_count, weights)
+    shared = per_worker(documents.sparkSession, lambda: terms)
+    draws = [_collect_examples(rows, reader, shared, max_cells) for rows in (toxic, drawn(ranked))]
+    # Weights that no example uses stay zero, so the fit only needs the others.
+    used = np.union1d(*(draw.features for draw in draws))
+    positives, unlabelled = (replace(draw, features=np.searchsorted(used, draw.features)) for draw in draws)
+    weights[np.r_[used, -1]] = fit_non_negative_pu(positives, unlabelled, len(used), prior)
+    return ToxicityModel(terms, term_count, weights)
+
+
+def _telling_terms(toxic: DataFrame, texts: DataFrame, reader) -> tuple[BloomFilter, int]:
     """All terms whose excess among the toxic texts is unlikely to be chance, by a binomial likelihood ratio.
 
     The bar rises with the number of candidates, but lets a few chance terms through: the fit gives those little
@@ -102,14 +120,15 @@ def _telling_terms(toxic: DataFrame, texts: DataFrame, reader) -> np.ndarray:
         _count_holders(toxic, reader).toDF("term", "hits").where("hits > 1"), F.count("*")
     )
     if not candidate_count:
-        return np.zeros(0, np.int64)
+        return BloomFilter(np.zeros(1, np.uint64)), 0
     holders = _count_holders(texts, reader, bloom_filter(candidates, "term", candidate_count)).toDF("term", "trials")
     hits, trials = F.col("hits"), F.col("trials")
     counted, all_hits, all_trials = materialize_measured(candidates.join(holders, "term"), F.sum(hits), F.sum(trials))
     share, usual = F.least(hits / trials, F.lit(1 - 1e-9)), min(all_hits / all_trials, 1 - 1e-9)
     evidence = hits * F.log(share / usual) + (trials - hits) * F.log((1 - share) / (1 - usual))
     telling = counted.where((share > usual) & (2 * evidence > F.log(F.lit(candidate_count))))
-    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
+    term_count = telling.count()
+    return BloomFilter.of(telling, "term", term_count), term_count
 
 
 def _count_holders(texts: DataFrame, reader, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
@@ -130,16 +149,20 @@ def _spread(terms: np.ndarray) -> np.ndarray:
     return arrays.mix(terms.view(np.uint64)).view(np.int64)
 
 
-def _collect_examples(texts: DataFrame, reader, terms: np.ndarray) -> Examples:
+def _collect_examples(texts: DataFrame, reader, terms: Callable[[], BloomFilter], max_cells: int) -> Examples:
     def describe(batch: pa.RecordBatch) -> Sequence:
-        examples = _TermCounts.of(reader(), batch["text"]).examples(terms)
+        examples = _TermCounts.of(reader(), batch["text"]).examples(terms())
         order = np.argsort(examples.rows, kind="stable")
         cells = pa.StructArray.from_arrays([examples.features[order], examples.values[order]], ["feature", "value"])
         offsets = arrays.offsets_of(np.bincount(examples.rows, minlength=examples.count))
         return batch["doc_id"], pa.ListArray.from_arrays(offsets, cells)
 
     described = map_texts(texts, describe, "doc_id bigint, cells array<struct<feature: int, value: float>>")
-    cells = described.groupBy("doc_id").agg(F.max("cells")).toArrow().sort_by("doc_id").column(1).combine_chunks()
+    described = described.groupBy(F.xxhash64("doc_id").alias("ticket")).agg(F.max("cells").alias("cells"))
+    with temporary_table(described) as examples:
+        sizes = examples.select("ticket", F.size("cells")).toArrow().sort_by("ticket")
+        last = sizes["ticket"][next(arrays.portions(sizes.column(1).to_numpy(), max_cells)).stop - 1].as_py()
+        cells = examples.where(F.col("ticket") <= last).toArrow().sort_by("ticket")["cells"].combine_chunks()
     features, values = (field.to_numpy() for field in cells.flatten().flatten())
     return Examples(pc.list_parent_indices(cells).to_numpy(), features, values, len(cells))
 
@@ -163,14 +186,11 @@ class _TermCounts:
         counts = np.diff(firsts, append=len(keys))
         return cls(*np.divmod(keys[firsts], 1 << _ROW_BITS), counts, np.diff(terms.offsets))
 
-    def examples(self, vocabulary: np.ndarray) -> Examples:
+    def examples(self, telling: BloomFilter) -> Examples:
         """A repeated term counts less each time, and any term counts somewhat less in a longer text."""
         starts = np.flatnonzero(arrays.changes(self.terms))
         terms, sizes = _spread(self.terms[starts]), np.diff(starts, append=len(self.terms))
-        places = np.searchsorted(vocabulary, terms)
-        known = np.flatnonzero(places < len(vocabulary))
-        known = known[vocabulary[places[known]] == terms[known]]
+        known = np.flatnonzero(telling.may_contain(terms.view(np.uint64)))
         cells = arrays.ranges(starts[known], sizes[known])
         values = np.log2(1 + self.counts[cells]) * (1 + self.lengths[self.rows[cells]] / 100) ** -0.25
-        features = np.repeat(places[known], sizes[known])
-        return Examples(self.rows[cells], features, values.astype(np.float32), len(self.lengths))
+        return Examples(self.rows[cells], self.terms[cells] % _WEIGHTS, values.astype(np.float32), len(self.lengths))

@@ -1,17 +1,21 @@
 """Learning from positive and unlabelled texts. The words that stand for insults here are made up for the tests."""
 
+import math
 import random
+import re
 import shutil
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from plyhouse.llm import plans
-from plyhouse.llm.pu_learning import Examples, fit_non_negative_pu, sigmoid
-from plyhouse.llm.toxicity import fit_toxicity
+from plyhouse.llm import plans, toxicity
+from plyhouse.llm.bloom import BloomFilter
+from plyhouse.llm.pu_learning import Examples, fit_non_negative_pu, risk_gradient, sigmoid
+from plyhouse.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import physical_plan, table_rows
 
@@ -25,14 +29,16 @@ def test_held_out_documents_are_classified_well(spark, large):
     rows = (scored := plans.toxicity_scores(spark, large)).collect()
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (1 >= row.score >= 0.3) for row in rows)
     truth, guess = np.array([(labels[row.doc_id], row.predicted) for row in rows if row.doc_id in labels]).T
-    assert guess[truth == 1].mean() > 0.85
+    assert guess[truth == 1].mean() >= 0.9
     assert guess[truth == 0].mean() < 0.01
     assert "Exchange" not in physical_plan(scored)
 
 
-def test_held_out_labels_have_no_effect(spark, small, tmp_path):
+def test_held_out_labels_repeated_harmless_ones_and_other_columns_have_no_effect(spark, small, tmp_path):
     labels = [row | {"toxic": row["toxic"] ^ is_held_out(row["doc_id"])} for row in table_rows(small, "labels")]
-    pq.write_table(pa.Table.from_pylist([*labels, {"doc_id": None, "toxic": 1}]), tmp_path / "labels.parquet")
+    labels += [row | {"toxic": 0} for row in labels] + [{"doc_id": None, "toxic": 1}]
+    clashing = dict.fromkeys(["id", "rank", "text", "score"], "extra")
+    pq.write_table(pa.Table.from_pylist([row | clashing for row in labels]), tmp_path / "labels.parquet")
     shutil.copyfile(f"{small}/documents.parquet", tmp_path / "documents.parquet")
     original, flipped = (sorted(plans.toxicity_scores(spark, folder).collect()) for folder in (small, tmp_path))
     assert original == flipped
@@ -65,7 +71,7 @@ def test_every_term_with_enough_evidence_counts(spark, size):
     texts = [words + generator.sample(common, 300) for words in toxic + [[]] * (800 + 2 * size)]
     table = documents(spark, [(at, " ".join(words)) for at, words in enumerate(texts)])
     model = fit_toxicity(table, table.where("doc_id < 120"), prior=120 / len(texts))
-    assert len(model.terms) > 40 * size
+    assert model.term_count > 40 * size and len(model.weights) == (1 << 20) + 1
     assert {row.doc_id for row in table.where(model.score(spark) >= 0.3).select("doc_id").collect()} == set(range(120))
 
 
@@ -99,3 +105,47 @@ def test_the_risk_on_negatives_stays_at_zero_although_the_positives_could_be_mem
     weights = fit_non_negative_pu(positives, unlabelled, features=50, prior=0.4)
     risk = sigmoid(unlabelled.logits(weights)).mean() - 0.4 * sigmoid(positives.logits(weights)).mean()
     assert risk > -0.01
+
+
+def test_the_features_are_damped_counts_of_terms_and_stems(spark):
+    texts = [None, "", "Zork, zork ZORK!", "frobnicate frobnify 12ab frobn", prose(0, 400) * 2]
+
+    def score(text):
+        terms = re.findall(r"[^\W\d]+|\d+", (text or "").lower())
+        counts = Counter(terms) + Counter(f"{term[:5]}-" for term in terms if len(term) > 5)
+        total = sum(math.log2(1 + count) for count in counts.values()) / (1 + len(terms) / 100) ** 0.25
+        return 1 / (1 + math.exp(1 - 0.01 * total))
+
+    model = ToxicityModel(BloomFilter(~np.zeros(1, np.uint64)), 0, np.r_[np.full(1 << 20, 0.01), -1])
+    scores = documents(spark, list(enumerate(texts))).select("doc_id", model.score(spark))
+    assert [row[1] for row in sorted(scores.collect())] == pytest.approx(list(map(score, texts)))
+
+
+@pytest.mark.parametrize("prior", [0.1, 0.95], ids=["whole risk", "below zero"])
+def test_the_gradient_is_that_of_the_corrected_risk(prior):
+    generator = np.random.default_rng(0)
+    matrices, weights = (1 + generator.random((6, 3)), generator.random((9, 3))), np.array([0.5, 1.0, 0.2, -2.0])
+
+    def objective(weights):
+        known, mixed = (np.mean(1 / (1 + np.exp(-rows @ weights[:-1] - weights[-1]))) for rows in matrices)
+        assert (mixed < prior * known) == (prior > 0.5)
+        return prior * known - mixed if prior > 0.5 else prior * (1 - known) + mixed - prior * known
+
+    sparse = (Examples(*np.nonzero(rows), rows.ravel(), len(rows)) for rows in matrices)
+    slopes = [(objective(weights + step) - objective(weights - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    assert risk_gradient(*sparse, weights, prior) == pytest.approx(slopes, abs=1e-8)
+
+
+def test_the_examples_of_the_fit_are_bounded_in_cells(spark, monkeypatch):
+    cells = []
+
+    def fit(positives, unlabelled, *arguments):
+        cells.extend([len(positives.values), len(unlabelled.values)])
+        return fit_non_negative_pu(positives, unlabelled, *arguments)
+
+    monkeypatch.setattr(toxicity, "fit_non_negative_pu", fit)
+    pick, common = random.Random(0).choices, prose(0, 50).split()
+    table = documents(spark, [(at, " ".join(pick(common, k=30) + ["zork"] * (at % 5 == 0))) for at in range(1000)])
+    model = fit_toxicity(table, table.where("doc_id % 5 = 0"), prior=0.2, max_cells=60)
+    assert 60 <= min(cells) <= max(cells) < 70
+    assert table.where(model.score(spark) >= 0.3).count() == 200
