@@ -42,21 +42,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, evolution: Evolution =
 
     A row takes ``length`` tokens, and a sequence at most ``capacity``. A null length takes none; one that is
     negative or too long is an error. Every row is placed once, so repeated rows are placed repeatedly. The result
-    does not depend on the cluster or the order of the rows, unless so many are identical that they would overfill
-    a pool; then rows are dealt by their position. Other columns are passed on unless a result has their name, and
-    an empty table gives no rows.
+    does not depend on the cluster or the order of the rows. Other columns are passed on unless a result has their
+    name, and an empty table gives no rows.
     """
-    rows = pieces.select(F.struct("*").alias("document"), F.expr("int(nvl(length, 0)) AS length"))
-    rows, fits = rows.withColumn("ticket", F.xxhash64("document")), F.col("length").between(0, capacity)
-    rows, row_count, misfits = materialize_measured(rows, F.count("*"), F.count_if(~fits))
+    rows = pieces.select(F.struct("*").alias("document")).groupBy("document").agg(F.count("*").alias("copies"))
+    rows = rows.selectExpr("*", "int(nvl(document.length, 0)) AS length", "xxhash64(document) AS ticket")
+    misfits = F.sum(F.when(~F.col("length").between(0, capacity), F.col("copies")))
+    rows, row_count, misfits = materialize_measured(rows, F.zeroifnull(F.sum("copies")), misfits)
     if misfits:
         raise ValueError(f"{misfits} pieces do not have between 0 and {capacity} tokens.")
     pools = max(1, math.ceil(row_count / evolution.pool_pieces))
-    pool = F.pmod("ticket", F.lit(pools))
-    if pools > 1 and not rows.groupBy(pool).count().where(F.col("count") > 2 * evolution.pool_pieces).isEmpty():
-        pool = F.pmod(F.xxhash64("ticket", "_metadata.file_path", "_metadata.row_index"), F.lit(pools))
     item = F.row_number().over(Window.partitionBy("pool").orderBy(F.desc("length"), "ticket")) - 1
-    items = materialize(rows.withColumn("pool", pool).withColumn("item", item))
+    items = materialize(_dealt(rows, pools).withColumn("item", item))
 
     packings = items.groupBy("pool").agg(F.expr("sort_array(collect_list(length), false) AS lengths"))
     packings = packings.withColumn("island", F.explode(F.lit(list(range(evolution.islands)))))
@@ -85,6 +82,17 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _dealt(rows: DataFrame, pools: int) -> DataFrame:
+    """Each copy of each row with its ``pool``. The ticket names that of the first copy, and the others go round.
+
+    The copies for one pool travel there as one row.
+    """
+    turns = rows.withColumn("turn", F.expr(f"explode(sequence(0, least(copies, {pools}) - 1))"))
+    shares = turns.withColumn("pool", F.expr(f"(pmod(ticket, {pools}) + turn) % {pools}")).repartition("pool")
+    copies = shares.withColumn("copy", F.expr(f"explode(sequence(turn, copies - 1, {pools}))"))
+    return copies.select("document", "length", "ticket", "pool")
+
+
 def _evolve(packings: DataFrame, capacity: int, evolution: Evolution, epoch: int) -> DataFrame:
     """One epoch on every island. Its fittest packing is returned a second time, addressed to the next island."""
     schema = arrow_schema(_PACKINGS)

@@ -93,6 +93,7 @@ def test_many_pools_with_repeated_and_null_lengths(spark):
     assert_same_rows((row[:1] for row in placed), zip(lengths))
     assert brute_force.sequence_count(placed, 100) < 1.1 * sum(filter(None, lengths)) / 100
     assert np.bincount([row.sequence_id >> 32 for row in placed]).max() < 300
+    assert_same_rows(pack_pieces(table.repartition(3), 100, Evolution(pool_pieces=200, children=9)), placed)
 
 
 def test_the_fittest_packing_of_each_island_migrates_to_the_next(spark):
