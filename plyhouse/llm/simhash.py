@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyhouse.llm import arrays
-from plyhouse.llm.corpus import KEY, LAST_ID, attach, document_id, map_texts, row_key, text_bytes, unpack
+from plyhouse.llm.bloom import split_by_bloom_filter
+from plyhouse.llm.corpus import KEY, LAST_ID, document_id, keyed, map_texts, row_key, text_bytes, unpack
 from plyhouse.llm.hamming_join import hamming_links
+from plyhouse.llm.originals import inherit
 from plyhouse.llm.words import Words
 from plyhouse.llm.xxh64 import xxh64_spans
 from plyhouse.operators.components import connected_components
@@ -36,32 +38,48 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     largest, so a component is null only if all its ids are. Repeated rows stay repeated. Other columns are
     ignored, and an empty table gives no rows.
     """
-    return _groups(documents, shingle_words, max_distance).selectExpr(
+    return _groups(_fingerprinted(documents, shingle_words), max_distance).selectExpr(
         "doc_id",
         "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
         f"if(leader.id = {LAST_ID}, doc_id, leader.id) AS component_id",
     )
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row, with all its columns, of each group of ``near_duplicate_groups``: one with the smallest id."""
-    groups = _groups(documents, shingle_words, max_distance)
-    leaders, most_rows = materialize_measured(
-        groups.where(F.struct(*KEY) == F.col("leader")).groupBy(KEY).count(), F.max("count")
-    )
-    kept = attach(documents, leaders).where("count IS NOT NULL")
-    return unpack(kept if most_rows == 1 else kept.dropDuplicates(KEY))
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, originals: DataFrame | None = None
+) -> DataFrame:
+    """Exactly one row, with all its columns, of each group of ``near_duplicate_groups``: one with the smallest id.
 
+    ``originals`` are the documents as they were before lines were taken out (see ``inherit``). A shortened text then
+    has its original's fingerprint besides its own, and stays only if it is the first by both.
 
-def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``doc_id``, key and ``fingerprint``, with the least key of its group as ``leader``."""
-    if shingle_words < 1 or max_distance < 0:
-        raise ValueError("A shingle has at least one word, and a distance is not negative.")
-    fingerprinted = map_texts(
+    Only the rows that pass a Bloom filter of the copies' keys are shuffled to meet those.
+    """
+    rows = _fingerprinted(documents, shingle_words).withColumn("is_own", F.lit(True))
+    if originals is not None:
+        inherited = inherit(_fingerprinted(originals, shingle_words), documents, originals)
+        rows = rows.unionByName(inherited.withColumn("is_own", F.lit(False)))
+    loses = F.bool_or(F.struct(*KEY) != F.col("leader")).alias("loses")
+    verdicts = _groups(rows, max_distance).groupBy(KEY).agg(loses, F.count_if("is_own").alias("rows"))
+    copies, copy_count = materialize_measured(verdicts.where("loses OR rows > 1"), F.count("*"))
+    suspects, single = split_by_bloom_filter(keyed(documents), copies, KEY, copy_count)
+    return unpack(single.unionByName(suspects.join(copies.where("loses"), KEY, "left_anti").dropDuplicates(KEY)))
+
+
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    if shingle_words < 1:
+        raise ValueError("A shingle has at least one word.")
+    return map_texts(
         documents.select(document_id(), *row_key(), text_bytes()),
         lambda batch: (*batch.columns[:-1], fingerprints(batch["text"], shingle_words).view(np.int64)),
         "doc_id bigint, id bigint, variant bigint, fingerprint bigint",
     )
+
+
+def _groups(fingerprinted: DataFrame, max_distance: int) -> DataFrame:
+    """Each row with the least key of its group as ``leader``."""
+    if max_distance < 0:
+        raise ValueError("A distance is not negative.")
     rows, row_count = materialize_measured(fingerprinted, F.count("*"))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")))
 

@@ -11,10 +11,10 @@ from plyhouse.llm.hamming_join import hamming_links
 from plyhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from plyhouse.llm.xxh64 import xxh64_spans
 from plyhouse.operators import skew
-from plyhouse.runtime import literal_table
+from plyhouse.runtime import literal_table, materialize
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_bytes
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
@@ -43,6 +43,17 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "count"), [(3, "extra"), (None, "extra"), (7, "extra")])
 
 
+def test_a_shortened_copy_goes_by_its_original_and_no_clean_text_is_shuffled(spark):
+    text, clean = prose(0, 3000), [(at, prose(at, 5000)) for at in range(10, 30)]
+    originals = documents(spark, [(1, text), (2, f"{text}\nmore"), (3, text), *clean])
+    # The third text has the id of a copy, but was not made from it.
+    shortened = materialize(documents(spark, [(1, text), (2, "more"), (3, "something else"), *clean]))
+    kept = drop_near_duplicates(shortened, originals=originals)
+    before = shuffled_bytes(spark)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3, *range(10, 30)]
+    assert shuffled_bytes(spark) - before < 5000
+
+
 @pytest.mark.parametrize(("max_distance", "node_size"), [(0, 1000), (2, 1000), (2, 20), (5, 1000)])
 def test_the_trie_join_connects_exactly_what_all_pairs_would(spark, max_distance, node_size):
     generator = random.Random(max_distance)
