@@ -19,23 +19,35 @@ from plyhouse.llm.words import DIGIT, SIGN, TermReader, Terms
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
-# English numbers that are written as words.
+# Slots that are further apart than this many terms are not compared.
+ECHO_REACH = 61
+
+# Each list has English, German, French and Spanish words, in that order. Numbers that are also articles are left out.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
-    dozen"""
+    dozen
+    zwei drei vier fünf sechs sieben acht neun zehn elf zwölf zwanzig dreißig hundert tausend
+    deux trois quatre cinq sept huit neuf dix onze douze vingt trente mille
+    dos tres cuatro cinco seis siete ocho nueve diez doce veinte treinta cien mil"""
 
 # Units of length, mass, volume, time, speed, money and proportion.
 UNIT_WORDS = """mm cm m km ft meter meters metre metres centimeter centimeters kilometer kilometers kilometre
     kilometres inch inches foot feet yard yards mile miles mg g kg lb lbs oz gram grams kilogram kilograms ounce ounces
     pound pounds ton tons ml l liter liters litre litres gallon gallons cup cups ms second seconds minute minutes hour
     hours day days week weeks month months year years mph kph cent cents dollar dollars euro euros yen percent degree
-    degrees"""
+    degrees
+    meilen gramm kilogramm sekunden minuten stunde stunden tage wochen monate jahre prozent
+    mètres kilomètres grammes kilos secondes heure heures jour jours semaines mois ans
+    metros kilómetros millas gramos litros segundos minutos hora horas día días semanas meses años"""
 
-# Words that often open an English sentence and are no name although they have a capital there.
+# Words that often open a sentence and are no name although they have a capital there.
 SENTENCE_OPENERS = """a after all an and are as assume at before but by calculate can choose compute consider determine
     did do does during each every explain find for from given he her his how i if in is it its let of on she so solve
     some suppose that the their then there these they this to was we what when where which while who why with write
-    you"""
+    you
+    dann das der die ein eine er sie welche wenn wer wie
+    combien elle il la le les puis quel quelle si un une
+    cuál cuántas cuántos el ella las los luego qué una"""
 
 
 @dataclass(frozen=True)
@@ -43,27 +55,34 @@ class Templates:
     """Per position: the ``template`` (a word's hash or a placeholder), the hash of the ``value``, and its characters.
 
     Characters count from the start of each text. Text ``i`` has the positions ``offsets[i]:offsets[i + 1]``.
+    In the plain reading, ``line_edges`` are the positions at which lines begin or texts end.
     """
 
     template: np.ndarray
     values: np.ndarray
-    is_slot: np.ndarray
+    types: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
+    line_edges: np.ndarray
 
-    def echo_distances(self) -> np.ndarray:
-        """For each slot, how far back the same value last stood; 0 if it did not, and for literals.
+    def echoes(self) -> np.ndarray:
+        """For each slot, bit ``d`` is set if the slot ``d`` positions before it has its value. Bit 0 marks a name.
 
-        Two passages with one template fill its slots consistently, equal values with equal values and different
-        ones with different ones, exactly if these distances agree inside them (Baker, STOC 1993).
+        Two passages with one template have equal values in the same slots exactly if these bits agree inside them
+        (after Baker, STOC 1993).
         """
-        slots = np.flatnonzero(self.is_slot)
+        slots = np.flatnonzero(self.types != LITERAL)
         slots = slots[np.argsort(self.values[slots], kind="stable")]
-        texts = np.searchsorted(self.offsets, slots, "right")
-        distances = np.zeros(len(self.values), np.int32)
-        distances[slots] = np.diff(slots, prepend=0) * ~(arrays.changes(self.values[slots]) | arrays.changes(texts))
-        return distances
+        reach = np.minimum(slots - self.offsets[np.searchsorted(self.offsets, slots, "right") - 1], ECHO_REACH)
+        echoes, values = (self.types == NAME).astype(np.int64), self.values[slots]
+        later, earlier = np.arange(1, len(slots)), np.arange(len(slots) - 1)
+        while len(later):
+            distances = slots[later] - slots[earlier]
+            near = (earlier >= 0) & (values[later] == values[earlier]) & (distances <= reach[later])
+            later, earlier = later[near], earlier[near] - 1
+            echoes[slots[later]] |= 1 << distances[near]
+        return echoes
 
 
 class TemplateReader:
@@ -82,9 +101,11 @@ class TemplateReader:
 
     @staticmethod
     def _plain(terms: Terms) -> Templates:
-        origins, no_slots = np.repeat(terms.bounds[:-1], np.diff(terms.offsets)), np.zeros(len(terms.hashes), bool)
+        origins, literals = np.repeat(terms.bounds[:-1], np.diff(terms.offsets)), np.zeros(len(terms.hashes), np.uint8)
         starts, ends = terms.starts - origins, terms.ends - origins
-        return Templates(terms.hashes, terms.hashes, no_slots, starts, ends, terms.offsets)
+        feeds = np.flatnonzero(terms.lowered.view("<u2") == ord("\n"))
+        line_edges = np.union1d(np.searchsorted(terms.starts, feeds), terms.offsets)
+        return Templates(terms.hashes, terms.hashes, literals, starts, ends, terms.offsets, line_edges)
 
     def _with_slots(self, terms: Terms) -> Templates:
         types = terms.capitalised * np.uint8(NAME)
@@ -105,4 +126,4 @@ class TemplateReader:
 
         types, origins = types[firsts], np.repeat(terms.bounds[:-1], np.diff(offsets))
         starts, ends = terms.starts[firsts] - origins, terms.ends[edges[1:] - 1] - origins
-        return Templates(np.where(types == LITERAL, values, types), values, types != LITERAL, starts, ends, offsets)
+        return Templates(np.where(types == LITERAL, values, types), values, types, starts, ends, offsets, offsets[:0])

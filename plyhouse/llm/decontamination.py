@@ -2,7 +2,9 @@
 
 Windows of the templates of both sides (see ``canonical``) are joined on their hashes. Consecutive matching
 windows make a passage. A passage is a leak if its slots are filled consistently with the benchmark's from its
-first word to its last, or if one of its windows has the benchmark's very values, in whatever case.
+first word to its last, or if one of its windows has the benchmark's very values, in whatever case. To be
+consistent, slots that are equal in the benchmark stay equal, and different names stay different. Different
+numbers or units may well become equal when a question is given other values.
 
 The benchmark is reduced to one row per distinct window, so a document's window finds at most one partner,
 however many questions share it. A Bloom filter keeps nearly all other windows out of the join.
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from plyhouse.llm import arrays
 from plyhouse.llm.bloom import bloom_filter, split_by_bloom_filter
-from plyhouse.llm.canonical import TemplateReader, Templates
+from plyhouse.llm.canonical import ECHO_REACH, LITERAL, TemplateReader, Templates
 from plyhouse.llm.corpus import (
     KEY,
     KEY_COLUMNS,
@@ -33,19 +35,21 @@ from plyhouse.llm.corpus import (
     text_portions,
     unpack,
 )
+from plyhouse.llm.originals import inherit
 from plyhouse.operators.skew import HotKeys
-from plyhouse.runtime import materialize_measured
+from plyhouse.runtime import materialize, materialize_measured
 
 _WINDOW = """reading int, width int, position bigint, start bigint, end bigint, template bigint, wording bigint,
-    literals int, echoes array<int>"""
+    literals int, echoes array<bigint>"""
 
 
 @dataclass(frozen=True)
 class Matching:
     """Windows have ``window`` terms, and a shorter item must match whole.
 
-    Fewer than ``min_terms`` terms are no evidence: such an item is ignored, and a window with so few literals only
-    counts with its very values. ``reader`` makes the ``TemplateReader``, whose word lists can be exchanged.
+    Fewer than ``min_terms`` terms are little evidence. A window with so few literals only counts with its very values,
+    and so short an item only where it also fills whole lines. ``reader`` makes the ``TemplateReader``, whose word
+    lists can be exchanged.
     """
 
     window: int = 13
@@ -78,12 +82,22 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), originals: DataFrame | None = None
+) -> DataFrame:
     """The rows, with all their columns, that ``find_contamination`` finds clean.
 
+    ``originals`` are the documents as they were before lines were taken out (see ``inherit``). A shortened text then
+    also goes if its original has a leak, of which too little may be left to be recognised.
+
     Leaks are rare, so only the rows that pass a Bloom filter of the leaking keys are shuffled to meet those.
     """
-    leaking = _passages(_matches(documents, benchmark, matching)).select(KEY).distinct()
+    texts = documents.select(document_id(), text_bytes())
+    texts = texts if originals is None else texts.union(originals.select(document_id(), text_bytes()))
+    leaking = _passages(_matches(texts, benchmark, matching)).select(KEY).distinct()
+    if originals is not None:
+        leaking = materialize(leaking)
+        leaking = leaking.union(inherit(leaking, documents, originals))
     leaking, leaking_count = materialize_measured(leaking, F.count("*"))
     suspects, clean = split_by_bloom_filter(keyed(documents), leaking, KEY, leaking_count)
     return unpack(clean.unionByName(suspects.join(leaking, KEY, "left_anti")))
@@ -112,12 +126,18 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
             for reading, templates in enumerate(shared_reader().read(batch["text"].to_pylist())):
                 yield batch.drop_columns("text").append_column("reading", pa.repeat(reading, len(batch))), templates
 
+    def windows(keys: pa.RecordBatch, templates: Templates, firsts: np.ndarray, width: int) -> Iterator[Sequence]:
+        if width < min_terms:
+            firsts = firsts[np.isin(firsts, templates.line_edges) & np.isin(firsts + width, templates.line_edges)]
+        if len(firsts):
+            yield _windows(keys, templates, firsts, width)
+
     def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for keys, templates in readings(batches):
             lengths = np.diff(templates.offsets)
             widths = np.repeat(np.minimum(lengths, window), lengths)
-            for width in np.unique(widths[widths >= min_terms]).tolist():
-                yield _windows(keys, templates, np.flatnonzero(widths == width), width)
+            for width in np.unique(widths).tolist():
+                yield from windows(keys, templates, np.flatnonzero(widths == width), width)
 
     items = benchmark.select(F.col("item_id").cast("bigint"), text_bytes())
     known, known_count, widths = materialize_measured(
@@ -128,8 +148,8 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     def document_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for keys, templates in readings(batches):
             for width in widths:
-                if len(firsts := np.flatnonzero(may_be_known(arrays.window_hashes(templates.template, width)))):
-                    yield _windows(keys, templates, firsts, width)
+                firsts = np.flatnonzero(may_be_known(arrays.window_hashes(templates.template, width)))
+                yield from windows(keys, templates, firsts, width)
 
     candidates = map_batches(documents.select(*row_key(), text_bytes()), document_windows, f"{KEY_COLUMNS}, {_WINDOW}")
     candidates, candidate_count = materialize_measured(candidates, F.count("*"))
@@ -150,14 +170,13 @@ def _passages(matches: DataFrame) -> DataFrame:
     """The runs of matching windows that pass the check of their slots."""
     in_order = Window.partitionBy(*KEY, "reading", "width").orderBy("position")
     opening = F.when(F.coalesce(F.col("position") - F.lag("position").over(in_order), F.lit(2)) > 1, F.col("position"))
-
-    def inside(echoes: str) -> str:
-        """The distances without those that lead to before the passage."""
-        return f"transform({echoes}, (distance, place) -> if(distance <= position + place - passage, distance, 0))"
-
+    # The echoes that a slot lacks or, for a name, has too many of; those from before the passage do not count.
+    wrong = "if(own & 1 = 1, own ^ pattern.echoes[place], ~own & pattern.echoes[place])"
+    inside = f"shiftleft(2L, int(least(position + place - passage, {ECHO_REACH}))) - 2"
+    fits = f"array_max(transform(echoes, (own, place) -> {wrong} & ({inside}))) = 0"
     return (
         matches.withColumn("passage", F.max(opening).over(in_order))
-        .withColumn("fitting", F.expr(f"filter(patterns, pattern -> {inside('pattern.echoes')} = {inside('echoes')})"))
+        .withColumn("fitting", F.expr(f"filter(patterns, pattern -> {fits})"))
         .groupBy(*KEY, "reading", "width", "passage")
         .agg(
             F.expr("min(start) AS start"),
@@ -179,7 +198,7 @@ def _windows(keys: pa.RecordBatch, templates: Templates, firsts: np.ndarray, wid
         arrays.window_hashes(terms[cells.ravel()], width)[::width].astype(np.int64)
         for terms in (templates.template, templates.values)
     )
-    echoes = pa.FixedSizeListArray.from_arrays(templates.echo_distances()[cells.ravel()], width)
+    echoes = pa.FixedSizeListArray.from_arrays(templates.echoes()[cells.ravel()], width)
     place = firsts - templates.offsets[rows], templates.starts[firsts], templates.ends[firsts + width - 1]
-    literals = width - templates.is_slot[cells].sum(axis=1)
+    literals = (templates.types[cells] == LITERAL).sum(axis=1)
     return *keys.take(rows).columns, np.full(len(rows), width), *place, template, wording, literals, echoes

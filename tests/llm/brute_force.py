@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import re
 import struct
+import unicodedata
 import zlib
 from collections import Counter
-from itertools import groupby
+from itertools import combinations, groupby
 
 from xxhash import xxh64_intdigest
 
+from plyhouse.llm import canonical
+
 
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -114,3 +117,62 @@ def sequence_count(placed: list, capacity: int) -> int:
             filled += row.length or 0
         assert filled <= capacity
     return len({row.sequence_id for row in placed})
+
+
+def _terms(text: str) -> list[tuple]:
+    """Each term's kind, text, start and end."""
+
+    def kind(place: int) -> tuple | None:
+        character, category = text[place], unicodedata.category(text[place])
+        if ord(character) > 0xFFFF or (category, unicodedata.east_asian_width(character)) == ("Lo", "W"):
+            return "word", place
+        kinds = {"L": "word", "M": "word", "N": "NUMBER"}
+        return "UNIT" if category == "Sc" or character in "%°" else kinds.get(category[0]), None
+
+    runs = ((name, list(places)) for (name, _), places in groupby(range(len(text)), kind) if name)
+    return [(name, text[places[0] : places[-1] + 1], places[0], places[-1] + 1) for name, places in runs]
+
+
+def _readings(text: str) -> tuple[list, list]:
+    """The template and the value of each position, with slots and without."""
+    lists = {"word": canonical.SENTENCE_OPENERS, "UNIT": canonical.UNIT_WORDS, "NUMBER": canonical.NUMBER_WORDS}
+    listed, slotted, last_end = {word: name for name in lists for word in lists[name].split()}, [], 0
+    for name, term, start, end in (terms := _terms(text)):
+        if name == "word":
+            name = listed.get(term.lower(), "word" if term[0] == term[0].lower() else "NAME")
+        if name != "word" and slotted and slotted[-1][0] == name and start - last_end <= 1:
+            slotted[-1] = name, f"{slotted[-1][1]} {term.lower()}"
+        else:
+            slotted.append((term.lower() if name == "word" else name, term.lower()))
+        last_end = end
+    return slotted, [(term.lower(), term.lower()) for _, term, *_ in terms]
+
+
+def leaks(text: str | None, item: str | None) -> bool:
+    """Whether a text has one item, by laying that over every place in it."""
+    text, (slotted, plain) = text or "", _readings(item or "")
+    if len(plain) < 5:
+        lines = list(filter(None, (_readings(line)[1] for line in text.split("\n"))))
+        return any(sum(lines[at : at + count], []) == plain for at in range(len(lines)) for count in range(1, 5))
+    for own, theirs in zip(_readings(text), (slotted, plain)):
+        width = max(min(len(theirs), 13), 5)
+        for shift in range(width - len(theirs), len(own) - width + 1):
+            if _overlay_leaks(list(zip(own[max(shift, 0) : shift + len(theirs)], theirs[max(-shift, 0) :])), width):
+                return True
+    return False
+
+
+def _overlay_leaks(pairs: list[tuple], width: int) -> bool:
+    def fits(at: int) -> bool:
+        window = pairs[at : at + width]
+        return all(own[0] == theirs[0] for own, theirs in window) and sum(own[0] == own[1] for own, _ in window) >= 5
+
+    def is_consistent(first: int, second: int) -> bool:
+        own, theirs = (pairs[first][side] == pairs[second][side] for side in (0, 1))
+        return second - first > canonical.ECHO_REACH or own == theirs or (own and pairs[first][0][0] != "NAME")
+
+    starts = range(len(pairs) - width + 1)
+    runs = [list(run) for fitting, run in groupby(starts, fits) if fitting]
+    return any(all(own == theirs for own, theirs in pairs[at : at + width]) for at in starts) or any(
+        all(is_consistent(*two) for two in combinations(range(run[0], run[-1] + width), 2)) for run in runs
+    )

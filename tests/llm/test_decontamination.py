@@ -1,5 +1,7 @@
 """Benchmark leaks. The questions here are made up for the tests and belong to no benchmark."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from plyhouse.llm.bloom import bloom_filter, split_by_bloom_filter
 from plyhouse.llm.decontamination import drop_contaminated, find_contamination
 from plyhouse.operators import skew
 from plyhouse.runtime import literal_table
+from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 from tests.support import assert_same_rows, table_rows
 
@@ -73,6 +76,55 @@ def test_odd_rows_are_judged_one_by_one(spark, benchmark):
     assert_same_rows(kept.select("doc_id", "text"), odd_rows())
 
 
+PROBLEMS = [
+    "{a} has {0} apples and buys {1} more at the market, then gives {2} to {b} and eats {3}. How many has {a} left?",
+    "A tank holds {0} {u} and loses {1} {u} every {2} {v}, while {a} pours in {3} {u}. When will {b} find it empty?",
+    "Si {a} marche {0} {u} par étape et que {b} en fait {1} de plus pendant {2} {v}, combien en reste sur {3} ?",
+]
+FIRST_VALUES = [problem.format(12, 5, 3, 2, a="Mia", b="Tom", u="km", v="hours") for problem in PROBLEMS]
+
+
+def variants(count, names=lambda generator, people: generator.sample(people, 2)):
+    """The problems in turn, each with other small numbers, names and units."""
+    generator = random.Random(0)
+    for at in range(count):
+        numbers = generator.choices([*range(1, 21), "seven", "deux", "2.5"], k=4)
+        a, b = names(generator, ["Ada", "Jean-Luc", "Noor", "Élodie", "Li Wei"])
+        u, v = generator.choices(["litres", "kg", "miles", "days", "jours", "%"], k=2)
+        yield PROBLEMS[at % 3].format(*numbers, a=a, b=b, u=u, v=v)
+
+
+def flagged(spark, rows, items):
+    benchmark = literal_table(spark, enumerate(items), "item_id bigint, text string")
+    return find_contamination(documents(spark, rows), benchmark).select("doc_id", "contaminated").collect()
+
+
+def test_recall_on_questions_with_other_values_and_false_positives_on_reworded_ones(spark):
+    shuffled = random.Random(1).sample
+    reworded = [" ".join(shuffled(text.split(), len(text.split()))) for text in variants(600)]
+    rows = [(at, f"{prose(at, 30)}. {text}\n{prose(-at, 30)}") for at, text in enumerate([*variants(600), *reworded])]
+    verdicts = [verdict for _, verdict in sorted(flagged(spark, rows, FIRST_VALUES))]
+    assert (np.mean(verdicts[:600]), np.mean(verdicts[600:])) == (1, 0)
+
+
+def test_a_short_item_is_found_where_it_fills_lines(spark):
+    texts = ["Yes or no?", "so\r\n  YES or no\r\nthen", "yes\nor no", "42", "yes or no then", "say yes or no", "41", "?"]
+    verdicts = flagged(spark, list(enumerate(texts)), ["Yes or no?", "42", "?"])
+    assert sorted(verdicts) == [(at, at < 4) for at in range(len(texts))]
+
+
+def test_the_verdicts_are_those_of_plain_python(spark):
+    generator, items = random.Random(2), [*FIRST_VALUES, "Two words", prose(5, 20), ITEMS[2][1], None]
+    texts = [text.split() for text in variants(240, lambda generator, people: generator.choices(people, k=2))]
+    for words in texts[80:]:
+        words[generator.randrange(len(words))] = generator.choice(["other", "Ada", "9", "kg", "\n"])
+    rows = [*odd_rows(), (None, items[0]), (8, items[1].upper()), (8, items[1].upper())]
+    rows += [(100 + at, " ".join(words[generator.randrange(8) :])) for at, words in enumerate(texts)]
+    expected = [(doc_id, any(brute_force.leaks(text, item) for item in items)) for doc_id, text in rows]
+    assert_same_rows(flagged(spark, rows, items), expected)
+    assert 0.3 < np.mean([verdict for _, verdict in expected]) < 0.8
+
+
 def test_no_documents_or_no_benchmark(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
     assert find_contamination(documents(spark, [(1, ORIGINAL)]), benchmark.limit(0)).collect() == [(1, False, [], [])]
