@@ -4,6 +4,9 @@ Every stage takes the session, what the stage before it kept, and the folder wit
 ``benchmark``. All but the last return exactly the columns that they were given, whatever their names. Null,
 empty, very long and repeated texts and ids are treated as ``plyhouse.llm`` describes, and no documents give
 no rows.
+
+Taking lines out can disguise a copy or a leak. So if the folder has the table ``documents``, the two stages after
+that also judge each shortened text by what it was there.
 """
 
 from __future__ import annotations
@@ -15,16 +18,23 @@ from plyhouse.llm.decontamination import drop_contaminated
 from plyhouse.llm.line_templates import drop_template_lines, find_line_templates
 from plyhouse.llm.plans import TOXIC_FROM, packing_layout, read_table, toxicity_score
 from plyhouse.llm.simhash import drop_near_duplicates
-from plyhouse.runtime import materialize
+from plyhouse.runtime import materialize_result
+from plyhouse.sources.filesystem import Folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on their labels rejects. Without a toxic label all stay."""
+    """Drop the documents that a classifier trained on their labels rejects.
+
+    Of conflicting labels the toxic one counts, and without any such label all documents stay.
+    """
     return docs.where(toxicity_score(docs, read_table(spark, sf_dir, "labels")) < TOXIC_FROM)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take recurring lines out of the texts and correct ``n_chars`` where one changed. Every document stays."""
+    """Take recurring lines out of the texts and correct ``n_chars`` where one changed.
+
+    Every document stays. Those that are left without a word are one group of copies for the next stage.
+    """
     wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("original"))
     cleaned = drop_template_lines(wrapped, find_line_templates(docs))
     document = F.col("original").withField("text", F.col("text"))
@@ -36,12 +46,12 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates. Texts without words are one group."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    return drop_near_duplicates(docs, shingle_words=3, max_distance=2, originals=_originals(spark, sf_dir))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have a passage of a benchmark's question, as it stands or with other values."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), originals=_originals(spark, sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,6 +59,10 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing_layout(docs)
 
 
+def _originals(spark: SparkSession, sf_dir: str) -> DataFrame | None:
+    return read_table(spark, sf_dir, "documents") if Folder(spark, sf_dir).has("documents.parquet") else None
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("line_dedup", drop_boilerplate),
@@ -59,8 +73,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table ``documents``.
+
+    Each result is written to the shared folder and read again. It is removed once the next has been written.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_result(spark, lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

@@ -1,57 +1,85 @@
 """The stages from raw documents to packed sequences."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from plyhouse.llm import plans
-from plyhouse.runtime import materialize
+from plyhouse.runtime import materialize, shared_folder
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, tokenizer_file
 from tests.support import assert_same_rows, table_rows
 
 
-def passages(text):
-    words = brute_force.words(text)
-    return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+def stage_results(spark, docs, folder):
+    return [docs := materialize(stage(spark, docs, folder)) for _, stage in corpus_pipeline.STAGES]
 
 
-def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium, monkeypatch):
-    written = []
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
-    placed = corpus_pipeline.run(spark, medium).collect()
-    assert all(table.dtypes == plans.read_table(spark, medium, "documents").dtypes for table in written[:-1])
-    polite, plain, distinct, clean = (dict(table.select("doc_id", "text").collect()) for table in written[:-1])
+def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium):
+    stored = plans.read_table(spark, medium, "documents")
+    *written, packed = stage_results(spark, stored, medium)
+    assert all(table.dtypes == stored.dtypes for table in written)
+    polite, plain, distinct, clean = (dict(table.select("doc_id", "text").collect()) for table in written)
 
     rejected = {row.doc_id for row in plans.toxicity_scores(spark, medium).where("predicted = 1").collect()}
     assert rejected and polite == {doc_id: text for doc_id, text in stored_rows(medium) if doc_id not in rejected}
     assert plain.keys() == polite.keys() and plain != polite
     assert all(set(text.splitlines()) <= set(polite[doc_id].splitlines()) for doc_id, text in plain.items())
     assert written[1].where("n_chars <> length(text)").isEmpty()
-    assert distinct == {row[2]: plain[row[2]] for row in brute_force.near_duplicate_groups(plain.items())} != plain
+
+    # Neither a copy nor a leak gets through because it has lost lines.
+    def copies(rows):
+        return {doc_id for doc_id, _, leader in brute_force.near_duplicate_groups(rows) if doc_id != leader}
+
+    either = copies({*plain.items(), *polite.items()})
+    assert distinct == {key: text for key, text in plain.items() if key not in either}
+    assert either > copies(plain.items()) and either >= copies(polite.items())
     items = [item["text"] for item in table_rows(medium, "benchmark")]
-    leaks = {key for key, text in distinct.items() if any(item in text for item in items)}
-    # A question that has lost its repeated lines still leaks through those that are left.
-    quoted = set().union(*map(passages, items))
-    leaks |= {key for key, text in distinct.items() if passages(text) & quoted}
-    assert clean == {key: text for key, text in distinct.items() if key not in leaks} != distinct
+    leaks = {key for key in distinct if any(item in polite[key] for item in items)}
+    assert clean == {key: text for key, text in distinct.items() if key not in leaks}
+    assert any(all(item not in distinct[key] for item in items) for key in leaks)
 
-    tokenizer = Tokenizer.from_file(tokenizer_file(plans.PACKING_TOKENIZER))
+    placed, tokenizer = packed.collect(), Tokenizer.from_file(tokenizer_file(plans.PACKING_TOKENIZER))
     assert_same_rows((row[:5] for row in placed), brute_force.pieces(clean.items(), tokenizer, 2048))
     assert brute_force.sequence_count(placed, 2048) < sum(row.length for row in placed) / 2048 + 2
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
-def test_made_up_rows_keep_their_columns_through_all_stages(spark, tmp_path, rows):
-    pq.write_table(pa.table({"doc_id": [4, 4, None, 5], "toxic": [0, 0, 1, None]}), tmp_path / "labels.parquet")
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, small):
+    before = set(Path(shared_folder(spark)).glob("plyhouse/*"))
+    assert 100 < corpus_pipeline.run(spark, small).where("piece = 0").count() < len(stored_rows(small))
+    assert len(set(Path(shared_folder(spark)).glob("plyhouse/*")) - before) == 1
+
+
+@pytest.fixture
+def folder(tmp_path):
+    labels = {"doc_id": [*range(100, 300), 100, None, 5], "toxic": [1, 0, 0, 0, 0] * 40 + [0, 1, None]}
+    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1, None], "text": [prose(5, 20), None]}), tmp_path / "benchmark.parquet")
-    docs = original = documents(spark, rows)
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, tmp_path))
-        assert docs.dtypes == original.dtypes
-    assert docs.subtract(original).isEmpty()
-    groups = brute_force.close_groups({brute_force.fingerprint(text) for doc_id, text in rows if doc_id != 7}, 2)
-    assert docs.count() == len(groups)
-    assert corpus_pipeline.pack(spark, docs, tmp_path).where("piece = 0").count() == len(groups)
+    return tmp_path
+
+
+def test_odd_rows_keep_their_columns_through_all_stages(spark, folder):
+    # The word that stands for an insult is made up for the test.
+    labelled = [(at, f"it is {prose(at, 20)}" + " zork" * (at % 5 == 0)) for at in range(100, 300)]
+    rows = [*odd_rows(), *labelled, (14, f"{prose(14, 30)}\n{prose(1, 60)}")]
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text"))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    *written, packed = stage_results(spark, docs, folder)
+    assert all(table.dtypes == docs.dtypes for table in written)
+    assert written[0].count() == len(rows) - 40
+
+    clean = written[-1]
+    assert clean.subtract(docs).select("doc_id", "text", "n_chars").collect() == [(14, prose(14, 30), len(prose(14, 30)))]
+    harmless = {text for doc_id, text in rows if doc_id != 7 and "zork" not in (text or "")}
+    groups = brute_force.close_groups(set(map(brute_force.fingerprint, harmless)), 2)
+    assert clean.count() == packed.where("piece = 0").count() == len(groups)
+
+
+def test_no_documents_and_no_table_of_originals(spark, folder):
+    *written, packed = stage_results(spark, docs := documents(spark, []), folder)
+    assert all(table.dtypes == docs.dtypes for table in written) and packed.isEmpty()
