@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass, field
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plyhouse.llm import arrays
 from plyhouse.llm.corpus import arrow_schema, per_worker, unpack
 from plyhouse.runtime import materialize
 
@@ -35,8 +38,8 @@ def judge_urls(
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and the path follows it
     up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. A rule without a host or verdict is
-    ignored, and one without a path fits every path. Every row is returned, repeated or not. Other columns are
-    passed on unless a result has their name.
+    ignored, and one without a path fits every path. URLs of any length are judged whole. Every row is returned,
+    repeated or not, and an empty table gives none. Other columns are passed on unless a result has their name.
     """
     rules = rules.select(_lower(F.col("host")).alias("host"), F.expr("nvl(path, '') AS path"), "verdict")
     rules = rules.where("host <> '' AND verdict IS NOT NULL")
@@ -65,51 +68,80 @@ def _lower(host: Column) -> Column:
 
 def _best_match(rules: DataFrame) -> Column:
     listed, match_type = rules.toArrow(), pa.struct(arrow_schema(_MATCH))
-    shared = per_worker(rules.sparkSession, lambda: UrlTrie(zip(*listed.to_pydict().values())))
+    shared = per_worker(rules.sparkSession, lambda: UrlTrie(zip(*listed.to_pydict().values()), match_type))
 
     @F.arrow_udf(f"struct<{_MATCH}>")
     def best_match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array(list(map(shared().match, hosts.to_pylist(), paths.to_pylist())), match_type)
+        return shared().match(hosts, paths)
 
     return best_match("host", "path")
 
 
-@dataclass
-class _Node:
-    """``endings`` has the rules whose path ends inside the next segment, by the length and text of that end."""
+class UrlTrie:
+    """Walks a batch of URLs down the trie together, a level at a time, in steps that do not depend on its size.
 
-    labels: dict[str, _Node] = field(default_factory=dict)
-    segments: dict[str, _Node] = field(default_factory=dict)
-    endings: dict[int, dict[str, tuple]] = field(default_factory=dict)
+    An edge is named by its parent's number, its kind and its text. Edge ``n`` leads to node ``n + 1``, and node 0
+    is both the root and nowhere. A rule's last edge is what its path has after the last slash, which need only
+    begin a segment.
+    """
 
+    _LABEL, _SEGMENT, _ENDING = "./*"
 
-class UrlTrie:
-    """Finds the rule for a URL in steps that do not depend on the number of rules."""
+    def __init__(self, rules: Iterable[tuple[str, str, str]], match_type: pa.DataType):
+        edges, matches, host_nodes, endings = {}, {}, set(), set()
 
-    _NO_RULE = (0, 0, None, None)
+        def descend(node: int, kind: str, texts: Iterable[str]) -> int:
+            for text in texts:
+                node = edges.setdefault(f"{node}{kind}{text}", len(edges) + 1)
+            return node
 
-    def __init__(self, rules: Iterable[tuple[str, str, str]]):
-        self._root = _Node()
         for host, path, verdict in rules:
-            node = self._root
-            for label in reversed(host.split(".")):
-                node = node.labels.setdefault(label, _Node())
             *segments, ending = path.split("/")
-            for segment in segments:
-                node = node.segments.setdefault(segment, _Node())
-            matches = node.endings.setdefault(len(ending), {})
-            match = len(host) + len(path), len(host), verdict, host + path
-            matches[ending] = max(match, matches.get(ending, match))
-
-    def match(self, host: str, path: str) -> tuple:
-        """The fields of ``_MATCH`` for the rule that takes precedence."""
-        found, host_node, segments = [], self._root, path.split("/")
-        for label in reversed(host.split(".")):
-            if (host_node := host_node.labels.get(label)) is None:
-                break
-            node = host_node
-            for segment in segments:
-                found += [rules[segment[:size]] for size, rules in node.endings.items() if segment[:size] in rules]
-                if (node := node.segments.get(segment)) is None:
-                    break
-        return max(found, default=self._NO_RULE)
+            host_nodes.add(node := descend(0, self._LABEL, reversed(host.split("."))))
+            endings.add((node := descend(node, self._SEGMENT, segments), len(ending)))
+            leaf, match = descend(node, self._ENDING, [ending]), (len(host) + len(path), len(host), verdict, host + path)
+            matches[leaf] = max(match, matches.get(leaf, match))
+
+        nodes, by_precedence = np.arange(len(edges) + 2), sorted(matches, key=matches.get)
+        self._edges, self._has_rules = pd.Index(list(edges), object), np.isin(nodes, list(host_nodes))
+        self._matches = pa.array([(0, 0, None, None), *map(matches.get, by_precedence)], match_type)
+        self._precedence = np.zeros_like(nodes)
+        self._precedence[by_precedence] = np.arange(1, len(self._matches))
+        parents, self._ending_lengths = np.array(sorted(endings), np.int64).reshape(-1, 2).T
+        self._first_endings = np.searchsorted(parents, nodes)
+
+    def match(self, hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        """Each URL's ``_MATCH``. A host is walked once however often it occurs, and a path only if that has rules."""
+        numbered, best = hosts.dictionary_encode(), np.zeros(len(hosts), np.int64)
+        labels, host_of_url = pc.split_pattern(numbered.dictionary, "."), numbered.indices.to_numpy()
+        offsets, walking, nodes = labels.offsets.to_numpy(), np.arange(len(labels)), np.zeros(len(labels), np.int64)
+        at = offsets[1:] - 1
+        while len(walking):
+            nodes, ruled = self._follow(nodes, self._LABEL, labels.values.take(at)), np.zeros(len(labels), np.int64)
+            ruled[walking] = nodes * self._has_rules[nodes]
+            urls = np.flatnonzero(ruled[host_of_url])
+            best[urls] = np.maximum(best[urls], self._best_by_path(ruled[host_of_url[urls]], paths.take(urls)))
+            goes_on = (nodes > 0) & (at > offsets[walking])
+            walking, nodes, at = walking[goes_on], nodes[goes_on], at[goes_on] - 1
+        return self._matches.take(best)
+
+    def _best_by_path(self, nodes: np.ndarray, paths: pa.Array) -> np.ndarray:
+        """The highest precedence among the rules of each host node that fit the path."""
+        segments, best = pc.split_pattern(paths, "/"), np.zeros(len(paths), np.int64)
+        offsets, walking = segments.offsets.to_numpy(), np.arange(len(paths))
+        at = offsets[:-1]
+        while len(walking):
+            firsts, counts = self._first_endings[nodes], self._first_endings[nodes + 1] - self._first_endings[nodes]
+            tries, lengths = np.repeat(np.arange(len(nodes)), counts), self._ending_lengths[arrays.ranges(firsts, counts)]
+            for length in np.unique(lengths).tolist():
+                some = tries[lengths == length]
+                beginnings = pc.utf8_slice_codeunits(segments.values.take(at[some]), 0, length)
+                np.maximum.at(best, walking[some], self._precedence[self._follow(nodes[some], self._ENDING, beginnings)])
+            nodes = self._follow(nodes, self._SEGMENT, segments.values.take(at))
+            goes_on = (nodes > 0) & (at + 1 < offsets[walking + 1])
+            walking, nodes, at = walking[goes_on], nodes[goes_on], at[goes_on] + 1
+        return best
+
+    def _follow(self, nodes: np.ndarray, kind: str, texts: pa.Array) -> np.ndarray:
+        names = pc.binary_join_element_wise(pa.array(nodes).cast(pa.string()), texts.cast(pa.string()), kind)
+        return self._edges.get_indexer(names.to_numpy(zero_copy_only=False)) + 1
