@@ -75,6 +75,7 @@ class GameStore:
         self.spark.sql(statement, args={"path": f"{self._path}/database"})
         self._datasets.create()
         self._games.create()
+        self._repair()
         self._is_open = True
 
     def restore(self, datasets: DataFrame, games: DataFrame) -> None:
@@ -117,7 +118,8 @@ class GameStore:
 
     def new_datasets(self, names: Iterable[str]) -> list[Dataset]:
         """Rows with ids that have never been used, a start time and no count. Nothing is written."""
-        first = max([0, *self._games.used_keys(), *self._datasets.used_keys()]) + 1
+        used = (key for table in (self._games, self._datasets) for key in table.keys() + table.retired_keys())
+        first = max([0, *used]) + 1
         return [Dataset(number, name, utc_now(), None) for number, name in enumerate(names, first)]
 
     def register(self, names: Iterable[str]) -> list[Dataset]:
@@ -176,5 +178,14 @@ class GameStore:
             self.create()
 
     def _write_datasets(self, rows: Collection[Dataset]) -> None:
-        if rows:
+        if not rows:
+            return
+        try:
             self._datasets.overwrite(literal_table(self.spark, rows, SCHEMAS["datasets"]))
+        except BaseException:
+            self._is_open = False
+            raise
+
+    def _repair(self) -> None:
+        """Games outlast their dataset row only if replacing the row was interrupted, so the old row comes back."""
+        self._datasets.reinstate(self._games.keys())

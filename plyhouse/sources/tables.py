@@ -8,7 +8,6 @@ application that has no lasting metastore recovers the table from its folder.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -46,7 +45,8 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The declared columns of the rows that the table holds when they are computed."""
-        return self.spark.table(self.name).select(self._declared.names)
+        # A filter on the key makes Spark measure the partitions, so that it knows when it may broadcast the table.
+        return self.spark.table(self.name).where(f"{self.key} IS NOT NULL").select(self._declared.names)
 
     def partition(self, key: int) -> str:
         """A partition as SQL and the folders both name it."""
@@ -57,13 +57,13 @@ class PartitionedTable:
         names = (name.partition("=") for name in (folder or self._folder).subfolders())
         return sorted(int(value) for column, _, value in names if column == self.key)
 
-    def used_keys(self) -> list[int]:
-        """The keys of present and retired partitions."""
-        return self.keys() + self.keys(self._retired)
+    def retired_keys(self) -> list[int]:
+        """The keys of the partitions that have been dropped or replaced."""
+        return self.keys(self._retired)
 
     def retired_folders(self) -> list[str]:
         """Where the dropped and replaced partitions are kept. Nothing reads them."""
-        return [f"{self._retired.path}/{self.partition(key)}" for key in self.keys(self._retired)]
+        return [f"{self._retired.path}/{self.partition(key)}" for key in self.retired_keys()]
 
     @contextmanager
     def staging(self) -> Iterator[Staging]:
@@ -84,9 +84,7 @@ class PartitionedTable:
             if key in present:
                 self._retire(key)
             staging.folder.move(self.partition(key), self._folder, self.partition(key))
-        if keys:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(self._specifications(keys))}")
-            self.spark.catalog.refreshTable(self.name)
+        self._add_partitions(keys)
 
     def drop(self, keys: Iterable[int]) -> None:
         """Take partitions out of the table without reading them. Keys that it does not have are passed over."""
@@ -95,13 +93,29 @@ class PartitionedTable:
         for key in keys:
             self._retire(key)
 
+    def reinstate(self, keys: Iterable[int]) -> None:
+        """Bring back the partition that was retired last for each of the keys that has one and is not present."""
+        keys = sorted(set(keys) & set(self.retired_keys()) - set(self.keys()))
+        for key in keys:
+            shelf = self._shelf(key)
+            shelf.move(max(shelf.subfolders()), self._folder, self.partition(key))
+        self._add_partitions(keys)
+
+    def _add_partitions(self, keys: list[int]) -> None:
+        if keys:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(self._specifications(keys))}")
+            self.spark.catalog.refreshTable(self.name)
+
     def _specifications(self, keys: Iterable[int]) -> list[str]:
         return [f"PARTITION ({self.partition(key)})" for key in keys]
 
+    def _shelf(self, key: int) -> Folder:
+        return Folder(self.spark, f"{self._retired.path}/{self.partition(key)}")
+
     def _retire(self, key: int) -> None:
-        shelf = Folder(self.spark, f"{self._retired.path}/{self.partition(key)}")
+        shelf = self._shelf(key)
         shelf.create()
-        self._folder.move(self.partition(key), shelf, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+        self._folder.move(self.partition(key), shelf, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
 
     def _check_location(self) -> None:
         details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
@@ -118,7 +132,8 @@ class PartitionedTable:
 
     def _add_columns(self) -> None:
         types = {field.name: field.dataType for field in self.spark.table(self.name).schema}
-        if changed := [field.name for field in self._declared if types.get(field.name, field.dataType) != field.dataType]:
+        stored = (field for field in self._declared if field.name in types)
+        if changed := [field.name for field in stored if types[field.name] != field.dataType]:
             raise TableError(f"{self.name} stores {', '.join(changed)} with another type than is declared.")
         if added := [field for field in self._declared if field.name not in types]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")

@@ -211,7 +211,8 @@ def test_reading_or_deleting_a_dataset_opens_no_file_of_another(store, landing):
     assert re.search(r"PartitionFilters: \[[^]]*dataset_id", physical_plan(march))
     assert len(march.collect()) == 30
     assert store.delete([MARCH]) == [MARCH]
-    assert [Path(folder).name for folder in store.obsolete_folders()] == ["dataset_id=1"]
+    # Besides March's games and row, the row that April had before it was counted has been retired.
+    assert [Path(folder).name for folder in store.obsolete_folders()] == ["dataset_id=1", "id=1", "id=2"]
 
 
 @pytest.mark.parametrize("step", ["write_games", "publish"])

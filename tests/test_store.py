@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from plyhouse.errors import TableError
 from plyhouse.features import RESULT, STANDARD_FEATURES, TERMINATION
+from plyhouse.operators.sql import run_sql
+from plyhouse.plans import reports
 from plyhouse.sources.archive import read_table
-from plyhouse.sources.filesystem import without_wildcards
+from plyhouse.sources.filesystem import Folder, without_wildcards
 from plyhouse.sources.store import GameStore
+from tests.support import physical_plan
 
 OTHER_APPLICATION = """
 import sys
@@ -28,7 +31,7 @@ print(*spark.sql(f"SELECT name, sum(termination) FROM {joined} GROUP BY name").f
 
 
 def games(spark, dataset_id, count):
-    return spark.range(count).withColumns({"dataset_id": F.lit(dataset_id), "result": F.lit(2), "termination": F.lit(1)})
+    return spark.range(count).selectExpr("id", f"{dataset_id} AS dataset_id", "2 AS result", "1 AS termination")
 
 
 def sizes(table):
@@ -82,6 +85,26 @@ def test_staged_games_are_replaced_by_dataset_and_unseen_until_published(spark,
     assert [dataset.game_count for dataset in store.catalog()] == [None, None, 5, None]
 
 
+def test_a_row_that_was_lost_while_its_count_was_recorded_comes_back(store, monkeypatch):
+    def move(folder, source, target, name):
+        if "/_temporary-" in folder.path:
+            raise RuntimeError("power cut")
+        undisturbed(folder, source, target, name)
+
+    before, undisturbed = store.catalog(), Folder.move
+    monkeypatch.setattr(Folder, "move", move)
+    with store.staging() as staging, pytest.raises(RuntimeError):
+        store.publish([before[0]._replace(game_count=0)], staging)
+    assert not Path(store.root, "datasets/id=1").exists()
+    assert store.catalog() == before
+
+
+def test_joins_with_the_datasets_shuffle_no_games_and_skip_other_partitions(spark, store):
+    assert "SortMergeJoin" not in physical_plan(run_sql(store.tables(), reports.OPENINGS_IN_RANGE, reports.CLUB_BLITZ))
+    statement = "SELECT eco FROM {games} JOIN {datasets} ON dataset_id = datasets.id WHERE name = 'second'"
+    assert "dynamicpruning" in physical_plan(spark.newSession().sql(statement.format(**store.table_names)))
+
+
 def test_another_application_recovers_the_tables_with_their_added_columns(spark, store, tmp_path):
     GameStore(spark, store.root, (*STANDARD_FEATURES, TERMINATION)).write_games(games(spark, 2, 12))
     command = [sys.executable, "-c", OTHER_APPLICATION, store.root, str(tmp_path / "warehouse")]
