@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from plyhouse.errors import ModelError
 from plyhouse.ml.inputs import STANDARD_INPUTS, CleanGames, HasInputs, Inputs
 from plyhouse.ml.network import CLASSES, Network, log_softmax
-from plyhouse.ml.persistence import SavedStage
+from plyhouse.ml.persistence import PipelineWriter, SavedStage
 from plyhouse.ml.scaler import Moments, ScalerModel
 from plyhouse.runtime import arrow_table
 from plyhouse.sources.archive import SCHEMAS
@@ -114,6 +114,12 @@ class OutcomeModel(PipelineModel):
     def read(cls) -> PipelineModelReader:
         return _OutcomeModelReader(cls)
 
+    def write(self) -> PipelineWriter:
+        return PipelineWriter(self)
+
+    def copy(self, extra: dict | None = None) -> OutcomeModel:
+        return OutcomeModel(super().copy(extra).stages)
+
     @property
     def scaler(self) -> ScalerModel:
         return self.stages[1]

@@ -8,6 +8,8 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml.param import Params
+from pyspark.ml.pipeline import PipelineModelWriter, PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,26 +37,41 @@ class SavedStage(MLReadable, MLWritable):
 
 
 class _StageWriter(MLWriter):
-    """Spark's default writer starts a job with a Python task per core for its one line of JSON; this starts none."""
-
     def __init__(self, stage: SavedStage):
         super().__init__()
         self._stage = stage
 
     def saveImpl(self, path: str) -> None:
-        stage, folder = self._stage, Folder(self.sparkSession, path)
-        if stage.data_schema:
-            pq.write_table(stage.export_data(), content := io.BytesIO(), use_dictionary=False)
-            folder.write("data/part-00000.parquet", content.getvalue())
-        metadata = {
-            "class": f"{type(stage).__module__}.{type(stage).__name__}",
-            "timestamp": round(1000 * time.time()),
-            "sparkVersion": self.sparkSession.version,
-            "uid": stage.uid,
-            "paramMap": {param.name: value for param, value in stage.extractParamMap().items()},
-            "defaultParamMap": {},
-        }
-        folder.write("metadata/part-00000", json.dumps(metadata).encode())
+        if self._stage.data_schema:
+            pq.write_table(self._stage.export_data(), content := io.BytesIO(), use_dictionary=False)
+            Folder(self.sparkSession, path).write("data/part-00000.parquet", content.getvalue())
+        params = {param.name: value for param, value in self._stage.extractParamMap().items()}
+        _write_metadata(self.sparkSession, path, self._stage, params)
+
+
+class PipelineWriter(PipelineModelWriter):
+    """Writes a fitted pipeline's own description after its stages, so that half a model is never taken for one."""
+
+    def saveImpl(self, path: str) -> None:
+        stages = self.instance.stages
+        for index, stage in enumerate(stages):
+            folder = PipelineSharedReadWrite.getStagePath(stage.uid, index, len(stages), f"{path}/stages")
+            stage.write().session(self.sparkSession).save(folder)
+        params = {"stageUids": [stage.uid for stage in stages], "language": "Python"}
+        _write_metadata(self.sparkSession, path, self.instance, params)
+
+
+def _write_metadata(spark: SparkSession, path: str, saved: Params, params: dict) -> None:
+    """Spark's default writer runs a Python task for every core to write this one line of JSON; here none is needed."""
+    metadata = {
+        "class": f"{type(saved).__module__}.{type(saved).__name__}",
+        "timestamp": round(1000 * time.time()),
+        "sparkVersion": spark.version,
+        "uid": saved.uid,
+        "paramMap": params,
+        "defaultParamMap": {},
+    }
+    Folder(spark, path).write("metadata/part-00000", json.dumps(metadata).encode())
 
 
 class _StageReader(DefaultParamsReader):

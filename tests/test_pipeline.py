@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from plyhouse.errors import ModelError
+from plyhouse.ml.evaluation import OutcomeEvaluator, quality_by
 from plyhouse.ml.inputs import STANDARD_INPUTS, CleanGames
 from plyhouse.ml.model import NetworkModel, OutcomeModel
 from plyhouse.ml.persistence import ModelFolder
@@ -85,7 +87,7 @@ def test_another_application_loads_the_model_and_gives_equal_probabilities(spark
     assert_same_rows(model.transform(games).select("id", "log_p"), json.loads(finished.stdout))
 
 
-def test_a_failed_save_keeps_the_current_model_and_an_onnx_model_can_follow(spark, games, awkward, tmp_path, monkeypatch):
+def test_a_failed_save_keeps_the_model_and_an_onnx_model_can_follow(spark, games, awkward, tmp_path, monkeypatch):
     models = ModelFolder(spark, tmp_path / "models [é] 100%")
     with pytest.raises(ModelError, match="train one first"):
         models.load(OutcomeModel)
@@ -109,3 +111,12 @@ def test_points_of_a_grid_that_need_other_splits_are_fitted_apart(games):
     pipeline = OutcomePipeline(TINY)
     first, second = pipeline.fit(games, [{pipeline.network.seed: seed} for seed in (1, 2)])
     assert first.run.history != second.run.history == OutcomePipeline(TINY, seed=2).fit(games).run.history
+
+
+def test_sparks_cross_validator_tunes_the_pipeline(spark, small):
+    games, pipeline = read_table(spark, small, "games"), OutcomePipeline(TINY, batch_size=16)
+    grid = ParamGridBuilder().addGrid(pipeline.network.learning_rate, [0, 0.02]).build()
+    tuned = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=OutcomeEvaluator(), numFolds=2)
+    best = tuned.setSeed(1).fit(games).bestModel
+    assert best.run.settings.learning_rate == 0.02
+    assert OutcomeEvaluator("accuracy").evaluate(best.transform(games)) == quality_by(games, best).first().accuracy
