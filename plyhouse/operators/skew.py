@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is split over that many tasks.
+# A key with more rows than this is split into at least so many parts, none of which has more.
 HOT_KEY_ROWS = 1_000_000
-_SALTS = 256
+_FEWEST_SALTS = 256
 
 # Only so many keys are split. Any other key then holds under a thousandth of the rows and joins as usual.
 _MOST_HOT_KEYS = 1000
@@ -17,9 +17,10 @@ _MOST_HOT_KEYS = 1000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key column whose rows are too many for one task."""
+    """The values of a key column whose rows are too many for one task, and the parts that each is split into."""
 
     values: tuple = ()
+    salts: int = _FEWEST_SALTS
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, row_count: int) -> HotKeys:
@@ -30,7 +31,8 @@ class HotKeys:
     def among(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
         """The hot ones of keys whose rows have been counted already."""
         heavy = counts.where(F.col(count) > HOT_KEY_ROWS).orderBy(F.desc(count)).limit(_MOST_HOT_KEYS)
-        return cls(tuple(row[0] for row in heavy.select(key).collect()))
+        found = heavy.select(key, count).collect()
+        return cls(tuple(value for value, _ in found), max([_FEWEST_SALTS, *(n // HOT_KEY_ROWS + 1 for _, n in found)]))
 
     def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """An inner or left join in which a hot key's rows are salted and its one table row is repeated.
@@ -53,4 +55,4 @@ class HotKeys:
         return table.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts(key) - 1))) if self.values else table
 
     def _salts(self, key: str) -> Column:
-        return F.when(F.col(key).isin(*self.values), _SALTS).otherwise(1)
+        return F.when(F.col(key).isin(*self.values), self.salts).otherwise(1)

@@ -79,7 +79,7 @@ def fit_strengths(encounters: DataFrame, tolerance: float = 0.001, max_iteration
     pairs = busy.join(both_ways.where("player < opponent"), numbers, "player")
     pairs = busy.join(pairs, numbers.toDF("opponent", "other"), "opponent")
     pairs = materialize(pairs.selectExpr("number AS player", "other AS opponent", "games", "score"))
-    busy = HotKeys(tuple(row.number for row in numbers.where(F.col("player").isin(*busy.values)).collect()))
+    busy = HotKeys(tuple(row.number for row in numbers.where(F.col("player").isin(*busy.values)).collect()), busy.salts)
 
     with ExitStack() as cleanup:
         search = _Search(pairs, busy, cleanup)

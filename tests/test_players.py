@@ -138,6 +138,11 @@ def test_a_hot_key_is_joined_by_many_tasks(shuffling, monkeypatch):
     assert max(Counter(task for _, task in placed).values()) < 1500
 
 
+def test_the_salts_grow_with_the_hottest_key(spark):
+    counts = literal_table(spark, [("a", 10**10), ("b", 10**7), ("c", 5)], "key string, rows bigint")
+    assert HotKeys.among(counts, "key", "rows") == HotKeys(("a", "b"), 10_001)
+
+
 def test_active_players_are_estimated_within_five_percent(spark, archive):
     rows = table_rows(archive, "game_tags")
     deliveries = brute_force.grouped((row["dataset"], {row["white_tag"], row["black_tag"]}) for row in rows)
