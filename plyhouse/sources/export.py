@@ -26,8 +26,10 @@ def export_dumps(records: DataFrame, folder: str, **options: int) -> dict[str, i
     spark.dataSource.register(PgnSink)
     with target.temporary_subfolder() as workshop:
         records.select("dataset", "pgn").write.format(PgnSink.name()).options(**options).mode("append").save(workshop)
-        receipt = enumerate(json.loads(Folder(spark, workshop).read(RECEIPT)))
-        parts = [Part(part["dataset"] + DUMP_SUFFIX, at, part["name"], part["size"], part["games"]) for at, part in receipt]
+        parts = [
+            Part(part["dataset"] + DUMP_SUFFIX, place, part["name"], part["size"], part["games"])
+            for place, part in enumerate(json.loads(Folder(spark, workshop).read(RECEIPT)))
+        ]
         return assemble(spark, workshop, parts, target)
 
 

@@ -47,8 +47,8 @@ class PgnSink(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> PgnWriter:
         if overwrite or not {"dataset", "pgn"} <= set(schema.names):
             raise ValueError("The format pgn takes the columns dataset and pgn, and only appends.")
-        settings = {name: int(self.options[name]) for name in ("level", "frame_bytes", "threads") if name in self.options}
-        return PgnWriter(self.options["path"], **settings)
+        chosen = (name for name in ("level", "frame_bytes", "threads") if name in self.options)
+        return PgnWriter(self.options["path"], **{name: int(self.options[name]) for name in chosen})
 
 
 @dataclass

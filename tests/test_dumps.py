@@ -220,7 +220,8 @@ def test_the_sink_commits_parts_that_are_dumps_and_aborts_without_a_trace(spark,
         write(literal_table(spark, [("a", "x"), ("..", "x")], "dataset string, pgn string").coalesce(1))
     assert not any(tmp_path.iterdir())
 
-    rows = [(at, "ab"[at % 2], f" {text}\r\n") for at, text in enumerate(GAMES[:40])] + [(40, "c", None), (41, "c", "\t")]
+    rows = [(at, "ab"[at % 2], f" {text}\r\n") for at, text in enumerate(GAMES[:40])]
+    rows += [(40, "c", None), (41, "c", "\t")]
     write(texts := literal_table(spark, rows, SCHEMAS["pgn_games"]))
     assert {file.name for file in tmp_path.iterdir()} == {"a", "b", RECEIPT}
     parts = json.loads((tmp_path / RECEIPT).read_text())
