@@ -2,13 +2,14 @@
 
 The places where tokens of both end cut a text into groups. An alignment is held as one sequence of symbols: a
 group's A ids, then its B ids raised by the size of A, then the next group. Alignments of neighbouring parts of a
-text are simply joined, so words are aligned once and remembered.
+text are simply joined, so words are aligned once and remembered, and a long text is taken a section at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from plyhouse.llm.planes import ID_TYPE
 from plyhouse.llm.word_cache import WordCache
 
 _CACHED_BYTES = 32 << 20
+_SECTION_BYTES = 2 << 20
 _LINKS_AT_ONCE = 1 << 20
 
 # A group with more links than this is first reduced to its distinct ids.
@@ -30,6 +32,19 @@ _FEW_LINKS = 256
 _TRIAL = "It's  A\ttrial,\n\nOf 12 Words. . \x0b\x0c\r\n Grüße,\xa0 ещё раз\nIt is.  "
 
 
+class Aligned(NamedTuple):
+    """``sizes`` has rows of each text's A tokens, B tokens, groups and links; ``groups`` reads ``a1,a2|b1;a3|b2,b3``.
+
+    Text ``i`` links the ``pairs[offsets[i]:offsets[i + 1]]``, numbered ``a * b_size + b`` and sorted, ``links`` times.
+    """
+
+    sizes: np.ndarray
+    groups: pa.Array
+    pairs: np.ndarray
+    links: np.ndarray
+    offsets: np.ndarray
+
+
 class Aligner:
     """``definition`` describes A, which reads a text after a space; ``model`` is B, which adds that space itself."""
 
@@ -48,18 +63,34 @@ class Aligner:
         no_piece_spans_words = len(_words(_framed(self._b_bytes, after=b"."))[0]) == self.b_size
         self._by_word = no_piece_spans_words and self._align_words(trial).equals(self._align_parts(trial))
 
-    def align(self, texts: pa.Array) -> Alignment:
-        """A binary text has no tokens if it is empty, or if those of either side do not spell it."""
-        spaced = _framed(texts, before=b" ")
-        data, offsets = arrays.buffers(self._align_words(spaced) if self._by_word else self._align_parts(spaced))
+    def align(self, texts: pa.Array) -> Aligned:
+        """One or more binary texts. One has no tokens if it is empty, or if those of either side do not spell it."""
+        sections, firsts = _framed(texts, before=b" "), np.arange(len(texts) + 1)
+        if self._by_word:
+            sections, firsts = _words(sections, _SECTION_BYTES)
+        owners, sizes, spelled, counted = arrays.owners(firsts), [], [], []
+        for some in arrays.portions(pc.binary_length(sections).to_numpy(), _SECTION_BYTES):
+            alignment = self._alignment(sections[some])
+            sizes.append(alignment.sizes())
+            spelled.append(self._spell(alignment))
+            counted += alignment.count_links(owners[some])
+
+        sizes, (keys, links) = np.hstack(sizes), _add_up(counted)
+        sound, (rows, pairs) = arrays.counts(sizes[0] == 0, firsts) == 0, np.divmod(keys, self.a_size * self.b_size)
+        groups = pc.binary_join(pa.ListArray.from_arrays(firsts, pa.concat_arrays(spelled), mask=pa.array(~sound)), ";")
+        totals, kept = np.add.reduceat(sizes, firsts[:-1], axis=1) * sound, sound[rows]
+        offsets = np.searchsorted(rows[kept], np.arange(len(firsts)))
+        return Aligned(totals, groups.fill_null(""), pairs[kept], links[kept], offsets)
+
+    def _alignment(self, sections: pa.Array) -> Alignment:
+        data, offsets = arrays.buffers(self._align_words(sections) if self._by_word else self._align_parts(sections))
         return Alignment(data.view(ID_TYPE), offsets // ID_TYPE.itemsize, self.a_size, self.b_size)
 
-    def spell(self, alignment: Alignment) -> pa.Array:
-        """Each text's groups, written as in ``a1,a2|b1;a3|b2,b3``."""
+    def _spell(self, alignment: Alignment) -> pa.Array:
         entries = 2 * alignment.symbols
         entries[alignment.runs[1:] - 1] += 1
         data, offsets = arrays.buffers(self._spelled.take(entries))
-        return pc.ascii_rtrim(arrays.binary_array(data, offsets[alignment.offsets]).view(pa.large_string()), ";")
+        return pc.ascii_rtrim(arrays.binary_array(data, offsets[alignment.offsets]).cast(pa.string()), ";")
 
     def _align_words(self, texts: pa.Array) -> pa.Array:
         words, firsts = _words(texts)
@@ -82,7 +113,7 @@ class Aligner:
 
 
 class Alignment:
-    """Text ``i`` has the ``symbols[offsets[i]:offsets[i + 1]]``. ``runs`` are the edges between A's ids and B's."""
+    """Part ``i`` has the ``symbols[offsets[i]:offsets[i + 1]]``. ``runs`` are the edges between A's ids and B's."""
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray, a_size: int, b_size: int):
         self.symbols, self.offsets, self._a_size, self._b_size = symbols, offsets, a_size, b_size
@@ -90,26 +121,15 @@ class Alignment:
         self._a_counts, self._b_counts = np.diff(self.runs).reshape(-1, 2).T
         self._first_groups = np.searchsorted(self.runs, offsets) // 2
 
-    def sizes(self) -> tuple[np.ndarray, ...]:
-        """Each text's numbers of A tokens, B tokens, groups and links."""
+    def sizes(self) -> np.ndarray:
+        """Rows of each part's numbers of A tokens, B tokens, groups and links."""
         per_group = self._a_counts, self._b_counts, self._a_counts * self._b_counts
         n_a, n_b, n_links = (arrays.sums(counts, self._first_groups) for counts in per_group)
-        return n_a, n_b, np.diff(self._first_groups), n_links
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's linked pairs, sorted and numbered ``a * b_size + b``; the links of each; the texts' offsets."""
-        parts = list(self._count_links())
-        keys, links = map(np.concatenate, zip(np.zeros((2, 0), np.int64), *parts))
-        if len(parts) > 1:
-            order = np.argsort(keys, kind="stable")
-            firsts = np.flatnonzero(arrays.changes(keys[order]))
-            keys, links = keys[order[firsts]], np.add.reduceat(links[order], firsts)
-        texts, pairs = np.divmod(keys, self._a_size * self._b_size)
-        return pairs, links, np.searchsorted(texts, np.arange(len(self.offsets)))
-
-    def _count_links(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Keys of text and pair with their links, a bounded number at a time however long a text or a group is."""
-        origins = arrays.owners(self._first_groups) * (self._a_size * self._b_size) - self._a_size
+        return np.array([n_a, n_b, np.diff(self._first_groups), n_links])
+
+    def count_links(self, texts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sorted keys of text and pair with their links, given each part's text; a bounded number at a time."""
+        origins = np.repeat(texts * (self._a_size * self._b_size) - self._a_size, np.diff(self._first_groups))
         a_starts, b_starts = self.runs[:-1].reshape(-1, 2).T
         is_large = self._a_counts * self._b_counts > _FEW_LINKS
         a_counts, b_counts = self._a_counts * ~is_large, self._b_counts
@@ -148,6 +168,13 @@ class _Tokens:
         return self._ids[tokens], np.cumsum(np.diff(self._edges)[tokens])
 
 
+def _add_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(np.zeros((2, 0), np.int64), *counted))
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(arrays.changes(keys[order]))
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
 def _byte_level_entries(tokenizer: Tokenizer) -> pa.Array:
     to_bytes = {letter: byte for byte, letter in enumerate(BYTE_LETTERS.tolist())}
     entries = (tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1))
@@ -165,15 +192,16 @@ def _framed(values: pa.Array, before: bytes = b"", after: bytes = b"") -> pa.Arr
     return pc.binary_join_element_wise(before, values.cast(pa.large_binary()), after, nothing)
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _words(texts: pa.Array, spacing: int = 1) -> tuple[pa.Array, np.ndarray]:
     """Texts cut before each space or line feed that begins a run of white space, and each text's first part.
 
-    No cut is made before a text's last byte, nor after a character whose first byte some white space has too.
+    No cut is made before a text's last byte, nor after a character whose first byte some white space has too. Of the
+    others, the first in every ``spacing`` bytes is.
     """
     data, bounds = arrays.buffers(texts)
     cuts = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
     cuts = cuts[(data.take(cuts - 2, mode="clip") != 0xC2) & (data.take(cuts - 3, mode="clip") - 0xE1 > 2)]
-    is_edge = np.zeros(len(data) + 1, bool)
+    cuts, is_edge = cuts[np.diff(cuts // spacing, prepend=0) > 0], np.zeros(len(data) + 1, bool)
     is_edge[cuts], is_edge[bounds[1:] - 1], is_edge[bounds] = True, False, True
     edges = np.flatnonzero(is_edge)
     return arrays.binary_array(data, edges), np.searchsorted(edges, bounds)

@@ -76,8 +76,8 @@ def align_tokenizers(
 
 
 def _align(aligner: Callable[[], Aligner], batch: pa.RecordBatch) -> Sequence:
-    alignment = aligner().align(batch["text"])
-    return batch["digest"], batch["copies"], *alignment.sizes(), aligner().spell(alignment), _pack(*alignment.pairs())
+    sizes, groups, *pairs = aligner().align(batch["text"])
+    return batch["digest"], batch["copies"], *sizes, groups, _pack(*pairs)
 
 
 def _count_pairs(aligned: DataFrame, b_size: int) -> DataFrame:
@@ -123,9 +123,9 @@ def _measure(aligned: DataFrame, pairs: DataFrame, broadcast_pairs: int) -> Data
     with temporary_table(map_batches(aligned, look_up, schema)) as texts:
         rest = texts.select("digest", F.inline("rare")).join(pairs, "pair").groupBy("digest")
         rest = rest.agg(F.expr("sum(links * int(is_best)) AS more_best"), F.expr("sum(links * count) AS more_counts"))
-        totals = {"n_best": F.expr("n_best + nvl(more_best, 0)"), "count_sum": F.expr("count_sum + nvl(more_counts, 0)")}
-        measures = texts.drop("rare").join(rest, "digest", "left").withColumns(totals)
-        return materialize(measures.drop("more_best", "more_counts"))
+        totals = "n_best + nvl(more_best, 0) AS n_best", "count_sum + nvl(more_counts, 0) AS count_sum"
+        measures = texts.join(rest, "digest", "left").selectExpr("digest", "copies", *_SIZES, "groups", *totals)
+        return materialize(measures)
 
 
 def _lowest_count(pairs: DataFrame, most: int) -> int:

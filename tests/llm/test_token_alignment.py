@@ -1,5 +1,6 @@
 """Aligning two tokenizers, against the libraries on whole texts and plain Python."""
 
+import tracemalloc
 from collections import Counter
 from functools import cache
 from hashlib import sha256
@@ -20,7 +21,7 @@ from plyhouse.llm.aligner import Aligner, Alignment
 from plyhouse.llm.token_alignment import align_tokenizers
 from plyhouse.llm.word_cache import WordCache
 from plyhouse.operators import skew
-from tests.llm.corpora import documents, odd_rows, stored_rows, tokenizer_file
+from tests.llm.corpora import documents, odd_rows, prose, stored_rows, tokenizer_file
 from tests.support import assert_same_rows
 
 
@@ -78,24 +79,38 @@ def aligner():
     return Aligner(Path(files()[0]).read_text(encoding="utf-8"), Path(files()[1]).read_bytes())
 
 
-fragments = st.sampled_from([*" \n\r\t\x1c\x85\xa0  　 ▁�'é漢😀a.7", "'s", "<s>", "<|endoftext|>"])
+spaces = " \n\r\t\x1c\x85\xa0\u1680\u2003\u2028\u3000"
+fragments = st.sampled_from([*spaces, *"▁\ufffd'é漢😀a.7", "'s", "<s>", "<|endoftext|>"]) | st.text(max_size=4)
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(texts=st.lists(st.lists(fragments | st.text(max_size=4), max_size=12).map("".join), min_size=1, max_size=3))
-def test_aligning_word_by_word_equals_aligning_whole_texts(aligner, texts):
-    alignment = aligner.align(pa.array(texts).cast(pa.binary()))
-    assert aligner._by_word and aligner.spell(alignment).to_pylist() == list(map(spelled, texts))
-    pairs, links, offsets = alignment.pairs()
+@given(texts=st.lists(st.lists(fragments, max_size=12).map("".join), min_size=1, max_size=3), size=st.integers(1, 99))
+def test_aligning_by_words_and_sections_equals_aligning_whole_texts(aligner, texts, size):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(aligning, "_SECTION_BYTES", size)
+        sizes, groups, pairs, links, offsets = aligner.align(pa.array(texts).cast(pa.binary()))
+    assert aligner._by_word and groups.to_pylist() == list(map(spelled, texts))
+    assert sizes.T.tolist() == [list(row[1:5]) for row in expected(list(enumerate(texts)))[0]]
     for text, start, end in zip(texts, offsets, offsets[1:]):
-        assert {divmod(pair, aligner.b_size): n for pair, n in zip(pairs[start:end], links[start:end])} == links_of(text)
+        ids = (divmod(pair, aligner.b_size) for pair in pairs[start:end])
+        assert dict(zip(ids, links[start:end])) == links_of(text)
 
 
-def test_a_huge_group_is_counted_without_listing_its_links(monkeypatch):
-    monkeypatch.setattr(aligning, "_LINKS_AT_ONCE", 2)
+def test_a_huge_group_is_counted_without_listing_its_links():
     symbols = np.array([1, 12] * 5 + [1, 3] * 200_000 + [12] * 300_000, "<u4")
-    pairs, links, _ = Alignment(symbols, np.array([0, len(symbols)]), 10, 10).pairs()
-    assert dict(zip(pairs, links)) == {12: 60_000_000_005, 32: 60_000_000_000}
+    counted = Alignment(symbols, np.array([0, len(symbols)]), 10, 10).count_links(np.array([0]))
+    assert [dict(zip(*part)) for part in counted] == [{12: 5}, {12: 6 * 10**10, 32: 6 * 10**10}]
+
+
+def test_the_working_arrays_for_a_text_of_thirty_megabytes_are_those_of_a_section(aligner):
+    line, copies = prose(0, 1000), 4000
+    text = pa.array([" ".join([line] * copies).encode()])
+    tracemalloc.start()
+    try:
+        links, (_, peak) = aligner.align(text).links, tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert links.sum() == copies * links_of(line).total() and peak < 5 * text.nbytes
 
 
 def test_the_stored_documents(spark, small):
