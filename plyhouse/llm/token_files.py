@@ -25,10 +25,11 @@ from plyhouse.llm import arrays
 from plyhouse.llm.corpus import KEY, document_id, map_batches, per_worker, row_key, text_bytes, text_portions
 from plyhouse.llm.encoder import Encoder, id_strings
 from plyhouse.llm.planes import Layout, PlaneReader, PlaneWriter
-from plyhouse.runtime import parallelism, temporary_table
+from plyhouse.runtime import materialize, parallelism, temporary_table
 from plyhouse.sources.filesystem import Folder, arrow_location, without_wildcards
 
-INDEX_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, shard int, offset bigint"
+_PLACE = "doc_id bigint, n_tokens bigint, shard int, offset bigint"
+INDEX_SCHEMA = f"{_PLACE}, start bigint"
 
 _IDS_AT_ONCE = 1 << 19
 
@@ -45,10 +46,11 @@ def write_token_files(
     layout: Layout = Layout(),
     shard_bytes: int = 32 << 20,
 ) -> None:
-    """Write the ids of all documents, each followed by ``end_id``, to a new folder; a shard per ``shard_bytes`` of text.
+    """Write the ids of all documents, each followed by ``end_id``, to a new folder.
 
-    The ids are those of the tokenizer in ``tokenizer_file``, without special tokens. A shard gets its name only when
-    it is whole and the index is written last, so a lost or repeated task leaves nothing half done to be read.
+    The ids are those of the tokenizer in ``tokenizer_file``, without special tokens, and a shard has those of about
+    ``shard_bytes`` of text. It gets its name only when it is whole and the index is written last, so a lost or
+    repeated task leaves nothing half done to be read.
 
     A null or empty text is the end id alone, and bytes that are not UTF-8 are read as replacement characters. A text
     of any length lies in one shard. Null ids come last. Rows that share an id are all written, in an order that
@@ -65,11 +67,12 @@ def write_token_files(
 
     with target.temporary_subfolder() as workshop:
         write = partial(_write_shard, encoder, end_id, layout, workshop, target.path)
-        with temporary_table(map_batches(ordered, write, INDEX_SCHEMA.replace(" start bigint,", ""))) as places:
+        with temporary_table(map_batches(ordered, write, _PLACE)) as places:
             before = F.expr("sum(sum(n_tokens)) OVER (ORDER BY shard) - sum(n_tokens) AS before")
-            index = places.join(places.groupBy("shard").agg(before), "shard")
-            index = index.selectExpr("doc_id", "before + offset AS start", "n_tokens", "shard", "offset")
-            index.sortWithinPartitions("start").write.parquet(f"{target.path}/index")
+            index = places.join(materialize(places.groupBy("shard").agg(before)), "shard")
+            index = index.selectExpr(*places.columns, "before + offset AS start").sortWithinPartitions("start")
+            with target.new_subfolder("index") as path:
+                index.write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
