@@ -62,11 +62,13 @@ def _shared_totals(blocks: DataFrame) -> DataFrame:
 
     def count(batch: pa.RecordBatch) -> Sequence:
         fields = _Fields(batch)
-        words = pa.table(batch.select(["block", "documents"])).take(fields.lines).append_column("field", [fields.hashes])
+        lines = pa.table(batch.select(["block", "documents"]))
+        words = lines.take(fields.lines).append_column("field", [fields.hashes])
         counts = words.group_by(["block", "field"], use_threads=False).aggregate([("documents", "sum")])
         return counts["block"], counts["field"], counts["documents_sum"]
 
-    counts, size = materialize_measured(map_texts(blocks, count, "block bigint, field bigint, own bigint"), F.count("*"))
+    counts = map_texts(blocks, count, "block bigint, field bigint, own bigint")
+    counts, size = materialize_measured(counts, F.count("*"))
     totals = counts.groupBy("field").agg(F.sum("own").alias("total"), F.count("*").alias("parts")).where("parts > 1")
     return HotKeys.find(counts, "field", size).join(counts, totals, "field").select("block", "field", "total")
 

@@ -106,7 +106,8 @@ class PlaneReader:
         if not 0 <= start <= start + length <= self.count:
             raise IndexError(f"The file has {self.count} ids.")
         size, end = self._layout.chunk_ids, start + length
-        parts = (self._chunk(at // size)[max(start - at, 0) : end - at] for at in range(start - start % size, end, size))
+        chunk_starts = range(start - start % size, end, size)
+        parts = (self._chunk(at // size)[max(start - at, 0) : end - at] for at in chunk_starts)
         return np.concatenate([np.zeros(0, ID_TYPE), *parts])
 
     def _chunk(self, number: int) -> np.ndarray:

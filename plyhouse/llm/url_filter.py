@@ -99,7 +99,7 @@ class UrlTrie:
             *segments, ending = path.split("/")
             host_nodes.add(node := descend(0, self._LABEL, reversed(host.split("."))))
             endings.add((node := descend(node, self._SEGMENT, segments), len(ending)))
-            leaf, match = descend(node, self._ENDING, [ending]), (len(host) + len(path), len(host), verdict, host + path)
+            leaf, match = descend(node, self._ENDING, [ending]), (len(host + path), len(host), verdict, host + path)
             matches[leaf] = max(match, matches.get(leaf, match))
 
         nodes, by_precedence = np.arange(len(edges) + 2), sorted(matches, key=matches.get)
@@ -132,11 +132,13 @@ class UrlTrie:
         at = offsets[:-1]
         while len(walking):
             firsts, counts = self._first_endings[nodes], self._first_endings[nodes + 1] - self._first_endings[nodes]
-            tries, lengths = np.repeat(np.arange(len(nodes)), counts), self._ending_lengths[arrays.ranges(firsts, counts)]
+            tries = np.repeat(np.arange(len(nodes)), counts)
+            lengths = self._ending_lengths[arrays.ranges(firsts, counts)]
             for length in np.unique(lengths).tolist():
                 some = tries[lengths == length]
                 beginnings = pc.utf8_slice_codeunits(segments.values.take(at[some]), 0, length)
-                np.maximum.at(best, walking[some], self._precedence[self._follow(nodes[some], self._ENDING, beginnings)])
+                leaves = self._follow(nodes[some], self._ENDING, beginnings)
+                np.maximum.at(best, walking[some], self._precedence[leaves])
             nodes = self._follow(nodes, self._SEGMENT, segments.values.take(at))
             goes_on = (nodes > 0) & (at + 1 < offsets[walking + 1])
             walking, nodes, at = walking[goes_on], nodes[goes_on], at[goes_on] + 1

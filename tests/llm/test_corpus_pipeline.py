@@ -73,8 +73,8 @@ def test_odd_rows_keep_their_columns_through_all_stages(spark, folder):
     assert all(table.dtypes == docs.dtypes for table in written)
     assert written[0].count() == len(rows) - 40
 
-    clean = written[-1]
-    assert clean.subtract(docs).select("doc_id", "text", "n_chars").collect() == [(14, prose(14, 30), len(prose(14, 30)))]
+    clean, shortened = written[-1], prose(14, 30)
+    assert clean.subtract(docs).select("doc_id", "text", "n_chars").collect() == [(14, shortened, len(shortened))]
     harmless = {text for doc_id, text in rows if doc_id != 7 and "zork" not in (text or "")}
     groups = brute_force.close_groups(set(map(brute_force.fingerprint, harmless)), 2)
     assert clean.count() == packed.where("piece = 0").count() == len(groups)

@@ -108,7 +108,7 @@ def test_recall_on_questions_with_other_values_and_false_positives_on_reworded_o
 
 
 def test_a_short_item_is_found_where_it_fills_lines(spark):
-    texts = ["Yes or no?", "so\r\n  YES or no\r\nthen", "yes\nor no", "42", "yes or no then", "say yes or no", "41", "?"]
+    texts = ["Yes or no?", "so\r\n  YES or no\r\nthen", "yes\nor no", "42", "yes or no then", "a yes or no", "41", "?"]
     verdicts = flagged(spark, list(enumerate(texts)), ["Yes or no?", "42", "?"])
     assert sorted(verdicts) == [(at, at < 4) for at in range(len(texts))]
 
