@@ -1,8 +1,9 @@
-"""An FM-index over sequences of word numbers that computes matching statistics by backward search.
+"""A compressed FM-index over sequences of word numbers that computes matching statistics by backward search.
 
-The index keeps neither the text nor its suffix array. It holds the Burrows-Wheeler transform in a wavelet
-tree, the LCP intervals to shorten a match that cannot be extended (Ohlebusch, Gog and Kügel, SPIRE 2010), and
-the smallest document id of every interval. All methods answer for many positions at once.
+The index keeps neither the text nor its suffix array. It holds the Burrows-Wheeler transform in a wavelet tree,
+the LCP array to shorten a match that cannot be extended (Ohlebusch, Gog and Kügel, SPIRE 2010), and the rank of
+each suffix's document, all in as few bits as their values need. Intervals are not stored but found from the minima
+of blocks. All methods answer for many positions at once.
 """
 
 from __future__ import annotations
@@ -14,36 +15,85 @@ from plyhouse.llm import arrays
 # Ends every indexed sequence. In a query it stands for a word that the index does not have.
 NO_WORD = 0
 
+_BLOCK = 16
+
 
 class WaveletTree:
     """A sequence as one bit vector per bit of its symbols, with the nodes of each level laid out as a wavelet matrix.
 
-    Each 64-bit block holds 32 bits of a vector and the number of ones before them, so a rank is one read.
+    Ones are counted in full before every 65,536 bits, and from there in 16 bits before every 64.
     """
 
     def __init__(self, symbols: np.ndarray, alphabet: int):
         self._levels = []
         for bit in range((alphabet - 1).bit_length()):
             ones = (symbols >> bit) & 1 == 1
-            bits = np.packbits(np.pad(ones, (0, 32 - len(ones) % 32)), bitorder="little").view("<u4")
+            bits = np.packbits(np.pad(ones, (0, 64 - len(ones) % 64)), bitorder="little").view("<u8")
             before = arrays.offsets_of(np.bitwise_count(bits))
-            self._levels.append((before[:-1] << 32 | bits, len(symbols) - before[-1]))
+            coarse = before[:-1:1024].copy()
+            fine = (before[:-1] - np.repeat(coarse, 1024)[: len(bits)]).astype(np.uint16)
+            self._levels.append((bits, coarse, fine, len(symbols) - before[-1]))
             symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])
-        self._leaf_starts = self._descend(np.arange(alphabet), np.zeros(alphabet, np.int64))
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for level in self._levels for part in level)
 
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before its position."""
-        return self._descend(symbols, positions) - self._leaf_starts[symbols]
-
-    def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        for bit, (blocks, zeros) in enumerate(self._levels):
-            block = blocks[positions >> 5]
-            ones = (block >> 32) + np.bitwise_count(block & ((1 << (positions & 31)) - 1))
-            left = positions - ones
-            positions = left + ((symbols >> bit) & 1) * (zeros + ones - left)
+        return self.sorted_place(symbols, positions) - self.sorted_place(symbols, np.zeros_like(positions))
+
+    def sorted_place(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The ``rank`` plus the number of smaller symbols. The levels are a radix sort, so that needs no table."""
+        for bit, (bits, coarse, fine, zeros) in enumerate(self._levels):
+            word, mask = positions >> 6, ~(-1 << (positions & 63))
+            ones = coarse[word >> 10] + fine[word] + np.bitwise_count(bits[word] & mask.view(np.uint64))
+            positions = np.where((symbols >> bit) & 1, zeros + ones, positions - ones)
         return positions
 
 
+class PackedIntegers:
+    """Numbers below 2**32, each in as many bits as the largest needs."""
+
+    def __init__(self, values: np.ndarray):
+        self._width = max(int(values.max()).bit_length(), 1)
+        by_byte = values.astype("<u4").view(np.uint8).reshape(-1, 4)
+        bits = np.unpackbits(by_byte, axis=1, count=self._width, bitorder="little")
+        self._data = np.pad(np.packbits(bits, bitorder="little"), (0, 8))
+        self.nbytes = self._data.nbytes
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        at = places * self._width
+        return (arrays.eight_byte_view(self._data)[at >> 3].view(np.int64) >> (at & 7)) & ((1 << self._width) - 1)
+
+
+class BlockMinima:
+    """Packed ``values``, and above them the minimum of each block of them, level upon level."""
+
+    def __init__(self, values: np.ndarray):
+        blocks = np.pad(values, (0, -len(values) % _BLOCK), mode="edge").reshape(-1, _BLOCK)
+        self.values = PackedIntegers(blocks.ravel())
+        self._above = BlockMinima(blocks.min(axis=1)) if len(blocks) > 1 else None
+        self.nbytes = self.values.nbytes + (self._above.nbytes if self._above else 0)
+
+    def nearest_below(self, places: np.ndarray, limits: np.ndarray, step: int) -> np.ndarray:
+        """From each place on, forwards or backwards, the first whose value is below its limit. There must be one."""
+        found = self._in_block(places, limits, step)
+        if len(far := np.flatnonzero(found < 0)):
+            blocks = self._above.nearest_below(places[far] // _BLOCK + step, limits[far], step)
+            found[far] = self._in_block(blocks * _BLOCK + (_BLOCK - 1) * (step < 0), limits[far], step)
+        return found
+
+    def _in_block(self, places: np.ndarray, limits: np.ndarray, step: int) -> np.ndarray:
+        found, rows = np.full(len(places), -1), np.arange(len(places))
+        while len(rows):
+            below = self.values[places] < limits[rows]
+            found[rows[below]] = places[below]
+            goes_on = ~below & ((places + step) // _BLOCK == places // _BLOCK)
+            rows, places = rows[goes_on], places[goes_on] + step
+        return found
+
+
 class FmIndex:
     """An index of sequences of positive word numbers, each of which belongs to the document in ``ids``."""
 
@@ -53,39 +103,48 @@ class FmIndex:
         depth = int(np.diff(offsets).max()) + 1
         suffixes = np.argsort(arrays.window_ranks(np.pad(text, (0, depth - 1)), depth))
         self._size = len(text)
-        self._smaller = arrays.offsets_of(np.bincount(text))
-        self._transform = WaveletTree(text[suffixes - 1], len(self._smaller) - 1)
-        self._lcps = _lcp_array(text, suffixes)
-        self._enclosing = _enclosing_intervals(self._lcps)
-        self._least_ids = [np.repeat(ids, np.diff(offsets) + 1)[suffixes]]
-        while len(level := self._least_ids[-1]) > 1:
-            self._least_ids.append(np.minimum(level[:-1:2], level[1::2]))
+        self._transform = WaveletTree(text[suffixes - 1], int(text.max()) + 1)
+        self._lcps = BlockMinima(_lcp_array(text, suffixes))
+        self._ids, ranks = np.unique(ids, return_inverse=True)
+        # Ranks count from 1, so the zero at the end stops every search for an earlier document.
+        self._ranks = BlockMinima(np.r_[np.repeat(ranks + 1, np.diff(offsets) + 1)[suffixes], 0])
+
+    @property
+    def nbytes(self) -> int:
+        """All that the index keeps."""
+        return sum(part.nbytes for part in (self._transform, self._lcps, self._ids, self._ranks))
 
     def matching_statistics(self, words: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """For each position of the sequences, the most words from there that a document with a smaller id has."""
         statistics = np.zeros(len(words), np.int64)
-        at, firsts = offsets[1:] - 1, offsets[:-1]
+        at, firsts, ranks = offsets[1:] - 1, offsets[:-1], np.searchsorted(self._ids, ids) + 1
         low, high, length = np.zeros_like(at), np.full_like(at, self._size), np.zeros_like(at)
         while (unfinished := at >= firsts).any():
-            at, firsts, ids, low, high, length = (x[unfinished] for x in (at, firsts, ids, low, high, length))
+            at, firsts, ranks, low, high, length = (x[unfinished] for x in (at, firsts, ranks, low, high, length))
             word = words[at].astype(np.int64)
-            longer_low, longer_high = self._smaller[word] + self._transform.rank(word, np.stack([low, high]))
-            found = (word != NO_WORD) & (self._least_id(longer_low, longer_high) < ids)
+            longer_low, longer_high = self._transform.sorted_place(word, np.stack([low, high]))
+            found = (word != NO_WORD) & self._has_earlier(longer_low, longer_high, ranks)
             # A match that cannot be extended falls back to its enclosing interval and tries the word again.
-            edge = np.where(self._lcps[low] >= self._lcps[high], low, high) * (word != NO_WORD)
-            settled = found | (length == 0) | (word == NO_WORD)
-            low, high = np.where(found, (longer_low, longer_high), self._enclosing[:, edge])
-            statistics[at] = length = np.where(found, length + 1, self._lcps[edge])
-            at = at - settled
+            retries = ~found & (length > 0) & (word != NO_WORD)
+            shorter = self._enclosing(low[retries], high[retries])
+            low, high, length = longer_low * found, np.where(found, longer_high, self._size), (length + 1) * found
+            low[retries], high[retries], length[retries] = shorter
+            statistics[at] = length
+            at = at - ~retries
         return statistics
 
-    def _least_id(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        least, rows = np.full(len(low), np.iinfo(np.int64).max), np.arange(len(low))
-        for level in self._least_ids:
-            rows, low, high = (x[low < high] for x in (rows, low, high))
-            least[rows] = np.minimum(least[rows], np.minimum(level[low], level[high - 1]))
-            low, high = (low + 1) >> 1, high >> 1
-        return least
+    def _has_earlier(self, low: np.ndarray, high: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Whether each interval has a suffix of a document with a lower rank. Most have at most one suffix."""
+        found = (low < high) & (self._ranks.values[low] < ranks)
+        wide = np.flatnonzero(~found & (high - low > 1))
+        found[wide] = self._ranks.nearest_below(low[wide] + 1, ranks[wide], 1) < high[wide]
+        return found
+
+    def _enclosing(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The smallest LCP interval around each given one, and the number of words that its suffixes share."""
+        length = np.maximum(self._lcps.values[low], self._lcps.values[high])
+        low, high, limits = low * (length > 0), np.where(length > 0, high, self._size), np.maximum(length, 1)
+        return self._lcps.nearest_below(low, limits, -1), self._lcps.nearest_below(high, limits, 1), length
 
 
 def _lcp_array(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -96,17 +155,4 @@ def _lcp_array(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         same = np.flatnonzero((text[above] == text[below]) & (text[above] != NO_WORD))
         rows, above, below = rows[same], above[same] + 1, below[same] + 1
         lcps[rows] += 1
-    return lcps.astype(np.min_scalar_type(lcps.max()))
-
-
-def _enclosing_intervals(lcps: np.ndarray) -> np.ndarray:
-    """For each entry of the LCP array, the nearest smaller entries before and after it, or the array's ends."""
-    intervals = np.empty((2, len(lcps)), np.int32)
-    smaller = np.zeros(len(lcps), bool)
-    intervals[0], intervals[1] = 0, len(lcps) - 1
-    for depth in range(1, int(lcps.max()) + 1):
-        smaller |= lcps == depth - 1
-        fences, rows = np.flatnonzero(smaller), np.flatnonzero(lcps == depth)
-        after = np.searchsorted(fences, rows)
-        intervals[:, rows] = fences[after - 1], fences[after]
-    return intervals
+    return lcps

@@ -11,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plyhouse.llm import arrays, loser_trees, passages, plans
-from plyhouse.llm.fm_index import FmIndex, WaveletTree
+from plyhouse.llm.fm_index import BlockMinima, FmIndex, WaveletTree
 from plyhouse.llm.passages import Sharding
 from plyhouse.llm.substring_dedup import IndexSearch, remove_repeated_words
 from plyhouse.llm.suffix_dedup import SuffixSearch, remove_repeated_bytes
+from plyhouse.llm.words import Words
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 from tests.support import assert_same_rows
@@ -147,3 +148,21 @@ def test_matching_statistics_are_the_longest_matches_in_earlier_documents(indexe
     known = {word for _, words in indexed for word in words}
     expected = [longest(doc_id, words[start:]) for doc_id, words in streamed for start in range(len(words))]
     assert FmIndex(*columns(indexed)).matching_statistics(*columns(streamed)).tolist() == expected
+
+
+def test_the_index_of_a_shard_is_smaller_than_its_text(medium):
+    texts = [(doc_id, brute_force.words(text)) for doc_id, text in stored_rows(medium)]
+    passages = {" ".join(words[at : at + 19]): doc_id for doc_id, words in texts for at in range(0, len(words), 19)}
+    words, ids = Words.of(pa.array(list(passages))), np.array(list(passages.values()))
+    index = FmIndex(numbers := arrays.value_numbers(words.array()) + 1, words.offsets, ids)
+    assert index.nbytes < 0.85 * len(words.data)
+    remaining = np.repeat(words.offsets[1:], np.diff(words.offsets)) - np.arange(len(numbers))
+    assert np.array_equal(index.matching_statistics(numbers, words.offsets, ids + 1), remaining)
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_block_minima_find_the_nearest_smaller_value_over_several_levels(step):
+    values = np.r_[0, np.random.default_rng(0).integers(1, 100_000, 5000), 0]
+    places = np.arange(1, 5001)
+    expected = [place + step * np.argmax(values[place::step] < values[place]) for place in places]
+    assert BlockMinima(values).nearest_below(places, values[places], step).tolist() == expected
