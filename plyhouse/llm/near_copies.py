@@ -2,11 +2,12 @@
 
 Texts are alike if they share a band of MinHash values (Broder, 1997). Two texts with 80% of their shingles in common
 do so 19 times in 20, although their SimHash fingerprints are many bits apart. No pairs are formed: a band only
-keeps its first text, which is an aggregation however large the group.
+keeps its first text, which is an aggregation however large the group. Most bands occur once and are only counted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyhouse.llm import arrays
-from plyhouse.llm.bloom import split_by_bloom_filter
-from plyhouse.llm.corpus import KEY, KEY_COLUMNS, document_id, map_texts, per_worker, row_key, text_bytes
+from plyhouse.llm.bloom import bloom_filter, split_by_bloom_filter
+from plyhouse.llm.corpus import KEY, KEY_COLUMNS, document_id, map_batches, map_texts, per_worker, row_key, text_bytes
 from plyhouse.llm.words import TermReader
 from plyhouse.runtime import materialize, materialize_measured
 
@@ -39,20 +40,16 @@ def representatives(documents: DataFrame, ranks: DataFrame) -> Representatives:
 
     A document has the lowest of its ranks, or else ``UNRANKED``. Texts without terms are alike.
     """
-    reader = per_worker(documents.sparkSession, TermReader)
     texts = documents.select(*row_key(), text_bytes())
     ranks = ranks.groupBy(document_id().alias("id")).agg(F.min("rank").alias("rank"))
-    banded = map_texts(
-        texts, lambda batch: (*batch.columns[:-1], _bands(reader(), batch["text"])), f"{KEY_COLUMNS}, bands array<long>"
-    )
     # Every key also gets a band of its own, so that it is listed even if it is the first in no other.
-    members = banded.join(ranks, "id", "left").selectExpr(
-        f"struct(nvl(rank, {UNRANKED}) AS rank, id, variant) AS member",
+    members = _shared_bands(texts).join(ranks, "id", "left").selectExpr(
+        f"struct(nvl(rank, {UNRANKED}) AS rank, id, variant, size(bands) AS bands) AS member",
         "explode(array_append(bands, xxhash64(id, variant))) AS band",
     )
     firsts = members.groupBy("band").agg(F.min("member").alias("first"), F.count("*").alias("size"))
     verdicts = firsts.groupBy("first.rank", "first.id", "first.variant").agg(
-        (F.count("*") > _BANDS).alias("chosen"), (F.min("size") > 1).alias("repeated")
+        (F.count("*") > F.max("first.bands")).alias("chosen"), (F.min("size") > 1).alias("repeated")
     )
     is_copy = ~F.col("chosen") | F.col("repeated")
     verdicts, copy_count = materialize_measured(verdicts, F.count_if(is_copy))
@@ -64,6 +61,24 @@ def representatives(documents: DataFrame, ranks: DataFrame) -> Representatives:
     return Representatives(others.unionByName(materialize(cleared.distinct())), chosen.select("id", "rank"))
 
 
+def _shared_bands(texts: DataFrame) -> DataFrame:
+    """Each row's key with those of its ``bands`` that another row may have too."""
+    reader, schema = per_worker(texts.sparkSession, TermReader), f"{KEY_COLUMNS}, bands array<long>"
+    banded = materialize(map_texts(texts, lambda batch: (*batch.columns[:-1], _bands(reader(), batch["text"])), schema))
+    repeated = banded.select(F.explode("bands").alias("band")).groupBy("band").count().where("count > 1")
+    repeated, repeated_count = materialize_measured(repeated, F.count("*"))
+    may_repeat = bloom_filter(repeated, "band", repeated_count)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            bands = batch["bands"].flatten().to_numpy()
+            kept = np.flatnonzero(may_repeat(bands.view(np.uint64)))
+            offsets = np.searchsorted(kept, _BANDS * np.arange(len(batch) + 1))
+            yield *batch.columns[:-1], pa.ListArray.from_arrays(offsets, bands[kept])
+
+    return map_batches(banded, thin_out, schema)
+
+
 def _bands(reader: TermReader, texts: pa.Array) -> pa.Array:
     """The hashes of each text's bands. A text that is shorter than a shingle is padded to one."""
     terms = reader.read(texts.to_pylist())

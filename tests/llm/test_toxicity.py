@@ -14,6 +14,7 @@ import pytest
 
 from plyhouse.llm import plans, toxicity
 from plyhouse.llm.bloom import BloomFilter
+from plyhouse.llm.near_copies import representatives
 from plyhouse.llm.pu_learning import Examples, fit_non_negative_pu, risk_gradient, sigmoid
 from plyhouse.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.corpora import documents, odd_rows, prose
@@ -149,3 +150,11 @@ def test_the_examples_of_the_fit_are_bounded_in_cells(spark, monkeypatch):
     model = fit_toxicity(table, table.where("doc_id % 5 = 0"), prior=0.2, max_cells=60)
     assert 60 <= min(cells) <= max(cells) < 70
     assert table.where(model.score(spark) >= 0.3).count() == 200
+
+
+def test_nine_in_ten_copies_with_four_fifths_of_the_shingles_in_common_are_recognised(spark):
+    texts = [prose(at, 202).split() for at in range(400)]
+    rows = [(2 * at + copy, " ".join(words[20 * copy :][:182])) for at, words in enumerate(texts) for copy in (0, 1)]
+    chosen = representatives(documents(spark, rows), spark.range(0).selectExpr("id AS doc_id", "0 AS rank")).texts
+    kept = Counter(row.id % 2 for row in chosen.select("id").collect())
+    assert kept[0] == 400 and kept[1] < 40
