@@ -90,7 +90,8 @@ def _groups(fingerprinted: DataFrame, max_distance: int) -> DataFrame:
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = HotKeys.find(linked, "component", row_count).join(linked.drop("first"), leaders, "component")
     by_fingerprint = distinct.join(led, "fingerprint", "left").selectExpr("fingerprint", "nvl(leader, first) AS leader")
-    return HotKeys.find(rows, "fingerprint", row_count).join(rows, by_fingerprint, "fingerprint")
+    # Spark splits a skewed partition of a join only if neither side keeps the partitioning of an earlier one.
+    return HotKeys.find(rows, "fingerprint", row_count).join(rows, materialize(by_fingerprint), "fingerprint")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
