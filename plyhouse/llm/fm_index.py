@@ -46,9 +46,10 @@ class WaveletTree:
     def sorted_place(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The ``rank`` plus the number of smaller symbols. The levels are a radix sort, so that needs no table."""
         for bit, (bits, coarse, fine, zeros) in enumerate(self._levels):
-            word, mask = positions >> 6, ~(-1 << (positions & 63))
-            ones = coarse[word >> 10] + fine[word] + np.bitwise_count(bits[word] & mask.view(np.uint64))
-            positions = np.where((symbols >> bit) & 1, zeros + ones, positions - ones)
+            word, mask = positions >> 6, ~(-1 << (positions & 63)).view(np.uint64)
+            ones = coarse.take(word >> 10) + (fine.take(word) + np.bitwise_count(bits.take(word) & mask))
+            left = positions - ones
+            positions = left + ((symbols >> bit) & 1) * (zeros + ones - left)
         return positions
 
 
@@ -85,13 +86,9 @@ class BlockMinima:
         return found
 
     def _in_block(self, places: np.ndarray, limits: np.ndarray, step: int) -> np.ndarray:
-        found, rows = np.full(len(places), -1), np.arange(len(places))
-        while len(rows):
-            below = self.values[places] < limits[rows]
-            found[rows[below]] = places[below]
-            goes_on = ~below & ((places + step) // _BLOCK == places // _BLOCK)
-            rows, places = rows[goes_on], places[goes_on] + step
-        return found
+        first = places // _BLOCK * _BLOCK
+        below = self.values[np.clip(places + step * np.arange(_BLOCK)[:, None], first, first + _BLOCK - 1)] < limits
+        return np.where(below.any(axis=0), places + step * below.argmax(axis=0), -1)
 
 
 class FmIndex:
@@ -123,7 +120,7 @@ class FmIndex:
             at, firsts, ranks, low, high, length = (x[unfinished] for x in (at, firsts, ranks, low, high, length))
             word = words[at].astype(np.int64)
             longer_low, longer_high = self._transform.sorted_place(word, np.stack([low, high]))
-            found = (word != NO_WORD) & self._has_earlier(longer_low, longer_high, ranks)
+            found = self._has_earlier(longer_low, longer_high * (word != NO_WORD), ranks)
             # A match that cannot be extended falls back to its enclosing interval and tries the word again.
             retries = ~found & (length > 0) & (word != NO_WORD)
             shorter = self._enclosing(low[retries], high[retries])
@@ -143,8 +140,10 @@ class FmIndex:
     def _enclosing(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The smallest LCP interval around each given one, and the number of words that its suffixes share."""
         length = np.maximum(self._lcps.values[low], self._lcps.values[high])
-        low, high, limits = low * (length > 0), np.where(length > 0, high, self._size), np.maximum(length, 1)
-        return self._lcps.nearest_below(low, limits, -1), self._lcps.nearest_below(high, limits, 1), length
+        starts, ends, deep = np.zeros_like(low), np.full_like(high, self._size), np.flatnonzero(length)
+        starts[deep] = self._lcps.nearest_below(low[deep], length[deep], -1)
+        ends[deep] = self._lcps.nearest_below(high[deep], length[deep], 1)
+        return starts, ends, length
 
 
 def _lcp_array(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:

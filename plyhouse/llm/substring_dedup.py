@@ -29,7 +29,7 @@ from plyhouse.llm.passages import (
 from plyhouse.llm.words import Words
 
 _FIELDS = [*PLACE, "tag", "shard"]
-_STREAMED_PASSAGES = 1 << 13
+_STREAMED_PASSAGES = 1 << 15
 
 
 def remove_repeated_words(
