@@ -14,6 +14,7 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plyhouse.features import STANDARD_FEATURES, Features
 from plyhouse.runtime import literal_table
@@ -58,7 +59,7 @@ class GameStore:
             raise ValueError(f"{self.database!r} is not a plain name for a database.")
         self._games = PartitionedTable(spark, self.database, "games", root, games_schema(features), "dataset_id")
         self._datasets = PartitionedTable(spark, self.database, "datasets", root, SCHEMAS["datasets"], "id")
-        self._is_open = False
+        self._is_open, self._names = False, {}
 
     @property
     def table_names(self) -> dict[str, str]:
@@ -76,7 +77,7 @@ class GameStore:
         self._datasets.create()
         self._games.create()
         self._repair()
-        self._is_open = True
+        self._is_open, self._names = True, {}
 
     def restore(self, datasets: DataFrame, games: DataFrame) -> None:
         """Fill an empty store with a copy of exported tables. Games without a dataset row are kept too."""
@@ -110,11 +111,12 @@ class GameStore:
 
     def names(self) -> set[str]:
         """The names of the registered datasets."""
-        return {dataset.name for dataset in self.catalog()}
+        return set(self._names_by_id().values())
 
     def find(self, name: str) -> Dataset | None:
         """The dataset of exactly this name, if it is registered."""
-        return next((dataset for dataset in self.catalog() if dataset.name == name), None)
+        ids = [number for number, own in self._names_by_id().items() if own == name]
+        return self._rows_of(ids)[0] if ids else None
 
     def new_datasets(self, names: Iterable[str]) -> list[Dataset]:
         """Rows with ids that have never been used, a start time and no count. Nothing is written."""
@@ -158,10 +160,10 @@ class GameStore:
 
     def delete(self, names: Collection[str]) -> list[str]:
         """Drop the datasets' games and then their rows, reading no game, and return the names that existed."""
-        doomed = [dataset for dataset in self.catalog() if dataset.name in names] if names else []
+        doomed = {number: name for number, name in self._names_by_id().items() if name in names}
         for table in (self._games, self._datasets):
-            table.drop(dataset.id for dataset in doomed)
-        return sorted(dataset.name for dataset in doomed)
+            table.drop(doomed)
+        return sorted(doomed.values())
 
     def delete_all(self) -> None:
         """Drop all games and then all datasets. Both tables keep their columns."""
@@ -177,6 +179,17 @@ class GameStore:
         if not self._is_open:
             self.create()
 
+    def _rows_of(self, ids: list[int]) -> list[Dataset]:
+        return dataset_rows(self.datasets().where(F.col("id").isin(ids)))
+
+    def _names_by_id(self) -> dict[int, str]:
+        """An id never changes its name, so only the rows that this object has not met yet are read."""
+        self._open()
+        ids = self._datasets.keys()
+        if unknown := [number for number in ids if number not in self._names]:
+            self._names |= {row.id: row.name for row in self._rows_of(unknown)}
+        return {number: self._names[number] for number in ids}
+
     def _write_datasets(self, rows: Collection[Dataset]) -> None:
         if not rows:
             return
@@ -185,6 +198,7 @@ class GameStore:
         except BaseException:
             self._is_open = False
             raise
+        self._names |= {row.id: row.name for row in rows}
 
     def _repair(self) -> None:
         """Games outlast their dataset row only if replacing the row was interrupted, so the old row comes back."""

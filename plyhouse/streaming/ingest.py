@@ -59,9 +59,8 @@ class DumpWatcher(StreamingJob):
         if not names:
             return
         with self._writing:
-            counts = {dataset.name: dataset.game_count for dataset in self.store.catalog()}
             claimed = self._claims.file_sizes().keys() & set(names)
-            self.store.delete([name for name in claimed & counts.keys() if counts[name] is None])
-            for name in set(names) - counts.keys() - claimed:
+            self.store.delete([row.name for row in map(self.store.find, claimed) if row and row.game_count is None])
+            for name in set(names) - self.store.names() - claimed:
                 self._claims.write(name, b"")
             ingest_datasets(self.store, self.landing, names)
