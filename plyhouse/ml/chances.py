@@ -40,8 +40,12 @@ def evaluated_plies(texts: DataFrame) -> DataFrame:
     return evaluations(texts, features, keep=["dataset"]).dropna(subset=[feature.column for feature in features])
 
 
-def fit_chances(plies: DataFrame, penalty: float = 0.002) -> PipelineModel:
-    """Learn from one or more ``evaluated_plies``. A result that none of them has still gets a probability."""
+def fit_chances(plies: DataFrame, penalty: float = 2.0) -> PipelineModel:
+    """Learn from one or more ``evaluated_plies``. A result that none of them has still gets a probability.
+
+    ``penalty`` is a ridge penalty in units of one game, however many plies that has, so it fades with more games.
+    """
+    penalty /= plies.select(F.count_distinct("record_id")).first()[0]
     columns = ", ".join(f"{sql} AS {name}" for name, sql in TERMS.items())
     terms = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
     regression = LogisticRegression(family="multinomial", labelCol="result", regParam=penalty, tol=1e-5)
