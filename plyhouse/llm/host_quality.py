@@ -1,13 +1,14 @@
 """Quality rules for documents, and verdicts on the hosts that publish mostly failing ones.
 
 A raw failure rate says little about a host with few documents. Each rule therefore gets a beta prior, fitted
-to all hosts by the method of moments (Kleinman, JASA 1973), and a host is judged by its posterior mean: a
-small host stays near the corpus's rate, and a large one speaks for itself.
+to all domains by the method of moments (Kleinman, JASA 1973), and a host is judged by its posterior mean. The
+prior is first moved to what the other hosts of its domain show. So a large host speaks for itself, a small one
+stays near its domain or else the corpus, and spreading bad pages over many subdomains does not hide them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,20 +34,27 @@ HOST_RULES = {
     "odd_word_length": "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
 }
 
+# Labels under which a country's registry hands out domains, as in ``example.co.uk``.
+_REGISTRY_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "mil", "ne", "net", "or", "org")
+
 # The least and the most documents that a prior may be worth.
 _PRIOR_WEIGHTS = (2.0, 1000.0)
 
 
 @dataclass(frozen=True)
 class QualityVerdicts:
-    """``documents`` has a row per input row, and ``hosts`` a row per host with its shrunk rate for each rule."""
+    """``documents`` has a row per input row, and ``hosts`` one per host with its domain and shrunk rates."""
 
     documents: DataFrame
     hosts: DataFrame
 
 
 def judge_quality(
-    documents: DataFrame, origin: str = "source", rules: Mapping[str, str] = HOST_RULES, max_rate: float = 0.5
+    documents: DataFrame,
+    origin: str = "source",
+    rules: Mapping[str, str] = HOST_RULES,
+    max_rate: float = 0.5,
+    public_suffixes: Collection[str] = (),
 ) -> QualityVerdicts:
     """Measure every text, and keep those that pass the base rules and come from a host that is not blocked.
 
@@ -54,12 +62,13 @@ def judge_quality(
     for any of ``rules`` exceeds ``max_rate``. A document's row has ``doc_id``, the measures, ``base_failed``,
     ``kept``, ``host``, ``host_rate`` (the worst of its host's rates) and ``host_blocked``. The measures are:
     words (between ASCII white space), their code points, characters of ``SYMBOLS``, lines with a word that
-    equal an earlier line, and words under a window of three that the text has more than once.
+    equal an earlier line, and words under a window of three that the text has more than once. Hosts are pooled
+    by ``domain_of``, which takes the ``public_suffixes``.
 
     A null or empty text measures zero and fails. Without a host, only the base rules count. Every row is
     counted and returned, whatever its id. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = documents.select(document_id(), domain_of(F.col(origin)).alias("host"), text_bytes())
+    texts = documents.select(document_id(), host_of(F.col(origin)).alias("host"), text_bytes())
     measures = ", ".join(f"{name} bigint" for name in MEASURES)
     measured, row_count = materialize_measured(
         map_texts(texts, _measure, f"doc_id bigint, host string, {measures}"), F.count("*")
@@ -67,11 +76,8 @@ def judge_quality(
     failures = [F.count_if(F.expr(condition)).alias(name) for name, condition in rules.items()]
     by_host = measured.where("host <> ''").groupBy("host")
     tallies = materialize(by_host.agg(F.count("*").alias("n_documents"), *failures))
-    shrunk = {
-        name: (F.col(name) + alpha) / (F.col("n_documents") + alpha + beta)
-        for name, (alpha, beta) in fit_priors(tallies, list(rules)).items()
-    }
-    hosts = tallies.withColumns(shrunk).withColumn("host_rate", F.array_max(F.array(*rules)))
+    hosts = shrunk_rates(tallies.withColumn("domain", domain_of(F.col("host"), public_suffixes)), list(rules))
+    hosts = hosts.withColumn("host_rate", F.array_max(F.array(*rules)))
     hosts = hosts.withColumn("host_blocked", F.col("host_rate") > max_rate)
 
     judged = HotKeys.find(measured, "host", row_count).join(measured, hosts.drop(*rules), "host", "left")
@@ -81,25 +87,64 @@ def judge_quality(
     return QualityVerdicts(judged.select("doc_id", *MEASURES, *verdicts, *host), hosts)
 
 
-def domain_of(origin: Column) -> Column:
-    """The lower-case host of a URL or bare name, without user, port or ``www.``; empty if there is none."""
-    pattern = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
-    return F.coalesce(F.regexp_extract(F.lower(origin.cast("string")), pattern, 1), F.lit(""))
+def host_of(origin: Column) -> Column:
+    """The lower-case host of a URL or bare name, without user, port, ``www.`` or final dot; empty if there is none."""
+    pattern = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?(\[[0-9a-f:.]*\]|[^/?#:]*)"
+    host = F.regexp_extract(F.lower(origin.cast("string")), pattern, 1)
+    return F.coalesce(F.rtrim(host, F.lit(".")), F.lit(""))
+
+
+def domain_of(host: Column, public_suffixes: Collection[str] = ()) -> Column:
+    """The domain that a host's owner has registered: its longest public suffix and one more label.
+
+    Top-level domains and the usual registries of countries are public, as are the given suffixes, such as that of
+    a blog service. An IP address or a name without dots is its own domain.
+    """
+
+    def last_labels(count: int) -> Column:
+        return F.substring_index(host, ".", -count)
+
+    domain = F.when(host.rlike(r"^(\[|[0-9.]*$)"), host)
+    for depth in sorted({suffix.count(".") + 1 for suffix in public_suffixes} - {1}, reverse=True):
+        suffixes = [suffix.lower() for suffix in public_suffixes if suffix.count(".") + 1 == depth]
+        domain = domain.when(last_labels(depth).isin(suffixes), last_labels(depth + 1))
+    under_registry = last_labels(2).rlike(rf"^({'|'.join(_REGISTRY_LABELS)})\.[a-z]{{2}}$")
+    return domain.when(under_registry, last_labels(3)).otherwise(last_labels(2))
+
+
+def shrunk_rates(tallies: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """Rows of ``host, domain, n_documents`` with each rule's number of failures turned into its shrunk rate."""
+    totals = [F.sum(name).alias(name) for name in ("n_documents", *rules)]
+    domains, most_hosts = materialize_measured(
+        tallies.groupBy("domain").agg(F.count("*").alias("n_hosts"), *totals), F.expr("nvl(max(n_hosts), 0)")
+    )
+    pooled = domains.select("domain", F.struct("n_documents", *rules).alias("pool"))
+    hosts = HotKeys.find(tallies, "domain", most_hosts).join(tallies, pooled, "domain")
+
+    def of_other_hosts(name: str) -> Column:
+        return F.col("pool")[name] - F.col(name)
+
+    rates = {}
+    for name, (alpha, beta) in fit_priors(domains, rules).items():
+        weight = alpha + beta
+        expected = (of_other_hosts(name) + alpha) / (of_other_hosts("n_documents") + weight)
+        rates[name] = (F.col(name) + weight * expected) / (F.col("n_documents") + weight)
+    return hosts.withColumns(rates).select("host", "domain", "n_documents", *rules)
 
 
 def fit_priors(tallies: DataFrame, rules: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Alpha and beta for each rule, from each host's ``n_documents`` and its number of failures of the rule."""
+    """Alpha and beta for each rule, from each domain's ``n_documents`` and its number of failures of the rule."""
     moments = [f"array(sum({name}), sum(pow({name}, 2) / n_documents))" for name in rules]
-    hosts, total, squares, *by_rule = tallies.selectExpr(
+    domains, total, squares, *by_rule = tallies.selectExpr(
         "count(*)", "sum(n_documents)", "sum(pow(n_documents, 2))", *moments
     ).first()
     priors = {}
     for name, (failures, weighted_squares) in zip(rules, by_rule):
-        mean, weight = failures / total if hosts else 0.0, _PRIOR_WEIGHTS[1]
-        if 0 < mean < 1 and 1 < hosts < total:
-            # The spread of the hosts' rates beyond chance gives the correlation of two documents of one host.
-            excess = (weighted_squares - failures * mean) / (mean * (1 - mean)) - (hosts - 1)
-            correlation = excess / (total - squares / total - (hosts - 1))
+        mean, weight = failures / total if domains else 0.0, _PRIOR_WEIGHTS[1]
+        if 0 < mean < 1 and 1 < domains < total:
+            # The spread of the domains' rates beyond chance gives the correlation of two documents of one domain.
+            excess = (weighted_squares - failures * mean) / (mean * (1 - mean)) - (domains - 1)
+            correlation = excess / (total - squares / total - (domains - 1))
             weight = float(np.clip(1 / correlation - 1, *_PRIOR_WEIGHTS)) if correlation > 0 else weight
         priors[name] = mean * weight, (1 - mean) * weight
     return priors

@@ -1,11 +1,14 @@
 """Quality measures and host verdicts. All hosts here are made up for the tests."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from plyhouse.llm import plans
-from plyhouse.llm.host_quality import MEASURES, fit_priors, judge_quality
+from plyhouse.llm.host_quality import MEASURES, domain_of, fit_priors, host_of, judge_quality
 from plyhouse.operators import skew
 from plyhouse.runtime import literal_table
 from tests.llm import brute_force
@@ -22,6 +25,12 @@ def judged_by_base_rules(rows):
         yield doc_id, *measures, failed, not failed
 
 
+def pages_of(spark, tallies):
+    """So many failing and passing pages for each host."""
+    pages = [(host, text) for host, (bad, good) in tallies.items() for text in ["short"] * bad + [prose(0, 60)] * good]
+    return literal_table(spark, ((at, *page) for at, page in enumerate(pages)), "doc_id int, url string, text string")
+
+
 def test_odd_rows_without_a_host(spark):
     verdicts = judge_quality(documents(spark, odd_rows()).withColumn("source", F.lit(None)))
     assert_same_rows(verdicts.documents.select(COLUMNS), judged_by_base_rules(odd_rows()))
@@ -40,16 +49,73 @@ def test_a_large_bad_host_is_blocked_but_a_small_unlucky_one_is_not(spark, monke
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
     tallies = {f"site{number}.test": (number % 5, 20) for number in range(40)}
     tallies |= {"https://user@WWW.Spam.test:8080/a?b": (100, 50), "unlucky.test": (2, 1)}
-    pages = [(host, text) for host, (bad, good) in tallies.items() for text in ["short"] * bad + [prose(0, 60)] * good]
-    table = literal_table(spark, ((at, *page) for at, page in enumerate(pages)), "doc_id int, url string, text string")
+    table = pages_of(spark, tallies)
     judged = judge_quality(table, origin="url").documents.where("NOT base_failed AND host NOT LIKE 'site%'")
     assert_same_rows(judged.groupBy("host", "kept").count(), [("spam.test", False, 50), ("unlucky.test", True, 1)])
 
 
+def test_a_bad_domain_cannot_hide_behind_subdomains_but_a_large_good_one_of_them_stays(spark):
+    tallies = {f"site{number}.test": (number % 5, 20) for number in range(40)}
+    tallies |= {f"page{number}.farm.test": (1, 0) if number % 10 else (0, 1) for number in range(1000)}
+    table = pages_of(spark, tallies | {"honest.farm.test": (2, 40)})
+
+    def kept(**settings):
+        judged = judge_quality(table, origin="url", **settings).documents
+        return Counter(row.host.split(".")[0].rstrip("0123456789") for row in judged.where("kept").collect())
+
+    assert kept() == {"site": 800, "honest": 40}
+    assert kept(public_suffixes=["farm.test"], max_rate=0.55) == {"site": 800, "honest": 40, "page": 100}
+
+
+def test_rates_and_verdicts_equal_those_of_plain_python(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    pick = random.Random(0).randint
+    domains = {f"h{host}.d{domain}.test": domain for domain in range(30) for host in range(1 + 40 // (domain + 1))}
+    tallies = {host: (pick(0, 1 + domain % 4 * 5), pick(1, 9)) for host, domain in domains.items()}
+    bad, total = Counter(), Counter()
+    for host, counts in tallies.items():
+        bad[domains[host]] += counts[0]
+        total[domains[host]] += sum(counts)
+
+    mean, spare = bad.total() / total.total(), len(total) - 1
+    spread = sum(size * (bad[domain] / size - mean) ** 2 for domain, size in total.items()) / (mean * (1 - mean))
+    weight = (sum(size * (1 - size / total.total()) for size in total.values()) - spare) / (spread - spare) - 1
+    expected = []
+    for host, (failing, passing) in tallies.items():
+        domain, size = domains[host], failing + passing
+        centre = (bad[domain] - failing + weight * mean) / (total[domain] - size + weight)
+        rate = (failing + weight * centre) / (size + weight)
+        expected += [(host, rate, rate > 0.5, False)] * failing + [(host, rate, rate > 0.5, rate <= 0.5)] * passing
+
+    judged = judge_quality(pages_of(spark, tallies), origin="url").documents.orderBy("doc_id")
+    found = judged.select("host", "host_rate", "host_blocked", "kept").collect()
+    assert [tuple(row) for row in found] == [pytest.approx(row) for row in expected]
+    assert {row.host_blocked for row in found} == {True, False}
+
+
+def test_hosts_and_their_domains(spark):
+    cases = [
+        ("https://a:b@WWW.News.Example.test.:80/x.y", "news.example.test", "example.test"),
+        ("a.b.example.co.uk", "a.b.example.co.uk", "example.co.uk"),
+        ("co.uk", "co.uk", "co.uk"),
+        ("a.com.test", "a.com.test", "com.test"),
+        ("a.mine.blogs.test", "a.mine.blogs.test", "mine.blogs.test"),
+        ("a.mine.eu.blogs.test", "a.mine.eu.blogs.test", "mine.eu.blogs.test"),
+        ("http://192.0.2.7:8080/", "192.0.2.7", "192.0.2.7"),
+        ("http://[2001:DB8::1]:80/", "[2001:db8::1]", "[2001:db8::1]"),
+        ("crawl7", "crawl7", "crawl7"),
+        ("a." * 100_000 + "test", "a." * 100_000 + "test", "a.test"),
+        ("...", "", ""),
+        (None, "", ""),
+    ]
+    table, host = literal_table(spark, (case[:1] for case in cases), "url string"), host_of(F.col("url"))
+    assert_same_rows(table.select("url", host, domain_of(host, ["uk", "Blogs.test", "eu.blogs.test"])), cases)
+
+
 def test_the_prior_recovers_the_distribution_that_the_rates_came_from(spark):
-    random = np.random.default_rng(0)
-    sizes = random.integers(1, 200, 4000)
-    failures = random.binomial(sizes, random.beta(2, 8, len(sizes)))
+    generator = np.random.default_rng(0)
+    sizes = generator.integers(1, 200, 4000)
+    failures = generator.binomial(sizes, generator.beta(2, 8, len(sizes)))
     tallies = literal_table(spark, zip(sizes, failures, 0 * sizes), "n_documents bigint, common bigint, unseen bigint")
     priors = fit_priors(tallies, ["common", "unseen"])
     assert priors["common"] == pytest.approx((2, 8), rel=0.1)
