@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyhouse.llm import arrays
+from plyhouse.llm.bloom import bloom_filter
 from plyhouse.llm.corpus import (
     KEY,
     KEY_COLUMNS,
@@ -33,7 +34,6 @@ from plyhouse.llm.corpus import (
     document_id,
     map_batches,
     map_texts,
-    per_worker,
     row_key,
     text_bytes,
     text_portions,
@@ -50,9 +50,11 @@ _PARCELS = "shard bigint, holds_marks boolean, payload binary"
 
 _BLOCK_BITS = 17
 _BLOCK_WINDOWS = 1 << (_BLOCK_BITS - 1)
-_MOST_CROWDED_ANCHORS = 1 << 20
 _SHARDS_PER_TASK = 4
 
+# Texts are sampled in stretches of so many bytes, and of at least so many for each symbol of a window.
+_STRETCH_BYTES, _STRETCH_BYTES_PER_SYMBOL = 4096, 64
+
 # Assumed where the sample has too little text to show more.
 _FEWEST_PASSAGES_PER_BYTE = 1 / 40
 
@@ -63,7 +65,8 @@ class Sharding:
 
     ``passages`` is what a task holds at once. A task writes to at most ``fan_out`` destinations; with more
     shards than that, passages reach theirs through several exchanges. ``copies`` equal passages are reduced
-    to one. An anchor is crowded from about ``crowd`` different passages, as one row in ``sample_one_in`` shows.
+    to one. An anchor is crowded from about ``crowd`` different passages, as one stretch of text in
+    ``sample_one_in`` shows.
     """
 
     passages: int = 300_000
@@ -150,8 +153,7 @@ def remove_repeats(documents: DataFrame, search: WindowSearch, sharding: Shardin
 
 
 def _marks(texts: DataFrame, search: WindowSearch, sharding: Sharding) -> DataFrame:
-    shards, crowded_anchors = _estimate_load(texts, search, sharding)
-    crowded = per_worker(texts.sparkSession, lambda: crowded_anchors)
+    shards, is_crowded = _estimate_load(texts, search, sharding)
     # How many shards share a destination in each exchange.
     levels = max(1, math.ceil(math.log(shards, sharding.fan_out)))
     strides = [math.ceil(shards ** (1 / levels)) ** level for level in reversed(range(levels))]
@@ -161,8 +163,8 @@ def _marks(texts: DataFrame, search: WindowSearch, sharding: Sharding) -> DataFr
         while passages := _gathered(tables, sharding.passages):
             passages, marks = _reduce_copies(passages, sharding.copies)
             yield _mark_parcel(marks, shards)
-            in_crowd = pc.is_in(passages["route"], crowded())
-            outgoing, passages = passages.filter(pc.invert(in_crowd)), passages.filter(in_crowd)
+            in_crowd = is_crowded(passages["route"].to_numpy().view(np.uint64))
+            outgoing, passages = passages.filter(~in_crowd), passages.filter(in_crowd)
             for portion in arrays.portions(passages["windows"].to_numpy(), sharding.passages // 4):
                 if len(outgoing) > 1.25 * sharding.passages:
                     yield _run_parcels(search.arrange(outgoing), search, strides[0])
@@ -195,29 +197,39 @@ def _marks(texts: DataFrame, search: WindowSearch, sharding: Sharding) -> DataFr
     return _exchange(parcels, shards, 1, finish, _MARKS)
 
 
-def _estimate_load(texts: DataFrame, search: WindowSearch, sharding: Sharding) -> tuple[int, pa.Array]:
-    """The number of shards and the routes of the crowded anchors, estimated from a sample of the rows.
+def _estimate_load(
+    texts: DataFrame, search: WindowSearch, sharding: Sharding
+) -> tuple[int, Callable[[np.ndarray], np.ndarray]]:
+    """The number of shards and a test for the routes of crowded anchors, estimated from a sample of the text.
 
-    Copies of a passage are reduced anyway, so only different ones make a crowd.
+    Copies of a passage are reduced anyway, so only different ones make a crowd. The test is a Bloom filter, which
+    takes any number of anchors. One that passes by chance has its windows sent singly too, with the same result.
     """
-    is_sampled = F.pmod(F.xxhash64(*KEY), F.lit(sharding.sample_one_in)) == 0
-    size, sampled_size = texts.agg(F.sum(F.length("text")), F.sum(F.when(is_sampled, F.length("text")))).first()
     sampled = map_batches(
-        texts.where(is_sampled),
+        _stretches(texts, max(_STRETCH_BYTES, _STRETCH_BYTES_PER_SYMBOL * search.width), sharding.sample_one_in),
         lambda batches: (cut.select(["route", "content", "windows"]).columns for cut in _cut(batches, search, 1)),
         "route bigint, content binary, windows bigint",
     )
     is_crowded = F.col("different") * sharding.sample_one_in >= sharding.crowd
-    anchors, load = materialize_measured(
+    anchors, load, crowds = materialize_measured(
         sampled.groupBy("route", F.xxhash64("content"), "windows")
         .count()
         .groupBy("route")
         .agg(F.count("*").alias("different"), F.sum("count").alias("passages"), F.sum("windows").alias("windows")),
         F.sum(F.when(is_crowded, F.col("windows")).otherwise(F.col("passages"))),
+        F.count_if(is_crowded),
     )
-    crowded = anchors.where(is_crowded).orderBy(F.desc("different")).limit(_MOST_CROWDED_ANCHORS).toArrow()
-    passages = (size or 0) * max((load or 0) / (sampled_size or 1), _FEWEST_PASSAGES_PER_BYTE)
-    return int(passages / sharding.passages) + 1, crowded["route"].combine_chunks()
+    (size,) = texts.agg(F.sum(F.length("text"))).first()
+    passages = max((load or 0) * sharding.sample_one_in, (size or 0) * _FEWEST_PASSAGES_PER_BYTE)
+    return int(passages / sharding.passages) + 1, bloom_filter(anchors.where(is_crowded), "route", crowds)
+
+
+def _stretches(texts: DataFrame, length: int, one_in: int) -> DataFrame:
+    """One in so many stretches of the texts. Unlike a sample of rows, this cannot miss a very long text."""
+    first, last = F.pmod(F.xxhash64(*KEY), F.lit(one_in)) * length, F.length("text").cast("bigint") - 1
+    starts = F.explode(F.sequence(first, last, F.lit(one_in * length).cast("bigint"))).alias("start")
+    stretch = F.substring("text", F.col("start").cast("int") + 1, length).alias("text")
+    return texts.where(first <= last).select("*", starts).select(*KEY, stretch)
 
 
 def _exchange(parcels: DataFrame, shards: int, stride: int, work, ddl: str) -> DataFrame:

@@ -65,19 +65,27 @@ def test_the_stored_documents(spark, small):
     assert_same_rows(plans.substring_dedup(spark, small), expected)
 
 
-def test_a_passage_in_every_document_overloads_no_shard(spark):
+@pytest.mark.parametrize("texts", [1500, 2], ids=["many short texts", "two long texts"])
+def test_a_very_frequent_passage_overloads_no_shard(spark, texts):
     class BoundedSearch(IndexSearch):
         def search(self, runs):
             if np.unique(self.merge(runs)["tag"], return_counts=True)[1].max() > 100:
                 raise MemoryError("One anchor holds too many passages.")
             return super().search(runs)
 
-    rows = [(number, f"{prose(number, 12)} {prose(-9999, 20)} {prose(5000 + number, 12)}") for number in range(1500)]
+    lines = [f"{prose(number, 12)} {prose(-9999, 20)} {prose(5000 + number, 12)}" for number in range(1500)]
+    rows = [(number, "\n".join(lines[number::texts])) for number in range(texts)]
     sharding = Sharding(passages=20_000, crowd=100, sample_one_in=5)
     found = passages.remove_repeats(documents(spark, rows), BoundedSearch(13), sharding)
     assert_same_rows(found.drop("kept"), (row[:-1] for row in brute_force.without_repeated_words(rows, 13)))
 
 
+@both_operators
+def test_anchors_that_pass_for_crowded_by_chance_change_no_result(spark, monkeypatch, operator, definition, width):
+    monkeypatch.setattr(passages, "bloom_filter", lambda *_: lambda routes: routes % 3 == 0)
+    assert_same_rows(operator(documents(spark, odd_rows()), width), definition(odd_rows(), width))
+
+
 def shared_prefixes(strings):
     return [len(os.path.commonprefix(pair)) for pair in zip([b"", *strings], strings)]
 
