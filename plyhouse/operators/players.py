@@ -14,8 +14,7 @@ from plyhouse.functions.headers import is_known
 from plyhouse.functions.measures import most_frequent
 from plyhouse.operators.deliveries import DELIVERY_ORDER, has_site, keep_latest, played_at
 from plyhouse.operators.parsing import encoded
-from plyhouse.runtime import materialize
-from plyhouse.sources.parts import ReplacedTable
+from plyhouse.sources.tables import Database, DatasetTable
 
 ANONYMOUS = "Anonymous"
 
@@ -102,8 +101,9 @@ class PlayerSketches:
     # 2^14 registers: at most 16 KB per dataset, with a standard error of 0.8%.
     _REGISTER_BITS = 14
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = ReplacedTable(spark, root, "dataset string, deliveries bigint, sketch binary")
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        schema = "dataset string, deliveries bigint, sketch binary"
+        self.table = DatasetTable(Database(spark, root, database), "player_sketches", schema)
 
     def summarise(self, tags: DataFrame) -> None:
         """Store the sketches of the datasets in ``tags``, replacing their earlier ones and keeping all others."""
@@ -112,9 +112,6 @@ class PlayerSketches:
         sketches = names.groupBy("dataset").agg(
             F.expr("count_if(is_white) AS deliveries"), F.hll_sketch_agg(player, self._REGISTER_BITS).alias("sketch")
         )
-        if self.table.edition():
-            sketches = materialize(sketches)
-            sketches = self.table.read().join(sketches, "dataset", "left_anti").unionByName(sketches)
         self.table.replace(sketches)
 
     def active_players(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from plyhouse.features import STANDARD_FEATURES, Features, stored_columns
 from plyhouse.functions.headers import is_known, tag_column
 from plyhouse.functions.measures import most_frequent
 from plyhouse.operators.parsing import encoded, extract_tags, parse_games
-from plyhouse.runtime import temporary_table
+from plyhouse.runtime import literal_table, temporary_table
 from plyhouse.sources.archive import SCHEMAS
-from plyhouse.sources.parts import ReplacedTable
+from plyhouse.sources.tables import Database, DatasetTable
 
 
 def profile_tags(tags: DataFrame, features: Features = STANDARD_FEATURES) -> DataFrame:
@@ -34,25 +36,42 @@ def profile_tags(tags: DataFrame, features: Features = STANDARD_FEATURES) -> Dat
 
 
 class ValidatedLoad:
-    """Three tables under ``root``: complete games, quarantined texts with their faults, and counts of both."""
+    """Three catalog tables under ``root``: complete games, quarantined texts with their faults, and counts of both.
+
+    A load costs only as much as its own datasets. Their counts go first and come back last, so a dataset that has
+    counts is whole in both other tables, and one that was interrupted can be loaded or deleted again.
+    """
+
+    _COUNTS = "dataset string, accepted bigint, rejected bigint"
 
-    def __init__(self, spark: SparkSession, root: str, features: Features = STANDARD_FEATURES):
+    def __init__(
+        self, spark: SparkSession, root: str, features: Features = STANDARD_FEATURES, database: str | None = None
+    ):
         self.features = tuple(features)
-        columns = stored_columns(features)
-        self.accepted = ReplacedTable(spark, f"{root}/accepted", f"record_id bigint, dataset string, {columns}")
-        self.quarantine = ReplacedTable(spark, f"{root}/quarantine", f"{SCHEMAS['pgn_games']}, faults string")
-        self.counts = ReplacedTable(spark, f"{root}/counts", "dataset string, accepted bigint, rejected bigint")
+        home, columns = Database(spark, root, database), stored_columns(features)
+        self.accepted = DatasetTable(home, "accepted", f"record_id bigint, dataset string, {columns}")
+        self.quarantine = DatasetTable(home, "quarantine", f"{SCHEMAS['pgn_games']}, faults string")
+        self.counts = DatasetTable(home, "counts", self._COUNTS)
 
     def load(self, texts: DataFrame) -> None:
-        """Parse the texts once and sort them into the tables, replacing what an earlier load left there."""
+        """Parse the texts once and sort them into the tables, in place of their datasets' earlier rows."""
         parsed = parse_games(texts, self.features, keep=["record_id", "dataset", "pgn"])
         missing = (F.when(F.col(feature.column).isNull(), feature.column) for feature in self.features)
         checked = parsed.withColumn("faults", F.concat_ws(",", *missing))
-        counts = [F.expr("count_if(faults = '') AS accepted"), F.expr("count_if(faults <> '') AS rejected")]
+        verdicts = [F.expr("count_if(faults = '')"), F.expr("count_if(faults <> '')")]
         with temporary_table(checked.withColumn("pgn", F.expr("if(faults = '', NULL, pgn)"))) as records:
-            self.accepted.replace(records.where("faults = ''"))
-            self.quarantine.replace(records.where("faults <> ''"))
-            self.counts.replace(records.groupBy("dataset").agg(*counts))
+            # There is a row per dump, however many games it has.
+            counts = records.groupBy("dataset").agg(*verdicts).collect()
+            datasets = [row.dataset for row in counts]
+            self.counts.drop(datasets)
+            self.accepted.replace(records.where("faults = ''"), datasets)
+            self.quarantine.replace(records.where("faults <> ''"), datasets)
+        self.counts.replace(literal_table(texts.sparkSession, counts, self._COUNTS))
+
+    def delete(self, datasets: Collection[str]) -> None:
+        """Drop datasets from all three tables. Unknown names change nothing."""
+        for table in (self.counts, self.accepted, self.quarantine):
+            table.drop(datasets)
 
     def verdicts(self) -> DataFrame:
         """One row per loaded record, read from the two tables: whether it was accepted, and its faults."""

@@ -7,7 +7,6 @@ gets its count after them, and games go before their row. Whatever is interrupte
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Collection, Iterable
 from contextlib import AbstractContextManager
 from datetime import UTC, datetime
@@ -19,8 +18,7 @@ from pyspark.sql import functions as F
 from plyhouse.features import STANDARD_FEATURES, Features
 from plyhouse.runtime import literal_table
 from plyhouse.sources.archive import SCHEMAS, games_schema
-from plyhouse.sources.filesystem import Folder
-from plyhouse.sources.tables import PartitionedTable, Staging
+from plyhouse.sources.tables import Database, PartitionedTable, Staging
 
 
 class Dataset(NamedTuple):
@@ -53,12 +51,10 @@ class GameStore:
         self, spark: SparkSession, root: str, features: Features = STANDARD_FEATURES, database: str | None = None
     ):
         self.spark, self.root, self.features = spark, str(root), tuple(features)
-        self._path = Folder(spark, root).path
-        self.database = database or f"store_{hashlib.sha256(self._path.encode()).hexdigest()[:12]}"
-        if not self.database.isidentifier():
-            raise ValueError(f"{self.database!r} is not a plain name for a database.")
-        self._games = PartitionedTable(spark, self.database, "games", root, games_schema(features), "dataset_id")
-        self._datasets = PartitionedTable(spark, self.database, "datasets", root, SCHEMAS["datasets"], "id")
+        self._database = Database(spark, root, database)
+        self.database = self._database.name
+        self._games = PartitionedTable(self._database, "games", games_schema(features), "dataset_id")
+        self._datasets = PartitionedTable(self._database, "datasets", SCHEMAS["datasets"], "id")
         self._is_open, self._names = False, {}
 
     @property
@@ -71,9 +67,7 @@ class GameStore:
 
         Call it again to see what another application has changed, unless both share a metastore.
         """
-        # The database has a folder of its own, so that dropping it would not take the tables' files along.
-        statement = f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :path"
-        self.spark.sql(statement, args={"path": f"{self._path}/database"})
+        self._database.create()
         self._datasets.create()
         self._games.create()
         self._repair()

@@ -8,6 +8,7 @@ application that has no lasting metastore recovers the table from its folder.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -17,17 +18,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plyhouse.errors import TableError
+from plyhouse.runtime import literal_table
 from plyhouse.sources.filesystem import Folder, without_wildcards
 
 
+class Database:
+    """The catalog's database for the tables under ``root``. By default its ``name`` follows from the root."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+        self.spark, self.root = spark, Folder(spark, root)
+        self.name = name or f"store_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
+        if not self.name.isidentifier():
+            raise ValueError(f"{self.name!r} is not a plain name for a database.")
+
+    def create(self) -> None:
+        """Create it unless it exists. It has a folder of its own, so dropping it would not take the tables' files."""
+        statement = f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :path"
+        self.spark.sql(statement, args={"path": f"{self.root.path}/database"})
+
+
 class PartitionedTable:
-    """The table ``database.table`` in ``root/table``, partitioned by the whole number ``key`` of its ``schema``."""
+    """A table in a subfolder of its database's root, partitioned by the whole number ``key`` of its ``schema``."""
 
-    def __init__(self, spark: SparkSession, database: str, table: str, root: str, schema: str, key: str):
-        self.spark, self.name, self.key = spark, f"`{database}`.`{table}`", key
+    def __init__(self, database: Database, table: str, schema: str, key: str):
+        self.spark, self.name, self.key = database.spark, f"`{database.name}`.`{table}`", key
         self._declared = StructType.fromDDL(schema)
-        self._root, self._folder = Folder(spark, root), Folder(spark, f"{root}/{table}")
-        self._retired = Folder(spark, f"{root}/retired/{table}")
+        self._root, self._folder = database.root, Folder(self.spark, f"{database.root.path}/{table}")
+        self._retired = Folder(self.spark, f"{database.root.path}/retired/{table}")
 
     def create(self) -> None:
         """Make the catalog describe the folder and have every declared column. No stored row changes."""
@@ -159,3 +176,39 @@ class Staging:
     def read(self) -> DataFrame:
         """All staged rows."""
         return self._table.spark.read.schema(self._schema).parquet(without_wildcards(self.folder.path))
+
+
+class DatasetTable:
+    """A table with a column ``dataset``, whose rows are replaced and dropped a dataset at a time.
+
+    It is created, or recovered from its folder, at once. A dataset's name can be any text, which a folder's cannot,
+    so the partitions are numbered by a 63-bit hash of it.
+    """
+
+    _KEY = "shiftrightunsigned(xxhash64(dataset), 1) AS dataset_key"
+
+    def __init__(self, database: Database, table: str, schema: str):
+        self._table = PartitionedTable(database, table, f"{schema}, dataset_key bigint", "dataset_key")
+        self.name = self._table.name
+        database.create()
+        self._table.create()
+
+    def read(self) -> DataFrame:
+        """The rows that the table holds when they are computed."""
+        return self._table.read().drop("dataset_key")
+
+    def replace(self, rows: DataFrame, datasets: Iterable[str] = ()) -> None:
+        """Make these the only rows of their own datasets and of ``datasets``. A failed write changes nothing."""
+        with self._table.staging() as staging:
+            staging.write(rows.selectExpr("*", self._KEY).hint("rebalance", "dataset_key"))
+            written = self._table.keys(staging.folder)
+            self._table.drop(self._keys(datasets) - set(written))
+            self._table.publish(staging, written)
+
+    def drop(self, datasets: Iterable[str]) -> None:
+        """Take datasets out without reading a row. Unknown names are passed over."""
+        self._table.drop(self._keys(datasets))
+
+    def _keys(self, datasets: Iterable[str]) -> set[int]:
+        names = literal_table(self._table.spark, zip(datasets), "dataset string")
+        return {key for (key,) in names.selectExpr(self._KEY).collect()}
