@@ -17,12 +17,15 @@ from plyhouse.ml.model import OutcomeModel
 from plyhouse.operators.deliveries import played_at
 from plyhouse.operators.openings import results_by_opening, with_places
 from plyhouse.operators.parsing import encoded, select_once
-from plyhouse.sources.parts import ReplacedTable
+from plyhouse.sources.parts import PartedTable
 from plyhouse.streaming.job import StreamingJob
 
 # Enough for state whose keys follow the calendar: a few rows per day or month.
 _CALENDAR_PARTITIONS = 2
 
+# A run keeps so many of its reports, so that a reader who has opened one can finish.
+KEPT_REPORTS = 10
+
 
 class SummaryJob(StreamingJob):
     """A job whose result is one table of the columns in ``schema``. Its first start fixes its state's partitions."""
@@ -32,11 +35,17 @@ class SummaryJob(StreamingJob):
     def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         super().__init__(spark, root)
         self.state_partitions = state_partitions or self.state_partitions
-        self.summary = ReplacedTable(spark, f"{self.root}/summary", self.schema)
+        self._reports = PartedTable(spark, f"{self.root}/summary", self.schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the table. A repeated batch is written too, because computing it is what saves the state."""
-        self.summary.replace(batch)
+        """Publish the report. A repeated batch is written too, because computing it is what saves the state."""
+        number = max(self._reports.parts(), default=0) + 1
+        self._reports.write(number, batch)
+        self._reports.withdraw(before=number + 1 - KEPT_REPORTS)
+
+    def summary(self) -> DataFrame:
+        """The rows that were published last; none before the first batch."""
+        return self._reports.read(self._reports.parts()[-1:])
 
 
 class OpeningResults(SummaryJob):
@@ -51,7 +60,7 @@ class OpeningResults(SummaryJob):
 
     def report(self) -> DataFrame:
         """Every opening so far, with a ``place`` for the ten that score best for White."""
-        return with_places(self.summary.read())
+        return with_places(self.summary())
 
 
 class DailyActivity(SummaryJob):
@@ -78,7 +87,7 @@ class DailyActivity(SummaryJob):
 
     def report(self) -> DataFrame:
         """Every day and speed so far."""
-        return self.summary.read()
+        return self.summary()
 
 
 class ModelMonitor(SummaryJob):
@@ -106,5 +115,5 @@ class ModelMonitor(SummaryJob):
 
     def report(self, datasets: DataFrame) -> DataFrame:
         """The figures so far, with each dataset's name where it has one."""
-        named = self.summary.read().join(datasets, F.expr("dataset_id = id"), "left")
+        named = self.summary().join(datasets, F.expr("dataset_id = id"), "left")
         return named.select("dataset_id", "name", "games", "scored", "log_loss", "accuracy")

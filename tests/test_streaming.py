@@ -11,12 +11,13 @@ from plyhouse.ml.model import OutcomeModel
 from plyhouse.ml.pipeline import input_scaler
 from plyhouse.plans import scoring, streams, streams_sql
 from plyhouse.plans.workspace import saved_model
+from plyhouse.runtime import literal_table
 from plyhouse.sources.archive import read_table
 from plyhouse.sources.parts import PartedTable
 from plyhouse.streaming.feeds import replay
 from plyhouse.streaming.learning import OnlineTraining
 from plyhouse.streaming.predictions import Predictions
-from plyhouse.streaming.summaries import DailyActivity, OpeningResults
+from plyhouse.streaming.summaries import KEPT_REPORTS, DailyActivity, OpeningResults, SummaryJob
 from plyhouse.streaming.upserts import CurrentGames, PlayerRatings
 from tests import brute_force
 from tests.support import assert_same_rows, duck, table_rows
@@ -106,6 +107,23 @@ def test_deltas_are_folded_unasked_and_a_run_ends_with_one_stored_row_per_key(sp
     assert_same_rows(stored.select(job.report().columns), expected)
 
 
+def test_a_reader_keeps_its_report_and_a_long_run_piles_none_up(spark, tmp_path):
+    class Counting(SummaryJob):
+        schema = "batch int"
+
+    def publish(job, batches):
+        for batch in batches:
+            job.write_batch(literal_table(spark, [(batch,)], job.schema), batch)
+
+    assert Counting(spark, tmp_path).summary().isEmpty()
+    publish(Counting(spark, tmp_path), [0])
+    publish(job := Counting(spark, tmp_path), [1, 2, 3])
+    opened = job.summary()
+    publish(job, range(4, 3 + KEPT_REPORTS))
+    assert (opened.collect(), Counting(spark, tmp_path).summary().collect()) == ([(3,)], [(2 + KEPT_REPORTS,)])
+    assert PartedTable(spark, tmp_path / "summary", job.schema).parts() == [1, *range(4, 4 + KEPT_REPORTS)]
+
+
 def test_closing_removes_nothing_of_an_earlier_run_and_a_replay_after_it_adds_nothing(spark, small, tmp_path):
     tags = read_table(spark, small, "game_tags")
     CurrentGames(spark, tmp_path).write_batch(tags.where("record_id % 4 > 0"), 0)
