@@ -385,12 +385,31 @@ def _marked_spans(marks: pa.Array, symbols: Symbols, width: int) -> tuple[np.nda
     origins = symbols.offsets + np.arange(len(symbols.offsets))
     firsts = [(origins[rows] + starts)[windows > 0]]
     lasts = [firsts[0] + windows[windows > 0] - 1]
-    for row in np.unique(rows[windows == 0]):
-        positions = np.arange(*symbols.offsets[row : row + 2])
-        classes = arrays.window_ranks(arrays.value_numbers(symbols.content(positions, positions + 1)), width)
-        repeated = classes[arrays.ranges(starts[rows == row], windows[rows == row])]
-        firsts.append(origins[row] + np.flatnonzero(np.isin(classes, repeated)))
+    for row in np.intersect1d(rows[windows == 0], rows[windows > 0]):
+        own = (rows == row) & (windows > 0)
+        firsts.append(origins[row] + _echoes(symbols, row, starts[own], windows[own], width))
         lasts.append(firsts[-1])
     starts, ends = arrays.merge_spans(np.concatenate(firsts), np.concatenate(lasts) + width)
     rows = np.searchsorted(origins, starts, "right") - 1
     return rows, starts - origins[rows], ends - origins[rows]
+
+
+def _echoes(symbols: Symbols, row: int, starts: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
+    """The unmarked windows of a row that equal a marked one.
+
+    Ranking windows exactly takes many times their size, so only those are ranked whose hash both kinds have.
+    """
+    values = symbols.values[symbols.offsets[row] : symbols.offsets[row + 1]]
+    blocks = (values[at : at + _BLOCK_WINDOWS + width - 1] for at in range(0, len(values) - width + 1, _BLOCK_WINDOWS))
+    hashes = np.concatenate([arrays.window_hashes(block, width).astype(np.uint32) for block in blocks])
+    marked = arrays.span_flags(len(hashes), *arrays.merge_spans(starts, starts + windows))
+    known, others = np.sort(hashes[marked]), np.sort(hashes[~marked])
+    shared = known[np.searchsorted(others, known) < np.searchsorted(others, known, "right")]
+    suspects = np.flatnonzero(pc.is_in(pa.array(hashes), pa.array(shared)).to_numpy(False))
+    if not len(suspects):
+        return suspects
+    firsts, ends = arrays.merge_spans(suspects, suspects + width)
+    covered = symbols.offsets[row] + arrays.ranges(firsts, ends - firsts)
+    ranks = arrays.window_ranks(arrays.value_numbers(symbols.content(covered, covered + 1)), width)
+    classes = ranks[np.searchsorted(covered, symbols.offsets[row] + suspects)]
+    return suspects[~marked[suspects] & np.isin(classes, classes[marked[suspects]])]

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,30 @@ def test_anchors_that_pass_for_crowded_by_chance_change_no_result(spark, monkeyp
     assert_same_rows(operator(documents(spark, odd_rows()), width), definition(odd_rows(), width))
 
 
+@pytest.mark.parametrize("colliding", [False, True])
+def test_echoes_are_exactly_the_windows_that_equal_a_marked_one(monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(arrays, "window_hashes", lambda values, width: values[: len(values) - width + 1])
+    text = bytes(random.Random(0).choices(b"ab", k=70_000))
+    marked = {*range(100, 130), 65_530, 69_988}
+    wanted = {text[at : at + 12] for at in marked}
+    symbols = SuffixSearch(12).symbols(pa.array([b"ab" * 9, text]))
+    found = passages._echoes(symbols, 1, np.array([65_530, 100, 69_988]), np.array([1, 30, 1]), 12)
+    assert found.tolist() == [at for at in range(len(text)) if at not in marked and text[at : at + 12] in wanted]
+
+
+def test_echoes_in_a_text_of_twenty_megabytes_need_little_memory():
+    text = np.random.default_rng(0).bytes(20_000_000)
+    symbols = SuffixSearch(50).symbols(pa.array([text + text[:60]]))
+    tracemalloc.start()
+    try:
+        found = passages._echoes(symbols, 0, np.array([0]), np.array([1000]), 50)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == list(range(len(text), len(text) + 11)) and peak < 16 * len(text)
+
+
 def shared_prefixes(strings):
     return [len(os.path.commonprefix(pair)) for pair in zip([b"", *strings], strings)]
 
