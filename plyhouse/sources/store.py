@@ -7,8 +7,8 @@ gets its count after them, and games go before their row. Whatever is interrupte
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -70,7 +70,6 @@ class GameStore:
         self._database.create()
         self._datasets.create()
         self._games.create()
-        self._repair()
         self._is_open, self._names = True, {}
 
     def restore(self, datasets: DataFrame, games: DataFrame) -> None:
@@ -97,6 +96,7 @@ class GameStore:
 
     def stored_ids(self) -> list[int]:
         """The dataset ids that have games now. Filtering by them keeps later ingests out of a job of many passes."""
+        self._open()
         return self._games.keys()
 
     def catalog(self) -> list[Dataset]:
@@ -136,9 +136,9 @@ class GameStore:
         A game shrinks a hundredfold when it is encoded, so the rows are rebalanced into files of a useful
         size; that also splits a large dataset among many writers.
         """
-        self._open()
         write = staging.write if staging else self._games.overwrite
-        write(games.hint("rebalance", "dataset_id"))
+        with self._changing():
+            write(games.hint("rebalance", "dataset_id"))
 
     def publish(self, datasets: Collection[Dataset], staging: Staging) -> None:
         """Add the staged games of counted datasets and record the counts.
@@ -149,7 +149,8 @@ class GameStore:
         if successors := [dataset for dataset in datasets if dataset.id not in registered]:
             self.delete([dataset.name for dataset in successors])
             self._write_datasets([dataset._replace(game_count=None) for dataset in successors])
-        self._games.publish(staging, (dataset.id for dataset in datasets if dataset.game_count))
+        with self._changing():
+            self._games.publish(staging, (dataset.id for dataset in datasets if dataset.game_count))
         self._write_datasets(datasets)
 
     def delete(self, names: Collection[str]) -> list[str]:
@@ -173,6 +174,16 @@ class GameStore:
         if not self._is_open:
             self.create()
 
+    @contextmanager
+    def _changing(self) -> Iterator[None]:
+        """If a change fails, the tables are recovered from their folders before they are next used."""
+        self._open()
+        try:
+            yield
+        except BaseException:
+            self._is_open = False
+            raise
+
     def _rows_of(self, ids: list[int]) -> list[Dataset]:
         return dataset_rows(self.datasets().where(F.col("id").isin(ids)))
 
@@ -187,13 +198,6 @@ class GameStore:
     def _write_datasets(self, rows: Collection[Dataset]) -> None:
         if not rows:
             return
-        try:
+        with self._changing():
             self._datasets.overwrite(literal_table(self.spark, rows, SCHEMAS["datasets"]))
-        except BaseException:
-            self._is_open = False
-            raise
         self._names |= {row.id: row.name for row in rows}
-
-    def _repair(self) -> None:
-        """Games outlast their dataset row only if replacing the row was interrupted, so the old row comes back."""
-        self._datasets.reinstate(self._games.keys())

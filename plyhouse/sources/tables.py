@@ -21,6 +21,9 @@ from plyhouse.errors import TableError
 from plyhouse.runtime import literal_table
 from plyhouse.sources.filesystem import Folder, without_wildcards
 
+# How the name of a retired partition ends. One that was replaced must have a successor in the table.
+_DROPPED, _REPLACED = "-dropped", "-replaced"
+
 
 class Database:
     """The catalog's database for the tables under ``root``. By default its ``name`` follows from the root."""
@@ -47,13 +50,17 @@ class PartitionedTable:
         self._retired = Folder(self.spark, f"{database.root.path}/retired/{table}")
 
     def create(self) -> None:
-        """Make the catalog describe the folder and have every declared column. No stored row changes."""
+        """Make the catalog describe the folder and have every declared column. No stored row changes.
+
+        A partition that made way for a successor which never arrived is put back first.
+        """
+        self._undo_broken_swaps()
         if self.spark.catalog.tableExists(self.name):
             self._check_location()
         else:
             self._folder.create()
             layout = f"USING parquet PARTITIONED BY ({self.key}) LOCATION :path"
-            statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema().toDDL()}) {layout}"
+            statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema(self.keys()).toDDL()}) {layout}"
             self.spark.sql(statement, args={"path": self._folder.path})
         self._add_columns()
         listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
@@ -99,7 +106,7 @@ class PartitionedTable:
         keys, present = list(keys), set(self.keys())
         for key in keys:
             if key in present:
-                self._retire(key)
+                self._retire(key, _REPLACED)
             staging.folder.move(self.partition(key), self._folder, self.partition(key))
         self._add_partitions(keys)
 
@@ -108,15 +115,13 @@ class PartitionedTable:
         if keys := sorted(set(keys) & set(self.keys())):
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(self._specifications(keys))}")
         for key in keys:
-            self._retire(key)
+            self._retire(key, _DROPPED)
 
-    def reinstate(self, keys: Iterable[int]) -> None:
-        """Bring back the partition that was retired last for each of the keys that has one and is not present."""
-        keys = sorted(set(keys) & set(self.retired_keys()) - set(self.keys()))
-        for key in keys:
+    def _undo_broken_swaps(self) -> None:
+        for key in set(self.retired_keys()) - set(self.keys()):
             shelf = self._shelf(key)
-            shelf.move(max(shelf.subfolders()), self._folder, self.partition(key))
-        self._add_partitions(keys)
+            if (latest := max(shelf.subfolders(), default="")).endswith(_REPLACED):
+                shelf.move(latest, self._folder, self.partition(key))
 
     def _add_partitions(self, keys: list[int]) -> None:
         if keys:
@@ -129,10 +134,10 @@ class PartitionedTable:
     def _shelf(self, key: int) -> Folder:
         return Folder(self.spark, f"{self._retired.path}/{self.partition(key)}")
 
-    def _retire(self, key: int) -> None:
+    def _retire(self, key: int, reason: str) -> None:
         shelf = self._shelf(key)
         shelf.create()
-        self._folder.move(self.partition(key), shelf, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        self._folder.move(self.partition(key), shelf, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}{reason}")
 
     def _check_location(self) -> None:
         details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
@@ -140,12 +145,16 @@ class PartitionedTable:
             raise TableError(f"{self.name} exists, but is not the external table in {self._folder.path}.")
         self.spark.catalog.refreshTable(self.name)
 
-    def _stored_schema(self) -> StructType:
-        """Columns are only ever added and every write has them all, so the newest partition knows the table's."""
-        if not (keys := self.keys()):
+    def _stored_schema(self, keys: Iterable[int]) -> StructType:
+        """The columns that any of the partitions has. A partition is written at once, so one file speaks for it."""
+        files = []
+        for key in keys:
+            folder = Folder(self.spark, f"{self._folder.path}/{self.partition(key)}")
+            if name := next((name for name in folder.file_sizes() if name.endswith(".parquet")), None):
+                files.append(without_wildcards(f"{folder.path}/{name}"))
+        if not files:
             return self._declared
-        newest = self.spark.read.parquet(without_wildcards(f"{self._folder.path}/{self.partition(keys[-1])}"))
-        return StructType([*newest.schema, self._declared[self.key]])
+        return StructType([*self.spark.read.parquet(*files, mergeSchema=True).schema, self._declared[self.key]])
 
     def _add_columns(self) -> None:
         types = {field.name: field.dataType for field in self.spark.table(self.name).schema}

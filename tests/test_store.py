@@ -85,20 +85,44 @@ def test_staged_games_are_replaced_by_dataset_and_unseen_until_published(spark,
     assert [dataset.game_count for dataset in store.catalog()] == [None, None, 5, None]
 
 
-def test_a_row_that_was_lost_while_its_count_was_recorded_comes_back(store, monkeypatch):
+@pytest.fixture
+def failing_swaps(store, monkeypatch):
+    """Once the store is filled, no staged partition reaches its table."""
+
     def move(folder, source, target, name):
         if "/_temporary-" in folder.path:
             raise RuntimeError("power cut")
         undisturbed(folder, source, target, name)
 
-    before, undisturbed = store.catalog(), Folder.move
+    undisturbed = Folder.move
     monkeypatch.setattr(Folder, "move", move)
+
+
+def test_a_row_that_was_lost_while_its_count_was_recorded_comes_back(store, failing_swaps):
+    before = store.catalog()
     with store.staging() as staging, pytest.raises(RuntimeError):
         store.publish([before[0]._replace(game_count=0)], staging)
     assert not Path(store.root, "datasets/id=1").exists()
     assert store.catalog() == before
 
 
+def test_games_come_back_if_their_successors_never_arrived_but_not_if_they_were_deleted(spark, store, failing_swaps):
+    store.delete(["second"])
+    with pytest.raises(RuntimeError):
+        store.write_games(games(spark, 1, 5))
+    assert not Path(store.root, "games/dataset_id=1").exists()
+    assert sizes(store.games()) == {1: 30}
+    store.delete(["first"])
+    assert sizes(GameStore(spark, store.root).games()) == {}
+
+
+def test_a_column_is_recovered_from_whichever_partition_has_it(spark, store):
+    GameStore(spark, store.root, (*STANDARD_FEATURES, TERMINATION)).write_games(games(spark, 1, 30))
+    recovered = GameStore(spark, store.root, database=f"{store.database}_again")
+    recovered.create()
+    assert sizes(spark.table(recovered.table_names["games"]).where("termination = 1")) == {1: 30}
+
+
 def test_joins_with_the_datasets_shuffle_no_games_and_skip_other_partitions(spark, store):
     assert "SortMergeJoin" not in physical_plan(run_sql(store.tables(), reports.OPENINGS_IN_RANGE, reports.CLUB_BLITZ))
     statement = "SELECT eco FROM {games} JOIN {datasets} ON dataset_id = datasets.id WHERE name = 'second'"
