@@ -20,7 +20,7 @@ from plyhouse.ml import evaluation, runlog, scoring, workflows
 from plyhouse.ml.model import OutcomeModel
 from plyhouse.ml.persistence import ModelFolder
 from plyhouse.ml.training import Settings
-from plyhouse.operators import ingest, inventory, questions, sampling, sql
+from plyhouse.operators import ingest, inventory, maintenance, questions, sampling, sql
 from plyhouse.runtime import literal_table
 from plyhouse.sources.landing import MONTHLY_PREFIX, LandingFolder
 from plyhouse.sources.store import GameStore, utc_now
@@ -79,6 +79,25 @@ class Commands:
         else:
             raise PlyhouseError("Add --yes to delete all datasets.")
 
+    def purge(self) -> DataFrame:
+        """Count, and with --yes delete, the games that meet a condition; by default those that cannot be real."""
+        if self.options.yes:
+            counts = maintenance.delete_games(self.store, self.options.where)
+        else:
+            counts = maintenance.count_games(self.store, self.options.where)
+        rows = ((number, games, self.options.yes) for number, games in sorted(counts.items()))
+        return literal_table(self.spark, rows, "dataset_id bigint, games bigint, deleted boolean")
+
+    def respell(self) -> DataFrame:
+        """List the openings that are another spelling of a commoner name, and with --yes give their games that name."""
+        if self.options.yes:
+            return maintenance.merge_opening_names(self.store)
+        return maintenance.opening_spellings(self.store.games()).where(maintenance.IS_VARIANT)
+
+    def repair(self) -> DataFrame:
+        """Reload the datasets that fail the audit, and with --accept-losses settle those that have no sound dump."""
+        return maintenance.repair(self.store, self.landing, self.options.accept_losses).orderBy("dataset_id")
+
     def tables(self) -> DataFrame:
         """Create or recover the store's tables in the catalog, and list their names."""
         self.store.create()
@@ -178,6 +197,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.reload).add_argument("datasets", nargs="*", help="dataset names; by default all")
     command(Commands.watch).add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     choose_datasets(command(Commands.delete)).add_argument("--yes", action="store_true", help="confirm --all")
+    purge = command(Commands.purge)
+    purge.add_argument("--where", default=maintenance.IMPOSSIBLE, help="a SQL condition on the columns of games")
+    for subparser in (purge, command(Commands.respell)):
+        subparser.add_argument("--yes", action="store_true", help="change the store")
+    command(Commands.repair).add_argument("--accept-losses", action="store_true")
     for method in (Commands.tables, Commands.datasets, Commands.audit, Commands.obsolete):
         command(method)
 

@@ -7,7 +7,7 @@ gets its count after them, and games go before their row. Whatever is interrupte
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -140,6 +140,19 @@ class GameStore:
         with self._changing():
             write(games.hint("rebalance", "dataset_id"))
 
+    def rewrite_games(self, dataset_ids: Iterable[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what ``change`` makes of these datasets' games, in all their columns, and leave their counts alone.
+
+        If it is interrupted, each dataset has either all its old games or all its new ones.
+        """
+        with self._changing():
+            self._games.rewrite(dataset_ids, change)
+
+    def record_counts(self, counts: Mapping[int, int]) -> None:
+        """Set the recorded counts of datasets by their ids. Ids that are not registered are passed over."""
+        if counts:
+            self._write_datasets([row._replace(game_count=counts[row.id]) for row in self._rows_of(list(counts))])
+
     def publish(self, datasets: Collection[Dataset], staging: Staging) -> None:
         """Add the staged games of counted datasets and record the counts.
 
@@ -160,6 +173,11 @@ class GameStore:
             table.drop(doomed)
         return sorted(doomed.values())
 
+    def delete_orphans(self) -> None:
+        """Drop the games whose dataset id has no row, reading none of them."""
+        self._open()
+        self._games.drop(set(self._games.keys()) - set(self._datasets.keys()))
+
     def delete_all(self) -> None:
         """Drop all games and then all datasets. Both tables keep their columns."""
         self._open()

@@ -9,7 +9,7 @@ application that has no lasting metastore recovers the table from its folder.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -62,7 +62,7 @@ class PartitionedTable:
             layout = f"USING parquet PARTITIONED BY ({self.key}) LOCATION :path"
             statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema(self.keys()).toDDL()}) {layout}"
             self.spark.sql(statement, args={"path": self._folder.path})
-        self._add_columns()
+        self._add_columns(self._declared)
         listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         if listed != {self.partition(key) for key in self.keys()}:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
@@ -101,6 +101,23 @@ class PartitionedTable:
             staging.write(rows)
             self.publish(staging, self.keys(staging.folder))
 
+    def rewrite(self, keys: Iterable[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace partitions by what ``change`` makes of their rows, and drop those of which it leaves none.
+
+        It is given every stored column, declared or not. No other partition is read or written, and a failed write
+        changes nothing.
+        """
+        if not (keys := set(keys) & set(self.keys())):
+            return
+        self._add_columns(self._stored_schema(keys))
+        with self.staging() as staging:
+            staging.write(change(self.spark.table(self.name).where(F.col(self.key).isin(sorted(keys)))))
+            written = set(self.keys(staging.folder))
+            if strays := written - keys:
+                raise TableError(f"A rewrite of {self.name} would replace {self.partition(min(strays))} unread.")
+            self.publish(staging, sorted(written))
+        self.drop(keys - written)
+
     def publish(self, staging: Staging, keys: Iterable[int]) -> None:
         """Put staged partitions into the table, in place of any with their keys."""
         keys, present = list(keys), set(self.keys())
@@ -156,12 +173,12 @@ class PartitionedTable:
             return self._declared
         return StructType([*self.spark.read.parquet(*files, mergeSchema=True).schema, self._declared[self.key]])
 
-    def _add_columns(self) -> None:
+    def _add_columns(self, schema: StructType) -> None:
         types = {field.name: field.dataType for field in self.spark.table(self.name).schema}
-        stored = (field for field in self._declared if field.name in types)
+        stored = (field for field in schema if field.name in types)
         if changed := [field.name for field in stored if types[field.name] != field.dataType]:
             raise TableError(f"{self.name} stores {', '.join(changed)} with another type than is declared.")
-        if added := [field for field in self._declared if field.name not in types]:
+        if added := [field for field in schema if field.name not in types]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
 
 

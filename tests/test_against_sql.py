@@ -7,6 +7,8 @@ from plyhouse.plans import (
     dumps_sql,
     ingestion,
     ingestion_sql,
+    maintenance,
+    maintenance_sql,
     parsing,
     parsing_sql,
     players,
@@ -30,6 +32,8 @@ STATEMENTS = {
     ingestion.dataset_count_audit: ingestion_sql.COUNT_AUDIT,
     ingestion.dataset_delete: ingestion_sql.STORE_AFTER_DELETES,
     ingestion.dataset_delete_all: ingestion_sql.EMPTIED_STORE,
+    maintenance.games_purge: maintenance_sql.STORE_AFTER_PURGE,
+    maintenance.opening_names_merge: maintenance_sql.MERGED_OPENINGS,
     parsing.pgn_headers: parsing_sql.HEADER_TAGS,
     parsing.games_encode: parsing_sql.ENCODED_GAMES,
     parsing.games_decode: parsing_sql.DECODED_GAMES,

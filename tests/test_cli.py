@@ -48,6 +48,15 @@ def test_datasets_from_arrival_to_deletion(run, spark, tmp_path):
     assert "`club`.`games`" in run("--database", "club", "tables")
 
 
+def test_maintenance_changes_nothing_until_it_is_confirmed(run):
+    run("ingest", "--all")
+    assert "|76   |false" in run("purge", "--where", "result = 0")
+    assert "|76   |true" in run("purge", "--where", "result = 0", "--yes")
+    assert "74 games" in run("datasets")
+    assert "standard" in run("respell", "--yes")
+    assert "club_2024-05" not in run("repair")
+
+
 def test_training_and_predicting(run):
     assert "clean games" in run("train", status=1)
     assert "train one first" in run("predict", "1800", "1600", "C60", "300+3", status=1)
