@@ -31,7 +31,7 @@ from plyhouse.sources.filesystem import Folder, arrow_location, without_wildcard
 _PLACE = "doc_id bigint, n_tokens bigint, shard int, offset bigint"
 INDEX_SCHEMA = f"{_PLACE}, start bigint"
 
-_IDS_AT_ONCE = 1 << 19
+IDS_AT_ONCE = 1 << 19
 
 
 def shard_name(number: int) -> str:
@@ -75,15 +75,20 @@ def write_token_files(
                 index.write.parquet(path)
 
 
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document of finished token files lies, as ``INDEX_SCHEMA`` lists it."""
+    source = Folder(spark, folder)
+    if not source.has("index"):
+        raise PlyhouseError(f"{source.path} holds no finished token files.")
+    return spark.read.schema(INDEX_SCHEMA).parquet(without_wildcards(f"{source.path}/index"))
+
+
 def read_token_files(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
     """``doc_id``, ``start`` (the ids of all documents before it) and ``ids`` (little-endian, 32 bits) per document.
 
     ``where`` chooses documents by the columns of the index; only the chunks that hold them are read.
     """
-    source = Folder(spark, folder)
-    if not source.has("index"):
-        raise PlyhouseError(f"{source.path} holds no finished token files.")
-    index = spark.read.schema(INDEX_SCHEMA).parquet(without_wildcards(f"{source.path}/index")).where(where)
+    source, index = Folder(spark, folder), read_index(spark, folder).where(where)
     # A row of the index stands for a whole document, so Spark must not size these tasks by their input.
     first, last = index.agg(F.min("shard"), F.max("shard")).first()
     by_shard = index.repartitionById((last or 0) - (first or 0) + 1, "shard").sortWithinPartitions("start")
@@ -118,7 +123,7 @@ def _read_documents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         filesystem, path = arrow_location(f"{folder}/{shard_name(batch['shard'][0].as_py())}")
         with filesystem.open_input_file(path) as file:
             reader = PlaneReader(file)
-            for portion in arrays.portions(batch["n_tokens"].to_numpy(), _IDS_AT_ONCE):
+            for portion in arrays.portions(batch["n_tokens"].to_numpy(), IDS_AT_ONCE):
                 rows = batch[portion]
                 ids = np.concatenate(list(map(reader.read, rows["offset"].to_pylist(), rows["n_tokens"].to_pylist())))
                 yield rows["doc_id"], rows["start"], id_strings(ids, arrays.offsets_of(rows["n_tokens"].to_numpy()))

@@ -15,9 +15,10 @@ from plyhouse.errors import PlyhouseError
 from plyhouse.llm import plans
 from plyhouse.llm.planes import Layout, PlaneReader, PlaneWriter, split_planes
 from plyhouse.llm.token_files import read_token_files, write_token_files
+from plyhouse.llm.token_windows import read_token_windows
 from tests.llm.brute_force import rank
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, tokenizer_file
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -108,10 +109,22 @@ def test_many_rows_of_one_id_are_shared_among_shards_and_a_choice_opens_no_other
     assert read_token_files(spark, tmp_path, "doc_id = 7").collect() == [(7, 0, ids)]
 
 
+def test_windows_run_across_documents_chunks_and_shards_without_a_shuffle_of_ids(spark, vocabulary, tmp_path):
+    write_token_files(documents(spark, odd_rows()), tmp_path, vocabulary, 1, Layout(1000), shard_bytes=30_000)
+    ids = all_ids(tmp_path)
+    for length, overlap in [(2048, 1), (7, 20), (len(ids) // 4, 0), (len(ids), 0)]:
+        starts, before = range(0, len(ids) // 4, length), shuffled_bytes(spark)
+        expected = [(at // length, at, ids[4 * at : 4 * (at + length + overlap)]) for at in starts]
+        assert sorted(read_token_windows(spark, tmp_path, length, overlap).collect()) == expected
+        assert shuffled_bytes(spark) - before < len(ids) / 20
+    with pytest.raises(ValueError, match="at least one id"):
+        read_token_windows(spark, tmp_path, 0)
+
+
 def test_an_empty_table_and_folders_in_the_wrong_state(spark, vocabulary, tmp_path):
     with pytest.raises(PlyhouseError, match="no finished"):
         read_token_files(spark, tmp_path)
     write_token_files(documents(spark, []), tmp_path, vocabulary, 1)
-    assert read_token_files(spark, tmp_path).isEmpty()
+    assert read_token_files(spark, tmp_path).isEmpty() and read_token_windows(spark, tmp_path, 8).isEmpty()
     with pytest.raises(PlyhouseError, match="not empty"):
         write_token_files(documents(spark, []), tmp_path, vocabulary, 1)
