@@ -6,19 +6,21 @@ splits the covariance into components, and the whitening matrix is broadcast to
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyhouse.errors import ModelError
 from plyhouse.llm.corpus import MOST_BROADCAST_BYTES, per_worker
 from plyhouse.llm.qdwh import leading_eigenpairs
 from plyhouse.operators.sums import NamedArrays, sum_over_tasks
+from plyhouse.sources.filesystem import Folder
 
 # A square matrix of doubles with so many rows can still be broadcast.
 MOST_DIMENSIONS = math.isqrt(MOST_BROADCAST_BYTES // 8) - 8
@@ -26,6 +28,8 @@ MOST_DIMENSIONS = math.isqrt(MOST_BROADCAST_BYTES // 8) - 8
 # A variance that is this small beside the largest cannot be told from rounding well enough to divide by it.
 _SMALLEST_VARIANCE = 1e-11
 
+_SAVED_FOLDER, _SAVED_FILE = "whitening", "arrays.npz"
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -45,14 +49,36 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / (self.total_variance or 1)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep it in a folder, whole or not at all, so that later vectors are put in the same space as today's.
+
+        One that is there already is never replaced, as vectors that it has whitened would no longer be comparable.
+        """
+        target = Folder(spark, folder)
+        if target.has(_SAVED_FOLDER):
+            raise ModelError(f"{target.path} holds a whitening already.")
+        np.savez(content := io.BytesIO(), **vars(self))
+        with target.new_subfolder(_SAVED_FOLDER) as draft:
+            Folder(spark, draft).write(_SAVED_FILE, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """What ``save`` has kept in a folder, to the last bit."""
+        source = Folder(spark, folder)
+        if not source.has(_SAVED_FOLDER):
+            raise ModelError(f"{source.path} holds no whitening.")
+        with np.load(io.BytesIO(source.read(f"{_SAVED_FOLDER}/{_SAVED_FILE}"))) as saved:
+            return cls(**{name: values if values.ndim else values.item() for name, values in saved.items()})
+
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         return (vectors - self.sums / max(self.count, 1)) @ self.axes / np.sqrt(self.variances)
 
     def transform(self, rows: DataFrame, vector: str = "embedding", output: str = "whitened") -> DataFrame:
         """The rows that have a usable vector, with its whitened form in ``output``. No row is shuffled.
 
-        Repeated rows stay repeated, and other columns are passed on unless one has the output's name. A vector that
-        is shorter than those fitted is filled up with zeros; of a longer one, the further entries have no effect.
+        They may be a stream. Repeated rows stay repeated, and other columns are passed on unless one has the output's
+        name. A vector that is shorter than those fitted is filled up with zeros; of a longer one, the further entries
+        have no effect.
         """
         shared = per_worker(rows.sparkSession, lambda: self)
 

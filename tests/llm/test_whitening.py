@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from plyhouse.errors import ModelError
 from plyhouse.llm import plans, qdwh, whitening
 from plyhouse.llm.qdwh import leading_eigenpairs, polar_factor
-from plyhouse.llm.whitening import fit_whitening
+from plyhouse.llm.whitening import Whitening, fit_whitening
 from plyhouse.runtime import literal_table
 from tests.support import assert_same_rows, physical_plan, table_rows
 
@@ -126,3 +126,22 @@ def test_all_components_of_many_tasks_and_the_error_on_other_vectors(spark, monk
     monkeypatch.setattr(whitening, "MOST_DIMENSIONS", 8)
     with pytest.raises(ModelError, match="too large"):
         fit_whitening(table)
+
+
+def test_a_saved_whitening_gives_a_stream_the_vectors_that_it_gave_the_table(spark, tmp_path):
+    vectors = np.random.default_rng(1).standard_normal((40, 5)) * [9, 4, 2, 1, 0]
+    rows = literal_table(spark, enumerate([*vectors.tolist(), None]), "vec_id bigint, embedding array<double>")
+    rows.write.parquet(str(tmp_path / "feed"))
+    fitted, folder = fit_whitening(rows), tmp_path / "model [é]"
+    with pytest.raises(ModelError, match="no whitening"):
+        Whitening.load(spark, folder)
+    fitted.save(spark, folder)
+    with pytest.raises(ModelError, match="already"):
+        fitted.save(spark, folder)
+    loaded = Whitening.load(spark.newSession(), folder)
+    np.testing.assert_equal(vars(loaded), vars(fitted))
+
+    stream = loaded.transform(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "feed")))
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    assert writer.start(str(tmp_path / "whitened")).awaitTermination(120)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "whitened")), fitted.transform(rows).collect())
