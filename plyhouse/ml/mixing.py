@@ -21,6 +21,11 @@ from plyhouse.ml.blocks import Examples, read_shards
 from plyhouse.ml.learner import Learner
 from plyhouse.ml.network import Network
 from plyhouse.operators.sums import NamedArrays, sum_over_tasks
+from plyhouse.runtime import configured
+
+# Spark cuts a scan by bytes, which leaves most cores waiting for a last few tasks, each with a network to send back.
+# When every file weighs the same and no task is ever full, it deals whole files evenly to one task per core.
+_ONE_WAVE = {"spark.sql.files.openCostInBytes": "1t", "spark.sql.files.maxPartitionBytes": "1024p"}
 
 
 class Score(NamedTuple):
@@ -84,7 +89,8 @@ def run_pass(
     progress = [Progress(trainee) for trainee in trainees]
     for number, stage in enumerate(stages):
         visit = partial(_visit_shards, [item.trainee for item in progress], (*seed, number), test_all)
-        sums = sum_over_tasks(stage, visit)
+        with configured(stage.sparkSession, _ONE_WAVE):
+            sums = sum_over_tasks(stage, visit)
         for index, (trainee, learning, test) in enumerate(progress):
             learned, tested = (Score(*map(float, sums.get(f"{kind} {index}", ()))) for kind in ("learning", "test"))
             if learned.rows:

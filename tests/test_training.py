@@ -14,6 +14,7 @@ from plyhouse.errors import ModelError, NotEnoughGamesError
 from plyhouse.ml import blocks, mixing, model, opening_models, training, workflows
 from plyhouse.ml.evaluation import quality_by
 from plyhouse.ml.model import OutcomeModel
+from plyhouse.ml.network import Network
 from plyhouse.ml.persistence import ModelFolder
 from plyhouse.ml.pipeline import OutcomePipeline
 from plyhouse.ml.runlog import RunLog, lineage
@@ -154,6 +155,26 @@ def test_the_size_of_the_cluster_does_not_change_a_run(spark, medium, monkeypatc
     assert histories[1:] == [pytest.approx(histories[0], abs=1e-6)] * 2
 
 
+def test_a_pass_over_many_files_is_one_wave_of_tasks(spark, tmp_path, monkeypatch):
+    session, context, tracker = spark.newSession(), spark.sparkContext, spark.sparkContext.statusTracker()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    monkeypatch.setattr(blocks, "_ROWS_PER_TASK", 100)
+    cores = context.defaultParallelism
+    inputs = "array(id / 100) AS numeric", "array(id % 5) AS embeddings", "id % 3 AS label"
+    rows = session.range(300 * cores).selectExpr("0L AS part", "id AS ticket", "false AS held_out", *inputs)
+    trainee = mixing.Trainee(Network.random(1, [(5, 2, 1)], [4], seed=0), None, 0.01, 0.0, 32)
+    with blocks.laid_out(rows, {0: 300 * cores}, 100, 1024) as parts:
+        context.setJobGroup(str(tmp_path), "pass")
+        try:
+            (progress,) = mixing.run_pass(parts[0], [trainee], (0,))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    (job,) = tracker.getJobIdsForGroup(str(tmp_path))
+    assert tracker.getStageInfo(min(tracker.getJobInfo(job).stageIds)).numTasks == cores
+    assert progress.learning.rows == 300 * cores
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+
+
 @pytest.mark.parametrize(("rows", "sizes"), [(1, [1]), (64, [32, 32]), (65, [33, 32]), (66, [2, 32, 32])])
 def test_only_a_single_spare_row_joins_a_batch(rows, sizes):
     seen = []
