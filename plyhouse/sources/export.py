@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import json
+import math
 
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyhouse.runtime import literal_table
+from plyhouse.runtime import literal_table, parallelism
 from plyhouse.sources.archive import SCHEMAS
 from plyhouse.sources.assembly import Part, assemble, write_files
 from plyhouse.sources.filesystem import Folder
 from plyhouse.sources.landing import DUMP_SUFFIX
-from plyhouse.sources.pgn_sink import COMPRESSION_LEVEL, RECEIPT, PgnSink
+from plyhouse.sources.pgn_sink import COMPRESSION_LEVEL, RECEIPT, THREADS, PgnSink
 
 
 def export_dumps(records: DataFrame, folder: str, **options: int) -> dict[str, int]:
@@ -24,6 +25,7 @@ def export_dumps(records: DataFrame, folder: str, **options: int) -> dict[str, i
     """
     spark, target = records.sparkSession, Folder(records.sparkSession, folder)
     spark.dataSource.register(PgnSink)
+    options.setdefault("threads", _useful_threads(records))
     with target.temporary_subfolder() as workshop:
         records.select("dataset", "pgn").write.format(PgnSink.name()).options(**options).mode("append").save(workshop)
         parts = [
@@ -33,6 +35,11 @@ def export_dumps(records: DataFrame, folder: str, **options: int) -> dict[str, i
         return assemble(spark, workshop, parts, target)
 
 
+def _useful_threads(records: DataFrame) -> int:
+    """Further threads cost memory, and gain time only where there are too few files to give every core a task."""
+    return min(math.ceil(parallelism(records.sparkSession) / max(len(records.inputFiles()), 1)), THREADS)
+
+
 def export_dump(records: DataFrame, folder: str, dataset: str, level: int = COMPRESSION_LEVEL) -> int:
     """Write ``record_id, pgn`` rows by id as one dataset's dump, an empty one if need be; return its games."""
     name, ordered = dataset + DUMP_SUFFIX, records.orderBy("record_id").withColumn("dataset", F.lit(dataset))

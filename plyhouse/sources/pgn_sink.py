@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
+from threading import Semaphore
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -32,7 +36,13 @@ COMPRESSION_LEVEL = 20
 
 # Text per frame: long enough to compress well, short enough for a scan to split the file evenly.
 FRAME_TEXT_BYTES = 4 << 20
-_FRAMES_AT_ONCE = 16
+_FRAMES_PER_PART = 16
+
+# Stripping and grouping copy the text several times, so they take a batch in slices of about this size.
+_SLICE_BYTES = 1 << 20
+
+# Compressing threads of a task. Each needs tables of many times a frame's size.
+THREADS = 4
 
 RECEIPT = "_SUCCESS"
 
@@ -59,6 +69,15 @@ class WrittenParts(WriterCommitMessage):
     parts: list[dict]
 
 
+@dataclass
+class _OpenPart:
+    """A part in the making: its frames so far, and the text that does not fill the next one yet."""
+
+    games: int = 0
+    frames: list[Future[bytes]] = field(default_factory=list)
+    text: bytearray = field(default_factory=bytearray)
+
+
 @dataclass
 class PgnWriter(DataSourceArrowWriter):
     """Texts are stripped and followed by a blank line; null and blank ones are left out. Their order is kept."""
@@ -66,23 +85,24 @@ class PgnWriter(DataSourceArrowWriter):
     folder: str
     level: int = COMPRESSION_LEVEL
     frame_bytes: int = FRAME_TEXT_BYTES
-    threads: int = 4
+    threads: int = THREADS
     job: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    def __post_init__(self) -> None:
+        if self.frame_bytes < 1:
+            raise ValueError("A frame holds at least one byte of text.")
+
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenParts:
-        """Hold a few frames' worth of text at a time, and write a part for each dataset in it."""
+        """For every few frames' worth of text, write a part for each dataset in it."""
         filesystem, workshop = self._workshop()
         written, task = WrittenParts(f"{workshop}/{uuid.uuid4().hex}", []), TaskContext.get().partitionId()
         filesystem.create_dir(written.attempt)
         with ThreadPoolExecutor(self.threads) as pool:
-            for held in _gathered(map(_ready_to_write, iterator), _FRAMES_AT_ONCE * self.frame_bytes):
-                started = [(name, games, pool.map(self._compress, self._cut(text))) for name, games, text in held]
-                for dataset, games, frames in started:
-                    number = len(written.parts)
-                    with filesystem.open_output_stream(f"{written.attempt}/{number}") as file:
-                        size = sum(map(file.write, frames))
-                    name = f"{plain_name(dataset)}/part-{task:07d}-{number:05d}-{self.job}{DUMP_SUFFIX}"
-                    written.parts.append({"dataset": dataset, "name": name, "size": size, "games": games})
+            for number, (dataset, part) in enumerate(self._parts(iterator, pool)):
+                with filesystem.open_output_stream(f"{written.attempt}/{number}") as file:
+                    size = sum(file.write(frame.result()) for frame in part.frames)
+                name = f"{plain_name(dataset)}/part-{task:07d}-{number:05d}-{self.job}{DUMP_SUFFIX}"
+                written.parts.append({"dataset": dataset, "name": name, "size": size, "games": part.games})
         return written
 
     def commit(self, messages: list[WrittenParts]) -> None:
@@ -110,11 +130,36 @@ class PgnWriter(DataSourceArrowWriter):
         with suppress(FileNotFoundError):
             filesystem.delete_dir(workshop)
 
-    def _cut(self, text: pa.Buffer) -> list[pa.Buffer]:
-        return [text[start : start + self.frame_bytes] for start in range(0, len(text), self.frame_bytes)]
-
-    def _compress(self, text: pa.Buffer) -> bytes:
-        return zstandard.ZstdCompressor(level=self.level, write_checksum=True).compress(text)
+    def _parts(self, batches: Iterable[pa.RecordBatch], pool: ThreadPoolExecutor) -> Iterator[tuple[str, _OpenPart]]:
+        """A frame is compressed as soon as it is full, and reading waits while no thread is free for it."""
+        parts, unwritten, free_threads = defaultdict(_OpenPart), 0, Semaphore(self.threads)
+
+        def cut_frames(part: _OpenPart, shortest: int) -> None:
+            while len(part.text) >= shortest:
+                free_threads.acquire()
+                part.frames.append(pool.submit(self._compress, part.text[: self.frame_bytes]))
+                part.frames[-1].add_done_callback(lambda _: free_threads.release())
+                del part.text[: self.frame_bytes]
+
+        def close_parts() -> list[tuple[str, _OpenPart]]:
+            for part in parts.values():
+                cut_frames(part, 1)
+            return [(dataset, parts.pop(dataset)) for dataset in list(parts)]
+
+        for texts in map(_ready_to_write, _sliced(batches)):
+            for dataset, games, text in _by_dataset(texts):
+                parts[dataset].games += games
+                parts[dataset].text += text
+                unwritten += len(text)
+                cut_frames(parts[dataset], self.frame_bytes)
+            if unwritten >= _FRAMES_PER_PART * max(self.frame_bytes, _SLICE_BYTES):
+                yield from close_parts()
+                unwritten = 0
+        yield from close_parts()
+
+    def _compress(self, text: bytearray) -> bytes:
+        """The frame is copied because zstd returns it in a buffer as large as the text."""
+        return bytes(memoryview(zstandard.ZstdCompressor(level=self.level, write_checksum=True).compress(text)))
 
 
 def _ready_to_write(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -123,19 +168,15 @@ def _ready_to_write(batch: pa.RecordBatch) -> pa.RecordBatch:
     return texts.filter(pc.not_equal(stripped, ""))
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[tuple[str, int, pa.Buffer]]]:
-    """For about every ``size`` bytes, each dataset with its number of games and their text."""
-    held, held_bytes = [], 0
+def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        held.append(batch)
-        if (held_bytes := held_bytes + batch.nbytes) >= size:
-            yield _by_dataset(held)
-            held, held_bytes = [], 0
-    if held:
-        yield _by_dataset(held)
-
-
-def _by_dataset(batches: list[pa.RecordBatch]) -> list[tuple[str, int, pa.Buffer]]:
-    groups = pa.Table.from_batches(batches).group_by("dataset", use_threads=False).aggregate([("pgn", "list")])
-    games, texts = pc.list_value_length(groups["pgn_list"]), pc.binary_join(groups["pgn_list"], "")
-    return list(zip(groups["dataset"].to_pylist(), games.to_pylist(), (text.as_buffer() for text in texts)))
+        ends = np.cumsum(pc.binary_length(batch["pgn"].cast(pa.string())).fill_null(0).to_numpy())
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1, len(batch)]):
+            yield batch[start:end]
+
+
+def _by_dataset(texts: pa.RecordBatch) -> list[tuple[str, int, pa.Buffer]]:
+    """Each dataset with its number of games and their text."""
+    groups = pa.Table.from_batches([texts]).group_by("dataset", use_threads=False).aggregate([("pgn", "list")])
+    games, joined = pc.list_value_length(groups["pgn_list"]), pc.binary_join(groups["pgn_list"], "")
+    return list(zip(groups["dataset"].to_pylist(), games.to_pylist(), (text.as_buffer() for text in joined)))

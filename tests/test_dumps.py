@@ -3,7 +3,9 @@
 import itertools
 import json
 import struct
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -18,7 +20,7 @@ from plyhouse.operators.parsing import parse_games
 from plyhouse.operators.sampling import write_example_dump
 from plyhouse.plans import dumps as jobs
 from plyhouse.runtime import literal_table, materialize
-from plyhouse.sources import assembly, frames
+from plyhouse.sources import assembly, export, frames, pgn_sink
 from plyhouse.sources.archive import SCHEMAS
 from plyhouse.sources.export import export_dumps, restore_files
 from plyhouse.sources.filesystem import Folder
@@ -232,6 +234,42 @@ def test_the_sink_commits_parts_that_are_dumps_and_aborts_without_a_trace(spark,
         write(texts, "overwrite")
 
 
+@pytest.mark.parametrize("datasets", [1, 3])
+def test_a_writing_task_holds_only_a_few_frames_of_text(tmp_path, monkeypatch, datasets):
+    monkeypatch.setattr(pgn_sink.TaskContext, "get", lambda: SimpleNamespace(partitionId=int))
+    # Made-up texts of a thousand bytes each, 80 MB in all.
+    names, texts = [f"d{at % datasets}" for at in range(10_000)], [f"{at:0998d}" for at in range(10_000)]
+    batch, arrow_bytes = pa.record_batch({"dataset": names, "pgn": texts}), []
+
+    def batches():
+        for _ in range(8):
+            arrow_bytes.append(pa.total_allocated_bytes())
+            yield batch
+
+    writer = pgn_sink.PgnWriter(tmp_path.as_uri(), level=1, frame_bytes=2 << 20, threads=1)
+    tracemalloc.start()
+    try:
+        written = writer.write(batches())
+        python_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert python_bytes + max(arrow_bytes) - arrow_bytes[0] < 10 * writer.frame_bytes
+
+    writer.commit([written])
+    for number in range(datasets):
+        parts, own = [part for part in written.parts if part["dataset"] == f"d{number}"], texts[number::datasets] * 8
+        dump = b"".join((tmp_path / part["name"]).read_bytes() for part in parts)
+        assert brute_force.decompress(dump).decode().split("\n\n") == [*own, ""]
+        assert sum(part["games"] for part in parts) == len(own)
+
+
+@pytest.mark.parametrize(("files", "threads"), [(1, 4), (4, 2), (9, 1)])
+def test_an_export_adds_threads_only_for_idle_cores(spark, tmp_path, monkeypatch, files, threads):
+    monkeypatch.setattr(export, "parallelism", lambda _: 8)
+    spark.range(0, 100, numPartitions=files).write.parquet(table := str(tmp_path / "table"))
+    assert export._useful_threads(spark.read.parquet(table)) == threads
+
+
 def test_a_file_name_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(Exception, match="not a plain file name"):
         restore_files(literal_table(spark, [("../outside", 1, b"x")], SCHEMAS["dump_blocks"]), tmp_path / "landing")
