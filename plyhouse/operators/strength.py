@@ -3,6 +3,9 @@
 The fit is L-BFGS with one Spark query over the pairs of players per iteration. Its vectors are columns of a
 table of players that is joined to the pairs, which works because L-BFGS needs nothing but their dot products
 (Chen, Wang and Zhou, NIPS 2014). Those are observed while each iterate is written.
+
+The pairs are shuffled only once. Players are hashed to *bands*, and the pairs between two bands make up a *cell*,
+which is one task's work. An iteration sends each player's parameter to the few cells in which that player has pairs.
 """
 
 from __future__ import annotations
@@ -12,14 +15,14 @@ from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plyhouse.errors import NotConvergedError
 from plyhouse.functions.measures import ELO_SCALE
 from plyhouse.operators.elo import START_RATING
 from plyhouse.operators.skew import HotKeys
-from plyhouse.runtime import materialize, materialize_measured, temporary_table
+from plyhouse.runtime import configured, materialize, materialize_measured, parallelism, temporary_table
 
 _ELO_PER_UNIT = ELO_SCALE / math.log(10)
 
@@ -29,6 +32,11 @@ _MEMORY = 6
 # Relative error that summing many doubles can leave in the objective or in a busy player's gradient.
 _NOISE = 1e-12
 
+_PAIRS_PER_CELL = 2_000_000
+
+# Tables that are partitioned by cell may then be joined on cell and player where they lie.
+_JOIN_WITHIN_CELLS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 class _Direction(NamedTuple):
     """A step: ``(on_gradient * gradient + on_changes @ changes) / curvature + on_steps @ steps``."""
@@ -82,7 +90,8 @@ def fit_strengths(encounters: DataFrame, tolerance: float = 0.001, max_iteration
     busy = HotKeys(tuple(row.number for row in numbers.where(F.col("player").isin(*busy.values)).collect()), busy.salts)
 
     with ExitStack() as cleanup:
-        search = _Search(pairs, busy, cleanup)
+        cleanup.enter_context(configured(pairs.sparkSession, _JOIN_WITHIN_CELLS))
+        search = _Search(pairs, row_count // 2, busy, cleanup)
         current, length = search.start(players.selectExpr("number AS player", "games")), 1.0
         for _ in range(max_iterations):
             if current.largest_gradient * _ELO_PER_UNIT <= tolerance:
@@ -102,17 +111,21 @@ def fit_strengths(encounters: DataFrame, tolerance: float = 0.001, max_iteration
 class _Search:
     """Computes iterates over pairs of numbered players. ``cleanup`` releases whatever it still holds.
 
-    The pairs are partitioned by their first player once. A lost executor's share is rebuilt from their table.
+    The pairs are partitioned by cell once. A lost executor's share is rebuilt from their table. The remembered steps
+    and changes only choose a direction, so they are kept in single precision; points and gradients are in double.
     """
 
-    def __init__(self, pairs: DataFrame, busy: HotKeys, cleanup: ExitStack):
-        self._busy, self._cleanup = busy, cleanup
-        self._pairs = busy.salted(pairs, "player").repartition(*busy.join_keys("player")).persist()
+    def __init__(self, pairs: DataFrame, pair_count: int, busy: HotKeys, cleanup: ExitStack):
+        bands = math.ceil(math.sqrt(2 * max(pair_count / _PAIRS_PER_CELL, parallelism(pairs.sparkSession))))
+        self._cells, self._cleanup = bands * (bands + 1) // 2, cleanup
+        self._pairs = pairs.withColumn("cell", _cell(bands, busy)).repartitionById(self._cells, "cell").persist()
         cleanup.callback(self._pairs.unpersist)
 
     def start(self, players: DataFrame) -> _Iterate:
-        nothing = "CAST(array() AS array<double>)"
-        return self._iterate(players.selectExpr("*", "0D AS t"), 0, nothing, nothing)
+        seats = self._pairs.selectExpr("cell", "stack(2, player, opponent) AS player")
+        points = players.join(seats.groupBy("player").agg(F.expr("sort_array(collect_set(cell)) AS cells")), "player")
+        nothing = "CAST(array() AS array<float>)"
+        return self._iterate(materialize(points).selectExpr("*", "0D AS t"), 0, nothing, nothing)
 
     def advance(self, start: _Iterate, direction: _Direction) -> _Iterate:
         def blend(name: str, weights: np.ndarray) -> str:
@@ -121,32 +134,34 @@ class _Search:
         pull = f"{direction.on_gradient:.17e} * gradient{blend('changes', direction.on_changes)}"
         step = f"({pull}) / curvature{blend('steps', direction.on_steps)} AS step"
         moved = start.vectors.selectExpr("*", step).selectExpr(
-            "player", "games", "t + step AS t", "step", "steps", "changes", "gradient AS old_gradient"
+            "player", "games", "cells", "t + step AS t", "step", "steps", "changes", "gradient AS old_gradient"
         )
         kept = min(len(start.step_dots) + 1, _MEMORY)
-        steps = f"slice(array_append(steps, step), -{kept}, {kept})"
-        changes = f"slice(array_append(changes, gradient - old_gradient), -{kept}, {kept})"
+        steps = f"slice(array_append(steps, float(step)), -{kept}, {kept})"
+        changes = f"slice(array_append(changes, float(gradient - old_gradient)), -{kept}, {kept})"
         return self._iterate(moved, kept, steps, changes)
 
     def _iterate(self, points: DataFrame, kept: int, steps: str, changes: str) -> _Iterate:
         """Measure and write ``points``; ``steps`` and ``changes`` are SQL for a history of ``kept`` entries."""
+        history = f"{steps} AS steps", f"{changes} AS changes"
         vectors = self._derivatives(points).selectExpr(
-            "player", "games", "t", "gradient", "curvature", "cost", f"{steps} AS steps", f"{changes} AS changes"
+            "player", "games", "cells", "t", "gradient", "curvature", "cost", *history
         )
-        columns = ["gradient", *(f"changes[{index}]" for index in range(kept))]
+        columns = ["gradient", *(f"double(changes[{index}])" for index in range(kept))]
         rows = [form.format(index) for form in ("steps[{}]", "changes[{}] / curvature") for index in range(kept)]
         dots = (f"sum({row} * {column})" for row in rows for column in columns)
         aggregates = ", ".join(["nvl(sum(cost), 0)", f"nvl(max(abs(gradient) - games * {_NOISE:e}), 0)", *dots])
         measures, files = Observation(), self._cleanup.enter_context(ExitStack())
-        table = files.enter_context(temporary_table(vectors.observe(measures, F.expr(f"array({aggregates}) AS sums"))))
+        observed = vectors.observe(measures, F.expr(f"array({aggregates}) AS sums"))
+        table = files.enter_context(temporary_table(observed.drop("cost")))
         objective, largest, *products = measures.get["sums"]
         return _Iterate(table, files, objective, largest, *np.reshape(products, (2, kept, kept + 1)))
 
     def _derivatives(self, points: DataFrame) -> DataFrame:
-        parameters = points.select("player", "t")
-        with_own = self._pairs.join(self._busy.repeated(parameters, "player"), self._busy.join_keys("player"))
+        parameters = points.selectExpr("explode(cells) AS cell", "player", "t").repartitionById(self._cells, "cell")
         terms = (
-            self._busy.join(with_own, parameters.toDF("opponent", "u"), "opponent")
+            self._pairs.join(parameters.hint("shuffle_hash"), ["cell", "player"])
+            .join(parameters.toDF("cell", "opponent", "u").hint("shuffle_hash"), ["cell", "opponent"])
             .selectExpr("*", "t - u AS lead", "1 / (1 + exp(u - t)) AS p")
             .selectExpr(
                 "stack(2, player, games * p - score, opponent, score - games * p) AS (player, excess)",
@@ -154,5 +169,17 @@ class _Search:
                 "(games * (greatest(lead, 0) + log1p(exp(-abs(lead)))) - score * lead) / 2 AS loss",
             )
         )
-        totals = terms.groupBy("player").sum(*terms.columns[1:]).toDF(*terms.columns).join(points, "player")
+        totals = terms.groupBy("player").sum(*terms.columns[1:]).toDF(*terms.columns)
+        totals = totals.join(points.hint("merge"), "player")
         return totals.selectExpr("*", "excess + t AS gradient", "variance + 1 AS curvature", "loss + t * t / 2 AS cost")
+
+
+def _cell(bands: int, busy: HotKeys) -> Column:
+    """The number of a pair's cell. A busy player draws a band for each pair, and so is spread over all cells."""
+
+    def band(own: str, other: str) -> Column:
+        return F.pmod(F.when(F.col(own).isin(*busy.values), F.hash(own, other)).otherwise(F.hash(own)), F.lit(bands))
+
+    both = band("player", "opponent"), band("opponent", "player")
+    high, low = F.greatest(*both), F.least(*both)
+    return (high * (high + 1) / 2 + low).cast("int")

@@ -119,6 +119,26 @@ def test_the_strength_fit_keeps_at_most_two_iterates(spark, tmp_path, monkeypatc
     assert not list(scratch.glob("_temporary-*"))
 
 
+def test_an_iteration_of_the_strength_fit_shuffles_no_pairs(shuffling, monkeypatch):
+    def shuffled_rows(node):
+        if node.nodeName().endswith("QueryStage"):
+            return shuffled_rows(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_rows(node.children().apply(at)) for at in range(node.children().size()))
+
+    def measure_and_write(rows):
+        rows.collect()
+        shuffled.append(shuffled_rows(rows._jdf.queryExecution().executedPlan().executedPlan()))
+        return write(rows)
+
+    shuffled, write, count = [], strength.temporary_table, 400
+    monkeypatch.setattr(strength, "temporary_table", measure_and_write)
+    meetings = shuffling.range(count**2).selectExpr(f"id div {count} AS player", f"id % {count} AS opponent")
+    all_drawn = meetings.where("player <> opponent").selectExpr("*", "2L AS games", "1D AS score")
+    assert_same_rows(strength.fit_strengths(all_drawn), [(at, 2 * (count - 1), 1500.0) for at in range(count)])
+    assert 0 < max(shuffled) < count * (count - 1) / 2 / 4
+
+
 def test_a_long_chain_of_players_is_one_pool(spark, tmp_path):
     folder = archive_of(tmp_path, [(f"p{number:04d}", f"p{number + 1:04d}", "0-1") for number in range(1500)])
     found = pools.find_pools(players.encounters(read_table(spark, folder, "game_tags")))
